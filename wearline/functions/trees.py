@@ -1,0 +1,68 @@
+"""Small regression trees as plain data, and the vectorized functions that evaluate them.
+
+A tree is either a number, its prediction, or ``[feature, threshold, left, right]``; values up to the threshold go left.
+"""
+
+import sys
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+Tree = float | list
+
+
+def as_sql(tree: Tree, features: str) -> str:
+    """SQL text for the tree's prediction from the array ``features``."""
+    if not isinstance(tree, list):
+        return f"{tree!r}D"
+    feature, threshold, left, right = tree
+    return f"IF({features}[{feature}] <= {threshold!r}D, {as_sql(left, features)}, {as_sql(right, features)})"
+
+
+def with_raw_thresholds(tree: Tree, edges: Sequence[Sequence[float]]) -> Tree:
+    """Turns a tree over bin numbers into the one that routes the raw values the same way."""
+    if not isinstance(tree, list):
+        return tree
+    feature, threshold, *branches = tree
+    return [feature, edges[feature][int(threshold)], *(with_raw_thresholds(branch, edges) for branch in branches)]
+
+
+def binning_udf(edges: Sequence[Sequence[float]]) -> Callable[[Column], Column]:
+    """Maps an array of features to their bin numbers: how many of each feature's edges lie below its value."""
+    def bin_numbers(features: pa.Array) -> pa.Array:
+        codes = np.array([np.searchsorted(cuts, values) for cuts, values in zip(edges, _by_feature(features))], float)
+        return pa.ListArray.from_arrays(np.arange(0, codes.size + 1, len(edges), dtype=np.int32), codes.T.ravel())
+
+    return F.arrow_udf(bin_numbers, "array<double>")
+
+
+def weighted_median_udf(trees: Sequence[Tree], weights: Sequence[float]) -> Callable[[Column], Column]:
+    """Maps an array of features to the lowest tree prediction that has half of all weight at or below it."""
+    def weighted_median(features: pa.Array) -> pa.Array:
+        values = _by_feature(features)
+        votes = np.column_stack([np.broadcast_to(_predict(tree, values), len(features)) for tree in trees])
+        order = np.argsort(votes, axis=1)
+        reached = np.cumsum(np.asarray(weights)[order], axis=1)
+        middle, row = np.argmax(reached >= reached[:, -1:] / 2, axis=1), np.arange(len(votes))
+        return pa.array(votes[row, order[row, middle]])
+
+    return F.arrow_udf(weighted_median, "double")
+
+
+def _by_feature(features: pa.Array) -> np.ndarray:
+    return features.flatten().to_numpy().reshape(len(features), -1).T.copy()
+
+
+def _predict(tree: Tree, values: np.ndarray) -> np.ndarray | float:
+    if not isinstance(tree, list):
+        return tree
+    feature, threshold, left, right = tree
+    return np.where(values[feature] <= threshold, _predict(left, values), _predict(right, values))
+
+
+# Tasks receive these functions themselves, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
