@@ -58,12 +58,13 @@ def merge_moments(left: Moments, right: Moments) -> Moments:
 
 
 def task_moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduces batches of double columns to one row for each pair of column positions ``a <= b`` that share a row."""
+    """Reduces batches of one list column to a row for each pair of list positions ``a <= b`` that share a row."""
     total = None
     for batch in batches:
         if batch.num_rows:
+            values = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
             with np.errstate(all="ignore"):
-                moments = batch_moments(np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns]).T)
+                moments = batch_moments(values)
                 total = moments if total is None else merge_moments(total, moments)
     if total is not None:
         count, mean, squares, products = total

@@ -14,8 +14,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
+# The input columns: a list with one value per sensor, and the row's place in its series.
+VALUES = "_values"
+POSITION = "_position"
+
 # Rows handled at once, few enough for the running sums to stay in the processor's cache.
-BLOCK_ROWS = 512
+BLOCK_ROWS = 1024
 
 
 def window_statistics(values: np.ndarray, position: np.ndarray, windows: Sequence[int]) -> dict[str, np.ndarray]:
@@ -57,22 +61,16 @@ def window_statistics(values: np.ndarray, position: np.ndarray, windows: Sequenc
 
 
 def append_statistics(
-    batches: Iterable[pa.RecordBatch],
-    inputs: Sequence[str],
-    position: str,
-    keep: Sequence[str],
-    statistics: Sequence[str],
-    windows: Sequence[int],
+    batches: Iterable[pa.RecordBatch], keep: Sequence[str], statistics: Sequence[str], windows: Sequence[int]
 ) -> Iterator[pa.RecordBatch]:
-    """Yields the columns ``keep`` and one list column per statistic, with an element for each of ``inputs``."""
-    lookback = max([2, *windows]) - 1
-    values = np.full((lookback, len(inputs)), np.nan)
+    """Yields the columns ``keep`` and one list column per statistic, shaped like the list column ``VALUES``."""
+    lookback, values = max([2, *windows]) - 1, None
     for batch in batches:
         if not batch.num_rows:
             continue
-        arrived = np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in inputs])
-        values = np.vstack([values[-lookback:], arrived])
-        places = batch[position].to_numpy()
+        arrived = batch[VALUES].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+        earlier = np.full((lookback, arrived.shape[1]), np.nan) if values is None else values[-lookback:]
+        values, places = np.vstack([earlier, arrived]), batch[POSITION].to_numpy()
         with np.errstate(all="ignore"):
             blocks = [
                 window_statistics(values[row : row + lookback + BLOCK_ROWS], places[row : row + BLOCK_ROWS], windows)

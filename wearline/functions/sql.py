@@ -12,6 +12,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wearline.layout import TEST, TRAIN
+
 ASCII_WHITE_SPACE = " \t\n\v\f\r"
 INTEGER_PATTERN = r"^ *+[+-]?+[0-9]++ *+\z"
 DECIMAL_PATTERN = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
@@ -64,12 +66,20 @@ def trimmed(text: str) -> str:
     return f"btrim({text}, {literal(ASCII_WHITE_SPACE)})"
 
 
-def canonical_regime(text: str) -> str:
-    return f"upper({trimmed(text)})"
+def canonical_regime(text: str, usual: Iterable[str] = ()) -> str:
+    """Trimmed and in upper case. Trimming costs more than the scan itself, so the ``usual`` values bypass it."""
+    clean = [value for value in usual if value == value.strip(ASCII_WHITE_SPACE).upper()]
+    return _unless_among(text, clean, f"upper({trimmed(text)})")
 
 
 def canonical_split(text: str) -> str:
-    return f"lower({trimmed(text)})"
+    """Trimmed and in lower case."""
+    return _unless_among(text, [TRAIN, TEST], f"lower({trimmed(text)})")
+
+
+def _unless_among(text: str, values: list[str], otherwise: str) -> str:
+    is_among = " OR ".join(f"{text} = {literal(value)}" for value in values)
+    return f"IF({is_among}, {text}, {otherwise})" if values else otherwise
 
 
 def finite(number: str) -> str:

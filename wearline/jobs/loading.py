@@ -85,12 +85,23 @@ def append_monthly_loads(readings: DataFrame, location: str, layout: Layout = EN
         stored += inserted
         progress.append((month, inserted, stored))
 
-    # A stored row never changes, so one comparison with the final store finds the conflicts of every load.
-    values = f"struct({idents(layout.measures)})"
-    kept = Lookup(nan_as_null(store.read()).select(*key, *named(kept=values)), key, stored=True)
-    offered = kept.attach(nan_as_null(loads), layout.record).groupBy("load_month").agg(
-        *named(n_offered="count(*)", n_conflicting=f"count_if({values} != kept)")
-    )
-    return offered.join(small_table(spark, progress, "load_month date, n_inserted bigint, n_stored bigint"), "load_month").selectExpr(
-        "load_month", "n_offered", "n_inserted", "n_offered - n_inserted AS n_skipped", "n_conflicting", "n_stored"
+    offered = loads.groupBy("load_month").agg(*named(n_offered="count(*)"))
+    return (
+        offered.join(small_table(spark, progress, "load_month date, n_inserted bigint, n_stored bigint"), "load_month")
+        .join(_conflicts(loads, store.read(), layout).groupBy("load_month").count(), "load_month", "left")
+        .withColumns(assigned(n_skipped="n_offered - n_inserted", n_conflicting="coalesce(count, 0)"))
+        .select("load_month", "n_offered", "n_inserted", "n_skipped", "n_conflicting", "n_stored")
     )
+
+
+def _conflicts(offered: DataFrame, stored: DataFrame, layout: Layout) -> DataFrame:
+    """The offered rows whose measures differ from those stored under their key.
+
+    A stored row never changes, so the final store serves for every load. Only the skipped rows can differ, and finding
+    them by id first keeps the measures of all other rows out of the shuffle.
+    """
+    key, values = layout.reading_key, f"struct({idents(layout.measures)})"
+    skipped = offered.select(layout.record, *key).join(stored, layout.record, "left_anti")
+    contested = Lookup(skipped.select(*key).distinct(), key)
+    kept = nan_as_null(contested.attach(stored, layout.record, "left_semi")).select(*key, *named(kept=values))
+    return Lookup(kept, key).attach(nan_as_null(offered), layout.record, "inner").where(f"{values} != kept")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wearline.functions import moments
-from wearline.functions.sql import assigned, ident, named
+from wearline.functions.sql import array, assigned, ident, named
 from wearline.operators.columns import stack, with_column_names
 
 NEAR_COPY_THRESHOLD = 0.995
@@ -18,7 +18,7 @@ def _correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The rows are read once and not shuffled. Each task emits one row of moments per pair, and those are merged by pair.
     """
-    doubles = rows.selectExpr(*(f"DOUBLE({ident(name)}) AS c{place}" for place, name in enumerate(columns)))
+    doubles = rows.select(*named(values=array(f"DOUBLE({ident(name)})" for name in columns)))
     parts = doubles.mapInArrow(moments.task_moments, moments.SCHEMA)
     # Measuring the parts' means from that of the largest part keeps the sums of a constant column at exactly 0.
     gaps = {f"gap_{side}": f"mean_{side} - max_by(mean_{side}, n) OVER (PARTITION BY a, b)" for side in "ab"}

@@ -16,6 +16,7 @@ from wearline.plans.staging import materialize
 
 GLOBAL = "_GLOBAL_"
 SUFFIX = "_zn"
+GLIMPSE_ROWS = 1000
 
 # Aggregates of a measure's ``value``. They merge without loss of accuracy, so a stream can keep them as its state.
 MOMENTS = {
@@ -128,9 +129,16 @@ def _extents(rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> Dat
 
 
 def constant_measures(rows: DataFrame, measures: Sequence[str]) -> list[str]:
-    """The measures that have at most one distinct value, null counting as a value."""
-    varying = {row.measure for row in _extents(rows, [], measures).where(f"NOT {_IS_CONSTANT}").collect()}
-    return [measure for measure in measures if measure not in varying]
+    """The measures that have at most one distinct value, null counting as a value.
+
+    A few rows prove that most measures vary, so the scan of all rows needs to read only the rest.
+    """
+    glimpse = rows.selectExpr(*map(ident, measures)).take(GLIMPSE_ROWS)
+    suspects = [name for place, name in enumerate(measures) if len({row[place] for row in glimpse}) <= 1]
+    if not suspects:
+        return []
+    varying = {row.measure for row in _extents(rows, [], suspects).where(f"NOT {_IS_CONSTANT}").collect()}
+    return [name for name in suspects if name not in varying]
 
 
 def constancy_report(rows: DataFrame, layout: Layout = ENGINES) -> DataFrame:

@@ -12,7 +12,7 @@ from wearline.operators.columns import with_column_names
 from wearline.operators.readings import nan_as_null
 from wearline.plans.joins import Lookup
 from wearline.plans.staging import materialize
-from wearline.sources.deliveries import DELIVERY
+from wearline.sources.deliveries import DELIVERY, reading_lines
 from wearline.sources.manifests import compact_type
 
 ALL = "all"
@@ -117,11 +117,12 @@ def histograms(values: DataFrame, by: Sequence[str], bins: int = 10) -> DataFram
 
 
 def raw_file_profile(lines: DataFrame, layout: Layout = ENGINES) -> DataFrame:
-    """One row per file of parsed ``reading_lines``: its size, repeats, and incomplete and constant columns."""
+    """One row per train or test file of a table of lines: its size, repeats, and incomplete and constant columns."""
     columns = [layout.unit, layout.cycle, *layout.measures]
     accepted = {name: f"IF(rejected_because IS NULL, {ident(name)}, NULL)" for name in columns}
-    versions = lines.groupBy(DELIVERY, "file_name", *named(accepted, is_row="rejected_because IS NULL")).agg(
-        *named(copies="count(*)")
+    parsed = reading_lines(lines, layout, keep_blank=True)
+    versions = parsed.groupBy(DELIVERY, "file_name", *named(accepted, is_row="rejected_because IS NULL")).agg(
+        *named(copies="count_if(NOT is_blank)")
     )
 
     def columns_where(condition: str) -> str:

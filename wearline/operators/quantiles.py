@@ -7,6 +7,7 @@ statistic is then a plain aggregate of those rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
@@ -17,6 +18,11 @@ from wearline.operators.columns import long_form, with_column_names
 from wearline.plans.segments import Aggregates, with_running
 from wearline.plans.staging import materialize
 
+# With 99% confidence, a KLL sketch of size k errs in rank by less than KLL_ERROR_SCALE / k ** KLL_ERROR_POWER.
+KLL_ERROR_SCALE = 2.296
+KLL_ERROR_POWER = 0.9723
+MERGE_LANES = 512
+
 
 def value_counts(
     rows: DataFrame, by: Sequence[str], columns: Sequence[str], name: str, counts: Mapping[str, str]
@@ -94,14 +100,19 @@ def sketched_quantiles(
 ) -> DataFrame:
     """One row per group and column: the exact ``n_values`` and an array of ``estimates``, null without values.
 
-    Each task sends one sketch of bounded size per group and column, whatever the number of distinct values.
+    The estimates come from KLL sketches (Karnin, Lang and Liberty, 2016), whose size does not grow with the data. They
+    are randomized, and sized so that the error is below half of ``rank_error`` 99 times in 100; as its tail is Gaussian,
+    reaching all of it is a matter of less than one in ten million.
     """
-    # Merging the sketches of many tasks adds error, so each is built twice as accurate as asked for.
-    accuracy, wanted = round(2 / rank_error), f"from_json('{list(shares)}', 'array<double>')"
-    sketches = array(
-        f"named_struct('n_values', count({column}), 'estimates', approx_percentile({column}, {wanted}, {accuracy}))"
-        for column in map(ident, columns)
+    size, wanted = math.ceil((2 * KLL_ERROR_SCALE / rank_error) ** (1 / KLL_ERROR_POWER)), literal(list(shares))
+    sketches = array(f"kll_sketch_agg_double({ident(column)}, {size})" for column in columns)
+    # Merging in two steps keeps the sketches of all tasks from meeting in one.
+    lanes = rows.groupBy(*by, *named(lane=f"spark_partition_id() % {MERGE_LANES}")).agg(*named(sketches=sketches))
+    merged = (
+        lanes.selectExpr(*map(ident, by), f"posexplode(sketches) AS ({ident(name)}, sketch)")
+        .groupBy(*by, name)
+        .agg(*named(sketch=f"kll_merge_agg_double(sketch, {size})"))
+        .withColumns(assigned(n_values="kll_sketch_get_n_double(sketch)"))
+        .withColumns(assigned(estimates=f"IF(n_values > 0, kll_sketch_get_quantile_double(sketch, {wanted}), NULL)"))
     )
-    sketched = rows.groupBy(*by).agg(*named(sketches=sketches))
-    per_column = sketched.selectExpr(*map(ident, by), f"posexplode(sketches) AS ({ident(name)}, sketch)")
-    return with_column_names(per_column.select(*by, name, "sketch.*"), columns, name)
+    return with_column_names(merged.drop("sketch"), columns, name)

@@ -16,8 +16,12 @@ def clean(rows: DataFrame, layout: Layout = ENGINES) -> DataFrame:
 
     Works on any table that has some of these columns, truth and predictions included.
     """
-    rules = {layout.regime: canonical_regime, layout.split: canonical_split, **dict.fromkeys(layout.measures, finite)}
-    return rows.withColumns(assigned({name: rules[name](ident(name)) for name in rows.columns if name in rules}))
+    cleaned = {
+        layout.regime: canonical_regime(ident(layout.regime), layout.known_regimes),
+        layout.split: canonical_split(ident(layout.split)),
+        **{name: finite(ident(name)) for name in layout.measures},
+    }
+    return rows.withColumns(assigned({name: cleaned[name] for name in rows.columns if name in cleaned}))
 
 
 def nan_as_null(rows: DataFrame) -> DataFrame:

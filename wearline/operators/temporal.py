@@ -18,8 +18,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, ByteType, DoubleType, StructField, StructType
 
-from wearline.functions.rolling import append_statistics
-from wearline.functions.sql import assigned, ident, idents, named
+from wearline.functions.rolling import POSITION, VALUES, append_statistics
+from wearline.functions.sql import array, assigned, ident, idents, named
 from wearline.layout import ENGINES, Layout
 from wearline.operators.normalization import SUFFIX
 from wearline.plans.segments import LEAD_IN, SEGMENT, cut_into_segments
@@ -64,25 +64,30 @@ def with_differences(rows: DataFrame, columns: Sequence[str], layout: Layout = E
 def rolling_statistics(
     rows: DataFrame, columns: Sequence[str], statistics: Sequence[str], keep: Sequence[str], layout: Layout = ENGINES
 ) -> DataFrame:
-    """Returns the columns ``keep`` and one array per statistic, with an element for each of the double ``columns``.
+    """Returns the columns ``keep`` and one array per statistic, with an element for each of the ``columns``.
 
     All statistics share one shuffle and one sort.
     """
-    windows = window_sizes(statistics)
-    segments = cut_into_segments(rows, layout.unit_key, layout.series_order, lookback(statistics))
-    passed_on = [*keep, LEAD_IN]
+    # The inputs travel as one array: handing rows to Arrow costs more per column than the arithmetic does.
+    unpacked = {name: f"{VALUES}[{place}]" for place, name in enumerate(columns) if name in keep}
+    carried = [name for name in keep if name not in unpacked]
+    packed = rows.selectExpr(
+        *map(ident, dict.fromkeys([*carried, *layout.unit_key, *layout.series_order])),
+        f"{array(f'DOUBLE({ident(name)})' for name in columns)} AS {VALUES}",
+    )
+    segments = cut_into_segments(packed, layout.unit_key, layout.series_order, lookback(statistics))
     numbered = (
-        segments.rows.withColumns(assigned(_position=f"row_number() OVER ({segments.window})"))
+        segments.rows.withColumns(assigned({POSITION: f"row_number() OVER ({segments.window})"}))
         .sortWithinPartitions(*layout.unit_key, SEGMENT, *layout.series_order)
-        .selectExpr(*map(ident, dict.fromkeys([*passed_on, *columns, "_position"])))
-    )
-    kernel = partial(
-        append_statistics,
-        inputs=list(columns), position="_position", keep=passed_on, statistics=list(statistics), windows=windows,
+        .selectExpr(*map(ident, carried), LEAD_IN, VALUES, POSITION)
     )
+
+    passed_on = [*carried, LEAD_IN, *([VALUES] if unpacked else [])]
+    kernel = partial(append_statistics, keep=passed_on, statistics=list(statistics), windows=window_sizes(statistics))
     lists = [StructField(name, ArrayType(ByteType() if name.endswith("_valid") else DoubleType())) for name in statistics]
-    schema = StructType([*(numbered.schema[name] for name in passed_on), *lists])
-    return numbered.mapInArrow(kernel, schema).where(f"NOT {LEAD_IN}").drop(LEAD_IN)
+    computed = numbered.mapInArrow(kernel, StructType([*(numbered.schema[name] for name in passed_on), *lists]))
+    restored = {name: unpacked.get(name, ident(name)) for name in keep}
+    return computed.where(f"NOT {LEAD_IN}").select(*named(restored), *statistics)
 
 
 def trend_arrays(
@@ -121,4 +126,4 @@ def with_trend_columns(
 ) -> DataFrame:
     """Adds one named column for each of the ``columns`` and statistics."""
     arrays = rolling_statistics(rows, columns, statistics, rows.columns, layout)
-    return arrays.select(*map(ident, rows.columns), *named(trend_columns(columns, statistics)))
+    return arrays.withColumns(assigned(trend_columns(columns, statistics))).drop(*statistics)

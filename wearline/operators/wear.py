@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from wearline.functions.sql import array, assigned, ident, literal, named, pearson
 from wearline.layout import ENGINES, Layout
-from wearline.operators.columns import aggregate_each, stack, with_column_names
+from wearline.operators.columns import long_form, stack, with_column_names
 from wearline.operators.labels import label_run_to_failure
 from wearline.operators.normalization import SUFFIX, RegimeStatistics
 from wearline.operators.profiling import histograms
@@ -46,16 +46,15 @@ def degradation_curves(train: DataFrame, layout: Layout = ENGINES) -> DataFrame:
     point = [layout.regime, layout.target]
     labelled = label_run_to_failure(train, layout)
     scores = RegimeStatistics.fit(train, replace(layout, settings=())).apply(labelled, layout.record)
-    spreads = aggregate_each(
-        scores.withColumns(assigned({sensor: ident(sensor + SUFFIX) for sensor in layout.sensors})),
-        point, layout.sensors, "sensor",
-        {"n_values": "count(value)", "mean_z": "avg(value)", "std_z": "stddev_samp(value)"},
-    )
     # Distinct units are found on one narrow row per reading, not on one row per reading and sensor.
     measured = labelled.groupBy(*dict.fromkeys([*point, *layout.unit_key])).agg(
         *named({sensor: f"bool_or({ident(sensor)} IS NOT NULL)" for sensor in layout.sensors})
     )
-    units = aggregate_each(measured, point, layout.sensors, "sensor", {"n_units": "count_if(value)"})
-    return spreads.where("n_values > 0").join(units, [*point, "sensor"]).select(
-        layout.regime, "sensor", layout.target, "n_values", "n_units", "mean_z", "std_z"
-    )
+    cells = stack([
+        long_form(scores, point, [sensor + SUFFIX for sensor in layout.sensors], "sensor"),
+        long_form(measured, point, layout.sensors, "sensor").withColumnRenamed("value", "unit_has_value"),
+    ])
+    curves = cells.groupBy(layout.regime, "sensor", layout.target).agg(*named(
+        n_values="count(value)", n_units="count_if(unit_has_value)", mean_z="avg(value)", std_z="stddev_samp(value)"
+    ))
+    return with_column_names(curves.where("n_values > 0"), layout.sensors, "sensor")

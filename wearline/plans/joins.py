@@ -33,12 +33,10 @@ class Lookup:
     The table is computed once and measured. If it is small it is broadcast. Otherwise both sides are shuffled, and the
     rows of every oversized key are dealt out over several tasks, each of which gets a copy of that key's row. Adaptive
     execution cannot be relied on for this: it leaves skew alone when one side comes straight from an aggregation.
-
-    Pass ``stored=True`` for a table that is already read from files and needs no copy.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], stored: bool = False) -> None:
-        self.table = table if stored else materialize(table)
+    def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
+        self.table = materialize(table)
         self.keys = list(keys)
         self._is_small = fits_broadcast(self.table)
 

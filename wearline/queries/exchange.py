@@ -10,7 +10,7 @@ from wearline.jobs import ingestion, loading
 from wearline.jobs.exports import export_csv
 from wearline.layout import ENGINES, TEST, UNINFORMATIVE_MEASURES
 from wearline.operators.labels import label_censored
-from wearline.plans.staging import spread, work_folder
+from wearline.plans.staging import materialize, spread, work_folder
 from wearline.queries import inputs
 from wearline.sources import deliveries, documents, manifests
 from wearline.sources.deliveries import DELIVERY, LINE_NO
@@ -31,7 +31,8 @@ def label_raw_test_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels the lines of raw test files from the truth files of the same delivery, which key units by position."""
     lines = read_table(spark, data_dir, "fleet_lines")
     ids = [DELIVERY, ENGINES.regime, LINE_NO, ENGINES.unit, ENGINES.cycle]
-    test = deliveries.parse_readings(deliveries.dataset_lines(lines, TEST)).where("rejected_because IS NULL").select(*ids)
+    parsed = deliveries.parse_readings(deliveries.dataset_lines(spread(lines), TEST))
+    test = materialize(parsed.select(*ids, "rejected_because")).where("rejected_because IS NULL").select(*ids)
     return label_censored(test, deliveries.truth_lines(lines), ENGINES.within(DELIVERY, LINE_NO)).drop("last_cycle")
 
 

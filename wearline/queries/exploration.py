@@ -15,7 +15,6 @@ from wearline.operators import correlation, labels, ordering, profiling, quantil
 from wearline.operators.readings import clean, in_splits, with_dataset
 from wearline.plans.staging import run_together, spread, work_folder
 from wearline.queries import inputs
-from wearline.sources.deliveries import reading_lines
 from wearline.sources.tables import read_as_stored, read_table
 
 SAMPLE_ROWS = 5000
@@ -56,7 +55,7 @@ def unit_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first look at every raw reading file: size, repeats, and incomplete or constant columns."""
-    return profiling.raw_file_profile(reading_lines(spread(read_table(spark, data_dir, "fleet_lines"))))
+    return profiling.raw_file_profile(spread(read_table(spark, data_dir, "fleet_lines")))
 
 
 def describe_by_subset(spark: SparkSession, data_dir: str) -> DataFrame:

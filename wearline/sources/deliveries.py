@@ -20,6 +20,8 @@ from wearline.plans.staging import materialize
 DELIVERY = "delivery_id"
 LINE_NO = "line_no"
 FILE_PREFIXES = {TRAIN: "train_", TEST: "test_", TRUTH: "RUL_"}
+# In the JVM's patterns, white space means ASCII white space.
+FIELD = r"\S++"
 
 
 def read_delivery_folders(spark: SparkSession, root: str) -> DataFrame:
@@ -51,7 +53,7 @@ def dataset_lines(lines: DataFrame, *datasets: str, layout: Layout = ENGINES, ke
     tagged = lines.where(f"file_name IN ({', '.join(map(literal, names))})").withColumns(assigned({
         "dataset": f"CASE {by_prefix} END",
         layout.regime: "substring(left(file_name, length(file_name) - length('.txt')), instr(file_name, '_') + 1)",
-        "is_blank": f"{trimmed('line')} = ''",
+        "is_blank": f"line NOT RLIKE {literal(FIELD)}",
     }))
     return tagged if keep_blank else tagged.where("NOT is_blank")
 
@@ -62,7 +64,7 @@ def parse_readings(tagged_lines: DataFrame, layout: Layout = ENGINES) -> DataFra
     A line is rejected if it has too many fields, as when two ran together, or does not start with two integers.
     Measures that are absent or not finite numbers are null and leave the line acceptable.
     """
-    fields = tagged_lines.withColumns(assigned(_fields=f"split({trimmed('line')}, {literal(r'\s+')})"))
+    fields = tagged_lines.withColumns(assigned(_fields=f"regexp_extract_all(line, {literal(FIELD)}, 0)"))
     parsed = fields.withColumns(assigned({
         layout.unit: parse_integer("get(_fields, 0)"),
         layout.cycle: parse_integer("get(_fields, 1)"),
@@ -77,13 +79,14 @@ def parse_readings(tagged_lines: DataFrame, layout: Layout = ENGINES) -> DataFra
     )).drop("_fields")
 
 
-def reading_lines(lines: DataFrame, layout: Layout = ENGINES) -> DataFrame:
-    """Every non-blank train and test line, parsed; see ``parse_readings``."""
-    return parse_readings(dataset_lines(lines, TRAIN, TEST, layout=layout), layout)
+def reading_lines(lines: DataFrame, layout: Layout = ENGINES, keep_blank: bool = False) -> DataFrame:
+    """The train and test lines, parsed; see ``dataset_lines`` and ``parse_readings``."""
+    return parse_readings(dataset_lines(lines, TRAIN, TEST, layout=layout, keep_blank=keep_blank), layout)
 
 
 def truth_lines(lines: DataFrame, layout: Layout = ENGINES) -> DataFrame:
     """Keys the truth: a file's n-th non-blank line is unit n. An unreadable line keeps its place and gives null."""
     tagged = dataset_lines(lines, TRUTH, layout=layout)
-    values = tagged.select(DELIVERY, "dataset", layout.regime, LINE_NO, *named({layout.target: parse_integer(trimmed("line"))}))
+    value = named({layout.target: parse_integer(trimmed("line"))})
+    values = materialize(tagged.select(DELIVERY, "dataset", layout.regime, LINE_NO, *value))
     return with_row_number(values, [DELIVERY, layout.regime], [LINE_NO], layout.unit)

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wearline.session import prefer
 from wearline.sources.stores import KeyedTable, VersionedFolder
 
 # No reading is ever too late, so state grows with the fleet and belongs on disk. A session's own choices prevail.
@@ -37,15 +38,9 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str
 
     With ``every``, such as "1 minute", it keeps looking for input. Without, it ends once what is there is processed.
     """
-    added = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return timed.option("checkpointLocation", f"{folder}/checkpoint").start()
-    finally:
-        for name in added:
-            spark.conf.unset(name)
+    prefer(spark, STATE_SETTINGS)
+    timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return timed.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 
 def for_each_batch(
