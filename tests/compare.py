@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -28,6 +30,13 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     return _ordered(map(tuple, (table.select(*columns) if columns else table).collect()))
 
 
+def plan_of(table: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows in any order, with floats equal up to rounding."""
     actual, expected = _ordered(map(tuple, actual)), _ordered(map(tuple, expected))
