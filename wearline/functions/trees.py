@@ -1,10 +1,8 @@
-"""Small regression trees as plain data, and the vectorized functions that evaluate them.
-
-A tree is either a number, its prediction, or ``[feature, threshold, left, right]``; values up to the threshold go left.
-"""
+"""The arithmetic of adaptive boosting on one block of rows; ``ml.adaboost`` sums it over all blocks."""
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import TypedDict
 
 import numpy as np
 import pyarrow as pa
@@ -12,41 +10,79 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Tree = float | list
+PACKED_SCHEMA = "codes binary, labels binary"
+
+# Bin numbers (one row per feature), labels and weights.
+Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+class Tree(TypedDict):
+    """A complete binary tree. Each level lists its nodes' features and thresholds; greater values go right."""
+
+    levels: list[tuple[list[int], list[float]]]
+    leaves: list[float]
+
+
+def route(levels: Sequence[tuple[list[int], list[float]]], values: np.ndarray) -> np.ndarray:
+    """The node that each row reaches below these levels; ``values`` has one row per feature."""
+    row = np.arange(values.shape[1])
+    node = np.zeros_like(row)
+    for features, thresholds in levels:
+        node = 2 * node + (values[np.take(features, node), row] > np.take(thresholds, node))
+    return node
+
 
+def predict(tree: Tree, values: np.ndarray) -> np.ndarray:
+    return np.take(tree["leaves"], route(tree["levels"], values))
 
-def as_sql(tree: Tree, features: str) -> str:
-    """SQL text for the tree's prediction from the array ``features``."""
-    if not isinstance(tree, list):
-        return f"{tree!r}D"
-    feature, threshold, left, right = tree
-    return f"IF({features}[{feature}] <= {threshold!r}D, {as_sql(left, features)}, {as_sql(right, features)})"
 
+def pack(batches: Iterable[pa.RecordBatch], edges: Sequence[Sequence[float]]) -> Iterator[pa.RecordBatch]:
+    """Shrinks each batch of feature arrays and labels to one row; a value becomes the number of edges below it."""
+    for batch in batches:
+        features, labels = batch.columns
+        codes = np.array([np.searchsorted(cuts, values) for cuts, values in zip(edges, _by_feature(features))], np.uint8)
+        yield pa.RecordBatch.from_pydict({"codes": [codes.tobytes()], "labels": [labels.to_numpy().tobytes()]})
 
-def with_raw_thresholds(tree: Tree, edges: Sequence[Sequence[float]]) -> Tree:
-    """Turns a tree over bin numbers into the one that routes the raw values the same way."""
-    if not isinstance(tree, list):
-        return tree
-    feature, threshold, *branches = tree
-    return [feature, edges[feature][int(threshold)], *(with_raw_thresholds(branch, edges) for branch in branches)]
 
+def unpack(row: tuple[bytes, bytes]) -> Block:
+    labels = np.frombuffer(row[1])
+    return np.frombuffer(row[0], np.uint8).reshape(-1, len(labels)), labels, np.ones(len(labels))
 
-def binning_udf(edges: Sequence[Sequence[float]]) -> Callable[[Column], Column]:
-    """Maps an array of features to their bin numbers: how many of each feature's edges lie below its value."""
-    def bin_numbers(features: pa.Array) -> pa.Array:
-        codes = np.array([np.searchsorted(cuts, values) for cuts, values in zip(edges, _by_feature(features))], float)
-        return pa.ListArray.from_arrays(np.arange(0, codes.size + 1, len(edges), dtype=np.int32), codes.T.ravel())
 
-    return F.arrow_udf(bin_numbers, "array<double>")
+def reweight(block: Block, updates: Sequence[tuple[Tree, float, float]]) -> Block:
+    """Multiplies each weight by ``exp(slope * error + offset)`` for every tree, slope and offset."""
+    codes, labels, weights = block
+    exponent = sum(slope * np.abs(labels - predict(tree, codes)) + offset for tree, slope, offset in updates)
+    return codes, labels, weights * np.exp(exponent)
+
+
+def histograms(block: Block, levels: Sequence[tuple[list[int], list[float]]], bins: int) -> np.ndarray:
+    """Sums of weight and of weight times label, indexed by that choice, feature, node below ``levels``, and bin."""
+    codes, labels, weights = block
+    first_cell, nodes, weighted_labels = route(levels, codes) * bins, 2 ** len(levels), weights * labels
+    cells = (first_cell + feature_codes for feature_codes in codes)
+    sums = [[np.bincount(cell, amounts, nodes * bins) for amounts in (weights, weighted_labels)] for cell in cells]
+    return np.reshape(sums, (len(codes), 2, nodes, bins)).swapaxes(0, 1)
+
+
+def error_sums(block: Block, tree: Tree) -> np.ndarray:
+    """The largest absolute error, then the sums of 1, weight, squared weight and weighted absolute error."""
+    codes, labels, weights = block
+    errors = np.abs(labels - predict(tree, codes))
+    return np.array([errors.max(), len(errors), weights.sum(), weights @ weights, weights @ errors])
+
+
+def merge_error_sums(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.array([max(left[0], right[0]), *(left[1:] + right[1:])])
 
 
 def weighted_median_udf(trees: Sequence[Tree], weights: Sequence[float]) -> Callable[[Column], Column]:
     """Maps an array of features to the lowest tree prediction that has half of all weight at or below it."""
     def weighted_median(features: pa.Array) -> pa.Array:
         values = _by_feature(features)
-        votes = np.column_stack([np.broadcast_to(_predict(tree, values), len(features)) for tree in trees])
+        votes = np.column_stack([predict(tree, values) for tree in trees])
         order = np.argsort(votes, axis=1)
-        reached = np.cumsum(np.asarray(weights)[order], axis=1)
+        reached = np.cumsum(np.take(weights, order), axis=1)
         middle, row = np.argmax(reached >= reached[:, -1:] / 2, axis=1), np.arange(len(votes))
         return pa.array(votes[row, order[row, middle]])
 
@@ -57,12 +93,5 @@ def _by_feature(features: pa.Array) -> np.ndarray:
     return features.flatten().to_numpy().reshape(len(features), -1).T.copy()
 
 
-def _predict(tree: Tree, values: np.ndarray) -> np.ndarray | float:
-    if not isinstance(tree, list):
-        return tree
-    feature, threshold, left, right = tree
-    return np.where(values[feature] <= threshold, _predict(left, values), _predict(right, values))
-
-
 # Tasks receive these functions themselves, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

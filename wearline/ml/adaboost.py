@@ -1,31 +1,45 @@
-"""AdaBoost.R2 (Drucker, "Improving Regressors using Boosting Techniques", 1997) over Spark ML's regression trees.
+"""AdaBoost.R2 (Drucker, "Improving Regressors using Boosting Techniques", 1997), which Spark ML lacks.
 
 Rows are weighted instead of being resampled by weight, so every round sees all of them.
+
+A ``DecisionTreeRegressor`` per round would check, sample, bin and cache the whole table a hundred times over, which
+takes several times as long as growing the trees. So the rows are binned once, to a byte per value, and each level of a
+tree is one aggregation of weighted histograms over them. That is the one use of an RDD in this library: hundreds of
+short passes over cached arrays, for which a DataFrame would add planning and conversion and optimize nothing.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import operator
+import sys
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from typing import Any
+from functools import partial
 
+import numpy as np
+from pyspark import RDD, StorageLevel
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions import trees
-from wearline.functions.sql import assigned, ident, literal, named
+from wearline.functions.sql import ident, named
+from wearline.functions.trees import Block, Tree
 from wearline.ml.persistence import Stage
 from wearline.ml.preprocessing import FEATURES
-from wearline.plans.staging import materialize
+from wearline.plans.staging import shared_folder
 
-# Split thresholds are proposed from about this many rows, as in Spark ML's own trees.
-THRESHOLD_SAMPLE_ROWS = 10_000
-# Between checkpoints a row's weight is an expression over the trees fitted since the last one.
-ROUNDS_PER_CHECKPOINT = 10
+BINS = 32
+# Bin edges are proposed from about this many rows, as in Spark ML's own trees.
+EDGE_SAMPLE_ROWS = 10_000
+# Between checkpoints, a row's weight is worked out from the trees fitted since the last one.
+ROUNDS_PER_CHECKPOINT = 20
+# The most partial sums that are merged in one place.
+MERGE_FAN_IN = 64
+# Errors below this share of the predictions are rounding noise.
+NEGLIGIBLE = 1e-12
 
 
 @dataclass(eq=False)
@@ -36,7 +50,7 @@ class AdaBoostModel(Stage, Model):
     ``effective_rows``, the number of equally weighted rows that the weights at its start were worth.
     """
 
-    trees: Sequence[trees.Tree]
+    trees: Sequence[Tree]
     history: Sequence[dict[str, float]]
 
     def first(self, rounds: int) -> AdaBoostModel:
@@ -50,73 +64,104 @@ class AdaBoostModel(Stage, Model):
 
 @dataclass(eq=False)
 class AdaBoostRegressor(Stage, Estimator):
-    """Boosts with linear loss until ``rounds`` trees are fitted, a tree makes no error, or its mean loss reaches 0.5."""
+    """Boosts with linear loss until ``rounds`` trees are fitted, one makes no error, or its mean loss reaches 0.5."""
 
     label: str = "label"
     rounds: int = 100
     rate: float = 0.1
     depth: int = 3
-    bins: int = 32
     seed: int = 0
 
     def _fit(self, dataset: DataFrame) -> AdaBoostModel:
-        # Each tree would otherwise search the raw values for thresholds anew, which costs more than growing it.
-        edges = self._bin_edges(dataset)
-        codes = array_to_vector(trees.binning_udf(edges)(vector_to_array(F.col(FEATURES))))
-        rows = materialize(dataset.select(codes.alias(FEATURES), *named(label=f"DOUBLE({ident(self.label)})", weight="1D")))
-        learner = DecisionTreeRegressor(maxDepth=self.depth, maxBins=self.bins, weightCol="weight", seed=self.seed)
-
-        fitted, history, exponents = [], [], ["0D"]
-        for round_no in range(1, self.rounds + 1):
-            weighted = rows.withColumn("code", vector_to_array(F.col(FEATURES))).withColumns(
-                assigned(weight=f"weight * exp({' + '.join(exponents)})")
-            )
-            tree = _as_tree(learner.fit(weighted)._call_java("rootNode"))
-            error = f"abs(label - {trees.as_sql(tree, 'code')})"
-            outcome, mean_weight = self._assess(weighted, error)
-            fitted.append(trees.with_raw_thresholds(tree, edges))
-            history.append({"round_no": round_no, **outcome})
-            if not 0 < outcome["mean_loss"] < 0.5:
-                break
-            if round_no % ROUNDS_PER_CHECKPOINT == 0 and round_no < self.rounds:
-                rows, exponents = materialize(weighted.drop("code")), []
-            # This is the logarithm of beta ** (rate * (1 - loss)), rescaled so that the weights stay around 1.
-            loss = f"{error} / {literal(outcome['max_error'])}"
-            exponents.append(f"{literal(outcome['tree_weight'])} * ({loss} - 1) - {literal(math.log(mean_weight))}")
+        shared_folder(dataset.sparkSession)
+        rows = dataset.select(vector_to_array(F.col(FEATURES)).alias(FEATURES), *named(label=f"DOUBLE({ident(self.label)})"))
+        edges = self._bin_edges(rows)
+        packed = rows.mapInArrow(partial(trees.pack, edges=edges), trees.PACKED_SCHEMA)
+        blocks = packed.rdd.map(trees.unpack).persist(StorageLevel.MEMORY_AND_DISK)
+
+        fitted, history, updates = [], [], ()
+        try:
+            for round_no in range(1, self.rounds + 1):
+                if len(updates) == ROUNDS_PER_CHECKPOINT:
+                    blocks, updates = _checkpoint_weights(blocks, updates), ()
+                weighted = blocks.map(partial(trees.reweight, updates=updates))
+                tree = _grow_tree(weighted, self.depth)
+                outcome, mean_weight = self._assess(weighted, tree)
+                fitted.append(_with_raw_thresholds(tree, edges))
+                history.append({"round_no": round_no, **outcome})
+                if not 0 < outcome["mean_loss"] < 0.5:
+                    break
+                # The factor beta ** (rate * (1 - loss)), rescaled so that the weights stay around 1.
+                strength = outcome["tree_weight"]
+                updates += ((tree, strength / outcome["max_error"], -strength - math.log(mean_weight)),)
+        finally:
+            blocks.unpersist()
         return AdaBoostModel(fitted, history)
 
-    def _bin_edges(self, dataset: DataFrame) -> list[list[float]]:
-        fraction = min(1.0, THRESHOLD_SAMPLE_ROWS / max(dataset.count(), 1))
-        sample = dataset.sample(fraction, self.seed).select(F.posexplode(vector_to_array(F.col(FEATURES))))
+    def _bin_edges(self, rows: DataFrame) -> list[list[float]]:
+        count = rows.count()
+        if not count:
+            raise ValueError("There are no rows to fit on.")
+        sample = rows.sample(min(1.0, EDGE_SAMPLE_ROWS / count), self.seed).select(F.posexplode(FEATURES))
         ordered = sample.groupBy("pos").agg(*named(values="sort_array(collect_list(col))"))
-        cuts = f"transform(sequence(1, {self.bins - 1}), step -> values[INT(step * (size(values) - 1) DIV {self.bins})])"
+        cuts = f"transform(sequence(1, {BINS - 1}), step -> values[INT(step * (size(values) - 1) DIV {BINS})])"
         return [edges for _, edges in sorted(ordered.selectExpr("pos", f"array_distinct({cuts})").collect())]
 
-    def _assess(self, weighted: DataFrame, error: str) -> tuple[dict[str, float], float]:
-        """The round's history entry and the mean weight, from one pass over the rows."""
-        count, total, squares, weighted_error, max_error = (
-            weighted.selectExpr("weight", f"{error} AS error")
-            .selectExpr("count(*)", "sum(weight)", "sum(weight * weight)", "sum(weight * error)", "max(error)")
-            .first()
-        )
-        loss = weighted_error / total / max_error if max_error else 0.0
-        if loss == 0:
-            tree_weight = 1.0
+    def _assess(self, blocks: RDD[Block], tree: Tree) -> tuple[dict[str, float], float]:
+        """The round's history entry and the mean weight."""
+        sums = _reduce(blocks, partial(trees.error_sums, tree=tree), trees.merge_error_sums)
+        max_error, count, total, squares, weighted_error = sums.tolist()
+        if max_error <= NEGLIGIBLE * max(map(abs, tree["leaves"])):
+            max_error, loss, tree_weight = 0.0, 0.0, 1.0
         else:
-            tree_weight = self.rate * math.log((1 - loss) / loss) if loss < 0.5 else 0.0
+            loss = weighted_error / total / max_error
+            tree_weight = self.rate * math.log((1 - loss) / loss) if 0 < loss < 0.5 else 0.0
         outcome = {
-            "n_train": count,
+            "n_train": int(count),
             "mean_loss": loss,
             "max_error": max_error,
             "tree_weight": tree_weight,
-            "effective_rows": min(float(count), total * total / squares),
+            "effective_rows": min(count, total * total / squares),
         }
         return outcome, total / count
 
 
-def _as_tree(node: Any) -> trees.Tree:
-    """Reads a fitted tree out of the JVM; PySpark has no accessor for its nodes."""
-    if node.getClass().getSimpleName() == "LeafNode":
-        return node.prediction()
-    split = node.split()
-    return [split.featureIndex(), split.threshold(), _as_tree(node.leftChild()), _as_tree(node.rightChild())]
+def _reduce(blocks: RDD[Block], summarize: Callable, merge: Callable) -> np.ndarray:
+    steps = max(1, math.ceil(math.log(blocks.getNumPartitions(), MERGE_FAN_IN)))
+    return blocks.map(summarize).treeReduce(merge, steps)
+
+
+def _grow_tree(blocks: RDD[Block], depth: int) -> Tree:
+    """The tree over bin numbers whose every split lowers the weighted squared error most."""
+    def mean(weight: np.ndarray, total: np.ndarray) -> np.ndarray:
+        return np.divide(total, weight, out=np.zeros_like(total), where=weight > 0)
+
+    levels = []
+    for level in range(depth):
+        sums = _reduce(blocks, partial(trees.histograms, levels=tuple(levels), bins=BINS), operator.add)
+        left = sums.cumsum(axis=-1)
+        right = left[..., -1:] - left
+        gain = left[0] * right[0] * (mean(*left) - mean(*right)) ** 2
+        node = np.arange(2**level)
+        feature, threshold = np.divmod(gain.swapaxes(0, 1).reshape(len(node), -1).argmax(axis=1), BINS)
+        # A node that no split improves sends all of its rows left.
+        threshold = np.where(gain[feature, node, threshold] > 0, threshold, BINS - 1)
+        levels.append((feature.tolist(), threshold.tolist()))
+    leaves = np.column_stack([mean(*side[:, feature, node, threshold]) for side in (left, right)])
+    return {"levels": levels, "leaves": leaves.ravel().tolist()}
+
+
+def _checkpoint_weights(blocks: RDD[Block], updates: Sequence[tuple[Tree, float, float]]) -> RDD[Block]:
+    updated = blocks.map(partial(trees.reweight, updates=updates)).persist(StorageLevel.MEMORY_AND_DISK)
+    updated.checkpoint()
+    updated.count()
+    blocks.unpersist()
+    return updated
+
+
+def _with_raw_thresholds(tree: Tree, edges: Sequence[Sequence[float]]) -> Tree:
+    """Turns a tree over bin numbers into the one that routes the raw values the same way."""
+    def upper_edge(feature: int, code: int) -> float:
+        return edges[feature][code] if code < len(edges[feature]) else sys.float_info.max
+
+    return {**tree, "levels": [(features, list(map(upper_edge, features, codes))) for features, codes in tree["levels"]]}
