@@ -198,6 +198,7 @@ def _rough_telemetry(rng: random.Random) -> list[dict]:
     for row in readings:
         if (row["split"], row["subset"]) == ("train", "FD003"):
             row["sensor_20"] = None
+    readings += [{**long_lived[0], "unit_number": 3, "sensor_6": missing} for missing in (None, math.nan)]
     readings += engine(rng, "test", "FD002", 5, 10, 6) + engine(rng, "test", "FD002", 6, 10, 6)
     rng.shuffle(readings)
     rows = stored(readings)

@@ -22,12 +22,13 @@ def training_vectors(preprocessor: PipelineModel, features: DataFrame) -> DataFr
     """The labelled rows of a feature table as vectors, stored for the many passes of a learner.
 
     Learners draw their samples by partition and position. Placing the rows by their id spreads them evenly and makes a
-    seeded fit repeatable, whatever the layout of the source.
+    seeded fit repeatable.
     """
     layout = selector_of(preprocessor).layout
+    if not selector_of(preprocessor).features:
+        raise ValueError("No measure varies in the train readings, so there is nothing to learn from.")
     vectors = feature_vectors(preprocessor, features.where(f"{ident(layout.target)} IS NOT NULL"))
-    partitions = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return materialize(vectors.repartition(partitions, layout.record).sortWithinPartitions(layout.record))
+    return materialize(vectors.repartition(layout.record).sortWithinPartitions(layout.record))
 
 
 def prepare(train: DataFrame, layout: Layout = ENGINES) -> tuple[PipelineModel, DataFrame]:

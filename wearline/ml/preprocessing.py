@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from wearline.functions.sql import array, finite, ident
+from wearline.functions.sql import array, ident
 from wearline.layout import ENGINES, Layout
 from wearline.ml.persistence import Stage
 from wearline.operators.columns import require_columns, require_distinct_names
@@ -80,10 +80,10 @@ class RegimeNormalizer(Stage, Estimator):
 
     layout: Layout = ENGINES
 
-    def _fit(self, dataset: DataFrame) -> RegimeNormalizerModel:
+    def _fit(self, dataset: DataFrame) -> Model:
         layout = self.layout.without(set(self.layout.measures) - set(dataset.columns))
         if not layout.measures:
-            raise ValueError("No measure varies in the training readings, so there is nothing to learn from.")
+            return ColumnDropper([])
         return RegimeNormalizerModel(layout, RegimeStatistics.fit(dataset, layout))
 
 
@@ -145,7 +145,7 @@ class CorrelationPruner(Stage, Estimator):
 
 def dense_array(features: Sequence[str]) -> str:
     """SQL text: the features as one array. A missing value becomes 0, which is the mean of a z-score."""
-    return array(f"coalesce({finite(ident(name))}, 0D)" for name in features)
+    return array(f"coalesce({ident(name)}, 0D)" for name in features)
 
 
 @dataclass(eq=False)

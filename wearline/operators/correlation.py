@@ -57,6 +57,8 @@ def near_copies(rows: DataFrame, columns: Sequence[str], threshold: float = NEAR
 
     The earlier column counts even if it is a near copy itself. An undefined correlation never counts.
     """
+    if len(columns) < 2:
+        return {}
     close = _correlations(rows, columns).where(f"a < b AND abs(r) >= {threshold}D")
     firsts = dict(close.groupBy("b").agg(*named(a="min(a)")).collect())
     return {columns[place]: columns[firsts[place]] for place in sorted(firsts)}

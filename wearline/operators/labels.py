@@ -5,12 +5,15 @@ A unit's last cycle is aggregated first and joined back. A window over the unit
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from wearline.functions.sql import assigned, ident, named
 from wearline.layout import ENGINES, TRAIN, Layout
 from wearline.operators.readings import clean
 from wearline.plans.joins import Lookup, join_on
+from wearline.plans.staging import materialize
 
 
 def smallest_truth(truth: DataFrame, layout: Layout = ENGINES) -> DataFrame:
@@ -49,6 +52,28 @@ def with_labels(rows: DataFrame, truth: DataFrame | None = None, layout: Layout
     return labelled.drop("last_cycle", "truth")
 
 
+def pooled_label_inflation(train: DataFrame, layout: Layout = ENGINES) -> DataFrame:
+    """Per regime, how far labels would be inflated if equal unit numbers were taken for one machine.
+
+    Labels made that way count down to the failure of the longest-lived namesake. This tells whether an older label
+    table, or a model fitted on one, can still be trusted.
+    """
+    number = replace(layout, units_span_regimes=True).unit_key
+    units = materialize(
+        train.groupBy(*number, layout.regime).agg(*named(n="count(*)", own_last=f"max({ident(layout.cycle)})"))
+    )
+    longest = Lookup(units.groupBy(*number).agg(*named(pooled_last="max(own_last)")), number)
+    compared = longest.attach(units, layout.regime).withColumns(assigned(excess="try_subtract(pooled_last, own_last)"))
+    return compared.groupBy(layout.regime).agg(*named(
+        n_units="count(*)",
+        n_inflated_units="count_if(excess > 0)",
+        n_rows="sum(n)",
+        n_inflated_rows="sum(IF(excess > 0, n, 0))",
+        mean_excess="sum(n * DOUBLE(excess)) / sum(n)",
+        max_excess="max(excess)",
+    ))
+
+
 def unit_lifetimes(rows: DataFrame, truth: DataFrame, layout: Layout = ENGINES) -> DataFrame:
     """One row per unit: the span of its readings and its ``total_life``, which for a test unit includes its truth."""
     cycle = ident(layout.cycle)

@@ -59,6 +59,18 @@ def metrics_by_regime(predictions: DataFrame, total: str = "all", layout: Layout
     )
 
 
+def errors_by_remaining_life(predictions: DataFrame, band: int = 25, layout: Layout = ENGINES) -> DataFrame:
+    """Each run's errors per band of true remaining life, which starts at ``band_start`` and spans ``band`` cycles.
+
+    An overall error is dominated by young engines, while maintenance is decided on old ones. ``bias`` is the mean
+    error and ``late_share`` the share of predictions that promise more life than there was.
+    """
+    life = f"CAST({ident(layout.target)} AS DECIMAL(20))"
+    bands = with_error(predictions, layout).groupBy(RUN, *named(band_start=f"try_cast({life} - pmod({life}, {band}) AS BIGINT)"))
+    wanted = {name: _metrics(layout)[name] for name in ("n_rows", "mae", "rmse")}
+    return bands.agg(*named(wanted, bias="avg(error)", late_share="count_if(error > 0) / count(*)"))
+
+
 def _latest_scoring(layout: Layout) -> str:
     return f"scored_at DESC, prediction, {ident(layout.target)}"
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.functions.sql import assigned, ident, literal, named
+from wearline.functions.sql import assigned, finite, ident, literal, named
 from wearline.layout import ENGINES, Layout
 from wearline.operators.columns import aggregate_each, stack
 from wearline.plans.joins import Lookup, join_on
@@ -77,16 +77,15 @@ class RegimeStatistics:
         return cls(spark.read.schema(schema).parquet(path), layout.measures, layout.regime)
 
     @cached_property
-    def _per_regime(self) -> Lookup:
+    def _lookups(self) -> tuple[Lookup, Row]:
+        """The regimes' ``_means`` and ``_stds`` as arrays in the order of the measures, and the overall ones."""
         place = f"array_position({literal(self.measures)}, measure)"
-        listed = f"sort_array(collect_list(struct({place} AS place, mean, std)))"
-        rows = self.table.where(f"NOT is_global AND {place} > 0")
-        return Lookup(rows.groupBy(self.regime).agg(*named(_means=f"{listed}.mean", _stds=f"{listed}.std")), [self.regime])
-
-    @cached_property
-    def _overall(self) -> dict[str, tuple[float | None, float]]:
-        rows = self.table.where("is_global").select("measure", "mean", "std").collect()
-        return {measure: (mean, std) for measure, mean, std in rows}
+        # Moments that overflowed count as missing, which keeps the scores of the fitted rows finite.
+        mean = f"nvl2({finite('std')}, {finite('mean')}, NULL)"
+        listed = f"sort_array(collect_list(struct({place} AS place, {mean} AS mean, std)))"
+        scales = self.table.where(f"{place} > 0").groupBy(*named(_is_global="is_global"), self.regime)
+        lookup = Lookup(scales.agg(*named(_means=f"{listed}.mean", _stds=f"{listed}.std")), ["_is_global", self.regime])
+        return lookup, lookup.table.where("_is_global").first()
 
     def apply(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Adds ``used_global`` and ``<measure>_zn``; ``spread_by`` is a row id, as for ``Lookup.attach``.
@@ -94,13 +93,18 @@ class RegimeStatistics:
         Only a regime that training never saw falls back to the overall statistics. A known regime that had no value
         for some measure gives null there.
         """
-        scores = {"used_global": "_means IS NULL"}
-        for place, measure in enumerate(self.measures):
-            mean, std = map(literal, self._overall[measure])
-            scores[measure + SUFFIX] = (
-                f"({ident(measure)} - nvl2(_means, _means[{place}], {mean})) / coalesce(_stds[{place}], {std})"
-            )
-        return self._per_regime.attach(rows, spread_by).withColumns(assigned(scores)).drop("_means", "_stds")
+        per_regime, overall = self._lookups
+        scales = {name: f"coalesce({name}, {literal(overall[name])})" for name in ("_means", "_stds")}
+        scores = {
+            measure + SUFFIX: f"try_divide({ident(measure)} - get(_means, {place}), get(_stds, {place}))"
+            for place, measure in enumerate(self.measures)
+        }
+        return (
+            per_regime.attach(rows.withColumns(assigned(_is_global="false")), spread_by)
+            .withColumns(assigned(scales, used_global="_means IS NULL"))
+            .withColumns(assigned(scores))
+            .drop("_is_global", *scales)
+        )
 
 
 def _every_measure(spark: SparkSession, layout: Layout) -> DataFrame:

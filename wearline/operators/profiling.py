@@ -61,13 +61,14 @@ def fleet_census(rows: DataFrame, layout: Layout = ENGINES) -> DataFrame:
     """Rows, units and highest cycle of usable readings per split and regime, with totals under ``all``."""
     split, regime = ident(layout.split), ident(layout.regime)
     units = rows.groupBy(layout.split, *layout.truth_key).agg(*named(n="count(*)", last=f"max({ident(layout.cycle)})"))
-    counted = units.rollup(layout.split, layout.regime).agg(*named(
+    # The blank row keeps the overall total in the result when there are no units.
+    counted = stack([units, rows.sparkSession.sql("SELECT 0L AS n")]).rollup(layout.split, layout.regime).agg(*named(
         level="grouping_id()",
         n_rows="sum(n)",
-        n_units="count(*)",
+        n_units="count(last)",
         n_unit_numbers=f"count(DISTINCT {ident(layout.unit)})",
         max_cycle="max(last)",
-    ))
+    )).where("n_rows > 0 OR level = 3")
     rank = f"row_number() OVER (PARTITION BY level, {split} ORDER BY n_rows DESC, {regime})"
     return counted.withColumns(assigned(
         {layout.split: f"IF(level = 3, '{ALL}', {split})", layout.regime: f"IF(level > 0, '{ALL}', {regime})"},

@@ -69,7 +69,7 @@ def rolling_statistics(
     All statistics share one shuffle and one sort.
     """
     # The inputs travel as one array: handing rows to Arrow costs more per column than the arithmetic does.
-    unpacked = {name: f"{VALUES}[{place}]" for place, name in enumerate(columns) if name in keep}
+    unpacked = {name: f"get({VALUES}, {place})" for place, name in enumerate(columns) if name in keep}
     carried = [name for name in keep if name not in unpacked]
     packed = rows.selectExpr(
         *map(ident, dict.fromkeys([*carried, *layout.unit_key, *layout.series_order])),
@@ -118,7 +118,7 @@ def trend_columns(columns: Sequence[str], statistics: Sequence[str]) -> dict[str
         return statistics.index(slope if slope in statistics else statistic), index, statistic != slope
 
     cells = sorted(((name, index) for name in statistics for index in range(len(columns))), key=lambda cell: place(*cell))
-    return {f"{columns[index].removesuffix(SUFFIX)}_{name}": f"{name}[{index}]" for name, index in cells}
+    return {f"{columns[index].removesuffix(SUFFIX)}_{name}": f"get({name}, {index})" for name, index in cells}
 
 
 def with_trend_columns(

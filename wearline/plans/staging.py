@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from wearline.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 T = TypeVar("T")
@@ -27,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="wearline-")
     if not context.getCheckpointDir():

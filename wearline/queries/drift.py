@@ -32,6 +32,11 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_drift_report(inputs.telemetry(spark, data_dir), work_folder(spark, "drift-report"))
 
 
+def drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-line verdict on test against train: measures checked, warnings, drifts and the status."""
+    return drift.summarize(_test_against_train(spark, data_dir).report())
+
+
 def drift_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shares per bin behind each drift score, and the test values outside the train range."""
     return _test_against_train(spark, data_dir).bins().withColumnsRenamed(_SIDE_NAMES)

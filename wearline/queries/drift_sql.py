@@ -55,13 +55,16 @@ DRIFT_BINS = f"WITH {_POOLED} SELECT * EXCLUDE (part, n_values, edges) FROM shar
 
 KS_DISTANCES = f"WITH {_POOLED} SELECT * EXCLUDE (part) FROM distances"
 
+_VERDICT = """count(*)::INT AS checked_features, (count(*) FILTER (level = 'WARN'))::INT AS n_warn,
+    (count(*) FILTER (level = 'DRIFT'))::INT AS n_drift,
+    CASE WHEN n_drift > 0 THEN 'FAIL' WHEN n_warn > 0 THEN 'WARN' ELSE 'PASS' END AS status"""
+
+DRIFT_VERDICT = f"WITH {_POOLED} SELECT {_VERDICT} FROM graded"
+
 DRIFT_VERDICT_PER_SUBSET = f"""
 WITH {TELEMETRY},
 {comparison("SELECT *, subset AS part, split = 'train' AS is_train FROM both_splits WHERE subset IS NOT NULL")}
-SELECT part AS subset, count(*)::INT AS checked_features, (count(*) FILTER (level = 'WARN'))::INT AS n_warn,
-       (count(*) FILTER (level = 'DRIFT'))::INT AS n_drift,
-       CASE WHEN n_drift > 0 THEN 'FAIL' WHEN n_warn > 0 THEN 'WARN' ELSE 'PASS' END AS status
-FROM graded GROUP BY part"""
+SELECT part AS subset, {_VERDICT} FROM graded GROUP BY part"""
 
 _TRAIN_AND_UPLOADS = f"""
 SELECT 0 AS part, true AS is_train, {each('{0}', MEASURES)} FROM cleaned WHERE split = 'train'

@@ -20,6 +20,20 @@ from wearline.sources.uploads import upload_readings
 log = logging.getLogger(__name__)
 
 
+def read_fleet_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parses every line of the raw train and test files into named columns, or says why it would be rejected."""
+    parsed = deliveries.reading_lines(spread(read_table(spark, data_dir, "fleet_lines")))
+    return parsed.withColumnRenamed("dataset", ENGINES.split).select(
+        DELIVERY, "file_name", LINE_NO, *ENGINES.reading_columns, "rejected_because"
+    )
+
+
+def read_truth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turns the raw truth files, which know a unit only by its line, into a table keyed by unit."""
+    truth = deliveries.truth_lines(read_table(spark, data_dir, "fleet_lines"))
+    return truth.select(DELIVERY, *ENGINES.truth_key, LINE_NO, ENGINES.target)
+
+
 def load_fleet_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the raw train, test and truth files of all deliveries into a document store, and reads the store back."""
     location = work_folder(spark, "fleet-store")

@@ -5,6 +5,15 @@ from wearline.queries.inputs_sql import (
     not_nan,
 )
 
+PARSED_READING_LINES = f"""
+WITH {RAW_FILES}
+SELECT delivery_id, file_name, line_no, unit_number, time_in_cycles, {each('{0}', MEASURES)}, subset, dataset AS split,
+       CASE WHEN len(fields) > 26 THEN 'too_many_fields' WHEN NOT accepted THEN 'unreadable_unit_or_cycle' END
+           AS rejected_because
+FROM reading_lines WHERE len(fields) > 0"""
+
+KEYED_TRUTH_LINES = f"WITH {RAW_FILES} SELECT delivery_id, subset, unit_number, line_no, rul FROM truth_lines"
+
 STORED_FLEET_DOCUMENTS = f"""
 WITH {RAW_FILES}
 (SELECT delivery_id, dataset, subset, line_no, unit_number, time_in_cycles, {each('{0}', MEASURES)}

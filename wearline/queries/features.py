@@ -33,6 +33,11 @@ def label_censored(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.label_censored(test, inputs.truth(spark, data_dir))
 
 
+def pooled_label_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows per subset how wrong train labels get if engines are told apart by their number alone."""
+    return labels.pooled_label_inflation(inputs.series(spark, data_dir, TRAIN))
+
+
 def _saved_statistics(spark: SparkSession, data_dir: str) -> RegimeStatistics:
     path = work_folder(spark, "statistics")
     RegimeStatistics.fit(inputs.cleaned(spark, data_dir, TRAIN)).save(path)
@@ -107,7 +112,7 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes model-ready train and test features with their preprocessor; returns each row's features as an array."""
     readings, truth = inputs.telemetry(spark, data_dir), inputs.truth(spark, data_dir)
     built = feature_jobs.build_features(readings, truth, work_folder(spark, "features"))
-    features = array(f"DOUBLE({ident(name)})" for name in selector_of(built.preprocessor).features)
+    features = f"CAST({array(map(ident, selector_of(built.preprocessor).features))} AS ARRAY<DOUBLE>)"
     return stack(table.select(*ENGINES.ids, *named(features=features), "rul") for table in (built.train, built.test))
 
 

@@ -16,6 +16,13 @@ CENSORED_LABELS = f"""
 WITH {TELEMETRY}
 SELECT record_id, subset, unit_number, time_in_cycles, last_cycle, truth, rul FROM labelled WHERE split = 'test'"""
 
+POOLED_LABEL_EXCESS = f"""
+WITH {TELEMETRY}, pooled AS (SELECT *, max(time_in_cycles) OVER (PARTITION BY unit_number) - last_cycle AS excess FROM train)
+SELECT subset, count(DISTINCT unit_number) AS n_units, count(DISTINCT unit_number) FILTER (excess > 0) AS n_inflated_units,
+       count(*) AS n_rows, count(*) FILTER (excess > 0) AS n_inflated_rows, avg(excess) AS mean_excess,
+       max(excess) AS max_excess
+FROM pooled GROUP BY subset"""
+
 NORMALIZATION_STATISTICS = f"""
 WITH {TELEMETRY}
 SELECT * REPLACE (CASE WHEN is_global THEN '_GLOBAL_' ELSE subset END AS subset) FROM {scales(_ALL_TRAIN)}"""

@@ -43,6 +43,11 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.metrics_by_regime(_test_predictions(spark, data_dir))
 
 
+def errors_by_remaining_life(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows whether each run is accurate, and errs on the safe side, when engines are close to failure."""
+    return metrics.errors_by_remaining_life(_test_predictions(spark, data_dir))
+
+
 def last_cycle_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's error at the latest reading of every engine, worst first."""
     return metrics.last_cycle_errors(_identified_predictions(spark, data_dir))

@@ -75,6 +75,12 @@ SELECT run_id, subset, count(*) AS n_rows, avg(abs(error)) AS mae, avg(error * e
        avg(abs(error) / greatest(abs(rul), 2.220446049250313e-16)) AS mape
 FROM both_levels WHERE rul IS NOT NULL AND subset IS NOT NULL GROUP BY run_id, subset"""
 
+ERRORS_PER_LIFE_BAND = f"""
+WITH {_PREDICTIONS}
+SELECT run_id, 25 * floor(rul / 25)::BIGINT AS band_start, count(*) AS n_rows, avg(abs(error)) AS mae,
+       sqrt(avg(error * error)) AS rmse, avg(error) AS bias, avg((prediction > rul)::INT) AS late_share
+FROM predictions WHERE rul IS NOT NULL GROUP BY ALL"""
+
 LAST_CYCLE_ERRORS = f"""
 WITH {_PREDICTIONS},
 latest AS (

@@ -27,7 +27,8 @@ def finite(value: str) -> str:
 
 
 def not_nan(value: str) -> str:
-    return f"nullif({value}::DOUBLE, 'NaN'::DOUBLE)"
+    """Compares as text, because DuckDB rules out a numeric NaN from Parquet statistics that do not cover it."""
+    return f"CASE WHEN NOT contains({value}::VARCHAR, 'nan') THEN {value} END"
 
 
 def integer(text: str) -> str:

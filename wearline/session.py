@@ -6,13 +6,22 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
 
 # The JVM never compiles a method of more than 8,000 bytes, which a stage over two dozen measures easily exceeds.
 # Above this limit Spark generates the stage as several methods instead, and it runs about twice as fast.
 WIDE_TABLE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process on one machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def prefer(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Applies those of the settings that the session has no value of its own for, and returns their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
@@ -21,9 +30,15 @@ def prefer(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     return unset
 
 
+def tune(spark: SparkSession) -> SparkSession:
+    """Fills in performance settings that the session has left open. None of them changes a result."""
+    prefer(spark, WIDE_TABLE_SETTINGS)
+    if is_local(spark):
+        prefer(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+    return spark
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Returns a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("wearline").config(map={**STARTUP_SETTINGS, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    prefer(spark, WIDE_TABLE_SETTINGS)
-    return spark
+    return tune((builder.master(master) if master else builder).getOrCreate())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.layout import ENGINES
-from wearline.session import WIDE_TABLE_SETTINGS, prefer
+from wearline.session import tune
 
 INTEGER_SENSORS = ("sensor_17", "sensor_18")
 _MEASURES = ", ".join(f"{name} {'bigint' if name in INTEGER_SENSORS else 'double'}" for name in ENGINES.measures)
@@ -38,11 +38,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Reads a table with its declared schema, which needs no look at the files."""
-    prefer(spark, WIDE_TABLE_SETTINGS)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return tune(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Reads a table with the columns and types that its files have, for work that reports on those."""
-    prefer(spark, WIDE_TABLE_SETTINGS)
-    return spark.read.parquet(table_path(data_dir, name))
+    return tune(spark).read.parquet(table_path(data_dir, name))
