@@ -34,7 +34,9 @@ def write_data_folder(folder: Path, tables: dict[str, list[dict]]) -> str:
     return str(folder)
 
 
-def engine(rng: random.Random, split: str, subset: str, unit: int, life: int, observed: int | None = None) -> list[dict]:
+def engine(
+    rng: random.Random, split: str, subset: str, unit: int, life: int, observed: int | None = None
+) -> list[dict]:
     """The readings of one engine whose sensors drift as it nears the end of its life."""
     level = 10 * int(subset[-1])
     readings = []
@@ -92,7 +94,8 @@ def file_lines(delivery: int, files: dict[str, list[str]]) -> list[dict]:
 def documents(fleet: dict[str, list[dict]], extra_bodies: tuple[str, ...] = ()) -> list[dict]:
     """A fleet as a mixed collection."""
     bodies = [json.dumps({name: row[name] for name in ENGINES.reading_columns}) for row in fleet["telemetry"]]
-    bodies += [json.dumps({"0": row["rul"], "subset": row["subset"], "unit_number": row["unit_number"]}) for row in fleet["rul_truth"]]
+    for row in fleet["rul_truth"]:
+        bodies.append(json.dumps({"0": row["rul"], "subset": row["subset"], "unit_number": row["unit_number"]}))
     return [
         {"doc_id": number, "inserted_at": START + timedelta(hours=number), "body": body}
         for number, body in enumerate([*bodies, *extra_bodies], 1)
@@ -120,7 +123,8 @@ def rough_fleet() -> dict[str, list[dict]]:
         "rul_truth": [
             dict(zip(("subset", "unit_number", "rul"), row))
             for row in [
-                ("FD001", 1, 9), (" fd001", 1, 7), ("FD002", 1, None), ("FD003", 1, -2), ("FD004", 1, 5), ("FD004", 1, 5),
+                ("FD001", 1, 9), (" fd001", 1, 7), ("FD002", 1, None), ("FD003", 1, -2),
+                ("FD004", 1, 5), ("FD004", 1, 5),
                 ("FD004", 99, 3), (None, 1, 4), ("FD002", None, 8), ("FD007", 1, 11), ("FD002", 5, 0),
             ]
         ],
@@ -152,7 +156,8 @@ def rough_fleet() -> dict[str, list[dict]]:
                 "model": rng.choice(["random_forest", "adaboost", "boosted_trees", "Ridge"]),
                 "candidate": rng.randint(1, 3),
                 "params": rng.choice([
-                    '{"depth": null, "features": "sqrt"}', '{"depth": 4, "rate": 0.1}', '{"depth": [4]}', "{}", "depth=4",
+                    '{"depth": null, "features": "sqrt"}', '{"depth": 4, "rate": 0.1}',
+                    '{"depth": [4]}', "{}", "depth=4",
                 ]),
                 "fold": rng.randint(0, 6),
                 "rmse": rng.choice([None, math.nan, *[10.0] * 12, 10.5, 12.25]),
@@ -189,7 +194,8 @@ def _rough_telemetry(rng: random.Random) -> list[dict]:
 
     faults = [
         *((name, None) for name in ENGINES.reading_key),
-        ("subset", " fd002\t"), ("subset", ""), ("subset", 'FD"0,\r\n1\r'), ("split", "\vTRAIN\f"), ("split", "holdout"),
+        ("subset", " fd002\t"), ("subset", ""), ("subset", 'FD"0,\r\n1\r'),
+        ("split", "\vTRAIN\f"), ("split", "holdout"),
         ("ops_1", -0.0), ("ops_1", math.nan), ("ops_2", None), ("sensor_3", math.inf), ("sensor_4", -math.inf),
         ("sensor_6", None), ("sensor_6", math.nan), ("sensor_17", None), ("sensor_9", 1e7), ("time_in_cycles", -3),
     ]
@@ -210,13 +216,15 @@ def _rough_telemetry(rng: random.Random) -> list[dict]:
 def _rough_lines(rng: random.Random) -> list[dict]:
     values = " ".join(["1.5"] * 24)
     broken = [
-        f"1 1 {values}  \r", f"1\t1 {values.replace('1.5', '15e-1')}", "", " \t", "# logger restarted", f"1 2 {values} 9",
+        f"1 1 {values}  \r", f"1\t1 {values.replace('1.5', '15e-1')}",
+        "", " \t", "# logger restarted", f"1 2 {values} 9",
         "1 3 NaN ERR 1e999 0x10 1f .5 +2. -0", "2 1", "2.0 2", "3", "+3 007 1", "99999999999999999999 1", "70 1",
     ]
     truth = ["5 ", "", "n/a", "-3", "4 4", *map(str, range(80))]
     lines = delivery_lines(1, sound_fleet(1, 1)) + file_lines(2, {
         "test_FD001.txt": broken + [f"1 9 {values}"] * 60, "train_FD002.txt": broken, "RUL_FD001.txt": truth,
-        "test_FD003.txt": ["1 1"], "train_FD004.txt": ["", " "], "train_FD005.txt": broken, "test_FD001.txt.bak": broken,
+        "test_FD003.txt": ["1 1"], "train_FD004.txt": ["", " "],
+        "train_FD005.txt": broken, "test_FD001.txt.bak": broken,
     }) + file_lines(3, {"readme.txt": ["nothing here"]})
     rng.shuffle(lines)
     return lines
@@ -232,9 +240,11 @@ def _rough_uploads(rng: random.Random) -> list[dict]:
     return uploads([
         upload_text(short),
         upload_text(short, "\t", columns[::-1]),
-        "﻿" + upload_text(short).replace("\n", "\r\n\r\n").rstrip(),
+        "\ufeff" + upload_text(short).replace("\n", "\r\n\r\n").rstrip(),
         upload_text(dirty, ",", ["note", *columns, "sensor_2", "checked"]),
-        upload_text([{**row, "checked": "false"} for row in short], ",", [*columns, "checked"]).replace("ops_1", " ops_1 "),
+        upload_text(
+            [{**row, "checked": "false"} for row in short], ",", [*columns, "checked"]
+        ).replace("ops_1", " ops_1 "),
         upload_text(short) + "1,7,0.5\n" + ",".join(["3"] * 40) + "\n \n",
         upload_text(short, ",", columns[1:]),
         upload_text(short).upper(),

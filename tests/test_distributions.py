@@ -39,16 +39,22 @@ def test_drift_scores_of_worked_cases(spark):
     rows = [
         (case, side == 0, value) for case, sides in enumerate(DRIFT_CASES) for side in (0, 1) for value in sides[side]
     ]
-    compared = drift.Comparison(small_table(spark, rows, "part int, old boolean, x double"), "old", ["x"], ["part"], bins=2)
+    compared = drift.Comparison(
+        small_table(spark, rows, "part int, old boolean, x double"), "old", ["x"], ["part"], bins=2
+    )
     report = compared.report().selectExpr("part", "round(psi, 6)", "ks", "level")
     assert_same_rows(rows_of(report), [(case, *row[2:5]) for case, row in enumerate(DRIFT_CASES)])
     assert_same_rows(
-        rows_of(compared.report(baseline_first=True), "part", "ks"), [(case, row[5]) for case, row in enumerate(DRIFT_CASES)]
+        rows_of(compared.report(baseline_first=True), "part", "ks"), [
+            (case, row[5]) for case, row in enumerate(DRIFT_CASES)
+        ]
     )
 
 
 def test_the_published_drift_report_is_rounded_and_summarized(spark, rough_data, tmp_path):
-    report = {row.measure: row for row in write_drift_report(inputs.telemetry(spark, rough_data), str(tmp_path)).collect()}
+    report = {
+        row.measure: row for row in write_drift_report(inputs.telemetry(spark, rough_data), str(tmp_path)).collect()
+    }
     written = Files(spark).read_json(f"{VersionedFolder(spark, str(tmp_path)).current()}/report.json")
     levels = [row.level for row in report.values()]
     assert written["summary"] == {
@@ -63,7 +69,8 @@ def test_the_published_drift_report_is_rounded_and_summarized(spark, rough_data,
 def many_values(spark):
     """Enough rows for groups to be cut and for sketches to compress: one smooth column and one heavily tied."""
     table = spark.range(0, 120_000, 1, 6).selectExpr(
-        "id % 3 = 0 AS old", "randn(1) + IF(old, 0, 0.3) AS smooth", "DOUBLE(floor(pow(rand(2), IF(old, 1, 2)) * 4)) AS tied"
+        "id % 3 = 0 AS old", "randn(1) + IF(old, 0, 0.3) AS smooth",
+        "DOUBLE(floor(pow(rand(2), IF(old, 1, 2)) * 4)) AS tied"
     )
     return table, table.toPandas()
 
@@ -125,7 +132,8 @@ def test_the_screen_of_the_rough_fleet(spark, rough_data):
 def test_activity_estimates_are_close_and_count_a_unit_once(spark):
     readings = spark.range(200_000).selectExpr(
         "'train' AS split", "IF(id % 1000 = 0, 'FD002', 'FD001') AS subset", "id % 30000 AS unit_number",
-        "id % 90000 DIV 30000 AS time_in_cycles", "make_timestamp_ntz(2025, 1 + INT(id DIV 70000), 1, 0, 0, 0) AS loaded_at",
+        "id % 90000 DIV 30000 AS time_in_cycles",
+        "make_timestamp_ntz(2025, 1 + INT(id DIV 70000), 1, 0, 0, 0) AS loaded_at",
     )
     periods = readings.selectExpr("*", "explode(array(date_format(loaded_at, 'yyyy-MM'), 'all')) AS period")
     exact = spark.sql(
@@ -151,7 +159,12 @@ def test_histograms_of_a_lone_value_and_of_extreme_ones(spark):
 def test_slices_work_as_on_a_list(strained, rough_data):
     train = inputs.series(strained, rough_data, "train")
     ordered = [row[-1] for row in sorted(train.select(*ENGINES.reading_key, "record_id").collect())]
-    slices = {"middle": slice(200, 330), "late": slice(-9, -2), "over_the_end": slice(len(ordered) - 1, 9999), "none": slice(5, 2)}
+    slices = {
+        "middle": slice(200, 330),
+        "late": slice(-9, -2),
+        "over_the_end": slice(len(ordered) - 1, 9999),
+        "none": slice(5, 2),
+    }
     expected = [(name, *entry) for name, part in slices.items() for entry in list(enumerate(ordered))[part]]
     assert_same_rows(rows_of(ordering.slice_rows(train, slices), "slice_name", "row_index", "record_id"), expected)
 

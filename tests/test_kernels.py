@@ -45,7 +45,9 @@ def rolled(series: list[list[float | None]], size: int, batch_size: int) -> list
 
 
 @PROPERTY
-@given(st.lists(st.lists(READING, min_size=1, max_size=15), min_size=1, max_size=4), st.integers(1, 6), st.integers(1, 20))
+@given(
+    st.lists(st.lists(READING, min_size=1, max_size=15), min_size=1, max_size=4), st.integers(1, 6), st.integers(1, 20)
+)
 def test_rolling_statistics_follow_their_definitions(series, size, batch_size):
     expected = [by_definition(values[: end + 1], size) for values in series for end in range(len(values))]
     assert_same_rows(enumerate(rolled(series, size, batch_size)), enumerate(expected))
@@ -73,6 +75,8 @@ def test_moments_cover_exactly_the_shared_rows(rows, batch_size):
             continue
         pair, (x, y) = pairs[a, b], (shared - shared.mean(axis=0)).T
         assert pair["n"] == len(shared)
-        assert [pair["squares_a"], pair["squares_b"], pair["products"]] == pytest.approx([x @ x, y @ y, x @ y], abs=1e-6)
+        assert [pair["squares_a"], pair["squares_b"], pair["products"]] == pytest.approx(
+            [x @ x, y @ y, x @ y], abs=1e-6
+        )
         assert (pair["squares_a"] == 0) == (len(set(shared[:, 0])) == 1)
         assert (pair["squares_b"] == 0) == (len(set(shared[:, 1])) == 1)

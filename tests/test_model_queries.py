@@ -1,4 +1,4 @@
-"""The queries that train models, with their real settings, on a fleet large enough to judge held-out accuracy."""
+"""The queries that train models, with their real settings, on a fleet large enough to show held-out accuracy."""
 
 from __future__ import annotations
 
@@ -17,7 +17,8 @@ from wearline.queries.inputs_sql import TELEMETRY, UPLOADS, WHITE_SPACE
 
 pytestmark = pytest.mark.slow
 
-LABELLED_ROWS = f"WITH {TELEMETRY} SELECT record_id, subset, unit_number, time_in_cycles, rul FROM labelled WHERE split = "
+LABELLED_ROWS = f"""
+WITH {TELEMETRY} SELECT record_id, subset, unit_number, time_in_cycles, rul FROM labelled WHERE split = """
 
 
 @pytest.fixture(scope="module")
@@ -103,7 +104,8 @@ def test_a_model_carries_over_to_an_unseen_subset(spark, data, labels):
 
 def test_forecasts_are_close_to_the_truth(spark, data, labels):
     forecasts = models.forecast_unit_life(spark, data)
-    units = f"WITH {TELEMETRY} SELECT DISTINCT subset, unit_number, last_cycle, truth FROM labelled WHERE split = 'test'"
+    units = f"""
+        WITH {TELEMETRY} SELECT DISTINCT subset, unit_number, last_cycle, truth FROM labelled WHERE split = 'test'"""
     assert_matches_sql(forecasts.select("subset", "unit_number", "last_cycle", "truth"), units, data)
     assert_beats_the_mean(forecasts.select("truth", "predicted_rul").collect(), labels["train"])
 
@@ -122,7 +124,8 @@ def test_every_line_of_a_complete_upload_is_scored_if_it_has_its_ids(spark, data
 
 def test_documents_become_an_accurate_model(spark, data):
     labelled = f"""
-        WITH typed AS (SELECT * REPLACE (upper(trim(subset, {WHITE_SPACE})) AS subset) FROM ({exchange_sql.TYPED_DOCUMENTS})),
+        WITH typed AS (SELECT * REPLACE (upper(trim(subset, {WHITE_SPACE})) AS subset)
+            FROM ({exchange_sql.TYPED_DOCUMENTS})),
         known AS (SELECT subset, unit_number, min(rul) AS truth FROM typed WHERE route = 'truth' GROUP BY ALL)
         SELECT doc_id, subset, unit_number, time_in_cycles,
                max(time_in_cycles) OVER (PARTITION BY subset, unit_number) - time_in_cycles

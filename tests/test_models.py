@@ -68,11 +68,15 @@ def test_metrics_of_a_worked_case(spark):
 
 def test_tiles_do_not_change_a_paired_comparison(spark, rough_data):
     predictions = usable(read_table(spark, rough_data, "past_predictions"), "test")
-    assert_same_rows(rows_of(metrics.compare_runs(predictions, runs_per_tile=1)), rows_of(metrics.compare_runs(predictions)))
+    assert_same_rows(
+        rows_of(metrics.compare_runs(predictions, runs_per_tile=1)), rows_of(metrics.compare_runs(predictions))
+    )
 
 
 def test_setting_values_stay_as_written(spark):
-    params = ['{"rate": 0.10, "a": 1, "tol": 1E-3, "kind": "x\\": 1", "\\u0061" : true}', '{"rate": 01}', '{"rate": 1} x']
+    params = [
+        '{"rate": 0.10, "a": 1, "tol": 1E-3, "kind": "x\\": 1", "\\u0061" : true}', '{"rate": 01}', '{"rate": 1} x'
+    ]
     trials = small_table(spark, [(1, "m", 1, text, 1, 2.0, fleets.START) for text in params], SCHEMAS["cv_trials"])
     assert dict(rows_of(runs.hyperparameter_effects(trials), "param_name", "param_value")) == {
         "rate": "0.10", "a": "true", "tol": "1E-3", "kind": 'x\\": 1',
@@ -107,7 +111,9 @@ def test_the_full_grid_and_its_switches():
 
 
 def learning_table(spark, values, labels, weights=None):
-    rows = zip(range(len(labels)), values.tolist(), labels.tolist(), (labels * 0 + 1 if weights is None else weights).tolist())
+    rows = zip(
+        range(len(labels)), values.tolist(), labels.tolist(), (labels * 0 + 1 if weights is None else weights).tolist()
+    )
     table = small_table(spark, rows, "id int, x array<double>, label double, weight double")
     return table.repartition(3, "id").withColumn("features", array_to_vector("x"))
 
@@ -153,7 +159,9 @@ def test_adaboost_stops_early(spark, labels, outcome, predicted):
 
 def test_every_family_beats_the_mean_and_shared_fits_score_like_separate_ones(vectors):
     trials = search.score_candidates(vectors, grid_candidates(TINY_GRID), 2, FEW_SENSORS)
-    assert set(rows_of(trials.groupBy("model", "candidate").sum("n_validation"), "sum(n_validation)")) == {(vectors.count(),)}
+    assert set(
+        rows_of(trials.groupBy("model", "candidate").sum("n_validation"), "sum(n_validation)")
+    ) == {(vectors.count(),)}
     best = dict(rows_of(trials.groupBy("model").min("mean_rmse")))
     assert best.keys() == TINY_GRID.keys() and max(best.values()) < 0.6 * BASELINE_RMSE
 
@@ -213,16 +221,16 @@ def test_uploads_are_scored_each_on_its_own_in_batches_and_streams(spark, forest
     assert whole == backwards[::-1] and whole[:25] == cut_short[:25] and whole[0] > whole[-1]
     assert cut_short[25] is None and math.isfinite(cut_short[26])
     assert {row[4] for row in scored if row[0] == 2} == {" fd001"}
-    assert rows_of(results.rejected.read()) == [(4, ["sensor_6"])]
+    assert rows_of(results.rejected()) == [(4, "engines.csv", ["sensor_6"])]
 
     stream = spark.readStream.schema(uploads.schema).option("maxFilesPerTrigger", 3).parquet(f"{tmp_path}/inbox")
     assert rows_of(arrivals.score_uploads(stream, model, f"{tmp_path}/stream").result()) == scored
-    assert rows_of(UploadResults(spark, f"{tmp_path}/stream").rejected.read()) == [(4, ["sensor_6"])]
+    assert rows_of(UploadResults(spark, f"{tmp_path}/stream").rejected()) == [(4, "engines.csv", ["sensor_6"])]
 
-    swapped = uploads.where("upload_id IN (1, 4)").selectExpr("5 - upload_id AS upload_id", "content")
+    swapped = uploads.where("upload_id IN (1, 4)").selectExpr("5 - upload_id AS upload_id", "file_name", "content")
     results = score_uploads(swapped, model, f"{tmp_path}/batch")
     assert dict(rows_of(results.predictions.read().groupBy("upload_id").count())) == {2: 40, 3: 27, 4: 40}
-    assert rows_of(results.rejected.read(), "upload_id") == [(1,)]
+    assert rows_of(results.rejected(), "upload_id") == [(1,)]
 
 
 def test_resuming_needs_only_the_saved_features_and_can_be_repeated(spark, sound, tmp_path):
@@ -251,7 +259,8 @@ def test_resuming_needs_only_the_saved_features_and_can_be_repeated(spark, sound
 
 
 def test_a_failed_run_leaves_the_published_model_in_place(spark, sound_data, tmp_path):
-    documents, root, archive = read_table(spark, sound_data, "fleet_documents"), f"{tmp_path}/root", f"{tmp_path}/archive"
+    documents = read_table(spark, sound_data, "fleet_documents")
+    root, archive = f"{tmp_path}/root", f"{tmp_path}/archive"
     candidates = grid_candidates(TINY_GRID, [ADABOOST])
     without_truth = documents.where("contains(body, 'split')")
     trained = train_from_documents(without_truth, root, candidates, archive, FEW_SENSORS, folds=2)
@@ -264,5 +273,9 @@ def test_a_failed_run_leaves_the_published_model_in_place(spark, sound_data, tmp
     with pytest.raises(ValueError, match="folds of whole units"):
         train_from_documents(documents, root, candidates, archive, FEW_SENSORS, folds=50)
     assert current_models(spark, root).current() == published
-    assert [row[1] for row in rows_of(runs.run_history(run_log(spark, root).read()), "run_id", "status")] == ["finished", "failed"]
-    assert all(isinstance(load_model(spark, location).stages[-1], adaboost.AdaBoostModel) for location in (root, archive))
+    assert [
+        row[1] for row in rows_of(runs.run_history(run_log(spark, root).read()), "run_id", "status")
+    ] == ["finished", "failed"]
+    assert all(
+        isinstance(load_model(spark, location).stages[-1], adaboost.AdaBoostModel) for location in (root, archive)
+    )

@@ -65,7 +65,9 @@ def test_every_row_finds_its_predecessors_in_its_segment(skewed, lookback):
 
 
 def test_copies_of_one_reading_are_cut_and_small_groups_are_not(spark):
-    rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, -1, id DIV 100) AS unit", "IF(id % 3 = 0, 5, id) AS cycle", "id")
+    rows = spark.range(300_000).selectExpr(
+        "IF(id % 3 = 0, -1, id DIV 100) AS unit", "IF(id % 3 = 0, 5, id) AS cycle", "id"
+    )
     segments = cut_into_segments(rows, ["unit"], ["cycle", "id"], lookback=19).rows
     sizes = segments.groupBy("unit", SEGMENT).count()
     assert sizes.agg(F.max("count")).first()[0] < 300_000 / 40

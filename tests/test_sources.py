@@ -38,7 +38,9 @@ def test_fields_are_split_as_by_the_csv_module(spark):
 def test_the_separator_is_chosen_from_the_first_bytes(spark):
     contents = ["a\tb", "a\tb,c", "a", "\t" + "ü" * 2047 + ",", "\t" + "ü" * 2047 + "x,", "x" * 4096 + "\t"]
     files = uploads.open_uploads(table_of(spark, contents, "upload_id bigint, content string"))
-    assert [row[1] for row in rows_of(files, "upload_id", "separator")] == ["tab", "comma", "comma", "comma", "tab", "comma"]
+    assert [row[1] for row in rows_of(files, "upload_id", "separator")] == [
+        "tab", "comma", "comma", "comma", "tab", "comma"
+    ]
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
@@ -51,7 +53,7 @@ def test_a_body_is_accepted_exactly_if_it_is_one_json_object(spark):
     bodies = [
         '{"a": 1}', ' \n{"a": [1, {"b": 2, "b": 3}]}\r\n', "{}", '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}',
         '{"a": 1}]', '{"a": 1},5]', "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": "\t"}', '{"a": "\\x"}',
-        '{a: 1}', '[{"a": 1}]', "null", '"{}"', "", "﻿{}", '{"a": 1', '{"a": 1} // note',
+        '{a: 1}', '[{"a": 1}]', "null", '"{}"', "", "\ufeff{}", '{"a": 1', '{"a": 1} // note',
     ]
 
     def is_object(body):
@@ -61,7 +63,9 @@ def test_a_body_is_accepted_exactly_if_it_is_one_json_object(spark):
             return False
 
     routed = documents.with_route(table_of(spark, bodies, "doc_id bigint, body string"))
-    assert dict(rows_of(routed, "body", "route")) == {body: "truth" if is_object(body) else "rejected" for body in bodies}
+    assert dict(rows_of(routed, "body", "route")) == {
+        body: "truth" if is_object(body) else "rejected" for body in bodies
+    }
 
 
 def test_document_fields_must_have_the_right_json_type(spark):
@@ -70,13 +74,17 @@ def test_document_fields_must_have_the_right_json_type(spark):
         "true": (None, None), "null": (None, None), "[12]": (None, None), "1e400": (None, None), "1e30": (None, 1e30),
         "9223372036854775807": (2**63 - 1, 2.0**63), "9223372036854775808": (None, 2.0**63),
     }
-    bodies = [f'{{"\\u0073plit": "train", "unit_number": {text}, "ops_1": 0, "ops_1": {text}, "OPS_1": 5}}' for text in values]
+    bodies = [
+        f'{{"\\u0073plit": "train", "unit_number": {text}, "ops_1": 0, "ops_1": {text}, "OPS_1": 5}}' for text in values
+    ]
     typed = documents.typed_documents(table_of(spark, bodies, "doc_id bigint, body string"))
     assert [row[1:] for row in rows_of(typed, "doc_id", "unit_number", "ops_1")] == list(values.values())
 
 
 def test_ingestion_drops_empty_columns_keeps_rejects_and_warns(spark, tmp_path, caplog):
-    bodies = ['{"split": "train", "unit_number": 1, "sensor_2": 5.5}', '{"0": 3, "subset": "FD001"}', '{"0": 3}', "{oops"]
+    bodies = [
+        '{"split": "train", "unit_number": 1, "sensor_2": 5.5}', '{"0": 3, "subset": "FD001"}', '{"0": 3}', "{oops"
+    ]
     with caplog.at_level(logging.WARNING, "wearline"):
         ingest(table_of(spark, bodies, "doc_id bigint, body string"), str(tmp_path))
     assert "no test documents" in caplog.text
@@ -95,7 +103,9 @@ def test_any_spark_source_can_be_a_collection(spark, tmp_path):
 def test_json_records_parse_back_to_the_readings(spark, rough_data, tmp_path):
     def expected(row):
         values = ((name, row[name]) for name in ENGINES.reading_columns)
-        return [(name, None if isinstance(value, float) and not math.isfinite(value) else value) for name, value in values]
+        return [
+            (name, None if isinstance(value, float) and not math.isfinite(value) else value) for name, value in values
+        ]
 
     readings = {row["record_id"]: expected(row) for row in fleets.rough_fleet()["telemetry"]}
     records = exchange.export_json_records(spark, rough_data)
@@ -107,7 +117,8 @@ def test_json_records_parse_back_to_the_readings(spark, rough_data, tmp_path):
 
 
 def test_csv_gives_back_exactly_what_was_written(spark, tmp_path):
-    texts = [None, "", " ", " padded\t", 'a"b', '""', "a,b", "\\N", "null", "back\\slash\\", "two\nlines", "\r", "x\r\ny", "#1"]
+    texts = [None, "", " ", " padded\t", 'a"b', '""', "a,b", "\\N", "null", "back\\slash\\", "#1"]
+    texts += ["two\nlines", "\r", "x\r\ny"]
     rows = [(number, text, 0.1 * number + 1e-13) for number, text in enumerate(texts)]
     table = small_table(spark, rows, "id int, text string, value double")
     delimited.write_csv(table, str(tmp_path / "csv"))
@@ -125,9 +136,12 @@ def test_a_manifest_gives_the_schema_to_read_its_file_with(spark, tmp_path):
     (tmp_path / "pumps.txt").write_text(" pump \tflow\tok\tsite\n1\t2.5\ttrue\tA\n2\t3\tfalse\tB\n")
     table = delimited.read_delimited(spark, str(tmp_path / "pumps.txt"))
     inferred = manifests.infer_manifests(uploads.open_uploads(uploads.read_upload_folder(spark, str(tmp_path)))).first()
-    assert inferred.asDict(recursive=True) == {"upload_id": inferred.upload_id, **manifests.table_manifest(table.schema)}
+    assert inferred.asDict(recursive=True) == {
+        "upload_id": inferred.upload_id, **manifests.table_manifest(table.schema)
+    }
     assert (inferred.numeric_columns, inferred.categorical_columns) == (["pump", "flow"], ["ok", "site"])
-    assert manifests.manifest_schema(inferred.columns).simpleString() == "struct<pump:bigint,flow:double,ok:boolean,site:string>"
+    schema = manifests.manifest_schema(inferred.columns)
+    assert schema.simpleString() == "struct<pump:bigint,flow:double,ok:boolean,site:string>"
 
 
 def test_lines_keep_their_place_when_a_file_is_read_in_many_splits(spark, tmp_path):

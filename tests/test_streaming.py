@@ -74,7 +74,9 @@ def test_weekly_drift_survives_a_crash(spark, rough_data, tmp_path, monkeypatch)
     monitors.save_drift_baseline(inputs.telemetry(spark, rough_data), f"{tmp_path}/baseline")
     crash_after_commit(monkeypatch, 2)
     job = partial(monitors.weekly_drift, baseline_location=f"{tmp_path}/baseline")
-    assert_survives(job, updates_sql.WEEKLY_STABILITY, Feed(spark, tmp_path / "feed", "telemetry"), str(tmp_path), rough_data)
+    assert_survives(
+        job, updates_sql.WEEKLY_STABILITY, Feed(spark, tmp_path / "feed", "telemetry"), str(tmp_path), rough_data
+    )
 
 
 def test_routing_continues_where_it_stopped(spark, rough_data, tmp_path):
@@ -107,6 +109,8 @@ def test_one_late_reading_rewrites_one_window_of_rows(spark, sound_data, tmp_pat
     readings, store = inputs.series(spark, sound_data), RollingStore(spark, str(tmp_path), moving_moments())
     store.merge(readings.where("record_id != 3"))
     written = store.merge(readings.where("record_id = 3"))
-    assert rows_of(written, "record_id", "outcome") == [(3, "inserted"), *((number, "updated") for number in range(4, 23))]
+    assert rows_of(written, "record_id", "outcome") == [
+        (3, "inserted"), *((number, "updated") for number in range(4, 23))
+    ]
     assert store.merge(readings.where("record_id < 50")).isEmpty()
     assert_matches_sql(store.table.read().drop("outcome"), features_sql.MOVING_MEANS_AND_DEVIATIONS, sound_data)

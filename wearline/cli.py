@@ -8,18 +8,20 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.jobs import end_to_end, exploration, features, loading, scoring, training, validation
 from wearline.jobs.runs import Run
+from wearline.layout import ENGINES
 from wearline.ml.families import FULL_GRID, QUICK_GRID, Candidate, grid_candidates
 from wearline.operators.runs import FAMILIES
 from wearline.queries import drift, exchange, history, models, quality, updates
 from wearline.queries import exploration as exploration_queries
 from wearline.queries import features as feature_queries
 from wearline.session import build_session
-from wearline.sources.deliveries import read_delivery_folders
-from wearline.sources.documents import read_documents
+from wearline.sources.deliveries import DELIVERY, read_delivery_folders
+from wearline.sources.documents import DOCUMENT, read_documents
 from wearline.sources.files import Files
 from wearline.sources.uploads import read_upload_folder, watch_upload_folder
 from wearline.streaming import arrivals
@@ -63,11 +65,14 @@ def prepare(spark: SparkSession, args: argparse.Namespace) -> object:
 
 def train(spark: SparkSession, args: argparse.Namespace) -> object:
     """Go from a document store, or any JSON Lines files, to a published model."""
-    paths = loading.document_store(spark, args.documents).paths() or args.documents
-    documents = read_documents(spark, paths)
-    return end_to_end.train_from_documents(
-        documents, args.root, _candidates(spark, args), args.archive, strict=args.strict
-    ).metrics
+    stored = loading.document_store(spark, args.documents).paths()
+    # Unit numbers start again in every delivery, so a store's deliveries must be kept apart.
+    layout = ENGINES.within(DELIVERY, DOCUMENT) if stored else ENGINES
+    documents, candidates = read_documents(spark, stored or args.documents), _candidates(spark, args)
+    trained = end_to_end.train_from_documents(
+        documents, args.root, candidates, args.archive, layout, strict=args.strict
+    )
+    return {**trained.metrics, "folder": trained.folder}
 
 
 def resume(spark: SparkSession, args: argparse.Namespace) -> object:
@@ -80,10 +85,11 @@ def score(spark: SparkSession, args: argparse.Namespace) -> object:
     """Score a folder of CSV or TSV files with the current model of an artifact root, or with a saved model."""
     if args.every:
         stream = watch_upload_folder(spark.readStream, args.files)
-        predictions = arrivals.score_uploads(stream, args.model, args.output, args.every).result()
+        arrivals.score_uploads(stream, args.model, args.output, args.every).query.awaitTermination()
     else:
-        predictions = scoring.score_uploads(read_upload_folder(spark, args.files), args.model, args.output).predictions.read()
-    return {"rows": predictions.count()}
+        scoring.score_uploads(read_upload_folder(spark, args.files), args.model, args.output)
+    results = scoring.UploadResults(spark, args.output)
+    return {"scored_rows": results.predictions.read().count(), "rejected_files": results.rejected().count()}
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> object:
@@ -136,4 +142,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wearline").setLevel(logging.INFO)
-    print(json.dumps(args.action(build_session(), args), indent=2, default=str))
+    try:
+        outcome = args.action(build_session(), args)
+    except (AnalysisException, FileNotFoundError, ValueError, validation.ValidationFailed) as error:
+        raise SystemExit(f"wearline: {error}") from error
+    print(json.dumps(outcome, indent=2, default=str))

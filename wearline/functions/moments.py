@@ -32,7 +32,9 @@ def batch_moments(values: np.ndarray) -> Moments:
     shifted, mask = np.where(present, values - origin, 0.0), present.astype(np.float64)
     count, sums, raw_squares = mask.T @ mask, shifted.T @ mask, (shifted * shifted).T @ mask
     offset = sums / np.maximum(count, 1)
-    mean, squares, products = origin[:, None] + offset, raw_squares - sums * offset, shifted.T @ shifted - sums * offset.T
+    mean = origin[:, None] + offset
+    squares = raw_squares - sums * offset
+    products = shifted.T @ shifted - sums * offset.T
 
     for a, b in np.argwhere(squares < CANCELLATION_LIMIT * raw_squares):
         shared = present[:, a] & present[:, b]

@@ -40,7 +40,9 @@ def pack(batches: Iterable[pa.RecordBatch], edges: Sequence[Sequence[float]]) ->
     """Shrinks each batch of feature arrays and labels to one row; a value becomes the number of edges below it."""
     for batch in batches:
         features, labels = batch.columns
-        codes = np.array([np.searchsorted(cuts, values) for cuts, values in zip(edges, _by_feature(features))], np.uint8)
+        codes = np.array(
+            [np.searchsorted(cuts, values) for cuts, values in zip(edges, _by_feature(features))], np.uint8
+        )
         yield pa.RecordBatch.from_pydict({"codes": [codes.tobytes()], "labels": [labels.to_numpy().tobytes()]})
 
 

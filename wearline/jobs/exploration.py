@@ -30,7 +30,9 @@ def explore(readings: DataFrame, location: str, layout: Layout = ENGINES) -> Dat
         lambda: describe(labelled, [], columns),
         lambda: materialize(correlation_matrix(labelled, columns, diagonal=True)),
     ])
-    with_target = pairs.where(f"column_b = {literal(layout.target)}").selectExpr("column_a AS column_name", "r AS r_with_rul")
+    with_target = pairs.where(f"column_b = {literal(layout.target)}").selectExpr(
+        "column_a AS column_name", "r AS r_with_rul"
+    )
     summary = described.join(with_target, "column_name")
     correlations = pairs.where(f"column_a NOT IN (column_b, {literal(layout.cycle)})")
 

@@ -22,12 +22,17 @@ log = logging.getLogger(__name__)
 
 def document_store(spark: SparkSession, location: str, layout: Layout = ENGINES) -> AppendOnlyStore:
     """The JSON store that deliveries are loaded into. A document is keyed by the line that it came from."""
-    measures = ", ".join(f"{ident(name)} double" for name in layout.measures)
-    schema = StructType.fromDDL(
-        f"{DELIVERY} bigint, dataset string, {ident(layout.regime)} string, {LINE_NO} bigint, {ident(layout.unit)} bigint, "
-        f"{ident(layout.cycle)} bigint, {measures}, {ident(layout.target)} bigint, {ident(layout.split)} string"
-    )
-    return AppendOnlyStore(spark, f"{location}/documents", schema, [DELIVERY, "dataset", layout.regime, LINE_NO], "json")
+    key = {DELIVERY: "bigint", "dataset": "string", layout.regime: "string", LINE_NO: "bigint"}
+    fields = {
+        **key,
+        layout.unit: "bigint",
+        layout.cycle: "bigint",
+        **dict.fromkeys(layout.measures, "double"),
+        layout.target: "bigint",
+        layout.split: "string",
+    }
+    schema = StructType.fromDDL(", ".join(f"{ident(name)} {data_type}" for name, data_type in fields.items()))
+    return AppendOnlyStore(spark, f"{location}/documents", schema, list(key), "json")
 
 
 def load_deliveries(lines: DataFrame, location: str, layout: Layout = ENGINES) -> dict[str, int]:
@@ -46,9 +51,13 @@ def load_deliveries(lines: DataFrame, location: str, layout: Layout = ENGINES) -
     parsed = materialize(
         reading_lines(spread(lines), layout).withColumns(assigned(line="nvl2(rejected_because, line, NULL)"))
     )
-    accepted = parsed.where("rejected_because IS NULL").select(*source, LINE_NO, layout.unit, layout.cycle, *layout.measures)
+    accepted = parsed.where("rejected_because IS NULL").select(
+        *source, LINE_NO, layout.unit, layout.cycle, *layout.measures
+    )
     readings = first_rows(accepted, [*source, layout.unit, layout.cycle], LINE_NO)
-    rejected = parsed.where("rejected_because IS NOT NULL").select(DELIVERY, "file_name", LINE_NO, "line", "rejected_because")
+    rejected = parsed.where("rejected_because IS NOT NULL").select(
+        DELIVERY, "file_name", LINE_NO, "line", "rejected_because"
+    )
     truth = truth_lines(lines, layout)
 
     with VersionedFolder(spark, f"{location}/combined").publish() as folder:
@@ -57,10 +66,9 @@ def load_deliveries(lines: DataFrame, location: str, layout: Layout = ENGINES) -
             lambda: truth.write.parquet(f"{folder}/truth"),
             lambda: rejected.write.parquet(f"{folder}/rejected"),
         ])
-    documents = stack([
-        spark.read.schema(readings.schema).parquet(f"{folder}/readings").withColumns(assigned({layout.split: "dataset"})),
-        spark.read.schema(truth.schema).parquet(f"{folder}/truth"),
-    ])
+    written_readings = spark.read.schema(readings.schema).parquet(f"{folder}/readings")
+    written_truth = spark.read.schema(truth.schema).parquet(f"{folder}/truth")
+    documents = stack([written_readings.withColumns(assigned({layout.split: "dataset"})), written_truth])
     inserted = document_store(spark, location, layout).append(
         documents, counts={dataset: f"dataset = '{dataset}'" for dataset in FILE_PREFIXES}
     )
@@ -71,8 +79,8 @@ def load_deliveries(lines: DataFrame, location: str, layout: Layout = ENGINES) -
 def append_monthly_loads(readings: DataFrame, location: str, layout: Layout = ENGINES) -> DataFrame:
     """Offers raw readings to a store keyed by reading, one calendar month at a time, and reports on each load.
 
-    Within a load, the lowest row id of a key is offered. ``n_conflicting`` counts the skipped rows whose measures differ
-    from the stored ones, which are corrections that the store did not take.
+    Within a load, the lowest row id of a key is offered. ``n_conflicting`` counts the skipped rows whose measures
+    differ from the stored ones, which are corrections that the store did not take.
     """
     spark, key, loaded_at = readings.sparkSession, layout.reading_key, ident(layout.loaded_at)
     store = AppendOnlyStore(spark, location, readings.schema, key)

@@ -14,21 +14,24 @@ from wearline.sources.uploads import UPLOAD, open_uploads
 
 
 class UploadResults:
-    """The two tables of an output folder: ``predictions``, and the ``rejected`` files with their missing columns.
+    """The two tables of an output folder: ``predictions``, and ``files`` with each upload's name and missing columns.
 
     Both are keyed by upload, so scoring an upload again replaces whatever either of them said about it.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.predictions = KeyedTable(spark, f"{folder}/predictions", [UPLOAD])
-        self.rejected = KeyedTable(spark, f"{folder}/rejected", [UPLOAD])
+        self.files = KeyedTable(spark, f"{folder}/files", [UPLOAD])
+
+    def rejected(self) -> DataFrame:
+        """The files that were not scored, with the columns that they lack."""
+        return self.files.read().where("size(missing_columns) > 0")
 
     def score(self, model: PipelineModel, uploads: DataFrame) -> None:
         files = open_uploads(uploads, selector_of(model).layout)
-        incomplete = files.where("size(missing_columns) > 0").select(UPLOAD, "missing_columns")
         run_together(uploads.sparkSession, [
             lambda: self.predictions.upsert(predict_uploads(model, files), delete=uploads),
-            lambda: self.rejected.upsert(incomplete, delete=uploads),
+            lambda: self.files.upsert(files.select(UPLOAD, "file_name", "missing_columns")),
         ])
 
 

@@ -31,6 +31,10 @@ from wearline.ml.persistence import Stage
 from wearline.ml.preprocessing import FEATURES
 from wearline.plans.staging import shared_folder
 
+HISTORY_SCHEMA = (
+    "round_no int, n_train bigint, mean_loss double, max_error double, tree_weight double, effective_rows double"
+)
+
 BINS = 32
 # Bin edges are proposed from about this many rows, as in Spark ML's own trees.
 EDGE_SAMPLE_ROWS = 10_000
@@ -46,8 +50,8 @@ NEGLIGIBLE = 1e-12
 class AdaBoostModel(Stage, Model):
     """Predicts the weighted median of its trees.
 
-    ``history`` has one entry per round: ``round_no``, ``n_train``, ``mean_loss``, ``max_error``, ``tree_weight`` and
-    ``effective_rows``, the number of equally weighted rows that the weights at its start were worth.
+    ``history`` has one entry per round, with the fields of ``HISTORY_SCHEMA``. Its ``effective_rows`` is the number of
+    equally weighted rows that the weights at the start of the round were worth.
     """
 
     trees: Sequence[Tree]
@@ -74,7 +78,9 @@ class AdaBoostRegressor(Stage, Estimator):
 
     def _fit(self, dataset: DataFrame) -> AdaBoostModel:
         shared_folder(dataset.sparkSession)
-        rows = dataset.select(vector_to_array(F.col(FEATURES)).alias(FEATURES), *named(label=f"DOUBLE({ident(self.label)})"))
+        rows = dataset.select(
+            vector_to_array(F.col(FEATURES)).alias(FEATURES), *named(label=f"DOUBLE({ident(self.label)})")
+        )
         edges = self._bin_edges(rows)
         packed = rows.mapInArrow(partial(trees.pack, edges=edges), trees.PACKED_SCHEMA)
         blocks = packed.rdd.map(trees.unpack).persist(StorageLevel.MEMORY_AND_DISK)
@@ -164,4 +170,5 @@ def _with_raw_thresholds(tree: Tree, edges: Sequence[Sequence[float]]) -> Tree:
     def upper_edge(feature: int, code: int) -> float:
         return edges[feature][code] if code < len(edges[feature]) else sys.float_info.max
 
-    return {**tree, "levels": [(features, list(map(upper_edge, features, codes))) for features, codes in tree["levels"]]}
+    levels = [(features, list(map(upper_edge, features, codes))) for features, codes in tree["levels"]]
+    return {**tree, "levels": levels}

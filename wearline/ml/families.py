@@ -26,7 +26,9 @@ DEFAULT_SETTINGS = {
     RANDOM_FOREST: {"trees": 200, "depth": 10, "min_leaf": 4, "features": "sqrt"},
     ADABOOST: {"rounds": 100, "rate": 0.1, "depth": 3},
     BOOSTED_TREES: {"rounds": 300, "rate": 0.1, "depth": 4, "row_share": 0.8, "column_share": 0.8},
-    LEAF_CAPPED_TREES: {"rounds": 300, "rate": 0.1, "leaves": 31, "min_leaf": 20, "row_share": 1.0, "column_share": 1.0},
+    LEAF_CAPPED_TREES: {
+        "rounds": 300, "rate": 0.1, "leaves": 31, "min_leaf": 20, "row_share": 1.0, "column_share": 1.0
+    },
 }
 
 # The full search: 36 + 18 + 48 + 144 candidates. A depth of None is unlimited.
@@ -67,7 +69,12 @@ class Candidate:
         settings = self.settings
         if self.family == ADABOOST:
             return AdaBoostRegressor(label, seed=seed, **settings)
-        tree = {"labelCol": label, "seed": seed, "maxDepth": settings["depth"], "minInstancesPerNode": settings.get("min_leaf", 1)}
+        tree = {
+            "labelCol": label,
+            "seed": seed,
+            "maxDepth": settings["depth"],
+            "minInstancesPerNode": settings.get("min_leaf", 1),
+        }
         if self.family == RANDOM_FOREST:
             return RandomForestRegressor(numTrees=settings["trees"], featureSubsetStrategy=settings["features"], **tree)
         return GBTRegressor(

@@ -172,7 +172,7 @@ def preprocessor(
 
 
 def fit_preprocessor(train: DataFrame, layout: Layout = ENGINES, **settings: Any) -> PipelineModel:
-    """Fits the preprocessor on the ids and measures of usable train readings, so that nothing else becomes a feature."""
+    """Fits the preprocessor on usable train readings; no column but the measures can become a feature."""
     return preprocessor(layout, **settings).fit(model_columns(train, layout))
 
 

@@ -41,7 +41,9 @@ def with_absent_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     """Adds, as nulls, the columns of the schema that the rows lack."""
     present = set(rows.columns)
     absent = [field for field in schema if field.name not in present]
-    return rows.withColumns(assigned({field.name: f"CAST(NULL AS {field.dataType.simpleString()})" for field in absent}))
+    return rows.withColumns(
+        assigned({field.name: f"CAST(NULL AS {field.dataType.simpleString()})" for field in absent})
+    )
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

@@ -13,7 +13,9 @@ from wearline.plans.staging import materialize
 DEFAULT_FOLDS = 5
 
 
-def unit_folds(rows: DataFrame, folds: int = DEFAULT_FOLDS, layout: Layout = ENGINES, allow_empty: bool = False) -> DataFrame:
+def unit_folds(
+    rows: DataFrame, folds: int = DEFAULT_FOLDS, layout: Layout = ENGINES, allow_empty: bool = False
+) -> DataFrame:
     """One row per unit with ``n_rows`` and its ``fold``, from 1.
 
     Units are ranked by size and dealt out back and forth (1, 2, 3, 3, 2, 1, ...), so the row totals of two folds differ
@@ -22,7 +24,9 @@ def unit_folds(rows: DataFrame, folds: int = DEFAULT_FOLDS, layout: Layout = ENG
     sizes = materialize(rows.groupBy(*layout.unit_key).agg(*named(n_rows="count(*)")))
     if not allow_empty and (units := sizes.count()) < folds:
         raise ValueError(f"Cannot make {folds} folds of whole units from {units} units.")
-    ranked = with_row_number(sizes.withColumns(assigned(shortness="-n_rows")), [], ["shortness", *layout.unit_key], "rank")
+    ranked = with_row_number(
+        sizes.withColumns(assigned(shortness="-n_rows")), [], ["shortness", *layout.unit_key], "rank"
+    )
     turn = f"(rank - 1) % {2 * folds}"
     return ranked.select(*layout.unit_key, "n_rows", *named(fold=f"INT(least({turn} + 1, {2 * folds} - {turn}))"))
 
@@ -32,7 +36,9 @@ def with_folds(rows: DataFrame, folds: int = DEFAULT_FOLDS, layout: Layout = ENG
     return Lookup(unit_folds(rows, folds, layout).drop("n_rows"), layout.unit_key).attach(rows, layout.record)
 
 
-def audit_folds(assigned_rows: DataFrame, folds: int = DEFAULT_FOLDS, layout: Layout = ENGINES, weight: str = "1") -> DataFrame:
+def audit_folds(
+    assigned_rows: DataFrame, folds: int = DEFAULT_FOLDS, layout: Layout = ENGINES, weight: str = "1"
+) -> DataFrame:
     """One row per ``fold``: rows and units on its validation and training side, and the units on both.
 
     ``weight`` is SQL text for the number of readings that a row stands for.
@@ -52,7 +58,9 @@ def audit_folds(assigned_rows: DataFrame, folds: int = DEFAULT_FOLDS, layout: La
     return units.agg(*named(audits=audits)).selectExpr("inline(audits)")
 
 
-def require_no_leakage(assigned_rows: DataFrame, folds: int = DEFAULT_FOLDS, layout: Layout = ENGINES) -> dict[int, int]:
+def require_no_leakage(
+    assigned_rows: DataFrame, folds: int = DEFAULT_FOLDS, layout: Layout = ENGINES
+) -> dict[int, int]:
     """Fails if a unit is on both sides of a fold. Returns the number of validation rows of each fold."""
     audit = audit_folds(assigned_rows, folds, layout).collect()
     if leaking := [row.fold for row in audit if row.n_shared_units]:

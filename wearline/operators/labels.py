@@ -25,7 +25,9 @@ def _last_cycles(rows: DataFrame, key: list[str], layout: Layout) -> DataFrame:
     return rows.groupBy(*key).agg(*named(last_cycle=f"max({ident(layout.cycle)})"))
 
 
-def label_run_to_failure(train: DataFrame, layout: Layout = ENGINES, whole_series: DataFrame | None = None) -> DataFrame:
+def label_run_to_failure(
+    train: DataFrame, layout: Layout = ENGINES, whole_series: DataFrame | None = None
+) -> DataFrame:
     """Adds ``last_cycle`` and the target, the cycles left until then, to readings of units that ran to failure.
 
     If ``train`` is only an excerpt, the last cycles are taken from ``whole_series``.

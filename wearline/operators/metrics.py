@@ -66,7 +66,9 @@ def errors_by_remaining_life(predictions: DataFrame, band: int = 25, layout: Lay
     error and ``late_share`` the share of predictions that promise more life than there was.
     """
     life = f"CAST({ident(layout.target)} AS DECIMAL(20))"
-    bands = with_error(predictions, layout).groupBy(RUN, *named(band_start=f"try_cast({life} - pmod({life}, {band}) AS BIGINT)"))
+    bands = with_error(predictions, layout).groupBy(
+        RUN, *named(band_start=f"try_cast({life} - pmod({life}, {band}) AS BIGINT)")
+    )
     wanted = {name: _metrics(layout)[name] for name in ("n_rows", "mae", "rmse")}
     return bands.agg(*named(wanted, bias="avg(error)", late_share="count_if(error > 0) / count(*)"))
 
@@ -113,9 +115,12 @@ def compare_runs(predictions: DataFrame, layout: Layout = ENGINES, runs_per_tile
     )
     later_tiles = f"explode(sequence(tile, (n_runs - 1) DIV {runs_per_tile}))"
     side_a = tiled.select(*reading, *named(run_a=RUN, a="abs(error)", tile_a="tile", tile_b=later_tiles))
-    side_b = tiled.select(*reading, *named(run_b=RUN, b="abs(error)", tile_b="tile", tile_a="explode(sequence(0L, tile))"))
+    side_b = tiled.select(
+        *reading, *named(run_b=RUN, b="abs(error)", tile_b="tile", tile_a="explode(sequence(0L, tile))")
+    )
     margin = f"1e-{ERROR_DECIMALS}D"
-    return side_a.join(side_b, [*reading, "tile_a", "tile_b"]).where("run_a < run_b").groupBy("run_a", "run_b").agg(*named(
+    pairs = side_a.join(side_b, [*reading, "tile_a", "tile_b"]).where("run_a < run_b")
+    return pairs.groupBy("run_a", "run_b").agg(*named(
         n_shared="count(*)",
         rmse_a="sqrt(avg(a * a))",
         rmse_b="sqrt(avg(b * b))",

@@ -114,7 +114,9 @@ def _every_measure(spark: SparkSession, layout: Layout) -> DataFrame:
 def unseen_regimes(train: DataFrame, test: DataFrame, layout: Layout = ENGINES) -> DataFrame:
     """One row per regime of the test rows: whether training saw it, and how many rows fall back if not."""
     tested = test.groupBy(layout.regime).agg(*named(
-        n_rows="count(*)", n_units=f"count(DISTINCT {ident(layout.unit)})", first_loaded_at=f"min({ident(layout.loaded_at)})"
+        n_rows="count(*)",
+        n_units=f"count(DISTINCT {ident(layout.unit)})",
+        first_loaded_at=f"min({ident(layout.loaded_at)})",
     ))
     trained = train.select(layout.regime).distinct().withColumns(assigned(trained="true"))
     return join_on(tested, trained, [layout.regime], "left").selectExpr(
@@ -155,5 +157,5 @@ def constancy_report(rows: DataFrame, layout: Layout = ENGINES) -> DataFrame:
         min_value="min(min_value)",
         max_value="max(max_value)",
     ))
-    verdict = f"CASE WHEN {_IS_CONSTANT} THEN 'constant' WHEN size(constant_in) > 0 THEN 'partly_constant' ELSE 'varying' END"
+    verdict = f"IF({_IS_CONSTANT}, 'constant', IF(size(constant_in) > 0, 'partly_constant', 'varying'))"
     return overall.select("measure", *named(verdict=verdict), "constant_in")

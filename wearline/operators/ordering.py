@@ -44,12 +44,15 @@ def slice_rows(rows: DataFrame, slices: Mapping[str, slice], layout: Layout = EN
     if any(part.step not in (None, 1) for part in slices.values()):
         raise ValueError("Slices with a step are not supported.")
     spans = {name: (bound(part.start, "0"), bound(part.stop, "total_rows")) for name, part in slices.items()}
-    touched = " OR ".join(f"(rows_before < {stop} AND rows_before + n_rows > {start})" for start, stop in spans.values())
+    touched = " OR ".join(
+        f"(rows_before < {stop} AND rows_before + n_rows > {start})" for start, stop in spans.values()
+    )
     units = Lookup(_unit_offsets(rows, layout).where(touched), layout.unit_key)
     candidates = materialize(units.attach(rows, layout.record, "inner"))
 
     names = array(
-        f"IF(row_index >= {start} AND row_index < {stop}, {literal(name)}, NULL)" for name, (start, stop) in spans.items()
+        f"IF(row_index >= {start} AND row_index < {stop}, {literal(name)}, NULL)"
+        for name, (start, stop) in spans.items()
     )
     return (
         with_row_number(candidates, layout.unit_key, layout.series_order, "unit_row_no")
@@ -74,7 +77,7 @@ def sample_rows(rows: DataFrame, size: int, seed: int, layout: Layout = ENGINES)
 
 
 def unit_trajectories(rows: DataFrame, units: int = 5, layout: Layout = ENGINES) -> DataFrame:
-    """The sensor histories of the units with the lowest row ids, in long form: ``unit_rank``, ``sensor``, ``reading``."""
+    """The histories of the units with the lowest row ids, in long form: ``unit_rank``, ``sensor``, ``reading``."""
     key = layout.unit_key
     first = rows.groupBy(*key).agg(*named(first_row=f"min({ident(layout.record)})")).orderBy("first_row").limit(units)
     ranked = (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from wearline.functions.sql import array, assigned, ident, idents, literal, named
 from wearline.layout import ENGINES, Layout
-from wearline.operators.columns import with_column_names
+from wearline.operators.columns import stack, with_column_names
 from wearline.operators.readings import nan_as_null
 from wearline.plans.joins import Lookup
 from wearline.plans.staging import materialize
@@ -127,7 +127,8 @@ def raw_file_profile(lines: DataFrame, layout: Layout = ENGINES) -> DataFrame:
     )
 
     def columns_where(condition: str) -> str:
-        return f"array_compact({array(f'IF({condition.format(ident(name))}, {literal(name)}, NULL)' for name in columns)})"
+        names = array(f"IF({condition.format(ident(name))}, {literal(name)}, NULL)" for name in columns)
+        return f"array_compact({names})"
 
     return versions.groupBy(DELIVERY, "file_name").agg(*named(
         n_rows="sum(IF(is_row, copies, 0))",

@@ -101,8 +101,8 @@ def sketched_quantiles(
     """One row per group and column: the exact ``n_values`` and an array of ``estimates``, null without values.
 
     The estimates come from KLL sketches (Karnin, Lang and Liberty, 2016), whose size does not grow with the data. They
-    are randomized, and sized so that the error is below half of ``rank_error`` 99 times in 100; as its tail is Gaussian,
-    reaching all of it is a matter of less than one in ten million.
+    are randomized, and sized so that the error is below half of ``rank_error`` 99 times in 100; as its tail is
+    Gaussian, reaching all of it is a matter of less than one in ten million.
     """
     size, wanted = math.ceil((2 * KLL_ERROR_SCALE / rank_error) ** (1 / KLL_ERROR_POWER)), literal(list(shares))
     sketches = array(f"kll_sketch_agg_double({ident(column)}, {size})" for column in columns)

@@ -70,7 +70,10 @@ def hyperparameter_effects(trials: DataFrame) -> DataFrame:
         assigned(param_value=f"regexp_replace({last_text}, {literal(r'^"|"\z')}, '')")
     )
     return settings.groupBy("model", "param_name", "param_value").agg(*named(
-        n_fits="sum(n_fits)", n_runs=f"count(DISTINCT {RUN})", n_best="sum(n_best)", mean_excess="sum(excess) / sum(n_fits)"
+        n_fits="sum(n_fits)",
+        n_runs=f"count(DISTINCT {RUN})",
+        n_best="sum(n_best)",
+        mean_excess="sum(excess) / sum(n_fits)",
     ))
 
 

@@ -84,7 +84,9 @@ def rolling_statistics(
 
     passed_on = [*carried, LEAD_IN, *([VALUES] if unpacked else [])]
     kernel = partial(append_statistics, keep=passed_on, statistics=list(statistics), windows=window_sizes(statistics))
-    lists = [StructField(name, ArrayType(ByteType() if name.endswith("_valid") else DoubleType())) for name in statistics]
+    lists = [
+        StructField(name, ArrayType(ByteType() if name.endswith("_valid") else DoubleType())) for name in statistics
+    ]
     computed = numbered.mapInArrow(kernel, StructType([*(numbered.schema[name] for name in passed_on), *lists]))
     restored = {name: unpacked.get(name, ident(name)) for name in keep}
     return computed.where(f"NOT {LEAD_IN}").select(*named(restored), *statistics)
@@ -117,7 +119,9 @@ def trend_columns(columns: Sequence[str], statistics: Sequence[str]) -> dict[str
         slope = statistic.removesuffix("_valid")
         return statistics.index(slope if slope in statistics else statistic), index, statistic != slope
 
-    cells = sorted(((name, index) for name in statistics for index in range(len(columns))), key=lambda cell: place(*cell))
+    cells = sorted(
+        ((name, index) for name in statistics for index in range(len(columns))), key=lambda cell: place(*cell)
+    )
     return {f"{columns[index].removesuffix(SUFFIX)}_{name}": f"get({name}, {index})" for name, index in cells}
 
 

@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from wearline.functions.sql import array, assigned, ident, literal, named, pearson
+from wearline.functions.sql import array, ident, literal, named, pearson
 from wearline.layout import ENGINES, Layout
 from wearline.operators.columns import long_form, stack, with_column_names
 from wearline.operators.labels import label_run_to_failure
@@ -31,13 +31,14 @@ def trend_life_correlation(train: DataFrame, window: int = 20, layout: Layout =
     mean, slope, valid = f"rmean{window}", f"rslope{window}", f"rslope{window}_valid"
     keep = [layout.regime, layout.target, *layout.sensors]
     trends = rolling_statistics(label_run_to_failure(train, layout), layout.sensors, [mean, slope, valid], keep, layout)
-    per_sensor = trends.selectExpr("*", f"posexplode({array(map(ident, layout.sensors))}) AS (sensor, level)").select(
-        layout.regime, "sensor", "level",
-        *named(mean=f"{mean}[sensor]", slope=f"IF({valid}[sensor] = 1, {slope}[sensor], NULL)", life=ident(layout.target)),
-    )
-    correlations = per_sensor.groupBy(layout.regime, "sensor").agg(
-        *named({"n_slopes": "count(slope)", **{f"r_{name}": pearson(name, "life") for name in ("level", "mean", "slope")}})
-    )
+    levels = trends.selectExpr("*", f"posexplode({array(map(ident, layout.sensors))}) AS (sensor, level)")
+    per_sensor = levels.select(layout.regime, "sensor", "level", *named(
+        mean=f"{mean}[sensor]",
+        slope=f"IF({valid}[sensor] = 1, {slope}[sensor], NULL)",
+        life=ident(layout.target),
+    ))
+    with_life = {f"r_{name}": pearson(name, "life") for name in ("level", "mean", "slope")}
+    correlations = per_sensor.groupBy(layout.regime, "sensor").agg(*named(n_slopes="count(slope)", **with_life))
     return with_column_names(correlations, layout.sensors, "sensor")
 
 

@@ -56,7 +56,9 @@ def drift_summary_by_subset(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks whether the files sent in for scoring, pooled, still look like the training data."""
     train = inputs.cleaned(spark, data_dir, TRAIN).select(*ENGINES.measures, *named(is_train="true"))
-    uploads = upload_readings(inputs.uploaded_files(spark, data_dir)).select(*ENGINES.measures, *named(is_train="false"))
+    uploads = upload_readings(inputs.uploaded_files(spark, data_dir)).select(
+        *ENGINES.measures, *named(is_train="false")
+    )
     report = drift.Comparison(stack([train, uploads]), "is_train", ENGINES.measures).report()
     return report.selectExpr("measure", "n_current AS n_values", "psi")
 

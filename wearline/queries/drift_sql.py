@@ -14,7 +14,8 @@ deciles AS (
     SELECT part, measure, sum(n_new)::BIGINT AS n_values,
            list_sort(list_distinct(list_transform(coalesce(quantile_cont(value, {deciles}) FILTER (is_train), [0]),
                                                   lambda cut: round(cut, 9) + 0))) AS cuts
-    FROM (SELECT *, (value IS NOT NULL AND NOT is_train)::INT AS n_new FROM {long(f'({rows})', MEASURES)}) GROUP BY ALL),
+    FROM (SELECT *, (value IS NOT NULL AND NOT is_train)::INT AS n_new FROM {long(f'({rows})', MEASURES)})
+    GROUP BY ALL),
 edged AS (SELECT *, CASE WHEN len(cuts) = 1 THEN [cuts[1] - 1e-9, cuts[1] + 1e-9] ELSE cuts END AS edges FROM deciles),
 bins AS (
     SELECT *, edges[bin_no] AS low_edge, edges[bin_no + 1] AS high_edge
@@ -27,7 +28,8 @@ filled AS (
           FROM bins JOIN observed USING (part, measure))
     GROUP BY ALL),
 shared AS (
-    SELECT *, {each('coalesce(n_{0} / nullif(sum(n_{0}) OVER one, 0), (bin_no = 1)::INT) AS {0}_share', ['train', 'test'])},
+    SELECT *, coalesce(n_train / nullif(sum(n_train) OVER one, 0), (bin_no = 1)::INT) AS train_share,
+           coalesce(n_test / nullif(sum(n_test) OVER one, 0), (bin_no = 1)::INT) AS test_share,
            (n_values - sum(n_test) OVER one)::BIGINT AS n_test_outside
     FROM filled WINDOW one AS (PARTITION BY part, measure)),
 stability AS (
@@ -40,7 +42,8 @@ cumulative AS (
 distances AS (
     SELECT part, measure, n_f::BIGINT AS n_train, n_g::BIGINT AS n_test,
            coalesce(max(abs(f * n_g - g * n_f)) / nullif(n_f * n_g, 0), sign(n_f + n_g)) AS ks,
-           greatest(ks, max(abs(f * n_g - (g - n_new) * n_f)) FILTER (n_old > 0) / nullif(n_f * n_g, 0)) AS ks_baseline_first
+           greatest(ks, max(abs(f * n_g - (g - n_new) * n_f)) FILTER (n_old > 0) / nullif(n_f * n_g, 0))
+               AS ks_baseline_first
     FROM cumulative GROUP BY part, measure, n_f, n_g),
 graded AS (
     SELECT *, CASE WHEN psi > 0.25 THEN 'DRIFT' WHEN psi > 0.10 OR ks > 0.20 THEN 'WARN' ELSE 'OK' END AS level

@@ -56,7 +56,7 @@ def ingest_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lists the fields that occur on each route of the collection, their JSON types, and whether they are ever filled."""
+    """Lists the fields on each route of the collection, their JSON types, and whether they are ever filled."""
     return documents.field_census(spread(read_table(spark, data_dir, "fleet_documents")))
 
 

@@ -31,7 +31,8 @@ WHERE reading.dataset = 'test' AND accepted"""
 
 _DOCUMENTS = f"""
 objects AS (
-    SELECT doc_id, inserted_at, CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS doc
+    SELECT doc_id, inserted_at,
+           CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS doc
     FROM fleet_documents),
 members AS (
     SELECT doc_id, key, type, type IN ('BIGINT', 'UBIGINT', 'DOUBLE') AS is_number,
@@ -41,7 +42,8 @@ members AS (
     FROM objects, json_each(doc) QUALIFY id = max(id) OVER (PARTITION BY doc_id, key)),
 routed AS (
     SELECT objects.*, CASE WHEN doc IS NULL THEN 'rejected'
-                           WHEN lower(trim(text, {WHITE_SPACE})) IN ('train', 'test') THEN lower(trim(text, {WHITE_SPACE}))
+                           WHEN lower(trim(text, {WHITE_SPACE})) IN ('train', 'test')
+                               THEN lower(trim(text, {WHITE_SPACE}))
                            ELSE 'truth' END AS route
     FROM objects LEFT JOIN (SELECT * FROM members WHERE key = 'split') USING (doc_id))"""
 
@@ -50,7 +52,8 @@ _TEXT, _NUMBER, _WHOLE = (f"max({kind}) FILTER (key = '{{0}}')" for kind in ("te
 TYPED_DOCUMENTS = f"""
 WITH {_DOCUMENTS},
 readings AS (
-    SELECT doc_id, route, {_TEXT.format('subset')} AS subset, {each(_WHOLE + ' AS {0}', ['unit_number', 'time_in_cycles'])},
+    SELECT doc_id, route, {_TEXT.format('subset')} AS subset,
+           {each(_WHOLE + ' AS {0}', ['unit_number', 'time_in_cycles'])},
            {each(_NUMBER + ' AS {0}', MEASURES)}
     FROM routed JOIN members USING (doc_id) WHERE route IN ('train', 'test') GROUP BY ALL),
 truths AS (
@@ -79,7 +82,8 @@ UPLOADED_READINGS = f"WITH {UPLOADS} SELECT * EXCLUDE (is_complete) FROM uploade
 
 UPLOADED_COLUMN_TYPES = f"""
 WITH {UPLOADS},
-header_fields AS (SELECT upload_id, unnest(range(1, len(header) + 1))::INT AS column_no, unnest(header) AS column_name FROM headers),
+header_fields AS (SELECT upload_id, unnest(range(1, len(header) + 1))::INT AS column_no, unnest(header) AS column_name
+    FROM headers),
 cells AS (
     SELECT header_fields.*, row_no, nullif(nullif(trim(fields[column_no], ' '), ''), 'NaN') AS cell
     FROM header_fields LEFT JOIN data_lines USING (upload_id))
@@ -96,7 +100,8 @@ MONTHLY_LOAD_COUNTS = f"""
 WITH listed AS MATERIALIZED (SELECT *, [{each(not_nan('{0}'), MEASURES)}] AS measures FROM telemetry),
 offered AS (
     SELECT date_trunc('month', loaded_at)::DATE AS load_month,
-           row_number() OVER same_key = 1 AS inserted, measures IS DISTINCT FROM first(measures) OVER same_key AS conflicts
+           row_number() OVER same_key = 1 AS inserted, measures IS DISTINCT
+           FROM first(measures) OVER same_key AS conflicts
     FROM listed
     WINDOW same_key AS (PARTITION BY split, subset, unit_number, time_in_cycles
                         ORDER BY date_trunc('month', loaded_at), record_id))
@@ -107,5 +112,6 @@ FROM offered GROUP BY load_month"""
 
 REDUCED_READINGS = f"""
 WITH {TELEMETRY}
-SELECT record_id, dataset, unit_number, time_in_cycles, subset, split, {each(finite('{0}') + ' AS {0}', INFORMATIVE_MEASURES)}
+SELECT record_id, dataset, unit_number, time_in_cycles, subset, split,
+       {each(finite('{0}') + ' AS {0}', INFORMATIVE_MEASURES)}
 FROM as_stored WHERE dataset != 'other'"""

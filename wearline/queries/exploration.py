@@ -36,13 +36,15 @@ def order_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slice_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last four of the ordered train readings, and five each from positions 10,000 and 54,000."""
-    slices = {"head": slice(4), "tail": slice(-4, None), "at_10000": slice(10000, 10005), "at_54000": slice(54000, 54005)}
+    slices = {
+        "head": slice(4), "tail": slice(-4, None), "at_10000": slice(10000, 10005), "at_54000": slice(54000, 54005)
+    }
     rows = ordering.slice_rows(inputs.series(spark, data_dir, TRAIN), slices)
     return rows.select("slice_name", "row_index", *_IDS_IN_SPLIT, *ENGINES.measures)
 
 
 def sample_labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable sample of 5,000 train readings, labelled from their whole series, for plots of sensor against life."""
+    """A repeatable sample of 5,000 labelled train readings, for plots of sensor against remaining life."""
     train = inputs.series(spark, data_dir, TRAIN)
     sample = labels.label_run_to_failure(ordering.sample_rows(train, SAMPLE_ROWS, SEED), whole_series=train)
     return sample.select(*_IDS_IN_SPLIT, *ENGINES.measures, "rul")
@@ -78,7 +80,9 @@ def fleet_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, per dataset, the readings that repeat another in every column."""
-    return profiling.duplicate_rows(with_dataset(inputs.telemetry(spark, data_dir)), ["dataset"], ENGINES.reading_columns)
+    return profiling.duplicate_rows(
+        with_dataset(inputs.telemetry(spark, data_dir)), ["dataset"], ENGINES.reading_columns
+    )
 
 
 def unit_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ def _correlation(x: str, y: str) -> str:
 
 
 def _columns_where(condition: str) -> str:
-    return f"""list_filter([{each(f"CASE WHEN {condition} THEN '{{0}}' END", _NUMERIC)}], lambda name: name IS NOT NULL)"""
+    names = each(f"CASE WHEN {condition} THEN '{{0}}' END", _NUMERIC)
+    return f"list_filter([{names}], lambda name: name IS NOT NULL)"
 
 
 READING_POSITIONS = f"""
@@ -86,7 +87,8 @@ counted AS (
     FROM series GROUP BY ROLLUP (split, subset))
 SELECT * REPLACE (coalesce(split, 'all') AS split, coalesce(subset, 'all') AS subset),
        CASE WHEN counted.subset IS NOT NULL
-            THEN row_number() OVER (PARTITION BY counted.split, counted.subset IS NULL ORDER BY n_rows DESC, counted.subset)
+            THEN row_number() OVER (PARTITION BY counted.split, counted.subset IS NULL ORDER BY n_rows DESC,
+                counted.subset)
        END::INT AS size_rank
 FROM counted"""
 
@@ -131,12 +133,15 @@ FROM cells a JOIN cells b ON a.record_id = b.record_id AND a.place < b.place GRO
 
 SENSOR_SPREAD_PER_SETTING = f"""
 WITH {TELEMETRY}
-SELECT ops_1, sensor, count(*) AS n_values, {each('quantile_cont(value, 0.{0}) AS q{0}', ['125', '250', '500', '750', '875'])}
-FROM {long('cleaned', SENSORS, 'sensor')} WHERE split = 'train' AND ops_1 IS NOT NULL AND value IS NOT NULL GROUP BY ALL"""
+SELECT ops_1, sensor, count(*) AS n_values,
+       {each('quantile_cont(value, 0.{0}) AS q{0}', ['125', '250', '500', '750', '875'])}
+FROM {long('cleaned', SENSORS, 'sensor')} WHERE split = 'train' AND ops_1 IS NOT NULL AND value IS NOT NULL
+GROUP BY ALL"""
 
 TREND_LIFE_CORRELATIONS = f"""
 WITH {TELEMETRY},
-cells AS (SELECT *, CASE WHEN rslope20_valid = 1 THEN rslope20 END AS slope FROM {trends(long('train', SENSORS, 'sensor'))})
+cells AS (SELECT *, CASE WHEN rslope20_valid = 1 THEN rslope20 END AS slope
+    FROM {trends(long('train', SENSORS, 'sensor'))})
 SELECT subset, sensor, count(slope) AS n_slopes, {_correlation('value', 'rul')} AS r_level,
        CASE WHEN count(DISTINCT value) > 1 THEN {_correlation('rmean20', 'rul')} END AS r_mean,
        CASE WHEN count(DISTINCT value) > 1 THEN {_correlation('slope', 'rul')} END AS r_slope

@@ -24,7 +24,8 @@ _SCORES = [name + SUFFIX for name in ENGINES.measures]
 
 def label_run_to_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels every train reading with the cycles that its engine had left."""
-    return labels.label_run_to_failure(inputs.series(spark, data_dir, TRAIN)).select(*_IDS_IN_SPLIT, "last_cycle", "rul")
+    labelled = labels.label_run_to_failure(inputs.series(spark, data_dir, TRAIN))
+    return labelled.select(*_IDS_IN_SPLIT, "last_cycle", "rul")
 
 
 def label_censored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,8 @@ def fit_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turns the measures of train and test into z-scores by the train statistics of their subset."""
     statistics = RegimeStatistics.fit(inputs.cleaned(spark, data_dir, TRAIN))
-    return statistics.apply(inputs.cleaned(spark, data_dir), ENGINES.record).select(*ENGINES.ids, "used_global", *_SCORES)
+    scored = statistics.apply(inputs.cleaned(spark, data_dir), ENGINES.record)
+    return scored.select(*ENGINES.ids, "used_global", *_SCORES)
 
 
 def normalize_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,10 @@ WITH {TELEMETRY}
 SELECT record_id, subset, unit_number, time_in_cycles, last_cycle, truth, rul FROM labelled WHERE split = 'test'"""
 
 POOLED_LABEL_EXCESS = f"""
-WITH {TELEMETRY}, pooled AS (SELECT *, max(time_in_cycles) OVER (PARTITION BY unit_number) - last_cycle AS excess FROM train)
-SELECT subset, count(DISTINCT unit_number) AS n_units, count(DISTINCT unit_number) FILTER (excess > 0) AS n_inflated_units,
+WITH {TELEMETRY}, pooled AS (SELECT *, max(time_in_cycles) OVER (PARTITION BY unit_number) - last_cycle AS excess
+    FROM train)
+SELECT subset, count(DISTINCT unit_number) AS n_units,
+       count(DISTINCT unit_number) FILTER (excess > 0) AS n_inflated_units,
        count(*) AS n_rows, count(*) FILTER (excess > 0) AS n_inflated_rows, avg(excess) AS mean_excess,
        max(excess) AS max_excess
 FROM pooled GROUP BY subset"""
@@ -39,7 +41,8 @@ TEST_SUBSETS_SEEN_IN_TRAINING = f"""
 WITH {TELEMETRY}
 SELECT subset, bool_or(split = 'train') AS seen, count(*) FILTER (split = 'test') AS n_rows,
        count(DISTINCT unit_number) FILTER (split = 'test') AS n_units,
-       CASE WHEN seen THEN 0 ELSE n_rows END AS n_fallback_rows, min(loaded_at) FILTER (split = 'test') AS first_loaded_at
+       CASE WHEN seen THEN 0 ELSE n_rows END AS n_fallback_rows,
+       min(loaded_at) FILTER (split = 'test') AS first_loaded_at
 FROM both_splits GROUP BY subset HAVING n_rows > 0"""
 
 CONSTANT_MEASURES = f"""
@@ -47,7 +50,8 @@ WITH {TELEMETRY},
 kinds AS (SELECT DISTINCT measure, subset, value FROM {long(_ALL_TRAIN, MEASURES)}),
 overall AS (SELECT measure, count(*) AS n FROM (SELECT DISTINCT measure, value FROM kinds) GROUP BY ALL),
 flat AS (SELECT measure, subset FROM kinds WHERE subset IS NOT NULL GROUP BY measure, subset HAVING count(*) = 1)
-SELECT measure, CASE WHEN n = 1 THEN 'constant' WHEN count(subset) > 0 THEN 'partly_constant' ELSE 'varying' END AS verdict,
+SELECT measure, CASE WHEN n = 1 THEN 'constant' WHEN count(subset) > 0 THEN 'partly_constant'
+       ELSE 'varying' END AS verdict,
        coalesce(list(subset ORDER BY subset) FILTER (subset IS NOT NULL), []) AS constant_in
 FROM overall LEFT JOIN flat USING (measure) GROUP BY measure, n"""
 
@@ -70,7 +74,8 @@ _TRENDS = ["diff", *_MOMENTS, *_SLOPES]
 _CANDIDATES = f"""
 {TELEMETRY},
 varying AS (
-    SELECT measure FROM (SELECT DISTINCT measure, value FROM {long('train', MEASURES)}) GROUP BY measure HAVING count(*) > 1),
+    SELECT measure FROM (SELECT DISTINCT measure, value FROM {long('train', MEASURES)}) GROUP BY measure
+    HAVING count(*) > 1),
 scores AS (SELECT {IDS}, rul, measure, place, z FROM {z_scores('labelled', 'train')} JOIN varying USING (measure)),
 cells AS (
     SELECT {IDS}, rul, measure || '_zn' AS feature, 0 AS block, place, 0 AS step, z AS x FROM scores

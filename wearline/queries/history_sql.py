@@ -5,9 +5,11 @@ from wearline.queries.inputs_sql import WHITE_SPACE, decimal, finite, integer
 _CANDIDATES = f"""
 counted AS (
     SELECT *, {finite('rmse')} AS error FROM cv_trials WHERE fold BETWEEN 1 AND 5
-    QUALIFY row_number() OVER (PARTITION BY run_id, model, candidate, fold ORDER BY finished_at DESC, error NULLS LAST) = 1),
+    QUALIFY row_number() OVER (PARTITION BY run_id, model, candidate, fold ORDER BY finished_at DESC,
+        error NULLS LAST) = 1),
 candidates AS (
-    SELECT run_id, model, candidate, avg(error) AS score FROM counted GROUP BY run_id, model, candidate HAVING count(error) = 5)"""
+    SELECT run_id, model, candidate, avg(error) AS score FROM counted GROUP BY run_id, model, candidate
+    HAVING count(error) = 5)"""
 
 _PREDICTIONS = f"""
 predictions AS (
@@ -23,7 +25,8 @@ best AS (
 SELECT run_id, model,
        (row_number() OVER (
             PARTITION BY run_id
-            ORDER BY rounded, list_position(['random_forest', 'adaboost', 'boosted_trees', 'boosted_trees_leafcap'], model),
+            ORDER BY rounded, list_position(['random_forest', 'adaboost', 'boosted_trees', 'boosted_trees_leafcap'],
+                model),
                      model))::INT AS place,
        candidate AS best_candidate, rounded AS best_mean_cv_rmse, min(params) AS best_params, n_candidates
 FROM best JOIN cv_trials USING (run_id, model, candidate) GROUP BY run_id, model, candidate, rounded, n_candidates"""
@@ -33,7 +36,8 @@ WITH fits AS (
     SELECT *, rmse - min(rmse) OVER (PARTITION BY run_id, model, fold) AS excess
     FROM (SELECT DISTINCT * FROM cv_trials WHERE isfinite(rmse))),
 objects AS (
-    SELECT DISTINCT CASE WHEN json_valid(params) THEN CASE WHEN json_type(params) = 'OBJECT' THEN params END END AS params
+    SELECT DISTINCT CASE WHEN json_valid(params) THEN CASE
+           WHEN json_type(params) = 'OBJECT' THEN params END END AS params
     FROM fits),
 settings AS (
     SELECT params, key AS param_name, coalesce(value ->> '$', 'null') AS param_value FROM objects, json_each(params)
@@ -65,7 +69,8 @@ FROM runs"""
 CROSS_VALIDATED_AND_TEST_ERRORS = f"""
 WITH {_CANDIDATES}, {_PREDICTIONS},
 expected AS (SELECT run_id, min(score) AS cv_rmse_mean FROM candidates GROUP BY ALL),
-observed AS (SELECT run_id, count(*) AS n, sqrt(avg(error * error)) AS test_rmse FROM predictions WHERE rul IS NOT NULL GROUP BY ALL)
+observed AS (SELECT run_id, count(*) AS n, sqrt(avg(error * error)) AS test_rmse FROM predictions WHERE rul IS NOT NULL
+    GROUP BY ALL)
 SELECT run_id, cv_rmse_mean, coalesce(n, 0) AS n_test, test_rmse, test_rmse / nullif(cv_rmse_mean, 0) AS rmse_ratio
 FROM expected FULL JOIN observed USING (run_id)"""
 

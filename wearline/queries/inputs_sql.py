@@ -56,7 +56,8 @@ cleaned AS (
            unit_number, time_in_cycles, {each(finite('{0}') + ' AS {0}', MEASURES)}, loaded_at
     FROM telemetry),
 both_splits AS (SELECT * FROM cleaned WHERE split IN ('train', 'test')),
-series AS (SELECT * FROM both_splits WHERE subset IS NOT NULL AND unit_number IS NOT NULL AND time_in_cycles IS NOT NULL),
+series AS (SELECT * FROM both_splits
+    WHERE subset IS NOT NULL AND unit_number IS NOT NULL AND time_in_cycles IS NOT NULL),
 as_stored AS (
     SELECT *, CASE lower(trim(split, {WHITE_SPACE})) WHEN 'train' THEN 'train' WHEN 'test' THEN 'test' ELSE 'other' END
               AS dataset
@@ -94,9 +95,11 @@ def z_scores(table: str, fitted_on: str) -> str:
 def trends(values: str, value: str = "value") -> str:
     """A subquery that adds all rolling statistics of a column to readings in long form."""
     per_window = ", ".join(
-        f"""avg({value}) OVER last{size} AS rmean{size}, coalesce(stddev_samp({value}) OVER last{size}, 0) AS rstd{size},
+        f"""avg({value}) OVER last{size} AS rmean{size},
+            coalesce(stddev_samp({value}) OVER last{size}, 0) AS rstd{size},
             (count({value}) OVER last{size} = {size})::TINYINT AS rslope{size}_valid,
-            CASE WHEN rslope{size}_valid = 1 THEN regr_slope({value}, row_place) OVER last{size} ELSE 0 END AS rslope{size}"""
+            CASE WHEN rslope{size}_valid = 1 THEN regr_slope({value}, row_place) OVER last{size}
+                ELSE 0 END AS rslope{size}"""
         for size in (5, 20)
     )
     ordered = f"PARTITION BY {UNIT}, place ORDER BY time_in_cycles, record_id"
@@ -150,7 +153,8 @@ headers AS (
 data_lines AS (SELECT * FROM upload_lines JOIN headers USING (upload_id) WHERE row_no > 0),
 uploaded AS (
     SELECT upload_id, row_no, CASE sep WHEN ',' THEN 'comma' ELSE 'tab' END AS separator,
-           {each(integer(_UPLOADED) + ' AS {0}', READING_COLUMNS[:2])}, {each(decimal(_UPLOADED) + ' AS {0}', MEASURES)},
+           {each(integer(_UPLOADED) + ' AS {0}', READING_COLUMNS[:2])},
+           {each(decimal(_UPLOADED) + ' AS {0}', MEASURES)},
            {each(f"nullif({_UPLOADED}, '') AS {{0}}", READING_COLUMNS[-2:])},
            list_has_all(header, {READING_COLUMNS}) AS is_complete
     FROM data_lines)"""

@@ -15,6 +15,7 @@ from wearline.jobs.features import FeatureSet, build_features
 from wearline.jobs.runs import Run
 from wearline.layout import ENGINES, TEST, TRAIN, UNINFORMATIVE_MEASURES
 from wearline.ml import scoring, search
+from wearline.ml.adaboost import HISTORY_SCHEMA
 from wearline.ml.families import (
     ADABOOST, BOOSTED_TREES, LEAF_CAPPED_TREES, QUICK_GRID, RANDOM_FOREST, candidate, grid_candidates,
 )
@@ -76,8 +77,7 @@ def adaboost_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs adaptive boosting on the train features, and reports the loss and tree weight of each round."""
     _, vectors = prepare(inputs.series(spark, data_dir, TRAIN))
     model = candidate(ADABOOST).learner(ENGINES.target).fit(vectors)
-    schema = "round_no int, n_train bigint, mean_loss double, max_error double, tree_weight double, effective_rows double"
-    return small_table(spark, [list(entry.values()) for entry in model.history], schema)
+    return small_table(spark, [list(entry.values()) for entry in model.history], HISTORY_SCHEMA)
 
 
 def grid_search_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,12 +118,16 @@ def select_and_refit_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches the four families, refits and saves the winner, and returns the leaderboard with its test errors."""
     trained = training.select_and_refit(*_run_with_features(spark, data_dir), grid_candidates(QUICK_GRID))
     sizes = {name: f"{trained.metrics[name]}L" for name in ("n_train", "n_test")}
-    errors = {f"test_{name}": f"IF(place = 1, DOUBLE({literal(trained.metrics[f'test_{name}'])}), NULL)" for name in METRICS}
-    return trained.leaderboard.select("model", "place", "best_params", "best_mean_cv_rmse", *named(sizes), *named(errors))
+    errors = {
+        f"test_{name}": f"IF(place = 1, DOUBLE({literal(trained.metrics[f'test_{name}'])}), NULL)" for name in METRICS
+    }
+    return trained.leaderboard.select(
+        "model", "place", "best_params", "best_mean_cv_rmse", *named(sizes), *named(errors)
+    )
 
 
 def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Takes a run as far as its features, finishes it from the artifact root alone, and returns its test predictions."""
+    """Takes a run as far as its features, finishes it from the artifact root alone, and returns its predictions."""
     _, run = _run_with_features(spark, data_dir)
     return training.resume(spark, run.root, grid_candidates(QUICK_GRID)).predictions.drop(ENGINES.split)
 

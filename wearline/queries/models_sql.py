@@ -6,7 +6,8 @@ _DEALT = f"""
 {TELEMETRY},
 dealt AS (
     SELECT subset, unit_number, count(*) AS n_rows,
-           [1, 2, 3, 4, 5, 5, 4, 3, 2, 1][(row_number() OVER (ORDER BY count(*) DESC, subset, unit_number) - 1) % 10 + 1] AS fold
+           [1, 2, 3, 4, 5, 5, 4, 3, 2,
+           1][(row_number() OVER (ORDER BY count(*) DESC, subset, unit_number) - 1) % 10 + 1] AS fold
     FROM train GROUP BY subset, unit_number)"""
 
 UNIT_FOLDS = f"WITH {_DEALT} FROM dealt"

@@ -7,9 +7,8 @@ from wearline.queries.inputs_sql import (
 
 
 def missing_severity(name: str) -> str:
-    return f"""CASE WHEN missing_share > CASE WHEN {name} LIKE 'sensor%' THEN 0.05 WHEN {name} LIKE 'ops%' THEN 0.001 ELSE 0 END
-                    THEN 'error'
-                    WHEN missing_share > 0.02 THEN 'warning' ELSE 'ok' END"""
+    limit = f"CASE WHEN {name} LIKE 'sensor%' THEN 0.05 WHEN {name} LIKE 'ops%' THEN 0.001 ELSE 0 END"
+    return f"CASE WHEN missing_share > {limit} THEN 'error' WHEN missing_share > 0.02 THEN 'warning' ELSE 'ok' END"
 
 
 def _status(window: str) -> str:
@@ -33,7 +32,8 @@ faults AS (
            list_transform({READING_COLUMNS}, lambda name: list_position(header, name)) AS places,
            list_filter({READING_COLUMNS}, lambda name: list_contains(names, name)) AS mistyped_columns
     FROM headers LEFT JOIN mistyped USING (upload_id))
-SELECT upload_id, missing_columns, n_extra, missing_columns = [] AND n_extra = 0 AND places != list_sort(places) AS misordered,
+SELECT upload_id, missing_columns, n_extra,
+       missing_columns = [] AND n_extra = 0 AND places != list_sort(places) AS misordered,
        mistyped_columns, missing_columns = [] AND mistyped_columns = [] AND NOT misordered AS passed
 FROM faults"""
 
@@ -49,8 +49,10 @@ FROM offences GROUP BY ALL"""
 
 ROWS_WITH_REPEATED_KEYS = f"""
 WITH {TELEMETRY}
-SELECT record_id, dataset, subset, unit_number, time_in_cycles, row_number() OVER (same_key ORDER BY record_id) AS copy_no,
-       count(*) OVER same_key AS n_copies, count(DISTINCT row({each(not_nan('{0}'), MEASURES)})) OVER same_key AS n_versions
+SELECT record_id, dataset, subset, unit_number, time_in_cycles,
+       row_number() OVER (same_key ORDER BY record_id) AS copy_no,
+       count(*) OVER same_key AS n_copies,
+       count(DISTINCT row({each(not_nan('{0}'), MEASURES)})) OVER same_key AS n_versions
 FROM as_stored WHERE dataset != 'other'
 WINDOW same_key AS (PARTITION BY dataset, subset, unit_number, time_in_cycles)
 QUALIFY n_copies > 1"""
@@ -58,9 +60,11 @@ QUALIFY n_copies > 1"""
 UNITS_WITH_BAD_STEPS = f"""
 WITH {TELEMETRY},
 steps AS (
-    SELECT *, time_in_cycles - lag(time_in_cycles) OVER (PARTITION BY dataset, subset, unit_number ORDER BY time_in_cycles)
+    SELECT *, time_in_cycles - lag(time_in_cycles) OVER (PARTITION BY dataset, subset,
+           unit_number ORDER BY time_in_cycles)
               AS step
-    FROM as_stored WHERE dataset != 'other' AND subset IS NOT NULL AND unit_number IS NOT NULL AND time_in_cycles IS NOT NULL)
+    FROM as_stored WHERE dataset != 'other' AND subset IS NOT NULL AND unit_number IS NOT NULL
+        AND time_in_cycles IS NOT NULL)
 SELECT dataset, subset, unit_number, count(*) AS n_rows, count(*) FILTER (step = 0) AS n_repeats,
        count(*) FILTER (step > 1) AS n_gaps, coalesce(sum(step - 1) FILTER (step > 1), 0)::BIGINT AS n_lost_cycles,
        min(time_in_cycles) FILTER (step != 1) AS first_bad_cycle
@@ -70,8 +74,10 @@ _IS_MISSING = ", ".join(f"{not_nan(name) if name in MEASURES else name} IS NULL"
 
 MISSING_SHARES = f"""
 WITH {TELEMETRY},
-cells AS (SELECT dataset, unnest({READING_COLUMNS}) AS column_name, unnest([{_IS_MISSING}]) AS is_missing FROM as_stored),
-expected AS (SELECT dataset, unnest({READING_COLUMNS}) AS column_name FROM (SELECT unnest(['train', 'test']) AS dataset))
+cells AS (SELECT dataset, unnest({READING_COLUMNS}) AS column_name, unnest([{_IS_MISSING}]) AS is_missing
+    FROM as_stored),
+expected AS (SELECT dataset, unnest({READING_COLUMNS}) AS column_name
+    FROM (SELECT unnest(['train', 'test']) AS dataset))
 SELECT dataset, column_name, count(is_missing) AS n_rows, count(*) FILTER (is_missing) AS n_missing,
        n_missing / greatest(n_rows, 1) AS missing_share, {missing_severity('column_name')} AS severity
 FROM expected LEFT JOIN cells USING (dataset, column_name) GROUP BY dataset, column_name"""
@@ -79,14 +85,17 @@ FROM expected LEFT JOIN cells USING (dataset, column_name) GROUP BY dataset, col
 TRUTH_PROBLEMS = f"""
 WITH {TELEMETRY},
 tested AS (SELECT subset, unit_number, count(*) AS n FROM as_stored WHERE dataset = 'test' GROUP BY ALL),
-known AS (SELECT subset, unit_number, count(*) AS n, count(rul) AS n_filled, min(rul) AS lowest FROM rul_truth GROUP BY ALL),
+known AS (SELECT subset, unit_number, count(*) AS n, count(rul) AS n_filled, min(rul) AS lowest FROM rul_truth
+    GROUP BY ALL),
 problems AS (
-    SELECT coalesce(tested.subset, known.subset) AS subset, coalesce(tested.unit_number, known.unit_number) AS unit_number,
+    SELECT coalesce(tested.subset, known.subset) AS subset,
+           coalesce(tested.unit_number, known.unit_number) AS unit_number,
            unnest(['missing_truth', 'orphan_truth', 'repeated_truth', 'null_rul', 'negative_rul']) AS problem,
            unnest([known.n IS NULL, tested.n IS NULL, known.n > 1, n_filled < known.n, lowest < 0]) AS applies,
            coalesce(tested.n, 0) AS n_test_rows, coalesce(known.n, 0) AS n_truth_rows
     FROM tested FULL JOIN known
-        ON tested.subset IS NOT DISTINCT FROM known.subset AND tested.unit_number IS NOT DISTINCT FROM known.unit_number)
+        ON tested.subset IS NOT DISTINCT FROM known.subset AND tested.unit_number IS NOT DISTINCT
+        FROM known.unit_number)
 SELECT * EXCLUDE (applies) FROM problems WHERE applies"""
 
 DELIVERY_LINE_COUNTS = f"""
@@ -96,7 +105,8 @@ graded AS (
     SELECT delivery_id, dataset, subset, count(*) FILTER (len(fields) > 0) AS n_lines,
            CASE WHEN max(n_lines) OVER (PARTITION BY delivery_id, dataset) = 0 THEN 'error'
                 WHEN n_lines = 0 THEN 'warning' ELSE 'ok' END AS severity
-    FROM (SELECT *, unnest({KNOWN_SUBSETS}) AS subset FROM datasets) LEFT JOIN raw_lines USING (delivery_id, dataset, subset)
+    FROM (SELECT *, unnest({KNOWN_SUBSETS}) AS subset FROM datasets)
+    LEFT JOIN raw_lines USING (delivery_id, dataset, subset)
     GROUP BY delivery_id, dataset, subset)
 SELECT *, {_status('PARTITION BY delivery_id')} FROM graded"""
 
@@ -109,7 +119,8 @@ datasets AS (SELECT unnest(['train', 'test', 'truth']) AS dataset),
 all_rows AS (SELECT dataset, subset, 1 AS one FROM as_stored UNION ALL SELECT 'truth', subset, 1 FROM rul_truth),
 found(dataset, check_name, n) AS (
     SELECT dataset, unnest(CASE dataset WHEN 'truth' THEN {_TRUTH_CHECKS} ELSE {_READING_CHECKS} END), 0 FROM datasets
-    UNION ALL SELECT dataset, 'domain', 1 FROM as_stored WHERE subset IS NULL OR subset NOT IN {KNOWN_SUBSETS} OR split != dataset
+    UNION ALL SELECT dataset, 'domain', 1 FROM as_stored
+    WHERE subset IS NULL OR subset NOT IN {KNOWN_SUBSETS} OR split != dataset
     UNION ALL SELECT dataset, 'unique_key', 1 FROM ({ROWS_WITH_REPEATED_KEYS})
     UNION ALL SELECT dataset, 'cycle_steps', 1 FROM ({UNITS_WITH_BAD_STEPS})
     UNION ALL SELECT dataset, 'missing_' || severity, 1 FROM ({MISSING_SHARES}) WHERE severity != 'ok'
@@ -132,7 +143,8 @@ sound_truth AS (
     SELECT upper(trim(subset, {WHITE_SPACE})) AS subset, unit_number, count(*) = 1 AND min(rul) >= 0 AS is_sound
     FROM rul_truth GROUP BY 1, 2),
 units AS (
-    SELECT {UNIT}, count(*) AS n, count(DISTINCT time_in_cycles) AS n_cycles, max(time_in_cycles) - min(time_in_cycles) AS span
+    SELECT {UNIT}, count(*) AS n, count(DISTINCT time_in_cycles) AS n_cycles,
+           max(time_in_cycles) - min(time_in_cycles) AS span
     FROM series GROUP BY ALL),
 judged AS (
     SELECT record_id,

@@ -1,7 +1,7 @@
 """Raw deliveries: folders of headerless text files, one file per dataset and regime.
 
 ``train_<regime>.txt`` and ``test_<regime>.txt`` hold one reading per line: unit, cycle and the measures, separated by
-white space. ``RUL_<regime>.txt`` holds one number per line, and only a line's position says which test unit it is about.
+white space. ``RUL_<regime>.txt`` holds one number per line, and only a line's position tells its test unit.
 
 The functions work on a table of lines: ``delivery_id``, ``file_name``, ``line_no`` and ``line``.
 """

@@ -152,7 +152,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> DataFrame:
         """Stores ``rows`` and, in the same step, removes the other keys in ``delete``. Returns the rows as written."""
         changes = rows.withColumn(DELETED, F.lit(False))
-        if delete is not None:
+        if delete is not None and self.exists():
             deletions = delete.select(*self.key).withColumn(DELETED, F.lit(True))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
         written = self._write(changes, whole=not self.exists())

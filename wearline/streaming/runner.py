@@ -52,7 +52,7 @@ def for_each_batch(
 
 
 def upsert_changes(stream: DataFrame, key: list[str], folder: str, every: str | None) -> StreamJob:
-    """Mirrors a streaming aggregation in a keyed table. A replayed batch upserts the same rows, so nothing counts twice."""
+    """Mirrors a streaming aggregation in a keyed table. A replayed batch just upserts the same rows again."""
     table = KeyedTable(stream.sparkSession, f"{folder}/table", key)
     return StreamJob(for_each_batch(stream, table.upsert, folder, every), table.read)
 
