@@ -252,6 +252,7 @@ def test_resuming_needs_only_the_saved_features_and_can_be_repeated(spark, sound
     assert [row.place for row in leaderboard] == [1, 2] and leaderboard[0].model == second.metrics["best_model"]
     log = run_log(spark, root).read()
     assert log.count() == log.select("model", "kind", "entry_name").distinct().count()
+    assert log.where("logged_at IS NULL").isEmpty()
     assert_same_rows(
         rows_of(runs.run_history(log), "run_id", "status", "n_models", "test_rmse"),
         [(run.run_id, "finished", 2, second.metrics["test_rmse"])],

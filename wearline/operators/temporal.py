@@ -52,13 +52,18 @@ def lookback(statistics: Sequence[str]) -> int:
     return max([1 + ("diff" in statistics), *window_sizes(statistics)]) - 1
 
 
-def with_differences(rows: DataFrame, columns: Sequence[str], layout: Layout = ENGINES) -> DataFrame:
-    """Adds ``<column>_diff`` for each column."""
-    segments = cut_into_segments(rows, layout.unit_key, layout.series_order, lookback=1)
-    changes = {
-        f"{name}_diff": f"coalesce({ident(name)} - lag({ident(name)}) OVER ({segments.window}), 0D)" for name in columns
-    }
-    return segments.rows.withColumns(assigned(changes)).where(f"NOT {LEAD_IN}").drop(SEGMENT, LEAD_IN)
+def _as_doubles(columns: Sequence[str]) -> str:
+    return array(f"DOUBLE({ident(name)})" for name in columns)
+
+
+def differences(rows: DataFrame, columns: Sequence[str], layout: Layout = ENGINES) -> DataFrame:
+    """Returns the ids and ``<column>_diff`` for each column. One ``lag`` of an array serves them all."""
+    packed = rows.select(*layout.ids, *named(now=_as_doubles(columns)))
+    segments = cut_into_segments(packed, layout.unit_key, layout.series_order, lookback=1)
+    paired = segments.rows.withColumns(assigned(before=f"lag(now) OVER ({segments.window})")).where(f"NOT {LEAD_IN}")
+    return paired.select(*layout.ids, *named({
+        f"{name}_diff": f"coalesce(get(now, {place}) - get(before, {place}), 0D)" for place, name in enumerate(columns)
+    }))
 
 
 def rolling_statistics(
@@ -73,7 +78,7 @@ def rolling_statistics(
     carried = [name for name in keep if name not in unpacked]
     packed = rows.selectExpr(
         *map(ident, dict.fromkeys([*carried, *layout.unit_key, *layout.series_order])),
-        f"{array(f'DOUBLE({ident(name)})' for name in columns)} AS {VALUES}",
+        f"{_as_doubles(columns)} AS {VALUES}",
     )
     segments = cut_into_segments(packed, layout.unit_key, layout.series_order, lookback(statistics))
     numbered = (

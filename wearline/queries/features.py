@@ -76,8 +76,7 @@ def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change of every raw sensor since the engine's previous reading."""
-    changes = temporal.with_differences(inputs.series(spark, data_dir), ENGINES.sensors)
-    return changes.select(*ENGINES.ids, *(f"{sensor}_diff" for sensor in ENGINES.sensors))
+    return temporal.differences(inputs.series(spark, data_dir), ENGINES.sensors)
 
 
 def rolling_mean_std(spark: SparkSession, data_dir: str) -> DataFrame:

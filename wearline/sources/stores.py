@@ -112,14 +112,16 @@ class AppendOnlyStore:
 
 
 class KeyedTable:
-    """A Parquet table in which new rows replace all stored rows of the same key. One process may write at a time.
+    """A Parquet table in which new rows replace all stored rows of the same key.
 
     An upsert writes just its own rows, so it costs what the change costs, and reading hides the rows whose key a later
     version has. After ``compact_after`` upserts the table is written out whole, which bounds the work of a reader.
     Repeating an upsert leaves the table as it was, so a replayed micro-batch is harmless.
+
+    A table that is compacted must have one writer at a time; with ``compact_after=None`` it can have several.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], compact_after: int = 16) -> None:
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], compact_after: int | None = 16) -> None:
         self._spark, self._folder = spark, VersionedFolder(spark, root)
         self.key, self._compact_after = list(key), compact_after
 
@@ -127,7 +129,7 @@ class KeyedTable:
         return self._folder.exists()
 
     def _live_versions(self) -> list[tuple[str, StructType]]:
-        """The latest whole copy and the changes since, oldest first."""
+        """The latest whole copy, if any, and the changes since, oldest first."""
         live = []
         for version in self._folder.versions():
             note = self._folder.note(version)
@@ -143,11 +145,13 @@ class KeyedTable:
         ]
         if not versions:
             raise FileNotFoundError(f"Nothing has been written to {self._folder.root}.")
-        rows = reduce(DataFrame.unionByName, versions)
-        if len(versions) > 1:
-            changed = reduce(DataFrame.unionByName, versions[1:]).groupBy(*self.key).agg(*named(_last="max(_version)"))
-            rows = join_on(rows, changed, self.key, "left").where("_last IS NULL OR _version = _last")
-        return rows.where(f"NOT {DELETED}").drop("_version", "_last", DELETED)
+        *older, rows = versions
+        if older:
+            changes = reduce(DataFrame.unionByName, versions[1:])
+            last_changed = changes.groupBy(*self.key).agg(*named(_last="max(_version)"))
+            compared = join_on(reduce(DataFrame.unionByName, older), last_changed, self.key, "left")
+            rows = rows.unionByName(compared.where("_last IS NULL OR _version = _last").drop("_last"))
+        return rows.where(f"NOT {DELETED}").drop("_version", DELETED)
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> DataFrame:
         """Stores ``rows`` and, in the same step, removes the other keys in ``delete``. Returns the rows as written."""
@@ -155,8 +159,8 @@ class KeyedTable:
         if delete is not None and self.exists():
             deletions = delete.select(*self.key).withColumn(DELETED, F.lit(True))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        written = self._write(changes, whole=not self.exists())
-        if len(self._live_versions()) > self._compact_after:
+        written = self._write(changes, whole=False)
+        if self._compact_after and len(self._live_versions()) > self._compact_after:
             self._write(self.read().withColumn(DELETED, F.lit(False)), whole=True)
         return written.where(f"NOT {DELETED}").drop(DELETED)
 

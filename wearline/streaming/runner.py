@@ -18,6 +18,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+MIN_FILE_ROWS = 5000
 
 
 @dataclass(frozen=True)
@@ -64,11 +65,18 @@ def replay(spark: SparkSession, path: str, schema: str, folder: str, batches: in
     """
     table = spark.read.schema(schema).parquet(path)
     if len(table.inputFiles()) < max(batches, 2):
-        pieces = VersionedFolder(spark, f"{folder}/input")
-        if not pieces.exists():
-            with pieces.publish() as version:
-                table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(f"{version}/rows")
-        path = f"{pieces.current()}/rows"
+        path = _split_into_files(table, f"{folder}/input", batches)
         table = spark.read.schema(schema).parquet(path)
-    per_batch = max(1, round(len(table.inputFiles()) / batches))
+    per_batch = max(1, math.ceil(len(table.inputFiles()) / batches))
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path)
+
+
+def _split_into_files(table: DataFrame, location: str, batches: int) -> str:
+    """Writes enough files for every batch to have one per core, unless that would make them tiny."""
+    pieces = VersionedFolder(table.sparkSession, location)
+    if not pieces.exists():
+        batch_rows = math.ceil(table.count() / batches)
+        batch_files = max(1, min(table.sparkSession.sparkContext.defaultParallelism, batch_rows // MIN_FILE_ROWS))
+        with pieces.publish() as version:
+            table.write.option("maxRecordsPerFile", math.ceil(batch_rows / batch_files)).parquet(f"{version}/rows")
+    return f"{pieces.current()}/rows"
