@@ -7,7 +7,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from wearline.functions.sql import array, assigned, ident, literal, named
 
@@ -37,15 +36,6 @@ def drop_null_columns(rows: DataFrame, any_null: bool = False) -> DataFrame:
     return rows.drop(*(name for name, count in zip(rows.columns, filled) if count < needed))
 
 
-def with_absent_columns(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Adds, as nulls, the columns of the schema that the rows lack."""
-    present = set(rows.columns)
-    absent = [field for field in schema if field.name not in present]
-    return rows.withColumns(
-        assigned({field.name: f"CAST(NULL AS {field.dataType.simpleString()})" for field in absent})
-    )
-
-
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """Unites tables by column name, keeping repeats. A column that a table lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

@@ -12,6 +12,7 @@ A window counts rows, not cycles; it ends at the current row and never reaches i
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 
@@ -120,14 +121,15 @@ def trend_columns(columns: Sequence[str], statistics: Sequence[str]) -> dict[str
     The order decides which of two correlated features is kept. It goes statistic by statistic, except that a slope is
     followed directly by its flag.
     """
-    def place(statistic: str, index: int) -> tuple[int, int, int]:
-        slope = statistic.removesuffix("_valid")
-        return statistics.index(slope if slope in statistics else statistic), index, statistic != slope
-
-    cells = sorted(
-        ((name, index) for name in statistics for index in range(len(columns))), key=lambda cell: place(*cell)
-    )
-    return {f"{columns[index].removesuffix(SUFFIX)}_{name}": f"get({name}, {index})" for name, index in cells}
+    blocks = defaultdict(list)
+    for statistic in statistics:
+        blocks[statistic.removesuffix("_valid")].append(statistic)
+    return {
+        f"{column.removesuffix(SUFFIX)}_{statistic}": f"get({statistic}, {place})"
+        for block in blocks.values()
+        for place, column in enumerate(columns)
+        for statistic in block
+    }
 
 
 def with_trend_columns(
