@@ -44,9 +44,9 @@ def test_a_key_is_appended_once_even_after_a_failed_load(spark, tmp_path):
     assert set(rows_of(store.read())) == {("a", 1), (None, 3), ("0", 4)}
 
 
-@pytest.mark.parametrize("compact_after", [2, 16])
-def test_upserts_replace_and_delete_by_key(spark, tmp_path, compact_after):
-    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after)
+@pytest.mark.parametrize("max_versions", [2, 16])
+def test_upserts_replace_and_delete_by_key(spark, tmp_path, max_versions):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_versions)
     table.upsert(pairs(spark, ("a", 1), ("a", 2), ("b", 1), (None, 1), ("c", 1)))
     at_first = table.read()
     table.upsert(pairs(spark, ("a", 3), (None, 3)), delete=pairs(spark, ("a", 0), ("b", 0), ("c", 0)))
@@ -58,6 +58,16 @@ def test_upserts_replace_and_delete_by_key(spark, tmp_path, compact_after):
     assert at_first.count() == 5
 
 
+def test_merging_small_changes_leaves_the_bulk_alone_and_keeps_deletions(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_versions=2)
+    bulk = table.upsert(spark.range(50_000).selectExpr("STRING(id) AS key", "INT(id) AS value")).inputFiles()
+    for step in range(3):
+        table.upsert(pairs(spark, ("7", -step)), delete=pairs(spark, (str(step), 0)))
+    assert set(bulk) < set(table.read().inputFiles())
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+    assert rows_of(table.read().where("value < 5")) == [("3", 3), ("4", 4), ("7", -2)]
+
+
 @pytest.mark.parametrize("serial_bytes", [0, 10**9], ids=["by_spark", "file_by_file"])
 def test_copying_a_folder_keeps_tables_and_records(spark, tmp_path, serial_bytes):
     files, rows = Files(spark), pairs(spark, ("a", 1), ("b", 2))

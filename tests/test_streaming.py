@@ -10,9 +10,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import fleets
-from tests.compare import assert_matches_sql, rows_of
-from wearline.jobs.refresh import LabelStore, RollingStore
-from wearline.operators.temporal import moving_moments
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from wearline.jobs.refresh import LabelStore, ReadingHistory, RollingStore
+from wearline.layout import ENGINES
+from wearline.operators.temporal import moving_moments, rolling_statistics
 from wearline.queries import exchange_sql, features_sql, inputs, updates_sql
 from wearline.sources.files import Files
 from wearline.sources.stores import COMPLETE
@@ -114,3 +115,21 @@ def test_one_late_reading_rewrites_one_window_of_rows(spark, sound_data, tmp_pat
     ]
     assert store.merge(readings.where("record_id < 50")).isEmpty()
     assert_matches_sql(store.table.read().drop("outcome"), features_sql.MOVING_MEANS_AND_DEVIATIONS, sound_data)
+
+
+def test_a_long_history_is_read_only_near_the_arrivals(spark, sound_data, tmp_path):
+    readings, history = inputs.series(spark, sound_data).select(*ENGINES.ids), ReadingHistory(spark, str(tmp_path))
+    for ids in [(1, 2), (3, 20), (4, 5), (6, 7), (9, 10), (11, 12), (200, 201)]:
+        history.append(readings.where(f"record_id IN {ids}"))
+    near = history.around(readings.where("record_id = 8"), reach=1)
+    assert [row[0] for row in rows_of(near)] == [3, 6, 7, 9, 10, 20]
+    assert history.around(readings.where("record_id = 500"), reach=1).isEmpty()
+
+
+def test_many_small_merges_equal_a_rebuild(spark, rough_data, tmp_path):
+    readings, statistics = inputs.series(spark, rough_data), ["diff", "rmean3"]
+    store = RollingStore(spark, str(tmp_path), statistics)
+    for cycles in ("> 5", "= 3", "< 2", "= 5", "= 2", "= 4"):
+        store.merge(readings.where(f"time_in_cycles {cycles}"))
+    rebuilt = rolling_statistics(readings, ENGINES.sensors, statistics, ENGINES.ids)
+    assert_same_rows(rows_of(store.table.read().drop("outcome")), rows_of(rebuilt))

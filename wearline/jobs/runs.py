@@ -65,7 +65,7 @@ class Run:
 
 def run_log(spark: SparkSession, root: str) -> KeyedTable:
     """What all runs recorded, in the form that ``operators.runs.run_history`` reads. Runs may overlap."""
-    return KeyedTable(spark, f"{root}/run_log", [RUN], compact_after=None)
+    return KeyedTable(spark, f"{root}/run_log", [RUN], max_versions=None)
 
 
 def current_models(spark: SparkSession, root: str) -> VersionedFolder:

@@ -36,6 +36,11 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
     def create_marker(self, path: str) -> bool:
         """Creates an empty file, or returns False if there is one already."""
         system, location = self._locate(path)
@@ -63,7 +68,7 @@ class Files:
         target_system, target_location = self._locate(target)
         if target_system.exists(target_location):
             raise FileExistsError(target)
-        if system.getFileStatus(location).isFile() or system.getContentSummary(location).getLength() <= serial_bytes:
+        if system.getFileStatus(location).isFile() or self.size(source) <= serial_bytes:
             self._hadoop.FileUtil.copy(system, location, target_system, target_location, False, False, self._settings)
             return
         names = self.names(source)

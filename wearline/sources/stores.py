@@ -71,10 +71,7 @@ class VersionedFolder:
 
 
 class AppendOnlyStore:
-    """A table that takes each key once and never changes a stored row.
-
-    Null keys equal each other. Without a key, the caller vouches that the rows it appends are new.
-    """
+    """A table that takes each key once and never changes a stored row. Null keys equal each other."""
 
     def __init__(
         self, spark: SparkSession, root: str, schema: StructType, key: Sequence[str], file_format: str = "parquet"
@@ -82,9 +79,6 @@ class AppendOnlyStore:
         self._spark, self._folder = spark, VersionedFolder(spark, root)
         self._schema, self._key, self._format = schema, list(key), file_format
 
-    def exists(self) -> bool:
-        return self._folder.exists()
-
     def paths(self) -> list[str]:
         """The folders that hold the stored rows."""
         return [f"{version}/rows" for version in self._folder.versions()]
@@ -101,7 +95,7 @@ class AppendOnlyStore:
         many inserted rows meet each SQL condition in ``counts``; by default, their total under ``rows``.
         """
         offered = first_rows(rows, self._key, first_by) if first_by else rows
-        if self._key and self.exists():
+        if self._folder.exists():
             offered = join_on(offered, self.read().select(*self._key), self._key, "left_anti")
         inserted = Observation()
         tallies = named({name: f"count_if({condition})" for name, condition in (counts or {"rows": "true"}).items()})
@@ -115,43 +109,24 @@ class KeyedTable:
     """A Parquet table in which new rows replace all stored rows of the same key.
 
     An upsert writes just its own rows, so it costs what the change costs, and reading hides the rows whose key a later
-    version has. After ``compact_after`` upserts the table is written out whole, which bounds the work of a reader.
-    Repeating an upsert leaves the table as it was, so a replayed micro-batch is harmless.
+    version has. Repeating an upsert leaves the table as it was, so a replayed micro-batch is harmless.
 
-    A table that is compacted must have one writer at a time; with ``compact_after=None`` it can have several.
+    A reader never has more than ``max_versions`` to combine: beyond that, the newest are merged into one. This takes
+    one writer at a time; with ``max_versions=None`` nothing is merged, and the table can have several.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], compact_after: int | None = 16) -> None:
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], max_versions: int | None = 16) -> None:
         self._spark, self._folder = spark, VersionedFolder(spark, root)
-        self.key, self._compact_after = list(key), compact_after
+        self.key, self._max_versions = list(key), max_versions
 
     def exists(self) -> bool:
         return self._folder.exists()
 
-    def _live_versions(self) -> list[tuple[str, StructType]]:
-        """The latest whole copy, if any, and the changes since, oldest first."""
-        live = []
-        for version in self._folder.versions():
-            note = self._folder.note(version)
-            live.insert(0, (version, StructType.fromJson(note["schema"])))
-            if note["whole"]:
-                break
-        return live
-
     def read(self) -> DataFrame:
-        versions = [
-            self._spark.read.schema(schema).parquet(f"{version}/rows").withColumn("_version", F.lit(number))
-            for number, (version, schema) in enumerate(self._live_versions())
-        ]
+        versions = self._live_versions()
         if not versions:
             raise FileNotFoundError(f"Nothing has been written to {self._folder.root}.")
-        *older, rows = versions
-        if older:
-            changes = reduce(DataFrame.unionByName, versions[1:])
-            last_changed = changes.groupBy(*self.key).agg(*named(_last="max(_version)"))
-            compared = join_on(reduce(DataFrame.unionByName, older), last_changed, self.key, "left")
-            rows = rows.unionByName(compared.where("_last IS NULL OR _version = _last").drop("_last"))
-        return rows.where(f"NOT {DELETED}").drop("_version", DELETED)
+        return self._latest(versions).where(f"NOT {DELETED}").drop(DELETED)
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> DataFrame:
         """Stores ``rows`` and, in the same step, removes the other keys in ``delete``. Returns the rows as written."""
@@ -159,12 +134,44 @@ class KeyedTable:
         if delete is not None and self.exists():
             deletions = delete.select(*self.key).withColumn(DELETED, F.lit(True))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        written = self._write(changes, whole=False)
-        if self._compact_after and len(self._live_versions()) > self._compact_after:
-            self._write(self.read().withColumn(DELETED, F.lit(False)), whole=True)
-        return written.where(f"NOT {DELETED}").drop(DELETED)
+        version = self._write(changes)
+        if self._max_versions and len(live := self._live_versions()) > self._max_versions:
+            self._merge_newest(live)
+        return self._latest([version]).where(f"NOT {DELETED}").drop(DELETED)
 
-    def _write(self, rows: DataFrame, whole: bool) -> DataFrame:
-        with self._folder.publish(whole=whole, schema=rows.schema.jsonValue()) as version:
+    def _write(self, rows: DataFrame, **note: Any) -> str:
+        with self._folder.publish(schema=rows.schema.jsonValue(), **note) as version:
             rows.write.parquet(f"{version}/rows")
-        return self._spark.read.schema(rows.schema).parquet(f"{version}/rows")
+        return version
+
+    def _live_versions(self) -> list[str]:
+        """The versions that have not been merged into a later one, oldest first."""
+        live = []
+        for version in self._folder.versions():
+            live.insert(0, version)
+            if (kept := self._folder.note(version).get("kept")) is not None:
+                return [f"{self._folder.root}/{name}" for name in kept] + live
+        return live
+
+    def _latest(self, versions: Sequence[str]) -> DataFrame:
+        """Each key's rows, or its deletion, from the last of these versions that has the key."""
+        tables = []
+        for number, version in enumerate(versions):
+            schema = StructType.fromJson(self._folder.note(version)["schema"])
+            table = self._spark.read.schema(schema).parquet(f"{version}/rows")
+            tables.append(table.withColumn("_version", F.lit(number)))
+        *older, rows = tables
+        if older:
+            changes = reduce(DataFrame.unionByName, tables[1:])
+            last_changed = changes.groupBy(*self.key).agg(*named(_last="max(_version)"))
+            compared = join_on(reduce(DataFrame.unionByName, older), last_changed, self.key, "left")
+            rows = rows.unionByName(compared.where("_last IS NULL OR _version = _last").drop("_last"))
+        return rows.drop("_version")
+
+    def _merge_newest(self, live: Sequence[str]) -> None:
+        """Leaves a version alone until the later ones add up to half its size, so the bulk is rarely rewritten."""
+        sizes = list(map(Files(self._spark).size, live))
+        first = len(live) - 2
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        self._write(self._latest(live[first:]), kept=[version.rpartition("/")[2] for version in live[:first]])
