@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, plan_of, rows_of
 from wearline.plans.joins import Lookup, join_on
 from wearline.plans.segments import LEAD_IN, SEGMENT, cut_into_segments, first_rows, with_row_number, with_running
-from wearline.plans.sizing import fits_broadcast
+from wearline.plans.sizing import fits_broadcast, heap_per_task
 from wearline.plans.staging import run_together, shared_folder, small_table
 
 
@@ -112,6 +112,12 @@ def test_a_cluster_must_name_its_shared_folder():
             shared_folder(session(master))
 
 
+@pytest.mark.parametrize("memory", ["8g", "8GB", "8192", "8192m"])
+def test_an_executors_heap_is_shared_among_its_cores(memory):
+    settings = {"spark.executor.memory": memory, "spark.executor.cores": "4"}
+    assert heap_per_task(SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn"))) == 2 * 1024**3
+
+
 def test_actions_run_together_keep_their_order_and_errors(spark):
     assert run_together(spark, [spark.range(5).count, spark.range(2).count]) == [5, 2]
     with pytest.raises(ZeroDivisionError):

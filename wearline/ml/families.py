@@ -11,9 +11,11 @@ from typing import Any
 
 from pyspark.ml import Estimator
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import SparkSession
 
 from wearline.ml.adaboost import AdaBoostRegressor
 from wearline.operators.runs import FAMILIES
+from wearline.plans.sizing import heap_per_task
 
 RANDOM_FOREST, ADABOOST, BOOSTED_TREES, LEAF_CAPPED_TREES = FAMILIES
 SEED = 12
@@ -74,6 +76,7 @@ class Candidate:
             "seed": seed,
             "maxDepth": settings["depth"],
             "minInstancesPerNode": settings.get("min_leaf", 1),
+            "maxMemoryInMB": _histogram_megabytes(SparkSession.active()),
         }
         if self.family == RANDOM_FOREST:
             return RandomForestRegressor(numTrees=settings["trees"], featureSubsetStrategy=settings["features"], **tree)
@@ -86,6 +89,11 @@ class Candidate:
         )
 
 
+def _histogram_megabytes(spark: SparkSession) -> int:
+    """Spark ML's default budget for a task's split statistics, or less where that would exhaust the heap."""
+    return max(16, min(256, heap_per_task(spark) // 4 // 2**20))
+
+
 def candidate(family: str, **settings: Any) -> Candidate:
     """A candidate with the family's default for every setting that is not given.
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from wearline.functions.sql import ident
+from wearline.session import is_local
 
 MIN_SHARE_SETTING = "spark.wearline.minRowsPerShare"
 DEFAULT_MIN_SHARE = 4096
@@ -27,17 +28,24 @@ def fair_share(rows: DataFrame) -> int | None:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measures the table against ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = _broadcast_limit(table.sparkSession)
+    limit = _parse_size(table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
     if limit <= 0:
         return False
     row_bytes = " + ".join(_bytes(ident(field.name), field.dataType) for field in table.schema)
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+def heap_per_task(spark: SparkSession) -> int:
+    """The bytes of JVM heap that each of the tasks running side by side can count on."""
+    if is_local(spark):
+        return spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // spark.sparkContext.defaultParallelism
+    heap = _parse_size(spark.conf.get("spark.executor.memory", "1g"), default_unit="m")
+    return heap // int(spark.conf.get("spark.executor.cores", "1"))
+
+
+def _parse_size(setting: str, default_unit: str = "b") -> int:
+    amount, unit = re.fullmatch(r"(-?\d+)([bkmgtp]?)b?", setting.strip().lower()).groups()
+    return int(amount) * 1024 ** "bkmgtp".index(unit or default_unit)
 
 
 def _bytes(value: str, data_type: DataType) -> str:
