@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wearline.layout import TEST, TRAIN
 
 ASCII_WHITE_SPACE = " \t\n\v\f\r"
+PADDING_PATTERN = r"^\s++|(?<!\s)\s++\z"
 INTEGER_PATTERN = r"^ *+[+-]?+[0-9]++ *+\z"
 DECIMAL_PATTERN = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
@@ -63,7 +64,7 @@ def assigned(expressions: Mapping[str, str] | None = None, **more: str) -> dict[
 
 def trimmed(text: str) -> str:
     """Strips all ASCII white space; the built-in ``trim`` strips only spaces."""
-    return f"btrim({text}, {literal(ASCII_WHITE_SPACE)})"
+    return f"regexp_replace({text}, {literal(PADDING_PATTERN)}, '')"
 
 
 def canonical_regime(text: str, usual: Iterable[str] = ()) -> str:
