@@ -132,23 +132,22 @@ def with_running(
     result = segments.rows.withColumns(
         assigned({name: f"{call} OVER ({segments.window} {frames[name]})" for name, call in calls.items()})
     )
-    if segments.cut_groups is not None:
-        cut_rows = segments.rows
-        if group:
-            cut_rows = join_on(cut_rows, F.broadcast(segments.cut_groups.select(*group)), group, "left_semi")
-        across_segments = {
-            f"_carried_{name}": f"{function}({ident(name)}) OVER ({_window(group, [SEGMENT])} {frames[name]})"
-            for name, (function, _) in aggregates.items()
-        }
-        # One row per segment of a cut group, which makes at most two per cut.
-        carried = cut_rows.groupBy(*group, SEGMENT).agg(*named(calls)).select(*group, SEGMENT, *named(across_segments))
-        combined = {
-            name: (COMBINE[function] if name in before else "coalesce({0}, {1})").format(
-                ident(f"_carried_{name}"), ident(name)
-            )
-            for name, (function, _) in aggregates.items()
-        }
-        result = join_on(result, F.broadcast(carried), [*group, SEGMENT], "left").withColumns(assigned(combined))
+    if segments.cut_groups is None:
+        return result.select(*rows.columns, *aggregates)
+
+    cut_rows = segments.rows
+    if group:
+        cut_rows = join_on(cut_rows, F.broadcast(segments.cut_groups.select(*group)), group, "left_semi")
+    across_segments, combined = {}, {}
+    for name, (function, _) in aggregates.items():
+        carry = f"_carried_{name}"
+        across_segments[carry] = f"{function}({ident(name)}) OVER ({_window(group, [SEGMENT])} {frames[name]})"
+        # What is carried for the whole group already includes the row's own segment.
+        template = COMBINE[function] if name in before else "coalesce({0}, {1})"
+        combined[name] = template.format(ident(carry), ident(name))
+    # One row per segment of a cut group, which makes at most two per cut.
+    carried = cut_rows.groupBy(*group, SEGMENT).agg(*named(calls)).select(*group, SEGMENT, *named(across_segments))
+    result = join_on(result, F.broadcast(carried), [*group, SEGMENT], "left").withColumns(assigned(combined))
     return result.select(*rows.columns, *aggregates)
 
 
