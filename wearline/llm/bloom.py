@@ -16,9 +16,8 @@ MAX_FILTER_BYTES = 16 << 20
 MIN_CASCADE_BITS_PER_KEY = 1.5
 
 
-def _bit_positions(key: Column, hashes: int, seed: int, size: int) -> Column:
-    seeds = F.array(*(F.lit(number) for number in range(hashes)))
-    return F.transform(seeds, lambda number: F.pmod(F.xxhash64(F.lit(seed), number, key), F.lit(8 * size)).cast("int"))
+def _bit_position(key: Column, number: Column, seed: int, size: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), number, key), F.lit(8 * size)).cast("int")
 
 
 @dataclass(frozen=True)
@@ -34,7 +33,8 @@ class BloomFilter:
         """Encodes a one-column table of ``count`` keys. Beyond ``MAX_FILTER_BYTES``, it errs more instead of growing."""
         size = min(8 * math.ceil(max(count, 1) * bits_per_key / 64), MAX_FILTER_BYTES)
         hashes = max(1, round(math.log(2) * min(bits_per_key, 8 * size / max(count, 1))))
-        positions = keys.toDF("key").select(F.explode(_bit_positions(F.col("key"), hashes, seed, size)).alias("bit"))
+        probes = keys.toDF("key").selectExpr("key", f"explode(sequence(1, {hashes})) AS number")
+        positions = probes.select(_bit_position(F.col("key"), F.col("number"), seed, size).alias("bit"))
         words = positions.groupBy(F.expr("bit DIV 64 AS word")).agg(F.expr("bit_or(shiftleft(1L, bit % 64))"))
         bits = bytearray(size)
         for word, value in words.collect():
@@ -42,11 +42,12 @@ class BloomFilter:
         return cls(bytes(bits), hashes, seed)
 
     def might_contain(self, key: Column) -> Column:
-        def is_set(bit: Column) -> Column:
+        def is_set(number: Column) -> Column:
+            bit = _bit_position(key, number, self.seed, len(self.bits))
             byte = F.substring(F.lit(self.bits), F.shiftright(bit, 3) + 1, 1)
             return F.bit_get(F.ascii(F.decode(byte, "ISO-8859-1")), bit % 8) == 1
 
-        return F.forall(_bit_positions(key, self.hashes, self.seed, len(self.bits)), is_set)
+        return F.forall(F.expr(f"sequence(1, {self.hashes})"), is_set)
 
 
 @dataclass(frozen=True)
@@ -60,18 +61,23 @@ class Cascade:
     levels: tuple[BloomFilter, ...]
 
     @classmethod
-    def of(cls, members: DataFrame, universe: DataFrame, bits_per_key: float = 10) -> Cascade:
-        """Takes two one-column tables, in which keys may repeat. The universe is scanned once and never shuffled."""
-        inside, outside = materialize(members.toDF("key").distinct()), universe.toDF("key")
+    def of(cls, members: DataFrame, universe: DataFrame, universe_size: int, bits_per_key: float = 10) -> Cascade:
+        """Takes two one-column tables, in which keys may repeat. The universe is scanned once and never shuffled.
+
+        Level 0 is made just precise enough to let through no more of the at most ``universe_size`` keys than it holds.
+        The cascade therefore grows with the members, but only with the logarithm of the universe.
+        """
+        inside, outside, outside_size = materialize(members.toDF("key").distinct()), universe.toDF("key"), universe_size
         levels: list[BloomFilter] = []
         while count := inside.count():
             if count * MIN_CASCADE_BITS_PER_KEY > 8 * MAX_FILTER_BYTES:
                 raise ValueError(f"A level of {count} keys is too large for a cascade; split the list or the corpus.")
-            levels.append(BloomFilter.of(inside, count, max(bits_per_key, MIN_CASCADE_BITS_PER_KEY), seed=len(levels)))
+            precision = max(bits_per_key, MIN_CASCADE_BITS_PER_KEY, math.log2(1 + outside_size / count) / math.log(2))
+            levels.append(BloomFilter.of(inside, count, precision, seed=len(levels)))
             mistaken = outside.where(levels[-1].might_contain(F.col("key")))
             if len(levels) == 1:
                 mistaken = _without(mistaken, inside)
-            inside, outside = materialize(mistaken), inside
+            inside, outside, outside_size = materialize(mistaken), inside, count
         return cls(tuple(levels))
 
     def contains(self, key: Column) -> Column:

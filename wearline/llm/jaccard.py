@@ -19,13 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.functions.sql import ident
+from wearline.functions.sql import ident, named
 from wearline.llm.batches import annotate, list_column
 from wearline.llm.bloom import split_by_ids
 from wearline.llm.components import connected_components
 from wearline.llm.shingles import count_private_shingles, fingerprints, shingle_sets
 from wearline.llm.tables import stored
 from wearline.llm.voronoi import REGION_COLUMNS, MetricJoin, join_regions
+from wearline.plans.segments import first_rows
 
 SET_KEY = ["mark", "second_mark", "size"]
 # Private shingles are counted among this many times the share that a set may lose. That is enough to clear a set of
@@ -118,8 +119,12 @@ def _starting_regions(sets: DataFrame, may_lose: str) -> DataFrame:
 def drop_near_duplicates(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Keeps, with all their columns, the rows with the smallest key of each component, and those without a key."""
+    """Keeps, with all its columns, one row with the smallest key of each component, and every row without a key."""
     components = jaccard_join(docs, width, threshold, key, text).components()
-    copies = stored(components.where("doc_id != component_id").selectExpr("doc_id AS id"), "copies")
-    _, kept = split_by_ids(docs.selectExpr(f"BIGINT({ident(key)}) AS id", "struct(*) AS row"), copies)
+    keys = components.groupBy(*named(id="doc_id")).agg(*named(n_rows="count(*)", is_first="every(doc_id = component_id)"))
+    surplus = stored(keys.where("n_rows > 1 OR NOT is_first"), "copies")
+    rows = docs.selectExpr(f"BIGINT({ident(key)}) AS id", "struct(*) AS row")
+    _, kept = split_by_ids(rows, surplus)
+    if not (repeated := surplus.where("is_first")).isEmpty():
+        kept = kept.union(first_rows(split_by_ids(rows, repeated)[0], ["id"], "id"))
     return kept.select("row.*")

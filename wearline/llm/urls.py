@@ -31,12 +31,13 @@ def judge_urls(
 
     A URL that is null or has no ``://`` has an empty host and path. Length is no limit, repeated rows are each judged,
     and either table may be empty. Other columns are carried along, except that one named like a result is replaced.
-    ``pages`` is read twice and must give the same URLs both times.
+    ``pages`` is counted, then read twice, and must give the same URLs both times.
     """
     listed = rules.select("verdict", _lower_ascii(F.col("host")).alias("host"), F.expr("coalesce(path, '') AS path"))
     listed = listed.where(F.col("verdict").isin(ALLOW, BLOCK) & F.expr("host != '' AND NOT contains(host, '/')"))
     listed = listed.where("left(path, 1) IN ('', '/')").withColumn("key", F.concat("host", "path"))
-    labels, lengths = listed.selectExpr("max(size(split(host, '[.]')))", "collect_set(length(path))").first()
+    shapes = listed.selectExpr("count(*) AS rules", "max(size(split(host, '[.]')))", "collect_set(length(path))").first()
+    most_labels, path_lengths = shapes[1] or 1, sorted(shapes[2]) or [0]
 
     def part(group: int) -> Column:
         return F.coalesce(F.regexp_extract(ident(url), HOST_AND_PATH, group), F.lit(""))
@@ -44,9 +45,10 @@ def judge_urls(
     # The generator keeps the optimizer from parsing the URL again inside every lambda.
     parts = F.struct(_lower_ascii(part(1)).alias("host"), part(2).alias("path"))
     parsed = pages.select(F.struct("*").alias("row"), F.inline(F.array(parts)))
-    keys = _possible_rules(F.col("host"), F.col("path"), labels or 1, sorted(lengths) or [0])
-    is_rule = Cascade.of(listed.select("key"), parsed.select(F.explode(keys)), bits_per_key)
-    blocks = Cascade.of(listed.where(F.col("verdict") == BLOCK).select("key"), listed.select("key"), bits_per_key)
+    keys = _possible_rules(F.col("host"), F.col("path"), most_labels, path_lengths)
+    most_keys, blocking = pages.count() * most_labels * len(path_lengths), listed.where(F.col("verdict") == BLOCK)
+    is_rule = Cascade.of(listed.select("key"), parsed.select(F.explode(keys)), most_keys, bits_per_key)
+    blocks = Cascade.of(blocking.select("key"), listed.select("key"), shapes.rules, bits_per_key)
 
     def precedence(key: Column) -> Column:
         return F.struct(F.length(key), F.length(F.substring_index(key, "/", 1)), key.alias("rule"))
