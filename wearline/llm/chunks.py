@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable
+from itertools import batched
 from pathlib import Path
 from typing import TypeVar
 
@@ -17,6 +18,7 @@ VOCABULARY_FOLDER_VARIABLE = "TOKENIZER_DIR"
 # Together these bound a worker's memory of chunks to about 100 MB. Frequent words come early, so nothing is evicted.
 REMEMBERED_CHUNKS = 650_000
 LONGEST_REMEMBERED_BYTES = 32
+CHUNKS_PER_CALL = 50_000
 
 T = TypeVar("T")
 
@@ -72,8 +74,9 @@ class ChunkEncoder:
     def _encodings(self, chunks: list[bytes]) -> pa.Array:
         encodings = list(map(self._known.get, chunks))
         missing = [place for place, encoding in enumerate(encodings) if encoding is None]
-        for place, encoding in zip(missing, self._encode([chunks[place] for place in missing]), strict=True):
-            encodings[place] = encoding
+        for places in batched(missing, CHUNKS_PER_CALL):
+            for place, encoding in zip(places, self._encode([chunks[place] for place in places]), strict=True):
+                encodings[place] = encoding
         for place in missing[: REMEMBERED_CHUNKS - len(self._known)]:
             if len(chunks[place]) <= LONGEST_REMEMBERED_BYTES:
                 self._known[chunks[place]] = encodings[place]

@@ -14,14 +14,16 @@ from __future__ import annotations
 import math
 import struct
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wearline.llm.batches import cut_bytes, python_bytes, raw_bytes
+from wearline.llm.batches import cut_bytes, python_bytes, raw_bytes, run_starts
 from wearline.llm.chunks import ChunkEncoder
 
 SPACE_MARK = "▁"
@@ -30,6 +32,10 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BYTE_PAIR = 1, 2
 UNKNOWN_PENALTY, UNKNOWN_SURFACE = 10.0, " ⁇ "
 REMEMBERED_PAIRS = 300_000
+# A symbol beyond Unicode that ends each word of an input, and the output of an arc that spells a character in bytes.
+WORD_END, FALLBACK = 0x110000, -1
+# The code points from which UTF-8 takes two, three and four bytes.
+UTF8_STEPS = (0x80, 0x800, 0x10000)
 
 
 def _fields(*messages: bytes) -> defaultdict[int, list]:
@@ -106,6 +112,65 @@ class Normaliser:
         return bytes(result)
 
 
+@dataclass(frozen=True)
+class Lattice:
+    """Acyclic automata, one per word, that lie end to end. A node is the position before a symbol.
+
+    Attributes:
+        depths: per node, how many symbols of its word precede it.
+        sources, targets, pieces: per arc, the nodes that it joins and its output.
+    """
+
+    depths: np.ndarray
+    sources: np.ndarray
+    targets: np.ndarray
+    pieces: np.ndarray
+
+    def shortest_paths(self, weigh: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """The arcs on the lightest path through each word, in order. ``weigh`` prices pieces after other pieces.
+
+        Arcs only lead forward, so relaxing them depth by depth, for all words at once, settles every distance.
+        """
+        distances, arrivals = np.where(self.depths == 0, 0.0, np.inf), np.full(len(self.depths), -1)
+        last_pieces, order = np.full(len(self.depths), FALLBACK), np.argsort(self.depths[self.sources], kind="stable")
+        for start, stop in pairwise([*run_starts(self.depths[self.sources[order]]), len(order)]):
+            arcs = order[start:stop]
+            sources = self.sources[arcs]
+            through = distances[sources] + weigh(last_pieces[sources], self.pieces[arcs])
+            is_lighter = through < distances[self.targets[arcs]]
+            arcs, targets = arcs[is_lighter], self.targets[arcs[is_lighter]]
+            distances[targets], arrivals[targets], last_pieces[targets] = through[is_lighter], arcs, self.pieces[arcs]
+        on_path, nodes = np.zeros(len(self.depths), bool), np.flatnonzero(np.roll(self.depths, -1) == 0)
+        while len(nodes := nodes[arrivals[nodes] >= 0]):
+            on_path[nodes], nodes = True, self.sources[arrivals[nodes]]
+        return arrivals[on_path]
+
+
+class Lexicon:
+    """The closure of a tree of characters, which emits a piece on its way back to the start."""
+
+    def __init__(self, pieces: Mapping[str, int]) -> None:
+        # A state is the text read so far, and has the number of the one arc that leads to it.
+        states = sorted({name[:length] for name in pieces for length in range(len(name) + 1)})
+        numbers = {read: number for number, read in enumerate(states)}
+        self._arcs = pa.array([-1, *(numbers[read[:-1]] << 32 | ord(read[-1]) for read in states[1:])])
+        self._emitted = np.array([pieces.get(read, FALLBACK) for read in states])
+
+    def compose(self, symbols: np.ndarray) -> Lattice:
+        """All readings of words that each end in ``WORD_END``. A character that is no piece gets a fallback arc."""
+        nodes, ends = np.arange(len(symbols)), np.flatnonzero(symbols == WORD_END)
+        depths = nodes - np.repeat(np.append(0, ends[:-1] + 1), np.diff(ends, prepend=-1))
+        sources, states, arcs = nodes, np.zeros_like(nodes), []
+        while len(sources):
+            states = pc.index_in(states << 32 | symbols[sources + len(arcs)], self._arcs).fill_null(0).to_numpy()
+            sources, states = sources[states > 0], states[states > 0].astype(np.int64)
+            emits = self._emitted[states] != FALLBACK
+            arcs.append((sources[emits], sources[emits] + len(arcs) + 1, self._emitted[states[emits]]))
+        unread = np.delete(nodes, np.append(arcs[0][0], ends))
+        arcs.append((unread, unread + 1, np.full(len(unread), FALLBACK)))
+        return Lattice(depths.astype(np.min_scalar_type(depths.max())), *map(np.concatenate, zip(*arcs)))
+
+
 class PieceTransducer:
     """Encodes and decodes with a unigram or byte-pair model, given as the bytes of its file."""
 
@@ -122,68 +187,55 @@ class PieceTransducer:
             raise ValueError("Only unigram and byte-pair models of ordinary pieces within words are supported.")
 
         self.normaliser = Normaliser(_fields(*sections[3]))
+        self._lexicon = Lexicon({name: number for number, name in enumerate(names) if kinds[number] == NORMAL})
         self._pair_weight = lru_cache(REMEMBERED_PAIRS)(self._weigh_pair) if method == BYTE_PAIR else None
-        self._unknown = struct.pack("<i", kinds.index(UNKNOWN))
-        self._fallback_weight = UNKNOWN_PENALTY - min(self._scores.values()) if method == UNIGRAM else 1.0
-        self._fallback: dict[int, bytes] = {}
-        # A state maps characters to further states, and "" to the piece, weight and output of its way back to the start.
-        self._start: dict = {}
-        surfaces = []
-        for number, (name, score, kind) in enumerate(zip(names, scores, kinds)):
-            surface = {NORMAL: name, UNKNOWN: UNKNOWN_SURFACE}.get(kind, "").encode()
-            surfaces.append(bytes.fromhex(name[3:5]) if kind == BYTE else surface)
-            if kind == BYTE:
-                self._fallback[surfaces[-1][0]] = struct.pack("<i", number)
-            elif kind == NORMAL:
-                state = self._start
-                for character in name:
-                    state = state.setdefault(character, {})
-                state[""] = name, -score if method == UNIGRAM else 1.0, struct.pack("<i", number)
-        self._surfaces = pa.array(surfaces, pa.large_binary())
-        self._kinds = np.array(kinds)
-        self._encode = ChunkEncoder(_where_spaces_begin, self._shortest_paths)
-
-    def _weigh_pair(self, left: str, right: str) -> float:
+        # The last entry of both is that of the fallback.
+        self._names, self._weights = [*names, ""], -np.array([*scores, min(self._scores.values()) - UNKNOWN_PENALTY])
+        self._kinds, self._unknown = np.array(kinds), kinds.index(UNKNOWN)
+        self._byte_pieces = {int(name[3:5], 16): number for number, name in enumerate(names) if kinds[number] == BYTE}
+        self._surfaces = pa.array([
+            bytes.fromhex(name[3:5]) if kind == BYTE else {NORMAL: name, UNKNOWN: UNKNOWN_SURFACE}.get(kind, "").encode()
+            for name, kind in zip(names, kinds)
+        ])
+        self._encode = ChunkEncoder(_where_spaces_begin, self._encode_words)
+
+    def _weigh(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """A beginning of a word has one byte-pair encoding, so the acceptor's state at a node is just the last piece."""
+        if not self._pair_weight:
+            return self._weights[pieces]
+        pairs = pa.array(previous % len(self._names) << 32 | pieces % len(self._names)).dictionary_encode()
+        return np.fromiter(map(self._pair_weight, pairs.dictionary.to_numpy().tolist()), float)[pairs.indices.to_numpy()]
+
+    def _weigh_pair(self, pair: int) -> float:
         """Nothing if merging the characters of two pieces, best score and leftmost first, ends in those two."""
+        left, right = self._names[pair >> 32], self._names[pair & 0xFFFFFFFF]
         parts, score_of = list(left + right), self._scores.get
         while len(parts) > 1:
-            scores = [score_of(first + second, -math.inf) for first, second in zip(parts, parts[1:])]
+            scores = [score_of(first + second, -math.inf) for first, second in pairwise(parts)]
             if (best := max(scores)) == -math.inf:
                 break
             place = scores.index(best)
             parts[place] += parts.pop(place + 1)
-        return 0.0 if parts == ([left, right] if left else [right]) else math.inf
-
-    def _shortest_paths(self, chunks: list[bytes]) -> Iterable[bytes]:
-        return map(self.shortest_path, map(bytes.decode, chunks))
-
-    def shortest_path(self, word: str) -> bytes:
-        """The ids, as little-endian integers, on the lightest path through the lattice of a normalised word.
+        return 0.0 if parts == [name for name in (left, right) if name] else math.inf
 
-        Arcs only lead forward, so one pass settles the distances. A beginning of a word has one byte-pair encoding, so
-        the acceptor is in one state at each position: the last piece.
-        """
-        size, pair_weight = len(word), self._pair_weight
-        distances = [0.0] + [math.inf] * size
-        arrivals = [(0, "", b"")] * (size + 1)
-        for start in range(size):
-            distance, previous, state, stop = distances[start], arrivals[start][1], self._start.get(word[start]), start + 1
-            if (not state or "" not in state) and distance + self._fallback_weight < distances[stop]:
-                spelled = b"".join(self._fallback.get(byte, b"") for byte in word[start].encode())
-                distances[stop], arrivals[stop] = distance + self._fallback_weight, (start, "", spelled or self._unknown)
-            while state:
-                arc = state.get("")
-                if arc and distance + arc[1] < distances[stop] and not (pair_weight and pair_weight(previous, arc[0])):
-                    distances[stop], arrivals[stop] = distance + arc[1], (start, arc[0], arc[2])
-                state = stop < size and state.get(word[stop])
-                stop += 1
-        outputs = [b""]
-        while size:
-            size, _, output = arrivals[size]
+    def _encode_words(self, words: list[bytes]) -> Iterable[bytes]:
+        """The ids of normalised words, as little-endian integers."""
+        ends = np.cumsum(pc.utf8_length(pa.array(words, pa.string())).to_numpy())
+        symbols = np.insert(np.frombuffer(b"".join(words).decode().encode("utf-32-le"), "<u4"), ends, WORD_END)
+        lattice = self._lexicon.compose(symbols)
+        path = lattice.shortest_paths(self._weigh)
+        nodes, pieces = lattice.sources[path], lattice.pieces[path]
+        is_spelled = pieces == FALLBACK
+        if self._byte_pieces:
+            widths = np.where(is_spelled, 1 + np.searchsorted(UTF8_STEPS, symbols[nodes], "right"), 1)
+            spelling = [self._byte_pieces[byte] for byte in symbols[nodes[is_spelled]].tobytes().decode("utf-32-le").encode()]
+        else:
             # Without byte fallback, a run of unknown characters is one unknown piece.
-            if not output == outputs[-1] == self._unknown:
-                outputs.append(output)
-        return b"".join(reversed(outputs))
+            widths, spelling = np.where(is_spelled & np.isin(nodes - 1, nodes[is_spelled]), 0, 1), self._unknown
+        nodes, ids = np.repeat(nodes, widths), np.repeat(pieces, widths).astype("<i4")
+        ids[ids == FALLBACK] = spelling
+        bounds = np.append(0, np.searchsorted(nodes, ends + np.arange(len(ends))))
+        return python_bytes(cut_bytes(ids, bounds * ids.itemsize))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text; null for null."""
@@ -193,17 +245,21 @@ class PieceTransducer:
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids; null for null. An id that is null or not in the model reads as unknown."""
         numbers = ids.flatten().fill_null(-1).to_numpy()
-        numbers = np.where((0 <= numbers) & (numbers < len(self._kinds)), numbers, np.argmax(self._kinds == UNKNOWN))
+        numbers = np.where((0 <= numbers) & (numbers < len(self._kinds)), numbers, self._unknown)
         ends = np.append(0, np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy()))
         data, bounds = raw_bytes(self._surfaces.take(numbers))
-        # Only an ordinary piece can hold the space that the normaliser put first.
-        visible = np.append(np.flatnonzero(self._kinds[numbers] != CONTROL), len(numbers))
-        opens_with_piece = np.append(self._kinds[numbers], CONTROL)[visible[np.searchsorted(visible, ends[:-1])]] == NORMAL
-        texts = []
-        for text, has_piece in zip(python_bytes(cut_bytes(data, bounds[ends])), opens_with_piece):
-            if has_piece and self.normaliser.squeezes:
-                text = text.lstrip(b" ")
-            elif has_piece and self.normaliser.adds_space:
-                text = text.removeprefix(b" ")
-            texts.append(text.decode(errors="replace"))
+        texts = [
+            text[self._added_spaces(numbers[start:stop]) :].decode(errors="replace")
+            for text, (start, stop) in zip(python_bytes(cut_bytes(data, bounds[ends])), pairwise(ends))
+        ]
         return pc.if_else(ids.is_null(), None, pa.array(texts, pa.string()))
+
+    def _added_spaces(self, numbers: np.ndarray) -> int:
+        """How many spaces at the start of a decoded text are the normaliser's. Only ordinary pieces can hold them."""
+        normaliser, spaces = self.normaliser, 0
+        for number in (number for number in numbers if self._kinds[number] != CONTROL):
+            name = self._names[number] if self._kinds[number] == NORMAL else ""
+            spaces += name.startswith(" ") and (normaliser.adds_space or normaliser.squeezes)
+            if name != " " or not normaliser.squeezes:
+                break
+        return spaces
