@@ -27,6 +27,8 @@ from wearline.llm.tables import stored
 PUNCTUATION = string.punctuation + "¡¿«»“”‘’…"
 # A cue is a word, or the beginning of one, so that inflected forms share what is learned. Stems end in a dash.
 STEM_LENGTHS = (4, 5, 6)
+# A longer text counts as its average stretch of this size. Otherwise chance cues would add up until it seemed toxic.
+FULL_WEIGHT_BYTES = 8000
 TRAINING_STEPS, LEARNING_RATE, SPARSITY = 400, 0.1, 2e-5
 
 
@@ -51,9 +53,10 @@ def _inputs(texts: pa.Array, cues: pa.Array) -> tuple[np.ndarray, np.ndarray, np
     """A sparse matrix, by row: damped cue counts, then the text's length and a constant, which speak against toxicity."""
     _, rows, columns, counts = cue_counts(texts, cues)
     each, lengths = np.arange(len(texts)), pc.binary_length(texts).fill_null(0).to_numpy()
+    stretches = np.maximum(lengths / FULL_WEIGHT_BYTES, 1)
+    values = np.concatenate([np.log2(1 + counts / stretches[rows]), -np.log1p(lengths / stretches / 1000), -np.ones(len(texts))])
     rows = np.concatenate([rows, each, each])
     columns = np.concatenate([columns, np.full(len(texts), len(cues)), np.full(len(texts), len(cues) + 1)])
-    values = np.concatenate([np.log2(1 + counts), -np.log1p(lengths / 1000), -np.ones(len(texts))])
     order = np.argsort(rows, kind="stable")
     return rows[order], columns[order].astype(np.int32), values[order].astype(np.float32)
 
@@ -163,9 +166,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Adds ``score``, from 0 to 1, and ``predicted``: 1 from a score of 0.5, else 0.
 
-    A null text scores like an empty one, which has no cues. Every text is read whole, however long, and equal texts get
-    equal scores. The columns in ``keep``, by default all, are carried along, except that one named like a result is
-    replaced.
+    A null text scores like an empty one, which has no cues. Every text is read whole, a very long one is judged by
+    how dense its cues are, and equal texts get equal scores. The columns in ``keep``, by default all, are carried
+    along, except that one named like a result is replaced.
     """
     cues = pa.array(model.cues, pa.string())
 
