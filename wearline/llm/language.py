@@ -33,7 +33,7 @@ ONLY_LETTERS = bytes(byte if byte > 127 or chr(byte) in string.ascii_letters els
 # Up to this many languages, the code has a bit for every way of dividing them in two.
 EXHAUSTIVE_LANGUAGES = 6
 RANDOM_CODE_TRIALS = 50
-TRAINING_STEPS, BATCH_ROWS, LEARNING_RATE, MOMENTUM = 1500, 64, 8.0, 0.9
+TRAINING_STEPS, BATCH_ROWS, LEARNING_RATE, MOMENTUM = 600, 32, 8.0, 0.9
 # Turns differences of mean loss into log-odds.
 SHARPNESS = 4.0
 
