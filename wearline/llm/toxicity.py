@@ -21,14 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.sql import ident
-from wearline.llm.batches import Words, annotate, list_column, run_starts, slices, whole
+from wearline.llm.batches import Words, annotate, cut_bytes, list_column, raw_bytes, run_starts, slices, whole
 from wearline.llm.tables import stored
 
 PUNCTUATION = string.punctuation + "¡¿«»“”‘’…"
 # A cue is a word, or the beginning of one, so that inflected forms share what is learned. Stems end in a dash.
 STEM_LENGTHS = (4, 5, 6)
-# A longer text counts as its average stretch of this size. Otherwise chance cues would add up until it seemed toxic.
-FULL_WEIGHT_BYTES = 8000
+# A longer text is learned from as its average stretch of this size, and scored by its worst. Taken as one, its chance
+# cues would add up until it seemed toxic.
+STRETCH_BYTES = 8000
 TRAINING_STEPS, LEARNING_RATE, SPARSITY = 400, 0.1, 2e-5
 
 
@@ -53,7 +54,7 @@ def _inputs(texts: pa.Array, cues: pa.Array) -> tuple[np.ndarray, np.ndarray, np
     """A sparse matrix, by row: damped cue counts, then the text's length and a constant, which speak against toxicity."""
     _, rows, columns, counts = cue_counts(texts, cues)
     each, lengths = np.arange(len(texts)), pc.binary_length(texts).fill_null(0).to_numpy()
-    stretches = np.maximum(lengths / FULL_WEIGHT_BYTES, 1)
+    stretches = np.maximum(lengths / STRETCH_BYTES, 1)
     values = np.concatenate([np.log2(1 + counts / stretches[rows]), -np.log1p(lengths / stretches / 1000), -np.ones(len(texts))])
     rows = np.concatenate([rows, each, each])
     columns = np.concatenate([columns, np.full(len(texts), len(cues)), np.full(len(texts), len(cues) + 1)])
@@ -61,6 +62,17 @@ def _inputs(texts: pa.Array, cues: pa.Array) -> tuple[np.ndarray, np.ndarray, np
     return rows[order], columns[order].astype(np.int32), values[order].astype(np.float32)
 
 
+def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cuts texts at spaces into even stretches of up to about ``STRETCH_BYTES``, and tells which is each text's first."""
+    data, bounds = raw_bytes(texts)
+    counts = np.diff(bounds) // STRETCH_BYTES + 1
+    firsts, owners = np.cumsum(counts) - counts, np.repeat(np.arange(len(texts)), counts)
+    offsets = np.diff(bounds)[owners] * (np.arange(len(owners)) - firsts[owners]) // counts[owners]
+    spaces = np.append(np.flatnonzero(data <= 0x20), len(data))
+    cuts = np.minimum(spaces[np.searchsorted(spaces, bounds[owners] + offsets)], bounds[owners + 1])
+    return cut_bytes(data, np.append(np.where(offsets, cuts, bounds[owners]), len(data))).cast(pa.string()), firsts
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
@@ -166,15 +178,16 @@ def score_toxicity(
 ) -> DataFrame:
     """Adds ``score``, from 0 to 1, and ``predicted``: 1 from a score of 0.5, else 0.
 
-    A null text scores like an empty one, which has no cues. Every text is read whole, a very long one is judged by
-    how dense its cues are, and equal texts get equal scores. The columns in ``keep``, by default all, are carried
-    along, except that one named like a result is replaced.
+    A null text scores like an empty one, which has no cues. Every text is read whole, a long one gets the score of
+    its worst stretch, and equal texts get equal scores. The columns in ``keep``, by default all, are carried along,
+    except that one named like a result is replaced.
     """
     cues = pa.array(model.cues, pa.string())
 
     def score(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        rows, columns, values = _inputs(texts, cues)
-        scores = _sigmoid(np.bincount(rows, values * model.weights[columns]))
+        stretches, firsts = _stretches(texts)
+        rows, columns, values = _inputs(stretches, cues)
+        scores = _sigmoid(np.maximum.reduceat(np.bincount(rows, values * model.weights[columns]), firsts))
         return scores, (scores >= 0.5).astype(np.int32)
 
     return annotate(docs, text, "score double, predicted int", score, keep)
