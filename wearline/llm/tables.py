@@ -46,3 +46,16 @@ def sampling_rate(size: int, total: int) -> float:
 def bounded_sample(rows: DataFrame, key: str, size: int, total: int) -> DataFrame:
     """At most ``size`` of the ``total`` rows, chosen by the hash of ``key``. Hardly more than those leave the scan."""
     return rows.where(lot(key) < sampling_rate(size, total)).orderBy(lot(key), key).limit(size)
+
+
+def commonest(counts: DataFrame, size: int) -> dict:
+    """Of a stored table of keys and positive counts, the ``size`` largest in that order, ties by key.
+
+    A plain top-k would have every task send that many rows. A histogram of the counts rules out nearly all first.
+    """
+    graded = counts.toDF("key", "amount").withColumn("grade", F.expr("floor(8 * log2(amount))"))
+    lowest = above = 0
+    for lowest, keys in sorted(graded.groupBy("grade").count().collect(), reverse=True):
+        if (above := above + keys) >= size:
+            break
+    return dict(graded.where(F.col("grade") >= lowest).drop("grade").orderBy(F.desc("amount"), "key").take(size))

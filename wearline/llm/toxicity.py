@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wearline.functions.sql import ident
 from wearline.llm.batches import Words, annotate, cut_bytes, list_column, raw_bytes, run_starts, slices, whole
-from wearline.llm.tables import stored
+from wearline.llm.tables import commonest, stored
 
 PUNCTUATION = string.punctuation + "¡¿«»“”‘’…"
 # A cue is a word, or the beginning of one, so that inflected forms share what is learned. Stems end in a dash.
@@ -55,7 +55,8 @@ def _inputs(texts: pa.Array, cues: pa.Array) -> tuple[np.ndarray, np.ndarray, np
     _, rows, columns, counts = cue_counts(texts, cues)
     each, lengths = np.arange(len(texts)), pc.binary_length(texts).fill_null(0).to_numpy()
     stretches = np.maximum(lengths / STRETCH_BYTES, 1)
-    values = np.concatenate([np.log2(1 + counts / stretches[rows]), -np.log1p(lengths / stretches / 1000), -np.ones(len(texts))])
+    damped, penalties = np.log2(1 + counts / stretches[rows]), -np.log1p(lengths / stretches / 1000)
+    values = np.concatenate([damped, penalties, -np.ones(len(texts))])
     rows = np.concatenate([rows, each, each])
     columns = np.concatenate([columns, np.full(len(texts), len(cues)), np.full(len(texts), len(cues) + 1)])
     order = np.argsort(rows, kind="stable")
@@ -63,7 +64,7 @@ def _inputs(texts: pa.Array, cues: pa.Array) -> tuple[np.ndarray, np.ndarray, np
 
 
 def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cuts texts at spaces into even stretches of up to about ``STRETCH_BYTES``, and tells which is each text's first."""
+    """Cuts texts at spaces into even stretches of up to about ``STRETCH_BYTES``; also gives each text's first."""
     data, bounds = raw_bytes(texts)
     counts = np.diff(bounds) // STRETCH_BYTES + 1
     firsts, owners = np.cumsum(counts) - counts, np.repeat(np.arange(len(texts)), counts)
@@ -126,7 +127,7 @@ def fit_toxicity(
     if not (n_positive and n_unlabelled):
         return ToxicityModel((), np.array([0, math.log((1 - prior + 1e-9) / (prior + 1e-9))]))
 
-    in_positives = dict(_texts_per_cue(positives).orderBy(F.desc("texts"), "cue").limit(candidate_cues).collect())
+    in_positives = commonest(stored(_texts_per_cue(positives), "cues"), candidate_cues)
     in_unlabelled = dict(_texts_per_cue(unlabelled, pa.array(list(in_positives), pa.string())).collect())
 
     def sure_lift(cue: str) -> float:
