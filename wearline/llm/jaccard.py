@@ -4,7 +4,8 @@ Every link is found by the Voronoi join of ``voronoi.py``. Pivots cannot tell un
 all at a distance of nearly 1 from everything, so two exact arguments first lay out the regions that it starts from:
 
 * A set that has more shingles of its own than the threshold lets it lose has no partner, and is a region to itself.
-* Two partners must share one of the rarest few shingles of each. Sets not connected in that way start apart.
+* Two partners must share one of the rarest few shingles of each, which puts them in a common circle. Sets that no
+  chain of circles connects start apart.
 
 Shingles are compared as 64-bit hashes, and equal sets are joined once, through the one with the smallest key.
 """
@@ -41,19 +42,23 @@ class JaccardJoin:
     Attributes:
         members: per document, ``doc_id``, ``n_shingles`` and the ``representative`` of those with the same set.
         regions: the sets of the representatives that may have a partner, in the regions that the join starts from.
+        circles: each ``circle`` that the set with an ``id`` is in.
     """
 
     members: DataFrame
     regions: DataFrame
+    circles: DataFrame
     settings: MetricJoin
 
     def links(self) -> DataFrame:
         """All linked pairs of representatives: ``doc_id``, the smaller ``other_id``, and their ``similarity``."""
-        return join_regions(self.regions, self.settings, True).distinct().toDF("doc_id", "other_id", "similarity")
+        links = join_regions(self.regions, self.settings, every_link=True, circles=self.circles)
+        return links.distinct().toDF("doc_id", "other_id", "similarity")
 
     def components(self) -> DataFrame:
         """``members`` with ``component_id``: the smallest key that each document reaches by links, its own included."""
-        reached = connected_components(join_regions(self.regions, self.settings, False).select("id", "other"))
+        links = join_regions(self.regions, self.settings, every_link=False, circles=self.circles)
+        reached = connected_components(links.select("id", "other"))
         labelled = self.members.join(reached.toDF("representative", "component"), "representative", "left")
         component = "coalesce(component, representative) AS component_id"
         return labelled.selectExpr("doc_id", "n_shingles", component, "representative")
@@ -94,26 +99,28 @@ def jaccard_join(
     sociable = classes.join(private, "mark", "left").where(f"coalesce(private, 0) <= {may_lose}")
     candidates, _ = split_by_ids(source, stored(sociable.selectExpr("first AS id"), "candidates"))
     sets = stored(annotate(candidates, "text", "size long, items array<long>", spell_out, ["id"]), "sets")
-    return JaccardJoin(members, _starting_regions(sets, may_lose), settings)
+    return JaccardJoin(members, *_starting_regions(sets, may_lose), settings)
 
 
-def _starting_regions(sets: DataFrame, may_lose: str) -> DataFrame:
-    """Puts sets in one region if they are connected through the prefixes of their shingles, rarest first.
+def _starting_regions(sets: DataFrame, may_lose: str) -> tuple[DataFrame, DataFrame]:
+    """The regions of the sets that are connected through the prefixes of their shingles, rarest first, and their circles.
 
-    The rarest shingle that two partners share is preceded, in either of them, only by shingles that the other lacks.
+    The rarest shingle that two partners share is preceded, in either of them, only by shingles that the other lacks. A
+    circle is named after the first set that has a shingle in its prefix, so near copies share a few circles, not many.
     """
     postings = sets.selectExpr("id", "size", "explode(items) AS item")
     # Both lookups are stored, which lets adaptive execution split the frequent keys of their joins.
     frequencies = stored(postings.groupBy("item").count().where("count > 1"), "frequencies")
-    ranked = postings.join(frequencies, "item").groupBy("id", "size").agg(
-        F.expr("sort_array(collect_list(struct(count, item))).item AS shared")
-    )
+    ranked = postings.join(frequencies, "item").groupBy("id", "size").agg(*named(
+        shared="sort_array(collect_list(struct(count, item))).item", oddity="1 - sum(1 - 1 / count) / size"
+    ))
     prefix = f"slice(shared, 1, INT(greatest({may_lose} + 1 - (size - size(shared)), 0)))"
-    prefixes = stored(ranked.selectExpr("id", f"explode({prefix}) AS item"), "prefixes")
-    hubs = stored(prefixes.groupBy("item").agg(F.min("id").alias("hub")), "hubs")
-    others = connected_components(prefixes.join(hubs, "item").select("id", "hub")).toDF("id", "region")
-    regions = others.union(others.select("region").distinct().select("region", "region"))
-    return stored(sets.join(regions, "id").select(*REGION_COLUMNS), "regions")
+    prefixes = stored(ranked.selectExpr("id", "oddity", f"{prefix} AS prefix").where("size(prefix) > 0"), "prefixes")
+    entries = prefixes.selectExpr("id", "explode(prefix) AS item")
+    hubs = stored(entries.groupBy("item").agg(F.min("id").alias("circle")), "hubs")
+    circles = entries.join(hubs, "item").select("id", "circle")
+    placed = prefixes.join(connected_components(circles), "id", "left").withColumn("region", F.coalesce("component", "id"))
+    return stored(sets.join(placed, "id").select(*REGION_COLUMNS), "regions"), circles.distinct()
 
 
 def drop_near_duplicates(

@@ -34,7 +34,10 @@ ROUNDING = 1e-9
 BLOCK_SETS, BLOCK_ITEMS = 256, 8192
 # What a set weighs in a task, counted in items.
 LOAD = "(size + 16L)"
-REGION_COLUMNS = ("region", "id", "size", "items")
+# A region that pivots cannot divide is cut into tiles only if its unconnected sets fill no more blocks than this.
+MOST_TILED_BLOCKS = 4
+# The lower its ``oddity``, the more typical a set is of those that it shares items with.
+REGION_COLUMNS = ("region", "id", "size", "oddity", "items")
 
 
 def overlaps(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -129,26 +132,29 @@ class MetricJoin:
         return sets.append_column("cells", list_column(cells, run_starts(owners))).append_column("anchor", anchors)
 
 
-def join_regions(regions: DataFrame, join: MetricJoin, every_link: bool) -> DataFrame:
+def join_regions(regions: DataFrame, join: MetricJoin, every_link: bool, circles: DataFrame | None = None) -> DataFrame:
     """Joins the sets of each region (``REGION_COLUMNS``), and returns ``id``, a smaller ``other`` and ``similarity``.
 
     With ``every_link`` these are all links, some more than once. Without, they are few pairs that connect the same sets
     as the links do, with no similarity; a crowd of near copies then costs in proportion to its size, not its square.
+
+    ``circles`` pairs each ``id`` with every ``circle`` that it is in, such that any two partners share one. A large
+    region that pivots cannot divide falls apart into its circles, which are joined as regions in turn.
     """
     def join_in_task(region: pa.Table) -> pa.Table:
         region = region.sort_by("id")
         ids, nothing = region["id"].to_numpy(), np.empty(0, np.int64)
-        found = [(nothing, nothing, np.empty(0))]
+        links = [(nothing, nothing, np.empty(0))]
         for smaller, larger, similarity in join.pairs(list_rows(region["items"])):
             if every_link:
-                found.append((larger, smaller, similarity))
+                links.append((larger, smaller, similarity))
             elif len(similarity):
-                stars = spanning_stars(np.append(found[0][0], larger), np.append(found[0][1], smaller))
-                found[0] = (*stars, np.full(len(stars[0]), np.nan))
-        larger, smaller, similarity = map(np.concatenate, zip(*found))
+                stars = spanning_stars(np.append(links[0][0], larger), np.append(links[0][1], smaller))
+                links[0] = (*stars, np.full(len(stars[0]), np.nan))
+        larger, smaller, similarity = map(np.concatenate, zip(*links))
         return pa.table({"id": ids[larger], "other": ids[smaller], "similarity": pa.array(similarity, from_pandas=True)})
 
-    ready, shortcuts = [], []
+    ready, found, tangled = [], [], []
     for level in count():
         loads = regions.groupBy("region").agg(F.expr(f"sum({LOAD}) AS load"))
         oversized = stored(loads.where(F.col("load") > join.task_items), "oversized")
@@ -159,17 +165,27 @@ def join_regions(regions: DataFrame, join: MetricJoin, every_link: bool) -> Data
         placed = _place(regions.join(oversized, "region"), join, level)
         if every_link:
             placed = placed.withColumn("anchor", F.lit(None).cast("long"))
-        shortcuts.append(placed.where("id != anchor").selectExpr("greatest(id, anchor)", "least(id, anchor)", "NULL"))
-        regions, tiles = _descend(placed, join)
-        ready.append(tiles)
+        found.append(placed.where("id != anchor").selectExpr("greatest(id, anchor)", "least(id, anchor)", "NULL"))
+        regions, undivided = _descend(placed, join)
+        if circles is not None and not (large := undivided.where(F.col("loose") > MOST_TILED_BLOCKS)).isEmpty():
+            tangled.append(placed.join(large, "region", "left_semi").join(circles, "id"))
+            undivided = undivided.where(F.col("loose") <= MOST_TILED_BLOCKS)
+        ready.append(_tiles(placed, undivided))
+    if tangled:
+        parts = reduce(DataFrame.union, tangled).withColumn("region", F.xxhash64("region", "circle"))
+        found.append(join_regions(stored(parts.select(*REGION_COLUMNS), "circles"), join, every_link))
     grouped = reduce(DataFrame.unionByName, ready).groupBy("region")
-    return reduce(DataFrame.union, shortcuts, grouped.applyInArrow(join_in_task, "id long, other long, similarity double"))
+    return reduce(DataFrame.union, found, grouped.applyInArrow(join_in_task, "id long, other long, similarity double"))
 
 
 def _place(regions: DataFrame, join: MetricJoin, level: int) -> DataFrame:
-    """Measures the sets of oversized regions against their region's pivots, in parts that each fit a task."""
+    """Measures the sets of oversized regions against their region's pivots, in parts that each fit a task.
+
+    Each pivot is the most typical set of a random lot. In a crowd of near copies that is the one most are linked to.
+    """
     parts = f"ceil(load / {join.task_items})"
-    pivots = first_rows(regions, ["region"], f"xxhash64(id, {level}), id", join.pivots)
+    lots = regions.withColumn("lot", F.expr(f"pmod(xxhash64(id, {level}), {join.pivots})"))
+    pivots = first_rows(lots, ["region", "lot"], "oddity, id")
     pivots = pivots.selectExpr("region AS of_region", f"explode(sequence(0, {parts} - 1)) AS of_part", "id", "items")
     dealt = regions.withColumn("part", F.expr(f"pmod(xxhash64(id), {parts})"))
     both = dealt.groupBy("region", "part").cogroup(pivots.toDF(*pivots.columns).groupBy("of_region", "of_part"))
@@ -178,9 +194,9 @@ def _place(regions: DataFrame, join: MetricJoin, level: int) -> DataFrame:
 
 
 def _descend(placed: DataFrame, join: MetricJoin) -> tuple[DataFrame, DataFrame]:
-    """Returns the cells of the regions that were worth dividing, and the other regions as tiles that fit a task.
+    """The cells of the regions that were worth dividing, and the other regions with their numbers of blocks.
 
-    A tile is two blocks of a region. Sets with an anchor are connected already, so two blocks of those make no tile.
+    A block fills half a task, with either ``loose`` sets or ``anchored`` ones.
     """
     copies = placed.withColumn("cell", F.explode("cells"))
     shares = copies.groupBy("region", "cell").agg(F.expr(f"sum({LOAD}) / first(load) AS share"))
@@ -190,12 +206,16 @@ def _descend(placed: DataFrame, join: MetricJoin) -> tuple[DataFrame, DataFrame]
         for name, test in (("loose", "IS NULL"), ("anchored", "IS NOT NULL"))
     }))
     stuck = stored(blocks.join(stuck, "region", "left_semi"), "undivided")
-
     cells = copies.join(stuck, "region", "left_anti").withColumn("region", F.xxhash64("region", "cell"))
+    return cells.select(*REGION_COLUMNS), stuck
+
+
+def _tiles(placed: DataFrame, undivided: DataFrame) -> DataFrame:
+    """Regions of two blocks each. Sets with an anchor are connected already, so two blocks of those make none."""
     block = F.expr("IF(anchor IS NULL, pmod(xxhash64(id), loose), loose + pmod(xxhash64(id), anchored))")
-    tiles = (
-        placed.join(stuck.where("loose > 0"), "region")
+    return (
+        placed.join(undivided.where("loose > 0"), "region")
         .withColumn("other", F.expr("explode(sequence(0L, loose + IF(anchor IS NULL, anchored, 0) - 1))"))
         .withColumn("region", F.xxhash64("region", F.least(block, "other"), F.greatest(block, "other")))
+        .select(*REGION_COLUMNS)
     )
-    return cells.select(*REGION_COLUMNS), tiles.select(*REGION_COLUMNS)
