@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: clean, identify the language, drop near copies, pack.
 
 Each stage takes ``(spark, docs, sf_dir)``. All but the last return the documents that they keep, with the columns that
-they were given.
+they were given, whatever their names. Every stage reads texts of any length whole, keeps a row without a key like any
+other, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -17,27 +18,41 @@ from wearline.llm.tables import read_corpus_table, stored
 
 
 def keep_clean_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Removes the lines that break a quality rule, and the documents that the rules reject."""
+    """Removes the lines that break a quality rule, and the documents that the rules reject.
+
+    Null and empty texts are rejected. Repeated rows are each judged.
+    """
     kept = quality.clean_lines(docs.select(F.struct("*").alias("document"), "text")).where("kept")
     cleaned = {"text": "clean_text AS text", "n_chars": "BIGINT(length(clean_text)) AS n_chars"}
     return kept.selectExpr(*(cleaned.get(name, f"document.{ident(name)}") for name in docs.columns))
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Removes the documents whose language is undetermined or ambiguous, and gives one to those that had none."""
+    """Removes the documents whose language is undetermined or ambiguous, and gives one to those that had none.
+
+    The languages are learned from the documents that name theirs. Null and empty texts are undetermined, as are all
+    texts if none names a language, and a tie is ambiguous. Repeated rows are each judged.
+    """
     model = language.fit_language_codes(docs)
     judged = language.identify_languages(docs.select(F.struct("*").alias("document"), "text"), model, keep=["document"])
     filled = {"lang": "coalesce(document.lang, lang_pred) AS lang"}
-    return judged.where("NOT ambiguous").selectExpr(*(filled.get(name, f"document.{ident(name)}") for name in docs.columns))
+    columns = (filled.get(name, f"document.{ident(name)}") for name in docs.columns)
+    return judged.where("NOT ambiguous").selectExpr(*columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the first of the documents that are connected by sharing four fifths of their five-word shingles."""
+    """Keeps the first of the documents that are connected by sharing four fifths of their five-word shingles.
+
+    Null and empty texts are connected to nothing and stay. Of a repeated row, one stays.
+    """
     return jaccard.drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids, its place in a sequence, and that sequence's step and device."""
+    """One row per piece of a document: its token ids, its place in a sequence, and that sequence's step and device.
+
+    A null or empty text is the end-of-document id alone. A repeated row is packed again.
+    """
     packed = packing.pack_documents(docs, vocabulary_file(BYTE_PAIR_FILE), END_OF_DOCUMENT)
     placed = packed.pieces.join(packed.steps.select("sequence_id", "step", "device"), "sequence_id")
     return placed.select(*packed.pieces.columns, F.crc32("ids").alias("ids_crc32"), "step", "device")

@@ -78,6 +78,6 @@ def odd_texts() -> list[str | None]:
     """No text, blank ones, unusual characters and white space, a very long word and a very long text."""
     return [
         None, "", " ", "\n\t \r\n", "a", "two words", "12 34 !?", "  lead and trail  ", "x\x00y \x0b\x0c z\x1f",
-        "Ünïcödé İSTANBUL 点検 😀 e\u0301", "no\u00a0break\u2003wide\u3000 space\u0085 next\u2028 line", "it's  we'll\n\n\nthey",
-        "<|endoftext|> <s> </s> <unk> <0x41>", "k" * 20_000, Writer(99).text(6000),
+        "Ünïcödé İSTANBUL 点検 😀 e\u0301", "no\u00a0break\u2003wide\u3000 space\u0085 next\u2028 line",
+        "it's  we'll\n\n\nthey", "<|endoftext|> <s> </s> <unk> <0x41>", "k" * 20_000, Writer(99).text(6000),
     ]

@@ -44,7 +44,8 @@ def test_the_fit_does_not_depend_on_the_order_of_rows(strained, training_rows, m
 
 def test_a_blend_of_two_languages_is_ambiguous_where_the_lead_changes(spark, model):
     first, second = Writer(3, "ka").words(400), Writer(3, "zg").words(400)
-    rows = by_key(identify_languages(numbered(spark, (" ".join(first[cut:] + second[:cut]) for cut in range(401))), model))
+    blends = (" ".join(first[cut:] + second[:cut]) for cut in range(401))
+    rows = by_key(identify_languages(numbered(spark, blends), model))
     doubtful = [cut for cut, row in rows.items() if row.ambiguous]
     assert (rows[0].lang_pred, rows[400].lang_pred) == ("ka", "zg")
     assert doubtful and 80 < min(doubtful) and max(doubtful) < 320
@@ -56,7 +57,10 @@ def test_odd_texts_get_defined_results(strained, model):
     rows = by_key(identify_languages(with_clashing_columns(numbered(strained, texts)), model))
     for number, text in enumerate(texts):
         row, has_letter = rows[number], any(character.isalpha() for character in text or "")
-        assert row.lang_pred in SYLLABLES if has_letter else (row.lang_pred, row.score, row.ambiguous) == ("und", 0, True)
+        if has_letter:
+            assert row.lang_pred in SYLLABLES
+        else:
+            assert (row.lang_pred, row.score, row.ambiguous) == ("und", 0, True)
         assert 0 <= row.score <= 1 and row.score == pytest.approx(rows[texts.index(text)].score) and row.rank == "extra"
     assert rows[len(texts) - 1].lang_pred == "zg"
 

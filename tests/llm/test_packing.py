@@ -116,4 +116,5 @@ def test_unsuitable_tiers_and_tokenizers_are_refused(spark):
 @given(st.lists(st.text(" \n\t\r\x1c\u00a0\u0085\u1680\u2003\u205f\u3000abs'1.é点") | st.text(), min_size=1, max_size=4))
 def test_encoding_word_by_word_changes_no_id(encoder, tokenize, texts):
     data, bounds = encoder(pa.array(texts))
-    assert [data[start:stop].view("<u4").tolist() for start, stop in zip(bounds, bounds[1:])] == list(map(tokenize, texts))
+    encodings = [data[start:stop].view("<u4").tolist() for start, stop in zip(bounds, bounds[1:])]
+    assert encodings == list(map(tokenize, texts))

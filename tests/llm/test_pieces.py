@@ -32,14 +32,18 @@ def field(number, value):
 
     if isinstance(value, float):
         return varint(number << 3 | 5) + struct.pack("<f", value)
-    return varint(number << 3) + varint(value) if isinstance(value, int) else varint(number << 3 | 2) + varint(len(value)) + value
+    if isinstance(value, int):
+        return varint(number << 3) + varint(value)
+    return varint(number << 3 | 2) + varint(len(value)) + value
 
 
 def unigram_model(byte_fallback):
     """The vocabulary as a model file. Without byte fallback it has the library's standard normaliser."""
     pieces = [("<unk>", 0.0, UNKNOWN), ("<s>", 0.0, CONTROL), *((*entry, NORMAL) for entry in UNIGRAM_SCORES.items())]
     pieces += [(f"<0x{byte:02X}>", 0.0, BYTE) for byte in range(256 * byte_fallback)]
-    entries = b"".join(field(1, field(1, name.encode()) + field(2, score) + field(3, kind)) for name, score, kind in pieces)
+    entries = b"".join(
+        field(1, field(1, name.encode()) + field(2, score) + field(3, kind)) for name, score, kind in pieces
+    )
     normaliser = SentencePieceNormalizer(
         rule_name="identity" if byte_fallback else "nmt_nfkc",
         add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=not byte_fallback,
@@ -49,8 +53,8 @@ def unigram_model(byte_fallback):
 
 @pytest.fixture(scope="module", params=["byte_pair", "unigram", "normalising"])
 def twins(request):
-    is_given = request.param == "byte_pair"
-    model = Path(vocabulary_file(PIECE_MODEL_FILE)).read_bytes() if is_given else unigram_model(request.param == "unigram")
+    given = Path(vocabulary_file(PIECE_MODEL_FILE)).read_bytes()
+    model = given if request.param == "byte_pair" else unigram_model(byte_fallback=request.param == "unigram")
     return PieceTransducer(model), SentencePieceProcessor(model_proto=model)
 
 
@@ -83,7 +87,9 @@ def test_a_text_that_holds_the_space_mark_is_flagged(spark):
 def test_odd_ids_decode_to_something_defined(spark):
     model_file = vocabulary_file(PIECE_MODEL_FILE)
     library = SentencePieceProcessor(model_file=model_file)
-    cases = {"word": [1, *library.encode("word"), 2], "": [], " ⁇  ⁇  ⁇ ": [None, -1, 10**6], "\ufffd": [library["<0xFF>"]]}
+    cases = {
+        "word": [1, *library.encode("word"), 2], "": [], " ⁇  ⁇  ⁇ ": [None, -1, 10**6], "\ufffd": [library["<0xFF>"]],
+    }
     decoded = decode_pieces(table(spark, cases.items(), "expected string, ids array<int>"), model_file).collect()
     assert [row.decoded for row in decoded] == [row.expected for row in decoded]
 

@@ -15,7 +15,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def documents(spark, rows):
-    return table(spark, [(key, text, language, None, None if text is None else len(text)) for key, text, language in rows], SCHEMA)
+    return table(spark, [(*row, None, None if row[1] is None else len(row[1])) for row in rows], SCHEMA)
 
 
 def test_every_stages_decisions_reach_the_packed_sequences(spark, tmp_path):
@@ -36,7 +36,8 @@ def test_every_stages_decisions_reach_the_packed_sequences(spark, tmp_path):
     ids, tokenizer = {}, Tokenizer.from_file(vocabulary_file(BYTE_PAIR_FILE))
     for piece in corpus_pipeline.run(spark, str(tmp_path)).orderBy("start").collect():
         ids.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
-    assert {key: tokenizer.decode(some[:-1]) for key, some in ids.items()} == {100: body, **{row[0]: row[1] for row in clean}}
+    texts = {key: tokenizer.decode(some[:-1]) for key, some in ids.items()}
+    assert texts == {100: body, **{key: text for key, text, _ in clean}}
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))

@@ -41,7 +41,8 @@ def counts_of(text):
 def test_counts_are_those_of_a_plain_loop(spark):
     chance, distinct = random.Random(1), [f"w{number}." for number in range(100)]
     scrambles = ["".join(chance.choices("aAb é😀#  \n\n\t\r", k=chance.randint(0, 300))) for _ in range(300)]
-    limits = [" ".join(words) for words in (distinct[:49], distinct[:50], distinct[:75] + distinct[:25], distinct[:74] + distinct[:25])]
+    at_limits = distinct[:49], distinct[:50], distinct[:75] + distinct[:25], distinct[:74] + distinct[:25]
+    limits = map(" ".join, at_limits)
     texts = [*odd_texts(), *scrambles, *limits, "a b c\n" * 20_000]
     judged = clean_lines(numbered(spark, texts))
     assert rows_of(judged, "doc_id", *COUNTS) == [(number, *counts_of(text)) for number, text in enumerate(texts)]
@@ -50,7 +51,8 @@ def test_counts_are_those_of_a_plain_loop(spark):
 
 def test_each_line_is_judged_by_its_own_rule(spark):
     body = Writer(5).text(60)
-    rows = by_key(clean_lines(table(spark, [(line, f"{line}\n{body}") for line in LINES], "line string, text string")), "line")
+    docs = table(spark, [(line, f"{line}\n{body}") for line in LINES], "line string, text string")
+    rows = by_key(clean_lines(docs), "line")
     for line, rule in LINES.items():
         broken = [name for name in ("navigation", "boilerplate", "punctuation") if rows[line][f"n_{name}_lines"]]
         assert broken == ([rule] if rule else []), line
@@ -61,7 +63,8 @@ def test_a_document_goes_once_it_loses_more_than_half(spark):
     prose = " ".join(f"w{number}" for number in range(60)) + "."
     texts = [f"{prose}\n{'x' * (len(prose) + more)}" for more in (0, 1)]
     rows = by_key(clean_lines(numbered(spark, texts)))
-    assert [(row.base_failed, row.kept, row.clean_text) for row in (rows[0], rows[1])] == [(False, True, prose), (False, False, prose)]
+    verdicts = [(row.base_failed, row.kept, row.clean_text) for row in (rows[0], rows[1])]
+    assert verdicts == [(False, True, prose), (False, False, prose)]
     assert rows[0].lost_share == 0.5
     assert not clean_lines(numbered(spark, texts[:1]), LineRules(max_lost_share=0.4)).first().kept
 

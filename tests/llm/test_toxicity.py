@@ -51,7 +51,8 @@ def test_the_risk_on_clean_text_is_kept_from_going_negative():
 @pytest.mark.parametrize(("positives", "unlabelled"), [([], ["text"]), (["text"], []), ([], [])])
 def test_without_examples_every_text_scores_the_prior(spark, positives, unlabelled):
     blank = fit_toxicity(numbered(spark, positives), numbered(spark, unlabelled), prior=0.25)
-    assert [row.score for row in score_toxicity(numbered(spark, ["text", None]), blank).collect()] == pytest.approx([0.25] * 2)
+    scores = [row.score for row in score_toxicity(numbered(spark, ["text", None]), blank).collect()]
+    assert scores == pytest.approx([0.25] * 2)
     assert score_toxicity(numbered(spark, []), blank).collect() == []
 
 

@@ -34,9 +34,10 @@ def pages():
     chance = random.Random(1)
     urls = [*["https://www.example.com/"] * 20, "http://EXAMPLE.com", *(f"https://example.org/{n}" for n in range(30))]
     forged = "x\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 1\r\n\r\n"
-    bodies = [*odd_texts(), forged, *["<p>Not found</p>"] * 100, *(f"<p>{chance.randrange(120)}</p>" for _ in range(200))]
-    keys = chance.sample(range(-50, 1000), len(bodies))
-    return [(key, chance.choice(urls), html, START + timedelta(hours=chance.randrange(60))) for key, html in zip(keys, bodies)]
+    articles = (f"<p>{chance.randrange(120)}</p>" for _ in range(200))
+    bodies = [*odd_texts(), forged, *["<p>Not found</p>"] * 100, *articles]
+    keyed = zip(chance.sample(range(-50, 1000), len(bodies)), bodies)
+    return [(key, chance.choice(urls), html, START + timedelta(hours=chance.randrange(60))) for key, html in keyed]
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +63,8 @@ def test_every_page_is_read_back_and_each_payload_is_stored_once(spark, pages, c
 def test_a_record_can_be_fetched_by_its_offset(spark, crawl):
     for row in read_archives(list_archives(spark, crawl)).collect():
         record = gzip.decompress(Path(row.archive).read_bytes()[row.offset : row.offset + row.length])
-        assert record.startswith(f"WARC/1.1\r\nWARC-Type: {row.record_type}\r\nWARC-Record-ID: <{row.record_id}>".encode())
+        opening = f"WARC/1.1\r\nWARC-Type: {row.record_type}\r\nWARC-Record-ID: <{row.record_id}>"
+        assert record.startswith(opening.encode())
         assert record.endswith(b"\r\n\r\n" + (row.payload or b"") + b"\r\n\r\n")
 
 
@@ -79,7 +81,8 @@ def test_the_merged_index_is_a_plain_sort_with_histories(strained, pages, crawl,
 
 
 def test_small_payloads_odd_urls_and_repeated_rows(spark, tmp_path):
-    rows = [(1, None, "ab"), (2, "http://a/b c\r\nX: é", "ab"), (3, "", "abc"), (3, "", "abc"), (4, "u", "abc"), (None, "u", "z")]
+    small = [(1, None, "ab"), (2, "http://a/b c\r\nX: é", "ab")]
+    rows = [*small, (3, "", "abc"), (3, "", "abc"), (4, "u", "abc"), (None, "u", "z")]
     archives = write_archives(table(spark, rows, SCHEMA), str(tmp_path), min_revisit_bytes=3)
     assert rows_of(merge_runs(capture_runs(archives)), "record_id", "record_type", "url") == [
         ("urn:page:1", "response", "urn:page:1"),

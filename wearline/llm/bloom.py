@@ -30,7 +30,7 @@ class BloomFilter:
 
     @classmethod
     def of(cls, keys: DataFrame, count: int, bits_per_key: float = 10, seed: int = 0) -> BloomFilter:
-        """Encodes a one-column table of ``count`` keys. Beyond ``MAX_FILTER_BYTES``, it errs more instead of growing."""
+        """Encodes a one-column table of ``count`` keys. At ``MAX_FILTER_BYTES`` it errs more instead of growing."""
         size = min(8 * math.ceil(max(count, 1) * bits_per_key / 64), MAX_FILTER_BYTES)
         hashes = max(1, round(math.log(2) * min(bits_per_key, 8 * size / max(count, 1))))
         probes = keys.toDF("key").selectExpr("key", f"explode(sequence(1, {hashes})) AS number")
@@ -99,4 +99,5 @@ def split_by_ids(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]
     ids = ids.select("id")
     suspected = BloomFilter.of(ids, ids.count()).might_contain(F.col("id"))
     suspects = rows.where(suspected)
-    return suspects.join(ids, "id", "left_semi"), rows.where(~suspected).unionByName(suspects.join(ids, "id", "left_anti"))
+    others = rows.where(~suspected).unionByName(suspects.join(ids, "id", "left_anti"))
+    return suspects.join(ids, "id", "left_semi"), others

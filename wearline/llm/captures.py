@@ -27,7 +27,10 @@ from wearline.llm.tables import bounded_sample, stored
 from wearline.llm.warc import RECORD_SCHEMA, archive_paths, archive_records, one_task_per_share
 from wearline.plans.sizing import MAX_SHARES
 
-URL_PARTS = re.compile(r"[^:/?#]*://(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#]*?)(?::80|:443|(:\d+))?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?")
+URL_PARTS = re.compile(
+    r"[^:/?#]*://(?:[^/?#@]*@)?(?:www\d*\.)?(?P<host>[^/?#]*?)(?::80|:443|(?P<port>:\d+))?"
+    r"(?P<path>/[^?#]*)?(?:\?(?P<query>[^#]*))?(?:#.*)?"
+)
 SAMPLES_PER_RANGE = 16
 RUN_SCHEMA = pa.schema([("sort_key", pa.string()), ("url_key", pa.string()), *list(RECORD_SCHEMA)[:-1]])
 HISTORY_FIELDS = pa.schema({"position": pa.int64(), "capture_number": pa.int64(), "changed": pa.bool_()})
@@ -73,7 +76,8 @@ def capture_runs(archives: DataFrame, run_rows: int = 50_000) -> DataFrame:
     def capture(record: dict) -> dict:
         key = url_key(record["url"])
         place = f"{record['archive'].rpartition('/')[2]} {record['offset']:015d}"
-        return {**record, "payload": None, "url_key": key, "sort_key": f"{key} {record['date']} {record['record_id']} {place}"}
+        sort_key = f"{key} {record['date']} {record['record_id']} {place}"
+        return {**record, "payload": None, "url_key": key, "sort_key": sort_key}
 
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in batched(map(capture, chain.from_iterable(map(archive_records, archive_paths(batches)))), run_rows):
@@ -129,7 +133,7 @@ def merge_runs(runs: DataFrame, range_rows: int = 20_000) -> DataFrame:
 
 
 def _lead_ins(stretches: DataFrame, open_keys: np.ndarray) -> dict[int, tuple]:
-    """Per range, of which there are at most ``MAX_SHARES``: position, URL key, number and digest of the capture before."""
+    """For each of the at most ``MAX_SHARES`` ranges: position, URL key, number and digest of the capture before."""
     totals = named(size="sum(size(captures))", still_open="sum(still_open)", last="max(element_at(captures, -1))")
     ranges = stretches.groupBy("part").agg(*totals).select("part", "size", "still_open", "last.payload_digest")
     lead_ins, position, key, number, digest = {}, 0, None, 0, None

@@ -70,8 +70,9 @@ def jaccard_join(
     """Prepares the join of all documents on shingles of ``width`` words. ``limits`` are those of ``MetricJoin``.
 
     A similarity of exactly ``threshold`` is a link. A text that is null or has no words has an empty set and no links,
-    and long texts are read whole. Rows with a null key are left out. The key must tell different texts apart; a repeated
-    row is a member once for each time it occurs. Other columns are ignored, and an empty table gives empty results.
+    and long texts are read whole. Rows with a null key are left out. The key must tell different texts apart; a
+    repeated row is a member once for each time it occurs. Other columns are ignored, and an empty table gives empty
+    results.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1.")
@@ -88,7 +89,8 @@ def jaccard_join(
         sizes = np.array([len(items) for items in sets])
         return sizes, list_column(np.concatenate(sets), np.cumsum(sizes) - sizes)
 
-    summaries = stored(annotate(source, "text", "mark long, second_mark long, size long", summarize, ["id"]), "summaries")
+    summaries = annotate(source, "text", "mark long, second_mark long, size long", summarize, ["id"])
+    summaries = stored(summaries, "summaries")
     classes = stored(summaries.where("size > 0").groupBy(*SET_KEY).agg(F.min("id").alias("first")), "classes")
     members = summaries.join(classes, SET_KEY, "left").selectExpr(
         "id AS doc_id", "size AS n_shingles", "coalesce(first, id) AS representative"
@@ -103,7 +105,7 @@ def jaccard_join(
 
 
 def _starting_regions(sets: DataFrame, may_lose: str) -> tuple[DataFrame, DataFrame]:
-    """The regions of the sets that are connected through the prefixes of their shingles, rarest first, and their circles.
+    """The regions and circles of the sets that are connected through the prefixes of their shingles, rarest first.
 
     The rarest shingle that two partners share is preceded, in either of them, only by shingles that the other lacks. A
     circle is named after the first set that has a shingle in its prefix, so near copies share a few circles, not many.
@@ -119,7 +121,8 @@ def _starting_regions(sets: DataFrame, may_lose: str) -> tuple[DataFrame, DataFr
     entries = prefixes.selectExpr("id", "explode(prefix) AS item")
     hubs = stored(entries.groupBy("item").agg(F.min("id").alias("circle")), "hubs")
     circles = entries.join(hubs, "item").select("id", "circle")
-    placed = prefixes.join(connected_components(circles), "id", "left").withColumn("region", F.coalesce("component", "id"))
+    placed = prefixes.join(connected_components(circles), "id", "left")
+    placed = placed.withColumn("region", F.coalesce("component", "id"))
     return stored(sets.join(placed, "id").select(*REGION_COLUMNS), "regions"), circles.distinct()
 
 
@@ -128,7 +131,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keeps, with all its columns, one row with the smallest key of each component, and every row without a key."""
     components = jaccard_join(docs, width, threshold, key, text).components()
-    keys = components.groupBy(*named(id="doc_id")).agg(*named(n_rows="count(*)", is_first="every(doc_id = component_id)"))
+    keys = components.groupBy(*named(id="doc_id")).agg(
+        *named(n_rows="count(*)", is_first="every(doc_id = component_id)")
+    )
     surplus = stored(keys.where("n_rows > 1 OR NOT is_first"), "copies")
     rows = docs.selectExpr(f"BIGINT({ident(key)}) AS id", "struct(*) AS row")
     _, kept = split_by_ids(rows, surplus)

@@ -237,8 +237,8 @@ class NeighbourIndex:
         probes = routes.select("query_id", "point", F.inline("stops"))
         # There is at most one group per leaf, and the sample bounds the number of leaves.
         callers = dict(probes.groupBy("part").count().collect())
-        held = {part: sum(sizes[leaf] for leaf in some) for part, some in groupby(range(tree.leaves), groups.__getitem__)}
-        grid = {part: (math.ceil(held[part] / task_rows), math.ceil(calls / task_rows)) for part, calls in callers.items()}
+        held = np.bincount(groups, sizes)
+        grid = {part: (math.ceil(held[part] / task_rows), math.ceil(n / task_rows)) for part, n in callers.items()}
         layout = small_table(
             asked.sparkSession,
             [(leaf, part, *grid[part]) for leaf, part in enumerate(groups) if part in grid and sizes[leaf]],

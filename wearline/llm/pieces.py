@@ -16,10 +16,11 @@ from wearline.llm.transducers import PieceTransducer
 def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
     """Adds ``ids``, their number ``n_pieces``, and ``round_trips``: whether decoding them gives the text back.
 
-    It does not where the model's normaliser changes the text, or the text holds the space mark itself. A null text gives
-    nulls and an empty one no ids. Length is no limit, and equal texts get equal ids. Of equally light paths, the one
-    with the longer last piece wins. The columns in ``keep``, by default all, are carried along, except that one named
-    like a result is replaced. There is no shuffle, and a worker searches each distinct word once.
+    It does not where the model's normaliser changes the text, or the text holds the space mark itself. A null text
+    gives nulls and an empty one no ids. Length is no limit, and equal texts get equal ids. Of equally light paths, the
+    one with the longer last piece wins. The columns in ``keep``, by default all, are carried along, except that one
+    named like a result is replaced. An empty table stays empty. There is no shuffle, and a worker searches a common
+    word only once.
     """
     transducer = once_per_worker(docs.sparkSession, model_file, PieceTransducer)
 

@@ -19,7 +19,7 @@ WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 SYMBOL = "[#*$%&|<>]"
 SENTENCE_END = r"[.!?…](?=[\"'”’)\]]*+(?:\s|\z))|[。！？।؟]"
 MENU_SEPARATOR = "[|»›•·]"
-# Lines that consist of one of these are links, and short lines that contain one of the notices are legal or site matter.
+# A line that consists of a label is a link, and a short line that contains a notice is legal or site matter.
 LINK_LABELS = (
     "back to top", "contact us", "home", "log in", "menu", "next", "previous", "read more", "search", "share",
     "sign in", "sign up", "skip to content",

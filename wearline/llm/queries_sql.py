@@ -8,7 +8,8 @@ _LOWER_ASCII = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrs
 
 SHINGLE_COMPONENTS = f"""
 WITH RECURSIVE
-split AS (SELECT doc_id, regexp_extract_all({_LOWER_ASCII.format("coalesce(text, '')")}, {_WORD}) AS words FROM documents),
+split AS (
+    SELECT doc_id, regexp_extract_all({_LOWER_ASCII.format("coalesce(text, '')")}, {_WORD}) AS words FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id, array_to_string(words[start:start + 2], ' ') AS shingle
     FROM (SELECT *, unnest(range(1, greatest(len(words) - 1, 2))) AS start FROM split WHERE len(words) > 0)),
@@ -36,8 +37,8 @@ repeated AS (
     SELECT doc_id, start FROM (SELECT doc_id, words, unnest(range(1, len(words) - 1)) AS start FROM split)
     QUALIFY count(*) OVER (PARTITION BY doc_id, words[start], words[start + 1], words[start + 2]) > 1),
 covered AS (
-    SELECT doc_id, count(DISTINCT place) AS n FROM (SELECT doc_id, unnest(range(start, start + 3)) AS place FROM repeated)
-    GROUP BY doc_id),
+    SELECT doc_id, count(DISTINCT place) AS n
+    FROM (SELECT doc_id, unnest(range(start, start + 3)) AS place FROM repeated) GROUP BY doc_id),
 judged AS (
     SELECT *, len(regexp_extract_all(line, '[|»›•·]')) + 1 AS n_items, CASE
         WHEN n_items >= 3 AND length(line) <= 30 * n_items

@@ -81,7 +81,8 @@ def count_private_shingles(docs: DataFrame, width: int, share: float, total_shin
         marks, places = np.unique(owners, return_inverse=True)
         return pa.table({"mark": marks, "private": np.bincount(places, counts).astype(np.int64)})
 
-    credits = docs.select("text").mapInArrow(post, BLOCK_SCHEMA).groupBy("bucket").applyInArrow(credit_owners, BLOCK_SCHEMA)
+    postings = docs.select("text").mapInArrow(post, BLOCK_SCHEMA)
+    credits = postings.groupBy("bucket").applyInArrow(credit_owners, BLOCK_SCHEMA)
     return credits.groupBy("bucket").applyInArrow(add_up, "mark long, private long")
 
 

@@ -51,7 +51,7 @@ def cue_counts(texts: pa.Array, cues: pa.Array | None = None) -> tuple[pa.Array,
 
 
 def _inputs(texts: pa.Array, cues: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A sparse matrix, by row: damped cue counts, then the text's length and a constant, which speak against toxicity."""
+    """A sparse matrix, by row: damped cue counts, then the text's length and a constant, which count against."""
     _, rows, columns, counts = cue_counts(texts, cues)
     each, lengths = np.arange(len(texts)), pc.binary_length(texts).fill_null(0).to_numpy()
     stretches = np.maximum(lengths / STRETCH_BYTES, 1)

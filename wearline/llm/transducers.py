@@ -194,17 +194,19 @@ class PieceTransducer:
         self._kinds, self._unknown = np.array(kinds), kinds.index(UNKNOWN)
         self._byte_pieces = {int(name[3:5], 16): number for number, name in enumerate(names) if kinds[number] == BYTE}
         self._surfaces = pa.array([
-            bytes.fromhex(name[3:5]) if kind == BYTE else {NORMAL: name, UNKNOWN: UNKNOWN_SURFACE}.get(kind, "").encode()
+            bytes.fromhex(name[3:5]) if kind == BYTE
+            else {NORMAL: name, UNKNOWN: UNKNOWN_SURFACE}.get(kind, "").encode()
             for name, kind in zip(names, kinds)
         ])
         self._encode = ChunkEncoder(_where_spaces_begin, self._encode_words)
 
     def _weigh(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-        """A beginning of a word has one byte-pair encoding, so the acceptor's state at a node is just the last piece."""
+        """A beginning of a word has one byte-pair encoding, so the acceptor's state at a node is the last piece."""
         if not self._pair_weight:
             return self._weights[pieces]
         pairs = pa.array(previous % len(self._names) << 32 | pieces % len(self._names)).dictionary_encode()
-        return np.fromiter(map(self._pair_weight, pairs.dictionary.to_numpy().tolist()), float)[pairs.indices.to_numpy()]
+        weights = np.fromiter(map(self._pair_weight, pairs.dictionary.to_numpy().tolist()), float)
+        return weights[pairs.indices.to_numpy()]
 
     def _weigh_pair(self, pair: int) -> float:
         """Nothing if merging the characters of two pieces, best score and leftmost first, ends in those two."""
@@ -228,7 +230,8 @@ class PieceTransducer:
         is_spelled = pieces == FALLBACK
         if self._byte_pieces:
             widths = np.where(is_spelled, 1 + np.searchsorted(UTF8_STEPS, symbols[nodes], "right"), 1)
-            spelling = [self._byte_pieces[byte] for byte in symbols[nodes[is_spelled]].tobytes().decode("utf-32-le").encode()]
+            characters = symbols[nodes[is_spelled]].tobytes().decode("utf-32-le")
+            spelling = [self._byte_pieces[byte] for byte in characters.encode()]
         else:
             # Without byte fallback, a run of unknown characters is one unknown piece.
             widths, spelling = np.where(is_spelled & np.isin(nodes - 1, nodes[is_spelled]), 0, 1), self._unknown

@@ -36,8 +36,10 @@ def judge_urls(
     listed = rules.select("verdict", _lower_ascii(F.col("host")).alias("host"), F.expr("coalesce(path, '') AS path"))
     listed = listed.where(F.col("verdict").isin(ALLOW, BLOCK) & F.expr("host != '' AND NOT contains(host, '/')"))
     listed = listed.where("left(path, 1) IN ('', '/')").withColumn("key", F.concat("host", "path"))
-    shapes = listed.selectExpr("count(*) AS rules", "max(size(split(host, '[.]')))", "collect_set(length(path))").first()
-    most_labels, path_lengths = shapes[1] or 1, sorted(shapes[2]) or [0]
+    shapes = listed.selectExpr(
+        "count(*) AS rules", "max(size(split(host, '[.]'))) AS labels", "collect_set(length(path)) AS lengths"
+    ).first()
+    most_labels, path_lengths = shapes.labels or 1, sorted(shapes.lengths) or [0]
 
     def part(group: int) -> Column:
         return F.coalesce(F.regexp_extract(ident(url), HOST_AND_PATH, group), F.lit(""))
@@ -68,4 +70,4 @@ def _possible_rules(host: Column, path: Column, most_labels: int, path_lengths:
     """Every ending of the host with every beginning of the path, as far as some rule has that shape."""
     hosts = F.array_distinct(F.array(*(F.substring_index(host, ".", -count) for count in range(1, most_labels + 1))))
     paths = F.array_distinct(F.transform(F.lit(path_lengths), lambda length: F.left(path, length)))
-    return F.flatten(F.transform(paths, lambda beginning: F.transform(hosts, lambda ending: F.concat(ending, beginning))))
+    return F.flatten(F.transform(paths, lambda start: F.transform(hosts, lambda ending: F.concat(ending, start))))

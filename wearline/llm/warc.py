@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wearline.functions.sql import ident
+from wearline.functions.sql import ident, named
 from wearline.llm.batches import SLICE_SIZE, slices
 from wearline.llm.bloom import split_by_ids
 from wearline.llm.tables import stored
@@ -59,9 +59,9 @@ def write_archives(
     shuffling digests; the pages that are stored go from the scan to their archive.
 
     Null html is an empty payload, and no payload is cut. A page without a URL is addressed by its record id, and one
-    without a time is dated 1970. Characters that no URL may hold are percent-encoded. Rows with a null key are left out.
-    The key must tell different pages apart; a repeated row is written again. Other columns are ignored, and an empty
-    table gives no archives.
+    without a time is dated 1970. Characters that no URL may hold are percent-encoded. Rows with a null key are left
+    out. The key must tell different pages apart; a repeated row is written again. Other columns are ignored, and an
+    empty table gives no archives.
     """
     moment = f"convert_timezone('UTC', CAST({ident(fetched_at)} AS timestamp_ntz))" if fetched_at else "NULL"
     rows = pages.selectExpr(
@@ -73,7 +73,7 @@ def write_archives(
 
     digests = rows.selectExpr("id", "url", "date", "unhex(sha1(payload)) AS digest", "length(payload) AS size")
     digests = stored(digests.where(F.col("size") >= min_revisit_bytes), "digests")
-    firsts = digests.groupBy("digest", "size").agg(F.expr("min(struct(id, url, date)) AS original"), F.max("id").alias("last"))
+    firsts = digests.groupBy("digest", "size").agg(*named(original="min(struct(id, url, date))", last="max(id)"))
     firsts = stored(firsts.where("original.id < last").drop("last"), "originals")
     revisits = stored(digests.join(firsts, ["digest", "size"]).where("id != original.id"), "revisits")
     _, responses = split_by_ids(rows, revisits)
