@@ -1,69 +1,105 @@
 """AdaBoost.R2 (Drucker, "Improving Regressors using Boosting Techniques", 1997), which Spark ML lacks.
 
-Rows are weighted instead of being resampled by weight, so every round sees all of them.
-
-A ``DecisionTreeRegressor`` per round would check, sample, bin and cache the whole table a hundred times over, which
-takes several times as long as growing the trees. So the rows are binned once, to a byte per value, and each level of a
-tree is one aggregation of weighted histograms over them. That is the one use of an RDD in this library: hundreds of
-short passes over cached arrays, for which a DataFrame would add planning and conversion and optimize nothing.
+Every round fits one of Spark ML's regression trees. Rows are weighted instead of being resampled by weight, so each
+tree sees all of them. A fitted tree is kept as a SQL expression, which makes reweighting and voting plain projections.
 """
 
 from __future__ import annotations
 
 import math
-import operator
-import sys
-from collections.abc import Callable, Sequence
+import re
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
-import numpy as np
-from pyspark import RDD, StorageLevel
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import SparseVector
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.functions import trees
-from wearline.functions.sql import ident, named
-from wearline.functions.trees import Block, Tree
+from wearline.functions.sql import array, assigned, ident, literal, named
 from wearline.ml.persistence import Stage
 from wearline.ml.preprocessing import FEATURES
-from wearline.plans.staging import shared_folder
+from wearline.plans.staging import materialize
 
 HISTORY_SCHEMA = (
     "round_no int, n_train bigint, mean_loss double, max_error double, tree_weight double, effective_rows double"
 )
 
-BINS = 32
-# Bin edges are proposed from about this many rows, as in Spark ML's own trees.
-EDGE_SAMPLE_ROWS = 10_000
-# Between checkpoints, a row's weight is worked out from the trees fitted since the last one.
-ROUNDS_PER_CHECKPOINT = 20
-# The most partial sums that are merged in one place.
-MERGE_FAN_IN = 64
-# Errors below this share of the predictions are rounding noise.
+VALUES = "_values"
+# The weights are written out this often, which keeps the plan of a round short.
+ROUNDS_PER_CHECKPOINT = 10
+# Errors below this share of the labels are rounding noise.
 NEGLIGIBLE = 1e-12
 
+# A leaf's value, or a feature, a threshold, the tree for values up to it and the tree for greater ones.
+type Tree = float | tuple[int, float, Tree, Tree]
+
+
+def _read_tree(lines: Iterator[str]) -> Tree:
+    """Reads the nodes from Spark's description of a tree, its only public view of them."""
+    line = next(lines)
+    if not (split := re.search(r"If \(feature (\d+) <= (\S+)\)", line)):
+        return float(line.partition("Predict:")[2])
+    low = _read_tree(lines)
+    next(lines)
+    return int(split[1]), float(split[2]), low, _read_tree(lines)
+
+
+def _prediction(tree: Tree) -> str:
+    if isinstance(tree, float):
+        return literal(tree)
+    feature, threshold, low, high = tree
+    return f"IF({VALUES}[{feature}] <= {literal(threshold)}, {_prediction(low)}, {_prediction(high)})"
+
 
 @dataclass(eq=False)
 class AdaBoostModel(Stage, Model):
-    """Predicts the weighted median of its trees.
+    """Predicts the weighted median of its trees: the lowest prediction with half of all weight at or below it.
 
-    ``history`` has one entry per round, with the fields of ``HISTORY_SCHEMA``. Its ``effective_rows`` is the number of
-    equally weighted rows that the weights at the start of the round were worth.
+    Attributes:
+        width: the number of features.
+        gains: per tree, each feature that it splits on with its share of the reduction in squared error.
+        history: per round, the fields of ``HISTORY_SCHEMA``. ``effective_rows`` is the number of equally weighted rows
+            that the weights at the start of the round were worth.
     """
 
+    width: int
     trees: Sequence[Tree]
+    gains: Sequence[Sequence[tuple[int, float]]]
     history: Sequence[dict[str, float]]
 
     def first(self, rounds: int) -> AdaBoostModel:
         """The model that a fit of fewer rounds would have given."""
-        return replace(self, trees=self.trees[:rounds], history=self.history[:rounds])
+        return replace(self, trees=self.trees[:rounds], gains=self.gains[:rounds], history=self.history[:rounds])
+
+    @property
+    def _say(self) -> list[float]:
+        """The trees' weights. A lone tree decides, however poor it is."""
+        return [entry["tree_weight"] for entry in self.history] if len(self.trees) > 1 else [1.0]
+
+    @property
+    def featureImportances(self) -> SparseVector:
+        """As for Spark ML's ensembles: the trees' gains, here weighted by their say, scaled to sum to 1."""
+        totals = Counter()
+        for gains, say in zip(self.gains, self._say):
+            totals += Counter({feature: say * share for feature, share in gains})
+        return SparseVector(self.width, {feature: total / totals.total() for feature, total in totals.items()})
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        median = trees.weighted_median_udf(self.trees, [entry["tree_weight"] for entry in self.history])
-        return dataset.withColumn("prediction", median(vector_to_array(F.col(FEATURES))))
+        votes = array(
+            f"struct({_prediction(tree)} AS vote, {literal(say)} AS say)" for tree, say in zip(self.trees, self._say)
+        )
+        median = f"""aggregate(
+            sort_array({votes}),
+            struct(DOUBLE(NULL) AS vote, 0D AS say),
+            (below, next) -> IF(below.say >= {literal(sum(self._say) / 2)}, below,
+                                struct(next.vote AS vote, below.say + next.say AS say))
+        ).vote"""
+        unpacked = dataset.withColumn(VALUES, vector_to_array(F.col(FEATURES)))
+        return unpacked.withColumns(assigned(prediction=median)).drop(VALUES)
 
 
 @dataclass(eq=False)
@@ -77,98 +113,44 @@ class AdaBoostRegressor(Stage, Estimator):
     seed: int = 0
 
     def _fit(self, dataset: DataFrame) -> AdaBoostModel:
-        shared_folder(dataset.sparkSession)
-        rows = dataset.select(
-            vector_to_array(F.col(FEATURES)).alias(FEATURES), *named(label=f"DOUBLE({ident(self.label)})")
-        )
-        edges = self._bin_edges(rows)
-        packed = rows.mapInArrow(partial(trees.pack, edges=edges), trees.PACKED_SCHEMA)
-        blocks = packed.rdd.map(trees.unpack).persist(StorageLevel.MEMORY_AND_DISK)
-
-        fitted, history, updates = [], [], ()
-        try:
-            for round_no in range(1, self.rounds + 1):
-                if len(updates) == ROUNDS_PER_CHECKPOINT:
-                    blocks, updates = _checkpoint_weights(blocks, updates), ()
-                weighted = blocks.map(partial(trees.reweight, updates=updates))
-                tree = _grow_tree(weighted, self.depth)
-                outcome, mean_weight = self._assess(weighted, tree)
-                fitted.append(_with_raw_thresholds(tree, edges))
-                history.append({"round_no": round_no, **outcome})
-                if not 0 < outcome["mean_loss"] < 0.5:
-                    break
-                # The factor beta ** (rate * (1 - loss)), rescaled so that the weights stay around 1.
-                strength = outcome["tree_weight"]
-                updates += ((tree, strength / outcome["max_error"], -strength - math.log(mean_weight)),)
-        finally:
-            blocks.unpersist()
-        return AdaBoostModel(fitted, history)
-
-    def _bin_edges(self, rows: DataFrame) -> list[list[float]]:
-        count = rows.count()
-        if not count:
+        learner = DecisionTreeRegressor(maxDepth=self.depth, weightCol="weight", seed=self.seed)
+        columns = named(label=f"DOUBLE({ident(self.label)})", weight="1D")
+        rows = dataset.select(vector_to_array(F.col(FEATURES)).alias(VALUES), *columns)
+        if rows.isEmpty():
             raise ValueError("There are no rows to fit on.")
-        sample = rows.sample(min(1.0, EDGE_SAMPLE_ROWS / count), self.seed).select(F.posexplode(FEATURES))
-        ordered = sample.groupBy("pos").agg(*named(values="sort_array(collect_list(col))"))
-        cuts = f"transform(sequence(1, {BINS - 1}), step -> values[INT(step * (size(values) - 1) DIV {BINS})])"
-        return [edges for _, edges in sorted(ordered.selectExpr("pos", f"array_distinct({cuts})").collect())]
 
-    def _assess(self, blocks: RDD[Block], tree: Tree) -> tuple[dict[str, float], float]:
+        trees, gains, history = [], [], []
+        for round_no in range(1, self.rounds + 1):
+            if round_no % ROUNDS_PER_CHECKPOINT == 0:
+                rows = materialize(rows)
+            fitted = learner.fit(rows.withColumn(FEATURES, array_to_vector(F.col(VALUES))))
+            trees.append(_read_tree(iter(fitted.toDebugString.splitlines()[1:])))
+            gains.append([gain for gain in enumerate(fitted.featureImportances.toArray().tolist()) if gain[1]])
+            judged = rows.withColumns(assigned(error=f"abs({_prediction(trees[-1])} - label)"))
+            outcome, mean_weight = self._assess(judged)
+            history.append({"round_no": round_no, **outcome})
+            if not 0 < outcome["mean_loss"] < 0.5:
+                break
+            # The factor beta ** (rate * (1 - loss)), rescaled so that the weights stay around 1.
+            factor = f"exp({literal(outcome['tree_weight'])} * (error / {literal(outcome['max_error'])} - 1))"
+            rows = judged.withColumns(assigned(weight=f"weight * {factor} / {literal(mean_weight)}")).drop("error")
+        return AdaBoostModel(fitted.numFeatures, trees, gains, history)
+
+    def _assess(self, judged: DataFrame) -> tuple[dict[str, float], float]:
         """The round's history entry and the mean weight."""
-        sums = _reduce(blocks, partial(trees.error_sums, tree=tree), trees.merge_error_sums)
-        max_error, count, total, squares, weighted_error = sums.tolist()
-        if max_error <= NEGLIGIBLE * max(map(abs, tree["leaves"])):
+        count, scale, max_error, total, squares, weighted_error = judged.selectExpr(
+            "count(*)", "max(abs(label))", "max(error)", "sum(weight)", "sum(weight * weight)", "sum(weight * error)"
+        ).first()
+        if max_error <= NEGLIGIBLE * scale:
             max_error, loss, tree_weight = 0.0, 0.0, 1.0
         else:
             loss = weighted_error / total / max_error
             tree_weight = self.rate * math.log((1 - loss) / loss) if 0 < loss < 0.5 else 0.0
         outcome = {
-            "n_train": int(count),
+            "n_train": count,
             "mean_loss": loss,
             "max_error": max_error,
             "tree_weight": tree_weight,
-            "effective_rows": min(count, total * total / squares),
+            "effective_rows": min(float(count), total * total / squares),
         }
         return outcome, total / count
-
-
-def _reduce(blocks: RDD[Block], summarize: Callable, merge: Callable) -> np.ndarray:
-    steps = max(1, math.ceil(math.log(blocks.getNumPartitions(), MERGE_FAN_IN)))
-    return blocks.map(summarize).treeReduce(merge, steps)
-
-
-def _grow_tree(blocks: RDD[Block], depth: int) -> Tree:
-    """The tree over bin numbers whose every split lowers the weighted squared error most."""
-    def mean(weight: np.ndarray, total: np.ndarray) -> np.ndarray:
-        return np.divide(total, weight, out=np.zeros_like(total), where=weight > 0)
-
-    levels = []
-    for level in range(depth):
-        sums = _reduce(blocks, partial(trees.histograms, levels=tuple(levels), bins=BINS), operator.add)
-        left = sums.cumsum(axis=-1)
-        right = left[..., -1:] - left
-        gain = left[0] * right[0] * (mean(*left) - mean(*right)) ** 2
-        node = np.arange(2**level)
-        feature, threshold = np.divmod(gain.swapaxes(0, 1).reshape(len(node), -1).argmax(axis=1), BINS)
-        # A node that no split improves sends all of its rows left.
-        threshold = np.where(gain[feature, node, threshold] > 0, threshold, BINS - 1)
-        levels.append((feature.tolist(), threshold.tolist()))
-    leaves = np.column_stack([mean(*side[:, feature, node, threshold]) for side in (left, right)])
-    return {"levels": levels, "leaves": leaves.ravel().tolist()}
-
-
-def _checkpoint_weights(blocks: RDD[Block], updates: Sequence[tuple[Tree, float, float]]) -> RDD[Block]:
-    updated = blocks.map(partial(trees.reweight, updates=updates)).persist(StorageLevel.MEMORY_AND_DISK)
-    updated.checkpoint()
-    updated.count()
-    blocks.unpersist()
-    return updated
-
-
-def _with_raw_thresholds(tree: Tree, edges: Sequence[Sequence[float]]) -> Tree:
-    """Turns a tree over bin numbers into the one that routes the raw values the same way."""
-    def upper_edge(feature: int, code: int) -> float:
-        return edges[feature][code] if code < len(edges[feature]) else sys.float_info.max
-
-    levels = [(features, list(map(upper_edge, features, codes))) for features, codes in tree["levels"]]
-    return {**tree, "levels": levels}

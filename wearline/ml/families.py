@@ -11,11 +11,9 @@ from typing import Any
 
 from pyspark.ml import Estimator
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import SparkSession
 
 from wearline.ml.adaboost import AdaBoostRegressor
 from wearline.operators.runs import FAMILIES
-from wearline.plans.sizing import heap_per_task
 
 RANDOM_FOREST, ADABOOST, BOOSTED_TREES, LEAF_CAPPED_TREES = FAMILIES
 SEED = 12
@@ -24,12 +22,15 @@ MAX_DEPTH = 30
 
 Grid = Mapping[str, Mapping[str, Sequence[Any]]]
 
+# The megabytes of split statistics that a task may hold. Spark ML draws a node's features in the order in which nodes
+# fit this budget, so it is a setting of the model. The default suits a heap of 128 MB per task.
+_MEMORY = {"memory_mb": 32}
 DEFAULT_SETTINGS = {
-    RANDOM_FOREST: {"trees": 200, "depth": 10, "min_leaf": 4, "features": "sqrt"},
+    RANDOM_FOREST: {"trees": 200, "depth": 10, "min_leaf": 4, "features": "sqrt", **_MEMORY},
     ADABOOST: {"rounds": 100, "rate": 0.1, "depth": 3},
-    BOOSTED_TREES: {"rounds": 300, "rate": 0.1, "depth": 4, "row_share": 0.8, "column_share": 0.8},
+    BOOSTED_TREES: {"rounds": 300, "rate": 0.1, "depth": 4, "row_share": 0.8, "column_share": 0.8, **_MEMORY},
     LEAF_CAPPED_TREES: {
-        "rounds": 300, "rate": 0.1, "leaves": 31, "min_leaf": 20, "row_share": 1.0, "column_share": 1.0
+        "rounds": 300, "rate": 0.1, "leaves": 31, "min_leaf": 20, "row_share": 1.0, "column_share": 1.0, **_MEMORY
     },
 }
 
@@ -47,12 +48,23 @@ FULL_GRID: Grid = {
     },
 }
 
+# The two cheapest members of the full search in each family.
+LIGHT_GRID: Grid = {
+    RANDOM_FOREST: {"trees": [200], "depth": [10], "min_leaf": [4], "features": ["sqrt", "log2"]},
+    ADABOOST: {"rounds": [100], "rate": [0.1, 0.2], "depth": [2]},
+    BOOSTED_TREES: {"rounds": [300], "rate": [0.05, 0.1], "depth": [4], "row_share": [0.8], "column_share": [0.8]},
+    LEAF_CAPPED_TREES: {
+        "rounds": [300], "rate": [0.05, 0.1], "leaves": [31], "min_leaf": [40],
+        "row_share": [0.8], "column_share": [0.8],
+    },
+}
+
 # Two small candidates per family, for a first model or a trial run of the whole chain.
 QUICK_GRID: Grid = {
     RANDOM_FOREST: {"trees": [20], "depth": [4, 6]},
-    ADABOOST: {"rounds": [2, 4], "rate": [0.2]},
-    BOOSTED_TREES: {"rounds": [5, 10]},
-    LEAF_CAPPED_TREES: {"rounds": [4, 8]},
+    ADABOOST: {"rounds": [4], "rate": [0.2], "depth": [3, 4]},
+    BOOSTED_TREES: {"rounds": [10], "rate": [0.05, 0.1]},
+    LEAF_CAPPED_TREES: {"rounds": [8], "min_leaf": [20, 40]},
 }
 
 
@@ -76,7 +88,7 @@ class Candidate:
             "seed": seed,
             "maxDepth": settings["depth"],
             "minInstancesPerNode": settings.get("min_leaf", 1),
-            "maxMemoryInMB": _histogram_megabytes(SparkSession.active()),
+            "maxMemoryInMB": settings["memory_mb"],
         }
         if self.family == RANDOM_FOREST:
             return RandomForestRegressor(numTrees=settings["trees"], featureSubsetStrategy=settings["features"], **tree)
@@ -89,11 +101,6 @@ class Candidate:
         )
 
 
-def _histogram_megabytes(spark: SparkSession) -> int:
-    """Spark ML's default budget for a task's split statistics, or less where that would exhaust the heap."""
-    return max(16, min(256, heap_per_task(spark) // 4 // 2**20))
-
-
 def candidate(family: str, **settings: Any) -> Candidate:
     """A candidate with the family's default for every setting that is not given.
 
