@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -9,7 +11,9 @@ from pyspark.errors import PySparkException
 from tests.compare import rows_of
 from wearline.plans.staging import small_table
 from wearline.sources.files import Files
-from wearline.sources.stores import AppendOnlyStore, KeyedTable, VersionedFolder
+from wearline.sources.stores import (
+    BUCKETS_SETTING, MAX_LAYERS, PART, AppendOnlyStore, KeyedTable, SeparateOutputs, VersionedFolder,
+)
 
 
 def pairs(spark, *rows):
@@ -44,9 +48,9 @@ def test_a_key_is_appended_once_even_after_a_failed_load(spark, tmp_path):
     assert set(rows_of(store.read())) == {("a", 1), (None, 3), ("0", 4)}
 
 
-@pytest.mark.parametrize("max_versions", [2, 16])
-def test_upserts_replace_and_delete_by_key(spark, tmp_path, max_versions):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_versions)
+@pytest.mark.parametrize(("max_layers", "bucket_by"), [(2, ["key"]), (16, [])])
+def test_upserts_replace_and_delete_by_key(spark, tmp_path, max_layers, bucket_by):
+    table = KeyedTable(spark, str(tmp_path), ["key"], bucket_by, max_layers)
     table.upsert(pairs(spark, ("a", 1), ("a", 2), ("b", 1), (None, 1), ("c", 1)))
     at_first = table.read()
     table.upsert(pairs(spark, ("a", 3), (None, 3)), delete=pairs(spark, ("a", 0), ("b", 0), ("c", 0)))
@@ -59,7 +63,7 @@ def test_upserts_replace_and_delete_by_key(spark, tmp_path, max_versions):
 
 
 def test_merging_small_changes_leaves_the_bulk_alone_and_keeps_deletions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_versions=2)
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_layers=2)
     bulk = table.upsert(spark.range(50_000).selectExpr("STRING(id) AS key", "INT(id) AS value")).inputFiles()
     for step in range(3):
         table.upsert(pairs(spark, ("7", -step)), delete=pairs(spark, (str(step), 0)))
@@ -68,13 +72,54 @@ def test_merging_small_changes_leaves_the_bulk_alone_and_keeps_deletions(spark,
     assert rows_of(table.read().where("value < 5")) == [("3", 3), ("4", 4), ("7", -2)]
 
 
-@pytest.mark.parametrize("serial_bytes", [0, 10**9], ids=["by_spark", "file_by_file"])
-def test_copying_a_folder_keeps_tables_and_records(spark, tmp_path, serial_bytes):
-    files, rows = Files(spark), pairs(spark, ("a", 1), ("b", 2))
-    rows.write.partitionBy("key").parquet(f"{tmp_path}/run/table")
-    files.write_json(f"{tmp_path}/run/metrics.json", {"rmse": 1.5})
-    files.copy_folder(f"{tmp_path}/run", f"{tmp_path}/copy", serial_bytes)
-    assert rows_of(spark.read.parquet(f"{tmp_path}/copy/table"), "key", "value") == rows_of(rows)
-    assert files.read_json(f"{tmp_path}/copy/metrics.json") == {"rmse": 1.5}
+def test_an_append_opens_only_its_own_buckets_even_after_their_number_changed(spark, tmp_path):
+    def store(buckets):
+        session = spark.newSession()
+        session.conf.set(BUCKETS_SETTING, buckets)
+        return AppendOnlyStore(session, str(tmp_path), pairs(spark).schema, ["key"], bucket_by=["key"])
+
+    store(4).append(pairs(spark, *((str(number), 0) for number in range(100))))
+    store(7).append(pairs(spark, *((str(number), 1) for number in range(200))))
+    offered = pairs(spark, ("5", 2), ("150", 2), ("new", 2))
+    others = set(store(7).paths()) - set(store(7).paths(near=offered))
+    assert len(others) >= 5 and store(7).read().count() == 200
+    for file in (file for folder in others for file in Path(folder).glob("*.parquet")):
+        file.write_text("Made unreadable for the test, so that opening it is an error.")
+    assert store(7).append(offered) == {"rows": 1}
+
+
+def test_many_appends_leave_few_layers(spark, tmp_path):
+    store = AppendOnlyStore(spark, str(tmp_path), pairs(spark).schema, ["key"])
+    for number in range(MAX_LAYERS + 1):
+        store.append(pairs(spark, (str(number), number)))
+    assert len(store.paths()) <= MAX_LAYERS and rows_of(store.read(), "value") == list(zip(range(MAX_LAYERS + 1)))
+
+
+def test_publishing_a_key_again_replaces_all_its_tables_and_no_others(spark, tmp_path):
+    outputs = SeparateOutputs(spark, str(tmp_path), "key")
+    for tables in ({"x": [("a", 1), ("b", 1)], "y": [("a", 1), ("b", 1)]}, {"x": [("b", 2)], "y": []}):
+        with outputs.publish() as folder:
+            for name, rows in tables.items():
+                outputs.divided(pairs(spark, *rows)).write.partitionBy(PART).parquet(f"{folder}/{name}")
+    assert [rows_of(spark.read.parquet(*outputs.paths(name))) for name in "xy"] == [[("a", 1), ("b", 2)], [("a", 1)]]
+
+
+def test_a_copy_has_the_same_bytes_and_looks_whole_only_once_it_is(spark, tmp_path, monkeypatch):
+    def contents(name):
+        paths = filter(Path.is_file, (tmp_path / name).rglob("[!.]*"))
+        return {path.relative_to(tmp_path / name): path.read_bytes() for path in paths}
+
+    files, copy_files, looked_whole = Files(spark), Files.copy_files, []
+    with VersionedFolder(spark, f"{tmp_path}/a run").publish() as folder:
+        pairs(spark, ("a b", 1), ("c/d", 2)).write.partitionBy("key").parquet(f"{folder}/table")
+        files.write_json(f"{folder}/table/_side.json", {"rmse": 1.5})
+
+    def watched(*arguments):
+        looked_whole.append(VersionedFolder(spark, f"{tmp_path}/a copy").exists())
+        copy_files(*arguments)
+
+    monkeypatch.setattr(Files, "copy_files", watched)
+    files.copy_folder(f"{tmp_path}/a run", f"{tmp_path}/a copy")
+    assert contents("a copy") == contents("a run") and looked_whole == [False] * 3
     with pytest.raises(FileExistsError):
-        files.copy_folder(f"{tmp_path}/run", f"{tmp_path}/copy")
+        files.copy_folder(f"{tmp_path}/a run", f"{tmp_path}/a copy")

@@ -11,16 +11,24 @@ from pyspark.errors import StreamingQueryException
 
 from tests import fleets
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from wearline.jobs.refresh import LabelStore, ReadingHistory, RollingStore
-from wearline.layout import ENGINES
+from wearline.jobs.refresh import GapStore, LabelStore, ReadingHistory, RollingStore
+from wearline.layout import ENGINES, Layout
+from wearline.operators.incremental import BLOCK_CYCLES, neighbourhoods
 from wearline.operators.temporal import moving_moments, rolling_statistics
 from wearline.queries import exchange_sql, features_sql, inputs, updates_sql
-from wearline.sources.files import Files
-from wearline.sources.stores import COMPLETE
+from wearline.sources.files import COMPLETE, Files
 from wearline.sources.tables import SCHEMAS, table_path
 from wearline.streaming import arrivals, monitors, units
 from wearline.streaming.runner import replay
 
+ONE_SENSOR = Layout(settings=(), sensors=("heat",))
+
+
+def one_unit(spark, cycles):
+    """The readings of one unit at those of the cycles up to 200,000 that meet a SQL condition on ``id``."""
+    ids = "id AS record_id", "'test' AS split", "'A' AS subset", "1L AS unit_number", "id AS time_in_cycles"
+    return spark.range(0, 200_001, 1, 2).where(cycles).selectExpr(*ids, "DOUBLE(id * id) AS heat")
+
 
 class Feed:
     """A folder into which the rough fleet's rows arrive in three files, in no particular order."""
@@ -62,7 +70,7 @@ def assert_survives(job, sql, feed, folder, data_dir):
     (units.dedupe_readings, updates_sql.EARLIEST_READINGS, 2),
     (units.unit_status, updates_sql.UNIT_STATUS, 2),
     (units.rolling_features, updates_sql.STREAMED_TRENDS, 3),
-    (units.open_gaps, updates_sql.OPEN_GAPS, 3),
+    (units.open_gaps, updates_sql.OPEN_GAPS, 2),
     (monitors.normalization_statistics, updates_sql.RUNNING_STATISTICS, 2),
     (monitors.daily_missingness, updates_sql.DAILY_MISSING_SHARES, 2),
 ], ids=lambda value: getattr(value, "__name__", ""))
@@ -71,6 +79,41 @@ def test_a_replayed_batch_is_not_counted_twice(spark, rough_data, tmp_path, monk
     assert_survives(job, sql, Feed(spark, tmp_path / "feed", "telemetry"), str(tmp_path), rough_data)
 
 
+def merge_through_a_crash(store, batches):
+    """Merges the batches as a stream would: the one in which the job stops is merged again."""
+    crashes = 0
+    for batch in batches:
+        try:
+            store.merge(batch)
+        except OSError:
+            crashes += 1
+            store.merge(batch)
+    assert crashes == 1
+
+
+@pytest.mark.parametrize("fatal_commit", [1, 2, 3])
+def test_gaps_survive_a_stop_after_any_commit_as_the_span_grows_both_ways(spark, tmp_path, monkeypatch, fatal_commit):
+    crash_after_commit(monkeypatch, fatal_commit)
+    store = GapStore(spark, str(tmp_path))
+    merge_through_a_crash(store, [one_unit(spark, f"id IN {cycles}") for cycles in ("(11, 12, 13)", "(18)", "(5, 15)")])
+    assert rows_of(store.read(), "gap_start", "gap_end") == [(6, 10), (14, 14), (16, 17)]
+
+
+@pytest.mark.parametrize("fatal_commit", [1, 2, 3, 4])
+def test_features_survive_a_stop_after_any_commit(spark, tmp_path, monkeypatch, fatal_commit):
+    crash_after_commit(monkeypatch, fatal_commit)
+    store = RollingStore(spark, str(tmp_path), ["diff"], ONE_SENSOR)
+    merge_through_a_crash(store, [one_unit(spark, "id IN (2, 4)"), one_unit(spark, "id IN (1, 5)")])
+    assert rows_of(store.table.read(), "record_id", "diff") == [(1, [0.0]), (2, [3.0]), (4, [12.0]), (5, [9.0])]
+
+
+def test_deduplication_keeps_no_state_in_the_stream(spark, tmp_path):
+    feed = Feed(spark, tmp_path / "feed", "telemetry")
+    feed.deliver(1)
+    job = units.dedupe_readings(feed.stream, str(tmp_path))
+    assert not job.result().isEmpty() and not job.query.lastProgress.stateOperators
+
+
 def test_weekly_drift_survives_a_crash(spark, rough_data, tmp_path, monkeypatch):
     monitors.save_drift_baseline(inputs.telemetry(spark, rough_data), f"{tmp_path}/baseline")
     crash_after_commit(monkeypatch, 2)
@@ -103,7 +146,7 @@ def test_merged_labels_equal_a_rebuild_and_merging_again_changes_nothing(straine
     store.merge(train.where("time_in_cycles > 10"))
     assert set(rows_of(store.merge(train), "outcome")) == {("unchanged",)}
     rebuilt = f"SELECT * EXCLUDE (last_cycle) FROM ({features_sql.RUN_TO_FAILURE_LABELS})"
-    assert_matches_sql(store.table.read().drop("split"), rebuilt, rough_data)
+    assert_matches_sql(store.read().drop("split"), rebuilt, rough_data)
 
 
 def test_one_late_reading_rewrites_one_window_of_rows(spark, sound_data, tmp_path):
@@ -117,13 +160,24 @@ def test_one_late_reading_rewrites_one_window_of_rows(spark, sound_data, tmp_pat
     assert_matches_sql(store.table.read().drop("outcome"), features_sql.MOVING_MEANS_AND_DEVIATIONS, sound_data)
 
 
-def test_a_long_history_is_read_only_near_the_arrivals(spark, sound_data, tmp_path):
-    readings, history = inputs.series(spark, sound_data).select(*ENGINES.ids), ReadingHistory(spark, str(tmp_path))
-    for ids in [(1, 2), (3, 20), (4, 5), (6, 7), (9, 10), (11, 12), (200, 201)]:
-        history.append(readings.where(f"record_id IN {ids}"))
-    near = history.around(readings.where("record_id = 8"), reach=1)
-    assert [row[0] for row in rows_of(near)] == [3, 6, 7, 9, 10, 20]
-    assert history.around(readings.where("record_id = 500"), reach=1).isEmpty()
+def test_two_arrivals_far_apart_cost_two_windows_each(spark, tmp_path):
+    history, arrived = ReadingHistory(spark, str(tmp_path)), one_unit(spark, "id IN (500, 100500)")
+    history.append(one_unit(spark, "id NOT IN (500, 100500)"))
+    blocks = history.around(arrived, reach=19)
+    # Each arrival's own block and those next to it; the first block has only one.
+    assert blocks.count() == 5 * BLOCK_CYCLES - 2 and len(blocks.inputFiles()) <= 5
+    recomputed = rows_of(neighbourhoods(blocks, arrived, 19), "record_id")
+    assert recomputed == list(zip([*range(481, 520), *range(100481, 100520)]))
+
+
+def test_a_history_has_few_layers_and_finds_neighbours_across_long_gaps(spark, tmp_path):
+    history = ReadingHistory(spark, str(tmp_path), max_layers=2)
+    for cycles in ("(1, 5000)", "(9000, 70000)", "(20000, 70001)", "(90000)"):
+        history.append(one_unit(spark, f"id IN {cycles}"))
+    assert len(history.folder.layers()) <= 2
+    near = history.around(one_unit(spark, "id = 40000"), reach=2)
+    assert rows_of(near, "record_id") == list(zip([9000, 20000, 70000, 70001]))
+    assert history.around(one_unit(spark, "id = 1").replace("A", "B"), reach=2).isEmpty()
 
 
 def test_many_small_merges_equal_a_rebuild(spark, rough_data, tmp_path):

@@ -10,10 +10,11 @@ from pyspark.sql.types import StructType
 from wearline.functions.sql import assigned, ident, idents, named
 from wearline.layout import ENGINES, Layout
 from wearline.operators.columns import stack
+from wearline.operators.incremental import series_block
 from wearline.operators.readings import nan_as_null
 from wearline.plans.joins import Lookup
 from wearline.plans.segments import first_rows
-from wearline.plans.staging import materialize, run_together, small_table, spread
+from wearline.plans.staging import materialize, run_together, small_table, spread, work_folder
 from wearline.sources.deliveries import DELIVERY, FILE_PREFIXES, LINE_NO, dataset_lines, reading_lines, truth_lines
 from wearline.sources.stores import AppendOnlyStore, VersionedFolder
 
@@ -32,7 +33,7 @@ def document_store(spark: SparkSession, location: str, layout: Layout = ENGINES)
         layout.split: "string",
     }
     schema = StructType.fromDDL(", ".join(f"{ident(name)} {data_type}" for name, data_type in fields.items()))
-    return AppendOnlyStore(spark, f"{location}/documents", schema, list(key), "json")
+    return AppendOnlyStore(spark, f"{location}/documents", schema, list(key), "json", bucket_by=[DELIVERY])
 
 
 def load_deliveries(lines: DataFrame, location: str, layout: Layout = ENGINES) -> dict[str, int]:
@@ -83,20 +84,22 @@ def append_monthly_loads(readings: DataFrame, location: str, layout: Layout = EN
     differ from the stored ones, which are corrections that the store did not take.
     """
     spark, key, loaded_at = readings.sparkSession, layout.reading_key, ident(layout.loaded_at)
-    store = AppendOnlyStore(spark, location, readings.schema, key)
+    store = AppendOnlyStore(spark, location, readings.schema, key, bucket_by=list(series_block(layout).values()))
+    # The input is read once and laid out by month, so that each load reads only its own rows.
     loads = readings.withColumns(assigned(load_month=f"trunc(DATE({loaded_at}), 'month')"))
+    staged = work_folder(spark, "loads")
+    loads.write.partitionBy("load_month").parquet(staged)
+    loads = spark.read.schema(loads.schema).parquet(staged)
 
     stored, progress = store.read().count(), []
-    for (month,) in sorted(loads.select("load_month").distinct().collect()):
-        load = loads.where(f"{loaded_at} >= DATE '{month}' AND {loaded_at} < add_months(DATE '{month}', 1)")
-        inserted = store.append(load, first_by=ident(layout.record))["rows"]
+    for month, offered in sorted(loads.groupBy("load_month").count().collect()):
+        inserted = store.append(loads.where(f"load_month = DATE '{month}'"), first_by=ident(layout.record))["rows"]
         stored += inserted
-        progress.append((month, inserted, stored))
+        progress.append((month, offered, inserted, stored))
 
-    offered = loads.groupBy("load_month").agg(*named(n_offered="count(*)"))
     return (
-        offered.join(small_table(spark, progress, "load_month date, n_inserted bigint, n_stored bigint"), "load_month")
-        .join(_conflicts(loads, store.read(), layout).groupBy("load_month").count(), "load_month", "left")
+        small_table(spark, progress, "load_month date, n_offered bigint, n_inserted bigint, n_stored bigint")
+        .join(_conflicts(loads, store.read(near=loads), layout).groupBy("load_month").count(), "load_month", "left")
         .withColumns(assigned(n_skipped="n_offered - n_inserted", n_conflicting="coalesce(count, 0)"))
         .select("load_month", "n_offered", "n_inserted", "n_skipped", "n_conflicting", "n_stored")
     )

@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 import json
+import re
+import shutil
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
+from itertools import groupby
 from typing import Any
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
-# Tables up to this size are copied file by file; larger ones are rewritten by a Spark job.
-SERIAL_COPY_BYTES = 64 * 1024 * 1024
+from wearline.plans.staging import small_table
+
+# The files that tell a reader that their folder is whole: Spark's for a table, and ours for a version.
+SUCCESS = "_SUCCESS"
+COMPLETE = "_COMPLETE"
 
 
 class Files:
@@ -36,6 +45,23 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
+    def names_below(self, folder: str) -> Iterator[str]:
+        """The paths of all files in a tree, relative to it."""
+        system, location = self._locate(folder)
+        start, listing = len(system.makeQualified(location).toString()) + 1, system.listFiles(location, True)
+        while listing.hasNext():
+            yield listing.next().getPath().toString()[start:]
+
+    def depth(self, path: str) -> int:
+        """How many names lead to a path from the root of its file system."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).depth()
+
+    def arrow_uri(self, path: str) -> str:
+        """The absolute URI under which PyArrow finds a path inside a task."""
+        system, location = self._locate(path)
+        return re.sub("^s3[an]:", "s3:", system.makeQualified(location).toUri().toASCIIString())
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         system, location = self._locate(path)
@@ -56,24 +82,49 @@ class Files:
         with closing(system.open(location)) as stream:
             return json.loads(stream.readAllBytes())
 
-    def write_json(self, path: str, content: Any) -> None:
-        """Writes one line of JSON to a file that must not exist yet."""
+    def write_json(self, path: str, *records: Any) -> None:
+        """Writes one line of JSON per record to a file that must not exist yet."""
         system, location = self._locate(path)
         with closing(system.create(location, False)) as stream:
-            stream.write(json.dumps(content).encode() + b"\n")
+            stream.write("".join(json.dumps(record) + "\n" for record in records).encode())
+
+    def add_json(self, folder: str, name: str, records: Iterable[Any]) -> None:
+        """Adds a file to a folder that others may be reading. It is written under a hidden name, and appears whole."""
+        self.write_json(f"{folder}/.{name}", *records)
+        system, hidden = self._locate(f"{folder}/.{name}")
+        if not system.rename(hidden, self._path_class(f"{folder}/{name}")):
+            raise OSError(f"Could not add {name} to {folder}.")
+
+    def copy_folder(self, source: str, target: str) -> None:
+        """Copies a tree to a new location, byte for byte, with the files spread over the executors.
+
+        Markers follow the data, inner ones first, so no folder of an interrupted copy looks whole unless it is.
+        """
+        def turn(name: str) -> tuple[bool, int]:
+            is_marker = name.rpartition("/")[2] in (SUCCESS, COMPLETE)
+            return is_marker, -name.count("/") if is_marker else 0
 
-    def copy_folder(self, source: str, target: str, serial_bytes: int = SERIAL_COPY_BYTES) -> None:
-        """Copies a tree of artifacts to a new location, leaving its large Parquet tables to the executors."""
-        system, location = self._locate(source)
-        target_system, target_location = self._locate(target)
-        if target_system.exists(target_location):
+        if self.exists(target):
             raise FileExistsError(target)
-        if system.getFileStatus(location).isFile() or self.size(source) <= serial_bytes:
-            self._hadoop.FileUtil.copy(system, location, target_system, target_location, False, False, self._settings)
-            return
-        names = self.names(source)
-        if any(name.endswith(".parquet") for name in names):
-            self._spark.read.parquet(source).write.parquet(target)
-        else:
-            for name in names:
-                self.copy_folder(f"{source}/{name}", f"{target}/{name}", serial_bytes)
+        for _, names in groupby(sorted(self.names_below(source), key=turn), turn):
+            self.copy_files(source, target, list(names))
+
+    def copy_files(self, source: str, target: str, names: Sequence[str]) -> None:
+        """Copies files by their paths relative to two folders. A task that is run again writes the same bytes again."""
+        uris = self.arrow_uri(source), self.arrow_uri(target)
+
+        def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            (old_system, old_root), (new_system, new_root) = map(FileSystem.from_uri, uris)
+            for batch in batches:
+                for name in batch["name"].to_pylist():
+                    new_system.create_dir(f"{new_root}/{name}".rpartition("/")[0])
+                    with (
+                        old_system.open_input_stream(f"{old_root}/{name}", compression=None) as original,
+                        new_system.open_output_stream(f"{new_root}/{name}", compression=None) as duplicate,
+                    ):
+                        shutil.copyfileobj(original, duplicate)
+                yield batch
+
+        tasks = min(len(names), self._spark.sparkContext.defaultParallelism)
+        listed = small_table(self._spark, zip(names), "name string").repartition(tasks)
+        listed.mapInArrow(copy, listed.schema).write.format("noop").mode("append").save()

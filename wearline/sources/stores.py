@@ -8,24 +8,34 @@ showing the state from which it was read. How long superseded folders are kept i
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from functools import cache, reduce
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wearline.functions.sql import named
+from wearline.functions.sql import ident, named
 from wearline.plans.joins import join_on
 from wearline.plans.segments import first_rows
-from wearline.sources.files import Files
+from wearline.sources.files import COMPLETE, Files
 
 STARTED = "_STARTED"
-COMPLETE = "_COMPLETE"
 NOTE = "_note.json"
 DELETED = "_deleted"
+# The name of the folders into which a table is divided. Its files keep the columns that the division follows.
+PART = "part"
+BUCKETS_SETTING = "spark.wearline.storeBuckets"
+DEFAULT_BUCKETS = 16
+MAX_LAYERS = 16
+
+
+def in_parts(rows: DataFrame, part: str) -> DataFrame:
+    """Adds ``PART`` from SQL text and gathers the rows by it. A small part becomes one file, and a huge one many."""
+    return rows.withColumn(PART, F.expr(part)).hint("rebalance", PART)
 
 
 class VersionedFolder:
@@ -41,6 +51,9 @@ class VersionedFolder:
     def _path(self, number: int) -> str:
         return f"{self.root}/v{number:06d}"
 
+    def _parts(self, table: str) -> list[str]:
+        return [name for name in self._files.names(table) if name.startswith(f"{PART}=")]
+
     def versions(self) -> Iterator[str]:
         """The paths of the complete versions, newest first."""
         paths = map(self._path, reversed(self._numbers()))
@@ -70,63 +83,180 @@ class VersionedFolder:
         self._files.create_marker(f"{path}/{COMPLETE}")
 
 
+class SeparateOutputs(VersionedFolder):
+    """Tables with a folder for each value of ``key``, such as a delivery.
+
+    A version replaces, in all tables at once, what was published for the values that it has, and leaves the others.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str) -> None:
+        super().__init__(spark, root)
+        self._key = key
+
+    def divided(self, rows: DataFrame) -> DataFrame:
+        """The rows, ready to be written partitioned by ``PART`` into a table of a version."""
+        return in_parts(rows, ident(self._key))
+
+    def paths(self, table: str) -> list[str]:
+        """The folders that hold a table's current rows."""
+        paths, superseded = [], set()
+        for version in self.versions():
+            parts = {name: self._parts(f"{version}/{name}") for name in self._files.names(version) if name[0] != "_"}
+            paths += [f"{version}/{table}/{part}" for part in parts.get(table, ()) if part not in superseded]
+            superseded.update(*parts.values())
+        return paths
+
+
+class LayeredFolder(VersionedFolder):
+    """Versions that are the layers of one table, so that a change costs what it writes.
+
+    ``bucket_by`` is SQL text for values by whose hash a layer is divided into folders; a change then reads only the
+    buckets that it falls into. Each layer notes its own rule, so ``BUCKETS_SETTING`` can be raised as the table grows.
+    One process may write at a time.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        bucket_by: Sequence[str] = (),
+        max_layers: int = MAX_LAYERS,
+        file_format: str = "parquet",
+    ) -> None:
+        super().__init__(spark, root)
+        self._max_layers, self._format = max_layers, file_format
+        hashed, count = ", ".join(f"STRING({value})" for value in bucket_by), spark.conf.get(BUCKETS_SETTING, None)
+        self.bucket_rule = f"pmod(xxhash64({hashed}), {int(count or DEFAULT_BUCKETS)})" if bucket_by else None
+
+    def layers(self) -> list[str]:
+        """The versions that have not been merged into a later one, oldest first."""
+        live = []
+        for version in self.versions():
+            live.insert(0, version)
+            if (kept := self.note(version).get("kept")) is not None:
+                return [f"{self.root}/{name}" for name in kept] + live
+        return live
+
+    def add(
+        self, rows: DataFrame, observe: Sequence = (), index_by: Mapping[str, str] | None = None, **note: Any
+    ) -> str:
+        """Writes the rows as a new layer and returns its path. ``observe`` are arguments of ``DataFrame.observe``.
+
+        With ``index_by``, names and SQL text, the layer gets a table ``index``: per value, its ``folder`` below the
+        root and its ``n_rows``.
+        """
+        parts = [PART] if self.bucket_rule else []
+        placed = in_parts(rows, self.bucket_rule) if parts else rows
+        with self.publish(schema=rows.schema.jsonValue(), bucket_rule=self.bucket_rule, **note) as layer:
+            writer = (placed.observe(*observe) if observe else placed).write.partitionBy(*parts)
+            writer.save(f"{layer}/rows", self._format, ignoreNullFields=False)
+            if index_by:
+                folder = f"'{layer.rpartition('/')[2]}/rows/{PART}=' || {self.bucket_rule}"
+                index = rows.groupBy(*named(index_by, folder=folder)).agg(*named(n_rows="count(*)"))
+                index.write.parquet(f"{layer}/index")
+        return layer
+
+    def folders(self, layers: Sequence[str], near: DataFrame | None = None) -> list[list[str]]:
+        """For each layer, the folders of its rows: all, or those of the buckets that the rows ``near`` fall into."""
+        @cache
+        def touched(rule: str) -> set[str]:
+            return {f"{PART}={bucket}" for bucket, in near.selectExpr(rule).distinct().collect()}
+
+        def folders_of(layer: str) -> list[str]:
+            if not (rule := self.note(layer).get("bucket_rule")):
+                return [f"{layer}/rows"]
+            wanted = (name for name in self._parts(f"{layer}/rows") if near is None or name in touched(rule))
+            return [f"{layer}/rows/{name}" for name in wanted]
+
+        return list(map(folders_of, layers))
+
+    def merge_if_due(self, rewrite: Callable[..., object]) -> None:
+        """Beyond ``max_layers``, has ``rewrite(layers, **note)`` turn the newest into one new layer.
+
+        A layer is left alone until the later ones add up to half its size, so the bulk is rarely rewritten.
+        """
+        live = self.layers()
+        if len(live) <= self._max_layers:
+            return
+        sizes, first = list(map(self._files.size, live)), len(live) - 2
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        rewrite(live[first:], kept=[layer.rpartition("/")[2] for layer in live[:first]])
+
+
 class AppendOnlyStore:
-    """A table that takes each key once and never changes a stored row. Null keys equal each other."""
+    """A table that takes each key once and never changes a stored row. Null keys equal each other.
+
+    ``bucket_by`` is as for ``LayeredFolder``, and must follow from the key.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, key: Sequence[str], file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType,
+        key: Sequence[str],
+        file_format: str = "parquet",
+        bucket_by: Sequence[str] = (),
     ) -> None:
-        self._spark, self._folder = spark, VersionedFolder(spark, root)
+        self._spark, self._folder = spark, LayeredFolder(spark, root, bucket_by, file_format=file_format)
         self._schema, self._key, self._format = schema, list(key), file_format
 
-    def paths(self) -> list[str]:
-        """The folders that hold the stored rows."""
-        return [f"{version}/rows" for version in self._folder.versions()]
+    def paths(self, near: DataFrame | None = None) -> list[str]:
+        """The folders that hold the stored rows, or at least those with a key of the rows ``near``."""
+        return list(chain(*self._folder.folders(self._folder.layers(), near)))
 
-    def read(self) -> DataFrame:
-        return self._spark.read.load(self.paths(), self._format, self._schema)
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        return self._spark.read.load(self.paths(near), self._format, self._schema)
 
     def append(
         self, rows: DataFrame, first_by: str | None = None, counts: Mapping[str, str] | None = None
     ) -> dict[str, int]:
-        """Stores the rows whose key is new, all or none of them. One process may append at a time.
+        """Stores the rows whose key is new, all or none of them.
 
         If ``rows`` can hold a key twice, ``first_by`` is the SQL ordering that says which row is offered. Returns how
         many inserted rows meet each SQL condition in ``counts``; by default, their total under ``rows``.
         """
         offered = first_rows(rows, self._key, first_by) if first_by else rows
         if self._folder.exists():
-            offered = join_on(offered, self.read().select(*self._key), self._key, "left_anti")
+            offered = join_on(offered, self.read(near=rows).select(*self._key), self._key, "left_anti")
         inserted = Observation()
         tallies = named({name: f"count_if({condition})" for name, condition in (counts or {"rows": "true"}).items()})
-        with self._folder.publish() as version:
-            new_rows = offered.select(*self._schema.names).observe(inserted, *tallies)
-            new_rows.write.save(f"{version}/rows", self._format, ignoreNullFields=False)
+        self._folder.add(offered.select(*self._schema.names), observe=(inserted, *tallies))
+        self._folder.merge_if_due(self._concatenate)
         return inserted.get
 
+    def _concatenate(self, layers: Sequence[str], **note: Any) -> None:
+        paths = list(chain(*self._folder.folders(layers)))
+        self._folder.add(self._spark.read.load(paths, self._format, self._schema), **note)
+
 
 class KeyedTable:
     """A Parquet table in which new rows replace all stored rows of the same key.
 
-    An upsert writes just its own rows, so it costs what the change costs, and reading hides the rows whose key a later
-    version has. Repeating an upsert leaves the table as it was, so a replayed micro-batch is harmless.
-
-    A reader never has more than ``max_versions`` to combine: beyond that, the newest are merged into one. This takes
-    one writer at a time; with ``max_versions=None`` nothing is merged, and the table can have several.
+    An upsert writes just its own rows, and reading hides the rows whose key a later layer has. Repeating an upsert
+    leaves the table as it was, so a replayed micro-batch is harmless. ``bucket_by`` is as for ``LayeredFolder``, and
+    must be the same for all rows and deletions of a key.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], max_versions: int | None = 16) -> None:
-        self._spark, self._folder = spark, VersionedFolder(spark, root)
-        self.key, self._max_versions = list(key), max_versions
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        key: Sequence[str],
+        bucket_by: Sequence[str] = (),
+        max_layers: int = MAX_LAYERS,
+    ) -> None:
+        self._spark, self._folder, self.key = spark, LayeredFolder(spark, root, bucket_by, max_layers), list(key)
 
     def exists(self) -> bool:
         return self._folder.exists()
 
-    def read(self) -> DataFrame:
-        versions = self._live_versions()
-        if not versions:
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """All rows, or only the buckets that the rows ``near`` fall into."""
+        if not (layers := self._folder.layers()):
             raise FileNotFoundError(f"Nothing has been written to {self._folder.root}.")
-        return self._latest(versions).where(f"NOT {DELETED}").drop(DELETED)
+        return self._latest(layers, near).where(f"NOT {DELETED}").drop(DELETED)
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> DataFrame:
         """Stores ``rows`` and, in the same step, removes the other keys in ``delete``. Returns the rows as written."""
@@ -134,44 +264,20 @@ class KeyedTable:
         if delete is not None and self.exists():
             deletions = delete.select(*self.key).withColumn(DELETED, F.lit(True))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        version = self._write(changes)
-        if self._max_versions and len(live := self._live_versions()) > self._max_versions:
-            self._merge_newest(live)
-        return self._latest([version]).where(f"NOT {DELETED}").drop(DELETED)
-
-    def _write(self, rows: DataFrame, **note: Any) -> str:
-        with self._folder.publish(schema=rows.schema.jsonValue(), **note) as version:
-            rows.write.parquet(f"{version}/rows")
-        return version
-
-    def _live_versions(self) -> list[str]:
-        """The versions that have not been merged into a later one, oldest first."""
-        live = []
-        for version in self._folder.versions():
-            live.insert(0, version)
-            if (kept := self._folder.note(version).get("kept")) is not None:
-                return [f"{self._folder.root}/{name}" for name in kept] + live
-        return live
+        layer = self._folder.add(changes)
+        self._folder.merge_if_due(lambda layers, **note: self._folder.add(self._latest(layers), **note))
+        return self._latest([layer]).where(f"NOT {DELETED}").drop(DELETED)
 
-    def _latest(self, versions: Sequence[str]) -> DataFrame:
-        """Each key's rows, or its deletion, from the last of these versions that has the key."""
+    def _latest(self, layers: Sequence[str], near: DataFrame | None = None) -> DataFrame:
+        """Each key's rows, or its deletion, from the last of these layers that has the key."""
         tables = []
-        for number, version in enumerate(versions):
-            schema = StructType.fromJson(self._folder.note(version)["schema"])
-            table = self._spark.read.schema(schema).parquet(f"{version}/rows")
-            tables.append(table.withColumn("_version", F.lit(number)))
+        for layer, paths in zip(layers, self._folder.folders(layers, near)):
+            table = self._spark.read.load(paths, "parquet", StructType.fromJson(self._folder.note(layer)["schema"]))
+            tables.append(table.withColumn("_layer", F.lit(len(tables))))
         *older, rows = tables
         if older:
             changes = reduce(DataFrame.unionByName, tables[1:])
-            last_changed = changes.groupBy(*self.key).agg(*named(_last="max(_version)"))
+            last_changed = changes.groupBy(*self.key).agg(*named(_last="max(_layer)"))
             compared = join_on(reduce(DataFrame.unionByName, older), last_changed, self.key, "left")
-            rows = rows.unionByName(compared.where("_last IS NULL OR _version = _last").drop("_last"))
-        return rows.drop("_version")
-
-    def _merge_newest(self, live: Sequence[str]) -> None:
-        """Leaves a version alone until the later ones add up to half its size, so the bulk is rarely rewritten."""
-        sizes = list(map(Files(self._spark).size, live))
-        first = len(live) - 2
-        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
-            first -= 1
-        self._write(self._latest(live[first:]), kept=[version.rpartition("/")[2] for version in live[:first]])
+            rows = rows.unionByName(compared.where("_last IS NULL OR _layer = _last").drop("_last"))
+        return rows.drop("_layer")
