@@ -4,23 +4,36 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
-from wearline.sources.tables import SCHEMAS
-
 TOLERANCE = 1e-7
 
 
+def of(*queries: Callable) -> pytest.MarkDecorator:
+    """Runs a test for each of the queries. The fixture ``result`` is what the module has ``started`` for it."""
+    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+
+
+def side_by_side(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[Callable, Future]]:
+    """Starts ``run`` for the queries of a module's selected tests. One at a time would leave most cores idle."""
+    tests = (item for item in request.session.items if item.module is request.module)
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(run, query) for query in dict.fromkeys(item.callspec.params["query"] for item in tests)}
+    pool.shutdown(cancel_futures=True)
+
+
 def run_sql(sql: str, data_dir: str | Path) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.sql(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
@@ -37,6 +50,18 @@ def plan_of(table: DataFrame) -> str:
     return printed.getvalue()
 
 
+def counting_scans(table: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
+    """The same rows, and a function that tells how many times over they have been read since."""
+    size, read = table.count(), table.sparkSession.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return table.mapInArrow(tally, table.schema), lambda: read.value / size
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows in any order, with floats equal up to rounding."""
     actual, expected = _ordered(map(tuple, actual)), _ordered(map(tuple, expected))

@@ -33,8 +33,15 @@ def strained(spark: SparkSession) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def given_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def small_data(given_data: Path) -> str:
+    return str(given_data / "sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -47,3 +54,8 @@ def sound_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     fleet = fleets.sound_fleet()
     tables = {**fleet, "fleet_documents": fleets.documents(fleet), "fleet_lines": fleets.delivery_lines(1, fleet)}
     return fleets.write_data_folder(tmp_path_factory.mktemp("sound"), tables)
+
+
+@pytest.fixture
+def result(started, query):
+    return started[query].result()

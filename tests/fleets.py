@@ -91,6 +91,13 @@ def file_lines(delivery: int, files: dict[str, list[str]]) -> list[dict]:
     ]
 
 
+def write_delivery_folder(folder: Path, lines: list[dict]) -> None:
+    folder.mkdir(parents=True)
+    for line in lines:
+        with (folder / line["file_name"]).open("a") as file:
+            file.write(line["line"] + "\n")
+
+
 def documents(fleet: dict[str, list[dict]], extra_bodies: tuple[str, ...] = ()) -> list[dict]:
     """A fleet as a mixed collection."""
     bodies = [json.dumps({name: row[name] for name in ENGINES.reading_columns}) for row in fleet["telemetry"]]

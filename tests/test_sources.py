@@ -11,7 +11,7 @@ import random
 import pytest
 
 from tests import fleets
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, counting_scans, rows_of
 from wearline.jobs.exports import export_csv
 from wearline.jobs.ingestion import ingest
 from wearline.jobs.loading import append_monthly_loads, document_store, load_deliveries
@@ -85,9 +85,10 @@ def test_ingestion_drops_empty_columns_keeps_rejects_and_warns(spark, tmp_path,
     bodies = [
         '{"split": "train", "unit_number": 1, "sensor_2": 5.5}', '{"0": 3, "subset": "FD001"}', '{"0": 3}', "{oops"
     ]
+    collection, scans = counting_scans(table_of(spark, bodies, "doc_id bigint, body string"))
     with caplog.at_level(logging.WARNING, "wearline"):
-        ingest(table_of(spark, bodies, "doc_id bigint, body string"), str(tmp_path))
-    assert "no test documents" in caplog.text
+        assert ingest(collection, str(tmp_path)).count() == 4
+    assert "no test documents" in caplog.text and scans() == 1
     for area in ("feature_store", "ingested"):
         assert spark.read.parquet(f"{tmp_path}/{area}/train").columns == ["doc_id", "unit_number", "sensor_2", "split"]
         assert rows_of(spark.read.parquet(f"{tmp_path}/{area}/truth")) == [(1, "FD001", 3)]
@@ -154,6 +155,23 @@ def test_lines_keep_their_place_when_a_file_is_read_in_many_splits(spark, tmp_pa
     assert rows_of(truth, "delivery_id", "unit_number", "line_no", "rul") == expected
 
 
+def test_folders_with_like_names_are_different_deliveries(spark, tmp_path):
+    root, names = tmp_path / "in box", ["north/7", "south/7", "07", "7"]
+    for truth, name in enumerate(names):
+        files = {"test_FD001.txt": [f"1 1 {truth}"], "RUL_FD001.txt": [str(truth)]}
+        fleets.write_delivery_folder(root / name, fleets.file_lines(0, files))
+    fleets.write_delivery_folder(root / "8", fleets.file_lines(0, {"readme.md": ["Nothing was measured."]}))
+
+    lines = deliveries.read_delivery_folders(spark, f"{root}/")
+    assert load_deliveries(lines, f"{tmp_path}/store") == {"train": 0, "test": 4, "truth": 4}
+    stored = document_store(spark, f"{tmp_path}/store").read().groupBy("delivery_id", "unit_number").max("ops_1", "rul")
+    assert rows_of(stored.drop("delivery_id")) == [(1, float(truth), truth) for truth in range(4)]
+    assert rows_of(lines.where("delivery_id BETWEEN 0 AND 1000").select("delivery_id").distinct()) == [(7,), (8,)]
+    assert rows_of(deliveries.list_deliveries(spark, f"{root}/north/7"), "delivery_id") == [(7,)]
+    with pytest.raises(ValueError, match="north/7 and .*south/7 would both be delivery 7"):
+        deliveries.read_delivery_folders(spark, f"{root}/*th")
+
+
 def test_loading_again_completes_the_store_without_duplicates(spark, rough_data, tmp_path):
     lines, location = read_table(spark, rough_data, "fleet_lines"), str(tmp_path)
     first = load_deliveries(lines.where("delivery_id = 1"), location)

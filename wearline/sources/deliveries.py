@@ -16,6 +16,7 @@ from wearline.functions.sql import (
 from wearline.layout import ENGINES, TEST, TRAIN, TRUTH, Layout
 from wearline.plans.segments import with_row_number
 from wearline.plans.staging import materialize
+from wearline.sources.files import Files
 
 DELIVERY = "delivery_id"
 LINE_NO = "line_no"
@@ -24,23 +25,47 @@ FILE_PREFIXES = {TRAIN: "train_", TEST: "test_", TRUTH: "RUL_"}
 FIELD = r"\S++"
 
 
+def _folder_and_id(spark: SparkSession, root: str) -> tuple[str, str]:
+    """SQL text for the folder of a file below ``root``, and for that folder's ``delivery_id``."""
+    folder = "regexp_extract(_metadata.file_path, '^[^/]*(?://[^/]*)?/(.*)/', 1)"
+    below_root = f"regexp_extract({folder}, '^(?:[^/]*/){{0,{Files(spark).depth(root)}}}(.*)', 1)"
+    number = parse_integer(below_root)
+    return folder, f"IF(STRING({number}) = {below_root}, {number}, xxhash64({below_root}))"
+
+
+def list_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """The ``delivery_id`` and ``folder`` of every folder at or below ``root`` that holds a file. No file is opened.
+
+    The id follows from the whole path below the root, so always give a store the same root. A path that is a plain
+    number is its own id; any other, such as ``north/7`` or ``07``, is hashed. The root itself goes by its name. Two
+    folders that would share an id are an error.
+    """
+    folder, number = _folder_and_id(spark, root)
+    files = spark.read.format("binaryFile").load(root, recursiveFileLookup=True)
+    listed = materialize(files.select(*named({DELIVERY: number}, folder=folder)).distinct())
+    clashes = listed.groupBy(DELIVERY).agg(*named(one="min(folder)", other="max(folder)")).where("one != other")
+    if clash := clashes.first():
+        raise ValueError(f"The folders /{clash.one} and /{clash.other} would both be delivery {clash[DELIVERY]}.")
+    return listed
+
+
 def read_delivery_folders(spark: SparkSession, root: str) -> DataFrame:
-    """Reads the text files in the folders below ``root`` as a table of lines.
+    """Reads the text files of the deliveries below ``root`` (see ``list_deliveries``) as a table of lines.
 
-    A folder whose name is a number gets that as its ``delivery_id``; any other gets a hash of its name. Large files are
-    read in several splits, and their lines are numbered by the split's offset and their order within it.
+    Large files are read in several splits, and their lines are numbered by the split's offset and their order within
+    it. Every delivery also gets an empty line without a file name, so that checks see one that holds no text file.
     """
-    text = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter="*.txt")
-    folder = "element_at(split(_metadata.file_path, '/'), -2)"
+    present = list_deliveries(spark, root).select(DELIVERY, *named(file_name="''", line_no="1L", line="''"))
+    text = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter="*.txt", lineSep="\n")
     lines = text.select(*named(
-        delivery_id=f"coalesce({parse_integer(folder)}, xxhash64({folder}))",
+        delivery_id=_folder_and_id(spark, root)[1],
         file_name="_metadata.file_name",
         split_start="_metadata.file_block_start",
         read_order="monotonically_increasing_id()",
         line="value",
     ))
     numbered = with_row_number(materialize(lines), [DELIVERY, "file_name"], ["split_start", "read_order"], LINE_NO)
-    return numbered.select(DELIVERY, "file_name", LINE_NO, "line")
+    return numbered.select(*present.columns).union(present)
 
 
 def dataset_lines(lines: DataFrame, *datasets: str, layout: Layout = ENGINES, keep_blank: bool = False) -> DataFrame:
