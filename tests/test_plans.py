@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, plan_of, rows_of
 from wearline.plans.joins import Lookup, join_on
 from wearline.plans.segments import LEAD_IN, SEGMENT, cut_into_segments, first_rows, with_row_number, with_running
-from wearline.plans.sizing import fits_broadcast, heap_per_task
-from wearline.plans.staging import run_together, shared_folder, small_table
+from wearline.plans.sizing import fits_broadcast
+from wearline.plans.staging import OUTPUT_SETTING, output_folder, run_together, shared_folder, small_table
 
 
 def skewed_rows(count: int = 900) -> list[tuple]:
@@ -112,10 +112,11 @@ def test_a_cluster_must_name_its_shared_folder():
             shared_folder(session(master))
 
 
-@pytest.mark.parametrize("memory", ["8g", "8GB", "8192", "8192m"])
-def test_an_executors_heap_is_shared_among_its_cores(memory):
-    settings = {"spark.executor.memory": memory, "spark.executor.cores": "4"}
-    assert heap_per_task(SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn"))) == 2 * 1024**3
+def test_lasting_outputs_can_have_a_root_of_their_own(spark):
+    session = spark.newSession()
+    assert output_folder(session, "store").startswith(f"{shared_folder(session)}/store-")
+    session.conf.set(OUTPUT_SETTING, "/kept/")
+    assert output_folder(session, "store").startswith("/kept/store-")
 
 
 def test_actions_run_together_keep_their_order_and_errors(spark):

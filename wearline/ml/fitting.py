@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from wearline.functions.sql import ident
 from wearline.layout import ENGINES, Layout
 from wearline.ml.families import SEED, Candidate
-from wearline.ml.preprocessing import FeatureVector, fit_preprocessor, model_columns, selector_of
-from wearline.operators.labels import with_labels
+from wearline.ml.preprocessing import FeatureVector, Preprocessor, model_columns, selector_of
+from wearline.operators.labels import labelled_series
 from wearline.plans.staging import materialize
 
 
@@ -33,8 +33,8 @@ def training_vectors(preprocessor: PipelineModel, features: DataFrame) -> DataFr
 
 def prepare(train: DataFrame, layout: Layout = ENGINES) -> tuple[PipelineModel, DataFrame]:
     """Fits the preprocessor on usable train readings, and returns it with their ``training_vectors``."""
-    preprocessor = fit_preprocessor(train, layout)
-    features = preprocessor.transform(with_labels(model_columns(train, layout), layout=layout))
+    labelled, extent = labelled_series(model_columns(train, layout), layout=layout)
+    preprocessor, features = Preprocessor(layout).fit_transform(labelled, extent)
     return preprocessor, training_vectors(preprocessor, features)
 
 

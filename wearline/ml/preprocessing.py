@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
-from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +20,11 @@ from wearline.layout import ENGINES, Layout
 from wearline.ml.persistence import Stage
 from wearline.operators.columns import require_columns, require_distinct_names
 from wearline.operators.correlation import NEAR_COPY_THRESHOLD, near_copies
-from wearline.operators.normalization import SUFFIX, RegimeStatistics, constant_measures
+from wearline.operators.normalization import SUFFIX, RegimeStatistics, constant_measures, regime_moments
 from wearline.operators.readings import clean
-from wearline.operators.temporal import DEFAULT_WINDOWS, all_statistics, with_trend_columns
+from wearline.operators.temporal import DEFAULT_WINDOWS, all_statistics, lookback, with_trend_columns
+from wearline.plans.sizing import Extent
+from wearline.plans.staging import materialize
 
 FEATURES = "features"
 
@@ -54,7 +56,10 @@ class ConstantDropper(Stage, Estimator):
     layout: Layout = ENGINES
 
     def _fit(self, dataset: DataFrame) -> ColumnDropper:
-        return ColumnDropper(constant_measures(dataset, self.layout.measures))
+        return self.from_moments(regime_moments(dataset, self.layout))
+
+    def from_moments(self, moments: DataFrame) -> ColumnDropper:
+        return ColumnDropper(constant_measures(moments, self.layout))
 
 
 @dataclass(eq=False)
@@ -81,10 +86,12 @@ class RegimeNormalizer(Stage, Estimator):
     layout: Layout = ENGINES
 
     def _fit(self, dataset: DataFrame) -> Model:
-        layout = self.layout.without(set(self.layout.measures) - set(dataset.columns))
-        if not layout.measures:
+        return self.from_moments(regime_moments(dataset, self.layout))
+
+    def from_moments(self, moments: DataFrame) -> Model:
+        if not self.layout.measures:
             return ColumnDropper([])
-        return RegimeNormalizerModel(layout, RegimeStatistics.fit(dataset, layout))
+        return RegimeNormalizerModel(self.layout, RegimeStatistics.from_moments(moments, self.layout))
 
 
 @dataclass(eq=False)
@@ -95,10 +102,14 @@ class TrendFeatures(Stage, Transformer):
     windows: Sequence[int] = DEFAULT_WINDOWS
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.transform_series(dataset, None)
+
+    def transform_series(self, dataset: DataFrame, extent: Extent | None) -> DataFrame:
         present = set(dataset.columns)
         preferred = (name + SUFFIX if name + SUFFIX in present else name for name in self.layout.sensors)
         inputs = [name for name in preferred if name in present]
-        return with_trend_columns(dataset, inputs, all_statistics(self.windows), self.layout) if inputs else dataset
+        statistics = all_statistics(self.windows)
+        return with_trend_columns(dataset, inputs, statistics, self.layout, extent) if inputs else dataset
 
 
 @dataclass(eq=False)
@@ -158,22 +169,50 @@ class FeatureVector(Stage, Transformer):
         return dataset.withColumn(FEATURES, array_to_vector(F.expr(dense_array(self.features)))).drop(*self.features)
 
 
-def preprocessor(
-    layout: Layout = ENGINES, windows: Sequence[int] = DEFAULT_WINDOWS, threshold: float = NEAR_COPY_THRESHOLD
-) -> Pipeline:
-    return Pipeline(stages=[
-        ReadingCleaner(layout),
-        ConstantDropper(layout),
-        RegimeNormalizer(layout),
-        RawColumnDropper(),
-        TrendFeatures(layout, windows),
-        CorrelationPruner(layout, threshold),
-    ])
+@dataclass(eq=False)
+class Preprocessor(Stage, Estimator):
+    """Fits all stages on usable train readings; no column but the measures can become a feature.
+
+    A ``Pipeline`` of the stages would give the same model, but compute the input of every estimator anew. Here
+    constants and scales come from one aggregate, and the trends that the pruner sees are the ones that are handed on.
+    """
+
+    layout: Layout = ENGINES
+    windows: Sequence[int] = DEFAULT_WINDOWS
+    threshold: float = NEAR_COPY_THRESHOLD
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        return self._pruned(*self._fit_unpruned(dataset, None))[0]
+
+    def fit_transform(self, train: DataFrame, extent: Extent | None = None) -> tuple[PipelineModel, DataFrame]:
+        """The fitted pipeline, and the features of the readings that it was fitted on."""
+        stages, unpruned = self._fit_unpruned(train, extent)
+        return self._pruned(stages, materialize(unpruned))
+
+    def _fit_unpruned(self, train: DataFrame, extent: Extent | None) -> tuple[list[Transformer], DataFrame]:
+        layout, cleaner, rows = self.layout, ReadingCleaner(self.layout), model_columns(train, self.layout)
+        moments = regime_moments(cleaner.transform(rows), layout)
+        dropper = ConstantDropper(layout).from_moments(moments)
+        normalizer = RegimeNormalizer(layout.without(dropper.columns)).from_moments(moments)
+        stages = [cleaner, dropper, normalizer, RawColumnDropper(), TrendFeatures(layout, self.windows)]
+        return stages, transform_series(PipelineModel(stages), rows, extent)
+
+    def _pruned(self, stages: list[Transformer], unpruned: DataFrame) -> tuple[PipelineModel, DataFrame]:
+        selector = CorrelationPruner(self.layout, self.threshold).fit(unpruned)
+        return PipelineModel([*stages, selector]), selector.transform(unpruned)
+
+
+def transform_series(model: PipelineModel, rows: DataFrame, extent: Extent | None) -> DataFrame:
+    """``model.transform`` for series whose extent may be known, which spares the trend stage from measuring them."""
+    for stage in model.stages:
+        rows = stage.transform_series(rows, extent) if isinstance(stage, TrendFeatures) else stage.transform(rows)
+    return rows
 
 
-def fit_preprocessor(train: DataFrame, layout: Layout = ENGINES, **settings: Any) -> PipelineModel:
-    """Fits the preprocessor on usable train readings; no column but the measures can become a feature."""
-    return preprocessor(layout, **settings).fit(model_columns(train, layout))
+def rows_needed(model: PipelineModel) -> int:
+    """On how many readings, itself included, the features of a reading depend."""
+    (trends,) = (stage for stage in model.stages if isinstance(stage, TrendFeatures))
+    return 1 + lookback(all_statistics(trends.windows))
 
 
 def model_columns(rows: DataFrame, layout: Layout = ENGINES) -> DataFrame:

@@ -13,6 +13,7 @@ from wearline.functions.sql import assigned, ident, named
 from wearline.layout import ENGINES, TRAIN, Layout
 from wearline.operators.readings import clean
 from wearline.plans.joins import Lookup, join_on
+from wearline.plans.sizing import Extent
 from wearline.plans.staging import materialize
 
 
@@ -21,8 +22,25 @@ def smallest_truth(truth: DataFrame, layout: Layout = ENGINES) -> DataFrame:
     return clean(truth, layout).groupBy(*layout.truth_key).agg(*named(truth=f"min({ident(layout.target)})"))
 
 
-def _last_cycles(rows: DataFrame, key: list[str], layout: Layout) -> DataFrame:
-    return rows.groupBy(*key).agg(*named(last_cycle=f"max({ident(layout.cycle)})"))
+class Lives:
+    """Each unit's number of readings and last cycle, from one aggregate; with ``truth``, also what it had left then."""
+
+    def __init__(self, rows: DataFrame, truth: DataFrame | None = None, layout: Layout = ENGINES) -> None:
+        key = layout.unit_key if truth is None else layout.truth_key
+        units = rows.groupBy(*key).agg(*named(_n_rows="count(*)", last_cycle=f"max({ident(layout.cycle)})"))
+        self._layout, self._left = layout, f"try_subtract(last_cycle, {ident(layout.cycle)})"
+        if truth is not None:
+            units = join_on(units, smallest_truth(truth, layout), key, "left")
+            self._left = f"try_add(truth, {self._left})"
+        self._units = Lookup(units, key)
+
+    def extent(self) -> Extent:
+        return Extent(*self._units.table.selectExpr("coalesce(sum(_n_rows), 0)", "coalesce(max(_n_rows), 0)").first())
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Adds ``last_cycle``, the ``truth`` if there is a table of it, and the target."""
+        attached = self._units.attach(rows, self._layout.record).drop("_n_rows")
+        return attached.withColumns(assigned({self._layout.target: self._left}))
 
 
 def label_run_to_failure(
@@ -32,26 +50,25 @@ def label_run_to_failure(
 
     If ``train`` is only an excerpt, the last cycles are taken from ``whole_series``.
     """
-    key = layout.unit_key
-    units = Lookup(_last_cycles(train if whole_series is None else whole_series, key, layout), key)
-    left = f"try_subtract(last_cycle, {ident(layout.cycle)})"
-    return units.attach(train, layout.record).withColumns(assigned({layout.target: left}))
+    return Lives(train if whole_series is None else whole_series, layout=layout).label(train)
 
 
 def label_censored(test: DataFrame, truth: DataFrame, layout: Layout = ENGINES) -> DataFrame:
     """Adds ``last_cycle``, ``truth`` and the target to readings of units in service; null where truth is lacking."""
-    key = layout.truth_key
-    units = Lookup(join_on(_last_cycles(test, key, layout), smallest_truth(truth, layout), key, "left"), key)
-    left = f"try_add(truth, try_subtract(last_cycle, {ident(layout.cycle)}))"
-    return units.attach(test, layout.record).withColumns(assigned({layout.target: left}))
+    return Lives(test, truth, layout).label(test)
 
 
 def with_labels(rows: DataFrame, truth: DataFrame | None = None, layout: Layout = ENGINES) -> DataFrame:
     """Adds just the target: from ``truth`` if given, else as run to failure. A target that is there already is kept."""
-    if layout.target in rows.columns:
-        return rows
-    labelled = label_run_to_failure(rows, layout) if truth is None else label_censored(rows, truth, layout)
-    return labelled.drop("last_cycle", "truth")
+    return rows if layout.target in rows.columns else Lives(rows, truth, layout).label(rows).drop("last_cycle", "truth")
+
+
+def labelled_series(
+    rows: DataFrame, truth: DataFrame | None = None, layout: Layout = ENGINES
+) -> tuple[DataFrame, Extent]:
+    """``with_labels``, and the extent of the series, with which a window over them needs no count of its own."""
+    lives = Lives(rows, truth, layout)
+    return rows if layout.target in rows.columns else lives.label(rows).drop("last_cycle", "truth"), lives.extent()
 
 
 def pooled_label_inflation(train: DataFrame, layout: Layout = ENGINES) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.functions.sql import assigned, finite, ident, literal, named
+from wearline.functions.sql import assigned, finite, ident, literal, named, one_of
 from wearline.layout import ENGINES, Layout
 from wearline.operators.columns import aggregate_each, stack
 from wearline.plans.joins import Lookup, join_on
@@ -16,7 +16,6 @@ from wearline.plans.staging import materialize
 
 GLOBAL = "_GLOBAL_"
 SUFFIX = "_zn"
-GLIMPSE_ROWS = 1000
 
 # Aggregates of a measure's ``value``. They merge without loss of accuracy, so a stream can keep them as its state.
 MOMENTS = {
@@ -35,6 +34,12 @@ SCALE = {
 _IS_CONSTANT = "(n_values = 0 OR (n_values = n_rows AND min_value = max_value))"
 
 
+def regime_moments(rows: DataFrame, layout: Layout = ENGINES) -> DataFrame:
+    """Reads the rows once, and keeps ``n_rows`` and the ``MOMENTS`` per regime and measure. Null is a regime too."""
+    wanted = {"n_rows": "count(*)", **MOMENTS}
+    return materialize(aggregate_each(rows, [layout.regime], layout.measures, "measure", wanted))
+
+
 class RegimeStatistics:
     """Each measure's mean and deviation per regime and overall.
 
@@ -47,12 +52,16 @@ class RegimeStatistics:
 
     @classmethod
     def fit(cls, train: DataFrame, layout: Layout = ENGINES) -> RegimeStatistics:
-        """Reads the rows once; the overall moments are merged from those of the regimes. Null is a regime too."""
-        regimes = materialize(aggregate_each(train, [layout.regime], layout.measures, "measure", MOMENTS))
+        return cls.from_moments(regime_moments(train, layout), layout)
+
+    @classmethod
+    def from_moments(cls, moments: DataFrame, layout: Layout = ENGINES) -> RegimeStatistics:
+        """Takes the layout's measures from ``regime_moments``. The overall moments are merged from the regimes'."""
+        regimes = moments.where(one_of("measure", layout.measures)).drop("n_rows")
         # One row per measure.
         centres = regimes.groupBy("measure").agg(*named(centre="try_divide(sum(n_values * mean), sum(n_values))"))
         overall = (
-            stack([regimes.join(F.broadcast(centres), "measure"), _every_measure(train.sparkSession, layout)])
+            stack([regimes.join(F.broadcast(centres), "measure"), _every_measure(moments.sparkSession, layout)])
             .groupBy("measure")
             .agg(*named(
                 n_values="coalesce(sum(n_values), 0)",
@@ -129,27 +138,20 @@ def unseen_regimes(train: DataFrame, test: DataFrame, layout: Layout = ENGINES)
     )
 
 
-def _extents(rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    wanted = {name: MOMENTS[name] for name in ("n_values", "min_value", "max_value")}
-    return aggregate_each(rows, by, measures, "measure", {"n_rows": "count(*)", **wanted})
-
-
-def constant_measures(rows: DataFrame, measures: Sequence[str]) -> list[str]:
-    """The measures that have at most one distinct value, null counting as a value.
-
-    A few rows prove that most measures vary, so the scan of all rows needs to read only the rest.
-    """
-    glimpse = rows.selectExpr(*map(ident, measures)).take(GLIMPSE_ROWS)
-    suspects = [name for place, name in enumerate(measures) if len({row[place] for row in glimpse}) <= 1]
-    if not suspects:
-        return []
-    varying = {row.measure for row in _extents(rows, [], suspects).where(f"NOT {_IS_CONSTANT}").collect()}
-    return [name for name in suspects if name not in varying]
+def constant_measures(moments: DataFrame, layout: Layout = ENGINES) -> list[str]:
+    """By ``regime_moments``, the measures that have at most one distinct value, null counting as a value."""
+    extremes = named(
+        n_rows="sum(n_rows)", n_values="sum(n_values)", min_value="min(min_value)", max_value="max(max_value)"
+    )
+    varying = {row.measure for row in moments.groupBy("measure").agg(*extremes).where(f"NOT {_IS_CONSTANT}").collect()}
+    return [name for name in layout.measures if name not in varying]
 
 
 def constancy_report(rows: DataFrame, layout: Layout = ENGINES) -> DataFrame:
     """One row per measure: ``constant``, ``partly_constant`` or ``varying``, and the regimes it is ``constant_in``."""
-    regimes = stack([_extents(rows, [layout.regime], layout.measures), _every_measure(rows.sparkSession, layout)])
+    wanted = {"n_rows": "count(*)", **{name: MOMENTS[name] for name in ("n_values", "min_value", "max_value")}}
+    extremes = aggregate_each(rows, [layout.regime], layout.measures, "measure", wanted)
+    regimes = stack([extremes, _every_measure(rows.sparkSession, layout)])
     overall = regimes.groupBy("measure").agg(*named(
         constant_in=f"sort_array(collect_list(IF({_IS_CONSTANT}, {ident(layout.regime)}, NULL)))",
         n_rows="sum(n_rows)",

@@ -24,6 +24,7 @@ from wearline.functions.sql import array, assigned, ident, idents, named
 from wearline.layout import ENGINES, Layout
 from wearline.operators.normalization import SUFFIX
 from wearline.plans.segments import LEAD_IN, SEGMENT, cut_into_segments
+from wearline.plans.sizing import Extent
 
 DEFAULT_WINDOWS = (5, 20)
 
@@ -68,11 +69,16 @@ def differences(rows: DataFrame, columns: Sequence[str], layout: Layout = ENGINE
 
 
 def rolling_statistics(
-    rows: DataFrame, columns: Sequence[str], statistics: Sequence[str], keep: Sequence[str], layout: Layout = ENGINES
+    rows: DataFrame,
+    columns: Sequence[str],
+    statistics: Sequence[str],
+    keep: Sequence[str],
+    layout: Layout = ENGINES,
+    extent: Extent | None = None,
 ) -> DataFrame:
     """Returns the columns ``keep`` and one array per statistic, with an element for each of the ``columns``.
 
-    All statistics share one shuffle and one sort.
+    All statistics share one shuffle and one sort. ``extent`` is that of the units' series, if it is known.
     """
     # The inputs travel as one array: handing rows to Arrow costs more per column than the arithmetic does.
     unpacked = {name: f"get({VALUES}, {place})" for place, name in enumerate(columns) if name in keep}
@@ -81,7 +87,7 @@ def rolling_statistics(
         *map(ident, dict.fromkeys([*carried, *layout.unit_key, *layout.series_order])),
         f"{_as_doubles(columns)} AS {VALUES}",
     )
-    segments = cut_into_segments(packed, layout.unit_key, layout.series_order, lookback(statistics))
+    segments = cut_into_segments(packed, layout.unit_key, layout.series_order, lookback(statistics), extent)
     numbered = (
         segments.rows.withColumns(assigned({POSITION: f"row_number() OVER ({segments.window})"}))
         .sortWithinPartitions(*layout.unit_key, SEGMENT, *layout.series_order)
@@ -133,8 +139,12 @@ def trend_columns(columns: Sequence[str], statistics: Sequence[str]) -> dict[str
 
 
 def with_trend_columns(
-    rows: DataFrame, columns: Sequence[str], statistics: Sequence[str], layout: Layout = ENGINES
+    rows: DataFrame,
+    columns: Sequence[str],
+    statistics: Sequence[str],
+    layout: Layout = ENGINES,
+    extent: Extent | None = None,
 ) -> DataFrame:
     """Adds one named column for each of the ``columns`` and statistics."""
-    arrays = rolling_statistics(rows, columns, statistics, rows.columns, layout)
+    arrays = rolling_statistics(rows, columns, statistics, rows.columns, layout, extent)
     return arrays.withColumns(assigned(trend_columns(columns, statistics))).drop(*statistics)

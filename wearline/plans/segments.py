@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType
 
 from wearline.functions.sql import assigned, ident, idents, literal, named
 from wearline.plans.joins import join_on
-from wearline.plans.sizing import MAX_SHARES, fair_share
+from wearline.plans.sizing import MAX_SHARES, Extent, fair_share
 
 SEGMENT = "_segment"
 LEAD_IN = "_lead_in"
@@ -58,14 +58,18 @@ class Segments:
     cut_groups: DataFrame | None
 
 
-def cut_into_segments(rows: DataFrame, group: Sequence[str], order: Sequence[str], lookback: int = 0) -> Segments:
+def cut_into_segments(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], lookback: int = 0, extent: Extent | None = None
+) -> Segments:
     """Cuts oversized groups so that every row still finds the ``lookback`` rows before it in its own segment.
 
-    ``order`` sorts ascending and must have no ties within a group.
+    ``order`` sorts ascending and must have no ties within a group. A known ``extent`` saves one reading of the keys,
+    and both if no group is oversized.
     """
     keys = rows.select(*group, *order)
     window = f"PARTITION BY {idents([*group, SEGMENT])} ORDER BY {idents(order)}"
-    marks = _choose_marks(keys, group, order, lookback)
+    share = fair_share(keys, extent)
+    marks = _choose_marks(keys, group, order, lookback, share) if share else []
     rows = rows.withColumn(SEGMENT, F.lit(0))
     if not marks:
         return Segments(rows.withColumn(LEAD_IN, F.lit(False)), window, None)
@@ -87,14 +91,11 @@ def cut_into_segments(rows: DataFrame, group: Sequence[str], order: Sequence[str
     return Segments(rows, window, rows.sparkSession.range(0, 1, 1, 1).selectExpr(f"inline({constant(marks[1::2])})"))
 
 
-def _choose_marks(keys: DataFrame, group: Sequence[str], order: Sequence[str], lookback: int) -> list[str]:
+def _choose_marks(keys: DataFrame, group: Sequence[str], order: Sequence[str], lookback: int, share: int) -> list[str]:
     """The keys, as JSON and ascending, at which lead-ins and segments start; two for each cut.
 
     A lead-in starts ``lookback`` sampled rows before its cut, so it is certain to hold at least that many rows.
     """
-    share = fair_share(keys)
-    if share is None:
-        return []
     stride = max(min(share, max(SAMPLES_PER_SEGMENT, SEGMENT_TO_LEAD_IN * lookback)), lookback + 1)
     key, window = f"struct({idents(keys.columns)})", _window(group, order)
     cuts = (

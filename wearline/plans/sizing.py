@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import math
 import re
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from wearline.functions.sql import ident
-from wearline.session import is_local
 
 MIN_SHARE_SETTING = "spark.wearline.minRowsPerShare"
 DEFAULT_MIN_SHARE = 4096
@@ -17,13 +17,23 @@ SHARES_PER_PARTITION = 8
 MAX_SHARES = 16384
 
 
-def fair_share(rows: DataFrame) -> int | None:
-    """The number of rows above which one key would unbalance a shuffle; None if the whole table is smaller."""
+class Extent(NamedTuple):
+    """The number of rows in a table, and in its largest group."""
+
+    total: int
+    largest: int
+
+
+def fair_share(rows: DataFrame, extent: Extent | None = None) -> int | None:
+    """The number of rows above which one key would unbalance a shuffle; None if no key can have that many.
+
+    The rows are counted unless their ``extent`` is known.
+    """
     settings = rows.sparkSession.conf
     shares = min(SHARES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")), MAX_SHARES)
-    total = rows.count()
+    total, largest = extent or (rows.count(),) * 2
     share = max(int(settings.get(MIN_SHARE_SETTING, str(DEFAULT_MIN_SHARE))), math.ceil(total / shares))
-    return share if total > share else None
+    return share if largest > share else None
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -35,17 +45,9 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
 
 
-def heap_per_task(spark: SparkSession) -> int:
-    """The bytes of JVM heap that each of the tasks running side by side can count on."""
-    if is_local(spark):
-        return spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // spark.sparkContext.defaultParallelism
-    heap = _parse_size(spark.conf.get("spark.executor.memory", "1g"), default_unit="m")
-    return heap // int(spark.conf.get("spark.executor.cores", "1"))
-
-
-def _parse_size(setting: str, default_unit: str = "b") -> int:
+def _parse_size(setting: str) -> int:
     amount, unit = re.fullmatch(r"(-?\d+)([bkmgtp]?)b?", setting.strip().lower()).groups()
-    return int(amount) * 1024 ** "bkmgtp".index(unit or default_unit)
+    return int(amount) * 1024 ** "bkmgtp".index(unit or "b")
 
 
 def _bytes(value: str, data_type: DataType) -> str:

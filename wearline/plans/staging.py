@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -16,7 +17,10 @@ from pyspark.sql.types import ArrayType, StructType
 
 from wearline.session import is_local
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.wearline.outputDir"
 
 T = TypeVar("T")
 
@@ -42,6 +46,14 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new folder for output worth keeping: below ``OUTPUT_SETTING`` if set, else in the shared folder."""
+    root = spark.conf.get(OUTPUT_SETTING, None) or shared_folder(spark)
+    folder = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    log.info("Writing to %s", folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Computes the rows once and keeps them in the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)
