@@ -3,47 +3,49 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wearline.operators.metrics import RUN
-from wearline.plans.staging import small_table
 from wearline.sources.files import Files
-from wearline.sources.stores import STARTED, KeyedTable, VersionedFolder
+from wearline.sources.stores import STARTED, VersionedFolder
 from wearline.sources.tables import SCHEMAS
 
 MODEL = "model"
 
-# The family that an entry is about (None for the whole run), its kind, its name and its value.
-Entry = tuple[str | None, str, str, object]
-
 
 @dataclass(frozen=True)
 class Run:
-    """One training run, whose stages write below ``folder``. Its id is its start in microseconds since the epoch."""
+    """One training run, whose stages write below ``folder``. Its id is its start in microseconds since the epoch.
+
+    It logs to ``log_location``, by default the folder ``run_log`` of its root.
+    """
 
     root: str
     run_id: int
+    log_location: str | None = None
 
     @classmethod
-    def start(cls, spark: SparkSession, root: str) -> Run:
+    def start(cls, spark: SparkSession, root: str, log_location: str | None = None) -> Run:
         while True:
-            run = cls(root.rstrip("/"), time.time_ns() // 1000)
+            run = cls(root.rstrip("/"), time.time_ns() // 1000, log_location)
             if Files(spark).create_marker(f"{run.folder}/{STARTED}"):
                 return run
 
     @classmethod
-    def find(cls, spark: SparkSession, root: str, folder: str | None = None) -> Run:
+    def find(cls, spark: SparkSession, root: str, folder: str | None = None, log_location: str | None = None) -> Run:
         """The run that has this folder, given as a path or a name; by default the newest."""
         ids = [int(name) for name in Files(spark).names(f"{root}/runs") if name.isdigit()]
         wanted = [number for number in ids if folder is None or str(number) == folder.rstrip("/").rpartition("/")[2]]
         if not wanted:
             raise FileNotFoundError(f"There is no run {folder or 'yet'} below {root}.")
-        return cls(root.rstrip("/"), max(wanted))
+        return cls(root.rstrip("/"), max(wanted), log_location)
 
     @property
     def folder(self) -> str:
@@ -53,19 +55,41 @@ class Run:
     def features_folder(self) -> str:
         return f"{self.folder}/features"
 
-    def record(self, spark: SparkSession, entries: Iterable[Entry]) -> None:
-        """Adds the run's parameters, metrics and tags to the history, in place of any that it recorded before."""
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
-        rows = [
-            (self.run_id, family, kind, name, None if value is None else str(value), now)
-            for family, kind, name, value in entries
+    @property
+    def log_folder(self) -> str:
+        return self.log_location or f"{self.root}/run_log"
+
+    def trainings(self, spark: SparkSession) -> VersionedFolder:
+        """The outputs of the training stage; training a run again adds a version."""
+        return VersionedFolder(spark, f"{self.folder}/training")
+
+    def record(self, spark: SparkSession, family: str | None = None, **kinds: Mapping[str, object]) -> None:
+        """Logs values by kind (``param``, ``metric``, ``tag``) and name, about a model family or the whole run.
+
+        Every call adds one small file and touches no other, so any number of runs and threads can log at once.
+        """
+        now = datetime.now(timezone.utc).replace(tzinfo=None).isoformat()
+        about = {RUN: self.run_id, "model": family, "logged_at": now}
+        entries = [
+            {**about, "kind": kind, "entry_name": name, "entry_value": None if value is None else str(value)}
+            for kind, values in kinds.items()
+            for name, value in values.items()
         ]
-        run_log(spark, self.root).upsert(small_table(spark, rows, SCHEMAS["run_log"]))
+        Files(spark).add_json(self.log_folder, f"{self.run_id}-{uuid.uuid4().hex}.json", entries)
+
+    @contextmanager
+    def recording_failure(self, spark: SparkSession) -> Iterator[None]:
+        """Tags the run as failed if the block raises an error, and passes the error on."""
+        try:
+            yield
+        except BaseException as error:
+            self.record(spark, tag={"status": "failed", "error": repr(error)})
+            raise
 
 
-def run_log(spark: SparkSession, root: str) -> KeyedTable:
-    """What all runs recorded, in the form that ``operators.runs.run_history`` reads. Runs may overlap."""
-    return KeyedTable(spark, f"{root}/run_log", [RUN], max_versions=None)
+def read_run_log(spark: SparkSession, folder: str) -> DataFrame:
+    """All that has been logged to a folder so far, in the form that ``operators.runs`` reads."""
+    return spark.read.json(folder, SCHEMAS["run_log"])
 
 
 def current_models(spark: SparkSession, root: str) -> VersionedFolder:

@@ -77,6 +77,12 @@ def hyperparameter_effects(trials: DataFrame) -> DataFrame:
     ))
 
 
+def latest_entries(log: DataFrame) -> DataFrame:
+    """One row per run, model family, kind and entry name, with the ``entry_value`` that was logged last."""
+    last = named(entry_value="max(struct(logged_at, entry_value)).entry_value")
+    return log.groupBy(RUN, "model", "kind", "entry_name").agg(*last)
+
+
 def run_history(log: DataFrame) -> DataFrame:
     """One row per run with its final status, size and test errors, and whether it beat every earlier run."""
     def last_logged(kind: str, name: str) -> str:
