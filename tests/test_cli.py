@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from itertools import groupby
 
 import pytest
 
@@ -25,10 +24,7 @@ def run(spark, capsys):
 def test_deliveries_that_reuse_unit_numbers_become_a_model_that_scores_files(spark, run, tmp_path):
     delivered = {number: fleets.sound_fleet(1, 1, seed=number) for number in (1, 2)}
     for number, fleet in delivered.items():
-        folder = tmp_path / "deliveries" / str(number)
-        folder.mkdir(parents=True)
-        for name, lines in groupby(fleets.delivery_lines(number, fleet), lambda line: line["file_name"]):
-            (folder / name).write_text("".join(line["line"] + "\n" for line in lines))
+        fleets.write_delivery_folder(tmp_path / "deliveries" / str(number), fleets.delivery_lines(number, fleet))
     assert run("load", tmp_path / "deliveries", tmp_path / "store")["truth"] == 8
 
     (tmp_path / "grid.json").write_text('{"random_forest": {"trees": [2], "depth": [2]}}')
@@ -41,11 +37,38 @@ def test_deliveries_that_reuse_unit_numbers_become_a_model_that_scores_files(spa
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "good.csv").write_text(fleets.upload_text(delivered[1]["telemetry"][:7]))
     (tmp_path / "inbox" / "not ours.csv").write_text("name,price\n")
-    scored = run("score", tmp_path / "inbox", tmp_path / "artifacts", tmp_path / "scores")
+    scored = run("score", tmp_path / "inbox", tmp_path / "artifacts", tmp_path / "scores", "--csv", tmp_path / "csv")
     assert scored == {"scored_rows": 7, "rejected_files": 1}
+    assert spark.read.csv(f"{tmp_path}/csv", header=True).count() == 7
     assert rows_of(UploadResults(spark, f"{tmp_path}/scores").rejected(), "file_name") == [("not ours.csv",)]
 
 
+def test_each_delivery_folder_gets_its_own_drift_report(run, sound_data, tmp_path):
+    train = [row for row in fleets.sound_fleet()["telemetry"] if row["split"] == "train"]
+    for name, readings in (("north/7", train), ("south/7", train[:30])):
+        lines = fleets.delivery_lines(0, {"telemetry": readings, "rul_truth": []})
+        fleets.write_delivery_folder(tmp_path / "in" / name, lines)
+    assert run("screen", tmp_path / "in", f"{sound_data}/telemetry.parquet", tmp_path / "out") == {"PASS": 1, "FAIL": 1}
+    assert [len(path.read_text().splitlines()) for path in sorted(tmp_path.glob("out/*/*/*/*.json"))] == [24, 24, 1, 1]
+
+
+def test_documents_are_checked_against_a_saved_manifest(run, sound_data, tmp_path):
+    fleet = fleets.sound_fleet(1, 1)
+    fleet["telemetry"][-1]["sensor_17"] = 0.5
+    (tmp_path / "documents.json").write_text("\n".join(document["body"] for document in fleets.documents(fleet)))
+    conform = ("conform", tmp_path / "documents.json", tmp_path / "manifests", tmp_path / "findings")
+    with pytest.raises(SystemExit, match="There is no manifest"):
+        run(*conform)
+    run("manifest", f"{sound_data}/telemetry.parquet", tmp_path / "manifests")
+    assert run(*conform) == {"passed": {"train": True, "test": False}}
+
+
+def test_a_table_is_exported_as_csv(run, tmp_path):
+    (tmp_path / "table.tsv").write_text("a\tb\t a\n1\t\t3\n")
+    run("export", tmp_path / "table.tsv", tmp_path / "csv", "--drop-empty")
+    assert [path.read_text() for path in tmp_path.glob("csv/*.csv")] == ["a\n1\n"]
+
+
 def test_a_query_prints_its_rows(run, sound_data):
     assert len(run("query", "unit_lifetimes", sound_data, "--show", 3)) == 3
 

@@ -10,16 +10,19 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
 
 from tests import fleets
-from tests.compare import assert_same_rows, rows_of
-from wearline.jobs import training
+from tests.compare import assert_same_rows, plan_of, rows_of
+from tests.test_streaming import crash_after_commit
+from wearline.jobs import deliveries, training
 from wearline.jobs.end_to_end import train_from_documents
 from wearline.jobs.features import build_features
-from wearline.jobs.runs import Run, current_models, load_model, run_log
+from wearline.jobs.importances import report_importances
+from wearline.jobs.runs import Run, current_models, load_model, read_run_log
 from wearline.jobs.scoring import UploadResults, score_uploads
 from wearline.layout import ENGINES
 from wearline.ml import adaboost, scoring, search
@@ -30,6 +33,8 @@ from wearline.operators.readings import usable
 from wearline.plans.staging import small_table
 from wearline.queries import inputs
 from wearline.sources.delimited import read_csv
+from wearline.sources.files import Files
+from wearline.sources.stores import SeparateOutputs
 from wearline.sources.tables import SCHEMAS, read_table
 from wearline.streaming import arrivals
 
@@ -157,6 +162,15 @@ def test_adaboost_stops_early(spark, labels, outcome, predicted):
     assert predictions_of(model, table) == pytest.approx(predicted)
 
 
+def test_adaboost_splits_off_a_rare_low_value(spark):
+    values = np.column_stack([np.arange(1000) % 7, np.arange(1000) >= 20]).astype(float)
+    labels = 100 * (1 - values[:, 1])
+    table = learning_table(spark, values, labels)
+    model = adaboost.AdaBoostRegressor().fit(table)
+    assert predictions_of(model, table) == pytest.approx(labels)
+    assert model.featureImportances.toArray().tolist() == [0, 1]
+
+
 def test_every_family_beats_the_mean_and_shared_fits_score_like_separate_ones(vectors):
     trials = search.score_candidates(vectors, grid_candidates(TINY_GRID), 2, FEW_SENSORS)
     assert set(
@@ -201,7 +215,7 @@ def test_each_regime_is_held_out_in_turn(sound):
     assert scoring.regime_transfer(train, small_forest, FEW_SENSORS).isEmpty()
 
 
-def test_uploads_are_scored_each_on_its_own_in_batches_and_streams(spark, forest, tmp_path):
+def test_uploads_are_scored_each_on_its_own_in_batches_and_streams(spark, forest, tmp_path, monkeypatch):
     readings = fleets.engine(random.Random(9), "test", "FD001", 1, 40)
     odd = [{**readings[0], "time_in_cycles": None}, {**readings[0], "subset": "FD009", "sensor_2": "ERR"}]
     contents = [
@@ -224,6 +238,9 @@ def test_uploads_are_scored_each_on_its_own_in_batches_and_streams(spark, forest
     assert rows_of(results.rejected()) == [(4, "engines.csv", ["sensor_6"])]
 
     stream = spark.readStream.schema(uploads.schema).option("maxFilesPerTrigger", 3).parquet(f"{tmp_path}/inbox")
+    crash_after_commit(monkeypatch, 1)
+    with pytest.raises(StreamingQueryException, match="machine lost"):
+        arrivals.score_uploads(stream, model, f"{tmp_path}/stream").result()
     assert rows_of(arrivals.score_uploads(stream, model, f"{tmp_path}/stream").result()) == scored
     assert rows_of(UploadResults(spark, f"{tmp_path}/stream").rejected()) == [(4, "engines.csv", ["sensor_6"])]
 
@@ -233,6 +250,23 @@ def test_uploads_are_scored_each_on_its_own_in_batches_and_streams(spark, forest
     assert rows_of(results.rejected(), "upload_id") == [(1,)]
 
 
+def test_deliveries_are_scored_like_readings_and_each_can_be_evaluated_again(spark, sound_data, forest, tmp_path):
+    def numbered(lines, delivery):
+        return lines.withColumn("delivery_id", lines.delivery_id * delivery)
+
+    lines, model = read_table(spark, sound_data, "fleet_lines"), f"{forest.folder}/model"
+    scored = deliveries.evaluate(lines.union(numbered(lines, 2)), model, str(tmp_path)).where("delivery_id = 2")
+    ids = ("subset", "unit_number", "time_in_cycles", "rul", "prediction")
+    expected = [(*row, forest.metrics["test_rmse"]) for row in rows_of(forest.predictions, *ids)]
+    assert_same_rows(rows_of(scored, *ids, "delivery_rmse"), expected)
+
+    assert deliveries.evaluate(numbered(lines.where("file_name LIKE 'train%'"), 2), model, str(tmp_path)).isEmpty()
+    outputs, size = SeparateOutputs(spark, str(tmp_path), "delivery_id"), forest.predictions.count()
+    assert rows_of(spark.read.json(outputs.paths("metrics")), "delivery_id", "n_rows") == [(1, size), (2, 0)]
+    features = read_csv(spark, outputs.paths("features"))
+    assert features.count() == size and "sensor_2_rslope20" in features.columns and features.columns[-1] == "rul"
+
+
 def test_resuming_needs_only_the_saved_features_and_can_be_repeated(spark, sound, tmp_path):
     root, candidates = str(tmp_path), grid_candidates(TINY_GRID, [RANDOM_FOREST, LEAF_CAPPED_TREES])
     run = Run.start(spark, root)
@@ -250,8 +284,10 @@ def test_resuming_needs_only_the_saved_features_and_can_be_repeated(spark, sound
     assert saved == {path: path.stat().st_mtime_ns for path in Path(run.features_folder).rglob("*")}
     leaderboard = read_csv(spark, f"{second.folder}/leaderboard").collect()
     assert [row.place for row in leaderboard] == [1, 2] and leaderboard[0].model == second.metrics["best_model"]
-    log = run_log(spark, root).read()
-    assert log.count() == log.select("model", "kind", "entry_name").distinct().count()
+    as_csv = read_csv(spark, f"{second.folder}/predictions_csv", second.predictions.schema)
+    assert rows_of(as_csv) == rows_of(second.predictions)
+    log = read_run_log(spark, run.log_folder)
+    assert log.count() == 2 * (runs.latest_entries(log).count() + 1) and plan_of(log).count("FileScan") == 1
     assert log.where("logged_at IS NULL").isEmpty()
     assert_same_rows(
         rows_of(runs.run_history(log), "run_id", "status", "n_models", "test_rmse"),
@@ -259,7 +295,7 @@ def test_resuming_needs_only_the_saved_features_and_can_be_repeated(spark, sound
     )
 
 
-def test_a_failed_run_leaves_the_published_model_in_place(spark, sound_data, tmp_path):
+def test_a_failed_run_keeps_its_log_and_leaves_the_published_model_in_place(spark, sound_data, tmp_path, monkeypatch):
     documents = read_table(spark, sound_data, "fleet_documents")
     root, archive = f"{tmp_path}/root", f"{tmp_path}/archive"
     candidates = grid_candidates(TINY_GRID, [ADABOOST])
@@ -271,12 +307,21 @@ def test_a_failed_run_leaves_the_published_model_in_place(spark, sound_data, tmp
     assert stages == {"ingestion", "validation", "features", "training"}
     published = current_models(spark, root).current()
 
-    with pytest.raises(ValueError, match="folds of whole units"):
-        train_from_documents(documents, root, candidates, archive, FEW_SENSORS, folds=50)
+    importances = report_importances(spark, Run.find(spark, root)).orderBy("place").collect()
+    assert sum(row.importance for row in importances) == pytest.approx(1) and abs(importances[0].r_with_rul) > 0.5
+
+    def unreachable(*arguments):
+        raise OSError("archive unreachable")
+
+    monkeypatch.setattr(Files, "copy_files", unreachable)
+    with pytest.raises(OSError, match="archive unreachable"):
+        train_from_documents(documents, root, candidates[:1], archive, FEW_SENSORS, folds=2, tags={"trigger": "test"})
     assert current_models(spark, root).current() == published
-    assert [
-        row[1] for row in rows_of(runs.run_history(run_log(spark, root).read()), "run_id", "status")
-    ] == ["finished", "failed"]
+    log = read_run_log(spark, Run.find(spark, root).log_folder)
+    finished, failed = runs.run_history(log).orderBy("run_id").collect()
+    assert (finished.status, failed.status) == ("finished", "failed") and failed.train_rows > 0 and failed.test_rmse > 0
+    kept = {row.entry_name for row in log.where(log.run_id == failed.run_id).collect()}
+    assert {"trigger", "rmse_1_2", "error"} <= kept
     assert all(
         isinstance(load_model(spark, location).stages[-1], adaboost.AdaBoostModel) for location in (root, archive)
     )

@@ -11,22 +11,28 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from wearline.jobs import end_to_end, exploration, features, loading, scoring, training, validation
+from wearline.jobs import deliveries, end_to_end, exploration, features, loading, scoring, training, validation
+from wearline.jobs.importances import report_importances
 from wearline.jobs.runs import Run
-from wearline.layout import ENGINES
-from wearline.ml.families import FULL_GRID, QUICK_GRID, Candidate, grid_candidates
+from wearline.layout import ENGINES, TRAIN
+from wearline.ml.conditions import ConditionFinder
+from wearline.ml.families import FULL_GRID, LIGHT_GRID, QUICK_GRID, Candidate, grid_candidates
+from wearline.operators.columns import drop_null_columns, keep_first_of_equal_names
+from wearline.operators.drift import summarize
+from wearline.operators.readings import clean, in_splits
 from wearline.operators.runs import FAMILIES
 from wearline.queries import drift, exchange, history, models, quality, updates
 from wearline.queries import exploration as exploration_queries
 from wearline.queries import features as feature_queries
 from wearline.session import build_session
+from wearline.sources.delimited import read_delimited, write_csv
 from wearline.sources.deliveries import DELIVERY, read_delivery_folders
 from wearline.sources.documents import DOCUMENT, read_documents
 from wearline.sources.files import Files
 from wearline.sources.uploads import read_upload_folder, watch_upload_folder
 from wearline.streaming import arrivals
 
-GRIDS = {"full": FULL_GRID, "quick": QUICK_GRID}
+GRIDS = {"full": FULL_GRID, "light": LIGHT_GRID, "quick": QUICK_GRID}
 QUERY_MODULES = (exchange, quality, feature_queries, exploration_queries, drift, history, updates, models)
 
 
@@ -44,22 +50,48 @@ def load(spark: SparkSession, args: argparse.Namespace) -> object:
     return loading.load_deliveries(read_delivery_folders(spark, args.deliveries), args.store)
 
 
+def screen(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Report how far each folder of raw text files has drifted from the train readings."""
+    lines = read_delivery_folders(spark, args.deliveries)
+    report = deliveries.report_drift(lines, _table(spark, args.readings), args.output)
+    return dict(summarize(report, [DELIVERY]).groupBy("status").count().collect())
+
+
 def validate(spark: SparkSession, args: argparse.Namespace) -> object:
-    """Check Parquet tables of readings and truth, and publish them with the findings."""
-    readings, truth = spark.read.parquet(args.readings), spark.read.parquet(args.truth)
+    """Check tables of readings and truth, and publish them with the findings."""
+    readings, truth = _table(spark, args.readings), _table(spark, args.truth)
     outcome = validation.validate_and_publish(readings, truth, args.output, strict=args.strict)
     return {"status": outcome.status, "folder": outcome.folder}
 
 
+def manifest(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Save the columns and types of a trusted table of readings."""
+    validation.save_manifests(_table(spark, args.readings), args.manifests)
+    return {"folder": args.manifests}
+
+
+def conform(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Check a folder of JSON Lines documents against saved manifests."""
+    findings = validation.validate_against_manifests(read_documents(spark, args.documents), args.manifests, args.output)
+    return {"passed": dict(findings.select("dataset", "passed").distinct().collect())}
+
+
 def explore(spark: SparkSession, args: argparse.Namespace) -> object:
-    """Write the exploration report of a Parquet table of readings."""
-    return [row.asDict() for row in exploration.explore(spark.read.parquet(args.readings), args.output).collect()]
+    """Write the exploration report of a table of readings."""
+    return [row.asDict() for row in exploration.explore(_table(spark, args.readings), args.output).collect()]
+
+
+def conditions(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Find the operating conditions of the train readings, and save them with their sensor statistics."""
+    found = ConditionFinder(count=args.count).fit(in_splits(clean(_table(spark, args.readings)), TRAIN))
+    found.save(args.output)
+    return {"centres": found.centres}
 
 
 def prepare(spark: SparkSession, args: argparse.Namespace) -> object:
-    """Start a run from Parquet tables and take it as far as its features; resume finishes it."""
+    """Start a run from tables of readings and truth and take it as far as its features; resume finishes it."""
     run = Run.start(spark, args.root)
-    features.build_features(spark.read.parquet(args.readings), spark.read.parquet(args.truth), run.features_folder)
+    features.build_features(_table(spark, args.readings), _table(spark, args.truth), run.features_folder)
     return {"run": run.folder}
 
 
@@ -70,17 +102,29 @@ def train(spark: SparkSession, args: argparse.Namespace) -> object:
     layout = ENGINES.within(DELIVERY, DOCUMENT) if stored else ENGINES
     documents, candidates = read_documents(spark, stored or args.documents), _candidates(spark, args)
     trained = end_to_end.train_from_documents(
-        documents, args.root, candidates, args.archive, layout, strict=args.strict
+        documents, args.root, candidates, args.archive, layout, args.strict, args.log, tags=dict(args.tag)
     )
     return {**trained.metrics, "folder": trained.folder}
 
 
 def resume(spark: SparkSession, args: argparse.Namespace) -> object:
     """Finish a run from its saved features."""
-    trained = training.resume(spark, args.root, _candidates(spark, args), args.run)
+    trained = training.resume(spark, args.root, _candidates(spark, args), args.run, args.log, tags=dict(args.tag))
     return {**trained.metrics, "folder": trained.folder}
 
 
+def explain(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Report which measures the model of a finished run relies on."""
+    report = report_importances(spark, Run.find(spark, args.root, args.run))
+    return dict(report.select("measure", "measure_importance").orderBy("measure_importance", ascending=False).collect())
+
+
+def evaluate(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Test a model on the test and truth files of each folder of raw text files."""
+    predictions = deliveries.evaluate(read_delivery_folders(spark, args.deliveries), args.model, args.output)
+    return predictions.selectExpr("count(*) AS scored_rows", "max(delivery_rmse) AS worst_rmse").first().asDict()
+
+
 def score(spark: SparkSession, args: argparse.Namespace) -> object:
     """Score a folder of CSV or TSV files with the current model of an artifact root, or with a saved model."""
     if args.every:
@@ -89,9 +133,18 @@ def score(spark: SparkSession, args: argparse.Namespace) -> object:
     else:
         scoring.score_uploads(read_upload_folder(spark, args.files), args.model, args.output)
     results = scoring.UploadResults(spark, args.output)
+    if args.csv:
+        write_csv(results.predictions.read(), args.csv)
     return {"scored_rows": results.predictions.read().count(), "rejected_files": results.rejected().count()}
 
 
+def export(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Write a table, such as a run's features, as CSV files with headers."""
+    table = _table(spark, args.table)
+    write_csv(drop_null_columns(table) if args.drop_empty else table, args.output)
+    return {"folder": args.output}
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> object:
     """Run one of the ready-made queries on a data folder."""
     result = available_queries()[args.name](spark, args.data)
@@ -101,6 +154,12 @@ def query(spark: SparkSession, args: argparse.Namespace) -> object:
     return [row.asDict() for row in result.take(args.show)]
 
 
+def _table(spark: SparkSession, path: str) -> DataFrame:
+    """One CSV or TSV file, or else Parquet."""
+    is_text = path.lower().endswith((".csv", ".tsv", ".txt"))
+    return keep_first_of_equal_names(read_delimited(spark, path)) if is_text else spark.read.parquet(path)
+
+
 def _candidates(spark: SparkSession, args: argparse.Namespace) -> list[Candidate]:
     return grid_candidates(GRIDS.get(args.grid) or Files(spark).read_json(args.grid), args.families)
 
@@ -117,19 +176,30 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     command(load, "deliveries", "store")
+    command(screen, "deliveries", "readings", "output")
     validating = command(validate, "readings", "truth", "output")
+    command(manifest, "readings", "manifests")
+    command(conform, "documents", "manifests", "output")
     command(explore, "readings", "output")
+    command(conditions, "readings", "output").add_argument("--count", type=int, default=ConditionFinder.count)
     command(prepare, "readings", "truth", "root")
     whole_run = command(train, "documents", "root")
     whole_run.add_argument("--archive", help="where to copy the run and its model")
     resuming = command(resume, "root")
-    resuming.add_argument("--run", help="the run's folder; by default the newest")
+    for subparser in (resuming, command(explain, "root")):
+        subparser.add_argument("--run", help="the run's folder; by default the newest")
     for subparser in (validating, whole_run):
         subparser.add_argument("--strict", action="store_true", help="stop unless the data passes every check")
     for subparser in (whole_run, resuming):
-        subparser.add_argument("--grid", default="full", help="full, quick, or the path of a JSON file")
+        subparser.add_argument("--grid", default="full", help="full, light, quick, or the path of a JSON file")
         subparser.add_argument("--families", nargs="+", choices=FAMILIES, default=FAMILIES)
-    command(score, "files", "model", "output").add_argument("--every", help='keep watching the folder, e.g. "1 minute"')
+        subparser.add_argument("--log", help="where to log the run; by default below the root")
+        subparser.add_argument("--tag", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    command(evaluate, "deliveries", "model", "output")
+    scores = command(score, "files", "model", "output")
+    scores.add_argument("--every", help='keep watching the folder, e.g. "1 minute"')
+    scores.add_argument("--csv", help="also write all scores so far to this new folder as CSV")
+    command(export, "table", "output").add_argument("--drop-empty", action="store_true", help="leave out empty columns")
     querying = command(query)
     querying.add_argument("name", choices=sorted(available_queries()), metavar="name", help="one of: %(choices)s")
     querying.add_argument("data")

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wearline.functions import moments
-from wearline.functions.sql import array, assigned, ident, named
-from wearline.operators.columns import stack, with_column_names
+from wearline.functions.sql import array, assigned, ident, named, pearson
+from wearline.operators.columns import long_form, stack, with_column_names
 
 NEAR_COPY_THRESHOLD = 0.995
 
@@ -52,6 +52,12 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str], diagonal: bool =
     return with_column_names(pairs, columns, "column_a", "column_b")
 
 
+def correlations_with(rows: DataFrame, columns: Sequence[str], other: str) -> DataFrame:
+    """One row per ``column`` with ``r``, its correlation with one other column."""
+    pairs = long_form(rows, [other], columns, "column")
+    return with_column_names(pairs.groupBy("column").agg(*named(r=pearson("value", ident(other)))), columns, "column")
+
+
 def near_copies(rows: DataFrame, columns: Sequence[str], threshold: float = NEAR_COPY_THRESHOLD) -> dict[str, str]:
     """Maps each column whose correlation with an earlier one reaches the threshold to the first such column.
 

@@ -1,6 +1,6 @@
 """Ready-made jobs and reports over a fleet's data folder (see ``sources.tables``).
 
-Every public function takes ``(spark, data_dir)`` and returns a DataFrame. Those that write do so in a new folder inside
-``spark.checkpoint.dir``; to choose the location, call the job that they wrap. The ``*_sql`` modules state the same
-results in DuckDB's SQL, written independently of the Spark plans, and the tests compare the two.
+Every public function takes ``(spark, data_dir)`` and returns a DataFrame. Those that write do so in a new folder (see
+``plans.staging.output_folder``); to name it, call the job that they wrap. The ``*_sql`` modules state the same results
+in DuckDB's SQL, written independently of the Spark plans, and the tests compare the two.
 """

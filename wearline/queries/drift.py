@@ -1,16 +1,18 @@
-"""Drift of test readings and uploads away from the training data."""
+"""Drift of test readings, deliveries and uploads away from the training data."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.functions.sql import named
+from wearline.jobs.deliveries import report_drift
 from wearline.jobs.validation import write_drift_report
 from wearline.layout import ENGINES, TRAIN
 from wearline.operators import drift
 from wearline.operators.columns import stack
-from wearline.plans.staging import work_folder
+from wearline.plans.staging import output_folder
 from wearline.queries import inputs
+from wearline.sources.tables import read_table
 from wearline.sources.uploads import upload_readings
 
 _IS_TRAIN = f"split = '{TRAIN}'"
@@ -29,7 +31,7 @@ def _test_against_train(spark: SparkSession, data_dir: str) -> drift.Comparison:
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores and grades how far each measure has moved from train to test, and publishes the report."""
-    return write_drift_report(inputs.telemetry(spark, data_dir), work_folder(spark, "drift-report"))
+    return write_drift_report(inputs.telemetry(spark, data_dir), output_folder(spark, "drift-report"))
 
 
 def drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +65,13 @@ def upload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.selectExpr("measure", "n_current AS n_values", "psi")
 
 
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores and grades, before anything is loaded, how far each raw delivery has moved from the train readings."""
+    lines, readings = read_table(spark, data_dir, "fleet_lines"), inputs.telemetry(spark, data_dir)
+    report = report_drift(lines, readings, output_folder(spark, "delivery-drift"))
+    return report.drop("edges").withColumnRenamed("n_current", "n_values")
+
+
 def approx_ks_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screens every subset and measure for a shift between train and test, with an error of at most 0.01."""
     rows = inputs.cleaned(spark, data_dir).where("subset IS NOT NULL")

@@ -1,6 +1,6 @@
 """The results of ``drift`` in DuckDB's SQL."""
 
-from wearline.queries.inputs_sql import MEASURES, TELEMETRY, UPLOADS, each, long
+from wearline.queries.inputs_sql import MEASURES, RAW_FILES, TELEMETRY, UPLOADS, each, long
 
 
 def comparison(rows: str) -> str:
@@ -75,3 +75,12 @@ UNION ALL SELECT 0, false, {each('{0}', MEASURES)} FROM uploaded"""
 
 UPLOAD_STABILITY = f"""
 WITH {TELEMETRY}, {UPLOADS}, {comparison(_TRAIN_AND_UPLOADS)} SELECT measure, n_values, psi FROM stability"""
+
+_TRAIN_PER_DELIVERY = f"""
+SELECT delivery_id AS part, true AS is_train, {each('{0}', MEASURES)}
+FROM (SELECT DISTINCT delivery_id FROM fleet_lines) LEFT JOIN (FROM cleaned WHERE split = 'train') ON true
+UNION ALL SELECT delivery_id, false, {each('{0}', MEASURES)} FROM reading_lines WHERE accepted"""
+
+DRIFT_SCORES_PER_DELIVERY = f"""
+WITH {TELEMETRY}, {RAW_FILES}, {comparison(_TRAIN_PER_DELIVERY)}
+SELECT part AS delivery_id, measure, n_values, psi, ks, level FROM graded"""

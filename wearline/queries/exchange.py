@@ -10,7 +10,7 @@ from wearline.jobs import ingestion, loading
 from wearline.jobs.exports import export_csv
 from wearline.layout import ENGINES, TEST, UNINFORMATIVE_MEASURES
 from wearline.operators.labels import label_censored
-from wearline.plans.staging import materialize, spread, work_folder
+from wearline.plans.staging import materialize, output_folder, spread
 from wearline.queries import inputs
 from wearline.sources import deliveries, documents, manifests
 from wearline.sources.deliveries import DELIVERY, LINE_NO
@@ -36,7 +36,7 @@ def read_truth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_fleet_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the raw train, test and truth files of all deliveries into a document store, and reads the store back."""
-    location = work_folder(spark, "fleet-store")
+    location = output_folder(spark, "fleet-store")
     loading.load_deliveries(read_table(spark, data_dir, "fleet_lines"), location)
     return loading.document_store(spark, location).read().drop(ENGINES.split)
 
@@ -52,7 +52,7 @@ def label_raw_test_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Splits the document collection into typed train, test and truth tables; returns every document with its route."""
-    return ingestion.ingest(read_table(spark, data_dir, "fleet_documents"), work_folder(spark, "ingestion"))
+    return ingestion.ingest(read_table(spark, data_dir, "fleet_documents"), output_folder(spark, "ingestion"))
 
 
 def document_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,23 +67,23 @@ def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_schema_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infers and saves a schema manifest for each uploaded file, and reads them back with one row per column."""
-    path = work_folder(spark, "manifests")
+    path = output_folder(spark, "manifests")
     manifests.write_manifests(manifests.infer_manifests(inputs.uploaded_files(spark, data_dir)), path)
     return manifests.manifest_columns(manifests.read_manifests(spark, path))
 
 
 def append_skipping_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends the telemetry to a keyed store month by month, and counts what each load inserted and skipped."""
-    return loading.append_monthly_loads(inputs.telemetry(spark, data_dir), work_folder(spark, "reading-store"))
+    return loading.append_monthly_loads(inputs.telemetry(spark, data_dir), output_folder(spark, "reading-store"))
 
 
 def export_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes every reading as a JSON record with explicit nulls, ready for a document store."""
-    records, path = documents.json_records(inputs.telemetry(spark, data_dir)), work_folder(spark, "json-records")
+    records, path = documents.json_records(inputs.telemetry(spark, data_dir)), output_folder(spark, "json-records")
     log.info("Wrote %d JSON records to %s", documents.write_json_records(records, path), path)
     return records
 
 
 def export_reduced_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes train and test as CSV without the uninformative measures, and reads them back."""
-    return export_csv(inputs.telemetry(spark, data_dir), work_folder(spark, "reduced-csv"), UNINFORMATIVE_MEASURES)
+    return export_csv(inputs.telemetry(spark, data_dir), output_folder(spark, "reduced-csv"), UNINFORMATIVE_MEASURES)

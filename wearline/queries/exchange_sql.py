@@ -29,7 +29,7 @@ SELECT delivery_id, subset, reading.line_no, unit_number, time_in_cycles, known.
 FROM reading_lines reading LEFT JOIN truth_lines known USING (delivery_id, subset, unit_number)
 WHERE reading.dataset = 'test' AND accepted"""
 
-_DOCUMENTS = f"""
+DOCUMENTS = f"""
 objects AS (
     SELECT doc_id, inserted_at,
            CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS doc
@@ -50,7 +50,7 @@ routed AS (
 _TEXT, _NUMBER, _WHOLE = (f"max({kind}) FILTER (key = '{{0}}')" for kind in ("text", "number", "whole"))
 
 TYPED_DOCUMENTS = f"""
-WITH {_DOCUMENTS},
+WITH {DOCUMENTS},
 readings AS (
     SELECT doc_id, route, {_TEXT.format('subset')} AS subset,
            {each(_WHOLE + ' AS {0}', ['unit_number', 'time_in_cycles'])},
@@ -66,14 +66,14 @@ SELECT doc_id, coalesce(route, 'rejected') AS route, accepted.* EXCLUDE (doc_id,
 FROM objects LEFT JOIN accepted USING (doc_id)"""
 
 DOCUMENT_FIELD_COUNTS = f"""
-WITH {_DOCUMENTS}
+WITH {DOCUMENTS}
 SELECT route, key AS field_name, n_documents, count(*) AS n_present, count(*) FILTER (type != 'NULL') AS n_filled,
        count(*) FILTER (is_number) AS n_numbers, count(text) AS n_strings, n_filled > 0 AS kept
 FROM (SELECT *, count(*) OVER (PARTITION BY route) AS n_documents FROM routed) JOIN members USING (doc_id)
 GROUP BY route, key, n_documents"""
 
 DOCUMENTS_PER_ROUTE_AND_DAY = f"""
-WITH {_DOCUMENTS}
+WITH {DOCUMENTS}
 SELECT route, inserted_at::DATE AS load_day, count(*) AS n_documents, min(doc_id) AS first_doc_id,
        max(doc_id) AS last_doc_id
 FROM routed GROUP BY ALL"""

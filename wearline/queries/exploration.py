@@ -13,7 +13,7 @@ from wearline.layout import ENGINES, TRAIN, UNINFORMATIVE_MEASURES
 from wearline.ml.families import SEED
 from wearline.operators import correlation, labels, ordering, profiling, quantiles, wear
 from wearline.operators.readings import clean, in_splits, with_dataset
-from wearline.plans.staging import run_together, spread, work_folder
+from wearline.plans.staging import output_folder, run_together, spread
 from wearline.queries import inputs
 from wearline.sources.tables import read_as_stored, read_table
 
@@ -29,7 +29,7 @@ def order_series(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = inputs.series(spark, data_dir)
     positions, _ = run_together(spark, [
         lambda: ordering.with_positions(readings.select(*ENGINES.ids)),
-        lambda: write_in_series_order(readings, work_folder(spark, "ordered-readings")),
+        lambda: write_in_series_order(readings, output_folder(spark, "ordered-readings")),
     ])
     return positions
 
@@ -121,7 +121,7 @@ def degradation_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def explore_training_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the exploration report of the informative measures, and returns its summary per column."""
     layout = ENGINES.without(UNINFORMATIVE_MEASURES)
-    return explore(inputs.telemetry(spark, data_dir), work_folder(spark, "exploration"), layout)
+    return explore(inputs.telemetry(spark, data_dir), output_folder(spark, "exploration"), layout)
 
 
 def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wearline.functions.sql import array, ident, named
 from wearline.jobs import features as feature_jobs
 from wearline.layout import ENGINES, TEST, TRAIN
-from wearline.ml.preprocessing import fit_preprocessor, selector_of
+from wearline.ml.conditions import CONDITION, ConditionFinder, OperatingConditions
+from wearline.ml.preprocessing import Preprocessor, selector_of
 from wearline.operators import labels, normalization, temporal
 from wearline.operators.columns import stack
 from wearline.operators.normalization import SUFFIX, RegimeStatistics
 from wearline.operators.readings import clean
-from wearline.plans.staging import small_table, work_folder
+from wearline.plans.staging import output_folder, small_table
 from wearline.queries import inputs
 from wearline.sources.uploads import ROW_NO, UPLOAD, complete_uploads, upload_readings
 
@@ -40,7 +41,7 @@ def pooled_label_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _saved_statistics(spark: SparkSession, data_dir: str) -> RegimeStatistics:
-    path = work_folder(spark, "statistics")
+    path = output_folder(spark, "statistics")
     RegimeStatistics.fit(inputs.cleaned(spark, data_dir, TRAIN)).save(path)
     return RegimeStatistics.load(spark, path)
 
@@ -74,6 +75,14 @@ def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalization.constancy_report(inputs.cleaned(spark, data_dir, TRAIN))
 
 
+def find_operating_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finds and saves the six flight conditions of train, and scores every reading's sensors within its own."""
+    path = output_folder(spark, "conditions")
+    ConditionFinder().fit(inputs.cleaned(spark, data_dir, TRAIN)).save(path)
+    placed = OperatingConditions.load(path).transform(inputs.cleaned(spark, data_dir))
+    return placed.select(ENGINES.record, ENGINES.split, CONDITION, "centre", "sensor_z")
+
+
 def sensor_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change of every raw sensor since the engine's previous reading."""
     return temporal.differences(inputs.series(spark, data_dir), ENGINES.sensors)
@@ -100,8 +109,8 @@ def temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prune_correlated_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decides on train which features are near copies of an earlier one, and saves the stage that drops them."""
-    selector = selector_of(fit_preprocessor(inputs.series(spark, data_dir, TRAIN)))
-    selector.save(work_folder(spark, "feature-selector"))
+    selector = selector_of(Preprocessor().fit(inputs.series(spark, data_dir, TRAIN)))
+    selector.save(output_folder(spark, "feature-selector"))
     rows = [
         (name, number, name not in selector.near_copies, selector.near_copies.get(name))
         for number, name in enumerate(selector.candidates, 1)
@@ -112,7 +121,7 @@ def prune_correlated_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes model-ready train and test features with their preprocessor; returns each row's features as an array."""
     readings, truth = inputs.telemetry(spark, data_dir), inputs.truth(spark, data_dir)
-    built = feature_jobs.build_features(readings, truth, work_folder(spark, "features"))
+    built = feature_jobs.build_features(readings, truth, output_folder(spark, "features"))
     features = f"CAST({array(map(ident, selector_of(built.preprocessor).features))} AS ARRAY<DOUBLE>)"
     return stack(table.select(*ENGINES.ids, *named(features=features), "rul") for table in (built.train, built.test))
 
@@ -120,4 +129,4 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports the labelled readings as dense arrays of their 24 z-scores."""
     readings, truth = inputs.telemetry(spark, data_dir), inputs.truth(spark, data_dir)
-    return feature_jobs.export_feature_matrix(readings, truth, work_folder(spark, "feature-matrix"))
+    return feature_jobs.export_feature_matrix(readings, truth, output_folder(spark, "feature-matrix"))

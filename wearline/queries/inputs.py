@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.operators.readings import clean, in_splits, usable
-from wearline.plans.staging import work_folder
+from wearline.plans.staging import output_folder
 from wearline.sources.tables import SCHEMAS, read_table, table_path
 from wearline.sources.uploads import open_uploads
 from wearline.streaming.runner import replay
@@ -35,5 +35,5 @@ def uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replayed(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, str]:
     """A table as a stream of several batches, and a new folder for the job that consumes it."""
-    folder = work_folder(spark, f"{name}-stream")
+    folder = output_folder(spark, f"{name}-stream")
     return replay(spark, table_path(data_dir, name), SCHEMAS[name], folder), folder

@@ -1,18 +1,21 @@
 """Folds, training, model search and scoring.
 
-The searches here use ``QUICK_GRID``. The jobs that they wrap take any candidates, those of ``FULL_GRID`` included.
+The searches here use ``QUICK_GRID``. The jobs that they wrap take any candidates, such as those of ``FULL_GRID``.
 """
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wearline.functions.sql import assigned, literal, named
+from wearline.functions.sql import assigned, literal, named, one_of
+from wearline.jobs import deliveries, training
 from wearline.jobs import scoring as scoring_job
-from wearline.jobs import training
 from wearline.jobs.end_to_end import train_from_documents
-from wearline.jobs.features import FeatureSet, build_features
-from wearline.jobs.runs import Run
+from wearline.jobs.features import build_features
+from wearline.jobs.importances import report_importances
+from wearline.jobs.runs import Run, read_run_log
 from wearline.layout import ENGINES, TEST, TRAIN, UNINFORMATIVE_MEASURES
 from wearline.ml import scoring, search
 from wearline.ml.adaboost import HISTORY_SCHEMA
@@ -22,14 +25,21 @@ from wearline.ml.families import (
 from wearline.ml.fitting import fit_model, prepare
 from wearline.operators import folds
 from wearline.operators.columns import stack
-from wearline.operators.metrics import METRICS
-from wearline.plans.staging import small_table, work_folder
+from wearline.operators.metrics import RUN
+from wearline.operators.runs import latest_entries
+from wearline.plans.staging import output_folder, small_table
 from wearline.queries import inputs
-from wearline.sources.tables import read_table
+from wearline.sources.deliveries import DELIVERY, LINE_NO
+from wearline.sources.tables import SCHEMAS, read_table
 from wearline.streaming import arrivals
 
 # The model of the queries that need one without being about it.
 SMALL_FOREST = candidate(RANDOM_FOREST, trees=30, depth=7)
+# What a comparison of runs shows about each as a whole.
+_HEADLINE_ENTRIES = (
+    "train_rows", "test_rows", "cv_n_splits", "trigger", "status", "best_model_name", "best_model_cv_rmse",
+    *training.TEST_METRICS,
+)
 
 
 def group_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +59,7 @@ def fold_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _test_predictions(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     readings, truth = inputs.telemetry(spark, data_dir), inputs.truth(spark, data_dir)
-    trained = training.train_one(readings, truth, candidate(family), work_folder(spark, family))
+    trained = training.train_one(readings, truth, candidate(family), output_folder(spark, family))
     return trained.predictions.drop(ENGINES.split)
 
 
@@ -84,7 +94,7 @@ def grid_search_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores the candidates of all four families on the same five folds of whole units, and writes the scores."""
     _, vectors = prepare(inputs.series(spark, data_dir, TRAIN))
     trials = search.score_candidates(vectors, grid_candidates(QUICK_GRID))
-    trials.write.parquet(work_folder(spark, "trials"))
+    trials.write.parquet(output_folder(spark, "trials"))
     return trials.drop("finished_at")
 
 
@@ -109,18 +119,20 @@ def forecast_unit_life(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.forecast_units(model, inputs.series(spark, data_dir, TEST), inputs.truth(spark, data_dir))
 
 
-def _run_with_features(spark: SparkSession, data_dir: str) -> tuple[FeatureSet, Run]:
-    run = Run.start(spark, work_folder(spark, "artifacts"))
-    return build_features(inputs.telemetry(spark, data_dir), inputs.truth(spark, data_dir), run.features_folder), run
+def _new_run(spark: SparkSession) -> Run:
+    return Run.start(spark, output_folder(spark, "artifacts"))
+
+
+def _search_and_refit(spark: SparkSession, data_dir: str, run: Run, **options: object) -> training.Trained:
+    readings, truth = inputs.telemetry(spark, data_dir), inputs.truth(spark, data_dir)
+    return training.train_from_readings(readings, truth, run, grid_candidates(QUICK_GRID), **options)
 
 
 def select_and_refit_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches the four families, refits and saves the winner, and returns the leaderboard with its test errors."""
-    trained = training.select_and_refit(*_run_with_features(spark, data_dir), grid_candidates(QUICK_GRID))
+    trained = _search_and_refit(spark, data_dir, _new_run(spark))
     sizes = {name: f"{trained.metrics[name]}L" for name in ("n_train", "n_test")}
-    errors = {
-        f"test_{name}": f"IF(place = 1, DOUBLE({literal(trained.metrics[f'test_{name}'])}), NULL)" for name in METRICS
-    }
+    errors = {name: f"IF(place = 1, DOUBLE({literal(trained.metrics[name])}), NULL)" for name in training.TEST_METRICS}
     return trained.leaderboard.select(
         "model", "place", "best_params", "best_mean_cv_rmse", *named(sizes), *named(errors)
     )
@@ -128,19 +140,40 @@ def select_and_refit_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Takes a run as far as its features, finishes it from the artifact root alone, and returns its predictions."""
-    _, run = _run_with_features(spark, data_dir)
+    run = _new_run(spark)
+    build_features(inputs.telemetry(spark, data_dir), inputs.truth(spark, data_dir), run.features_folder)
     return training.resume(spark, run.root, grid_candidates(QUICK_GRID)).predictions.drop(ENGINES.split)
 
 
+def track_training_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drill of the run log: run 1 is broken off after its first family, run 2 finishes. Returns what they logged."""
+    def break_off(family: str) -> None:
+        raise InterruptedError(f"Broken off after {family}.")
+
+    first, tags = _new_run(spark), {"trigger": "manual"}
+    with suppress(InterruptedError):
+        _search_and_refit(spark, data_dir, first, tags=tags, after_family=break_off)
+    _search_and_refit(spark, data_dir, Run.start(spark, first.root), tags=tags)
+    log = read_run_log(spark, first.log_folder).where(f"model IS NOT NULL OR {one_of('entry_name', _HEADLINE_ENTRIES)}")
+    return latest_entries(log).select(*named(run_no=f"IF({RUN} = {first.run_id}, 1, 2)"), "*").drop(RUN)
+
+
+def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selects a model on the train readings, and shows which sensors and trend statistics it relies on."""
+    run, no_truth = _new_run(spark), small_table(spark, [], SCHEMAS["rul_truth"])
+    training.train_from_readings(inputs.series(spark, data_dir, TRAIN), no_truth, run, grid_candidates(QUICK_GRID))
+    return report_importances(spark, run)
+
+
 def train_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Goes from the document collection to a published and archived model, and returns its test predictions."""
-    documents, folder = read_table(spark, data_dir, "fleet_documents"), work_folder(spark, "end-to-end")
+    documents, folder = read_table(spark, data_dir, "fleet_documents"), output_folder(spark, "end-to-end")
     trained = train_from_documents(documents, f"{folder}/artifacts", grid_candidates(QUICK_GRID), f"{folder}/archive")
     return trained.predictions.drop(ENGINES.split).withColumns(assigned(model=literal(trained.metrics["best_model"])))
 
 
 def _saved_model(spark: SparkSession, data_dir: str) -> str:
-    path = work_folder(spark, "model")
+    path = output_folder(spark, "model")
     fit_model(inputs.series(spark, data_dir, TRAIN), SMALL_FOREST).save(path)
     return path
 
@@ -148,7 +181,7 @@ def _saved_model(spark: SparkSession, data_dir: str) -> str:
 def score_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saves a model of the train readings, and with it scores every uploaded file that has all columns."""
     uploads = read_table(spark, data_dir, "upload_files")
-    results = scoring_job.score_uploads(uploads, _saved_model(spark, data_dir), work_folder(spark, "scores"))
+    results = scoring_job.score_uploads(uploads, _saved_model(spark, data_dir), output_folder(spark, "scores"))
     return results.predictions.read()
 
 
@@ -156,3 +189,11 @@ def stream_score_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``score_uploads``, with the files arriving as a stream."""
     stream, folder = inputs.replayed(spark, data_dir, "upload_files")
     return arrivals.score_uploads(stream, _saved_model(spark, data_dir), folder).result()
+
+
+def evaluate_on_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saves a model of the train readings, and tests it on the test and truth files of every raw delivery."""
+    lines, model = read_table(spark, data_dir, "fleet_lines"), _saved_model(spark, data_dir)
+    return deliveries.evaluate(lines, model, output_folder(spark, "evaluations")).select(
+        DELIVERY, ENGINES.regime, LINE_NO, ENGINES.unit, ENGINES.cycle, ENGINES.target, "prediction", "delivery_rmse"
+    )

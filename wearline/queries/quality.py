@@ -8,7 +8,7 @@ from wearline.jobs import validation
 from wearline.layout import ENGINES, TEST
 from wearline.operators import checks, cycles
 from wearline.operators.readings import is_identified, train_and_test_as_stored
-from wearline.plans.staging import work_folder
+from wearline.plans.staging import output_folder
 from wearline.queries import inputs
 from wearline.sources.tables import read_as_stored, read_table
 
@@ -57,7 +57,7 @@ def check_delivery_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs all checks and the drift check, publishes the tables with the verdict, and returns the count per check."""
     tables = (read_as_stored(spark, data_dir, name) for name in ("telemetry", "rul_truth"))
-    return validation.validate_and_publish(*tables, work_folder(spark, "validation")).findings.drop("offenders")
+    return validation.validate_and_publish(*tables, output_folder(spark, "validation")).findings.drop("offenders")
 
 
 def validate_each_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +65,15 @@ def validate_each_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.validate_deliveries(read_table(spark, data_dir, "fleet_lines"))
 
 
+def validate_against_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saves manifests of the typed readings, and checks the fields of the collection's readings against them."""
+    manifests, documents = output_folder(spark, "manifests"), read_table(spark, data_dir, "fleet_documents")
+    validation.save_manifests(read_as_stored(spark, data_dir, "telemetry"), manifests)
+    return validation.validate_against_manifests(documents, manifests, output_folder(spark, "field-findings"))
+
+
 def quarantine_bad_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes the readings of sound units and sets the rest aside; returns where each reading went, and why."""
     readings, truth = inputs.telemetry(spark, data_dir), inputs.truth(spark, data_dir)
-    published = validation.quarantine(readings, truth, work_folder(spark, "quarantine"))
+    published = validation.quarantine(readings, truth, output_folder(spark, "quarantine"))
     return published.select(ENGINES.record, "destination", "reason")

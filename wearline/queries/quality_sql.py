@@ -1,5 +1,6 @@
 """The results of ``quality`` in DuckDB's SQL."""
 
+from wearline.queries.exchange_sql import DOCUMENTS
 from wearline.queries.inputs_sql import (
     KNOWN_SUBSETS, MEASURES, RAW_FILES, READING_COLUMNS, TELEMETRY, UNIT, UPLOADS, WHITE_SPACE, each, integer,
     is_decimal, not_nan,
@@ -155,3 +156,24 @@ judged AS (
                 WHEN split = 'test' AND NOT coalesce(is_sound, false) THEN 'bad_truth' END AS reason
     FROM cleaned LEFT JOIN units USING ({UNIT}) LEFT JOIN sound_truth USING (subset, unit_number))
 SELECT record_id, CASE WHEN reason IS NULL THEN 'valid' ELSE 'invalid' END AS destination, reason FROM judged"""
+
+FIELDS_AGAINST_STORED_TYPES = f"""
+WITH {DOCUMENTS},
+expected AS (
+    SELECT unnest(['train', 'test']) AS dataset, column_name,
+           CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'float' ELSE 'int' END AS expected_dtype
+    FROM (DESCRIBE SELECT * EXCLUDE (record_id, loaded_at) FROM telemetry)),
+present AS (
+    SELECT route AS dataset, key AS column_name, doc_id, text, number, whole
+    FROM routed JOIN members USING (doc_id) WHERE route IN ('train', 'test') AND type != 'NULL'),
+judged AS (
+    SELECT *, CASE WHEN CASE expected_dtype WHEN 'int' THEN whole IS NULL WHEN 'float' THEN number IS NULL
+                                            WHEN 'string' THEN text IS NULL END THEN doc_id END AS misfit
+    FROM expected FULL JOIN present USING (dataset, column_name)),
+counted AS (
+    SELECT dataset, column_name, expected_dtype, count(doc_id) AS n_values, count(misfit) AS n_mistyped,
+           coalesce(list(misfit ORDER BY misfit) FILTER (misfit IS NOT NULL), [])[:5] AS sample_ids,
+           CASE WHEN expected_dtype IS NULL THEN 'extra' WHEN n_values = 0 THEN 'missing'
+                WHEN n_mistyped > 0 THEN 'mistyped' ELSE 'ok' END AS finding
+    FROM judged GROUP BY dataset, column_name, expected_dtype)
+SELECT *, bool_and(finding IN ('ok', 'extra')) OVER (PARTITION BY dataset) AS passed FROM counted"""

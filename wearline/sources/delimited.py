@@ -25,7 +25,7 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     rows.write.partitionBy(*partition_by).options(**_DIALECT, lineSep="\n").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None) -> DataFrame:
     """Reads CSV files with headers. Without a schema, an extra pass infers the types from all values."""
     # Spark reads a quoted empty field as null too, unless the null marker is something that no field holds.
     reader = spark.read.options(**_DIALECT, multiLine=True, lineSep="\n", nullValue=uuid.uuid4().hex)
