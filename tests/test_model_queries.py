@@ -1,29 +1,74 @@
-"""The queries that train models, with their real settings, on a fleet large enough to show held-out accuracy."""
+"""The queries that train models, judged by their accuracy on held-out units.
+
+By default they run on a small made-up fleet, with every ensemble cut to a few trees. With ``-m slow`` they run at their
+real settings on sf0.01.
+"""
 
 from __future__ import annotations
 
 import json
 import math
-import os
-from pathlib import Path
+from collections import Counter
+from contextvars import ContextVar
 from statistics import fmean, pstdev
 
 import pytest
 
-from tests.compare import assert_matches_sql, run_sql
+from tests import fleets
+from tests.compare import assert_matches_sql, of, run_sql, side_by_side
+from wearline.layout import ENGINES
+from wearline.ml import families
+from wearline.ml.families import ADABOOST, RANDOM_FOREST, candidate, grid_candidates
 from wearline.operators.runs import FAMILIES
-from wearline.queries import exchange_sql, models
+from wearline.queries import exchange_sql, features_sql, models
 from wearline.queries.inputs_sql import TELEMETRY, UPLOADS, WHITE_SPACE
 
-pytestmark = pytest.mark.slow
-
 LABELLED_ROWS = f"""
 WITH {TELEMETRY} SELECT record_id, subset, unit_number, time_in_cycles, rul FROM labelled WHERE split = """
+# These need a winner but are not about the search, so on the small fleet they try one candidate.
+AFTER_THE_SEARCH = (models.resume_training, models.train_end_to_end, models.feature_importances)
+running = ContextVar("running")
+
+
+def small_search(grid):
+    return grid_candidates(grid)[: 1 if running.get() in AFTER_THE_SEARCH else None]
+
+
+def small_candidate(family, **settings):
+    return candidate(family, **settings | ({"trees": 5} if family == RANDOM_FOREST else {"rounds": 2}))
+
+
+def small_tables():
+    """A sound fleet in which only two sensors vary, as readings, documents, a delivery and an upload."""
+    fleet = fleets.sound_fleet()
+    for row in fleet["telemetry"]:
+        row |= {name: row[name] - row["ops_3"] if name in ("sensor_2", "sensor_7") else 1 for name in ENGINES.measures}
+    return fleet | {
+        "fleet_documents": fleets.documents(fleet),
+        "fleet_lines": fleets.delivery_lines(1, fleet),
+        "upload_files": fleets.uploads([fleets.upload_text(fleet["telemetry"]), "not,ours"]),
+    }
+
+
+@pytest.fixture(scope="module", params=["small", pytest.param("sf0.01", marks=pytest.mark.slow)])
+def data(request, given_data, tmp_path_factory):
+    if request.param != "small":
+        yield str(given_data / request.param)
+        return
+    with pytest.MonkeyPatch.context() as patch:
+        for module in (families, models):
+            patch.setattr(module, "candidate", small_candidate)
+        patch.setattr(models, "grid_candidates", small_search)
+        yield fleets.write_data_folder(tmp_path_factory.mktemp("small"), small_tables())
 
 
 @pytest.fixture(scope="module")
-def data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def started(request, spark, data):
+    def run(query):
+        running.set(query)
+        return query(spark, data)
+
+    yield from side_by_side(request, run)
 
 
 @pytest.fixture(scope="module")
@@ -45,28 +90,29 @@ def assert_beats_the_mean(pairs, train_labels):
     assert rmse(pairs) < 0.9 * rmse((label, mean) for label, _ in pairs)
 
 
-@pytest.mark.parametrize("query", [
+@of(
     models.fit_random_forest, models.fit_adaboost, models.fit_boosted_trees, models.fit_leaf_capped_trees,
     models.resume_training,
-], ids=lambda query: query.__name__)
-def test_every_test_reading_is_predicted_well(spark, data, labels, query):
-    predictions = query(spark, data)
-    assert_matches_sql(predictions.drop("prediction"), f"{LABELLED_ROWS} 'test'", data)
-    assert_beats_the_mean(predictions.select("rul", "prediction").collect(), labels["train"])
+)
+def test_every_test_reading_is_predicted_well(result, data, labels):
+    assert_matches_sql(result.drop("prediction"), f"{LABELLED_ROWS} 'test'", data)
+    assert_beats_the_mean(result.select("rul", "prediction").collect(), labels["train"])
 
 
-def test_boosting_rounds_are_consistent(spark, data, labels):
-    rounds = models.adaboost_rounds(spark, data).collect()
+@of(models.adaboost_rounds)
+def test_boosting_rounds_are_consistent(result, labels):
+    rounds = result.collect()
     assert [row.round_no for row in rounds] == list(range(1, len(rounds) + 1))
-    assert len(rounds) == 100 or rounds[-1].mean_loss >= 0.5
+    assert len(rounds) == models.candidate(ADABOOST).learner("rul").rounds or rounds[-1].mean_loss >= 0.5
     assert rounds[0].effective_rows == len(labels["train"])
     for row in rounds[:-1]:
         assert row.tree_weight == pytest.approx(0.1 * math.log((1 - row.mean_loss) / row.mean_loss))
         assert 1 <= row.effective_rows <= row.n_train == len(labels["train"])
 
 
-def test_every_candidate_is_scored_on_all_rows(spark, data, labels):
-    trials = models.grid_search_scores(spark, data).collect()
+@of(models.grid_search_scores)
+def test_every_candidate_is_scored_on_all_rows(result, labels):
+    trials = result.collect()
     for key in ((family, number) for family in FAMILIES for number in (1, 2)):
         folds = [row for row in trials if (row.model, row.candidate) == key]
         assert [row.fold for row in folds] == [1, 2, 3, 4, 5]
@@ -75,8 +121,9 @@ def test_every_candidate_is_scored_on_all_rows(spark, data, labels):
         assert folds[0].mean_rmse < 0.9 * pstdev(labels["train"])
 
 
-def test_only_the_winner_has_test_errors(spark, data, labels):
-    winner, *others = places = models.select_and_refit_model(spark, data).orderBy("place").collect()
+@of(models.select_and_refit_model)
+def test_only_the_winner_has_test_errors(result, labels):
+    winner, *others = places = result.orderBy("place").collect()
     assert {row.model for row in places} == set(FAMILIES) and json.loads(winner.best_params)
     assert places == sorted(places, key=lambda row: row.best_mean_cv_rmse)
     assert (winner.n_train, winner.n_test) == (len(labels["train"]), len(labels["test"]))
@@ -85,8 +132,50 @@ def test_only_the_winner_has_test_errors(spark, data, labels):
     assert {row.test_rmse for row in others} == {None}
 
 
-def test_cross_validation_predicts_every_train_reading_once(spark, data, labels):
-    result = models.cross_validate_reduced_sensors(spark, data)
+@of(models.track_training_runs)
+def test_a_run_that_is_broken_off_keeps_what_it_had_finished(result, labels):
+    log = {tuple(row[:4]): row.entry_value for row in result.collect()}
+    assert Counter(key[:2] for key in log) == {
+        (1, None): 5, (1, RANDOM_FOREST): 12, (2, None): 11, **{(2, family): 12 for family in FAMILIES}
+    }
+    assert [log[run, None, "tag", "status"] for run in (1, 2)] == ["failed", "finished"]
+    assert log[1, None, "tag", "trigger"] == "manual"
+    assert log[1, None, "param", "train_rows"] == str(len(labels["train"]))
+    metrics = {
+        (family, name): float(value) for (run, family, kind, name), value in log.items() if (run, kind) == (2, "metric")
+    }
+    best = {
+        family: min(fmean(metrics[family, f"rmse_{number}_{fold}"] for fold in range(1, 6)) for number in (1, 2))
+        for family in FAMILIES
+    }
+    assert best == {family: metrics[family, "best_mean_cv_rmse"] for family in FAMILIES}
+    assert best[log[2, None, "tag", "best_model_name"]] == metrics[None, "best_model_cv_rmse"] == min(best.values())
+
+
+@of(models.feature_importances)
+def test_important_features_are_those_that_track_remaining_life(result, data):
+    kept = f"SELECT feature FROM ({features_sql.PRUNED_FEATURES}) WHERE kept"
+    assert_matches_sql(result.select("feature"), kept, data)
+    rows = result.orderBy("place").collect()
+    assert rows == sorted(rows, key=lambda row: (-row.importance, row.feature))
+    assert rows[-1].importance >= 0 and sum(row.importance for row in rows) == pytest.approx(1)
+    for row in rows:
+        assert row.feature == f"{row.measure}_{row.statistic}"
+        siblings = (other.importance for other in rows if other.measure == row.measure)
+        assert row.measure_importance == pytest.approx(sum(siblings))
+    links = [abs(row.r_with_rul or 0) for row in rows]
+    assert fmean(links, [row.importance for row in rows]) > 1.2 * fmean(links)
+
+
+@of(models.evaluate_on_deliveries)
+def test_predictions_for_deliveries_follow_their_labels(result, data):
+    labelled = f"SELECT * EXCLUDE (truth) FROM ({exchange_sql.LABELLED_RAW_TEST_LINES})"
+    assert_matches_sql(result.drop("prediction", "delivery_rmse"), labelled, data)
+    assert result.selectExpr("corr(prediction, rul)").first()[0] > 0.4
+
+
+@of(models.cross_validate_reduced_sensors)
+def test_cross_validation_predicts_every_train_reading_once(result, data, labels):
     assert_matches_sql(result.drop("fold", "prediction", "fold_rmse", "mean_rmse"), f"{LABELLED_ROWS} 'train'", data)
     rows = result.collect()
     assert len({row[1:3] for row in rows}) == len({(*row[1:3], row.fold) for row in rows})
@@ -96,33 +185,34 @@ def test_cross_validation_predicts_every_train_reading_once(spark, data, labels)
     assert rows[0].mean_rmse < 0.9 * pstdev(labels["train"])
 
 
-def test_a_model_carries_over_to_an_unseen_subset(spark, data, labels):
-    subsets = models.subset_transfer(spark, data).collect()
+@of(models.subset_transfer)
+def test_a_model_carries_over_to_an_unseen_subset(result, labels):
+    subsets = result.collect()
     assert [row.n_fit + row.n_held_out for row in subsets] == [len(labels["train"])] * 4
     assert fmean(row.rmse for row in subsets) < fmean(row.baseline_rmse for row in subsets)
 
 
-def test_forecasts_are_close_to_the_truth(spark, data, labels):
-    forecasts = models.forecast_unit_life(spark, data)
+@of(models.forecast_unit_life)
+def test_forecasts_are_close_to_the_truth(result, data, labels):
     units = f"""
         WITH {TELEMETRY} SELECT DISTINCT subset, unit_number, last_cycle, truth FROM labelled WHERE split = 'test'"""
-    assert_matches_sql(forecasts.select("subset", "unit_number", "last_cycle", "truth"), units, data)
-    assert_beats_the_mean(forecasts.select("truth", "predicted_rul").collect(), labels["train"])
+    assert_matches_sql(result.select("subset", "unit_number", "last_cycle", "truth"), units, data)
+    assert_beats_the_mean(result.select("truth", "predicted_rul").collect(), labels["train"])
 
 
-@pytest.mark.parametrize("query", [models.score_uploads, models.stream_score_uploads], ids=lambda query: query.__name__)
-def test_every_line_of_a_complete_upload_is_scored_if_it_has_its_ids(spark, data, query):
+@of(models.score_uploads, models.stream_score_uploads)
+def test_every_line_of_a_complete_upload_is_scored_if_it_has_its_ids(result, data):
     expected = f"""
         WITH {UPLOADS}
         SELECT upload_id, row_no, unit_number, time_in_cycles, subset, split,
                unit_number + time_in_cycles IS NOT NULL AND subset || split IS NOT NULL AS prediction
         FROM uploaded WHERE is_complete"""
-    scored = query(spark, data)
-    assert_matches_sql(scored.withColumn("prediction", scored.prediction.isNotNull()), expected, data)
-    assert scored.select("prediction").distinct().count() > 100
+    assert_matches_sql(result.withColumn("prediction", result.prediction.isNotNull()), expected, data)
+    assert result.select("prediction").distinct().count() > 100
 
 
-def test_documents_become_an_accurate_model(spark, data):
+@of(models.train_end_to_end)
+def test_documents_become_an_accurate_model(result, data):
     labelled = f"""
         WITH typed AS (SELECT * REPLACE (upper(trim(subset, {WHITE_SPACE})) AS subset)
             FROM ({exchange_sql.TYPED_DOCUMENTS})),
@@ -132,7 +222,6 @@ def test_documents_become_an_accurate_model(spark, data):
                + CASE route WHEN 'test' THEN truth ELSE 0 END AS rul
         FROM typed LEFT JOIN known USING (subset, unit_number)
         WHERE subset IS NOT NULL AND unit_number + time_in_cycles IS NOT NULL AND route = """
-    predictions = models.train_end_to_end(spark, data)
-    assert_matches_sql(predictions.drop("prediction", "model"), f"{labelled} 'test'", data)
+    assert_matches_sql(result.drop("prediction", "model"), f"{labelled} 'test'", data)
     train_labels = [row[-1] for row in run_sql(f"{labelled} 'train'", data)[1]]
-    assert_beats_the_mean(predictions.select("rul", "prediction").collect(), train_labels)
+    assert_beats_the_mean(result.select("rul", "prediction").collect(), train_labels)
