@@ -1,4 +1,4 @@
-"""The queries over a whole corpus folder: against SQL where there is some, else against a plain computation or labels."""
+"""The queries over a whole corpus folder: against SQL, a plain computation, or held-out labels."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import base64
 import hashlib
 import zlib
 from collections import Counter
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -14,7 +13,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, of, rows_of, side_by_side
 from wearline.llm import queries, queries_sql
 from wearline.llm.chunks import vocabulary_file
 
@@ -25,10 +24,6 @@ STATEMENTS = {
 }
 
 
-def of(*functions):
-    return pytest.mark.parametrize("query", functions, ids=lambda query: query.__name__)
-
-
 @pytest.fixture(scope="module")
 def data(given_data):
     return str(given_data / "sf0.01")
@@ -36,15 +31,7 @@ def data(given_data):
 
 @pytest.fixture(scope="module")
 def started(request, spark, data):
-    """Starts the selected queries side by side."""
-    selected = dict.fromkeys(item.callspec.params["query"] for item in request.session.items if item.module is request.module)
-    with ThreadPoolExecutor(3) as pool:
-        yield {query: pool.submit(query, spark, data) for query in selected}
-
-
-@pytest.fixture
-def result(started, query):
-    return started[query].result()
+    yield from side_by_side(request, lambda query: query(spark, data))
 
 
 @pytest.fixture(scope="module")
@@ -91,7 +78,8 @@ def test_good_documents_are_likelier_than_junk(result, docs):
 
 @of(queries.packed_sequences)
 def test_checksums_are_those_of_the_tokenizers_ids(result, docs):
-    encodings = Tokenizer.from_file(vocabulary_file(queries.BYTE_PAIR_FILE)).encode_batch(list(docs.text), add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(vocabulary_file(queries.BYTE_PAIR_FILE))
+    encodings = tokenizer.encode_batch(list(docs.text), add_special_tokens=False)
     ids, covered = {key: np.array([*one.ids, 1], "<u4") for key, one in zip(docs.doc_id, encodings)}, Counter()
     for piece in result.orderBy("start").collect():
         assert piece.start == covered[piece.doc_id] and piece.offset + piece.length <= piece.tier <= 2048
@@ -105,13 +93,15 @@ def test_held_out_toxic_documents_score_higher(result, docs):
     rows = with_documents(result, docs)
     assert (rows.held_out == (remainders(rows.doc_id, 5) == 0)).all()
     toxic, clean = (rows[rows.held_out & (rows.toxic == label)] for label in (1, 0))
-    assert ranked_above(toxic.score, clean.score) > 0.95 and toxic.predicted.mean() > 0.6 and clean.predicted.mean() < 0.03
+    assert ranked_above(toxic.score, clean.score) > 0.95
+    assert toxic.predicted.mean() > 0.6 and clean.predicted.mean() < 0.03
 
 
 @of(queries.quality_verdicts)
 def test_the_line_rules_keep_good_documents_and_reject_junk(result, docs):
     rows = with_documents(result, docs)
-    assert rows.kept[(rows.quality == 1) & ~rows.base_failed].mean() > 0.99 and rows.kept[rows.quality == 0].mean() < 0.1
+    assert rows.kept[(rows.quality == 1) & ~rows.base_failed].mean() > 0.99
+    assert rows.kept[rows.quality == 0].mean() < 0.1
 
 
 @of(queries.document_languages)
@@ -133,5 +123,6 @@ def test_every_page_comes_back_as_a_response_or_a_revisit(result, data):
 
 @of(queries.piece_encodings)
 def test_every_document_has_the_librarys_pieces_and_round_trips(result, docs):
-    rows, library = with_documents(result, docs), SentencePieceProcessor(model_file=vocabulary_file(queries.PIECE_MODEL_FILE))
+    rows = with_documents(result, docs)
+    library = SentencePieceProcessor(model_file=vocabulary_file(queries.PIECE_MODEL_FILE))
     assert rows.round_trips.all() and list(map(list, rows.ids)) == library.encode(list(rows.text))
