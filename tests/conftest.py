@@ -10,11 +10,13 @@ from pyspark.sql import SparkSession
 from tests import fleets
 from wearline.plans.sizing import MIN_SHARE_SETTING
 from wearline.session import build_session
+from wearline.sources.stores import BUCKETS_SETTING
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", BUCKETS_SETTING: "3"}
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

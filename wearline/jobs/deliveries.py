@@ -18,6 +18,7 @@ from wearline.operators import drift
 from wearline.operators.labels import with_labels
 from wearline.operators.metrics import regression_metrics
 from wearline.operators.readings import clean, in_splits
+from wearline.plans.joins import Lookup
 from wearline.plans.staging import materialize, run_together, spread
 from wearline.sources.delimited import read_csv, write_csv
 from wearline.sources.deliveries import DELIVERY, LINE_NO, dataset_lines, parse_readings, reading_lines, truth_lines
@@ -62,6 +63,7 @@ def evaluate(lines: DataFrame, model_location: str, location: str, file_layout:
     predictions = materialize(PipelineModel(model.stages[learner_starts:]).transform(features).drop(FEATURES))
     errors = regression_metrics(predictions, [DELIVERY], layout)
     metrics = materialize(lines.select(DELIVERY).distinct().join(errors, DELIVERY, "left").fillna(0, "n_rows"))
+    headline = Lookup(metrics.select(DELIVERY, *named(delivery_rmse="rmse")), [DELIVERY])
 
     outputs = SeparateOutputs(spark, location, DELIVERY)
     with outputs.publish() as folder:
@@ -70,5 +72,4 @@ def evaluate(lines: DataFrame, model_location: str, location: str, file_layout:
             lambda: write_csv(outputs.divided(predictions), f"{folder}/predictions", [PART]),
             lambda: outputs.divided(metrics).write.partitionBy(PART).json(f"{folder}/metrics", ignoreNullFields=False),
         ])
-    written = read_csv(spark, f"{folder}/predictions", predictions.schema).drop(PART)
-    return written.join(metrics.select(DELIVERY, *named(delivery_rmse="rmse")), DELIVERY)
+    return headline.attach(read_csv(spark, f"{folder}/predictions", predictions.schema).drop(PART), LINE_NO)

@@ -114,16 +114,16 @@ class AdaBoostRegressor(Stage, Estimator):
 
     def _fit(self, dataset: DataFrame) -> AdaBoostModel:
         learner = DecisionTreeRegressor(maxDepth=self.depth, weightCol="weight", seed=self.seed)
-        columns = named(label=f"DOUBLE({ident(self.label)})", weight="1D")
-        rows = dataset.select(vector_to_array(F.col(FEATURES)).alias(VALUES), *columns)
+        dense = array_to_vector(vector_to_array(F.col(FEATURES))).alias(FEATURES)
+        rows = dataset.select(dense, *named(label=f"DOUBLE({ident(self.label)})", weight="1D"))
         if rows.isEmpty():
             raise ValueError("There are no rows to fit on.")
 
         trees, gains, history = [], [], []
         for round_no in range(1, self.rounds + 1):
-            if round_no % ROUNDS_PER_CHECKPOINT == 0:
-                rows = materialize(rows)
-            fitted = learner.fit(rows.withColumn(FEATURES, array_to_vector(F.col(VALUES))))
+            if len(trees) % ROUNDS_PER_CHECKPOINT == 0:
+                rows = materialize(rows.drop(VALUES)).withColumn(VALUES, F.unwrap_udt(FEATURES)["values"])
+            fitted = learner.fit(rows)
             trees.append(_read_tree(iter(fitted.toDebugString.splitlines()[1:])))
             gains.append([gain for gain in enumerate(fitted.featureImportances.toArray().tolist()) if gain[1]])
             judged = rows.withColumns(assigned(error=f"abs({_prediction(trees[-1])} - label)"))

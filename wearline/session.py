@@ -10,6 +10,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Searches and streams repeat more plans than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # The JVM never compiles a method of more than 8,000 bytes, which a stage over two dozen measures easily exceeds.
