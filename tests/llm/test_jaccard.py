@@ -16,7 +16,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import Writer, numbered, odd_texts, table, with_clashing_columns, words_of
 from wearline.llm.components import connected_components
 from wearline.llm.jaccard import drop_near_duplicates, jaccard_join
-from wearline.llm.voronoi import MetricJoin, overlaps
+from wearline.llm.voronoi import MetricJoin, join_regions, overlaps
 
 LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -74,7 +74,7 @@ def test_components_are_those_of_comparing_every_pair(spark, tangled):
 
 
 def test_regions_too_large_for_a_task_lose_no_link(strained, tangled):
-    join = jaccard_join(numbered(strained, tangled), 5, 0.8, pivots=4, leaf_sets=4, task_items=6000)
+    join = jaccard_join(numbered(strained, tangled), 5, 0.8, pivots=4, leaf_sets=4, task_items=40_000)
     assert components_of(join) == expected_components(tangled, 5, 0.8)
 
     sets = [shingles_of(text, 5) for text in tangled]
@@ -83,15 +83,29 @@ def test_regions_too_large_for_a_task_lose_no_link(strained, tangled):
     assert_same_rows(join.links().collect(), expected)
 
 
+def test_a_region_that_pivots_cannot_divide_is_joined_by_circles_or_else_by_tiles(spark):
+    """Unrelated pairs of near copies. The last pair is given no common circle, to tell the two ways apart."""
+    starts = [number // 2 * 100 + number % 2 for number in range(120)]
+    sets = [(0, number, 10, 0.0, list(range(start, start + 10))) for number, start in enumerate(starts)]
+    regions = table(spark, sets, "region long, id long, size long, oddity double, items array<long>")
+    circles = table(spark, [(number, number // 2) for number in range(119)], "id long, circle long")
+    join = MetricJoin(Fraction(4, 5), pivots=2, task_items=30_000)
+    pairs = [(number + 1, number) for number in range(0, 120, 2)]
+    assert rows_of(join_regions(regions, join, False, circles).distinct(), "id", "other") == pairs[:-1]
+    assert rows_of(join_regions(regions, join, False).distinct(), "id", "other") == pairs
+
+
 def test_a_similarity_of_exactly_the_threshold_is_a_link(spark):
     texts = [" ".join(f"{prefix}{place}" for place in range(size)) for prefix, size in zip("aabb", (10, 9, 19, 17))]
-    assert components_of(jaccard_join(numbered(spark, texts), 1, 0.9)) == [(0, 10, 0), (1, 9, 0), (2, 19, 2), (3, 17, 3)]
+    join = jaccard_join(numbered(spark, texts), 1, 0.9)
+    assert components_of(join) == [(0, 10, 0), (1, 9, 0), (2, 19, 2), (3, 17, 3)]
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     writer = Writer(2)
     first, second = writer.text(20), writer.text(20)
-    rows = [(5, first), (3, writer.edited(first, 1)), (9, second), (9, second), (None, first), (1, None), (2, None), (4, "")]
+    wordless = [(1, None), (2, None), (4, "")]
+    rows = [(5, first), (3, writer.edited(first, 1)), (9, second), (9, second), (None, first), *wordless]
     docs = with_clashing_columns(table(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
@@ -117,7 +131,7 @@ def test_voronoi_cells_separate_no_partners(sets, threshold):
 
 
 def test_pivots_separate_unrelated_families_without_copying():
-    families = [np.arange(1000 * family + member, 1000 * family + member + 200) for family in range(4) for member in range(5)]
+    families = [1000 * family + member + np.arange(200) for family in range(4) for member in range(5)]
     cells = MetricJoin(Fraction(9, 10)).cells(*overlaps(families, families[:15:5]))
     assert [list(np.flatnonzero(row)) for row in cells] == [[family] for family in range(4) for _ in range(5)]
 

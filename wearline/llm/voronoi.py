@@ -32,8 +32,8 @@ OUTER_DISTANCE = 0.5
 WORTHWHILE_SHARE = 0.8
 ROUNDING = 1e-9
 BLOCK_SETS, BLOCK_ITEMS = 256, 8192
-# What a set weighs in a task, counted in items.
-LOAD = "(size + 16L)"
+# What a set weighs in a task, counted in items. The fixed part bounds the number of sets, and so of pairs.
+LOAD = "(size + 1024L)"
 # A region that pivots cannot divide is cut into tiles only if its unconnected sets fill no more blocks than this.
 MOST_TILED_BLOCKS = 4
 # The lower its ``oddity``, the more typical a set is of those that it shares items with.
