@@ -15,11 +15,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wearline.functions.sql import ident
+from wearline.session import prefer
 
 SLICE_SIZE = 2 << 20
+# Just below a power of two, at which the buffers of a batch would double.
+BATCH_BYTES = 7 << 20
 ROW_OVERHEAD = 64
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows. Unless the session says otherwise, Spark hands them to Python a few slices at a time."""
+    prefer(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+    return rows
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: int | str, size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
     """Cuts batches so that each holds about ``size`` bytes, or list items, of a column. No slice is empty."""
     for batch in batches:
@@ -28,6 +37,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: int | str, size: int = SLI
         ends = np.cumsum(measure(values).fill_null(0).to_numpy().astype(np.int64) + ROW_OVERHEAD)
         for start, stop in pairwise([*run_starts(ends // size), batch.num_rows]):
             yield batch.slice(start, stop - start)
+        # Arrow would otherwise keep its high-water mark for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 def annotate(
@@ -51,7 +62,7 @@ def annotate(
             arrays = [new.cast(kind) if isinstance(new, pa.Array) else pa.array(new, kind) for new, kind in results]
             yield pa.record_batch([*batch.columns[: len(kept)], *arrays], names=schema.names)
 
-    return source.mapInArrow(run, schema).toDF(*kept, *fields.names)
+    return in_small_batches(source).mapInArrow(run, schema).toDF(*kept, *fields.names)
 
 
 @dataclass(frozen=True)

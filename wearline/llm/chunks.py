@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable
-from itertools import batched
+from collections.abc import Callable, Iterable, Sequence
+from itertools import batched, chain
 from pathlib import Path
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from wearline.llm.batches import cut_bytes, python_bytes, raw_bytes
 
 VOCABULARY_FOLDER_VARIABLE = "TOKENIZER_DIR"
-# Together these bound a worker's memory of chunks to about 100 MB. Frequent words come early, so nothing is evicted.
-REMEMBERED_CHUNKS = 650_000
+# Together these bound a worker's memory of chunks, usually to 15 MB. Frequent words come early, so nothing is evicted.
+REMEMBERED_CHUNKS = 400_000
 LONGEST_REMEMBERED_BYTES = 32
-CHUNKS_PER_CALL = 50_000
+CHUNKS_PER_CALL = 20_000
 
 T = TypeVar("T")
 
@@ -54,11 +55,11 @@ class ChunkEncoder:
     """
 
     def __init__(
-        self, may_cut: Callable[[np.ndarray], np.ndarray], encode: Callable[[list[bytes]], Iterable[bytes]]
+        self, may_cut: Callable[[np.ndarray], np.ndarray], encode: Callable[[Sequence[bytes]], Iterable[bytes]]
     ) -> None:
         self._may_cut = may_cut
         self._encode = encode
-        self._known: dict[bytes, bytes] = {}
+        self._chunks = self._encodings = pa.array([], pa.large_binary())
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The encodings of the texts in the form of ``raw_bytes``. A null text counts as empty."""
@@ -67,17 +68,22 @@ class ChunkEncoder:
         is_bound[1:-1] = self._may_cut(data)
         is_bound[text_bounds] = True
         chunk_bounds = np.flatnonzero(is_bound)
-        chunks = cut_bytes(data, chunk_bounds).dictionary_encode()
-        encoded, bounds = raw_bytes(self._encodings(python_bytes(chunks.dictionary).tolist()).take(chunks.indices))
+        encoded, bounds = raw_bytes(self._encode_each(cut_bytes(data, chunk_bounds)))
         return encoded, bounds[np.searchsorted(chunk_bounds, text_bounds)]
 
-    def _encodings(self, chunks: list[bytes]) -> pa.Array:
-        encodings = list(map(self._known.get, chunks))
-        missing = [place for place, encoding in enumerate(encodings) if encoding is None]
-        for places in batched(missing, CHUNKS_PER_CALL):
-            for place, encoding in zip(places, self._encode([chunks[place] for place in places]), strict=True):
-                encodings[place] = encoding
-        for place in missing[: REMEMBERED_CHUNKS - len(self._known)]:
-            if len(chunks[place]) <= LONGEST_REMEMBERED_BYTES:
-                self._known[chunks[place]] = encodings[place]
-        return pa.array(encodings, pa.large_binary())
+    def _encode_each(self, chunks: pa.Array) -> pa.Array:
+        numbered = chunks.dictionary_encode()
+        # The few distinct chunks are hashed and the many remembered ones looked up, which is the cheaper way round.
+        places = pc.index_in(self._chunks, numbered.dictionary)
+        known = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(numbered.dictionary)), known)
+        new_chunks = numbered.dictionary.take(missing)
+        calls = map(self._encode, batched(python_bytes(new_chunks), CHUNKS_PER_CALL))
+        new_encodings = pa.array(chain.from_iterable(calls), pa.large_binary())
+        encodings = pa.concat_arrays([self._encodings.filter(places.is_valid()), new_encodings])
+
+        is_short = pc.binary_length(new_chunks).to_numpy() <= LONGEST_REMEMBERED_BYTES
+        if len(kept := np.flatnonzero(is_short)[: REMEMBERED_CHUNKS - len(self._chunks)]):
+            self._chunks = pa.concat_arrays([self._chunks, new_chunks.take(kept)])
+            self._encodings = pa.concat_arrays([self._encodings, new_encodings.take(kept)])
+        return encodings.take(np.argsort(np.append(known, missing))[numbered.indices.to_numpy()])

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wearline.functions.sql import assigned, ident, literal, named
-from wearline.llm.batches import slices
+from wearline.llm.batches import in_small_batches, slices
 from wearline.llm.chunks import ChunkEncoder, once_per_worker
 from wearline.llm.tables import stored
 from wearline.plans.segments import with_row_number
@@ -188,7 +188,7 @@ def pack_documents(
     source = docs.selectExpr(f"BIGINT({ident(key)}) AS id", f"STRING({ident(text)}) AS text")
     schema = "".join(f"{name} long, " for name in PIECE_COLUMNS) + "ids binary"
     # Stored before anything is derived, since a task that is run again may get its rows in another order.
-    pieces = stored(source.mapInArrow(pack, schema), "pieces")
+    pieces = stored(in_small_batches(source).mapInArrow(pack, schema), "pieces")
     return Packing(pieces, _balanced_steps(pieces, devices, device_tokens))
 
 

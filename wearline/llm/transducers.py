@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 import struct
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
@@ -220,7 +220,7 @@ class PieceTransducer:
             parts[place] += parts.pop(place + 1)
         return 0.0 if parts == [name for name in (left, right) if name] else math.inf
 
-    def _encode_words(self, words: list[bytes]) -> Iterable[bytes]:
+    def _encode_words(self, words: Sequence[bytes]) -> Iterable[bytes]:
         """The ids of normalised words, as little-endian integers."""
         ends = np.cumsum(pc.utf8_length(pa.array(words, pa.string())).to_numpy())
         symbols = np.insert(np.frombuffer(b"".join(words).decode().encode("utf-32-le"), "<u4"), ends, WORD_END)
