@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.sql import ident
-from wearline.llm.batches import SLICE_SIZE, Words, annotate, raw_bytes, run_starts, slices, whole
+from wearline.llm.batches import SLICE_SIZE, Words, annotate, in_small_batches, raw_bytes, run_starts, slices, whole
+from wearline.llm.tables import commonest, stored
 
 # Token 0 is every word outside the vocabulary. Token -1, the last embedding, lies beyond either end of a text.
 RARE, EDGE = 0, -1
@@ -169,7 +170,7 @@ def fit_masked_model(
     count again, and an empty table gives a model for which all spellings are equally likely. The weights are repeatable
     for a given partitioning.
     """
-    source = docs.selectExpr(f"STRING({ident(text)}) AS text")
+    source = in_small_batches(docs.selectExpr(f"STRING({ident(text)}) AS text"))
     vocabulary, counts, spelling = _corpus_statistics(source, vocabulary_size)
     model = MaskedModel(WindowNetwork.initial(counts, reach, embedding, hidden, seed), vocabulary, spelling)
 
@@ -221,14 +222,12 @@ def _corpus_statistics(source: DataFrame, vocabulary_size: int) -> tuple[pa.Arra
             ):
                 yield pa.record_batch({"word": word, "pair": pair, "count": count}).filter(count > 0)
 
-    totals = source.mapInArrow(tally, "word string, pair long, count long").groupBy("word", "pair")
-    ranked = totals.agg(F.sum("count").alias("count")).orderBy(F.isnull("pair"), F.desc("count"), "word")
-    pair_counts, word_counts = np.zeros(BYTE_PAIRS), {}
-    for word, pair, count in ranked.limit(BYTE_PAIRS + vocabulary_size).collect():
-        if word is None:
-            pair_counts[pair] = count
-        elif len(word_counts) < vocabulary_size - 1:
-            word_counts[word] = count
+    tallies = source.mapInArrow(tally, "word string, pair long, count long")
+    totals = stored(tallies.groupBy("word", "pair").agg(F.sum("count").alias("count")), "counts")
+    word_counts = commonest(totals.where("word IS NOT NULL").drop("pair"), vocabulary_size - 1)
+    pair_counts = np.zeros(BYTE_PAIRS)
+    for _, pair, count in totals.where("pair IS NOT NULL").collect():
+        pair_counts[pair] = count
     following = pair_counts.reshape(256, 256)
     rare_words = following[ord(" ")].sum() - sum(word_counts.values())
     spelling = np.log((following + 0.1) / (following + 0.1).sum(axis=1, keepdims=True)).astype(np.float32)
