@@ -13,7 +13,7 @@ import math
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, count
+from itertools import batched, chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wearline.functions.sql import assigned, ident, literal, named
-from wearline.llm.batches import in_small_batches, slices
+from wearline.llm.batches import cut_bytes, in_small_batches, python_bytes, raw_bytes, slices
 from wearline.llm.chunks import ChunkEncoder, once_per_worker
 from wearline.llm.tables import stored
 from wearline.plans.segments import with_row_number
@@ -31,6 +31,7 @@ from wearline.plans.segments import with_row_number
 ID_TYPE = np.dtype("<u4")
 PIECE_COLUMNS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "tier")
 PIECES_PER_BATCH = 1024
+CHUNKS_PER_STRING = 256
 # The last byte but one of each white-space character outside ASCII, in UTF-8.
 WIDE_SPACE_BYTES = [0xC2, 0x9A, 0xA0, 0x80, 0x81]
 
@@ -43,10 +44,15 @@ def byte_pair_encoder(definition: bytes) -> ChunkEncoder:
     settings = json.loads(definition)
     splitter = settings["pre_tokenizer"] or {}
     splits_at_spaces = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    eats_spaces = any(token["rstrip"] or len(f".{token['content']}.".split()) > 1 for token in settings["added_tokens"])
+    added = settings["added_tokens"]
+    eats_spaces = any(token["lstrip"] or token["rstrip"] or len(f".{token['content']}.".split()) > 1 for token in added)
     if settings["normalizer"] or not splits_at_spaces or splitter["add_prefix_space"] or eats_spaces:
         raise ValueError("Packing needs a byte-level tokenizer whose tokens end where white space begins.")
     tokenizer = Tokenizer.from_str(json.dumps({**settings, "truncation": None, "padding": None}))
+    # How many bytes each id stands for. A byte-level vocabulary spells a byte as one character.
+    vocabulary, widths = settings["model"]["vocab"], np.zeros(tokenizer.get_vocab_size(), np.int64)
+    widths[list(vocabulary.values())] = list(map(len, vocabulary))
+    widths[[token["id"] for token in added]] = [len(token["content"].encode()) for token in added]
 
     def where_space_begins(data: np.ndarray) -> np.ndarray:
         begins = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)
@@ -54,10 +60,14 @@ def byte_pair_encoder(definition: bytes) -> ChunkEncoder:
         begins[doubtful] = ~np.isin(data[doubtful - 1], WIDE_SPACE_BYTES)
         return begins
 
-    def encode(chunks: list[bytes]) -> Iterator[bytes]:
-        for some in batched(map(bytes.decode, chunks), 1024):
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield np.array(encoding.ids, ID_TYPE).tobytes()
+    def encode(chunks: Sequence[bytes]) -> np.ndarray:
+        """A call costs more than a word does, so chunks are strung together where that is safe, and parted by length."""
+        data, bounds = raw_bytes(pa.array(chunks))
+        is_joined = where_space_begins(data)[bounds[1:-1] - 1] & (np.arange(1, len(chunks)) % CHUNKS_PER_STRING > 0)
+        strings = python_bytes(cut_bytes(data, np.delete(bounds, 1 + np.flatnonzero(is_joined))))
+        encodings = (tokenizer.encode_batch_fast([string.decode()], add_special_tokens=False)[0] for string in strings)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
+        return python_bytes(cut_bytes(ids, np.searchsorted(np.cumsum(widths[ids]), bounds, "right") * ID_TYPE.itemsize))
 
     return ChunkEncoder(where_space_begins, encode)
 
