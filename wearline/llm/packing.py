@@ -61,7 +61,7 @@ def byte_pair_encoder(definition: bytes) -> ChunkEncoder:
         return begins
 
     def encode(chunks: Sequence[bytes]) -> np.ndarray:
-        """A call costs more than a word does, so chunks are strung together where that is safe, and parted by length."""
+        """A call costs more than a word, so chunks are strung together where that is safe, and parted by length."""
         data, bounds = raw_bytes(pa.array(chunks))
         is_joined = where_space_begins(data)[bounds[1:-1] - 1] & (np.arange(1, len(chunks)) % CHUNKS_PER_STRING > 0)
         strings = python_bytes(cut_bytes(data, np.delete(bounds, 1 + np.flatnonzero(is_joined))))
@@ -73,7 +73,7 @@ def byte_pair_encoder(definition: bytes) -> ChunkEncoder:
 
 
 class TierPacker:
-    """A pool of pieces from which full windows are drawn. Being sorted by length, it holds the tiers one after another."""
+    """A pool of pieces from which full windows are drawn. Sorted by length, it holds the tiers one after another."""
 
     def __init__(self, tiers: Sequence[int]) -> None:
         self.tiers = sorted(tiers)
@@ -142,7 +142,7 @@ class Packing:
 
     Attributes:
         pieces: per stretch of a document, ``PIECE_COLUMNS`` and its ``ids`` as little-endian 32-bit integers.
-        steps: per sequence, its ``tier``, ``tokens`` and ``attention_cost``, and the ``step`` and ``device`` it goes to.
+        steps: per sequence, its ``tier``, ``tokens`` and ``attention_cost``, and its ``step`` and ``device``.
     """
 
     pieces: DataFrame
@@ -203,7 +203,7 @@ def pack_documents(
 
 
 def _balanced_steps(pieces: DataFrame, devices: int, device_tokens: int) -> DataFrame:
-    """Ranks each tier's sequences by cost, cuts the ranking into steps, and deals a step back and forth over devices."""
+    """Ranks each tier's sequences by cost, cuts the ranking into steps, and deals each back and forth over devices."""
     totals = named(tokens="sum(length)", attention_cost="sum(length * length)")
     sequences = stored(pieces.groupBy("sequence_id", "tier").agg(*totals), "sequences")
     step_tokens, first_steps, steps = devices * device_tokens, {0: 0}, 0

@@ -90,7 +90,9 @@ class WindowNetwork:
         clipped = np.clip(around, 0, len(tokens) - 1)
         return np.where((around == clipped) & (owners[clipped] == owners[places, None]), tokens[clipped], EDGE)
 
-    def log_probabilities(self, windows: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None = None) -> np.ndarray:
+    def log_probabilities(
+        self, windows: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None = None
+    ) -> np.ndarray:
         """The log-probability of each target in its window. The gradient of their sum is added to ``gradient``."""
         table, mixer, mixer_bias, class_weights, class_bias, token_weights, token_bias = self._layers(self.values)
         order = np.argsort(targets)
