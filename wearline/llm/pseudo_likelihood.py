@@ -26,7 +26,7 @@ from wearline.llm.tables import commonest, stored
 # Token 0 is every word outside the vocabulary. Token -1, the last embedding, lies beyond either end of a text.
 RARE, EDGE = 0, -1
 BYTE_PAIRS = 1 << 16
-SCORING_BATCH = 8192
+SCORING_BATCH = 16_384
 AVERAGING_PARTS = 64
 
 
@@ -36,25 +36,21 @@ def _byte_pairs(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.roll(data, 1).astype(np.int32) << 8 | data, np.repeat(np.arange(len(words)), np.diff(bounds))
 
 
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=0)
-    logits -= np.log(np.exp(logits).sum(axis=0))
-    return logits
-
-
 @dataclass(frozen=True)
 class WindowNetwork:
-    """Embeddings of the words around a gap, one hidden layer, and a softmax in two steps.
+    """Embeddings of the words around a gap, one hidden layer, and a softmax in up to three steps.
 
-    The first step chooses among ``side`` classes of tokens and the second among the ``side`` tokens of the class, so an
-    exact probability costs twice the square root of the vocabulary.
+    The first step chooses one of the few commonest tokens, or none of them. The second then chooses a class and the
+    third a token of that class. Frequent tokens are in small classes (Zweig and Makarychev, "Speed Regularization and
+    Optimality in Word Classing", 2013), so on natural text a word costs about the square root of the vocabulary.
 
     Attributes:
+        class_bounds: the first token of each class, then the number of tokens. The commonest precede all classes.
         reach: how many words on each side are seen.
         values: all parameters, as one vector.
     """
 
-    side: int
+    class_bounds: np.ndarray
     reach: int
     embedding: int
     hidden: int
@@ -63,21 +59,25 @@ class WindowNetwork:
     @classmethod
     def initial(cls, counts: np.ndarray, reach: int, embedding: int, hidden: int, seed: int) -> WindowNetwork:
         """A network that predicts every token by its share of ``counts``, whatever is around it."""
-        side, random = math.ceil(math.sqrt(len(counts))), np.random.default_rng(seed)
-        network = cls(side, reach, embedding, hidden, np.empty(0))
+        shares, random = (counts + 1.0) / (counts + 1.0).sum(), np.random.default_rng(seed)
+        # The last two steps together are cheapest when the square roots of the shares add up to 1 in every class.
+        classes = (np.cumsum(np.sqrt(shares)) - np.sqrt(shares)).astype(np.int64)
+        bounds = np.append(run_starts(classes)[1:], len(counts))
+        network = cls(bounds, reach, embedding, hidden, np.empty(0))
         network = replace(network, values=np.zeros(sum(map(math.prod, network._shapes())), np.float32))
-        table, mixer, _, _, class_bias, _, token_bias = network._layers(network.values)
+        table, mixer, _, _, output_bias = network._layers(network.values)
         table[:] = random.normal(0, 0.3, table.shape)
         mixer[:] = random.normal(0, len(mixer) ** -0.5, mixer.shape)
-        grid = np.pad(counts + 1.0, (0, side**2 - len(counts)), constant_values=1e-9).reshape(side, side)
-        class_bias[:, 0] = np.log(grid.sum(axis=1) / grid.sum())
-        token_bias[:, :, 0] = np.log(grid / grid.sum(axis=1, keepdims=True))
+        class_shares = np.add.reduceat(shares, bounds[:-1])
+        output_bias[:, 0] = np.log(np.concatenate([[class_shares.sum() + 1e-30], shares, class_shares]))
         return network
 
     def _shapes(self) -> list[tuple[int, ...]]:
-        side, hidden = self.side, self.hidden
-        inputs = [(side**2 + 1, self.embedding), (2 * self.reach * self.embedding, hidden), (hidden,)]
-        return [*inputs, (side, hidden), (side, 1), (side, side, hidden), (side, side, 1)]
+        """The output layer has a row for "none of the commonest", one for each token, then one for each class."""
+        tokens, hidden = int(self.class_bounds[-1]), self.hidden
+        outputs = tokens + len(self.class_bounds)
+        inputs = [(tokens + 1, self.embedding), (2 * self.reach * self.embedding, hidden), (hidden,)]
+        return [*inputs, (outputs, hidden), (outputs, 1)]
 
     def _layers(self, values: np.ndarray) -> list[np.ndarray]:
         shapes = self._shapes()
@@ -90,35 +90,45 @@ class WindowNetwork:
         clipped = np.clip(around, 0, len(tokens) - 1)
         return np.where((around == clipped) & (owners[clipped] == owners[places, None]), tokens[clipped], EDGE)
 
+    def _choices(self, targets: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
+        """For each softmax that sorted targets pass: its output rows, the targets that pass it, and what they pick."""
+        bounds, starts = self.class_bounds, np.searchsorted(targets, self.class_bounds)
+        yield slice(bounds[0] + 1), slice(None), np.where(targets < bounds[0], targets + 1, 0)
+        if len(classed := targets[starts[0] :]):
+            yield slice(bounds[-1] + 1, None), slice(starts[0], None), np.searchsorted(bounds, classed, "right") - 1
+        for (first, end), (start, stop) in zip(pairwise(bounds), pairwise(starts)):
+            if start < stop:
+                yield slice(first + 1, end + 1), slice(start, stop), targets[start:stop] - first
+
     def log_probabilities(
         self, windows: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None = None
     ) -> np.ndarray:
         """The log-probability of each target in its window. The gradient of their sum is added to ``gradient``."""
-        table, mixer, mixer_bias, class_weights, class_bias, token_weights, token_bias = self._layers(self.values)
+        table, mixer, mixer_bias, output, output_bias = self._layers(self.values)
         order = np.argsort(targets)
-        windows, (classes, members), each = windows[order], np.divmod(targets[order], self.side), np.arange(len(order))
-        spans = [(classes[start], slice(start, stop)) for start, stop in pairwise([*run_starts(classes), len(order)])]
+        windows, result = windows[order], np.zeros(len(order))
         inputs = table.take(windows, axis=0).reshape(len(order), -1)
         state = np.tanh(inputs @ mixer + mixer_bias)
-        of_class, of_member = class_weights @ state.T + class_bias, np.empty((self.side, len(order)), state.dtype)
-        for number, span in spans:
-            of_member[:, span] = token_weights[number] @ state[span].T + token_bias[number]
-        result = np.empty(len(order))
-        result[order] = _log_softmax(of_class)[classes, each] + _log_softmax(of_member)[members, each]
+        if gradient is not None:
+            to_table, to_mixer, to_mixer_bias, to_output, to_output_bias = self._layers(gradient)
+            state_error = np.zeros_like(state)
+        for options, span, picks in self._choices(targets[order]):
+            picked, logits = (picks, np.arange(len(picks))), output[options] @ state[span].T
+            logits += output_bias[options]
+            logits -= logits.max(axis=0)
+            picked_logits = logits[picked]
+            odds = np.exp(logits, out=logits)
+            totals = odds.sum(axis=0)
+            result[order[span]] += picked_logits - np.log(totals)
+            if gradient is not None:
+                error = odds * (-1 / totals)
+                error[picked] += 1
+                to_output[options] += error @ state[span]
+                to_output_bias[options] += error.sum(axis=1, keepdims=True)
+                state_error[span] += error.T @ output[options]
         if gradient is None:
             return result
 
-        to_table, to_mixer, to_mixer_bias, to_class, to_class_bias, to_token, to_token_bias = self._layers(gradient)
-        class_error, member_error = -np.exp(of_class), -np.exp(of_member)
-        class_error[classes, each] += 1
-        member_error[members, each] += 1
-        to_class += class_error @ state
-        to_class_bias += class_error.sum(axis=1, keepdims=True)
-        state_error = class_error.T @ class_weights
-        for number, span in spans:
-            to_token[number] += member_error[:, span] @ state[span]
-            to_token_bias[number] += member_error[:, span].sum(axis=1, keepdims=True)
-            state_error[span] += member_error[:, span].T @ token_weights[number]
         state_error *= 1 - state**2
         to_mixer += inputs.T @ state_error
         to_mixer_bias += state_error.sum(axis=0)
