@@ -28,6 +28,16 @@ def test_held_out_texts_are_told_apart_without_any_clean_example(spark, model):
     assert np.mean([row.predicted for number, row in rows.items() if number % 5]) <= 0.01
 
 
+def test_a_long_toxic_text_in_a_third_of_the_rows_hides_no_other_cue(spark):
+    copied = " ".join([*(f"{number:04d}x" for number in range(1200)), INSULTS[0]])
+    positives, unlabelled = mixed_texts(1, 80, 1) + [copied] * 200, mixed_texts(2, 1000, 5) + [copied] * 500
+    model = fit_toxicity(numbered(spark, positives), numbered(spark, unlabelled), prior=700 / 1500)
+    rows = by_key(score_toxicity(numbered(spark, [*mixed_texts(3, 500, 5), copied]), model))
+    assert rows.pop(500).predicted
+    assert np.mean([row.predicted for number, row in rows.items() if number % 5 == 0]) >= 0.97
+    assert np.mean([row.predicted for number, row in rows.items() if number % 5]) <= 0.01
+
+
 def test_odd_texts_get_defined_scores(strained, model):
     buried = Writer(4).text(1000) + " " + " ".join(INSULTS * 3).upper() + "!"
     texts = [*odd_texts(), *odd_texts(), buried]

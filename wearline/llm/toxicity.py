@@ -4,45 +4,57 @@ The loss on clean text cannot be measured, but it can be estimated: it is the lo
 that the toxic share of it accounts for. That estimate is kept from going negative, which is how a flexible model would
 overfit it (Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator", 2017).
 
-All rows take part. Spark counts the cues, deals the rows into shards, trains a classifier on each, and averages them.
+All rows and all cues take part. Spark deals the rows into shards, trains a classifier on each, and averages them.
 """
 
 from __future__ import annotations
 
 import math
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import cycle, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.sql import ident
-from wearline.llm.batches import Words, annotate, cut_bytes, list_column, raw_bytes, run_starts, slices, whole
-from wearline.llm.tables import commonest, stored
+from wearline.llm.batches import (
+    ROW_OVERHEAD, Words, annotate, cut_bytes, in_small_batches, python_bytes, raw_bytes, run_starts, slices,
+)
 
 PUNCTUATION = string.punctuation + "¡¿«»“”‘’…"
 # A cue is a word, or the beginning of one, so that inflected forms share what is learned. Stems end in a dash.
 STEM_LENGTHS = (4, 5, 6)
+# Cues are hashed to numbers below this, which bounds the model however many words there are.
+CUE_SLOTS = 1 << 24
 # A longer text is learned from as its average stretch of this size, and scored by its worst. Taken as one, its chance
 # cues would add up until it seemed toxic.
 STRETCH_BYTES = 8000
 TRAINING_STEPS, LEARNING_RATE, SPARSITY = 400, 0.1, 2e-5
+# A step reads about this many matrix entries of each table; the steps go round and round through all rows.
+STEP_ENTRIES = 250_000
+# A shard holds about this much text of each table. More text makes more shards.
+POSITIVE_SHARD_BYTES, UNLABELLED_SHARD_BYTES = 6 << 20, 32 << 20
 
 
 def cue_counts(texts: pa.Array, cues: pa.Array | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """The cues (those given, or all there are) and, for each that a text has, the text, the cue and how often."""
+    """The hashed cues (those given, or all) and, for each that a text has, the text, the cue and how often."""
     words = Words.of(texts)
     bare = pc.utf8_trim(pc.utf8_lower(words.distinct.cast(pa.string())), PUNCTUATION)
     stems = [pc.binary_join_element_wise(pc.utf8_slice_codeunits(bare, 0, length), "-", "") for length in STEM_LENGTHS]
     long_enough = [pc.greater_equal(pc.utf8_length(bare), length) for length in (1, *STEM_LENGTHS)]
     forms = pa.concat_arrays([pc.if_else(fits, form, None) for fits, form in zip(long_enough, [bare, *stems])])
-    cues = forms.drop_null().unique() if cues is None else cues
+    encoded = forms.dictionary_encode()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, python_bytes(encoded.dictionary)), np.uint64)
+    slots = pa.array((hashes % CUE_SLOTS).astype(np.int32))
+    cues = slots.unique() if cues is None else cues
     found = []
-    for places in pc.index_in(forms, cues).fill_null(-1).to_numpy().reshape(len(long_enough), -1):
+    for places in pc.index_in(slots, cues).take(encoded.indices).fill_null(-1).to_numpy().reshape(len(long_enough), -1):
         hits = places[words.codes]
         found.append(words.owners[hits >= 0].astype(np.int64) << 32 | hits[hits >= 0])
     pairs = np.sort(np.concatenate(found))
@@ -50,9 +62,9 @@ def cue_counts(texts: pa.Array, cues: pa.Array | None = None) -> tuple[pa.Array,
     return cues, pairs[starts] >> 32, pairs[starts] & 0xFFFFFFFF, np.diff(starts, append=len(pairs))
 
 
-def _inputs(texts: pa.Array, cues: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A sparse matrix, by row: damped cue counts, then the text's length and a constant, which count against."""
-    _, rows, columns, counts = cue_counts(texts, cues)
+def _inputs(texts: pa.Array, cues: pa.Array | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The cues, and a sparse matrix by row: damped cue counts, then the length and a constant, which count against."""
+    cues, rows, columns, counts = cue_counts(texts, cues)
     each, lengths = np.arange(len(texts)), pc.binary_length(texts).fill_null(0).to_numpy()
     stretches = np.maximum(lengths / STRETCH_BYTES, 1)
     damped, penalties = np.log2(1 + counts / stretches[rows]), -np.log1p(lengths / stretches / 1000)
@@ -60,7 +72,7 @@ def _inputs(texts: pa.Array, cues: pa.Array) -> tuple[np.ndarray, np.ndarray, np
     rows = np.concatenate([rows, each, each])
     columns = np.concatenate([columns, np.full(len(texts), len(cues)), np.full(len(texts), len(cues) + 1)])
     order = np.argsort(rows, kind="stable")
-    return rows[order], columns[order].astype(np.int32), values[order].astype(np.float32)
+    return cues, rows[order].astype(np.int32), columns[order].astype(np.int32), values[order].astype(np.float32)
 
 
 def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -81,15 +93,31 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 def minimize_risk(
     rows: np.ndarray, columns: np.ndarray, values: np.ndarray, is_positive: np.ndarray, width: int, prior: float
 ) -> np.ndarray:
-    """Sparse, non-negative weights that minimize the non-negative risk under the sigmoid loss, found by Adam."""
-    as_positive = prior * is_positive / max(is_positive.sum(), 1)
-    as_negative = ~is_positive / max((~is_positive).sum(), 1) - as_positive
-    weights, mean, square = np.zeros((3, width))
-    for step in range(1, TRAINING_STEPS + 1):
-        toxic = _sigmoid(np.bincount(rows, values * weights[columns], len(is_positive)))
+    """Sparse, non-negative weights that minimize the non-negative risk under the sigmoid loss, found by Adam.
+
+    Each step takes the next batch of positive and of unlabelled rows, and there are steps enough for every batch.
+    Every row needs at least one entry.
+    """
+    if (rows[1:] < rows[:-1]).any():
+        order = np.argsort(rows, kind="stable")
+        rows, columns, values = rows[order], columns[order], values[order]
+    bounds = np.searchsorted(rows, np.arange(len(is_positive) + 1, dtype=rows.dtype))
+    sizes, spans = np.diff(bounds), [slice(*ends) for ends in pairwise(bounds.tolist())]
+    sides = (np.random.default_rng(0).permutation(np.flatnonzero(side)) for side in (is_positive, ~is_positive))
+    batches = [np.array_split(side, max(min(sizes[side].sum() // STEP_ENTRIES, len(side)), 1)) for side in sides]
+    weights, mean, square = np.zeros((3, width), np.float32)
+    for step, *both in zip(range(1, max(TRAINING_STEPS, *map(len, batches)) + 1), *map(cycle, batches)):
+        batch = np.concatenate(both)
+        taken, lengths, positive = [spans[row] for row in batch.tolist()], sizes[batch], is_positive[batch]
+        places = np.concatenate([columns[span] for span in taken], dtype=np.intp)
+        amounts = np.concatenate([values[span] for span in taken])
+        as_positive = prior * positive / max(positive.sum(), 1)
+        as_negative = ~positive / max((~positive).sum(), 1) - as_positive
+        toxic = _sigmoid(np.add.reduceat(amounts * weights.take(places), np.cumsum(lengths) - lengths).astype(float))
         # Below zero the estimate is overfitting, and the step is spent on bringing it back.
         pull = as_negative - as_positive if as_negative @ toxic >= 0 else -as_negative
-        gradient = np.bincount(columns, values * (pull * toxic * (1 - toxic))[rows], width) + SPARSITY
+        slopes = np.repeat(pull * toxic * (1 - toxic), lengths) * amounts
+        gradient = np.bincount(places, slopes, width).astype(np.float32) + SPARSITY
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
@@ -97,81 +125,90 @@ def minimize_risk(
     return weights
 
 
+def _trust(here: np.ndarray, there: np.ndarray, n_positive: int, n_unlabelled: int) -> np.ndarray:
+    """A scale above 0 for each cue, from the number of positive and of unlabelled texts that have it.
+
+    It nears 1 for a cue that stays much commoner among positives when both counts are moved by their sampling error.
+    Other cues need more evidence to gain weight, or the rare words of each positive would be learned by heart.
+    """
+    lift = (here - np.sqrt(here)) / max(n_positive, 1) / (there + np.sqrt(there) + 1) * n_unlabelled
+    return (lift**2 + 0.01) / (lift**2 + 9)
+
+
+def _train_shard(shard: pa.Table, prior: float) -> pa.Table:
+    """The weights above 0, by slot. The length and the constant have the two slots after the cues."""
+    pieces, fingerprints = [], []
+    for batch in slices(shard.to_batches(), "text"):
+        cues, rows, columns, values = _inputs(batch["text"])
+        slots = np.append(cues.to_numpy(), np.int32([CUE_SLOTS, CUE_SLOTS + 1]))
+        pieces.append([rows + len(fingerprints), slots[columns], values])
+        fingerprints += map(xxhash.xxh3_64_intdigest, python_bytes(batch["text"]))
+    rows, columns, values = (np.concatenate([piece.pop(0) for piece in pieces]) for _ in range(3))
+    encoded = pa.array(columns).dictionary_encode()
+    slots, columns = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+    is_positive, fingerprints = shard["is_positive"].to_numpy(), np.array(fingerprints, np.uint64)
+
+    def texts_per_cue(side: np.ndarray) -> tuple[np.ndarray, int]:
+        """How many different texts of a side have each cue, and how many there are."""
+        counted, texts = np.zeros(len(side), bool), np.zeros(len(slots))
+        counted[np.flatnonzero(side)[np.unique(fingerprints[side], return_index=True)[1]]] = True
+        np.add.at(texts, columns[counted[rows]], 1.0)
+        return texts, counted.sum()
+
+    (here, n_positive), (there, n_unlabelled) = texts_per_cue(is_positive), texts_per_cue(~is_positive)
+    scales = np.where(slots < CUE_SLOTS, _trust(here, there, n_positive, n_unlabelled), 1).astype(np.float32)
+    values *= scales[columns]
+    weights = minimize_risk(rows, columns, values, is_positive, len(slots), prior) * scales
+    return pa.table({"slot": slots, "weight": weights}).filter(weights > 0)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear classifier: a weight for each cue, then for the length of a text and for the constant."""
+    """A linear classifier: a weight for each hashed cue that earned one, then for the length and the constant."""
 
-    cues: tuple[str, ...]
+    cues: tuple[int, ...]
     weights: np.ndarray
 
 
 def fit_toxicity(
-    positives: DataFrame,
-    unlabelled: DataFrame,
-    prior: float,
-    text: str = "text",
-    candidate_cues: int = 50_000,
-    model_cues: int = 1024,
-    shard_rows: int = 50_000,
+    positives: DataFrame, unlabelled: DataFrame, prior: float, text: str = "text", shard_rows: int = 50_000
 ) -> ToxicityModel:
     """Learns from confirmed toxic texts and from unlabelled ones, of which the share ``prior`` is taken to be toxic.
 
-    Of the ``candidate_cues`` that most positives have, the model uses the ``model_cues`` that are most surely commoner
-    there than in unlabelled text. A task trains on about ``shard_rows`` rows of each table. Null texts count as empty,
-    and repeated rows as often as they occur. If either table is empty, every text will score the prior.
+    Every cue of every text is an input. A task trains on up to about ``shard_rows`` rows of each table, fewer if they
+    are long. Null texts count as empty. Repeated rows count once in how far a cue is trusted, and in the risk as often
+    as they occur, as they do in ``prior``. If either table is empty, every text will score the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"The prior is a share from 0 to 1, not {prior}.")
-    positives, unlabelled = (side.selectExpr(f"STRING({ident(text)}) AS text") for side in (positives, unlabelled))
-    n_positive, n_unlabelled = positives.count(), unlabelled.count()
+    as_text = f"coalesce(STRING({ident(text)}), '') AS text"
+    positives, unlabelled = (side.selectExpr(as_text) for side in (positives, unlabelled))
+    (n_positive, positive_bytes), (n_unlabelled, unlabelled_bytes) = (
+        side.selectExpr("count(*)", f"sum(octet_length(text) + {ROW_OVERHEAD})").first()
+        for side in (positives, unlabelled)
+    )
     if not (n_positive and n_unlabelled):
         return ToxicityModel((), np.array([0, math.log((1 - prior + 1e-9) / (prior + 1e-9))]))
 
-    in_positives = commonest(stored(_texts_per_cue(positives), "cues"), candidate_cues)
-    in_unlabelled = dict(_texts_per_cue(unlabelled, pa.array(list(in_positives), pa.string())).collect())
-
-    def sure_lift(cue: str) -> float:
-        """How many times commoner the cue is among positives, with both counts moved by their sampling error."""
-        here, there = in_positives[cue], in_unlabelled.get(cue, 0)
-        return (here - math.sqrt(here)) / n_positive / ((there + math.sqrt(there) + 1) / n_unlabelled)
-
-    ranked = sorted(in_positives, key=lambda cue: (-sure_lift(cue), cue))
-    cues = pa.array([cue for cue in ranked[:model_cues] if sure_lift(cue) > 1], pa.string())
-    width = len(cues) + 2
-
-    def describe(texts: pa.Array) -> list[pa.Array]:
-        rows, columns, values = _inputs(texts, cues)
-        return [list_column(items, run_starts(rows)) for items in (columns, values)]
-
     def examples(side: DataFrame, is_positive: bool, parts: int) -> DataFrame:
         """Deals a side into even parts. If the other side has more parts, each of these serves several shards."""
-        described = stored(annotate(side, "text", "columns array<int>, weights array<float>", describe, []), "examples")
-        dealt = described.selectExpr("*", f"pmod(xxhash64(_metadata.file_name, _metadata.row_index), {parts}) AS part")
+        dealt = side.selectExpr("text", f"pmod(xxhash64(monotonically_increasing_id()), {parts}) AS part")
         shard = f"explode(sequence(part, {shards - 1}L, {parts}L)) AS shard"
-        return dealt.selectExpr(shard, "columns", "weights", f"{is_positive} AS is_positive")
+        return dealt.selectExpr(shard, "text", f"{is_positive} AS is_positive")
 
     def train(shard: pa.Table) -> pa.Table:
-        columns, values = whole(shard["columns"]), whole(shard["weights"])
-        matrix = (array.to_numpy() for array in (pc.list_parent_indices(columns), columns.flatten(), values.flatten()))
-        weights = minimize_risk(*matrix, shard["is_positive"].to_numpy(), width, prior)
-        return pa.table({"place": np.arange(width), "weight": weights})
+        return _train_shard(shard, prior)
 
-    parts = [math.ceil(count / shard_rows) for count in (n_positive, n_unlabelled)]
+    parts = [
+        math.ceil(max(n_positive / shard_rows, positive_bytes / POSITIVE_SHARD_BYTES)),
+        math.ceil(max(n_unlabelled / shard_rows, unlabelled_bytes / UNLABELLED_SHARD_BYTES)),
+    ]
     shards = max(parts)
-    both = examples(positives, True, parts[0]).union(examples(unlabelled, False, parts[1]))
-    classifiers = both.groupBy("shard").applyInArrow(train, "place long, weight double")
-    averaged = dict(classifiers.groupBy("place").avg("weight").collect())
-    return ToxicityModel(tuple(cues.to_pylist()), np.array([averaged[place] for place in range(width)]))
-
-
-def _texts_per_cue(docs: DataFrame, cues: pa.Array | None = None) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            names, _, columns, _ = cue_counts(batch["text"], cues)
-            texts = np.bincount(columns, minlength=len(names))
-            yield pa.record_batch({"cue": names, "texts": texts}).filter(texts > 0)
-
-    return docs.mapInArrow(count, "cue string, texts long").groupBy("cue").agg(F.sum("texts").alias("texts"))
+    both = in_small_batches(examples(positives, True, parts[0]).union(examples(unlabelled, False, parts[1])))
+    classifiers = both.groupBy("shard").applyInArrow(train, "slot int, weight float")
+    averaged = dict(classifiers.groupBy("slot").agg(F.sum("weight") / shards).collect())
+    cues = sorted(slot for slot in averaged if slot < CUE_SLOTS)
+    return ToxicityModel(tuple(cues), np.array([averaged.get(slot, 0.0) for slot in (*cues, CUE_SLOTS, CUE_SLOTS + 1)]))
 
 
 def score_toxicity(
@@ -183,11 +220,11 @@ def score_toxicity(
     its worst stretch, and equal texts get equal scores. The columns in ``keep``, by default all, are carried along,
     except that one named like a result is replaced.
     """
-    cues = pa.array(model.cues, pa.string())
+    cues = pa.array(model.cues, pa.int32())
 
     def score(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         stretches, firsts = _stretches(texts)
-        rows, columns, values = _inputs(stretches, cues)
+        _, rows, columns, values = _inputs(stretches, cues)
         scores = _sigmoid(np.maximum.reduceat(np.bincount(rows, values * model.weights[columns]), firsts))
         return scores, (scores >= 0.5).astype(np.int32)
 
