@@ -15,15 +15,20 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.sql import ident
-from wearline.llm.batches import SLICE_SIZE, Words, annotate, in_small_batches, raw_bytes, run_starts, slices, whole
+from wearline.llm.batches import (
+    SLICE_SIZE, Words, annotate, in_small_batches, python_bytes, raw_bytes, run_starts, slices, whole,
+)
 from wearline.llm.tables import commonest, stored
 
-# Token 0 is every word outside the vocabulary. Token -1, the last embedding, lies beyond either end of a text.
+# Words outside the vocabulary are hashed into this many groups. Each group that the corpus has is a token.
+WORD_GROUPS = 2048
+# Token 0 is every word of the other groups. Token -1, the last embedding, lies beyond either end of a text.
 RARE, EDGE = 0, -1
 BYTE_PAIRS = 1 << 16
 SCORING_BATCH = 16_384
@@ -36,6 +41,16 @@ def _byte_pairs(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.roll(data, 1).astype(np.int32) << 8 | data, np.repeat(np.arange(len(words)), np.diff(bounds))
 
 
+def _spelled(words: pa.Array, spelling: np.ndarray) -> np.ndarray:
+    """The log-probability of each word's bytes."""
+    pairs, owners = _byte_pairs(words)
+    return np.bincount(owners, spelling[pairs], len(words))
+
+
+def _groups(words: pa.Array) -> np.ndarray:
+    return (np.fromiter(map(xxhash.xxh3_64_intdigest, python_bytes(words)), np.uint64) % WORD_GROUPS).astype(np.int64)
+
+
 @dataclass(frozen=True)
 class WindowNetwork:
     """Embeddings of the words around a gap, one hidden layer, and a softmax in up to three steps.
@@ -139,22 +154,31 @@ class WindowNetwork:
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A network, the words that are its tokens from 1 on, and log-probabilities of byte pairs to spell the others."""
+    """A network, and how words become its tokens.
+
+    Attributes:
+        vocabulary: the words that are tokens of their own, from 1 on.
+        spelling: log-probabilities of byte pairs, which tell the words of a group apart.
+        group_tokens: the token of each group of other words.
+        group_masses: for each group, the log-probability of spelling any of its words.
+    """
 
     network: WindowNetwork
     vocabulary: pa.Array
     spelling: np.ndarray
+    group_tokens: np.ndarray
+    group_masses: np.ndarray
 
     def tokenize(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
         words = Words.of(pc.utf8_lower(texts))
-        places = pc.index_in(words.distinct.cast(pa.string()), self.vocabulary)
-        return words, (places.fill_null(RARE - 1).to_numpy() + 1)[words.codes]
+        places = pc.index_in(words.distinct.cast(pa.string()), self.vocabulary).fill_null(-1).to_numpy()
+        return words, np.where(places < 0, self.group_tokens[_groups(words.distinct)], places + 1)[words.codes]
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of words of each text, and the sum of their log-probabilities."""
         words, tokens = self.tokenize(texts)
-        pairs, spelled = _byte_pairs(words.distinct)
-        scores = np.where(tokens == RARE, np.bincount(spelled, self.spelling[pairs])[words.codes], 0.0)
+        in_group = np.minimum(_spelled(words.distinct, self.spelling) - self.group_masses[_groups(words.distinct)], 0)
+        scores = np.where((tokens == RARE) | (tokens > len(self.vocabulary)), in_group[words.codes], 0.0)
         for start in range(0, len(tokens), SCORING_BATCH):
             places = np.arange(start, min(start + SCORING_BATCH, len(tokens)))
             windows = self.network.windows(tokens, words.owners, places)
@@ -177,14 +201,15 @@ def fit_masked_model(
 ) -> MaskedModel:
     """Counts the lower-cased words of all documents, then trains on all documents.
 
-    The commonest words, ties by their bytes, become the tokens. Each round hides the share ``mask_rate`` of the words
+    The commonest words, ties by their bytes, become tokens of their own, and all others share tokens by their hash.
+    Each round hides the share ``mask_rate`` of the words
     of every text, drawn anew, and learns to predict them by Adagrad. Null and empty texts add nothing, repeated rows
     count again, and an empty table gives a model for which all spellings are equally likely. The weights are repeatable
     for a given partitioning.
     """
     source = in_small_batches(docs.selectExpr(f"STRING({ident(text)}) AS text"))
-    vocabulary, counts, spelling = _corpus_statistics(source, vocabulary_size)
-    model = MaskedModel(WindowNetwork.initial(counts, reach, embedding, hidden, seed), vocabulary, spelling)
+    counts, *lexicon = _corpus_statistics(source, vocabulary_size)
+    model = MaskedModel(WindowNetwork.initial(counts, reach, embedding, hidden, seed), *lexicon)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, seen = replace(model.network, values=model.network.values.copy()), 0
@@ -220,8 +245,8 @@ def _weighted_mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.record_batch({"part": batch["part"][:1], "numbers": [(total / weight).astype(np.float32)]})
 
 
-def _corpus_statistics(source: DataFrame, vocabulary_size: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The vocabulary, the count of each token, and the log-probability of each byte after each other, from one scan."""
+def _corpus_statistics(source: DataFrame, vocabulary_size: int) -> tuple:
+    """The count of each token, then the fields of a ``MaskedModel`` after its network, from one scan."""
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 4 * SLICE_SIZE):
             words = Words.of(pc.utf8_lower(batch["text"]))
@@ -241,9 +266,32 @@ def _corpus_statistics(source: DataFrame, vocabulary_size: int) -> tuple[pa.Arra
     for _, pair, count in totals.where("pair IS NOT NULL").collect():
         pair_counts[pair] = count
     following = pair_counts.reshape(256, 256)
-    rare_words = following[ord(" ")].sum() - sum(word_counts.values())
-    spelling = np.log((following + 0.1) / (following + 0.1).sum(axis=1, keepdims=True)).astype(np.float32)
-    return pa.array(list(word_counts), pa.string()), np.array([rare_words, *word_counts.values()]), spelling.ravel()
+    spelling = np.log((following + 0.1) / (following + 0.1).sum(axis=1, keepdims=True)).astype(np.float32).ravel()
+    vocabulary = pa.array(list(word_counts), pa.string())
+    group_counts, masses = _group_statistics(totals.where("word IS NOT NULL").drop("pair"), vocabulary, spelling)
+    seen = group_counts > 0
+    counts = np.array([0, *word_counts.values(), *group_counts[seen]])
+    group_tokens = np.where(seen, len(vocabulary) + np.cumsum(seen), RARE).astype(np.int32)
+    return counts, vocabulary, spelling, group_tokens, np.log(np.where(seen, masses, 1))
+
+
+def _group_statistics(words: DataFrame, vocabulary: pa.Array, spelling: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each group of the counted words outside the vocabulary: its count, and the chance of spelling a word of it.
+
+    The spellings that the corpus lacks are taken to hash evenly over the groups.
+    """
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "word"):
+            groups, masses = _groups(batch["word"]), np.exp(_spelled(batch["word"], spelling))
+            described = pa.record_batch({"group": groups, "count": batch["count"], "mass": masses})
+            yield described.filter(pc.invert(pc.is_in(batch["word"], vocabulary)))
+
+    counts, masses = np.zeros(WORD_GROUPS, np.int64), np.zeros(WORD_GROUPS)
+    totals = words.mapInArrow(describe, "group long, count long, mass double").groupBy("group").sum("count", "mass")
+    for group, count, mass in totals.collect():
+        counts[group], masses[group] = count, mass
+    unseen = max(1 - masses.sum() - np.exp(_spelled(vocabulary, spelling)).sum(), 1e-9)
+    return counts, masses + unseen / WORD_GROUPS
 
 
 def score_pseudo_likelihood(
