@@ -194,7 +194,6 @@ def fit_masked_model(
     embedding: int = 16,
     hidden: int = 32,
     rounds: int = 2,
-    mask_rate: float = 0.1,
     batch_size: int = 2048,
     learning_rate: float = 0.05,
     seed: int = 0,
@@ -202,10 +201,9 @@ def fit_masked_model(
     """Counts the lower-cased words of all documents, then trains on all documents.
 
     The commonest words, ties by their bytes, become tokens of their own, and all others share tokens by their hash.
-    Each round hides the share ``mask_rate`` of the words
-    of every text, drawn anew, and learns to predict them by Adagrad. Null and empty texts add nothing, repeated rows
-    count again, and an empty table gives a model for which all spellings are equally likely. The weights are repeatable
-    for a given partitioning.
+    The positions of every text are dealt over the rounds, so each word is hidden once and learned by Adagrad. Null and
+    empty texts add nothing, repeated rows count again, and an empty table gives a model for which all spellings are
+    equally likely. The weights are repeatable for a given partitioning.
     """
     source = in_small_batches(docs.selectExpr(f"STRING({ident(text)}) AS text"))
     counts, *lexicon = _corpus_statistics(source, vocabulary_size)
@@ -217,7 +215,7 @@ def fit_masked_model(
         squares = np.ones_like(network.values)
         for batch in slices(batches, "text"):
             words, tokens = model.tokenize(batch["text"])
-            masked = random.permutation(np.flatnonzero(random.random(len(tokens)) < mask_rate))
+            masked = random.permutation(np.flatnonzero(_turns(words.owners, rounds) == number))
             for start in range(0, len(masked), batch_size):
                 places, gradient = masked[start : start + batch_size], np.zeros_like(squares)
                 network.log_probabilities(network.windows(tokens, words.owners, places), tokens[places], gradient)
@@ -237,6 +235,11 @@ def fit_masked_model(
     return model
 
 
+def _turns(owners: np.ndarray, rounds: int) -> np.ndarray:
+    """In which round each word is hidden. Counted from the end of its text, this holds however rows are batched."""
+    return (np.cumsum(np.bincount(owners))[owners] - np.arange(len(owners))) % rounds
+
+
 def _weighted_mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = weight = 0
     for batch in batches:
