@@ -21,6 +21,7 @@ STATEMENTS = {
     queries.similar_documents: queries_sql.SHINGLE_COMPONENTS,
     queries.quality_verdicts: queries_sql.LINE_RULE_VERDICTS,
     queries.url_verdicts: queries_sql.LONGEST_FITTING_RULES,
+    queries.infilling_examples: queries_sql.INFILLING_DIGESTS,
 }
 
 

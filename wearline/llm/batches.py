@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,23 +42,30 @@ def slices(batches: Iterable[pa.RecordBatch], column: int | str, size: int = SLI
 
 
 def annotate(
-    rows: DataFrame, column: str, added: str, compute: Callable[[pa.Array], Sequence], keep: Sequence[str] | None = None
+    rows: DataFrame,
+    column: str,
+    added: str,
+    compute: Callable[..., Sequence],
+    keep: Sequence[str] | None = None,
+    using: Sequence[Column] = (),
 ) -> DataFrame:
     """Adds the columns declared in ``added``, which ``compute`` derives from slices of ``column``. No shuffle.
 
-    ``keep`` names the input columns to carry along, by default all. One named like an added column is replaced.
+    ``keep`` names the input columns to carry along, by default all. One named like an added column is replaced. The
+    values of the expressions in ``using`` are further arguments of ``compute``.
     """
     fields = StructType.fromDDL(added)
     types = to_arrow_schema(fields).types
     kept = [name for name in (rows.columns if keep is None else keep) if name.lower() not in fields.names]
     sent = list(dict.fromkeys([*kept, column]))
     place = sent.index(column)
-    source = rows.select(*(F.col(ident(name)).alias(f"_{number}") for number, name in enumerate(sent)))
+    inputs = [*(F.col(ident(name)) for name in sent), *using]
+    source = rows.select(*(value.alias(f"_{number}") for number, value in enumerate(inputs)))
     schema = StructType([*source.schema.fields[: len(kept)], *fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, place):
-            results = zip(compute(batch.column(place)), types, strict=True)
+            results = zip(compute(batch.column(place), *batch.columns[len(sent) :]), types, strict=True)
             arrays = [new.cast(kind) if isinstance(new, pa.Array) else pa.array(new, kind) for new, kind in results]
             yield pa.record_batch([*batch.columns[: len(kept)], *arrays], names=schema.names)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.llm import captures, language, packing, pieces, pseudo_likelihood, quality, toxicity, urls, warc
+from wearline.llm import captures, infilling, language, packing, pieces, pseudo_likelihood, quality, toxicity, urls, warc
 from wearline.llm.bloom import split_by_ids
 from wearline.llm.chunks import vocabulary_file
 from wearline.llm.jaccard import jaccard_join
@@ -108,5 +108,14 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return urls.judge_urls(pages, small_table(spark, URL_RULES, "verdict string, host string, path string")).drop("url")
 
 
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle, with digests of the result and of its restoration."""
+    examples = infilling.fill_in_middle(read_corpus_table(spark, data_dir, "documents"), seed=1, keep=["doc_id"])
+    return infilling.restore(examples).selectExpr(
+        "doc_id", "n_chars AS n", "form", "prefix_chars", "middle_chars", "sha2(output, 256) AS output_sha256",
+        "sha2(restored, 256) AS restored_sha256", "prefix_bytes", "middle_bytes",
+    )
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return F.expr(f"crc32(STRING(doc_id)) % {folds} = {fold}").alias("held_out")

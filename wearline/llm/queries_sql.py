@@ -73,3 +73,26 @@ parsed AS (
 SELECT page_id, host, path, site || start AS rule, coalesce(verdict, 'allow') AS verdict
 FROM parsed LEFT JOIN rules ON ends_with('.' || host, '.' || site) AND starts_with(path, start)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(site || start) DESC) = 1"""
+
+INFILLING_DIGESTS = """
+WITH
+drawn AS (
+    SELECT doc_id, coalesce(text, '') AS text, length(coalesce(text, '')) AS n,
+           [('0x' || substring(sha256('1:' || doc_id), first, 8))::BIGINT FOR first IN [1, 9, 17, 25]] AS h
+    FROM documents),
+cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           CASE WHEN n = 0 OR regexp_matches(text, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn),
+parts AS (
+    SELECT *, IF(form = 'plain', NULL, substring(text, 1, low)) AS head,
+           IF(form = 'plain', NULL, substring(text, low + 1, high - low)) AS middle, substring(text, high + 1) AS tail
+    FROM cut)
+SELECT doc_id, n, form, length(head) AS prefix_chars, length(middle) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle ELSE text END)
+           AS output_sha256,
+       sha256(text) AS restored_sha256, strlen(head) AS prefix_bytes, strlen(middle) AS middle_bytes
+FROM parts
+"""
