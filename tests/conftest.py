@@ -10,12 +10,12 @@ from pyspark.sql import SparkSession
 from tests import fleets
 from wearline.plans.sizing import MIN_SHARE_SETTING
 from wearline.session import build_session
-from wearline.sources.stores import BUCKETS_SETTING
+from wearline.sources.stores import UNITS_SETTING
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", BUCKETS_SETTING: "3"}
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", UNITS_SETTING: "3"}
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session

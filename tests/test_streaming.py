@@ -170,11 +170,10 @@ def test_two_arrivals_far_apart_cost_two_windows_each(spark, tmp_path):
     assert recomputed == list(zip([*range(481, 520), *range(100481, 100520)]))
 
 
-def test_a_history_has_few_layers_and_finds_neighbours_across_long_gaps(spark, tmp_path):
-    history = ReadingHistory(spark, str(tmp_path), max_layers=2)
+def test_a_history_finds_neighbours_across_long_gaps(spark, tmp_path):
+    history = ReadingHistory(spark, str(tmp_path))
     for cycles in ("(1, 5000)", "(9000, 70000)", "(20000, 70001)", "(90000)"):
         history.append(one_unit(spark, f"id IN {cycles}"))
-    assert len(history.folder.layers()) <= 2
     near = history.around(one_unit(spark, "id = 40000"), reach=2)
     assert rows_of(near, "record_id") == list(zip([9000, 20000, 70000, 70001]))
     assert history.around(one_unit(spark, "id = 1").replace("A", "B"), reach=2).isEmpty()

@@ -10,16 +10,17 @@ from pyspark.sql.types import StructType
 from wearline.functions.sql import assigned, ident, idents, named
 from wearline.layout import ENGINES, Layout
 from wearline.operators.columns import stack
-from wearline.operators.incremental import series_block
 from wearline.operators.readings import nan_as_null
 from wearline.plans.joins import Lookup
 from wearline.plans.segments import first_rows
 from wearline.plans.staging import materialize, run_together, small_table, spread, work_folder
 from wearline.sources.deliveries import DELIVERY, FILE_PREFIXES, LINE_NO, dataset_lines, reading_lines, truth_lines
-from wearline.sources.stores import AppendOnlyStore, VersionedFolder
+from wearline.sources.stores import AppendOnlyStore, VersionedFolder, key_range, series_ranges
 
 log = logging.getLogger(__name__)
 
+DELIVERIES_PER_PARTITION = 8
+
 
 def document_store(spark: SparkSession, location: str, layout: Layout = ENGINES) -> AppendOnlyStore:
     """The JSON store that deliveries are loaded into. A document is keyed by the line that it came from."""
@@ -33,7 +34,8 @@ def document_store(spark: SparkSession, location: str, layout: Layout = ENGINES)
         layout.split: "string",
     }
     schema = StructType.fromDDL(", ".join(f"{ident(name)} {data_type}" for name, data_type in fields.items()))
-    return AppendOnlyStore(spark, f"{location}/documents", schema, list(key), "json", bucket_by=[DELIVERY])
+    by_delivery = [key_range(DELIVERY, DELIVERIES_PER_PARTITION)]
+    return AppendOnlyStore(spark, f"{location}/documents", schema, list(key), "json", by_delivery)
 
 
 def load_deliveries(lines: DataFrame, location: str, layout: Layout = ENGINES) -> dict[str, int]:
@@ -84,7 +86,7 @@ def append_monthly_loads(readings: DataFrame, location: str, layout: Layout = EN
     differ from the stored ones, which are corrections that the store did not take.
     """
     spark, key, loaded_at = readings.sparkSession, layout.reading_key, ident(layout.loaded_at)
-    store = AppendOnlyStore(spark, location, readings.schema, key, bucket_by=list(series_block(layout).values()))
+    store = AppendOnlyStore(spark, location, readings.schema, key, partition_by=series_ranges(spark, layout))
     # The input is read once and laid out by month, so that each load reads only its own rows.
     loads = readings.withColumns(assigned(load_month=f"trunc(DATE({loaded_at}), 'month')"))
     staged = work_folder(spark, "loads")

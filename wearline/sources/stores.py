@@ -1,36 +1,53 @@
 """Outputs that readers see complete or not at all, and that can be written again safely.
 
-Every write goes to a new numbered folder, which counts only once its marker exists. Nothing is renamed, replaced or
-deleted, so this works on object stores, a job that stops leaves the earlier state readable, and a DataFrame keeps
-showing the state from which it was read. How long superseded folders are kept is up to whoever runs the store.
+Every write goes to a new numbered folder, which counts only once its marker exists. Nothing is replaced or deleted,
+so this works on object stores, a job that stops leaves the earlier state readable, and a DataFrame keeps showing the
+state from which it was read. How long superseded folders are kept is up to whoever runs the store.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import cache, reduce
-from itertools import chain
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wearline.functions.sql import ident, named
+from wearline.layout import ENGINES, Layout
 from wearline.plans.joins import join_on
 from wearline.plans.segments import first_rows
+from wearline.plans.staging import materialize
 from wearline.sources.files import COMPLETE, Files
 
 STARTED = "_STARTED"
 NOTE = "_note.json"
-DELETED = "_deleted"
 # The name of the folders into which a table is divided. Its files keep the columns that the division follows.
 PART = "part"
-BUCKETS_SETTING = "spark.wearline.storeBuckets"
-DEFAULT_BUCKETS = 16
-MAX_LAYERS = 16
+MAX_RANGES = 1024
+UNITS_SETTING = "spark.wearline.unitsPerPartition"
+DEFAULT_UNITS_PER_PARTITION = 64
+CYCLES_PER_PARTITION = 1 << 20
+
+
+def key_range(number: str, width: int) -> str:
+    """SQL text to partition by: the range that an id lies in. Ranges wrap around, so that their number is bounded."""
+    return f"pmod({number} DIV {width}, {MAX_RANGES})"
+
+
+def unit_range(spark: SparkSession, layout: Layout = ENGINES) -> str:
+    """A ``key_range`` of ``UNITS_SETTING`` units. Units that enter service together get neighbouring numbers."""
+    return key_range(ident(layout.unit), int(spark.conf.get(UNITS_SETTING, str(DEFAULT_UNITS_PER_PARTITION))))
+
+
+def series_ranges(spark: SparkSession, layout: Layout = ENGINES) -> list[str]:
+    """The ``unit_range`` and a range of cycles, which keeps a very long series from being one partition."""
+    return [unit_range(spark, layout), key_range(ident(layout.cycle), CYCLES_PER_PARTITION)]
 
 
 def in_parts(rows: DataFrame, part: str) -> DataFrame:
@@ -38,6 +55,14 @@ def in_parts(rows: DataFrame, part: str) -> DataFrame:
     return rows.withColumn(PART, F.expr(part)).hint("rebalance", PART)
 
 
+def write_once(rows: DataFrame, partition: str) -> None:
+    """Adds a folder to a plain Parquet table that others may be reading, unless it is there. It appears whole."""
+    files, hidden = Files(rows.sparkSession), f"{partition.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    if not files.exists(partition):
+        rows.write.parquet(hidden)
+        files.reveal(hidden, partition)
+
+
 class VersionedFolder:
     """A folder of numbered versions, of which the newest complete one is current."""
 
@@ -51,7 +76,8 @@ class VersionedFolder:
     def _path(self, number: int) -> str:
         return f"{self.root}/v{number:06d}"
 
-    def _parts(self, table: str) -> list[str]:
+    def parts(self, table: str) -> list[str]:
+        """The names of the folders into which a table is divided."""
         return [name for name in self._files.names(table) if name.startswith(f"{PART}=")]
 
     def versions(self) -> Iterator[str]:
@@ -101,93 +127,84 @@ class SeparateOutputs(VersionedFolder):
         """The folders that hold a table's current rows."""
         paths, superseded = [], set()
         for version in self.versions():
-            parts = {name: self._parts(f"{version}/{name}") for name in self._files.names(version) if name[0] != "_"}
+            parts = {name: self.parts(f"{version}/{name}") for name in self._files.names(version) if name[0] != "_"}
             paths += [f"{version}/{table}/{part}" for part in parts.get(table, ()) if part not in superseded]
             superseded.update(*parts.values())
         return paths
 
 
-class LayeredFolder(VersionedFolder):
-    """Versions that are the layers of one table, so that a change costs what it writes.
+class PartitionedTable:
+    """Ordinary partitions, ``rows/written_in=<version>/part=<value>``, of which each version names the current ones.
 
-    ``bucket_by`` is SQL text for values by whose hash a layer is divided into folders; a change then reads only the
-    buckets that it falls into. Each layer notes its own rule, so ``BUCKETS_SETTING`` can be raised as the table grows.
-    One process may write at a time.
+    ``partition_by`` is SQL text for something that the rows of one change tend to share, such as a day or a
+    ``key_range``. A table keeps the rule that it was made with. One process may write at a time.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        bucket_by: Sequence[str] = (),
-        max_layers: int = MAX_LAYERS,
-        file_format: str = "parquet",
+        self, spark: SparkSession, root: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
     ) -> None:
-        super().__init__(spark, root)
-        self._max_layers, self._format = max_layers, file_format
-        hashed, count = ", ".join(f"STRING({value})" for value in bucket_by), spark.conf.get(BUCKETS_SETTING, None)
-        self.bucket_rule = f"pmod(xxhash64({hashed}), {int(count or DEFAULT_BUCKETS)})" if bucket_by else None
+        self._spark, self._versions, self._format = spark, VersionedFolder(spark, root), file_format
+        self._base = f"{self._versions.root}/rows"
+        values = " || '_' || ".join(f"coalesce(nullif(STRING({value}), ''), 'none')" for value in partition_by)
+        self._empty_state = {"rule": values or "'all'", "folders": [], "schema": None}
 
-    def layers(self) -> list[str]:
-        """The versions that have not been merged into a later one, oldest first."""
-        live = []
-        for version in self.versions():
-            live.insert(0, version)
-            if (kept := self.note(version).get("kept")) is not None:
-                return [f"{self.root}/{name}" for name in kept] + live
-        return live
-
-    def add(
-        self, rows: DataFrame, observe: Sequence = (), index_by: Mapping[str, str] | None = None, **note: Any
-    ) -> str:
-        """Writes the rows as a new layer and returns its path. ``observe`` are arguments of ``DataFrame.observe``.
-
-        With ``index_by``, names and SQL text, the layer gets a table ``index``: per value, its ``folder`` below the
-        root and its ``n_rows``.
-        """
-        parts = [PART] if self.bucket_rule else []
-        placed = in_parts(rows, self.bucket_rule) if parts else rows
-        with self.publish(schema=rows.schema.jsonValue(), bucket_rule=self.bucket_rule, **note) as layer:
-            writer = (placed.observe(*observe) if observe else placed).write.partitionBy(*parts)
-            writer.save(f"{layer}/rows", self._format, ignoreNullFields=False)
-            if index_by:
-                folder = f"'{layer.rpartition('/')[2]}/rows/{PART}=' || {self.bucket_rule}"
-                index = rows.groupBy(*named(index_by, folder=folder)).agg(*named(n_rows="count(*)"))
-                index.write.parquet(f"{layer}/index")
-        return layer
-
-    def folders(self, layers: Sequence[str], near: DataFrame | None = None) -> list[list[str]]:
-        """For each layer, the folders of its rows: all, or those of the buckets that the rows ``near`` fall into."""
-        @cache
-        def touched(rule: str) -> set[str]:
-            return {f"{PART}={bucket}" for bucket, in near.selectExpr(rule).distinct().collect()}
-
-        def folders_of(layer: str) -> list[str]:
-            if not (rule := self.note(layer).get("bucket_rule")):
-                return [f"{layer}/rows"]
-            wanted = (name for name in self._parts(f"{layer}/rows") if near is None or name in touched(rule))
-            return [f"{layer}/rows/{name}" for name in wanted]
-
-        return list(map(folders_of, layers))
-
-    def merge_if_due(self, rewrite: Callable[..., object]) -> None:
-        """Beyond ``max_layers``, has ``rewrite(layers, **note)`` turn the newest into one new layer.
-
-        A layer is left alone until the later ones add up to half its size, so the bulk is rarely rewritten.
+    def exists(self) -> bool:
+        return self._versions.exists()
+
+    def _state(self) -> dict[str, Any]:
+        return next(map(self._versions.note, self._versions.versions()), self._empty_state)
+
+    def paths(self) -> list[str]:
+        """The folders that hold the current rows, and no others. Any reader of the format can open them."""
+        return [f"{self._base}/{folder}" for folder in self._state()["folders"]]
+
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that these rows fall into."""
+        return [part for part, in rows.selectExpr(self._state()["rule"]).distinct().collect()]
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """All rows, or only the partitions that the rows ``near`` fall into."""
+        return self._read(None if near is None else self.parts_of(near))
+
+    def _read(self, parts: Collection[str] | None) -> DataFrame:
+        state = self._state()
+        if not state["schema"]:
+            raise FileNotFoundError(f"Nothing has been written to {self._versions.root}.")
+        reader = self._spark.read.format(self._format).schema(StructType.fromJson(state["schema"]).add(PART, "string"))
+        paths = [f"{self._base}/{folder}" for folder in state["folders"]]
+        rows = reader.load(paths, basePath=self._base) if paths else reader.load([])
+        return (rows if parts is None else rows.where(F.col(PART).isin(list(parts)))).drop("written_in", PART)
+
+    def _write(self, rows: DataFrame, replacing: Collection[str] | None = None, observe: Sequence = ()) -> None:
+        """Publishes a version that adds the rows or, with ``replacing``, has them in place of those partitions.
+
+        ``observe`` are arguments of ``DataFrame.observe``.
         """
-        live = self.layers()
-        if len(live) <= self._max_layers:
-            return
-        sizes, first = list(map(self._files.size, live)), len(live) - 2
-        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
-            first -= 1
-        rewrite(live[first:], kept=[layer.rpartition("/")[2] for layer in live[:first]])
+        state = self._state()
+        placed, folders = in_parts(rows, state["rule"]), list(state["folders"])
+        with self._versions.publish(rule=state["rule"], schema=rows.schema.jsonValue(), folders=folders) as version:
+            added = f"written_in={version.rpartition('/')[2]}"
+            writer = (placed.observe(*observe) if observe else placed).write.partitionBy(PART)
+            writer.save(f"{self._base}/{added}", self._format, ignoreNullFields=False)
+            if replacing is None:
+                folders.append(added)
+            else:
+                gone = set(replacing)
+                folders[:] = [name for name in folders if unquote(name.rpartition("=")[2]) not in gone]
+                folders += [f"{added}/{name}" for name in self._versions.parts(f"{self._base}/{added}")]
+
+
+class GrowingTable(PartitionedTable):
+    """A table to which rows are only added, a whole batch at a time."""
+
+    def append(self, rows: DataFrame) -> None:
+        self._write(rows)
 
 
-class AppendOnlyStore:
+class AppendOnlyStore(PartitionedTable):
     """A table that takes each key once and never changes a stored row. Null keys equal each other.
 
-    ``bucket_by`` is as for ``LayeredFolder``, and must follow from the key.
+    The partition of a row must follow from its key.
     """
 
     def __init__(
@@ -197,17 +214,10 @@ class AppendOnlyStore:
         schema: StructType,
         key: Sequence[str],
         file_format: str = "parquet",
-        bucket_by: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
     ) -> None:
-        self._spark, self._folder = spark, LayeredFolder(spark, root, bucket_by, file_format=file_format)
-        self._schema, self._key, self._format = schema, list(key), file_format
-
-    def paths(self, near: DataFrame | None = None) -> list[str]:
-        """The folders that hold the stored rows, or at least those with a key of the rows ``near``."""
-        return list(chain(*self._folder.folders(self._folder.layers(), near)))
-
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        return self._spark.read.load(self.paths(near), self._format, self._schema)
+        super().__init__(spark, root, partition_by, file_format)
+        self._empty_state["schema"], self._columns, self._key = schema.jsonValue(), schema.names, list(key)
 
     def append(
         self, rows: DataFrame, first_by: str | None = None, counts: Mapping[str, str] | None = None
@@ -218,66 +228,34 @@ class AppendOnlyStore:
         many inserted rows meet each SQL condition in ``counts``; by default, their total under ``rows``.
         """
         offered = first_rows(rows, self._key, first_by) if first_by else rows
-        if self._folder.exists():
+        if self.exists():
             offered = join_on(offered, self.read(near=rows).select(*self._key), self._key, "left_anti")
         inserted = Observation()
         tallies = named({name: f"count_if({condition})" for name, condition in (counts or {"rows": "true"}).items()})
-        self._folder.add(offered.select(*self._schema.names), observe=(inserted, *tallies))
-        self._folder.merge_if_due(self._concatenate)
+        self._write(offered.select(*self._columns), observe=(inserted, *tallies))
         return inserted.get
 
-    def _concatenate(self, layers: Sequence[str], **note: Any) -> None:
-        paths = list(chain(*self._folder.folders(layers)))
-        self._folder.add(self._spark.read.load(paths, self._format, self._schema), **note)
 
+class KeyedTable(PartitionedTable):
+    """A Parquet table in which new rows replace all stored rows of the same key, all of which must share a partition.
 
-class KeyedTable:
-    """A Parquet table in which new rows replace all stored rows of the same key.
-
-    An upsert writes just its own rows, and reading hides the rows whose key a later layer has. Repeating an upsert
-    leaves the table as it was, so a replayed micro-batch is harmless. ``bucket_by`` is as for ``LayeredFolder``, and
-    must be the same for all rows and deletions of a key.
+    An upsert writes the partitions that it touches anew and leaves the others. Repeating one leaves the table as it
+    was, so a replayed micro-batch is harmless.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        key: Sequence[str],
-        bucket_by: Sequence[str] = (),
-        max_layers: int = MAX_LAYERS,
-    ) -> None:
-        self._spark, self._folder, self.key = spark, LayeredFolder(spark, root, bucket_by, max_layers), list(key)
-
-    def exists(self) -> bool:
-        return self._folder.exists()
-
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """All rows, or only the buckets that the rows ``near`` fall into."""
-        if not (layers := self._folder.layers()):
-            raise FileNotFoundError(f"Nothing has been written to {self._folder.root}.")
-        return self._latest(layers, near).where(f"NOT {DELETED}").drop(DELETED)
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], partition_by: Sequence[str] = ()) -> None:
+        super().__init__(spark, root, partition_by)
+        self.key = list(key)
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> DataFrame:
         """Stores ``rows`` and, in the same step, removes the other keys in ``delete``. Returns the rows as written."""
-        changes = rows.withColumn(DELETED, F.lit(False))
-        if delete is not None and self.exists():
-            deletions = delete.select(*self.key).withColumn(DELETED, F.lit(True))
-            changes = changes.unionByName(deletions, allowMissingColumns=True)
-        layer = self._folder.add(changes)
-        self._folder.merge_if_due(lambda layers, **note: self._folder.add(self._latest(layers), **note))
-        return self._latest([layer]).where(f"NOT {DELETED}").drop(DELETED)
-
-    def _latest(self, layers: Sequence[str], near: DataFrame | None = None) -> DataFrame:
-        """Each key's rows, or its deletion, from the last of these layers that has the key."""
-        tables = []
-        for layer, paths in zip(layers, self._folder.folders(layers, near)):
-            table = self._spark.read.load(paths, "parquet", StructType.fromJson(self._folder.note(layer)["schema"]))
-            tables.append(table.withColumn("_layer", F.lit(len(tables))))
-        *older, rows = tables
-        if older:
-            changes = reduce(DataFrame.unionByName, tables[1:])
-            last_changed = changes.groupBy(*self.key).agg(*named(_last="max(_layer)"))
-            compared = join_on(reduce(DataFrame.unionByName, older), last_changed, self.key, "left")
-            rows = rows.unionByName(compared.where("_last IS NULL OR _layer = _last").drop("_last"))
-        return rows.drop("_layer")
+        if not self.exists():
+            self._write(rows, replacing=())
+            return self.read()
+        changed = rows = materialize(rows)
+        if delete is not None:
+            changed = rows.unionByName(materialize(delete.select(*self.key)), allowMissingColumns=True)
+        if touched := self.parts_of(changed):
+            kept = join_on(self._read(touched), changed.select(*self.key).distinct(), self.key, "left_anti")
+            self._write(kept.unionByName(rows), replacing=touched)
+        return rows

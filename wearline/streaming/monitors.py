@@ -37,7 +37,7 @@ def daily_missingness(stream: DataFrame, folder: str, layout: Layout = ENGINES,
         assigned({layout.split: "dataset"}, load_day=f"DATE({ident(layout.loaded_at)})")
     )
     report = grade_missingness(missing_counts(rows, day, layout.measures), layout.measures, "measure", layout)
-    return upsert_changes(report, day, folder, every)
+    return upsert_changes(report, day, folder, every, ["year(load_day)"])
 
 
 def save_drift_baseline(readings: DataFrame, location: str, layout: Layout = ENGINES) -> None:
@@ -67,7 +67,7 @@ def weekly_drift(
         .groupBy(*key)
         .agg(*named(n_values="count(value)", counts=drift.bin_counts("bin", "1", bins)))
     )
-    table = KeyedTable(spark, f"{folder}/table", key)
+    table = KeyedTable(spark, f"{folder}/table", key, ["year(week_start)"])
 
     def score(changed: DataFrame) -> None:
         week_shares = drift.shares("slice(counts, 1, size(baseline_shares))")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,9 +52,11 @@ def for_each_batch(
     return start(stream.sparkSession, writer, folder, every)
 
 
-def upsert_changes(stream: DataFrame, key: list[str], folder: str, every: str | None) -> StreamJob:
+def upsert_changes(
+    stream: DataFrame, key: list[str], folder: str, every: str | None, partition_by: Sequence[str] = ()
+) -> StreamJob:
     """Mirrors a streaming aggregation in a keyed table. A replayed batch just upserts the same rows again."""
-    table = KeyedTable(stream.sparkSession, f"{folder}/table", key)
+    table = KeyedTable(stream.sparkSession, f"{folder}/table", key, partition_by)
     return StreamJob(for_each_batch(stream, table.upsert, folder, every), table.read)
 
 
