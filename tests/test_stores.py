@@ -8,11 +8,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from wearline.plans.staging import small_table
+from wearline.sources import trees
 from wearline.sources.files import Files
 from wearline.sources.stores import (
-    BUCKETS_SETTING, MAX_LAYERS, PART, AppendOnlyStore, KeyedTable, SeparateOutputs, VersionedFolder,
+    PART, AppendOnlyStore, KeyedTable, SeparateOutputs, VersionedFolder, key_range, write_once,
 )
 
 
@@ -48,9 +49,9 @@ def test_a_key_is_appended_once_even_after_a_failed_load(spark, tmp_path):
     assert set(rows_of(store.read())) == {("a", 1), (None, 3), ("0", 4)}
 
 
-@pytest.mark.parametrize(("max_layers", "bucket_by"), [(2, ["key"]), (16, [])])
-def test_upserts_replace_and_delete_by_key(spark, tmp_path, max_layers, bucket_by):
-    table = KeyedTable(spark, str(tmp_path), ["key"], bucket_by, max_layers)
+@pytest.mark.parametrize("partition_by", [["key"], []])
+def test_upserts_replace_and_delete_by_key(spark, tmp_path, partition_by):
+    table = KeyedTable(spark, str(tmp_path), ["key"], partition_by)
     table.upsert(pairs(spark, ("a", 1), ("a", 2), ("b", 1), (None, 1), ("c", 1)))
     at_first = table.read()
     table.upsert(pairs(spark, ("a", 3), (None, 3)), delete=pairs(spark, ("a", 0), ("b", 0), ("c", 0)))
@@ -62,37 +63,45 @@ def test_upserts_replace_and_delete_by_key(spark, tmp_path, max_layers, bucket_b
     assert at_first.count() == 5
 
 
-def test_merging_small_changes_leaves_the_bulk_alone_and_keeps_deletions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_layers=2)
-    bulk = table.upsert(spark.range(50_000).selectExpr("STRING(id) AS key", "INT(id) AS value")).inputFiles()
+def test_an_upsert_rewrites_only_its_partitions_and_leaves_plain_parquet(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], [key_range("INT(key)", 10_000)])
+    table.upsert(spark.range(50_000).selectExpr("STRING(id) AS key", "INT(id) AS value"))
+    before = table.paths()
     for step in range(3):
         table.upsert(pairs(spark, ("7", -step)), delete=pairs(spark, (str(step), 0)))
-    assert set(bulk) < set(table.read().inputFiles())
-    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
-    assert rows_of(table.read().where("value < 5")) == [("3", 3), ("4", 4), ("7", -2)]
+    assert len(before) == len(table.paths()) == 5 and len(set(before) - set(table.paths())) == 1
+    plain = spark.read.parquet(*table.paths())
+    assert rows_of(plain.where("value < 5")) == [("3", 3), ("4", 4), ("7", -2)] and plain.count() == 49_997
+    assert "Join" not in plan_of(table.read()) and plan_of(table.read()).count("FileScan") == 1
 
 
-def test_an_append_opens_only_its_own_buckets_even_after_their_number_changed(spark, tmp_path):
-    def store(buckets):
-        session = spark.newSession()
-        session.conf.set(BUCKETS_SETTING, buckets)
-        return AppendOnlyStore(session, str(tmp_path), pairs(spark).schema, ["key"], bucket_by=["key"])
+def test_a_partition_with_an_odd_name_can_be_emptied(spark, tmp_path):
+    table, odd = KeyedTable(spark, str(tmp_path), ["key"], ["key"]), pairs(spark, ("a/b=c %", 1), ("", 1))
+    table.upsert(odd)
+    table.upsert(pairs(spark), delete=odd)
+    assert table.paths() == [] and table.read().columns == odd.columns and table.read(near=odd).isEmpty()
 
-    store(4).append(pairs(spark, *((str(number), 0) for number in range(100))))
+
+def test_an_append_opens_only_its_own_partitions_by_the_rule_that_the_store_was_made_with(spark, tmp_path):
+    def store(width):
+        return AppendOnlyStore(spark, str(tmp_path), offered.schema, ["key"], "parquet", [key_range("INT(key)", width)])
+
+    offered = pairs(spark, ("5", 2), ("150", 2), ("999", 2))
+    store(25).append(pairs(spark, *((str(number), 0) for number in range(100))))
     store(7).append(pairs(spark, *((str(number), 1) for number in range(200))))
-    offered = pairs(spark, ("5", 2), ("150", 2), ("new", 2))
-    others = set(store(7).paths()) - set(store(7).paths(near=offered))
-    assert len(others) >= 5 and store(7).read().count() == 200
-    for file in (file for folder in others for file in Path(folder).glob("*.parquet")):
+    assert store(7).read().count() == 200 and f"PartitionFilters: [{PART}#" in plan_of(store(7).read(near=offered))
+    others = list(tmp_path.glob(f"rows/*/{PART}=[!06]/*.parquet"))
+    for file in others:
         file.write_text("Made unreadable for the test, so that opening it is an error.")
-    assert store(7).append(offered) == {"rows": 1}
+    assert len(others) == 6 and store(7).append(offered) == {"rows": 1}
 
 
-def test_many_appends_leave_few_layers(spark, tmp_path):
-    store = AppendOnlyStore(spark, str(tmp_path), pairs(spark).schema, ["key"])
-    for number in range(MAX_LAYERS + 1):
-        store.append(pairs(spark, (str(number), number)))
-    assert len(store.paths()) <= MAX_LAYERS and rows_of(store.read(), "value") == list(zip(range(MAX_LAYERS + 1)))
+def test_a_partition_is_written_whole_and_once(spark, tmp_path):
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        write_once(failing_halfway(spark), f"{tmp_path}/batch=0")
+    for value in (1, 2):
+        write_once(pairs(spark, ("a", value)), f"{tmp_path}/batch=0")
+    assert rows_of(spark.read.parquet(str(tmp_path))) == [("a", 1, 0)]
 
 
 def test_publishing_a_key_again_replaces_all_its_tables_and_no_others(spark, tmp_path):
@@ -109,7 +118,7 @@ def test_a_copy_has_the_same_bytes_and_looks_whole_only_once_it_is(spark, tmp_pa
         paths = filter(Path.is_file, (tmp_path / name).rglob("[!.]*"))
         return {path.relative_to(tmp_path / name): path.read_bytes() for path in paths}
 
-    files, copy_files, looked_whole = Files(spark), Files.copy_files, []
+    files, copy_files, looked_whole = Files(spark), trees._copy_at_once, []
     with VersionedFolder(spark, f"{tmp_path}/a run").publish() as folder:
         pairs(spark, ("a b", 1), ("c/d", 2)).write.partitionBy("key").parquet(f"{folder}/table")
         files.write_json(f"{folder}/table/_side.json", {"rmse": 1.5})
@@ -118,8 +127,8 @@ def test_a_copy_has_the_same_bytes_and_looks_whole_only_once_it_is(spark, tmp_pa
         looked_whole.append(VersionedFolder(spark, f"{tmp_path}/a copy").exists())
         copy_files(*arguments)
 
-    monkeypatch.setattr(Files, "copy_files", watched)
-    files.copy_folder(f"{tmp_path}/a run", f"{tmp_path}/a copy")
+    monkeypatch.setattr(trees, "_copy_at_once", watched)
+    trees.copy_folder(spark, f"{tmp_path}/a run", f"{tmp_path}/a copy")
     assert contents("a copy") == contents("a run") and looked_whole == [False] * 3
     with pytest.raises(FileExistsError):
-        files.copy_folder(f"{tmp_path}/a run", f"{tmp_path}/a copy")
+        trees.copy_folder(spark, f"{tmp_path}/a run", f"{tmp_path}/a copy")

@@ -1,7 +1,14 @@
-"""The folders below an artifact root, and the history of its training runs."""
+"""The folders below an artifact root, and the history of its training runs.
+
+A run that is going on logs small JSON files to ``<log>/open/<run id>-<attempt>``. When the attempt ends, well or badly,
+its entries are written once as the partition ``<log>/closed/run_id=<id>/attempt=<n>`` of a plain Parquet table, and
+those files are never read again.
+"""
 
 from __future__ import annotations
 
+import logging
+import re
 import time
 import uuid
 from collections.abc import Iterator, Mapping
@@ -9,14 +16,18 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.operators.metrics import RUN
 from wearline.sources.files import Files
-from wearline.sources.stores import STARTED, VersionedFolder
+from wearline.sources.stores import STARTED, VersionedFolder, write_once
 from wearline.sources.tables import SCHEMAS
 
+log = logging.getLogger(__name__)
+
 MODEL = "model"
 
 
@@ -55,6 +66,10 @@ class Run:
     def features_folder(self) -> str:
         return f"{self.folder}/features"
 
+    @property
+    def trials_folder(self) -> str:
+        return f"{self.folder}/trials"
+
     @property
     def log_folder(self) -> str:
         return self.log_location or f"{self.root}/run_log"
@@ -75,7 +90,30 @@ class Run:
             for kind, values in kinds.items()
             for name, value in values.items()
         ]
-        Files(spark).add_json(self.log_folder, f"{self.run_id}-{uuid.uuid4().hex}.json", entries)
+        Files(spark).add_json(self._open_log(self._attempt(spark)), f"{uuid.uuid4().hex}.json", entries)
+
+    def close_log(self, spark: SparkSession) -> None:
+        """Ends an attempt. Its entries also go to the run's own table ``log``, so that they are archived with it."""
+        attempt = self._attempt(spark)
+        if Files(spark).exists(self._open_log(attempt)):
+            entries = _entries(spark, "json", [self._open_log(attempt)]).repartition(1)
+            for table in (f"{self.folder}/log", self._closed_log):
+                write_once(entries, f"{table}/attempt={attempt}")
+
+    def read_log(self, spark: SparkSession) -> DataFrame:
+        """All that this run has logged so far. No other run's files are listed or opened."""
+        closed = _entries(spark, "parquet", [self._closed_log])
+        return _with_open(closed, [self._open_log(self._attempt(spark))])
+
+    @property
+    def _closed_log(self) -> str:
+        return f"{self.log_folder}/closed/{RUN}={self.run_id}"
+
+    def _open_log(self, attempt: int) -> str:
+        return f"{self.log_folder}/open/{self.run_id}-{attempt}"
+
+    def _attempt(self, spark: SparkSession) -> int:
+        return 1 + sum(name.startswith("attempt=") for name in Files(spark).names(self._closed_log))
 
     @contextmanager
     def recording_failure(self, spark: SparkSession) -> Iterator[None]:
@@ -84,12 +122,29 @@ class Run:
             yield
         except BaseException as error:
             self.record(spark, tag={"status": "failed", "error": repr(error)})
+            try:
+                self.close_log(spark)
+            except (OSError, Py4JError, PySparkException):
+                log.warning("The log of run %d stays open; it can be read all the same.", self.run_id)
             raise
 
 
+def _entries(spark: SparkSession, file_format: str, folders: list[str]) -> DataFrame:
+    present = list(filter(Files(spark).exists, folders))
+    return spark.read.load(present, file_format, SCHEMAS["run_log"]).drop("attempt")
+
+
+def _with_open(closed: DataFrame, folders: list[str]) -> DataFrame:
+    unclosed = _entries(closed.sparkSession, "json", folders)
+    return unclosed.unionByName(closed) if unclosed.inputFiles() else closed.select(*unclosed.columns)
+
+
 def read_run_log(spark: SparkSession, folder: str) -> DataFrame:
     """All that has been logged to a folder so far, in the form that ``operators.runs`` reads."""
-    return spark.read.json(folder, SCHEMAS["run_log"])
+    closed = _entries(spark, "parquet", [f"{folder}/closed"])
+    ended = {"-".join(re.search(r"=(\d+)/attempt=(\d+)/[^/]*$", path).groups()) for path in closed.inputFiles()}
+    going_on = set(Files(spark).names(f"{folder}/open")) - ended
+    return _with_open(closed, [f"{folder}/open/{name}" for name in sorted(going_on)])
 
 
 def current_models(spark: SparkSession, root: str) -> VersionedFolder:

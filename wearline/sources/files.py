@@ -3,22 +3,19 @@
 from __future__ import annotations
 
 import json
+import os
 import re
-import shutil
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable
 from contextlib import closing
-from itertools import groupby
 from typing import Any
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
-from wearline.plans.staging import small_table
-
 # The files that tell a reader that their folder is whole: Spark's for a table, and ours for a version.
 SUCCESS = "_SUCCESS"
 COMPLETE = "_COMPLETE"
+# The characters that make a path a pattern for Spark's readers.
+WILDCARD = r"[*?\[\]{}\\]"
 
 
 class Files:
@@ -45,18 +42,20 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
-    def names_below(self, folder: str) -> Iterator[str]:
-        """The paths of all files in a tree, relative to it."""
-        system, location = self._locate(folder)
-        start, listing = len(system.makeQualified(location).toString()) + 1, system.listFiles(location, True)
-        while listing.hasNext():
-            yield listing.next().getPath().toString()[start:]
-
     def depth(self, path: str) -> int:
         """How many names lead to a path from the root of its file system."""
         system, location = self._locate(path)
         return system.makeQualified(location).depth()
 
+    def shared_depth(self, patterns: Iterable[str]) -> int:
+        """How many names, from the root of the file system on, all paths that fit these patterns have in common."""
+        def fixed_names(pattern: str) -> list[str]:
+            system, location = self._locate(pattern)
+            fixed = re.sub(f"[^/]*{WILDCARD}.*", "", system.makeQualified(location).toUri().getPath())
+            return list(filter(None, fixed.split("/")))
+
+        return len(os.path.commonprefix(list(map(fixed_names, patterns))))
+
     def arrow_uri(self, path: str) -> str:
         """The absolute URI under which PyArrow finds a path inside a task."""
         system, location = self._locate(path)
@@ -91,40 +90,10 @@ class Files:
     def add_json(self, folder: str, name: str, records: Iterable[Any]) -> None:
         """Adds a file to a folder that others may be reading. It is written under a hidden name, and appears whole."""
         self.write_json(f"{folder}/.{name}", *records)
-        system, hidden = self._locate(f"{folder}/.{name}")
-        if not system.rename(hidden, self._path_class(f"{folder}/{name}")):
-            raise OSError(f"Could not add {name} to {folder}.")
-
-    def copy_folder(self, source: str, target: str) -> None:
-        """Copies a tree to a new location, byte for byte, with the files spread over the executors.
-
-        Markers follow the data, inner ones first, so no folder of an interrupted copy looks whole unless it is.
-        """
-        def turn(name: str) -> tuple[bool, int]:
-            is_marker = name.rpartition("/")[2] in (SUCCESS, COMPLETE)
-            return is_marker, -name.count("/") if is_marker else 0
-
-        if self.exists(target):
-            raise FileExistsError(target)
-        for _, names in groupby(sorted(self.names_below(source), key=turn), turn):
-            self.copy_files(source, target, list(names))
-
-    def copy_files(self, source: str, target: str, names: Sequence[str]) -> None:
-        """Copies files by their paths relative to two folders. A task that is run again writes the same bytes again."""
-        uris = self.arrow_uri(source), self.arrow_uri(target)
-
-        def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            (old_system, old_root), (new_system, new_root) = map(FileSystem.from_uri, uris)
-            for batch in batches:
-                for name in batch["name"].to_pylist():
-                    new_system.create_dir(f"{new_root}/{name}".rpartition("/")[0])
-                    with (
-                        old_system.open_input_stream(f"{old_root}/{name}", compression=None) as original,
-                        new_system.open_output_stream(f"{new_root}/{name}", compression=None) as duplicate,
-                    ):
-                        shutil.copyfileobj(original, duplicate)
-                yield batch
-
-        tasks = min(len(names), self._spark.sparkContext.defaultParallelism)
-        listed = small_table(self._spark, zip(names), "name string").repartition(tasks)
-        listed.mapInArrow(copy, listed.schema).write.format("noop").mode("append").save()
+        self.reveal(f"{folder}/.{name}", f"{folder}/{name}")
+
+    def reveal(self, hidden: str, path: str) -> None:
+        """Gives a file or folder that was written under a hidden name its real one."""
+        system, location = self._locate(hidden)
+        if not system.rename(location, self._path_class(path)):
+            raise OSError(f"Could not create {path}.")
