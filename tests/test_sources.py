@@ -123,7 +123,8 @@ def test_csv_gives_back_exactly_what_was_written(spark, tmp_path):
     rows = [(number, text, 0.1 * number + 1e-13) for number, text in enumerate(texts)]
     table = small_table(spark, rows, "id int, text string, value double")
     delimited.write_csv(table, str(tmp_path / "csv"))
-    assert rows_of(delimited.read_csv(spark, str(tmp_path / "csv"), table.schema)) == rows
+    for read in (delimited.read_csv, delimited.read_back_csv):
+        assert rows_of(read(spark, str(tmp_path / "csv"), table.schema)) == rows
     assert delimited.read_csv(spark, str(tmp_path / "csv")).dtypes == table.dtypes
 
 
@@ -136,7 +137,8 @@ def test_the_csv_export_ignores_absent_columns(spark, sound_data, tmp_path):
 def test_a_manifest_gives_the_schema_to_read_its_file_with(spark, tmp_path):
     (tmp_path / "pumps.txt").write_text(" pump \tflow\tok\tsite\n1\t2.5\ttrue\tA\n2\t3\tfalse\tB\n")
     table = delimited.read_delimited(spark, str(tmp_path / "pumps.txt"))
-    inferred = manifests.infer_manifests(uploads.open_uploads(uploads.read_upload_folder(spark, str(tmp_path)))).first()
+    sent = table_of(spark, [(tmp_path / "pumps.txt").read_text()], "upload_id bigint, content string")
+    inferred = manifests.infer_manifests(uploads.open_uploads(sent)).first()
     assert inferred.asDict(recursive=True) == {
         "upload_id": inferred.upload_id, **manifests.table_manifest(table.schema)
     }

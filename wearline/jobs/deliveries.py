@@ -20,7 +20,7 @@ from wearline.operators.metrics import regression_metrics
 from wearline.operators.readings import clean, in_splits
 from wearline.plans.joins import Lookup
 from wearline.plans.staging import materialize, run_together, spread
-from wearline.sources.delimited import read_csv, write_csv
+from wearline.sources.delimited import read_back_csv, write_csv
 from wearline.sources.deliveries import DELIVERY, LINE_NO, dataset_lines, parse_readings, reading_lines, truth_lines
 from wearline.sources.stores import PART, SeparateOutputs
 
@@ -72,4 +72,4 @@ def evaluate(lines: DataFrame, model_location: str, location: str, file_layout:
             lambda: write_csv(outputs.divided(predictions), f"{folder}/predictions", [PART]),
             lambda: outputs.divided(metrics).write.partitionBy(PART).json(f"{folder}/metrics", ignoreNullFields=False),
         ])
-    return headline.attach(read_csv(spark, f"{folder}/predictions", predictions.schema).drop(PART), LINE_NO)
+    return headline.attach(read_back_csv(spark, f"{folder}/predictions", predictions.schema).drop(PART), LINE_NO)

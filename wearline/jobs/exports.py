@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from wearline.functions.sql import finite, ident, named
 from wearline.layout import ENGINES, Layout
 from wearline.operators.readings import train_and_test_as_stored
-from wearline.sources.delimited import read_csv, write_csv
+from wearline.sources.delimited import read_back_csv, write_csv
 
 
 def export_csv(readings: DataFrame, path: str, drop: Iterable[str] = (), layout: Layout = ENGINES) -> DataFrame:
@@ -24,7 +24,7 @@ def export_csv(readings: DataFrame, path: str, drop: Iterable[str] = (), layout:
         .drop(*drop)
     )
     write_csv(table, path, partition_by=["dataset"])
-    return read_csv(readings.sparkSession, path, table.schema).select(*table.columns)
+    return read_back_csv(readings.sparkSession, path, table.schema).select(*table.columns)
 
 
 def write_in_series_order(readings: DataFrame, path: str, layout: Layout = ENGINES) -> None:

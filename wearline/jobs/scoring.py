@@ -1,4 +1,4 @@
-"""Scoring uploaded files with a saved model."""
+"""Scoring a table of uploaded files with a saved model. For a folder of files, see ``folder_scoring``."""
 
 from __future__ import annotations
 
@@ -9,9 +9,12 @@ from wearline.jobs.runs import load_model
 from wearline.ml.preprocessing import selector_of
 from wearline.ml.scoring import predict_uploads
 from wearline.plans.staging import run_together
-from wearline.sources.stores import KeyedTable
+from wearline.sources.stores import KeyedTable, key_range, write_once
 from wearline.sources.uploads import UPLOAD, open_uploads
 
+UPLOADS_PER_PARTITION = 1024
+_FILE_COLUMNS = (UPLOAD, "file_name", "missing_columns")
+
 
 class UploadResults:
     """The two tables of an output folder: ``predictions``, and ``files`` with each upload's name and missing columns.
@@ -20,8 +23,9 @@ class UploadResults:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.predictions = KeyedTable(spark, f"{folder}/predictions", [UPLOAD])
-        self.files = KeyedTable(spark, f"{folder}/files", [UPLOAD])
+        by_upload = [key_range(UPLOAD, UPLOADS_PER_PARTITION)]
+        self.predictions = KeyedTable(spark, f"{folder}/predictions", [UPLOAD], by_upload)
+        self.files = KeyedTable(spark, f"{folder}/files", [UPLOAD], by_upload)
 
     def rejected(self) -> DataFrame:
         """The files that were not scored, with the columns that they lack."""
@@ -31,10 +35,22 @@ class UploadResults:
         files = open_uploads(uploads, selector_of(model).layout)
         run_together(uploads.sparkSession, [
             lambda: self.predictions.upsert(predict_uploads(model, files), delete=uploads),
-            lambda: self.files.upsert(files.select(UPLOAD, "file_name", "missing_columns")),
+            lambda: self.files.upsert(files.select(*_FILE_COLUMNS)),
         ])
 
 
+def score_batch(model: PipelineModel, folder: str, uploads: DataFrame, batch: int) -> None:
+    """Adds the partition ``batch`` to the plain Parquet tables ``predictions`` and ``files`` of a folder.
+
+    A partition appears whole and only once, so a batch that is replayed adds just what it had not finished.
+    """
+    files = open_uploads(uploads, selector_of(model).layout)
+    run_together(uploads.sparkSession, [
+        lambda: write_once(predict_uploads(model, files), f"{folder}/predictions/batch={batch}"),
+        lambda: write_once(files.select(*_FILE_COLUMNS), f"{folder}/files/batch={batch}"),
+    ])
+
+
 def score_uploads(uploads: DataFrame, model_location: str, folder: str) -> UploadResults:
     """Scores the uploads with the model at ``model_location`` (see ``load_model``). Nothing is fitted on them."""
     results = UploadResults(uploads.sparkSession, folder)

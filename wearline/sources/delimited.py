@@ -1,4 +1,4 @@
-"""CSV and TSV tables whose files share one header. For many small files of mixed shapes, see ``uploads``."""
+"""CSV and TSV tables whose files share one header. For files of mixed shapes, see ``uploads``."""
 
 from __future__ import annotations
 
@@ -6,35 +6,72 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from wearline.functions.sql import ASCII_WHITE_SPACE
 from wearline.sources.files import Files
+from wearline.sources.lines import FILE, ROW_NO, SEPARATORS, scan_lines, split_fields, split_records
 
 # A file is tab-separated if this many bytes at its start hold a tab and no comma.
 SNIFF_BYTES = 4096
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Spark reads a quoted empty field as null too, unless the null marker is something that no field holds.
+_READING = {**_DIALECT, "nullValue": uuid.uuid4().hex}
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Writes CSV files with headers from which ``read_csv`` gets back exactly these rows.
+    """Writes CSV files with headers from which either reader here gets back exactly these rows.
 
     Null becomes an empty field and empty text a pair of quotes; white space is kept.
     """
-    rows.write.partitionBy(*partition_by).options(**_DIALECT, lineSep="\n").csv(path)
+    rows.write.partitionBy(*partition_by).options(**_DIALECT, header=True, lineSep="\n").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None) -> DataFrame:
-    """Reads CSV files with headers. Without a schema, an extra pass infers the types from all values."""
-    # Spark reads a quoted empty field as null too, unless the null marker is something that no field holds.
-    reader = spark.read.options(**_DIALECT, multiLine=True, lineSep="\n", nullValue=uuid.uuid4().hex)
-    return reader.csv(path, schema=schema, inferSchema=schema is None, enforceSchema=False)
+def read_back_csv(spark: SparkSession, path: str | list[str], schema: StructType | str, **options: object) -> DataFrame:
+    """Reads what ``write_csv`` wrote, partition columns included. Each file is one task's output, so one reads it."""
+    reader = spark.read.options(**_READING, **options, header=True, multiLine=True, lineSep="\n")
+    return reader.csv(path, schema=schema, enforceSchema=False)
+
+
+def read_csv(
+    spark: SparkSession, path: str | list[str], schema: StructType | str | None = None, separator: str = ","
+) -> DataFrame:
+    """Reads files of any size with many tasks each, also where quoted fields span lines; see ``split_records``.
+
+    Without a schema, an extra pass infers the types from all values. It is an error if a quote is never closed, or if
+    a file's header differs from the others' or from the schema.
+    """
+    if separator not in SEPARATORS:
+        raise ValueError(f"The separator must be one of {SEPARATORS}.")
+    records = split_records(scan_lines(spark, path).withColumn("_separator", F.lit(separator)))
+    if unclosed := records.files.where("unclosed_quote").first():
+        raise ValueError(f"A quote in {unclosed[FILE]} is never closed.")
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    headers = records.rows.where(f"{ROW_NO} = 0").selectExpr(split_fields("record")).distinct().take(2)
+    names = {tuple(header) for header, in headers} | ({tuple(declared.names)} if declared else set())
+    if len(names) != 1:
+        raise ValueError(f"Expected one header in {path}, but there are these: {sorted(names)}")
+
+    data, options = records.rows.where(f"{ROW_NO} > 0").select("record"), {**_READING, "sep": separator}
+    columns = names.pop()
+    types = [field.dataType for field in declared or _inferred(data, len(columns), options)]
+    by_place = StructType([StructField(f"_{place}", kind) for place, kind in enumerate(types)])
+    return data.select(F.inline(F.array(F.from_csv("record", by_place.simpleString(), options)))).toDF(*columns)
+
+
+def _inferred(records: DataFrame, width: int, options: dict[str, str]) -> StructType:
+    """Spark's own inference. Through Python it takes only an RDD, which would send every record to a Python worker."""
+    spark = records.sparkSession
+    # The first record sets the number of columns.
+    texts = spark.range(0, 1, 1, 1).select(F.lit(options["sep"].join(['""'] * width))).union(records)
+    strings = getattr(texts._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(spark.read.options(**options, inferSchema=True)._jreader.csv(strings), spark).schema
 
 
 def read_delimited(spark: SparkSession, path: str) -> DataFrame:
-    """Reads one file of any size and unknown separator, in parallel, with inferred types and trimmed column names."""
+    """``read_csv`` for one file of unknown separator, with inferred types and trimmed column names."""
     start = Files(spark).head(path, SNIFF_BYTES)
-    separator = "\t" if b"\t" in start and b"," not in start else ","
-    rows = spark.read.options(**_DIALECT).csv(path, sep=separator, inferSchema=True)
+    rows = read_csv(spark, path, separator="\t" if b"\t" in start and b"," not in start else ",")
     return rows.toDF(*(name.strip(ASCII_WHITE_SPACE) for name in rows.columns))

@@ -17,9 +17,9 @@ from wearline.layout import ENGINES, TEST, TRAIN, TRUTH, Layout
 from wearline.plans.segments import with_row_number
 from wearline.plans.staging import materialize
 from wearline.sources.files import Files
+from wearline.sources.lines import LINE_NO
 
 DELIVERY = "delivery_id"
-LINE_NO = "line_no"
 FILE_PREFIXES = {TRAIN: "train_", TEST: "test_", TRUTH: "RUL_"}
 # In the JVM's patterns, white space means ASCII white space.
 FIELD = r"\S++"

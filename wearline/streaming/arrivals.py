@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wearline.functions.sql import named
+from wearline.jobs.folder_scoring import FolderScores
 from wearline.jobs.runs import load_model
-from wearline.jobs.scoring import UploadResults
+from wearline.jobs.scoring import score_batch
 from wearline.layout import ENGINES, Layout
 from wearline.sources.documents import DOCUMENT, with_route
+from wearline.sources.upload_folders import arriving_names
 from wearline.streaming.runner import StreamJob, for_each_batch, start
 
+FILES_PER_BATCH = 1000
+
 
 def route_documents(stream: DataFrame, folder: str, layout: Layout = ENGINES, every: str | None = None) -> StreamJob:
     """Appends each document, unchanged, to ``<folder>/routes/route=<route>``; the file sink does so exactly once."""
@@ -30,11 +35,28 @@ def daily_routing(routed: DataFrame) -> DataFrame:
 
 
 def score_uploads(stream: DataFrame, model_location: str, folder: str, every: str | None = None) -> StreamJob:
-    """Scores each arriving upload on its own, into the same ``UploadResults`` as the batch job.
+    """Scores each arriving upload on its own, into Parquet tables that are partitioned by batch; see ``score_batch``.
 
     The model is loaded once, when the stream starts. Files that lack columns are listed and do not stop it.
     """
     spark = stream.sparkSession
-    results = UploadResults(spark, folder)
-    score = partial(results.score, load_model(spark, model_location))
-    return StreamJob(for_each_batch(stream, score, folder, every), results.predictions.read)
+    writer = stream.writeStream.foreachBatch(partial(score_batch, load_model(spark, model_location), folder))
+    query = start(spark, writer, folder, every)
+    return StreamJob(query, lambda: spark.read.parquet(f"{folder}/predictions").drop("batch"))
+
+
+def score_arriving_files(
+    spark: SparkSession,
+    inbox: str,
+    model_location: str,
+    folder: str,
+    every: str | None = None,
+    carry: Sequence[str] = (),
+) -> StreamJob:
+    """Does what ``score_folder`` does for each new file below ``inbox``. Only names pass through the stream."""
+    results, model = FolderScores(spark, folder), load_model(spark, model_location)
+
+    def score(names: DataFrame) -> None:
+        results.score(model, inbox, carry, [name for name, in names.collect()])
+
+    return StreamJob(for_each_batch(arriving_names(spark, inbox, FILES_PER_BATCH), score, folder, every), results.read)
