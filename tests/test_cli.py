@@ -9,7 +9,7 @@ import pytest
 from tests import fleets
 from tests.compare import rows_of
 from wearline.cli import main
-from wearline.jobs.scoring import UploadResults
+from wearline.jobs.folder_scoring import FolderScores
 
 
 @pytest.fixture
@@ -37,10 +37,14 @@ def test_deliveries_that_reuse_unit_numbers_become_a_model_that_scores_files(spa
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "good.csv").write_text(fleets.upload_text(delivered[1]["telemetry"][:7]))
     (tmp_path / "inbox" / "not ours.csv").write_text("name,price\n")
-    scored = run("score", tmp_path / "inbox", tmp_path / "artifacts", tmp_path / "scores", "--csv", tmp_path / "csv")
+    scored = run("score", tmp_path / "inbox", tmp_path / "artifacts", tmp_path / "scores")
     assert scored == {"scored_rows": 7, "rejected_files": 1}
-    assert spark.read.csv(f"{tmp_path}/csv", header=True).count() == 7
-    assert rows_of(UploadResults(spark, f"{tmp_path}/scores").rejected(), "file_name") == [("not ours.csv",)]
+    assert spark.read.csv(f"{tmp_path}/scores/*/scores/*", header=True).count() == 7
+    assert rows_of(FolderScores(spark, f"{tmp_path}/scores").rejected(), "file_name") == [("not ours.csv",)]
+
+    assert run("mirror", tmp_path / "artifacts", tmp_path / "archive")["artifacts"] == {"added": 6}
+    run("restore", tmp_path / "archive", next(tmp_path.glob("artifacts/runs/*")).name, tmp_path / "restored")
+    assert sum(run("explain", tmp_path / "restored").values()) == pytest.approx(1)
 
 
 def test_each_delivery_folder_gets_its_own_drift_report(run, sound_data, tmp_path):

@@ -10,6 +10,7 @@ import json
 import math
 from collections import Counter
 from contextvars import ContextVar
+from itertools import product
 from statistics import fmean, pstdev
 
 import pytest
@@ -20,7 +21,7 @@ from wearline.layout import ENGINES
 from wearline.ml import families
 from wearline.ml.families import ADABOOST, RANDOM_FOREST, candidate, grid_candidates
 from wearline.operators.runs import FAMILIES
-from wearline.queries import exchange_sql, features_sql, models
+from wearline.queries import exchange_sql, features_sql, models, models_sql
 from wearline.queries.inputs_sql import TELEMETRY, UPLOADS, WHITE_SPACE
 
 LABELLED_ROWS = f"""
@@ -121,6 +122,52 @@ def test_every_candidate_is_scored_on_all_rows(result, labels):
         assert folds[0].mean_rmse < 0.9 * pstdev(labels["train"])
 
 
+@of(models.resume_model_search)
+def test_a_search_that_is_broken_off_is_finished_by_its_second_attempt(result, labels):
+    trials = result.collect()
+    assert [row[:3] for row in trials] == list(product(FAMILIES, (1, 2), range(1, 6)))
+    assert 7 <= Counter(row.attempt for row in trials)[1] <= 10 and {row.attempt for row in trials} == {1, 2}
+    assert [json.loads(row.params)["depth"] for row in trials[:10:5]] == [10, 20]
+    best = min(trials, key=lambda row: row.mean_rmse)
+    assert [row[:2] for row in trials if row.is_winner] == [best[:2]] * 5
+    assert best.mean_rmse < 0.9 * pstdev(labels["train"])
+
+
+@of(models.calibrate_life_intervals)
+def test_intervals_are_the_percentiles_of_each_bands_held_out_residuals(result, data, labels):
+    def percentile(values, share):
+        return sorted(values)[math.ceil(share * len(values) / 100) - 1]
+
+    rows = result.collect()
+    train, test = ([row for row in rows if row.split == split] for split in ("train", "test"))
+    units = f"SELECT subset, unit_number, fold FROM ({models_sql.UNIT_FOLDS})"
+    assert_matches_sql(result.select("subset", "unit_number", "fold").dropna().distinct(), units, data)
+    edges = [percentile([row.prediction for row in train], share) for share in range(10, 100, 10)]
+    assert all(row.band == 1 + sum(edge < row.prediction for edge in edges) for row in rows)
+    for band in {row.band for row in rows}:
+        residuals = [row.rul - row.prediction for row in [row for row in train if row.band == band] or train]
+        offsets = percentile(residuals, 5), percentile(residuals, 95)
+        for row in (row for row in rows if row.band == band):
+            assert [row.rul_low, row.rul_high] == [max(row.prediction + offset, 0) for offset in offsets]
+    covered = fmean(row.rul_low <= row.rul <= row.rul_high for row in test if row.rul is not None)
+    assert rows[0].test_coverage == pytest.approx(covered) and covered > 0.75 and len(train) == len(labels["train"])
+    assert_beats_the_mean([(row.rul, row.prediction) for row in test], labels["train"])
+
+
+@of(models.condition_normalized_features)
+def test_both_scalings_are_tested_on_the_same_rows(result, data, labels):
+    test = result.where("split = 'test'")
+    ids = test.select("record_id", "subset", "unit_number", "time_in_cycles", "rul")
+    assert_matches_sql(ids, f"{LABELLED_ROWS} 'test'", data)
+    assert result.where("prediction IS NULL AND baseline_prediction IS NULL").count() == len(labels["train"])
+    rows = test.drop("features").collect()
+    for prefix in ("", "baseline_"):
+        pairs = [(row.rul, row[f"{prefix}prediction"]) for row in rows]
+        assert_beats_the_mean(pairs, labels["train"])
+        assert rows[0][f"{prefix}rmse"] == pytest.approx(rmse(pairs))
+    assert rows[0].rmse_gain == rows[0].baseline_rmse - rows[0].rmse
+
+
 @of(models.select_and_refit_model)
 def test_only_the_winner_has_test_errors(result, labels):
     winner, *others = places = result.orderBy("place").collect()

@@ -9,6 +9,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.ml import PipelineModel
@@ -17,13 +18,12 @@ from pyspark.ml.regression import DecisionTreeRegressor
 
 from tests import fleets
 from tests.compare import assert_same_rows, plan_of, rows_of
-from tests.test_streaming import crash_after_commit
 from wearline.jobs import deliveries, training
 from wearline.jobs.end_to_end import train_from_documents
 from wearline.jobs.features import build_features
 from wearline.jobs.importances import report_importances
 from wearline.jobs.runs import Run, current_models, load_model, read_run_log
-from wearline.jobs.scoring import UploadResults, score_uploads
+from wearline.jobs.scoring import score_uploads
 from wearline.layout import ENGINES
 from wearline.ml import adaboost, scoring, search
 from wearline.ml.families import ADABOOST, BOOSTED_TREES, LEAF_CAPPED_TREES, RANDOM_FOREST, candidate, grid_candidates
@@ -32,6 +32,7 @@ from wearline.operators import folds, metrics, runs
 from wearline.operators.readings import usable
 from wearline.plans.staging import small_table
 from wearline.queries import inputs
+from wearline.sources import trees
 from wearline.sources.delimited import read_csv
 from wearline.sources.files import Files
 from wearline.sources.stores import SeparateOutputs
@@ -108,7 +109,7 @@ def test_the_full_grid_and_its_switches():
     assert Counter(one.family for one in grid_candidates()) == {
         RANDOM_FOREST: 36, ADABOOST: 18, BOOSTED_TREES: 48, LEAF_CAPPED_TREES: 144,
     }
-    assert {one.settings["depth"] for one in grid_candidates(families=[LEAF_CAPPED_TREES])} == {5, 6, 7}
+    assert {one.settings["leaves"] for one in grid_candidates(families=[LEAF_CAPPED_TREES])} == {31, 63, 127}
     with pytest.raises(ValueError, match="No model family is enabled"):
         grid_candidates(families=[])
     with pytest.raises(ValueError, match="leaves"):
@@ -171,8 +172,8 @@ def test_adaboost_splits_off_a_rare_low_value(spark):
     assert model.featureImportances.toArray().tolist() == [0, 1]
 
 
-def test_every_family_beats_the_mean_and_shared_fits_score_like_separate_ones(vectors):
-    trials = search.score_candidates(vectors, grid_candidates(TINY_GRID), 2, FEW_SENSORS)
+def test_every_family_beats_the_mean_and_shared_fits_score_like_separate_ones(vectors, tmp_path):
+    trials = search.score_candidates(vectors, grid_candidates(TINY_GRID), str(tmp_path), 2, FEW_SENSORS)
     assert set(
         rows_of(trials.groupBy("model", "candidate").sum("n_validation"), "sum(n_validation)")
     ) == {(vectors.count(),)}
@@ -238,11 +239,20 @@ def test_uploads_are_scored_each_on_its_own_in_batches_and_streams(spark, forest
     assert rows_of(results.rejected()) == [(4, "engines.csv", ["sensor_6"])]
 
     stream = spark.readStream.schema(uploads.schema).option("maxFilesPerTrigger", 3).parquet(f"{tmp_path}/inbox")
-    crash_after_commit(monkeypatch, 1)
-    with pytest.raises(StreamingQueryException, match="machine lost"):
+    reveal = Files.reveal
+
+    def only_the_predictions(files, hidden, path):
+        if "/files/" in path:
+            raise OSError("machine lost")
+        reveal(files, hidden, path)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="machine lost"):
+        patch.setattr(Files, "reveal", only_the_predictions)
         arrivals.score_uploads(stream, model, f"{tmp_path}/stream").result()
     assert rows_of(arrivals.score_uploads(stream, model, f"{tmp_path}/stream").result()) == scored
-    assert rows_of(UploadResults(spark, f"{tmp_path}/stream").rejected()) == [(4, "engines.csv", ["sensor_6"])]
+    plain, listed = (pq.read_table(tmp_path / "stream" / name).to_pylist() for name in ("predictions", "files"))
+    assert len(plain) == len(scored) and {row["batch"] for row in listed} == {0, 1}
+    assert {row["upload_id"]: row["missing_columns"] for row in listed} == {1: [], 2: [], 3: [], 4: ["sensor_6"]}
 
     swapped = uploads.where("upload_id IN (1, 4)").selectExpr("5 - upload_id AS upload_id", "file_name", "content")
     results = score_uploads(swapped, model, f"{tmp_path}/batch")
@@ -304,7 +314,7 @@ def test_a_failed_run_keeps_its_log_and_leaves_the_published_model_in_place(spar
     assert (trained.metrics["n_test"], trained.metrics["test_rmse"]) == (0, None)
     assert trained.predictions.where("prediction >= 0").count() == documents.where("contains(body, 'test')").count()
     stages = {path.name for path in Path(Run.find(spark, archive).folder).iterdir() if path.is_dir()}
-    assert stages == {"ingestion", "validation", "features", "training"}
+    assert stages == {"ingestion", "validation", "features", "trials", "training", "log"}
     published = current_models(spark, root).current()
 
     importances = report_importances(spark, Run.find(spark, root)).orderBy("place").collect()
@@ -313,7 +323,7 @@ def test_a_failed_run_keeps_its_log_and_leaves_the_published_model_in_place(spar
     def unreachable(*arguments):
         raise OSError("archive unreachable")
 
-    monkeypatch.setattr(Files, "copy_files", unreachable)
+    monkeypatch.setattr(trees, "copy_files", unreachable)
     with pytest.raises(OSError, match="archive unreachable"):
         train_from_documents(documents, root, candidates[:1], archive, FEW_SENSORS, folds=2, tags={"trigger": "test"})
     assert current_models(spark, root).current() == published

@@ -11,12 +11,17 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from wearline.jobs import deliveries, end_to_end, exploration, features, loading, scoring, training, validation
+from wearline.jobs import deliveries, end_to_end, exploration, features, loading, training, validation
+from wearline.jobs.archive import mirror_runs, restore_run
+from wearline.jobs.conditions import compare_scalings
+from wearline.jobs.folder_scoring import FolderScores, score_folder
 from wearline.jobs.importances import report_importances
+from wearline.jobs.ingestion import ingest_files
+from wearline.jobs.intervals import train_with_intervals
 from wearline.jobs.runs import Run
 from wearline.layout import ENGINES, TRAIN
 from wearline.ml.conditions import ConditionFinder
-from wearline.ml.families import FULL_GRID, LIGHT_GRID, QUICK_GRID, Candidate, grid_candidates
+from wearline.ml.families import FULL_GRID, LIGHT_GRID, QUICK_GRID, RANDOM_FOREST, Candidate, candidate, grid_candidates
 from wearline.operators.columns import drop_null_columns, keep_first_of_equal_names
 from wearline.operators.drift import summarize
 from wearline.operators.readings import clean, in_splits
@@ -29,7 +34,6 @@ from wearline.sources.delimited import read_delimited, write_csv
 from wearline.sources.deliveries import DELIVERY, read_delivery_folders
 from wearline.sources.documents import DOCUMENT, read_documents
 from wearline.sources.files import Files
-from wearline.sources.uploads import read_upload_folder, watch_upload_folder
 from wearline.streaming import arrivals
 
 GRIDS = {"full": FULL_GRID, "light": LIGHT_GRID, "quick": QUICK_GRID}
@@ -50,6 +54,11 @@ def load(spark: SparkSession, args: argparse.Namespace) -> object:
     return loading.load_deliveries(read_delivery_folders(spark, args.deliveries), args.store)
 
 
+def ingest(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Split JSON Lines files, or any other source of documents, into typed train, test and truth tables."""
+    return dict(ingest_files(spark, args.documents, args.output, args.format).groupBy("route").count().collect())
+
+
 def screen(spark: SparkSession, args: argparse.Namespace) -> object:
     """Report how far each folder of raw text files has drifted from the train readings."""
     lines = read_delivery_folders(spark, args.deliveries)
@@ -102,17 +111,42 @@ def train(spark: SparkSession, args: argparse.Namespace) -> object:
     layout = ENGINES.within(DELIVERY, DOCUMENT) if stored else ENGINES
     documents, candidates = read_documents(spark, stored or args.documents), _candidates(spark, args)
     trained = end_to_end.train_from_documents(
-        documents, args.root, candidates, args.archive, layout, args.strict, args.log, tags=dict(args.tag)
+        documents, args.root, candidates, args.archive, layout, args.strict, args.log, **_run_options(args)
     )
     return {**trained.metrics, "folder": trained.folder}
 
 
 def resume(spark: SparkSession, args: argparse.Namespace) -> object:
-    """Finish a run from its saved features."""
-    trained = training.resume(spark, args.root, _candidates(spark, args), args.run, args.log, tags=dict(args.tag))
+    """Finish a run from its saved features, fitting only the trials that it has not stored yet."""
+    trained = training.resume(spark, args.root, _candidates(spark, args), args.run, args.log, **_run_options(args))
+    return {**trained.metrics, "folder": trained.folder}
+
+
+def calibrate(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Train a model whose predictions come with an interval."""
+    readings, truth = _table(spark, args.readings), _table(spark, args.truth)
+    trained = train_with_intervals(readings, truth, candidate(args.family, **args.settings), args.output, args.level)
     return {**trained.metrics, "folder": trained.folder}
 
 
+def rescale(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Train one model on features scaled per operating condition and one on the usual ones, and compare them."""
+    readings, truth = _table(spark, args.readings), _table(spark, args.truth)
+    return compare_scalings(readings, truth, candidate(args.family, **args.settings), args.output, args.count).errors
+
+
+def mirror(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Copy what is new or changed in the runs of an artifact root to an archive."""
+    report = mirror_runs(spark, args.root, args.archive)
+    copied = report.selectExpr("coalesce(sum(n_copied), 0)").first()[0]
+    return {"files_copied": copied, "artifacts": dict(report.groupBy("outcome").count().collect())}
+
+
+def restore(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Copy one run from an archive to an artifact root."""
+    return {"run": restore_run(spark, args.archive, int(args.run), args.root)}
+
+
 def explain(spark: SparkSession, args: argparse.Namespace) -> object:
     """Report which measures the model of a finished run relies on."""
     report = report_importances(spark, Run.find(spark, args.root, args.run))
@@ -128,14 +162,12 @@ def evaluate(spark: SparkSession, args: argparse.Namespace) -> object:
 def score(spark: SparkSession, args: argparse.Namespace) -> object:
     """Score a folder of CSV or TSV files with the current model of an artifact root, or with a saved model."""
     if args.every:
-        stream = watch_upload_folder(spark.readStream, args.files)
-        arrivals.score_uploads(stream, args.model, args.output, args.every).query.awaitTermination()
+        job = arrivals.score_arriving_files(spark, args.files, args.model, args.output, args.every, args.carry)
+        job.query.awaitTermination()
     else:
-        scoring.score_uploads(read_upload_folder(spark, args.files), args.model, args.output)
-    results = scoring.UploadResults(spark, args.output)
-    if args.csv:
-        write_csv(results.predictions.read(), args.csv)
-    return {"scored_rows": results.predictions.read().count(), "rejected_files": results.rejected().count()}
+        score_folder(spark, args.files, args.model, args.output, args.carry)
+    totals = "coalesce(sum(nvl2(scores, n_records, 0)), 0) AS scored_rows", "count(rejected_because) AS rejected_files"
+    return FolderScores(spark, args.output).files().selectExpr(*totals).first().asDict()
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> object:
@@ -164,6 +196,10 @@ def _candidates(spark: SparkSession, args: argparse.Namespace) -> list[Candidate
     return grid_candidates(GRIDS.get(args.grid) or Files(spark).read_json(args.grid), args.families)
 
 
+def _run_options(args: argparse.Namespace) -> dict[str, object]:
+    return {"tags": dict(args.tag), "trial_location": args.trials}
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wearline", description="Remaining-useful-life analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -176,6 +212,7 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     command(load, "deliveries", "store")
+    command(ingest, "documents", "output").add_argument("--format", default="text", help="a Spark data source")
     command(screen, "deliveries", "readings", "output")
     validating = command(validate, "readings", "truth", "output")
     command(manifest, "readings", "manifests")
@@ -194,11 +231,20 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.add_argument("--grid", default="full", help="full, light, quick, or the path of a JSON file")
         subparser.add_argument("--families", nargs="+", choices=FAMILIES, default=FAMILIES)
         subparser.add_argument("--log", help="where to log the run; by default below the root")
+        subparser.add_argument("--trials", help="a store of trials that runs share; by default each has its own")
         subparser.add_argument("--tag", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    calibrating, rescaling = (command(action, "readings", "truth", "output") for action in (calibrate, rescale))
+    calibrating.add_argument("--level", type=float, default=0.9, help="the share of lives that intervals should hold")
+    rescaling.add_argument("--count", type=int, default=ConditionFinder.count, help="the number of conditions")
+    for subparser in (calibrating, rescaling):
+        subparser.add_argument("--family", choices=FAMILIES, default=RANDOM_FOREST)
+        subparser.add_argument("--settings", type=json.loads, default={}, help='as JSON, e.g. {"depth": 20}')
+    command(mirror, "root", "archive")
+    command(restore, "archive", "run", "root")
     command(evaluate, "deliveries", "model", "output")
     scores = command(score, "files", "model", "output")
     scores.add_argument("--every", help='keep watching the folder, e.g. "1 minute"')
-    scores.add_argument("--csv", help="also write all scores so far to this new folder as CSV")
+    scores.add_argument("--carry", nargs="+", default=[], metavar="COLUMN", help="columns to copy to the scores")
     command(export, "table", "output").add_argument("--drop-empty", action="store_true", help="leave out empty columns")
     querying = command(query)
     querying.add_argument("name", choices=sorted(available_queries()), metavar="name", help="one of: %(choices)s")
@@ -214,6 +260,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("wearline").setLevel(logging.INFO)
     try:
         outcome = args.action(build_session(), args)
-    except (AnalysisException, FileNotFoundError, ValueError, validation.ValidationFailed) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError, validation.ValidationFailed) as error:
         raise SystemExit(f"wearline: {error}") from error
     print(json.dumps(outcome, indent=2, default=str))

@@ -2,27 +2,30 @@
 
 Every round fits one of Spark ML's regression trees. Rows are weighted instead of being resampled by weight, so each
 tree sees all of them. A fitted tree is kept as a SQL expression, which makes reweighting and voting plain projections.
+The rounds read their rows from the executors, not from shared storage.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, closing
 from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import SparseVector
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.sql import array, assigned, ident, literal, named
 from wearline.ml.persistence import Stage
 from wearline.ml.preprocessing import FEATURES
-from wearline.plans.staging import materialize
+from wearline.plans.staging import held_on_executors
 
 HISTORY_SCHEMA = (
     "round_no int, n_train bigint, mean_loss double, max_error double, tree_weight double, effective_rows double"
@@ -33,6 +36,8 @@ VALUES = "_values"
 ROUNDS_PER_CHECKPOINT = 10
 # Errors below this share of the labels are rounding noise.
 NEGLIGIBLE = 1e-12
+# How many thresholds Spark ML tries on a feature.
+THRESHOLDS = 31
 
 # A leaf's value, or a feature, a threshold, the tree for values up to it and the tree for greater ones.
 type Tree = float | tuple[int, float, Tree, Tree]
@@ -55,6 +60,21 @@ def _prediction(tree: Tree) -> str:
     return f"IF({VALUES}[{feature}] <= {literal(threshold)}, {_prediction(low)}, {_prediction(high)})"
 
 
+def _quantile_thresholds(rows: DataFrame) -> list[list[float]]:
+    """For each feature, its distinct values at evenly spaced ranks from the lowest on."""
+    shares = literal([step / THRESHOLDS for step in range(THRESHOLDS)])
+    per_feature = rows.select(F.posexplode(VALUES)).groupBy("pos").agg(F.expr(f"percentile_approx(col, {shares})"))
+    return [sorted(set(values)) for _, values in sorted(per_feature.collect())]
+
+
+def _on_values(tree: Tree, thresholds: Sequence[Sequence[float]]) -> Tree:
+    """Turns a tree over the number of thresholds below each value into the same tree over the values."""
+    if isinstance(tree, float):
+        return tree
+    feature, passed, *branches = tree
+    return feature, thresholds[feature][int(passed)], *(_on_values(branch, thresholds) for branch in branches)
+
+
 @dataclass(eq=False)
 class AdaBoostModel(Stage, Model):
     """Predicts the weighted median of its trees: the lowest prediction with half of all weight at or below it.
@@ -104,38 +124,58 @@ class AdaBoostModel(Stage, Model):
 
 @dataclass(eq=False)
 class AdaBoostRegressor(Stage, Estimator):
-    """Boosts with linear loss until ``rounds`` trees are fitted, one makes no error, or its mean loss reaches 0.5."""
+    """Boosts with linear loss until ``rounds`` trees are fitted, one makes no error, or its mean loss reaches 0.5.
+
+    Spark ML takes the thresholds that a tree may split at from the weighted rows, anew in every round. With
+    ``fixed_thresholds`` they are found once for all rounds, as its gradient boosting does, which is much cheaper.
+    """
 
     label: str = "label"
     rounds: int = 100
     rate: float = 0.1
     depth: int = 3
     seed: int = 0
+    fixed_thresholds: bool = False
 
     def _fit(self, dataset: DataFrame) -> AdaBoostModel:
-        learner = DecisionTreeRegressor(maxDepth=self.depth, weightCol="weight", seed=self.seed)
-        dense = array_to_vector(vector_to_array(F.col(FEATURES))).alias(FEATURES)
-        rows = dataset.select(dense, *named(label=f"DOUBLE({ident(self.label)})", weight="1D"))
+        outcomes = named(label=f"DOUBLE({ident(self.label)})", weight="1D")
+        rows = dataset.select(vector_to_array(F.col(FEATURES)).alias(VALUES), *outcomes)
         if rows.isEmpty():
             raise ValueError("There are no rows to fit on.")
+        if self.fixed_thresholds:
+            thresholds = _quantile_thresholds(rows)
+            passed = f"DOUBLE(size(filter({literal(thresholds)}[feature], threshold -> threshold < value)))"
+            rows = rows.withColumns(assigned({VALUES: f"transform({VALUES}, (value, feature) -> {passed})"}))
 
         trees, gains, history = [], [], []
-        for round_no in range(1, self.rounds + 1):
-            if len(trees) % ROUNDS_PER_CHECKPOINT == 0:
-                rows = materialize(rows.drop(VALUES)).withColumn(VALUES, F.unwrap_udt(FEATURES)["values"])
-            fitted = learner.fit(rows)
-            trees.append(_read_tree(iter(fitted.toDebugString.splitlines()[1:])))
-            gains.append([gain for gain in enumerate(fitted.featureImportances.toArray().tolist()) if gain[1]])
-            judged = rows.withColumns(assigned(error=f"abs({_prediction(trees[-1])} - label)"))
-            outcome, mean_weight = self._assess(judged)
-            history.append({"round_no": round_no, **outcome})
-            if not 0 < outcome["mean_loss"] < 0.5:
-                break
-            # The factor beta ** (rate * (1 - loss)), rescaled so that the weights stay around 1.
-            factor = f"exp({literal(outcome['tree_weight'])} * (error / {literal(outcome['max_error'])} - 1))"
-            rows = judged.withColumns(assigned(weight=f"weight * {factor} / {literal(mean_weight)}")).drop("error")
+        with closing(self._boost(rows.withColumn(FEATURES, array_to_vector(F.col(VALUES))))) as rounds:
+            for fitted, tree, outcome in itertools.islice(rounds, self.rounds):
+                trees.append(_on_values(tree, thresholds) if self.fixed_thresholds else tree)
+                gains.append([gain for gain in enumerate(fitted.featureImportances.toArray().tolist()) if gain[1]])
+                history.append({"round_no": len(trees), **outcome})
         return AdaBoostModel(fitted.numFeatures, trees, gains, history)
 
+    def _boost(self, rows: DataFrame) -> Iterator[tuple[DecisionTreeRegressionModel, Tree, dict[str, float]]]:
+        """Each round's tree, in both forms, and its history entry, for as long as boosting can go on."""
+        learner = DecisionTreeRegressor(maxDepth=self.depth, maxBins=THRESHOLDS + 1, weightCol="weight", seed=self.seed)
+        with ExitStack() as holding:
+            for done in itertools.count():
+                if done % ROUNDS_PER_CHECKPOINT == 0:
+                    # The rows held so far are let go only after the next checkpoint has been computed from them.
+                    with holding.pop_all():
+                        held = holding.enter_context(held_on_executors(rows.drop(VALUES)))
+                    rows = held.withColumn(VALUES, F.unwrap_udt(FEATURES)["values"])
+                fitted = learner.fit(rows)
+                tree = _read_tree(iter(fitted.toDebugString.splitlines()[1:]))
+                judged = rows.withColumns(assigned(error=f"abs({_prediction(tree)} - label)"))
+                outcome, mean_weight = self._assess(judged)
+                yield fitted, tree, outcome
+                if not 0 < outcome["mean_loss"] < 0.5:
+                    return
+                # The factor beta ** (rate * (1 - loss)), rescaled so that the weights stay around 1.
+                factor = f"exp({literal(outcome['tree_weight'])} * (error / {literal(outcome['max_error'])} - 1))"
+                rows = judged.withColumns(assigned(weight=f"weight * {factor} / {literal(mean_weight)}")).drop("error")
+
     def _assess(self, judged: DataFrame) -> tuple[dict[str, float], float]:
         """The round's history entry and the mean weight."""
         count, scale, max_error, total, squares, weighted_error = judged.selectExpr(

@@ -20,8 +20,11 @@ from wearline.operators.normalization import SUFFIX, RegimeStatistics
 from wearline.plans.staging import materialize
 
 CONDITION = "condition_no"
+# The number as text, in which form it serves as a regime and is not taken for a feature.
+CONDITION_NAME = "condition"
 # The search ends once every centre is this close to the mean of its rows, in deviations of the settings.
 TOLERANCE = 5e-4
+MAX_STEPS = 1000
 
 Point = Sequence[float]
 
@@ -53,6 +56,20 @@ def _assign(readings: DataFrame, centres: Sequence[Point], scales: Point, layout
     return placed.withColumns(assigned(_condition=f"STRING({CONDITION})")).drop("squared_distance")
 
 
+@dataclass(eq=False)
+class ConditionLabeller(Stage, Model):
+    """Adds ``CONDITION_NAME`` to cleaned readings: the nearest centre's number, or null if a setting is missing."""
+
+    layout: Layout
+    centres: Sequence[Point]
+    scales: Point
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        placed = _with_nearest(dataset, self.centres, self.scales, self.layout)
+        name = {CONDITION_NAME: f"nvl2(squared_distance, STRING({CONDITION}), NULL)"}
+        return placed.withColumns(assigned(name)).drop("squared_distance", CONDITION)
+
+
 @dataclass(eq=False)
 class OperatingConditions(Stage, Model):
     """Adds ``condition_no``, its ``centre`` and the array ``sensor_z`` to cleaned readings that have all settings."""
@@ -92,14 +109,19 @@ class ConditionFinder(Stage, Estimator):
     count: int = 6
 
     def _fit(self, dataset: DataFrame) -> OperatingConditions:
-        layout, settings = self.layout, list(map(ident, self.layout.settings))
-        complete = dataset.dropna(subset=list(layout.settings))
+        layout, found = self.layout, self.locate(dataset)
+        statistics = RegimeStatistics.fit(_assign(dataset, found.centres, found.scales, layout), _per_condition(layout))
+        return OperatingConditions(layout, found.centres, found.scales, statistics)
+
+    def locate(self, dataset: DataFrame) -> ConditionLabeller:
+        """Finds the centres alone, without the statistics of the sensors."""
+        settings = list(map(ident, self.layout.settings))
+        complete = dataset.dropna(subset=list(self.layout.settings))
         size, *scales = complete.selectExpr("count(*)", *map(_deviation_or_one, settings)).first()
         if not size:
             raise ValueError("No train reading has all settings, so there are no conditions to find.")
         centres = self._settle(materialize(complete.groupBy(*settings).agg(*named(weight="count(*)"))), scales)
-        statistics = RegimeStatistics.fit(_assign(dataset, centres, scales, layout), _per_condition(layout))
-        return OperatingConditions(layout, centres, scales, statistics)
+        return ConditionLabeller(self.layout, centres, scales)
 
     def _settle(self, points: DataFrame, scales: Point) -> list[Point]:
         """Lloyd's iteration over the distinct points. A centre that loses all its points is replaced by a new one."""
@@ -112,13 +134,14 @@ class ConditionFinder(Stage, Estimator):
             return math.hypot(*((before - after) / scale for before, after, scale in zip(old, new, scales)))
 
         centres = [points.selectExpr(f"min({array(settings)})").first()[0]]
-        while True:
+        for _ in range(MAX_STEPS):
             centres = sorted(self._filled_up(centres, points, scales))
             placed = _with_nearest(points, centres, scales, self.layout)
             means = [point for _, point in sorted(placed.groupBy(CONDITION).agg(*named(mean=mean)).collect())]
             if len(means) == len(centres) and max(map(shift, centres, means)) <= TOLERANCE:
                 return centres
             centres = means
+        raise ValueError(f"The settings have not settled into {self.count} conditions after {MAX_STEPS} steps.")
 
     def _filled_up(self, centres: list[Point], points: DataFrame, scales: Point) -> list[Point]:
         furthest = f"max(struct(squared_distance, {array(map(ident, self.layout.settings))}))"

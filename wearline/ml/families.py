@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import itertools
 import json
-import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -13,12 +12,17 @@ from pyspark.ml import Estimator
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from wearline.ml.adaboost import AdaBoostRegressor
+from wearline.ml.leaf_cap import LeafCappedRegressor
 from wearline.operators.runs import FAMILIES
 
 RANDOM_FOREST, ADABOOST, BOOSTED_TREES, LEAF_CAPPED_TREES = FAMILIES
 SEED = 12
 # The deepest tree that Spark ML grows.
 MAX_DEPTH = 30
+# In deeper forests each row remembers its node in every tree, instead of walking down from the roots in every pass.
+SHALLOW_DEPTH = 10
+# Those node ids are checkpointed after this many passes, so a lost executor does not replay all of them.
+PASSES_PER_CHECKPOINT = 10
 
 Grid = Mapping[str, Mapping[str, Sequence[Any]]]
 
@@ -27,7 +31,7 @@ Grid = Mapping[str, Mapping[str, Sequence[Any]]]
 _MEMORY = {"memory_mb": 32}
 DEFAULT_SETTINGS = {
     RANDOM_FOREST: {"trees": 200, "depth": 10, "min_leaf": 4, "features": "sqrt", **_MEMORY},
-    ADABOOST: {"rounds": 100, "rate": 0.1, "depth": 3},
+    ADABOOST: {"rounds": 100, "rate": 0.1, "depth": 3, "fixed_thresholds": False},
     BOOSTED_TREES: {"rounds": 300, "rate": 0.1, "depth": 4, "row_share": 0.8, "column_share": 0.8, **_MEMORY},
     LEAF_CAPPED_TREES: {
         "rounds": 300, "rate": 0.1, "leaves": 31, "min_leaf": 20, "row_share": 1.0, "column_share": 1.0, **_MEMORY
@@ -37,7 +41,7 @@ DEFAULT_SETTINGS = {
 # The full search: 36 + 18 + 48 + 144 candidates. A depth of None is unlimited.
 FULL_GRID: Grid = {
     RANDOM_FOREST: {"trees": [200, 400], "depth": [None, 10, 20], "min_leaf": [1, 2, 4], "features": ["sqrt", "log2"]},
-    ADABOOST: {"rounds": [100, 300], "rate": [0.05, 0.1, 0.2], "depth": [2, 3, 4]},
+    ADABOOST: {"rounds": [100, 300], "rate": [0.05, 0.1, 0.2], "depth": [2, 3, 4], "fixed_thresholds": [True]},
     BOOSTED_TREES: {
         "rounds": [300, 600], "rate": [0.05, 0.1], "depth": [4, 6, 8],
         "row_share": [0.8, 1.0], "column_share": [0.8, 1.0],
@@ -51,7 +55,7 @@ FULL_GRID: Grid = {
 # The two cheapest members of the full search in each family.
 LIGHT_GRID: Grid = {
     RANDOM_FOREST: {"trees": [200], "depth": [10], "min_leaf": [4], "features": ["sqrt", "log2"]},
-    ADABOOST: {"rounds": [100], "rate": [0.1, 0.2], "depth": [2]},
+    ADABOOST: {"rounds": [100], "rate": [0.1, 0.2], "depth": [2], "fixed_thresholds": [True]},
     BOOSTED_TREES: {"rounds": [300], "rate": [0.05, 0.1], "depth": [4], "row_share": [0.8], "column_share": [0.8]},
     LEAF_CAPPED_TREES: {
         "rounds": [300], "rate": [0.05, 0.1], "leaves": [31], "min_leaf": [40],
@@ -59,6 +63,11 @@ LIGHT_GRID: Grid = {
     },
 }
 
+# The same, but its second forest is a deep one.
+DEEP_FOREST_GRID: Grid = {
+    **LIGHT_GRID, RANDOM_FOREST: {"trees": [200], "depth": [10, 20], "min_leaf": [4], "features": ["log2"]},
+}
+
 # Two small candidates per family, for a first model or a trial run of the whole chain.
 QUICK_GRID: Grid = {
     RANDOM_FOREST: {"trees": [20], "depth": [4, 6]},
@@ -79,6 +88,12 @@ class Candidate:
     def params(self) -> str:
         return json.dumps(self.settings)
 
+    def most_nodes(self, n_rows: int) -> int:
+        """How many nodes its model can have if it is fitted on that many rows."""
+        settings = self.settings
+        leaves = min(settings.get("leaves") or 2 ** settings["depth"], n_rows // settings.get("min_leaf", 1) + 1)
+        return 2 * leaves * (settings.get("trees") or settings["rounds"])
+
     def learner(self, label: str, seed: int = SEED) -> Estimator:
         settings = self.settings
         if self.family == ADABOOST:
@@ -86,35 +101,38 @@ class Candidate:
         tree = {
             "labelCol": label,
             "seed": seed,
-            "maxDepth": settings["depth"],
             "minInstancesPerNode": settings.get("min_leaf", 1),
             "maxMemoryInMB": settings["memory_mb"],
+            "checkpointInterval": PASSES_PER_CHECKPOINT,
         }
         if self.family == RANDOM_FOREST:
-            return RandomForestRegressor(numTrees=settings["trees"], featureSubsetStrategy=settings["features"], **tree)
-        return GBTRegressor(
+            return RandomForestRegressor(
+                numTrees=settings["trees"],
+                maxDepth=settings["depth"],
+                featureSubsetStrategy=settings["features"],
+                cacheNodeIds=settings["depth"] > SHALLOW_DEPTH,
+                **tree,
+            )
+        booster = GBTRegressor(
             maxIter=settings["rounds"],
             stepSize=settings["rate"],
             subsamplingRate=settings["row_share"],
             featureSubsetStrategy=str(float(settings["column_share"])),
             **tree,
         )
+        if self.family == LEAF_CAPPED_TREES:
+            return LeafCappedRegressor(booster, settings["leaves"])
+        return booster.setMaxDepth(settings["depth"])
 
 
 def candidate(family: str, **settings: Any) -> Candidate:
-    """A candidate with the family's default for every setting that is not given.
-
-    Spark ML grows trees level by level, so a cap on leaves becomes the depth of the full tree nearest in size, and an
-    unlimited depth becomes the deepest that it allows.
-    """
+    """A candidate with the family's default for every setting not given. Unlimited depth becomes ``MAX_DEPTH``."""
     if family not in DEFAULT_SETTINGS:
         raise ValueError(f"Unknown model family: {family}")
     if unknown := settings.keys() - DEFAULT_SETTINGS[family].keys():
         raise ValueError(f"Unknown settings for {family}: {', '.join(sorted(unknown))}")
     used = {**DEFAULT_SETTINGS[family], **settings}
-    if "leaves" in used:
-        used["depth"] = round(math.log2(used.pop("leaves")))
-    if used["depth"] is None:
+    if used.get("depth", MAX_DEPTH) is None:
         used["depth"] = MAX_DEPTH
     return Candidate(family, used)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame
 
@@ -12,6 +14,15 @@ from wearline.ml.preprocessing import FeatureVector, Preprocessor, model_columns
 from wearline.operators.labels import labelled_series
 from wearline.plans.staging import materialize
 
+# Every task of a tree learner returns statistics for all open nodes. For fewer values than this, that is most of its
+# work, and one task more makes a fit slower.
+VALUES_PER_TASK = 2_000_000
+
+
+def dealt_by_id(vectors: DataFrame, tasks: int, layout: Layout = ENGINES) -> DataFrame:
+    """Learners draw their samples by partition and position. Placing the rows by id makes a seeded fit repeatable."""
+    return vectors.repartition(tasks, layout.record).sortWithinPartitions(layout.record)
+
 
 def feature_vectors(preprocessor: PipelineModel, features: DataFrame) -> DataFrame:
     """Turns a table that the preprocessor made into ids, target and one vector."""
@@ -19,16 +30,14 @@ def feature_vectors(preprocessor: PipelineModel, features: DataFrame) -> DataFra
 
 
 def training_vectors(preprocessor: PipelineModel, features: DataFrame) -> DataFrame:
-    """The labelled rows of a feature table as vectors, stored for the many passes of a learner.
-
-    Learners draw their samples by partition and position. Placing the rows by their id spreads them evenly and makes a
-    seeded fit repeatable.
-    """
-    layout = selector_of(preprocessor).layout
-    if not selector_of(preprocessor).features:
+    """The labelled rows of a feature table as vectors, evenly spread and stored for the many passes of a learner."""
+    layout, width = selector_of(preprocessor).layout, len(selector_of(preprocessor).features)
+    if not width:
         raise ValueError("No measure varies in the train readings, so there is nothing to learn from.")
-    vectors = feature_vectors(preprocessor, features.where(f"{ident(layout.target)} IS NOT NULL"))
-    return materialize(vectors.repartition(layout.record).sortWithinPartitions(layout.record))
+    labelled = features.where(f"{ident(layout.target)} IS NOT NULL")
+    most_tasks = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(math.ceil(labelled.count() * width / VALUES_PER_TASK) or 1, most_tasks)
+    return materialize(dealt_by_id(feature_vectors(preprocessor, labelled), tasks, layout))
 
 
 def prepare(train: DataFrame, layout: Layout = ENGINES) -> tuple[PipelineModel, DataFrame]:

@@ -17,6 +17,7 @@ from pyspark.sql.types import NumericType
 
 from wearline.functions.sql import array, ident
 from wearline.layout import ENGINES, Layout
+from wearline.ml.conditions import CONDITION_NAME, ConditionLabeller, Point
 from wearline.ml.persistence import Stage
 from wearline.operators.columns import require_columns, require_distinct_names
 from wearline.operators.correlation import NEAR_COPY_THRESHOLD, near_copies
@@ -81,9 +82,13 @@ class RegimeNormalizerModel(Stage, Model):
 
 @dataclass(eq=False)
 class RegimeNormalizer(Stage, Estimator):
-    """Learns each measure's scale per regime; the model adds ``<measure>_zn``."""
+    """Learns each measure's scale per regime; the model adds ``<measure>_zn``.
+
+    Rows without a regime get a scale of their own if ``null_is_a_regime``, and else the overall one.
+    """
 
     layout: Layout = ENGINES
+    null_is_a_regime: bool = True
 
     def _fit(self, dataset: DataFrame) -> Model:
         return self.from_moments(regime_moments(dataset, self.layout))
@@ -91,7 +96,10 @@ class RegimeNormalizer(Stage, Estimator):
     def from_moments(self, moments: DataFrame) -> Model:
         if not self.layout.measures:
             return ColumnDropper([])
-        return RegimeNormalizerModel(self.layout, RegimeStatistics.from_moments(moments, self.layout))
+        statistics = RegimeStatistics.from_moments(moments, self.layout)
+        if not self.null_is_a_regime:
+            statistics.table = statistics.table.where(f"{ident(self.layout.regime)} IS NOT NULL")
+        return RegimeNormalizerModel(self.layout, statistics)
 
 
 @dataclass(eq=False)
@@ -175,11 +183,15 @@ class Preprocessor(Stage, Estimator):
 
     A ``Pipeline`` of the stages would give the same model, but compute the input of every estimator anew. Here
     constants and scales come from one aggregate, and the trends that the pruner sees are the ones that are handed on.
+
+    Measures are scaled per regime or, given the ``centres`` and ``scales`` of a ``ConditionLabeller``, per condition.
     """
 
     layout: Layout = ENGINES
     windows: Sequence[int] = DEFAULT_WINDOWS
     threshold: float = NEAR_COPY_THRESHOLD
+    centres: Sequence[Point] = ()
+    scales: Point = ()
 
     def _fit(self, dataset: DataFrame) -> PipelineModel:
         return self._pruned(*self._fit_unpruned(dataset, None))[0]
@@ -190,11 +202,15 @@ class Preprocessor(Stage, Estimator):
         return self._pruned(stages, materialize(unpruned))
 
     def _fit_unpruned(self, train: DataFrame, extent: Extent | None) -> tuple[list[Transformer], DataFrame]:
-        layout, cleaner, rows = self.layout, ReadingCleaner(self.layout), model_columns(train, self.layout)
-        moments = regime_moments(cleaner.transform(rows), layout)
+        layout, rows = self.layout, model_columns(train, self.layout)
+        stages, scaling = [ReadingCleaner(layout)], layout
+        if self.centres:
+            stages.append(ConditionLabeller(layout, self.centres, self.scales))
+            scaling = replace(layout, regime=CONDITION_NAME)
+        moments = regime_moments(PipelineModel(stages).transform(rows), scaling)
         dropper = ConstantDropper(layout).from_moments(moments)
-        normalizer = RegimeNormalizer(layout.without(dropper.columns)).from_moments(moments)
-        stages = [cleaner, dropper, normalizer, RawColumnDropper(), TrendFeatures(layout, self.windows)]
+        normalizer = RegimeNormalizer(scaling.without(dropper.columns), not self.centres).from_moments(moments)
+        stages += [dropper, normalizer, RawColumnDropper(), TrendFeatures(layout, self.windows)]
         return stages, transform_series(PipelineModel(stages), rows, extent)
 
     def _pruned(self, stages: list[Transformer], unpruned: DataFrame) -> tuple[PipelineModel, DataFrame]:

@@ -8,7 +8,7 @@ statistic is then a plain aggregate of those rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -58,12 +58,22 @@ def quantile(share: Fraction, count: str = "n") -> str:
     return f"IF({remainder} = 0, {low}, {low} + ({high} - {low}) * ({remainder} / {share.denominator}D))"
 
 
+def order_statistic(share: Fraction) -> str:
+    """Aggregate over accumulated counts: the smallest value that has at least that share of all at or below it."""
+    return f"min(IF((n_below + n) * {share.denominator} >= n_total * {share.numerator}, value, NULL))"
+
+
 def exact_quantiles(
-    rows: DataFrame, by: Sequence[str], columns: Sequence[str], name: str, shares: Mapping[str, Fraction]
+    rows: DataFrame,
+    by: Sequence[str],
+    columns: Sequence[str],
+    name: str,
+    shares: Mapping[str, Fraction],
+    definition: Callable[[Fraction], str] = quantile,
 ) -> DataFrame:
     """One row per group and column, with ``n_values`` and one quantile for each entry of ``shares``."""
     counted = materialize(value_counts(rows, by, columns, name, {"n": "true"}))
-    quantiles = {label: quantile(share) for label, share in shares.items()}
+    quantiles = {label: definition(share) for label, share in shares.items()}
     summary = accumulate(counted, [*by, name], ["n"]).groupBy(*by, name).agg(*named(n_values="sum(n)", **quantiles))
     return with_column_names(summary, columns, name)
 

@@ -6,8 +6,9 @@ import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -46,10 +47,14 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_root(spark: SparkSession) -> str:
+    """Where output that is worth keeping goes: ``OUTPUT_SETTING`` if that is set, else the shared folder."""
+    return (spark.conf.get(OUTPUT_SETTING, None) or shared_folder(spark)).rstrip("/")
+
+
 def output_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder for output worth keeping: below ``OUTPUT_SETTING`` if set, else in the shared folder."""
-    root = spark.conf.get(OUTPUT_SETTING, None) or shared_folder(spark)
-    folder = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """The path of a new folder below the ``output_root``."""
+    folder = f"{output_root(spark)}/{purpose}-{uuid.uuid4().hex}"
     log.info("Writing to %s", folder)
     return folder
 
@@ -60,6 +65,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def held_on_executors(rows: DataFrame) -> Iterator[DataFrame]:
+    """For a block that reads rows many times: executors keep them until it ends. A lost one rereads the checkpoint."""
+    held = materialize(rows).persist()
+    try:
+        yield held
+    finally:
+        held.unpersist()
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
     """A few report rows as a literal in the plan. Unlike ``createDataFrame``, reading it starts no Python workers."""
     struct = StructType.fromDDL(schema)

@@ -1,33 +1,41 @@
 """Folds, training, model search and scoring.
 
-The searches here use ``QUICK_GRID``. The jobs that they wrap take any candidates, such as those of ``FULL_GRID``.
+The searches here try two members of ``FULL_GRID`` per family, at their full size; the jobs that they wrap take any.
+All but ``resume_model_search`` keep their trials in one store beside their outputs, so a search that follows another
+on the same rows finds its scores there.
 """
 
 from __future__ import annotations
 
+import itertools
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wearline.functions.sql import assigned, literal, named, one_of
+from wearline.functions.sql import array, assigned, ident, literal, named, one_of
 from wearline.jobs import deliveries, training
 from wearline.jobs import scoring as scoring_job
+from wearline.jobs.conditions import compare_scalings
 from wearline.jobs.end_to_end import train_from_documents
 from wearline.jobs.features import build_features
 from wearline.jobs.importances import report_importances
+from wearline.jobs.intervals import train_with_intervals
 from wearline.jobs.runs import Run, read_run_log
 from wearline.layout import ENGINES, TEST, TRAIN, UNINFORMATIVE_MEASURES
 from wearline.ml import scoring, search
 from wearline.ml.adaboost import HISTORY_SCHEMA
+from wearline.ml.conditions import CONDITION, CONDITION_NAME
 from wearline.ml.families import (
-    ADABOOST, BOOSTED_TREES, LEAF_CAPPED_TREES, QUICK_GRID, RANDOM_FOREST, candidate, grid_candidates,
+    ADABOOST, BOOSTED_TREES, DEEP_FOREST_GRID, LEAF_CAPPED_TREES, LIGHT_GRID, RANDOM_FOREST, candidate, grid_candidates,
 )
 from wearline.ml.fitting import fit_model, prepare
+from wearline.ml.preprocessing import selector_of
+from wearline.ml.trials import Trial
 from wearline.operators import folds
 from wearline.operators.columns import stack
 from wearline.operators.metrics import RUN
 from wearline.operators.runs import latest_entries
-from wearline.plans.staging import output_folder, small_table
+from wearline.plans.staging import output_folder, output_root, small_table
 from wearline.queries import inputs
 from wearline.sources.deliveries import DELIVERY, LINE_NO
 from wearline.sources.tables import SCHEMAS, read_table
@@ -35,6 +43,8 @@ from wearline.streaming import arrivals
 
 # The model of the queries that need one without being about it.
 SMALL_FOREST = candidate(RANDOM_FOREST, trees=30, depth=7)
+# The drill of a restart breaks its search off once this many trials are stored.
+TRIALS_BEFORE_STOP = 7
 # What a comparison of runs shows about each as a whole.
 _HEADLINE_ENTRIES = (
     "train_rows", "test_rows", "cv_n_splits", "trigger", "status", "best_model_name", "best_model_cv_rmse",
@@ -79,7 +89,7 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_leaf_capped_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trains and saves 300 gradient-boosted trees of depth 5 with 20 rows or more per leaf, and predicts test."""
+    """Trains and saves 300 gradient-boosted trees of up to 31 leaves with 20 rows or more each, and predicts test."""
     return _test_predictions(spark, data_dir, LEAF_CAPPED_TREES)
 
 
@@ -90,12 +100,16 @@ def adaboost_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, [list(entry.values()) for entry in model.history], HISTORY_SCHEMA)
 
 
+def _shared_trials(spark: SparkSession) -> str:
+    return f"{output_root(spark)}/search-trials"
+
+
 def grid_search_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores the candidates of all four families on the same five folds of whole units, and writes the scores."""
     _, vectors = prepare(inputs.series(spark, data_dir, TRAIN))
-    trials = search.score_candidates(vectors, grid_candidates(QUICK_GRID))
+    trials = search.score_candidates(vectors, grid_candidates(LIGHT_GRID), _shared_trials(spark))
     trials.write.parquet(output_folder(spark, "trials"))
-    return trials.drop("finished_at")
+    return trials.drop("attempt", "finished_at", "is_winner")
 
 
 def cross_validate_reduced_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,9 +137,13 @@ def _new_run(spark: SparkSession) -> Run:
     return Run.start(spark, output_folder(spark, "artifacts"))
 
 
+def _search(spark: SparkSession) -> dict[str, object]:
+    return {"candidates": grid_candidates(LIGHT_GRID), "trial_location": _shared_trials(spark)}
+
+
 def _search_and_refit(spark: SparkSession, data_dir: str, run: Run, **options: object) -> training.Trained:
     readings, truth = inputs.telemetry(spark, data_dir), inputs.truth(spark, data_dir)
-    return training.train_from_readings(readings, truth, run, grid_candidates(QUICK_GRID), **options)
+    return training.train_from_readings(readings, truth, run, **_search(spark), **options)
 
 
 def select_and_refit_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +160,27 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Takes a run as far as its features, finishes it from the artifact root alone, and returns its predictions."""
     run = _new_run(spark)
     build_features(inputs.telemetry(spark, data_dir), inputs.truth(spark, data_dir), run.features_folder)
-    return training.resume(spark, run.root, grid_candidates(QUICK_GRID)).predictions.drop(ENGINES.split)
+    return training.resume(spark, run.root, **_search(spark)).predictions.drop(ENGINES.split)
+
+
+def resume_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drill of a restart: a search with a deep forest is broken off, then finished from the run's folder alone.
+
+    Returns every trial with the attempt that fitted it.
+    """
+    def break_off(trial: Trial) -> None:
+        if next(stored) >= TRIALS_BEFORE_STOP:
+            raise InterruptedError(f"Broken off in {trial.family}.")
+
+    run, candidates, stored = _new_run(spark), grid_candidates(DEEP_FOREST_GRID), itertools.count(1)
+    build_features(inputs.series(spark, data_dir, TRAIN), _no_truth(spark), run.features_folder)
+    with suppress(InterruptedError):
+        training.resume(spark, run.root, candidates, run.folder, after_trial=break_off)
+    return training.resume(spark, run.root, candidates, run.folder).trials.drop("finished_at")
+
+
+def _no_truth(spark: SparkSession) -> DataFrame:
+    return small_table(spark, [], SCHEMAS["rul_truth"])
 
 
 def track_training_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,18 +198,43 @@ def track_training_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selects a model on the train readings, and shows which sensors and trend statistics it relies on."""
-    run, no_truth = _new_run(spark), small_table(spark, [], SCHEMAS["rul_truth"])
-    training.train_from_readings(inputs.series(spark, data_dir, TRAIN), no_truth, run, grid_candidates(QUICK_GRID))
+    run = _new_run(spark)
+    training.train_from_readings(inputs.series(spark, data_dir, TRAIN), _no_truth(spark), run, **_search(spark))
     return report_importances(spark, run)
 
 
 def train_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Goes from the document collection to a published and archived model, and returns its test predictions."""
     documents, folder = read_table(spark, data_dir, "fleet_documents"), output_folder(spark, "end-to-end")
-    trained = train_from_documents(documents, f"{folder}/artifacts", grid_candidates(QUICK_GRID), f"{folder}/archive")
+    trained = train_from_documents(documents, f"{folder}/artifacts", archive=f"{folder}/archive", **_search(spark))
     return trained.predictions.drop(ENGINES.split).withColumns(assigned(model=literal(trained.metrics["best_model"])))
 
 
+def condition_normalized_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds the features with z-scores per flight condition, and tests a forest on them against the usual ones."""
+    readings, truth = inputs.telemetry(spark, data_dir), inputs.truth(spark, data_dir)
+    compared = compare_scalings(readings, truth, candidate(RANDOM_FOREST), output_folder(spark, "scalings"))
+    built, record = compared.features, ENGINES.record
+    baseline = compared.baseline.predictions.select(record, *named(baseline_prediction="prediction"))
+    test = built.test.join(compared.trained.predictions.select(record, "prediction").join(baseline, record), record)
+    features = f"CAST({array(map(ident, selector_of(built.preprocessor).features))} AS ARRAY<DOUBLE>)"
+    errors = {name: f"DOUBLE({literal(value)})" for name, value in compared.errors.items()}
+    return stack([built.train, test]).select(
+        *ENGINES.ids, *named({CONDITION: f"INT({CONDITION_NAME})"}, features=features),
+        ENGINES.target, "prediction", "baseline_prediction", *named(errors),
+    )
+
+
+def calibrate_life_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gives a forest's prediction for every reading a 90% interval, learned from its errors on held-out engines."""
+    readings, truth = inputs.telemetry(spark, data_dir), inputs.truth(spark, data_dir)
+    trained = train_with_intervals(readings, truth, candidate(RANDOM_FOREST), output_folder(spark, "intervals"))
+    return trained.predictions.select(
+        *ENGINES.ids, "fold", ENGINES.target, "prediction", "band", "rul_low", "rul_high",
+        *named(test_coverage=f"DOUBLE({literal(trained.metrics['test_coverage'])})"),
+    )
+
+
 def _saved_model(spark: SparkSession, data_dir: str) -> str:
     path = output_folder(spark, "model")
     fit_model(inputs.series(spark, data_dir, TRAIN), SMALL_FOREST).save(path)
