@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from tests.compare import assert_matches_sql, of, rows_of, side_by_side
 from wearline.llm import queries, queries_sql
 from wearline.llm.chunks import vocabulary_file
+from wearline.llm.pseudo_likelihood import fit_masked_model, score_pseudo_likelihood
 
 STATEMENTS = {
     queries.similar_documents: queries_sql.SHINGLE_COMPONENTS,
@@ -77,6 +78,14 @@ def test_good_documents_are_likelier_than_junk(result, docs):
     assert ranked_above(*(rows.mean_log_probability[rows.quality == label] for label in (1, 0))) > 0.6
 
 
+@of(queries.document_likelihoods)
+def test_neighbours_make_words_much_likelier_than_the_untrained_network_finds_them(result, spark, data):
+    corpus = spark.read.parquet(f"{data}/documents.parquet")
+    untrained = score_pseudo_likelihood(corpus, fit_masked_model(corpus, steps=1, learning_rate=0))
+    per_word = "sum(pseudo_log_likelihood) / sum(n_tokens)"
+    assert result.selectExpr(per_word).first()[0] > untrained.selectExpr(per_word).first()[0] + 0.5
+
+
 @of(queries.packed_sequences)
 def test_checksums_are_those_of_the_tokenizers_ids(result, docs):
     tokenizer = Tokenizer.from_file(vocabulary_file(queries.BYTE_PAIR_FILE))

@@ -1,29 +1,33 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., "Masked Language Model Scoring", 2020).
 
 A small network sees the words on both sides of a position and predicts the hidden word there. A document's score is the
-sum of the log-probabilities of all its words. The network is trained on the corpus itself: every task trains a copy on
-its own documents, and Spark averages the copies after each round.
+sum of the log-probabilities of all its words. The network is trained on every position of the corpus itself, with
+gradients that Spark adds up; see ``descent``.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wearline.functions.sql import ident
 from wearline.llm.batches import (
-    SLICE_SIZE, Words, annotate, in_small_batches, python_bytes, raw_bytes, run_starts, slices, whole,
+    SLICE_SIZE, Words, annotate, in_small_batches, python_bytes, raw_bytes, run_starts, slices,
 )
+from wearline.llm.descent import Adam, stored_by_batch, summed
 from wearline.llm.tables import commonest, stored
 
 # Words outside the vocabulary are hashed into this many groups. Each group that the corpus has is a token.
@@ -31,8 +35,14 @@ WORD_GROUPS = 2048
 # Token 0 is every word of the other groups. Token -1, the last embedding, lies beyond either end of a text.
 RARE, EDGE = 0, -1
 BYTE_PAIRS = 1 << 16
-SCORING_BATCH = 16_384
-AVERAGING_PARTS = 64
+BRANCHES = 8
+# So many words are sorted by their place in the tree of choices, and then computed a cache-sized run at a time.
+SORTED_AT_ONCE, COMPUTED_AT_ONCE = 1 << 19, 2048
+# A block holds the tokens of one slice of text that fall to one step. A file of this many is worth a task.
+BLOCKS_PER_FILE = 80
+# A mean gradient below this is taken for noise.
+GRADIENT_FLOOR = 1e-6
+_BLOCK_SCHEMA = pa.schema({"batch": pa.int32(), "tokens": pa.binary()})
 
 
 def _byte_pairs(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -52,20 +62,54 @@ def _groups(words: pa.Array) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class WindowNetwork:
-    """Embeddings of the words around a gap, one hidden layer, and a softmax in up to three steps.
+class ChoiceTree:
+    """A Huffman tree over the tokens, for a hierarchical softmax (Morin and Bengio, 2005).
+
+    A token is reached by a few choices among ``BRANCHES``, the fewer the commoner it is. Branch ``b`` of node ``n`` has
+    the number ``n * BRANCHES + b``.
+
+    Attributes:
+        leaves: the branch that ends in each token.
+        entries: the branch that leads to each node. The last node is the root, and has none.
+        shares: by node and branch, the part of all tokens' weight that lies below; 0 for an unused branch.
+    """
+
+    leaves: np.ndarray
+    entries: np.ndarray
+    shares: np.ndarray
 
-    The first step chooses one of the few commonest tokens, or none of them. The second then chooses a class and the
-    third a token of that class. Frequent tokens are in small classes (Zweig and Makarychev, "Speed Regularization and
-    Optimality in Word Classing", 2013), so on natural text a word costs about the square root of the vocabulary.
+    @classmethod
+    def of(cls, weights: np.ndarray) -> ChoiceTree:
+        nodes = max(math.ceil((len(weights) - 1) / (BRANCHES - 1)), 1)
+        padded = np.pad(weights / weights.sum(), (0, nodes * (BRANCHES - 1) + 1 - len(weights)))
+        waiting, joined = sorted(zip(padded.tolist(), range(len(padded)))), []
+        for node in range(nodes):
+            joined += [heapq.heappop(waiting) for _ in range(BRANCHES)]
+            heapq.heappush(waiting, (sum(share for share, _ in joined[-BRANCHES:]), len(padded) + node))
+        shares, below = zip(*joined)
+        branches = np.argsort(below).astype(np.min_scalar_type(len(below)))
+        return cls(branches[: len(weights)], branches[len(padded) :], np.reshape(shares, (nodes, BRANCHES)))
+
+    @cached_property
+    def paths(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each node, the nodes from the root down to it, and which of all their branches lead there."""
+        found = {len(self.entries): ([len(self.entries)], [])}
+        for node, branch in reversed(list(enumerate(self.entries.tolist()))):
+            passed, taken = found[branch // BRANCHES]
+            found[node] = [*passed, node], [*taken, len(taken) * BRANCHES + branch % BRANCHES]
+        return [(np.array(passed), np.array(taken, np.intp)) for _, (passed, taken) in sorted(found.items())]
+
+
+@dataclass(frozen=True)
+class WindowNetwork:
+    """Embeddings of the words around a gap, one hidden layer, and a softmax at every node of a tree of choices.
 
     Attributes:
-        class_bounds: the first token of each class, then the number of tokens. The commonest precede all classes.
         reach: how many words on each side are seen.
         values: all parameters, as one vector.
     """
 
-    class_bounds: np.ndarray
+    tree: ChoiceTree
     reach: int
     embedding: int
     hidden: int
@@ -74,82 +118,105 @@ class WindowNetwork:
     @classmethod
     def initial(cls, counts: np.ndarray, reach: int, embedding: int, hidden: int, seed: int) -> WindowNetwork:
         """A network that predicts every token by its share of ``counts``, whatever is around it."""
-        shares, random = (counts + 1.0) / (counts + 1.0).sum(), np.random.default_rng(seed)
-        # The last two steps together are cheapest when the square roots of the shares add up to 1 in every class.
-        classes = (np.cumsum(np.sqrt(shares)) - np.sqrt(shares)).astype(np.int64)
-        bounds = np.append(run_starts(classes)[1:], len(counts))
-        network = cls(bounds, reach, embedding, hidden, np.empty(0))
+        tree, random = ChoiceTree.of(counts + 1.0), np.random.default_rng(seed)
+        network = cls(tree, reach, embedding, hidden, np.empty(0))
         network = replace(network, values=np.zeros(sum(map(math.prod, network._shapes())), np.float32))
-        table, mixer, _, _, output_bias = network._layers(network.values)
+        table, mixer, _, output = network.layers(network.values)
         table[:] = random.normal(0, 0.3, table.shape)
         mixer[:] = random.normal(0, len(mixer) ** -0.5, mixer.shape)
-        class_shares = np.add.reduceat(shares, bounds[:-1])
-        output_bias[:, 0] = np.log(np.concatenate([[class_shares.sum() + 1e-30], shares, class_shares]))
+        np.log(tree.shares / tree.shares.sum(axis=1, keepdims=True), out=output[:, :, -1], where=tree.shares > 0)
         return network
 
     def _shapes(self) -> list[tuple[int, ...]]:
-        """The output layer has a row for "none of the commonest", one for each token, then one for each class."""
-        tokens, hidden = int(self.class_bounds[-1]), self.hidden
-        outputs = tokens + len(self.class_bounds)
-        inputs = [(tokens + 1, self.embedding), (2 * self.reach * self.embedding, hidden), (hidden,)]
-        return [*inputs, (outputs, hidden), (outputs, 1)]
+        table, mixer = (len(self.tree.leaves) + 1, self.embedding), (2 * self.reach * self.embedding, self.hidden)
+        return [table, mixer, (self.hidden, 1), (*self.tree.shares.shape, self.hidden + 1)]
 
-    def _layers(self, values: np.ndarray) -> list[np.ndarray]:
+    def layers(self, values: np.ndarray) -> list[np.ndarray]:
+        """Views of the embeddings, the hidden weights and biases, and each branch's weights followed by its bias."""
         shapes = self._shapes()
         parts = np.split(values, np.cumsum([math.prod(shape) for shape in shapes[:-1]]))
         return [part.reshape(shape) for part, shape in zip(parts, shapes)]
 
-    def windows(self, tokens: np.ndarray, owners: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The tokens before and after each of some places, within its own text."""
-        around = places[:, None] + np.delete(np.arange(-self.reach, self.reach + 1), self.reach)
-        clipped = np.clip(around, 0, len(tokens) - 1)
-        return np.where((around == clipped) & (owners[clipped] == owners[places, None]), tokens[clipped], EDGE)
-
-    def _choices(self, targets: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
-        """For each softmax that sorted targets pass: its output rows, the targets that pass it, and what they pick."""
-        bounds, starts = self.class_bounds, np.searchsorted(targets, self.class_bounds)
-        yield slice(bounds[0] + 1), slice(None), np.where(targets < bounds[0], targets + 1, 0)
-        if len(classed := targets[starts[0] :]):
-            yield slice(bounds[-1] + 1, None), slice(starts[0], None), np.searchsorted(bounds, classed, "right") - 1
-        for (first, end), (start, stop) in zip(pairwise(bounds), pairwise(starts)):
-            if start < stop:
-                yield slice(first + 1, end + 1), slice(start, stop), targets[start:stop] - first
+    @property
+    def offsets(self) -> np.ndarray:
+        """Where the words of a window stand, counted from the hidden one."""
+        return np.delete(np.arange(-self.reach, self.reach + 1), self.reach)
+
+    def spaced(self, tokens: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray:
+        """The tokens of some texts in a row, each text followed by as many edges as a window reaches."""
+        spaced = np.full(len(tokens) + self.reach * texts, EDGE, self.token_type)
+        spaced[np.arange(len(tokens)) + self.reach * owners] = tokens
+        return spaced
+
+    @property
+    def token_type(self) -> np.dtype:
+        return np.min_scalar_type(-len(self.tree.leaves))
+
+    def hide_each(self, spaced: np.ndarray, gradient: np.ndarray | None = None) -> np.ndarray:
+        """The ``log_probabilities`` of all tokens of spaced texts, each in its own window."""
+        tokens, found = np.pad(spaced, (self.reach, 0), constant_values=EDGE), [np.empty(0)]
+        for start in range(0, len(tokens), SORTED_AT_ONCE):
+            places = start + np.flatnonzero(tokens[start : start + SORTED_AT_ONCE] != EDGE)
+            windows = np.column_stack([tokens.take(places + offset) for offset in self.offsets])
+            found.append(self.log_probabilities(windows, tokens.take(places), gradient))
+        return np.concatenate(found)
 
     def log_probabilities(
         self, windows: np.ndarray, targets: np.ndarray, gradient: np.ndarray | None = None
     ) -> np.ndarray:
         """The log-probability of each target in its window. The gradient of their sum is added to ``gradient``."""
-        table, mixer, mixer_bias, output, output_bias = self._layers(self.values)
-        order = np.argsort(targets)
-        windows, result = windows[order], np.zeros(len(order))
-        inputs = table.take(windows, axis=0).reshape(len(order), -1)
-        state = np.tanh(inputs @ mixer + mixer_bias)
-        if gradient is not None:
-            to_table, to_mixer, to_mixer_bias, to_output, to_output_bias = self._layers(gradient)
-            state_error = np.zeros_like(state)
-        for options, span, picks in self._choices(targets[order]):
-            picked, logits = (picks, np.arange(len(picks))), output[options] @ state[span].T
-            logits += output_bias[options]
-            logits -= logits.max(axis=0)
-            picked_logits = logits[picked]
-            odds = np.exp(logits, out=logits)
-            totals = odds.sum(axis=0)
-            result[order[span]] += picked_logits - np.log(totals)
+        table, mixer, mixer_bias, output = self.layers(self.values)
+        to_table, to_mixer, to_mixer_bias, to_output = [None] * 4 if gradient is None else self.layers(gradient)
+        softmax, leaves = _TreeSoftmax(self.tree, output, to_output), self.tree.leaves.take(targets)
+        order, chances = np.argsort(leaves, kind="stable"), np.empty(len(leaves))
+        for start in range(0, len(order), COMPUTED_AT_ONCE):
+            some = order[start : start + COMPUTED_AT_ONCE]
+            around = windows.take(some, axis=0).astype(np.intp).ravel()
+            inputs = table.take(around, axis=0).reshape(len(some), -1)
+            state = np.ones((self.hidden + 1, len(some)), mixer.dtype)
+            np.tanh(mixer.T @ inputs.T + mixer_bias, out=state[:-1])
+            chances[some], error = softmax.chances(state, leaves.take(some))
             if gradient is not None:
-                error = odds * (-1 / totals)
-                error[picked] += 1
-                to_output[options] += error @ state[span]
-                to_output_bias[options] += error.sum(axis=1, keepdims=True)
-                state_error[span] += error.T @ output[options]
-        if gradient is None:
-            return result
-
-        state_error *= 1 - state**2
-        to_mixer += inputs.T @ state_error
-        to_mixer_bias += state_error.sum(axis=0)
-        cells = (windows % len(table))[:, :, None] * self.embedding + np.arange(self.embedding)
-        np.add.at(to_table.reshape(-1), cells.ravel(), (state_error @ mixer.T).ravel())
-        return result
+                error = error[:-1] * (1 - state[:-1] ** 2)
+                to_mixer += (error @ inputs).T
+                to_mixer_bias += error.sum(axis=1, keepdims=True)
+                for column, slopes in zip(to_table.T, (error.T @ mixer.T).reshape(len(around), -1).T):
+                    np.add.at(column, around, slopes)
+        return np.log(chances)
+
+
+class _TreeSoftmax:
+    """The output layer. Words that end in the same node pass the same choices, which are computed together."""
+
+    # Below this, an exponential and a sum of a few fit single precision.
+    SAFE_LOGIT = 80
+
+    def __init__(self, tree: ChoiceTree, weights: np.ndarray, gradient: np.ndarray | None) -> None:
+        self._paths, self._weights, self._gradient = tree.paths, weights.copy(), gradient
+        self._is_safe = np.abs(weights).sum(axis=2).max() < self.SAFE_LOGIT
+        self._weights[tree.shares == 0, -1] = -1e30
+
+    def chances(self, state: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of each of sorted leaves given its column of the state, and the slope of its logarithm."""
+        found, error = np.empty(len(leaves)), np.empty_like(state)
+        nodes, picks = np.divmod(leaves.astype(np.intp), BRANCHES)
+        for start, stop in pairwise([*run_starts(nodes).tolist(), len(nodes)]):
+            passed, rows = self._paths[nodes[start]]
+            weights, own = self._weights[passed].reshape(-1, len(state)), state[:, start:stop]
+            flat = weights @ own
+            odds = flat.reshape(len(passed), BRANCHES, -1)
+            if not self._is_safe:
+                odds -= odds.max(axis=1, keepdims=True)
+            np.exp(flat, out=flat)
+            odds /= odds.sum(axis=1, keepdims=True)
+            last = picks[start:stop], np.arange(stop - start)
+            found[start:stop] = flat[rows].prod(axis=0, dtype=np.float64) * odds[-1][last]
+            if self._gradient is not None:
+                flat[rows] -= 1
+                odds[-1][last] -= 1
+                self._gradient[passed] -= (flat @ own.T).reshape(len(passed), BRANCHES, -1)
+                np.matmul(-weights.T, flat, out=error[:, start:stop])
+        return found, error
 
 
 @dataclass(frozen=True)
@@ -169,20 +236,20 @@ class MaskedModel:
     group_tokens: np.ndarray
     group_masses: np.ndarray
 
-    def tokenize(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
+    def tokenize(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+        """The words, their tokens as spaced texts, and the group of each distinct word; -1 in the vocabulary."""
         words = Words.of(pc.utf8_lower(texts))
         places = pc.index_in(words.distinct.cast(pa.string()), self.vocabulary).fill_null(-1).to_numpy()
-        return words, np.where(places < 0, self.group_tokens[_groups(words.distinct)], places + 1)[words.codes]
+        groups = np.full(len(places), -1)
+        groups[places < 0] = _groups(words.distinct.filter(places < 0))
+        tokens = np.where(places < 0, self.group_tokens[groups], places + 1)[words.codes]
+        return words, self.network.spaced(tokens, words.owners, len(texts)), groups
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of words of each text, and the sum of their log-probabilities."""
-        words, tokens = self.tokenize(texts)
-        in_group = np.minimum(_spelled(words.distinct, self.spelling) - self.group_masses[_groups(words.distinct)], 0)
-        scores = np.where((tokens == RARE) | (tokens > len(self.vocabulary)), in_group[words.codes], 0.0)
-        for start in range(0, len(tokens), SCORING_BATCH):
-            places = np.arange(start, min(start + SCORING_BATCH, len(tokens)))
-            windows = self.network.windows(tokens, words.owners, places)
-            scores[places] += self.network.log_probabilities(windows, tokens[places])
+        words, spaced, groups = self.tokenize(texts)
+        in_group = np.minimum(_spelled(words.distinct, self.spelling) - self.group_masses[groups], 0) * (groups >= 0)
+        scores = self.network.hide_each(spaced) + in_group[words.codes]
         return np.bincount(words.owners, minlength=len(texts)), np.bincount(words.owners, scores, len(texts))
 
 
@@ -193,59 +260,44 @@ def fit_masked_model(
     reach: int = 2,
     embedding: int = 16,
     hidden: int = 32,
-    rounds: int = 2,
-    batch_size: int = 2048,
+    steps: int = 64,
     learning_rate: float = 0.05,
     seed: int = 0,
 ) -> MaskedModel:
     """Counts the lower-cased words of all documents, then trains on all documents.
 
     The commonest words, ties by their bytes, become tokens of their own, and all others share tokens by their hash.
-    The positions of every text are dealt over the rounds, so each word is hidden once and learned by Adagrad. Null and
-    empty texts add nothing, repeated rows count again, and an empty table gives a model for which all spellings are
-    equally likely. The weights are repeatable for a given partitioning.
+    The texts are dealt over the ``steps`` by their hash, and each word is hidden once. So the weights are the same, up
+    to rounding, however the table is ordered or partitioned. Null and empty texts add nothing, repeated rows count
+    again, and an empty table gives a model for which all spellings are equally likely.
     """
     source = in_small_batches(docs.selectExpr(f"STRING({ident(text)}) AS text"))
     counts, *lexicon = _corpus_statistics(source, vocabulary_size)
     model = MaskedModel(WindowNetwork.initial(counts, reach, embedding, hidden, seed), *lexicon)
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, seen = replace(model.network, values=model.network.values.copy()), 0
-        random = np.random.default_rng([seed, number, TaskContext.get().partitionId()])
-        squares = np.ones_like(network.values)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            words, tokens = model.tokenize(batch["text"])
-            masked = random.permutation(np.flatnonzero(_turns(words.owners, rounds) == number))
-            for start in range(0, len(masked), batch_size):
-                places, gradient = masked[start : start + batch_size], np.zeros_like(squares)
-                network.log_probabilities(network.windows(tokens, words.owners, places), tokens[places], gradient)
-                squares += gradient**2
-                network.values[:] += learning_rate * gradient / np.sqrt(squares)
-            seen += len(masked)
-        if seen:
-            parts = np.array_split(network.values, AVERAGING_PARTS)
-            yield pa.record_batch({"part": np.arange(len(parts)), "seen": np.full(len(parts), seen), "numbers": parts})
-
-    for number in range(rounds):
-        copies = source.mapInArrow(train, "part long, seen long, numbers array<float>")
-        mean = copies.groupBy("part").applyInArrow(_weighted_mean, "part long, numbers array<float>").toArrow()
-        if len(mean):
-            values = whole(mean.sort_by("part")["numbers"]).flatten().to_numpy()
-            model = replace(model, network=replace(model.network, values=values))
-    return model
-
-
-def _turns(owners: np.ndarray, rounds: int) -> np.ndarray:
-    """In which round each word is hidden. Counted from the end of its text, this holds however rows are batched."""
-    return (np.cumsum(np.bincount(owners))[owners] - np.arange(len(owners))) % rounds
-
-
-def _weighted_mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = weight = 0
-    for batch in batches:
-        seen = batch["seen"].to_numpy()
-        total, weight = total + seen @ batch["numbers"].flatten().to_numpy().reshape(len(seen), -1), weight + seen.sum()
-    yield pa.record_batch({"part": batch["part"][:1], "numbers": [(total / weight).astype(np.float32)]})
+            words, spaced, _ = model.tokenize(batch["text"])
+            sizes = np.bincount(words.owners, minlength=len(batch))
+            blocks = defaultdict(bytearray)
+            for one, some in zip(python_bytes(batch["text"]), np.split(spaced, np.cumsum(sizes + reach))):
+                if len(some) > reach:
+                    blocks[xxhash.xxh3_64_intdigest(one, seed) % steps] += some.data
+            yield pa.record_batch([list(blocks), list(blocks.values())], _BLOCK_SCHEMA)
+
+    network, optimizer = model.network, Adam()
+    batches = stored_by_batch(source.mapInArrow(encode, from_arrow_schema(_BLOCK_SCHEMA)), BLOCKS_PER_FILE)
+    for done, blocks in enumerate(batches):
+        sums = summed(blocks, len(network.values) + 1, partial(_add_gradient, network))
+        rate = learning_rate * min(1, 2 * (1 - done / len(batches)))
+        change = rate * optimizer.direction(sums[:-1] / sums[-1], GRADIENT_FLOOR)
+        network = replace(network, values=network.values + change)
+    return replace(model, network=network)
+
+
+def _add_gradient(network: WindowNetwork, blocks: pa.RecordBatch, sums: np.ndarray) -> None:
+    """Adds the gradient of hiding each token in turn and, in the last place, the number of those tokens."""
+    sums[-1] += len(network.hide_each(raw_bytes(blocks["tokens"])[0].view(network.token_type), sums[:-1]))
 
 
 def _corpus_statistics(source: DataFrame, vocabulary_size: int) -> tuple:
