@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+from statistics import fmean
+
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 
-from tests.llm.corpora import INSULTS, Writer, by_key, numbered, odd_texts, with_clashing_columns
-from wearline.llm.toxicity import fit_toxicity, minimize_risk, score_toxicity
+from tests.llm.corpora import INSULTS, Writer, by_key, numbered, odd_texts, with_clashing_columns, words_of
+from wearline.llm.toxicity import (
+    CUE_SLOTS, PUNCTUATION, add_scores, encode_block, fit_toxicity, minimize_risk, risk_gradient, score_toxicity,
+)
 
 
 def mixed_texts(seed, count, toxic_every):
@@ -15,11 +23,63 @@ def mixed_texts(seed, count, toxic_every):
     return [text if number % toxic_every else writer.edited(text, 3, INSULTS) for number, text in enumerate(texts)]
 
 
-@pytest.fixture(scope="module", params=[50_000, 400], ids=["one_shard", "averaged"])
-def model(request, spark):
+def fitted(spark, partitions):
     positives, unlabelled = mixed_texts(1, 80, 1), [*mixed_texts(2, 1000, 5), None, ""]
-    sides = (with_clashing_columns(numbered(spark, texts)) for texts in (positives, unlabelled))
-    return fit_toxicity(*sides, prior=0.2, shard_rows=request.param)
+    sides = (with_clashing_columns(numbered(spark, texts)).repartition(partitions) for texts in (positives, unlabelled))
+    return fit_toxicity(*sides, prior=0.2)
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    return fitted(spark, 1)
+
+
+def plain_cues(text):
+    words = filter(None, (word.lower().strip(PUNCTUATION) for word in words_of(text)))
+    forms = (form for word in words for form in (word, *(word[:size] + "-" for size in (4, 5, 6) if len(word) >= size)))
+    return Counter(xxhash.xxh3_64_intdigest(form.encode()) % CUE_SLOTS for form in forms)
+
+
+def plain_score(text, cues, weights):
+    """The score of a text that is one stretch."""
+    counts, (*of_cues, of_length, constant) = plain_cues(text), weights
+    evidence = sum(weight * math.log2(1 + counts[cue]) for cue, weight in zip(cues, of_cues))
+    return 1 / (1 + math.exp(constant + of_length * math.log1p(len(text.encode()) / 1000) - evidence))
+
+
+def test_scores_equal_a_plain_loop(spark, model):
+    texts = [*mixed_texts(5, 20, 2), "", "«NUMBSKULLS», ¡blockhead!"]
+    rows = score_toxicity(numbered(spark, texts), model).collect()
+    expected = [plain_score(row.text, model.cues, model.weights) for row in rows]
+    assert [row.score for row in rows] == pytest.approx(expected, 1e-5)
+
+
+@pytest.mark.parametrize(("prior", "is_overfitting"), [(0.1, False), (0.95, True)])
+def test_the_gradient_is_that_of_the_risk_by_a_plain_loop(prior, is_overfitting):
+    """The first positive is two stretches, of which the worse one counts."""
+    def risk(weights):
+        on_unlabelled, on_positive = (
+            fmean([max(plain_score(part, cues, weights) for part in text) for text in side], side.values())
+            for side in sides
+        )
+        on_clean = on_unlabelled - prior * on_positive
+        assert (on_clean < 0) == is_overfitting
+        return -on_clean if is_overfitting else prior * (1 - on_positive) + on_clean
+
+    sides = {("ka ki",): 3, ("to numbskull",): 1, ("",): 1}, {("ka ki to ru ne ka ki", " numbskull blockhead"): 2}
+    cues = sorted(plain_cues("ka ki to ru ne numbskull blockhead"))
+    weights, sums = np.append(np.linspace(0.1, 0.4, len(cues)), [0.5, 2]), np.zeros((2, len(cues) + 4))
+    for is_positive, side in enumerate(sides):
+        block = encode_block(pa.array(map("".join, side)), np.array([*side.values()]), pa.array(cues, pa.int32()), 30)
+        add_scores(weights, pa.RecordBatch.from_pylist([block | {"is_positive": bool(is_positive)}]), sums)
+    slopes = [(risk(weights + 1e-6 * unit) - risk(weights)) / 1e-6 for unit in np.eye(len(weights))]
+    assert risk_gradient(*(sums[:, :-1] / sums[:, -1:]), prior) == pytest.approx(slopes, abs=1e-4)
+
+
+def test_the_model_does_not_depend_on_the_partitioning(spark, model):
+    texts = numbered(spark, mixed_texts(3, 200, 5))
+    scores, others = ([row.score for row in score_toxicity(texts, one).collect()] for one in (model, fitted(spark, 3)))
+    assert others == pytest.approx(scores, abs=1e-3)
 
 
 def test_held_out_texts_are_told_apart_without_any_clean_example(spark, model):
@@ -51,9 +111,13 @@ def test_odd_texts_get_defined_scores(strained, model):
 
 def test_the_risk_on_clean_text_is_kept_from_going_negative():
     """Each row has a feature of its own, so unchecked training would call every positive toxic and nothing else."""
-    each, is_positive = np.arange(200), np.arange(200) < 100
-    rows, columns, values = np.tile(each, 2), np.append(each, np.full(200, 200)), np.repeat([1.0, -1.0], 200)
-    weights = minimize_risk(rows, columns, values, is_positive, 201, prior=0.4)
+    def means(weights):
+        scores = 1 / (1 + np.exp(-inputs @ weights))
+        both = np.column_stack([(scores * (1 - scores))[:, None] * inputs, scores])
+        return both[~is_positive].mean(axis=0), both[is_positive].mean(axis=0)
+
+    inputs, is_positive = np.column_stack([np.eye(200), -np.ones(200)]), np.arange(200) < 100
+    weights = minimize_risk(means, np.ones(201), prior=0.4, steps=400, learning_rate=0.1)
     toxic = 1 / (1 + np.exp(weights[200] - weights[:200]))
     assert toxic[~is_positive].mean() - 0.4 * toxic[is_positive].mean() > -0.05
 

@@ -1,8 +1,8 @@
 """Training one model on all of a table, by gradients that Spark adds up.
 
-Examples are encoded once and stored by batch, which follows from their content. In every step, tasks compute the
-gradient of their part of a batch against the same weights. The model thus depends on the data alone, up to rounding,
-and not on how many tasks there are or which rows they got.
+Examples are encoded once and stored, whole or in batches that follow from their content. In every step, tasks compute
+the gradient of their examples against the same weights. The model thus depends on the data alone, up to rounding, and
+not on how many tasks there are or which rows they got.
 """
 
 from __future__ import annotations

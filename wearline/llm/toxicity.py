@@ -4,16 +4,16 @@ The loss on clean text cannot be measured, but it can be estimated: it is the lo
 that the toxic share of it accounts for. That estimate is kept from going negative, which is how a flexible model would
 overfit it (Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator", 2017).
 
-All rows and all cues take part. Spark deals the rows into shards, trains a classifier on each, and averages them.
+One classifier is trained on all rows, by gradients that Spark adds up; see ``descent``.
 """
 
 from __future__ import annotations
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import cycle, pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,25 +21,27 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from wearline.functions.sql import ident
+from wearline.functions.sql import ident, named
 from wearline.llm.batches import (
-    ROW_OVERHEAD, Words, annotate, cut_bytes, in_small_batches, python_bytes, raw_bytes, run_starts, slices,
+    SLICE_SIZE, Words, annotate, cut_bytes, in_small_batches, python_bytes, raw_bytes, run_starts, slices,
 )
+from wearline.llm.bloom import split_by_ids
+from wearline.llm.descent import Adam, summed
+from wearline.llm.tables import stored
 
 PUNCTUATION = string.punctuation + "¡¿«»“”‘’…"
 # A cue is a word, or the beginning of one, so that inflected forms share what is learned. Stems end in a dash.
 STEM_LENGTHS = (4, 5, 6)
 # Cues are hashed to numbers below this, which bounds the model however many words there are.
 CUE_SLOTS = 1 << 24
-# A longer text is learned from as its average stretch of this size, and scored by its worst. Taken as one, its chance
-# cues would add up until it seemed toxic.
-STRETCH_BYTES = 8000
-TRAINING_STEPS, LEARNING_RATE, SPARSITY = 400, 0.1, 2e-5
-# A step reads about this many matrix entries of each table; the steps go round and round through all rows.
-STEP_ENTRIES = 250_000
-# A shard holds about this much text of each table. More text makes more shards.
-POSITIVE_SHARD_BYTES, UNLABELLED_SHARD_BYTES = 6 << 20, 32 << 20
+# What a unit of weight adds to the risk.
+SPARSITY = 2e-5
+# A block is the sparse matrix of some texts. It has their numbers of copies and the bounds of their stretches; then the
+# column, value and bounds of each run of equal entries; and in ``rows`` the stretch of every entry.
+_BLOCK_TYPES = {"copies": np.float64, "texts": np.int32, "columns": np.int32, "values": np.float16, "runs": np.int32}
+_BLOCK_SCHEMA = pa.schema({"is_positive": pa.bool_(), **dict.fromkeys(["rows", *_BLOCK_TYPES], pa.binary())})
 
 
 def cue_counts(texts: pa.Array, cues: pa.Array | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
@@ -62,23 +64,21 @@ def cue_counts(texts: pa.Array, cues: pa.Array | None = None) -> tuple[pa.Array,
     return cues, pairs[starts] >> 32, pairs[starts] & 0xFFFFFFFF, np.diff(starts, append=len(pairs))
 
 
-def _inputs(texts: pa.Array, cues: pa.Array | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """The cues, and a sparse matrix by row: damped cue counts, then the length and a constant, which count against."""
-    cues, rows, columns, counts = cue_counts(texts, cues)
-    each, lengths = np.arange(len(texts)), pc.binary_length(texts).fill_null(0).to_numpy()
-    stretches = np.maximum(lengths / STRETCH_BYTES, 1)
-    damped, penalties = np.log2(1 + counts / stretches[rows]), -np.log1p(lengths / stretches / 1000)
+def _inputs(texts: pa.Array, cues: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A sparse matrix: the damped counts of the cues, then the length and a constant, which count against."""
+    _, rows, columns, counts = cue_counts(texts, cues)
+    each, lengths = np.arange(len(texts)), pc.binary_length(texts).to_numpy()
+    damped, penalties = np.log2(1 + counts), -np.log1p(lengths / 1000)
     values = np.concatenate([damped, penalties, -np.ones(len(texts))])
     rows = np.concatenate([rows, each, each])
     columns = np.concatenate([columns, np.full(len(texts), len(cues)), np.full(len(texts), len(cues) + 1)])
-    order = np.argsort(rows, kind="stable")
-    return cues, rows[order].astype(np.int32), columns[order].astype(np.int32), values[order].astype(np.float32)
+    return rows, columns, values
 
 
-def _stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cuts texts at spaces into even stretches of up to about ``STRETCH_BYTES``; also gives each text's first."""
+def _stretches(texts: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
+    """Cuts texts at spaces into even stretches of up to about that many bytes; also gives each text's first."""
     data, bounds = raw_bytes(texts)
-    counts = np.diff(bounds) // STRETCH_BYTES + 1
+    counts = np.diff(bounds) // size + 1
     firsts, owners = np.cumsum(counts) - counts, np.repeat(np.arange(len(texts)), counts)
     offsets = np.diff(bounds)[owners] * (np.arange(len(owners)) - firsts[owners]) // counts[owners]
     spaces = np.append(np.flatnonzero(data <= 0x20), len(data))
@@ -90,39 +90,55 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
+def encode_block(texts: pa.Array, copies: np.ndarray, cues: pa.Array, stretch_bytes: int) -> dict[str, bytes]:
+    stretches, firsts = _stretches(texts, stretch_bytes)
+    rows, columns, values = _inputs(stretches, cues)
+    # Column, value and row share one number, which sorts much faster than three.
+    entries = np.sort((columns << 16 | values.astype(np.float16).view(np.uint16)) << 22 | rows)
+    runs, rows = run_starts(entries >> 22), (entries & (1 << 22) - 1).astype(np.min_scalar_type(len(stretches)))
+    columns, values = entries[runs] >> 38, (entries[runs] >> 22).astype(np.uint16).view(np.float16)
+    arrays = zip(_BLOCK_TYPES, (copies, np.append(firsts, len(stretches)), columns, values, np.append(runs, len(rows))))
+    return {"rows": rows.tobytes(), **{name: array.astype(_BLOCK_TYPES[name]).tobytes() for name, array in arrays}}
+
+
+def add_scores(weights: np.ndarray, blocks: pa.RecordBatch, sums: np.ndarray) -> None:
+    """Adds, for the unlabelled texts and then for the positives, their scores' gradient, their scores and number."""
+    for block in blocks.to_pylist():
+        copies, texts, columns, values, runs = (np.frombuffer(block[name], kind) for name, kind in _BLOCK_TYPES.items())
+        rows, sizes = np.frombuffer(block["rows"], np.min_scalar_type(texts[-1])), np.diff(runs)
+        terms = values * weights[columns]
+        counting = rows[np.repeat(terms != 0, sizes)]
+        margins = np.bincount(counting, np.repeat(terms, sizes * (terms != 0)), texts[-1])
+        worst = np.lexsort((-margins, np.repeat(np.arange(len(copies)), np.diff(texts))))[texts[:-1]]
+        scores, slopes = _sigmoid(margins[worst]), np.zeros(texts[-1])
+        slopes[worst] = copies * scores * (1 - scores)
+        gradient = np.bincount(columns, values * np.add.reduceat(slopes.take(rows), runs[:-1]), len(weights))
+        sums.reshape(2, -1)[int(block["is_positive"])] += np.append(gradient, [copies @ scores, copies.sum()])
+
+
+def risk_gradient(unlabelled: np.ndarray, positive: np.ndarray, prior: float) -> np.ndarray:
+    """The direction in which the risk rises, from each side's mean gradient of the score followed by its mean score.
+
+    Where the estimated loss on clean text is below zero the model is overfitting, and a step goes to bringing it back.
+    """
+    on_clean = unlabelled - prior * positive
+    return (on_clean - prior * positive if on_clean[-1] >= 0 else -on_clean)[:-1]
+
+
 def minimize_risk(
-    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, is_positive: np.ndarray, width: int, prior: float
+    means: Callable[[np.ndarray], np.ndarray], scales: np.ndarray, prior: float, steps: int, learning_rate: float
 ) -> np.ndarray:
-    """Sparse, non-negative weights that minimize the non-negative risk under the sigmoid loss, found by Adam.
+    """Sparse, non-negative weights that minimize the non-negative risk under the sigmoid loss.
 
-    Each step takes the next batch of positive and of unlabelled rows, and there are steps enough for every batch.
-    Every row needs at least one entry.
+    ``means`` gives the arguments of ``risk_gradient`` for some weights. A weight with a small scale moves slowly and
+    costs more.
     """
-    if (rows[1:] < rows[:-1]).any():
-        order = np.argsort(rows, kind="stable")
-        rows, columns, values = rows[order], columns[order], values[order]
-    bounds = np.searchsorted(rows, np.arange(len(is_positive) + 1, dtype=rows.dtype))
-    sizes, spans = np.diff(bounds), [slice(*ends) for ends in pairwise(bounds.tolist())]
-    sides = (np.random.default_rng(0).permutation(np.flatnonzero(side)) for side in (is_positive, ~is_positive))
-    batches = [np.array_split(side, max(min(sizes[side].sum() // STEP_ENTRIES, len(side)), 1)) for side in sides]
-    weights, mean, square = np.zeros((3, width), np.float32)
-    for step, *both in zip(range(1, max(TRAINING_STEPS, *map(len, batches)) + 1), *map(cycle, batches)):
-        batch = np.concatenate(both)
-        taken, lengths, positive = [spans[row] for row in batch.tolist()], sizes[batch], is_positive[batch]
-        places = np.concatenate([columns[span] for span in taken], dtype=np.intp)
-        amounts = np.concatenate([values[span] for span in taken])
-        as_positive = prior * positive / max(positive.sum(), 1)
-        as_negative = ~positive / max((~positive).sum(), 1) - as_positive
-        toxic = _sigmoid(np.add.reduceat(amounts * weights.take(places), np.cumsum(lengths) - lengths).astype(float))
-        # Below zero the estimate is overfitting, and the step is spent on bringing it back.
-        pull = as_negative - as_positive if as_negative @ toxic >= 0 else -as_negative
-        slopes = np.repeat(pull * toxic * (1 - toxic), lengths) * amounts
-        gradient = np.bincount(places, slopes, width).astype(np.float32) + SPARSITY
-        mean += 0.1 * (gradient - mean)
-        square += 0.01 * (gradient**2 - square)
-        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
-        weights = np.maximum(weights - LEARNING_RATE * direction, 0)
-    return weights
+    weights, optimizer = np.zeros(len(scales)), Adam()
+    for step in range(steps):
+        gradient = scales * risk_gradient(*means(scales * weights), prior) + SPARSITY
+        rate = learning_rate * min(1, 2 * (1 - step / steps))
+        weights = np.maximum(weights - rate * optimizer.direction(gradient, SPARSITY), 0)
+    return scales * weights
 
 
 def _trust(here: np.ndarray, there: np.ndarray, n_positive: int, n_unlabelled: int) -> np.ndarray:
@@ -135,80 +151,105 @@ def _trust(here: np.ndarray, there: np.ndarray, n_positive: int, n_unlabelled: i
     return (lift**2 + 0.01) / (lift**2 + 9)
 
 
-def _train_shard(shard: pa.Table, prior: float) -> pa.Table:
-    """The weights above 0, by slot. The length and the constant have the two slots after the cues."""
-    pieces, fingerprints = [], []
-    for batch in slices(shard.to_batches(), "text"):
-        cues, rows, columns, values = _inputs(batch["text"])
-        slots = np.append(cues.to_numpy(), np.int32([CUE_SLOTS, CUE_SLOTS + 1]))
-        pieces.append([rows + len(fingerprints), slots[columns], values])
-        fingerprints += map(xxhash.xxh3_64_intdigest, python_bytes(batch["text"]))
-    rows, columns, values = (np.concatenate([piece.pop(0) for piece in pieces]) for _ in range(3))
-    encoded = pa.array(columns).dictionary_encode()
-    slots, columns = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-    is_positive, fingerprints = shard["is_positive"].to_numpy(), np.array(fingerprints, np.uint64)
-
-    def texts_per_cue(side: np.ndarray) -> tuple[np.ndarray, int]:
-        """How many different texts of a side have each cue, and how many there are."""
-        counted, texts = np.zeros(len(side), bool), np.zeros(len(slots))
-        counted[np.flatnonzero(side)[np.unique(fingerprints[side], return_index=True)[1]]] = True
-        np.add.at(texts, columns[counted[rows]], 1.0)
-        return texts, counted.sum()
-
-    (here, n_positive), (there, n_unlabelled) = texts_per_cue(is_positive), texts_per_cue(~is_positive)
-    scales = np.where(slots < CUE_SLOTS, _trust(here, there, n_positive, n_unlabelled), 1).astype(np.float32)
-    values *= scales[columns]
-    weights = minimize_risk(rows, columns, values, is_positive, len(slots), prior) * scales
-    return pa.table({"slot": slots, "weight": weights}).filter(weights > 0)
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear classifier: a weight for each hashed cue that earned one, then for the length and the constant."""
+    """A linear classifier: a weight for each hashed cue that earned one, then for the length and the constant.
+
+    A text counts as its worst stretch of about ``stretch_bytes``, in training as in scoring. Taken as one, a long
+    text's chance cues would add up until it seemed toxic.
+    """
 
     cues: tuple[int, ...]
     weights: np.ndarray
+    stretch_bytes: int
 
 
 def fit_toxicity(
-    positives: DataFrame, unlabelled: DataFrame, prior: float, text: str = "text", shard_rows: int = 50_000
+    positives: DataFrame,
+    unlabelled: DataFrame,
+    prior: float,
+    text: str = "text",
+    stretch_bytes: int = 8000,
+    steps: int = 48,
+    learning_rate: float = 0.25,
 ) -> ToxicityModel:
     """Learns from confirmed toxic texts and from unlabelled ones, of which the share ``prior`` is taken to be toxic.
 
-    Every cue of every text is an input. A task trains on up to about ``shard_rows`` rows of each table, fewer if they
-    are long. Null texts count as empty. Repeated rows count once in how far a cue is trusted, and in the risk as often
-    as they occur, as they do in ``prior``. If either table is empty, every text will score the prior.
+    Every step reads all rows of both, so the model does not depend on their order or partitioning. Null texts count as
+    empty. Repeated rows count once in how far a cue is trusted, and in the risk as often as they occur, as they do in
+    ``prior``. If either table is empty, every text will score the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"The prior is a share from 0 to 1, not {prior}.")
-    as_text = f"coalesce(STRING({ident(text)}), '') AS text"
-    positives, unlabelled = (side.selectExpr(as_text) for side in (positives, unlabelled))
-    (n_positive, positive_bytes), (n_unlabelled, unlabelled_bytes) = (
-        side.selectExpr("count(*)", f"sum(octet_length(text) + {ROW_OVERHEAD})").first()
-        for side in (positives, unlabelled)
-    )
-    if not (n_positive and n_unlabelled):
-        return ToxicityModel((), np.array([0, math.log((1 - prior + 1e-9) / (prior + 1e-9))]))
-
-    def examples(side: DataFrame, is_positive: bool, parts: int) -> DataFrame:
-        """Deals a side into even parts. If the other side has more parts, each of these serves several shards."""
-        dealt = side.selectExpr("text", f"pmod(xxhash64(monotonically_increasing_id()), {parts}) AS part")
-        shard = f"explode(sequence(part, {shards - 1}L, {parts}L)) AS shard"
-        return dealt.selectExpr(shard, "text", f"{is_positive} AS is_positive")
-
-    def train(shard: pa.Table) -> pa.Table:
-        return _train_shard(shard, prior)
-
-    parts = [
-        math.ceil(max(n_positive / shard_rows, positive_bytes / POSITIVE_SHARD_BYTES)),
-        math.ceil(max(n_unlabelled / shard_rows, unlabelled_bytes / UNLABELLED_SHARD_BYTES)),
-    ]
-    shards = max(parts)
-    both = in_small_batches(examples(positives, True, parts[0]).union(examples(unlabelled, False, parts[1])))
-    classifiers = both.groupBy("shard").applyInArrow(train, "slot int, weight float")
-    averaged = dict(classifiers.groupBy("slot").agg(F.sum("weight") / shards).collect())
-    cues = sorted(slot for slot in averaged if slot < CUE_SLOTS)
-    return ToxicityModel(tuple(cues), np.array([averaged.get(slot, 0.0) for slot in (*cues, CUE_SLOTS, CUE_SLOTS + 1)]))
+    sides, totals, distinct = zip(*(_distinct_texts(side, text) for side in (unlabelled, positives)))
+    if not all(totals):
+        return ToxicityModel((), np.array([0, math.log((1 - prior + 1e-9) / (prior + 1e-9))]), stretch_bytes)
+    flagged = (side.withColumn("is_positive", F.lit(flag)) for side, flag in zip(sides, (False, True)))
+    examples = in_small_batches(DataFrame.union(*flagged))
+    slots, scales = _cues_that_can_earn_weight(examples, prior, totals[1], distinct)
+    cues = pa.array(slots, pa.int32())
+
+    def encode(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in slices(rows, "text", 2 * SLICE_SIZE):
+            for flag in some["is_positive"].unique().to_pylist():
+                side = some.filter(pc.equal(some["is_positive"], flag))
+                block = encode_block(side["text"], side["copies"].to_numpy(), cues, stretch_bytes)
+                yield pa.RecordBatch.from_pylist([block | {"is_positive": flag}], _BLOCK_SCHEMA)
+
+    blocks = stored(examples.mapInArrow(encode, from_arrow_schema(_BLOCK_SCHEMA)), "examples")
+    # A step is so cheap per row that more tasks than cores would mostly cost their start.
+    blocks = blocks.coalesce(examples.sparkSession.sparkContext.defaultParallelism)
+
+    def means(weights: np.ndarray) -> np.ndarray:
+        sums = summed(blocks, 2 * (len(weights) + 2), partial(add_scores, weights)).reshape(2, -1)
+        return sums[:, :-1] / sums[:, -1:]
+
+    weights = minimize_risk(means, np.append(scales, [1, 1]), prior, steps, learning_rate)
+    earned = weights[:-2] > 0
+    return ToxicityModel(tuple(slots[earned].tolist()), weights[np.append(earned, [True, True])], stretch_bytes)
+
+
+def _distinct_texts(rows: DataFrame, text: str) -> tuple[DataFrame, int, int]:
+    """Each ``text`` once, with its hash ``id`` and its ``copies``; then the numbers of rows and of texts.
+
+    Only texts that repeat are shuffled, and each of those once per task.
+    """
+    texts = rows.selectExpr(f"coalesce(STRING({ident(text)}), '') AS text").withColumn("id", F.xxhash64("text"))
+    counts = stored(texts.groupBy("id").count(), "copies")
+    repeated, single = split_by_ids(texts, counts.where("count > 1"))
+    once = repeated.groupBy("text", "id").agg(*named(copies="count(*)")).union(single.selectExpr("text", "id", "1L"))
+    return once, *counts.selectExpr("sum(count)", "count(*)").first()
+
+
+def _cues_that_can_earn_weight(
+    examples: DataFrame, prior: float, positive_rows: int, distinct: Sequence[int]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Counts all cues of all texts, and gives the slots and scales of all but those whose weight must stay 0.
+
+    The slope of a score is at most a quarter, which bounds how hard the positives can pull on a cue. If even that is
+    less than the cost of weight, the best weight is 0 whatever the others are. There are at most ``CUE_SLOTS`` cues.
+    """
+    slots, here, mass = _cue_totals(examples.where("is_positive"))
+    strongest_pull = prior * mass / positive_rows / 2
+    slots, here, strongest_pull = (column[strongest_pull > SPARSITY] for column in (slots, here, strongest_pull))
+    seen, texts, _ = _cue_totals(examples.where("NOT is_positive"), pa.array(slots, pa.int32()))
+    there = np.zeros(len(slots))
+    there[np.searchsorted(slots, seen)] = texts
+    scales = _trust(here, there, distinct[1], distinct[0])
+    return slots[scales * strongest_pull > SPARSITY], scales[scales * strongest_pull > SPARSITY]
+
+
+def _cue_totals(examples: DataFrame, cues: pa.Array | None = None) -> list[np.ndarray]:
+    """The cues that occur, of those given or of all; how many texts have each; and its input summed over all copies."""
+    def tally(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in slices(rows, "text", 2 * SLICE_SIZE):
+            slots, owners, places, counts = cue_counts(some["text"], cues)
+            texts = np.bincount(places, minlength=len(slots))
+            mass = np.bincount(places, some["copies"].to_numpy()[owners] * np.log2(1 + counts), len(slots))
+            yield pa.record_batch({"slot": slots, "texts": texts, "mass": mass.astype(float)}).filter(texts > 0)
+
+    totals = examples.mapInArrow(tally, "slot int, texts long, mass double").groupBy("slot").sum("texts", "mass")
+    return [column.to_numpy() for column in totals.toArrow().sort_by("slot").columns]
 
 
 def score_toxicity(
@@ -223,8 +264,8 @@ def score_toxicity(
     cues = pa.array(model.cues, pa.int32())
 
     def score(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        stretches, firsts = _stretches(texts)
-        _, rows, columns, values = _inputs(stretches, cues)
+        stretches, firsts = _stretches(texts, model.stretch_bytes)
+        rows, columns, values = _inputs(stretches, cues)
         scores = _sigmoid(np.maximum.reduceat(np.bincount(rows, values * model.weights[columns]), firsts))
         return scores, (scores >= 0.5).astype(np.int32)
 
