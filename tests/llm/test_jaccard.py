@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import Writer, numbered, odd_texts, table, with_clashing_columns, words_of
+from wearline.llm import queries
 from wearline.llm.components import connected_components
 from wearline.llm.jaccard import drop_near_duplicates, jaccard_join
 from wearline.llm.voronoi import MetricJoin, join_regions, overlaps
@@ -136,6 +137,20 @@ def test_pivots_separate_unrelated_families_without_copying():
     assert [list(np.flatnonzero(row)) for row in cells] == [[family] for family in range(4) for _ in range(5)]
 
 
+def test_the_links_of_a_real_corpus_come_through_the_cells_of_pivots(spark, given_data, monkeypatch):
+    """With cells that keep all sets apart, only equal sets stay together."""
+    divisions = spark.sparkContext.accumulator(0)
+
+    def apart(join, shared, union):
+        divisions.add(1)
+        return np.eye(len(shared), dtype=bool)
+
+    data, near_copies = str(given_data / "sf0.01"), "component_id != representative"
+    assert queries.similar_documents(spark, data).where(near_copies).count() > 0
+    monkeypatch.setattr(MetricJoin, "cells", apart)
+    assert queries.similar_documents(spark, data).where(near_copies).count() == 0 < divisions.value
+
+
 def test_components_of_a_long_path_and_a_hub(strained):
     path = random.Random(3).sample(range(300), 300)
     edges = [*zip(path, path[1:]), *((1000, spoke) for spoke in range(900, 1000)), (7, 7), (2000, 2000)]

@@ -6,7 +6,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For a table of pairs of ids: ``id`` and ``component``, the smallest id it reaches, for all nodes but those.
 
     Each round contracts the edges that meet in a task, then lets every edge skip a node, so the number of rounds grows
-    with the logarithm of a component's size. Edges are grouped by their larger end, so a hub's never meet in one task.
+    with the logarithm of a component's size. Edges are contracted before they are shuffled too, which leaves of a hub's
+    edges one per task.
     """
     forest = _contracted(edges.toDF("a", "b").selectExpr("greatest(a, b) AS id", "least(a, b) AS component"))
     while not _is_settled(forest):
@@ -46,15 +46,15 @@ def _contracted(edges: DataFrame) -> DataFrame:
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = roots = np.empty(0, np.int64)
         for batch in batches:
-            more = batch["id"].take(pc.list_parent_indices(batch["parents"])), batch["parents"].flatten()
-            ids, roots = spanning_stars(np.append(ids, more[0]), np.append(roots, more[1]))
+            ids, roots = spanning_stars(np.append(ids, batch["id"]), np.append(roots, batch["component"]))
             if len(ids) >= EDGES_IN_MEMORY:
                 yield pa.record_batch({"id": ids, "component": roots})
                 ids = roots = ids[:0]
         yield pa.record_batch({"id": ids, "component": roots})
 
-    grouped = edges.where("id != component").groupBy("id").agg(F.collect_set("component").alias("parents"))
-    return stored(grouped.mapInArrow(contract, "id long, component long"), "forest")
+    schema = "id long, component long"
+    thinned = edges.where("id != component").mapInArrow(contract, schema)
+    return stored(thinned.repartition("id").sortWithinPartitions("id").mapInArrow(contract, schema), "forest")
 
 
 def _is_settled(forest: DataFrame) -> bool:

@@ -1,17 +1,18 @@
 """Finding the documents whose word shingles overlap by at least a Jaccard threshold, without missing any.
 
-Every link is found by the Voronoi join of ``voronoi.py``. Pivots cannot tell unrelated documents apart, since those are
-all at a distance of nearly 1 from everything, so two exact arguments first lay out the regions that it starts from:
+Every link is found by the Voronoi join of ``voronoi.py``. Unrelated documents are all at a distance of nearly 1 from
+everything, and a corpus would need about as many pivots as it has documents. Two exact arguments avoid that:
 
-* A set that has more shingles of its own than the threshold lets it lose has no partner, and is a region to itself.
-* Two partners must share one of the rarest few shingles of each, which puts them in a common circle. Sets that no
-  chain of circles connects start apart.
+* A set that has more shingles of its own than the threshold lets it lose has no partner, and needs no joining.
+* The others start as one region or, if they are too many for a task, are dealt into as many as it takes. Partners are
+  dealt together: they share one of the rarest few shingles of each, which puts them in a common circle.
 
 Shingles are compared as 64-bit hashes, and equal sets are joined once, through the one with the smallest key.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -26,7 +27,7 @@ from wearline.llm.bloom import split_by_ids
 from wearline.llm.components import connected_components
 from wearline.llm.shingles import count_private_shingles, fingerprints, shingle_sets
 from wearline.llm.tables import stored
-from wearline.llm.voronoi import REGION_COLUMNS, MetricJoin, join_regions
+from wearline.llm.voronoi import LOAD, REGION_COLUMNS, MetricJoin, join_regions
 from wearline.plans.segments import first_rows
 
 SET_KEY = ["mark", "second_mark", "size"]
@@ -101,11 +102,11 @@ def jaccard_join(
     sociable = classes.join(private, "mark", "left").where(f"coalesce(private, 0) <= {may_lose}")
     candidates, _ = split_by_ids(source, stored(sociable.selectExpr("first AS id"), "candidates"))
     sets = stored(annotate(candidates, "text", "size long, items array<long>", spell_out, ["id"]), "sets")
-    return JaccardJoin(members, *_starting_regions(sets, may_lose), settings)
+    return JaccardJoin(members, *_starting_regions(sets, may_lose, settings.task_items), settings)
 
 
-def _starting_regions(sets: DataFrame, may_lose: str) -> tuple[DataFrame, DataFrame]:
-    """The regions and circles of the sets that are connected through the prefixes of their shingles, rarest first.
+def _starting_regions(sets: DataFrame, may_lose: str, task_items: int) -> tuple[DataFrame, DataFrame]:
+    """Deals all sets into regions of about half a task, keeping together what circles connect; also gives the circles.
 
     The rarest shingle that two partners share is preceded, in either of them, only by shingles that the other lacks. A
     circle is named after the first set that has a shingle in its prefix, so near copies share a few circles, not many.
@@ -121,9 +122,15 @@ def _starting_regions(sets: DataFrame, may_lose: str) -> tuple[DataFrame, DataFr
     entries = prefixes.selectExpr("id", "explode(prefix) AS item")
     hubs = stored(entries.groupBy("item").agg(F.min("id").alias("circle")), "hubs")
     circles = entries.join(hubs, "item").select("id", "circle")
-    placed = prefixes.join(connected_components(circles), "id", "left")
-    placed = placed.withColumn("region", F.coalesce("component", "id"))
-    return stored(sets.join(placed, "id").select(*REGION_COLUMNS), "regions"), circles.distinct()
+    known = sets.select("id", "size").join(prefixes.drop("prefix"), "id", "left").distinct().fillna(1.0, "oddity")
+    placed = known.join(connected_components(circles), "id", "left").withColumn("family", F.coalesce("component", "id"))
+    # A family that would crowd a region starts in one of its own.
+    crowds = placed.groupBy("family").agg(*named(load=f"sum({LOAD})")).where(F.col("load") > task_items // 2)
+    regions = math.ceil(2 * (sets.selectExpr(f"sum({LOAD})").first()[0] or 1) / task_items)
+    dealt = placed.join(stored(crowds, "crowds"), "family", "left").select(
+        "id", "oddity", *named(region=f"nvl2(load, xxhash64(family), pmod(xxhash64(family), {regions}))")
+    )
+    return stored(sets.join(dealt, "id").select(*REGION_COLUMNS), "regions"), circles.distinct()
 
 
 def drop_near_duplicates(

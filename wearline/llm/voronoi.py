@@ -30,6 +30,8 @@ from wearline.plans.segments import first_rows
 OUTER_DISTANCE = 0.5
 # A division is worth making if its cells hold at most this share of the region's pairs.
 WORTHWHILE_SHARE = 0.8
+# In a task, at least one set in so many is a pivot, so that even a region of many small families shrinks quickly.
+SETS_PER_PIVOT = 6
 ROUNDING = 1e-9
 BLOCK_SETS, BLOCK_ITEMS = 256, 8192
 # What a set weighs in a task, counted in items. The fixed part bounds the number of sets, and so of pairs.
@@ -70,7 +72,7 @@ class MetricJoin:
 
     Attributes:
         threshold: the least Jaccard similarity at which two sets are linked.
-        pivots: how many pivots divide a region.
+        pivots: how many pivots divide a region, at least.
         leaf_sets: a region of up to this many sets is not divided further.
         task_items: how many items of sets a task may hold.
     """
@@ -103,7 +105,8 @@ class MetricJoin:
         while regions:
             members = regions.pop()
             if len(members) > self.leaf_sets:
-                cells = self.cells(*compare(members, random.permutation(members)[: self.pivots]))
+                pivots = random.permutation(members)[: max(self.pivots, len(members) // SETS_PER_PIVOT)]
+                cells = self.cells(*compare(members, pivots))
                 if (cells.sum(axis=0) ** 2).sum() <= WORTHWHILE_SHARE * len(members) ** 2:
                     regions += [members[cell] for cell in cells.T if cell.sum() > 1]
                     continue
