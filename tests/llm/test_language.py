@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -9,7 +12,9 @@ import pytest
 
 from tests.compare import rows_of
 from tests.llm.corpora import SYLLABLES, Writer, by_key, numbered, odd_texts, table, with_clashing_columns
-from wearline.llm.language import LanguageCodes, codewords, fit_language_codes, identify_languages
+from wearline.llm.language import (
+    FEATURE_BITS, HASH_MULTIPLIER, SHARPNESS, LanguageCodes, codewords, fit_language_codes, identify_languages,
+)
 
 SCHEMA = "lang string, text string"
 RESULT = ("lang_pred", "score", "ambiguous")
@@ -91,3 +96,24 @@ def test_no_language_or_a_single_one(spark, rows, expected):
     few = fit_language_codes(table(spark, rows, SCHEMA))
     assert rows_of(identify_languages(numbered(spark, ["words"]), few), *RESULT) == [expected]
     assert identify_languages(numbered(spark, []), few).collect() == []
+
+
+def test_n_grams_and_decoding_equal_plain_loops(spark):
+    def plainly(text):
+        letters = re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text.lower()} ".encode())
+        grams = (letters[start : start + size] for size in (1, 2, 3) for start in range(len(letters) - size + 1))
+        slots = Counter(int.from_bytes(gram) * int(HASH_MULTIPLIER) % 2**32 >> 32 - FEATURE_BITS for gram in grams)
+        margins = sum(math.sqrt(count / slots.total()) * model.weights[slot] for slot, count in slots.items())
+        odds = [
+            math.exp(-SHARPNESS * sum(share * math.log1p(math.exp(-bit * margin)) for bit, share, margin in bits))
+            for bits in (zip(codeword, trust, margins) for codeword, trust in zip(model.code, model.trust))
+        ]
+        *_, second, best = sorted(odds)
+        return model.languages[odds.index(best)], pytest.approx(best / sum(odds), 1e-4), best - second < 0.2 * sum(odds)
+
+    random = np.random.default_rng(0)
+    weights, trust = random.normal(size=(1 << FEATURE_BITS, 7)), random.dirichlet([1] * 7, 4)
+    model = LanguageCodes(tuple("abcd"), codewords(4, random), weights, trust)
+    texts = ["a", "It's 12:30, OK?", *(Writer(seed, name).text(2) for seed in range(5) for name in SYLLABLES)]
+    for row in identify_languages(numbered(spark, texts), model).collect():
+        assert tuple(row[name] for name in RESULT) == plainly(row.text)

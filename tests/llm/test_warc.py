@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import os
 import random
 from collections import Counter
 from datetime import datetime, timedelta, timezone
@@ -14,6 +15,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyarrow.fs import FileSystem
 
 from tests.compare import rows_of
 from tests.llm.corpora import by_key, odd_texts, table, with_clashing_columns
@@ -62,7 +64,8 @@ def test_every_page_is_read_back_and_each_payload_is_stored_once(spark, pages, c
 
 def test_a_record_can_be_fetched_by_its_offset(spark, crawl):
     for row in read_archives(list_archives(spark, crawl)).collect():
-        record = gzip.decompress(Path(row.archive).read_bytes()[row.offset : row.offset + row.length])
+        content = Path(FileSystem.from_uri(row.archive)[1]).read_bytes()
+        record = gzip.decompress(content[row.offset : row.offset + row.length])
         opening = f"WARC/1.1\r\nWARC-Type: {row.record_type}\r\nWARC-Record-ID: <{row.record_id}>"
         assert record.startswith(opening.encode())
         assert record.endswith(b"\r\n\r\n" + (row.payload or b"") + b"\r\n\r\n")
@@ -94,7 +97,7 @@ def test_small_payloads_odd_urls_and_repeated_rows(spark, tmp_path):
 
 def test_what_a_lost_task_left_behind_is_not_read_and_damage_is_noticed(spark, tmp_path):
     archives = write_archives(table(spark, [(1, "u", "some payload")], SCHEMA), str(tmp_path))
-    content = Path(archives.first().archive).read_bytes()
+    content = Path(FileSystem.from_uri(archives.first().archive)[1]).read_bytes()
     # Both files are damaged on purpose.
     cut_off, altered = tmp_path / "archives" / "cut-off.warc.gz", tmp_path / "archives" / "altered.warc.gz"
     cut_off.write_bytes(content[:-10])
@@ -126,3 +129,9 @@ def test_equal_items_come_in_the_order_of_their_runs():
 ])
 def test_url_keys(url, key):
     assert url_key(url) == key
+
+
+def test_a_relative_folder_with_a_space_holds_archives_too(spark, tmp_path):
+    archives = write_archives(table(spark, [(1, None, "<p>")], SCHEMA), os.path.relpath(tmp_path / "a crawl"))
+    assert rows_of(read_archives(archives), "payload_bytes") == [(3,)]
+    assert len(list(tmp_path.glob("a crawl/archives/*.warc.gz"))) == 1

@@ -11,6 +11,7 @@ import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -158,13 +159,15 @@ class NeighbourIndex:
         """Indexes every usable row under a tree grown on at most ``sample_size`` of them.
 
         Leaves hold up to about ``leaf_rows`` rows as long as the sample is large enough to tell that many leaves apart.
-        A row takes no part if its key is null, or its vector is null, zero, has a null or non-finite component, or
-        differs from the commonest length. Other columns are ignored, and an empty table gives an empty index.
+        A row takes no part if its key is null, or its vector is null, zero or has a null or non-finite component. The
+        others must be equally long; see ``nearest_neighbours``. Other columns are ignored. An empty table gives an
+        empty index.
         """
         rows = _usable(vectors, key, vector)
-        lengths = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length")
-        dimensions, total = lengths.first() or (0, 0)
-        rows = rows.where(F.size("vector") == dimensions)
+        lengths = rows.groupBy(F.size("vector")).count().take(2) or [(0, 0)]
+        if len(lengths) > 1:
+            raise ValueError(f"One index cannot hold vectors of lengths {lengths[0][0]} and {lengths[1][0]}.")
+        dimensions, total = lengths[0]
         sample = _matrix(bounded_sample(rows, "id", sample_size, total).toArrow().sort_by("id")["vector"])
         tree = KMeansTree.grow(sample, branching, max(leaf_rows * len(sample) / max(total, 1), 4), seed)
         filed = stored(annotate(rows, "vector", "leaf int", lambda some: [tree.leaves_of(_matrix(some))]), "leaves")
@@ -186,7 +189,7 @@ class NeighbourIndex:
         Returns ``query_id``, ``rank`` from 1, ``vec_id``, the exact Euclidean distance ``score``, and the
         ``leaf_visits`` and ``calibrated_recall`` that up to ``calibration_queries`` of the queries gave. Ties go to the
         smaller key. A repeated row or query counts once. No task holds more than about ``task_rows`` of either, however
-        many lie in one leaf.
+        many lie in one leaf. A query of another length than the index has no candidates.
         """
         asked = _usable(queries, key, vector).where(F.size("vector") == self.dimensions).distinct()
         asked = stored(asked.toDF("query_id", "point"), "queries")
@@ -255,6 +258,18 @@ class NeighbourIndex:
         return meetings.applyInArrow(lambda held, asking: _matches(_without_repeats(held), asking, count), MATCH_SCHEMA)
 
 
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, count: int = 10, key: str = "vec_id", vector: str = "embedding"
+) -> DataFrame:
+    """Builds and searches a ``NeighbourIndex`` for each length that a query has; unequal ones have no distance."""
+    def among(length: int) -> DataFrame:
+        rows, asked = (side.where(F.size(ident(vector)) == length) for side in (vectors, queries))
+        return NeighbourIndex.build(rows, key, vector).search(asked, count, key=key, vector=vector)
+
+    lengths = _usable(queries, key, vector).select(F.size("vector")).distinct().collect()
+    return reduce(DataFrame.union, (among(length) for length, in lengths or [(0,)]))
+
+
 def _without_repeats(rows: pa.Table) -> pa.Table:
     return rows.take(np.unique(rows["id"].to_numpy(), return_index=True)[1])
 

@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.llm import captures, infilling, language, packing, pieces, pseudo_likelihood, quality, toxicity, urls, warc
+from wearline.llm import (
+    captures, infilling, language, neighbours, packing, pieces, pseudo_likelihood, quality, toxicity, urls, warc,
+)
 from wearline.llm.bloom import split_by_ids
 from wearline.llm.chunks import vocabulary_file
 from wearline.llm.jaccard import jaccard_join
-from wearline.llm.neighbours import NeighbourIndex
 from wearline.llm.tables import read_corpus_table, stored
 from wearline.plans.staging import small_table, work_folder
 from wearline.sources.tables import read_as_stored
@@ -33,7 +34,7 @@ URL_RULES = (
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings, among all, of every embedding whose id is divisible by 100."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
-    return NeighbourIndex.build(vectors).search(vectors.where("vec_id % 100 = 0"))
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

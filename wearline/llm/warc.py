@@ -27,6 +27,7 @@ from wearline.functions.sql import ident, named
 from wearline.llm.batches import SLICE_SIZE, slices
 from wearline.llm.bloom import split_by_ids
 from wearline.llm.tables import stored
+from wearline.sources.files import Files
 
 RESPONSE, REVISIT = "response", "revisit"
 PAGE_URN = "urn:page:"
@@ -77,10 +78,11 @@ def write_archives(
     firsts = stored(firsts.where("original.id < last").drop("last"), "originals")
     revisits = stored(digests.join(firsts, ["digest", "size"]).where("id != original.id"), "revisits")
     _, responses = split_by_ids(rows, revisits)
+    uri = Files(pages.sparkSession).arrow_uri(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (_record(**row) for batch in slices(batches, "payload") for row in batch.to_pylist())
-        system, root = FileSystem.from_uri(f"{folder}/archives")
+        system, root = FileSystem.from_uri(f"{uri}/archives")
         for first in records:
             system.create_dir(root)
             name, count = f"{uuid.uuid4().hex}.warc.gz", 0
@@ -97,9 +99,10 @@ def write_archives(
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The path ``archive`` and the number of ``records`` of each complete archive that was written to a folder."""
+    """The URI ``archive`` and the number of ``records`` of each complete archive that was written to a folder."""
     manifest = spark.read.schema("name string, records long").parquet(f"{folder}/manifest")
-    return manifest.select(F.concat(F.lit(f"{folder}/archives/"), "name").alias("archive"), "records")
+    uri = F.concat(F.lit(f"{Files(spark).arrow_uri(folder)}/archives/"), "name")
+    return manifest.select(uri.alias("archive"), "records")
 
 
 def _base32(digest: bytes) -> str:
