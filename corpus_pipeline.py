@@ -7,6 +7,8 @@ other, and turns an empty table into an empty one.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +18,13 @@ from wearline.llm.chunks import vocabulary_file
 from wearline.llm.queries import BYTE_PAIR_FILE, END_OF_DOCUMENT
 from wearline.llm.tables import read_corpus_table, stored
 
+log = logging.getLogger(__name__)
+
 
 def keep_clean_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Removes the lines that break a quality rule, and the documents that the rules reject.
 
-    Null and empty texts are rejected. Repeated rows are each judged.
+    Null and empty texts are rejected. Each row, a repeated one too, is judged by its own text, so there are no ties.
     """
     kept = quality.clean_lines(docs.select(F.struct("*").alias("document"), "text")).where("kept")
     cleaned = {"text": "clean_text AS text", "n_chars": "BIGINT(length(clean_text)) AS n_chars"}
@@ -30,10 +34,13 @@ def keep_clean_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Removes the documents whose language is undetermined or ambiguous, and gives one to those that had none.
 
-    The languages are learned from the documents that name theirs. Null and empty texts are undetermined, as are all
-    texts if none names a language, and a tie is ambiguous. Repeated rows are each judged.
+    The languages are learned from the documents that name theirs. Null and empty texts are undetermined, and a tie is
+    ambiguous. Repeated rows are each judged. If no document names a language, all that have a letter stay as they are.
     """
     model = language.fit_language_codes(docs)
+    if not model.languages:
+        log.warning("No document names its language, so none can be identified.")
+        return docs.where(F.col("text").rlike(language.LETTER))
     judged = language.identify_languages(docs.select(F.struct("*").alias("document"), "text"), model, keep=["document"])
     filled = {"lang": "coalesce(document.lang, lang_pred) AS lang"}
     columns = (filled.get(name, f"document.{ident(name)}") for name in docs.columns)
@@ -51,7 +58,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document: its token ids, its place in a sequence, and that sequence's step and device.
 
-    A null or empty text is the end-of-document id alone. A repeated row is packed again.
+    A null or empty text is the end-of-document id alone. A repeated row is packed again, and pieces of
+    equal length are all placed.
     """
     packed = packing.pack_documents(docs, vocabulary_file(BYTE_PAIR_FILE), END_OF_DOCUMENT)
     placed = packed.pieces.join(packed.steps.select("sequence_id", "step", "device"), "sequence_id")
