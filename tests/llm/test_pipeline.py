@@ -48,12 +48,20 @@ def test_a_stage_takes_odd_rows_and_extra_columns(spark, name, stage):
     result = stage(spark, docs, "unused")
     rows, longest = by_key(result), odd[-1][0]
     assert {1, None, longest} <= rows.keys()
+    beginnings = result.where("start = 0") if name == "packing" else result
+    assert beginnings.where("doc_id = 1").count() == (1 if name == "jaccard_join" else 2)
     assert (10 in rows) == (name in ("jaccard_join", "packing"))
     if name != "packing":
         assert result.dtypes == docs.dtypes and rows[1] == docs.first()
         assert rows[longest].lang == ("ka" if name == "language_id" else None)
 
 
+def test_a_corpus_without_any_language_label_is_not_emptied(spark, caplog):
+    docs = documents(spark, [(1, Writer(2).text(), None), (2, "12 34", None), (3, None, None)])
+    assert corpus_pipeline.keep_clear_languages(spark, docs, "unused").collect() == docs.take(1)
+    assert "No document names its language" in caplog.text
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_a_stage_takes_an_empty_table(spark, stage):
     assert stage(spark, documents(spark, []), "unused").collect() == []
