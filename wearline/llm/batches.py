@@ -48,6 +48,7 @@ def annotate(
     compute: Callable[..., Sequence],
     keep: Sequence[str] | None = None,
     using: Sequence[Column] = (),
+    slice_size: int = SLICE_SIZE,
 ) -> DataFrame:
     """Adds the columns declared in ``added``, which ``compute`` derives from slices of ``column``. No shuffle.
 
@@ -64,7 +65,7 @@ def annotate(
     schema = StructType([*source.schema.fields[: len(kept)], *fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, place):
+        for batch in slices(batches, place, slice_size):
             results = zip(compute(batch.column(place), *batch.columns[len(sent) :]), types, strict=True)
             arrays = [new.cast(kind) if isinstance(new, pa.Array) else pa.array(new, kind) for new, kind in results]
             yield pa.record_batch([*batch.columns[: len(kept)], *arrays], names=schema.names)

@@ -37,7 +37,9 @@ RARE, EDGE = 0, -1
 BYTE_PAIRS = 1 << 16
 BRANCHES = 8
 # So many words are sorted by their place in the tree of choices, and then computed a cache-sized run at a time.
-SORTED_AT_ONCE, COMPUTED_AT_ONCE = 1 << 19, 2048
+SORTED_AT_ONCE, COMPUTED_AT_ONCE = 1 << 21, 8192
+# Much of the work is per distinct word or per node of the tree, and so is shared better in a large slice of text.
+TEXT_AT_ONCE = 4 * SLICE_SIZE
 # A block holds the tokens of one slice of text that fall to one step. A file of this many is worth a task.
 BLOCKS_PER_FILE = 80
 # A mean gradient below this is taken for noise.
@@ -61,6 +63,14 @@ def _groups(words: pa.Array) -> np.ndarray:
     return (np.fromiter(map(xxhash.xxh3_64_intdigest, python_bytes(words)), np.uint64) % WORD_GROUPS).astype(np.int64)
 
 
+def _add_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """Adds rows to those of a table, at places that repeat. Two columns go at once if taken as one complex number."""
+    if table.shape[1] % 2 == 0:
+        table, rows = (side.view(np.result_type(side, np.complex64)) for side in (table, rows))
+    for column, values in zip(table.T, rows.T):
+        np.add.at(column, places, values)
+
+
 @dataclass(frozen=True)
 class ChoiceTree:
     """A Huffman tree over the tokens, for a hierarchical softmax (Morin and Bengio, 2005).
@@ -169,9 +179,10 @@ class WindowNetwork:
         to_table, to_mixer, to_mixer_bias, to_output = [None] * 4 if gradient is None else self.layers(gradient)
         softmax, leaves = _TreeSoftmax(self.tree, output, to_output), self.tree.leaves.take(targets)
         order, chances = np.argsort(leaves, kind="stable"), np.empty(len(leaves))
+        windows = windows.take(order, axis=0)
         for start in range(0, len(order), COMPUTED_AT_ONCE):
             some = order[start : start + COMPUTED_AT_ONCE]
-            around = windows.take(some, axis=0).astype(np.intp).ravel()
+            around = windows[start : start + COMPUTED_AT_ONCE].astype(np.intp).ravel()
             inputs = table.take(around, axis=0).reshape(len(some), -1)
             state = np.ones((self.hidden + 1, len(some)), mixer.dtype)
             np.tanh(mixer.T @ inputs.T + mixer_bias, out=state[:-1])
@@ -180,8 +191,7 @@ class WindowNetwork:
                 error = error[:-1] * (1 - state[:-1] ** 2)
                 to_mixer += (error @ inputs).T
                 to_mixer_bias += error.sum(axis=1, keepdims=True)
-                for column, slopes in zip(to_table.T, (error.T @ mixer.T).reshape(len(around), -1).T):
-                    np.add.at(column, around, slopes)
+                _add_rows(to_table, around, (error.T @ mixer.T).reshape(len(around), -1))
         return np.log(chances)
 
 
@@ -208,7 +218,7 @@ class _TreeSoftmax:
             if not self._is_safe:
                 odds -= odds.max(axis=1, keepdims=True)
             np.exp(flat, out=flat)
-            odds /= odds.sum(axis=1, keepdims=True)
+            odds *= 1 / odds.sum(axis=1, keepdims=True)
             last = picks[start:stop], np.arange(stop - start)
             found[start:stop] = flat[rows].prod(axis=0, dtype=np.float64) * odds[-1][last]
             if self._gradient is not None:
@@ -276,7 +286,7 @@ def fit_masked_model(
     model = MaskedModel(WindowNetwork.initial(counts, reach, embedding, hidden, seed), *lexicon)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", TEXT_AT_ONCE):
             words, spaced, _ = model.tokenize(batch["text"])
             sizes = np.bincount(words.owners, minlength=len(batch))
             blocks = defaultdict(bytearray)
@@ -303,7 +313,7 @@ def _add_gradient(network: WindowNetwork, blocks: pa.RecordBatch, sums: np.ndarr
 def _corpus_statistics(source: DataFrame, vocabulary_size: int) -> tuple:
     """The count of each token, then the fields of a ``MaskedModel`` after its network, from one scan."""
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 4 * SLICE_SIZE):
+        for batch in slices(batches, "text", TEXT_AT_ONCE):
             words = Words.of(pc.utf8_lower(batch["text"]))
             counts = np.bincount(words.codes, minlength=len(words.distinct))
             pairs, spelled = _byte_pairs(words.distinct)
@@ -363,4 +373,5 @@ def score_pseudo_likelihood(
         counts, sums = model.score(texts)
         return counts, sums.astype(np.float64), pa.array(sums / np.maximum(counts, 1), mask=counts == 0)
 
-    return annotate(docs, text, "n_tokens long, pseudo_log_likelihood double, mean_log_probability double", score, keep)
+    added = "n_tokens long, pseudo_log_likelihood double, mean_log_probability double"
+    return annotate(docs, text, added, score, keep, slice_size=TEXT_AT_ONCE)
