@@ -41,7 +41,7 @@ def test_a_tree_that_is_too_large_for_one_task_is_listed_by_many(spark, tmp_path
 
 
 def test_only_new_and_changed_files_are_copied(spark, tmp_path):
-    write(tmp_path / "root", {"1/_STARTED": b"", "1/log/a": b"one", "1/model/deep/b.gz": b"\x00\xff", "2/log/a": b"old"})
+    write(tmp_path / "root", {"1/_STARTED": b"", "1/log/a": b"one", "1/model/in/b.gz": b"\x00\xff", "2/log/a": b"old"})
     assert mirrored(spark, tmp_path) == dict.fromkeys([(1, "log"), (1, "model"), (2, "log")], ("added", 1))
     write(tmp_path / "root", {"1/log/b": b"two", "2/log/a": b"new", "3/log/a": b""})
     assert mirrored(spark, tmp_path) == {

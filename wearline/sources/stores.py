@@ -182,6 +182,7 @@ class PartitionedTable:
         """
         state = self._state()
         placed, folders = in_parts(rows, state["rule"]), list(state["folders"])
+        # The note is written when the block ends, by when ``folders`` has been brought up to date.
         with self._versions.publish(rule=state["rule"], schema=rows.schema.jsonValue(), folders=folders) as version:
             added = f"written_in={version.rpartition('/')[2]}"
             writer = (placed.observe(*observe) if observe else placed).write.partitionBy(PART)
