@@ -14,6 +14,7 @@ from wearline.jobs.exports import write_in_series_order
 from wearline.jobs.validation import write_drift_report
 from wearline.layout import ENGINES, UNINFORMATIVE_MEASURES
 from wearline.operators import drift, ordering, profiling, quantiles
+from wearline.operators.columns import stack
 from wearline.plans.staging import small_table
 from wearline.queries import drift as drift_queries
 from wearline.queries import exploration, inputs
@@ -98,6 +99,20 @@ def test_sketched_quantiles_keep_their_rank_error(many_values):
             assert_within_rank_error(values[row.name], share, estimate)
 
 
+def test_sketched_quantiles_repeat_and_weigh_tasks_by_their_size(spark):
+    sizes, shares = [1, 30, 90_000, 7, 4000], [0.001, 0.1, 0.5, 0.96, 0.999]
+    bounds = np.cumsum([0, *sizes]).tolist()
+    parts = [spark.range(start, stop, 1, 1) for start, stop in zip(bounds, bounds[1:])]
+    table = stack(parts).selectExpr("id", "IF(id % 2 = 0, NULL, DOUBLE('nan')) AS absent")
+    first, second = (
+        sorted(quantiles.sketched_quantiles(table, [], ["absent", "id"], "name", shares, 0.001).collect())
+        for _ in range(2)
+    )
+    assert first == second and (first[0].n_values, first[0].estimates, first[1].n_values) == (0, None, sum(sizes))
+    for share, estimate in zip(shares, first[1].estimates, strict=True):
+        assert_within_rank_error(np.arange(sum(sizes)), share, estimate)
+
+
 def test_approximate_quantiles_of_the_rough_fleet(spark, rough_data):
     _, groups = run_sql(
         f"""WITH {TELEMETRY} SELECT split, subset, measure, list(value) FROM {long('both_splits', MEASURES)}

@@ -18,9 +18,7 @@ from wearline.operators.columns import long_form, with_column_names
 from wearline.plans.segments import Aggregates, with_running
 from wearline.plans.staging import materialize
 
-# With 99% confidence, a KLL sketch of size k errs in rank by less than KLL_ERROR_SCALE / k ** KLL_ERROR_POWER.
-KLL_ERROR_SCALE = 2.296
-KLL_ERROR_POWER = 0.9723
+# The sketches of all tasks are first merged in this many lanes, which keeps them from meeting in one task.
 MERGE_LANES = 512
 
 
@@ -110,19 +108,23 @@ def sketched_quantiles(
 ) -> DataFrame:
     """One row per group and column: the exact ``n_values`` and an array of ``estimates``, null without values.
 
-    The estimates come from KLL sketches (Karnin, Lang and Liberty, 2016), whose size does not grow with the data. They
-    are randomized, and sized so that the error is below half of ``rank_error`` 99 times in 100; as its tail is
-    Gaussian, reaching all of it is a matter of less than one in ten million.
+    No estimate is off by more than ``rank_error``, whatever the values and their order. Each lane merges deterministic
+    sketches (Greenwald and Khanna, 2001), which spend a quarter of that. It is then replaced by its quantiles at the
+    middles of equal steps, which spends half. Those points, each weighted by the size of its lane, are ranked exactly;
+    their number does not grow with the data.
     """
-    size, wanted = math.ceil((2 * KLL_ERROR_SCALE / rank_error) ** (1 / KLL_ERROR_POWER)), literal(list(shares))
-    sketches = array(f"kll_sketch_agg_double({ident(column)}, {size})" for column in columns)
-    # Merging in two steps keeps the sketches of all tasks from meeting in one.
+    steps = math.ceil(1 / rank_error)
+    # One text is parsed much faster than so many literals for every column.
+    middles = f"CAST(split('{','.join(str((step + 0.5) / steps) for step in range(steps))}', ',') AS ARRAY<DOUBLE>)"
+    sketches = array(
+        f"struct(count({value}) AS n, percentile_approx({value}, {middles}, {4 * steps}) AS points)"
+        for value in (f"nanvl(DOUBLE({ident(column)}), NULL)" for column in columns)
+    )
     lanes = rows.groupBy(*by, *named(lane=f"spark_partition_id() % {MERGE_LANES}")).agg(*named(sketches=sketches))
     merged = (
         lanes.selectExpr(*map(ident, by), f"posexplode(sketches) AS ({ident(name)}, sketch)")
+        .selectExpr(*map(ident, [*by, name]), "sketch.n", "explode_outer(sketch.points) AS point")
         .groupBy(*by, name)
-        .agg(*named(sketch=f"kll_merge_agg_double(sketch, {size})"))
-        .withColumns(assigned(n_values="kll_sketch_get_n_double(sketch)"))
-        .withColumns(assigned(estimates=f"IF(n_values > 0, kll_sketch_get_quantile_double(sketch, {wanted}), NULL)"))
+        .agg(*named(n_values=f"sum(n) DIV {steps}", estimates=f"percentile(point, {literal(list(shares))}, n)"))
     )
-    return with_column_names(merged.drop("sketch"), columns, name)
+    return with_column_names(merged, columns, name)
