@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
 import struct
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -15,7 +17,7 @@ from tests.llm.corpora import SYLLABLES, Writer, by_key, numbered, odd_texts, ta
 from wearline.llm.chunks import vocabulary_file
 from wearline.llm.pieces import decode_pieces, encode_pieces
 from wearline.llm.queries import PIECE_MODEL_FILE
-from wearline.llm.transducers import BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, PieceTransducer
+from wearline.llm.transducers import BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, WORD_END, Lexicon, PieceTransducer
 
 TEXTS = st.lists(st.text("  \n\tabcnthe▁é点ﬁ①\u0301\u00a0") | st.text(), min_size=1, max_size=4)
 # A unigram vocabulary written by hand, in which the longest piece is often not the best.
@@ -67,6 +69,24 @@ def test_the_shortest_path_is_the_librarys_encoding(twins, texts):
     assert transducer.decode(ids).to_pylist() == [library.decode(library.encode(text)) for text in texts]
 
 
+@pytest.mark.parametrize("letters", ["的一是不了人我在有他这为之大来以个中上们鱻", "abcthe点é"])
+def test_long_text_without_spaces_encodes_like_the_library(twins, letters):
+    transducer, library = twins
+    text = "".join(random.Random(0).choices(letters, k=20_000))
+    assert transducer.encode(pa.array([text])).to_pylist() == [library.encode(text)]
+
+
+def test_the_steps_of_a_search_follow_the_longest_stretch_and_not_the_longest_word():
+    def weigh(previous, pieces):
+        steps.append(len(pieces))
+        return np.array([1.0, 1.0, 1.0, 1.5, 1.2])[pieces]
+
+    lexicon, steps = Lexicon({"a": 0, "b": 1, "c": 2, "ab": 3, "bc": 4}), []
+    lattice = lexicon.compose(np.array([*map(ord, "abc" * 1000), WORD_END]))
+    assert lattice.pieces[lattice.shortest_paths(weigh)].tolist() == [0, 4] * 1000
+    assert len(steps) == 3
+
+
 def test_a_table_encodes_like_the_library_and_decodes_to_its_texts(strained):
     model_file = vocabulary_file(PIECE_MODEL_FILE)
     texts = [*odd_texts(), *(Writer(seed, language).text() for language in SYLLABLES for seed in [0, 0, *range(20)])]

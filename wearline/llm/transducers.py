@@ -116,8 +116,11 @@ class Normaliser:
 class Lattice:
     """Acyclic automata, one per word, that lie end to end. A node is the position before a symbol.
 
+    Every path passes a node that no arc spans, and no merge crosses it. Such nodes cut a word into stretches that are
+    searched side by side, which matters for scripts that are written without spaces.
+
     Attributes:
-        depths: per node, how many symbols of its word precede it.
+        depths: per node, how many symbols of its stretch precede it; 0 where one stretch ends and the next begins.
         sources, targets, pieces: per arc, the nodes that it joins and its output.
     """
 
@@ -129,20 +132,22 @@ class Lattice:
     def shortest_paths(self, weigh: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
         """The arcs on the lightest path through each word, in order. ``weigh`` prices pieces after other pieces.
 
-        Arcs only lead forward, so relaxing them depth by depth, for all words at once, settles every distance.
+        Arcs only lead forward, so relaxing them depth by depth, for all stretches at once, settles every distance.
         """
-        distances, arrivals = np.where(self.depths == 0, 0.0, np.inf), np.full(len(self.depths), -1)
+        distances, arrivals = np.full(len(self.depths), np.inf), np.full(len(self.depths), -1)
         last_pieces, order = np.full(len(self.depths), FALLBACK), np.argsort(self.depths[self.sources], kind="stable")
         for start, stop in pairwise([*run_starts(self.depths[self.sources[order]]), len(order)]):
             arcs = order[start:stop]
             sources = self.sources[arcs]
-            through = distances[sources] + weigh(last_pieces[sources], self.pieces[arcs])
+            behind = distances[sources] if self.depths[sources[0]] else 0.0
+            through = behind + weigh(last_pieces[sources], self.pieces[arcs])
             is_lighter = through < distances[self.targets[arcs]]
             arcs, targets = arcs[is_lighter], self.targets[arcs[is_lighter]]
             distances[targets], arrivals[targets], last_pieces[targets] = through[is_lighter], arcs, self.pieces[arcs]
-        on_path, nodes = np.zeros(len(self.depths), bool), np.flatnonzero(np.roll(self.depths, -1) == 0)
-        while len(nodes := nodes[arrivals[nodes] >= 0]):
+        on_path, nodes = np.zeros(len(self.depths), bool), np.flatnonzero((self.depths == 0) & (arrivals >= 0))
+        while len(nodes):
             on_path[nodes], nodes = True, self.sources[arrivals[nodes]]
+            nodes = nodes[self.depths[nodes] > 0]
         return arrivals[on_path]
 
 
@@ -159,7 +164,6 @@ class Lexicon:
     def compose(self, symbols: np.ndarray) -> Lattice:
         """All readings of words that each end in ``WORD_END``. A character that is no piece gets a fallback arc."""
         nodes, ends = np.arange(len(symbols)), np.flatnonzero(symbols == WORD_END)
-        depths = nodes - np.repeat(np.append(0, ends[:-1] + 1), np.diff(ends, prepend=-1))
         sources, states, arcs = nodes, np.zeros_like(nodes), []
         while len(sources):
             states = pc.index_in(states << 32 | symbols[sources + len(arcs)], self._arcs).fill_null(0).to_numpy()
@@ -168,7 +172,10 @@ class Lexicon:
             arcs.append((sources[emits], sources[emits] + len(arcs) + 1, self._emitted[states[emits]]))
         unread = np.delete(nodes, np.append(arcs[0][0], ends))
         arcs.append((unread, unread + 1, np.full(len(unread), FALLBACK)))
-        return Lattice(depths.astype(np.min_scalar_type(depths.max())), *map(np.concatenate, zip(*arcs)))
+        sources, targets, pieces = map(np.concatenate, zip(*arcs))
+        opened, closed = (np.bincount(side, minlength=len(nodes)) for side in (sources + 1, targets))
+        depths = nodes - np.maximum.accumulate(np.where(np.cumsum(opened - closed) == 0, nodes, 0))
+        return Lattice(depths.astype(np.min_scalar_type(depths.max())), sources, targets, pieces)
 
 
 class PieceTransducer:
