@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
+
 from tests.compare import plan_of, rows_of
 from tests.llm.corpora import Writer, by_key, numbered, odd_texts, table, with_clashing_columns, words_of
 from wearline.llm.quality import LineRules, clean_lines
@@ -59,6 +61,19 @@ def test_each_line_is_judged_by_its_own_rule(spark):
         assert rows[line].kept and rows[line].clean_text == (body if rule else f"{line}\n{body}")
 
 
+@pytest.mark.parametrize(("rules", "navigation", "boilerplate"), [
+    (LineRules(), [0], [4]),
+    (LineRules(link_labels=["über uns", "Назад"], notices=["Alle Rechte (c)"]), [1, 2], [5]),
+    (LineRules(link_labels=[], notices=[""]), [], []),
+])
+def test_the_word_lists_are_settings_in_any_script(spark, rules, navigation, boilerplate):
+    links = ["Home.", "« ÜBER UNS!", "назад", "Он шагнул назад."]
+    notices = ["All rights reserved.", "ALLE RECHTE (C) 2031.", "Alle Rechte c 2031."]
+    judged = clean_lines(numbered(spark, links + notices), rules)
+    for rule, expected in (("navigation", navigation), ("boilerplate", boilerplate)):
+        assert rows_of(judged.where(f"n_{rule}_lines > 0"), "doc_id") == [(number,) for number in expected]
+
+
 def test_a_document_goes_once_it_loses_more_than_half(spark):
     prose = " ".join(f"w{number}" for number in range(60)) + "."
     texts = [f"{prose}\n{'x' * (len(prose) + more)}" for more in (0, 1)]

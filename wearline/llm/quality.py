@@ -7,7 +7,8 @@ merges projections.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -33,7 +34,7 @@ WINDOW_WORDS = 3
 
 @dataclass(frozen=True)
 class LineRules:
-    """The limits of the rules.
+    """The limits and word lists of the rules.
 
     Attributes:
         max_symbol_share: a line fails on punctuation if more of its characters than this are symbols or doubled
@@ -43,6 +44,9 @@ class LineRules:
         max_lost_share: a document is rejected if it loses more than this share of the characters of its lines.
         min_words: a document with fewer words fails before any line is looked at.
         max_repeated_percent: so does one with a larger part of its words in three-word windows that occur twice.
+        link_labels: a line that is one of these, apart from case and surrounding marks, is navigation.
+        notices: a short line that contains one of these, in any case, is boilerplate. Both lists are plain text in
+            any script, by default English, and an empty list switches its rule off.
     """
 
     max_symbol_share: float = 0.1
@@ -51,13 +55,18 @@ class LineRules:
     max_lost_share: float = 0.5
     min_words: int = 50
     max_repeated_percent: int = 50
+    link_labels: Sequence[str] = LINK_LABELS
+    notices: Sequence[str] = NOTICES
 
     def broken_by(self, line: str) -> str:
         """SQL for the name of the first rule that a line breaks, or null."""
         separators = f"regexp_count({line}, {literal(MENU_SEPARATOR)})"
         is_menu = f"{separators} >= greatest(2, length({line}) / {self.menu_item_chars} - 1)"
-        is_link = f"{line} RLIKE " + literal(rf"(?i)\A\W*+(?:{'|'.join(LINK_LABELS)})\W*+\z")
-        is_notice = f"length({line}) <= {self.notice_chars} AND lower({line}) RLIKE {literal('|'.join(NOTICES))}"
+        # Unicode's classes of characters are slower, so they serve only labels that need them.
+        flags = "i" if all(map(str.isascii, self.link_labels)) else "iU"
+        is_link = f"{line} RLIKE " + literal(rf"(?{flags})\A\W*+(?:{_any_of(self.link_labels)})\W*+\z")
+        notice = literal(_any_of(self.notices).lower())
+        is_notice = f"length({line}) <= {self.notice_chars} AND lower({line}) RLIKE {notice}"
         noise = f"length({line}) - length(regexp_replace({line}, {literal(SYMBOL + '|[!?]{2,}+')}, ''))"
         is_prose = f"{line} RLIKE {literal(SENTENCE_END)} AND {noise} <= {self.max_symbol_share}D * length({line})"
         return (
@@ -113,6 +122,11 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules(), text: str = "te
     return rows.selectExpr(*carried, *(f"{value} AS {name}" for name, value in results.items()))
 
 
+def _any_of(phrases: Sequence[str]) -> str:
+    """A regular expression for any of some phrases as they are written. Without phrases it matches nothing."""
+    return "|".join(re.sub(r"[\\^$.|?*+()\[\]{}]", r"\\\g<0>", phrase) for phrase in phrases if phrase) or "(?!)"
+
+
 def _evaluate_once(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
     """Adds columns through a one-row generator, below which Spark pushes no filter that would compute them again."""
     fields = ", ".join(f"{value} AS {name}" for name, value in values.items())
