@@ -9,9 +9,10 @@ import os
 import random
 from collections import Counter
 from datetime import datetime, timedelta, timezone
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -19,7 +20,7 @@ from pyarrow.fs import FileSystem
 
 from tests.compare import rows_of
 from tests.llm.corpora import by_key, odd_texts, table, with_clashing_columns
-from wearline.llm.captures import capture_runs, loser_tree_merge, merge_runs, url_key
+from wearline.llm.captures import capture_runs, loser_tree_merge, merge_blocks, merge_runs, url_key
 from wearline.llm.warc import archive_records, list_archives, read_archives, write_archives
 
 SCHEMA = "page_id long, url string, html string"
@@ -71,15 +72,15 @@ def test_a_record_can_be_fetched_by_its_offset(spark, crawl):
         assert record.endswith(b"\r\n\r\n" + (row.payload or b"") + b"\r\n\r\n")
 
 
-@pytest.mark.parametrize("range_rows", [15, 10_000])
-def test_the_merged_index_is_a_plain_sort_with_histories(strained, pages, crawl, range_rows):
+@pytest.mark.parametrize(("range_rows", "held_rows"), [(15, 50_000), (10_000, 50_000), (10_000, 40), (150, 1)])
+def test_the_merged_index_is_a_plain_sort_with_histories(strained, pages, crawl, range_rows, held_rows):
     ordered = sorted((url_key(url), fetched, f"urn:page:{key}", digest_of(html)) for key, url, html, fetched in pages)
     numbers, last_digests, expected = Counter(), {}, []
     for position, (key, _, record_id, digest) in enumerate(ordered, 1):
         numbers[key] += 1
         expected.append((position, key, record_id, numbers[key], last_digests.get(key) != digest))
         last_digests[key] = digest
-    index = merge_runs(capture_runs(list_archives(strained, crawl), run_rows=25), range_rows)
+    index = merge_runs(capture_runs(list_archives(strained, crawl), run_rows=25), range_rows, held_rows)
     assert rows_of(index, "position", "url_key", "record_id", "capture_number", "changed") == expected
 
 
@@ -118,6 +119,21 @@ def test_the_loser_tree_merges_any_number_of_runs(runs):
     assert list(loser_tree_merge(runs)) == sorted(chain.from_iterable(runs))
 
 
+def test_a_merge_holds_few_captures_however_long_its_runs_are():
+    chance = random.Random(2)
+    runs = [sorted(f"{chance.randrange(3000):04d}" for _ in range(1000)) for _ in range(8)]
+    blocks, merged, held = sorted(chain.from_iterable(batched(run, 10) for run in runs)), [], []
+
+    def arriving():
+        for number, block in enumerate(blocks, 1):
+            held.append(10 * number - len(merged))
+            yield pa.array([[{"sort_key": key} for key in block]])
+
+    for captures in merge_blocks(arriving(), held_rows=80):
+        merged += captures.field("sort_key").to_pylist()
+    assert merged == sorted(chain.from_iterable(runs)) and max(held) <= 2 * 80 + 10
+
+
 def test_equal_items_come_in_the_order_of_their_runs():
     assert list(map(type, loser_tree_merge([[1.0], [0, True], [1]]))) == [int, float, bool, int]
 

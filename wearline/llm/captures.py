@@ -2,7 +2,8 @@
 
 It is an external merge sort. The tasks that read the archives write sorted runs. Sampled keys cut all runs into ranges,
 and each range's stretches are merged by a tree of losers (Knuth, "The Art of Computer Programming", 5.4.1). Ranges are
-cut on the whole key, so a URL with a third of all captures spreads over a third of the tasks.
+cut on the whole key, so a URL with a third of all captures spreads over a third of the tasks. A task reads its
+stretches in blocks, in the order in which the merge needs them, so its memory does not grow with its range.
 """
 
 from __future__ import annotations
@@ -11,18 +12,19 @@ import math
 import re
 import string
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, chain, repeat
+from itertools import batched, chain, groupby, pairwise, repeat
 from operator import itemgetter
 from typing import TypeVar
 from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wearline.functions.sql import named
-from wearline.llm.batches import list_column, whole
+from wearline.llm.batches import in_small_batches, list_column, run_starts
 from wearline.llm.tables import bounded_sample, stored
 from wearline.llm.warc import RECORD_SCHEMA, archive_paths, archive_records, one_task_per_share
 from wearline.plans.sizing import MAX_SHARES
@@ -71,6 +73,31 @@ def loser_tree_merge(runs: Sequence[Iterable[T]]) -> Iterator[T]:
                 losers[node], winner = winner, losers[node]
 
 
+def merge_blocks(batches: Iterable[pa.ListArray], held_rows: int) -> Iterator[pa.StructArray]:
+    """Merges sorted blocks of captures that arrive by their first ``sort_key``, about ``held_rows`` at a time.
+
+    What lies up to the first key of the next block is final. The rest takes part in the next merge, as one run.
+    """
+    def merged(held: Sequence[pa.ListArray]) -> pa.StructArray:
+        captures = pa.concat_arrays([blocks.flatten() for blocks in held])
+        bounds = np.cumsum(np.concatenate([[0], *(blocks.value_lengths() for blocks in held)])).tolist()
+        entries = list(zip(captures.field("sort_key").to_numpy(zero_copy_only=False), range(len(captures))))
+        runs = [entries[start:stop] for start, stop in pairwise(bounds)]
+        return captures.take([row for _, row in loser_tree_merge(runs)])
+
+    held, arrived = [], 0
+    for blocks in batches:
+        if arrived >= held_rows:
+            captures = merged(held)
+            final = pc.less_equal(captures.field("sort_key"), blocks[0][0]["sort_key"]).true_count
+            yield captures[:final]
+            held, arrived = [list_column(captures[final:], [0])], 0
+        held.append(blocks)
+        arrived += len(blocks.flatten())
+    if held:
+        yield merged(held)
+
+
 def capture_runs(archives: DataFrame, run_rows: int = 50_000) -> DataFrame:
     """Reads the archives and stores their captures (``RUN_SCHEMA``) in sorted runs of at most ``run_rows``."""
     def capture(record: dict) -> dict:
@@ -86,12 +113,15 @@ def capture_runs(archives: DataFrame, run_rows: int = 50_000) -> DataFrame:
     return stored(one_task_per_share(archives).mapInArrow(sort_runs, from_arrow_schema(RUN_SCHEMA)), "runs")
 
 
-def merge_runs(runs: DataFrame, range_rows: int = 20_000) -> DataFrame:
+def merge_runs(runs: DataFrame, range_rows: int = 20_000, held_rows: int = 50_000) -> DataFrame:
     """Merges capture runs, of one crawl or of several, in ranges of about ``range_rows``.
 
     Adds each capture's ``position`` in the whole order and its ``capture_number`` for its URL key, both from 1, and
     whether its payload ``changed`` since the capture before; a first capture counts as changed. Captures at the same
     time are ordered by record id, and repeated records are all listed. No runs give no rows.
+
+    There are at most ``MAX_SHARES`` ranges, so those of a huge index are larger. A task still holds no more than about
+    twice ``held_rows`` captures and one batch of its input.
     """
     total = runs.count()
     samples = SAMPLES_PER_RANGE * min(math.ceil(total / range_rows), MAX_SHARES)
@@ -111,34 +141,54 @@ def merge_runs(runs: DataFrame, range_rows: int = 20_000) -> DataFrame:
 
     runs = runs.select(*RUN_SCHEMA.names)
     stretches = runs.mapInArrow(cut_runs, f"part long, still_open long, captures array<{runs.schema.simpleString()}>")
-    lead_ins = _lead_ins(stretches, open_keys)
-
-    def merge(group: pa.Table) -> pa.Table:
-        lists = whole(group["captures"])
-        captures, bounds = pa.Table.from_struct_array(lists.values), lists.offsets.to_pylist()
-        entries = list(zip(captures["sort_key"].to_numpy(), range(len(captures))))
-        merged = loser_tree_merge([entries[start:stop] for start, stop in zip(bounds, bounds[1:])])
-        captures = captures.take([row for _, row in merged]).drop_columns("sort_key")
-        (position, last_key, number, last_digest), history = lead_ins[group["part"][0].as_py()], []
-        for key, digest in zip(captures["url_key"].to_numpy(), captures["payload_digest"].to_numpy()):
-            position, number = position + 1, number + 1 if key == last_key else 1
-            history.append((position, number, number == 1 or digest != last_digest))
-            last_key, last_digest = key, digest
-        for field, values in zip(HISTORY_FIELDS, zip(*history)):
-            captures = captures.append_column(field, pa.array(values, field.type))
-        return captures
+    lead_ins, most_stretches = _survey_ranges(stretches, open_keys)
+    # Between two merges, all but the first capture of one block per stretch can be left waiting.
+    block_rows = 1 + held_rows // most_stretches
+    starts = stretches.selectExpr("*", f"explode(sequence(1, size(captures), {block_rows})) AS start")
+    blocks = starts.selectExpr("part", f"slice(captures, start, {block_rows}) AS captures").repartition("part")
+    blocks = blocks.sortWithinPartitions("part", blocks.captures[0].sort_key)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (
+            (batch["part"][start].as_py(), batch["captures"][start:stop])
+            for batch in batches
+            for start, stop in pairwise([*run_starts(batch["part"].to_numpy()).tolist(), len(batch)])
+        )
+        for part, own in groupby(pieces, itemgetter(0)):
+            before = lead_ins[part]
+            for captures in merge_blocks(map(itemgetter(1), own), held_rows):
+                numbered, before = _with_history(captures, before)
+                yield numbered
 
     schema = from_arrow_schema(pa.schema([*list(RUN_SCHEMA)[1:], *HISTORY_FIELDS]))
-    return stretches.groupBy("part").applyInArrow(merge, schema)
+    return in_small_batches(blocks).mapInArrow(merge, schema)
 
 
-def _lead_ins(stretches: DataFrame, open_keys: np.ndarray) -> dict[int, tuple]:
-    """For each of the at most ``MAX_SHARES`` ranges: position, URL key, number and digest of the capture before."""
-    totals = named(size="sum(size(captures))", still_open="sum(still_open)", last="max(element_at(captures, -1))")
-    ranges = stretches.groupBy("part").agg(*totals).select("part", "size", "still_open", "last.payload_digest")
+def _with_history(ordered: pa.StructArray, before: tuple) -> tuple[pa.RecordBatch, tuple]:
+    """Adds ``HISTORY_FIELDS`` to the captures that follow a lead-in, and gives the lead-in of those after them."""
+    captures = pa.RecordBatch.from_struct_array(ordered).drop_columns("sort_key")
+    (position, last_key, number, last_digest), history = before, []
+    for key, digest in zip(*(captures[name].to_numpy(zero_copy_only=False) for name in ("url_key", "payload_digest"))):
+        position, number = position + 1, number + 1 if key == last_key else 1
+        history.append((position, number, number == 1 or digest != last_digest))
+        last_key, last_digest = key, digest
+    for field, values in zip(HISTORY_FIELDS, zip(*history)):
+        captures = captures.append_column(field, pa.array(values, field.type))
+    return captures, (position, last_key, number, last_digest)
+
+
+def _survey_ranges(stretches: DataFrame, open_keys: np.ndarray) -> tuple[dict[int, tuple], int]:
+    """The lead-in of each of the at most ``MAX_SHARES`` ranges, and the most stretches that any of them has.
+
+    A lead-in is the position, URL key, number and digest of the capture before.
+    """
+    ranges = stretches.groupBy("part").agg(*named(
+        size="sum(size(captures))", still_open="sum(still_open)", last="max(element_at(captures, -1))", runs="count(*)"
+    ))
+    totals = sorted(ranges.select("part", "size", "still_open", "last.payload_digest", "runs").collect())
     lead_ins, position, key, number, digest = {}, 0, None, 0, None
-    for part, size, still_open, last_digest in sorted(ranges.collect()):
+    for part, size, still_open, last_digest, _ in totals:
         lead_ins[part] = position, key, number, digest
         number = still_open + (number if open_keys[part] == key else 0)
         position, key, digest = position + size, open_keys[part], last_digest
-    return lead_ins
+    return lead_ins, max((one.runs for one in totals), default=1)
