@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests.compare import plan_of, rows_of
 from tests.llm.corpora import table, with_clashing_columns
-from wearline.llm.negatives import Block, SegmentIndex, summarize
+from wearline.llm.negatives import Block, Leaders, SegmentIndex, summarize
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
 LENGTHS = (32, 8, 2)
@@ -67,11 +67,30 @@ def test_each_refinement_rules_out_more_and_never_a_wanted_row():
     lowest, highest = np.quantile(scores, [0.97, 0.99]).astype(int)
     bounds = [block.bounds(places, block, 0, length) for length in LENGTHS]
     left = [((high >= lowest) & (low <= highest)).sum() for low, high in bounds]
-    sifted = block.sift(places, block, 0, lowest, highest)
+    _, sifted = block.sift(places, block, np.array([0]), np.ones((1, 4000), bool), np.array([[lowest, highest]]))
     assert 2000 > left[0] > left[1] > left[2] == len(sifted) < 200
     assert set(sifted) >= set(places[(lowest <= scores) & (scores <= highest)])
 
 
+@given(st.lists(st.lists(st.tuples(st.integers(0, 1), st.integers(-3, 9)), max_size=12), max_size=4))
+def test_the_leaders_are_the_best_of_all_offers_in_each_band(offers):
+    floors, ceilings = np.array([[0, 4], [-2, 7]]), np.array([[5, 8], [3, 6]])
+    leaders, seen = Leaders(floors, ceilings, 2), []
+    for offer in offers:
+        anchors, scores = np.array(offer, np.int64).reshape(-1, 2).T
+        leaders.offer(anchors, len(seen) + np.arange(len(offer)), scores)
+        seen += offer
+    for slot, (floor, ceiling) in enumerate(zip(floors.flat, ceilings.flat)):
+        own = [(-score, place) for place, (anchor, score) in enumerate(seen) if anchor == slot // 2]
+        best = [place for score, place in sorted(own) if floor <= -score <= ceiling][:2]
+        assert leaders.places[leaders.slots == slot].tolist() == best
+
+
+def test_a_task_with_many_anchors_takes_them_in_turns(spark):
+    rows, anchors = scattered(900, 6), range(0, 900, 2)
+    assert rows_of(mined(spark, rows, anchors)) == every_pair(rows, anchors) != []
+
+
 @pytest.mark.parametrize("options", [{}, {"positives": 2, "negatives": 9, "lowest_percent": 50, "highest_percent": 95}])
 def test_many_blocks_and_shards_give_what_scoring_every_pair_gives(strained, options):
     rows, anchors = scattered(600, 21), range(0, 600, 3)

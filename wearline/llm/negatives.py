@@ -20,14 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.sql import ident, named
-from wearline.llm.batches import annotate, list_column, list_rows, whole
+from wearline.llm.batches import annotate, list_column, whole
 from wearline.llm.tables import stored
 from wearline.plans.segments import first_rows
 
 # Squared lengths below this keep every component within 32 bits and every score within 64.
 SCORE_LIMIT = 1 << 62
 # Rows are searched in tiles that grow by this factor, and what one tile yields raises the bar for the next.
-FIRST_TILE, TILE_GROWTH = 256, 4
+FIRST_TILE, TILE_GROWTH, LARGEST_TILE = 64, 2, 1024
+# So many anchors meet a tile together, and so many components are multiplied at a time. Both suit a core's cache.
+ANCHORS_AT_ONCE, SCORED_AT_ONCE = 128, 1 << 16
 FOUND_COLUMNS = ("anchor_id", "band", "id", "score")
 
 
@@ -41,76 +43,105 @@ def summarize(vectors: pa.Array, length: int) -> pa.Array:
     return list_column(np.column_stack([segments.mean(1), segments.std(1)]).astype(np.float32).ravel(), 2 * firsts)
 
 
-def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """The lists as rows of that width. Zeros fill the shorter ones."""
+def _matrix(column: pa.Array | pa.ChunkedArray, width: int, filler: int = 0) -> np.ndarray:
+    """The lists as rows of that width, the shorter ones filled up."""
     lists = whole(column)
     offsets, values = lists.offsets.to_numpy(), lists.values.to_numpy()
     places = offsets[:-1, None] + np.arange(width, dtype=offsets.dtype)
-    present, matrix = places < offsets[1:, None], np.zeros(places.shape, values.dtype)
+    present, matrix = places < offsets[1:, None], np.full(places.shape, filler, values.dtype)
     matrix[present] = values[places[present]]
     return matrix
 
 
 @dataclass(frozen=True)
 class Block:
-    """Rows of the index inside a task. ``summaries`` maps each segment length, longest first, to a matrix."""
+    """Rows of the index inside a task. Both summaries map each segment length, longest first, to a matrix."""
 
     vectors: np.ndarray
-    summaries: dict[int, np.ndarray]
-    norms: np.ndarray
+    means: dict[int, np.ndarray]
+    deviations: dict[int, np.ndarray]
 
     @classmethod
     def of(cls, rows: pa.Table, lengths: Sequence[int], width: int) -> Block:
         """Components beyond ``width`` are left out, for blocks that meet only zeros there."""
-        summaries = {length: _matrix(rows[f"summary_{length}"], 2 * math.ceil(width / length)) for length in lengths}
-        norms = math.sqrt(lengths[0]) * np.linalg.norm(summaries[lengths[0]].astype(np.float64), axis=1)
-        return cls(_matrix(rows["vector"], width), summaries, norms)
-
-    def bounds(self, places: np.ndarray, other: Block, place: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The lowest and highest scores that some rows can have with one of the other block, by one segment length."""
-        summary = other.summaries[length][place]
-        signed = np.stack([summary, summary])
-        signed[0, 1::2] *= -1
-        low, high = length * (signed @ self.summaries[length].take(places, axis=0).T)
-        # More than single precision can lose in the summaries and their sum.
-        rounding = (len(summary) + 8) * np.finfo(np.float32).eps * other.norms[place] * self.norms[places]
-        return low - rounding, high + rounding
-
-    def sift(self, places: np.ndarray, other: Block, place: int, lowest: int, highest: int) -> np.ndarray:
-        """Those of some rows whose score with one of the other block may lie in a range, by every segment length."""
-        for length in self.summaries:
-            low, high = self.bounds(places, other, place, length)
-            places = places[(high >= lowest) & (low <= highest)]
-        return places
-
-    def best_in_bands(
-        self, places: np.ndarray, other: Block, place: int, floors: np.ndarray, ceilings: np.ndarray, count: int
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The band, place and score of the ``count`` best rows in each band of scores. Ties go to the earlier row."""
-        anchor, bars = other.vectors[place].astype(np.int64), floors
-        kept, scores, chosen = places[:0], floors[:0], np.zeros((len(floors), 0), bool)
-        for tile in _tiles(places):
-            if not (is_open := bars <= ceilings).any():
-                break
-            tile = self.sift(tile, other, place, bars[is_open].min(), ceilings[is_open].max())
-            kept, scores = np.append(kept, tile), np.append(scores, self.vectors[tile] @ anchor)
-            order = np.flatnonzero(scores >= floors.min())
-            order = order[np.argsort(-scores[order], kind="stable")]
-            inside = (floors[:, None] <= scores[order]) & (scores[order] <= ceilings[:, None])
-            chosen = inside & (inside.cumsum(axis=1) <= count)
-            useful = chosen.any(axis=0)
-            kept, scores, chosen = kept[order[useful]], scores[order[useful]], chosen[:, useful]
-            weakest = np.where(chosen, scores, SCORE_LIMIT).min(axis=1, initial=SCORE_LIMIT)
-            bars = np.where(chosen.sum(axis=1) == count, weakest + 1, floors)
-        bands, picks = np.nonzero(chosen)
-        return bands, kept[picks], scores[picks]
-
-
-def _tiles(places: np.ndarray) -> Iterator[np.ndarray]:
-    start, stop = 0, FIRST_TILE
-    while start < len(places):
-        yield places[start:stop]
-        start, stop = stop, TILE_GROWTH * stop
+        means, deviations = {}, {}
+        for length in lengths:
+            summary = _matrix(rows[f"summary_{length}"], 2 * math.ceil(width / length))
+            # One more deviation widens the bounds by more than single precision can lose in the summaries and sums.
+            lost = (summary.shape[1] + 8) * np.finfo(np.float32).eps
+            rounding = math.sqrt(lost) * np.linalg.norm(summary, axis=1)
+            means[length], deviations[length] = summary[:, ::2].copy(), np.column_stack([summary[:, 1::2], rounding])
+        return cls(_matrix(rows["vector"], width), means, deviations)
+
+    def bounds(
+        self, places: np.ndarray, other: Block, anchors: np.ndarray, length: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """By anchor of the other block and row of this one: the lowest and highest score that one length allows."""
+        middle = length * other.means[length][anchors] @ self.means[length][places].T
+        reach = length * other.deviations[length][anchors] @ self.deviations[length][places].T
+        return middle - reach, middle + reach
+
+    def sift(
+        self, places: np.ndarray, other: Block, anchors: np.ndarray, alive: np.ndarray, ranges: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``alive`` the pairs are whose score may lie in their anchor's range, by every segment length.
+
+        Shorter segments are compared only for the anchors and rows that still have a pair.
+        """
+        down, across, ranges = np.arange(len(anchors)), np.arange(len(places)), ranges.astype(np.float32)
+        for length in self.means:
+            asking, asked = alive.any(axis=1), alive.any(axis=0)
+            if not (asking.all() and asked.all()):
+                down, across, alive = down[asking], across[asked], alive[asking].compress(asked, axis=1)
+            low, high = self.bounds(places[across], other, anchors[down], length)
+            alive = alive & (high >= ranges[down, :1]) & (low <= ranges[down, 1:])
+        rows, columns = np.unravel_index(np.flatnonzero(alive), alive.shape)
+        return down[rows], across[columns]
+
+    def scores(self, places: np.ndarray, other: Block, anchors: np.ndarray) -> np.ndarray:
+        """The exact score of each row with the anchor that is given for it."""
+        found, step = np.empty(len(places), np.int64), 1 + SCORED_AT_ONCE // (self.vectors.shape[1] + 1)
+        for some in (slice(start, start + step) for start in range(0, len(places), step)):
+            sides = self.vectors.take(places[some], axis=0), other.vectors.take(anchors[some], axis=0)
+            found[some] = np.einsum("ij,ij->i", *sides, dtype=np.int64)
+        return found
+
+
+class Leaders:
+    """The ``count`` best rows so far in each band of scores of some anchors. Ties go to the earlier row.
+
+    A slot is a place in the flattened matrix of anchors and bands. Its bar is the least score that a later row needs.
+    """
+
+    def __init__(self, floors: np.ndarray, ceilings: np.ndarray, count: int) -> None:
+        self._bars, self._ceilings, self._count = floors.copy(), ceilings, count
+        self.slots = self.places = self.scores = np.empty(0, np.int64)
+
+    def wanted(self) -> np.ndarray:
+        """For each anchor, the lowest and the highest score that a later row can enter with."""
+        is_open = self._bars <= self._ceilings
+        lowest = self._bars.min(axis=1, where=is_open, initial=SCORE_LIMIT)
+        return np.column_stack([lowest, self._ceilings.max(axis=1, where=is_open, initial=-SCORE_LIMIT)])
+
+    def offer(self, anchors: np.ndarray, places: np.ndarray, scores: np.ndarray) -> None:
+        """Takes in scored pairs whose rows come after all that were offered before."""
+        is_high = scores >= self.wanted()[:, 0][anchors]
+        anchors, places, scores = anchors[is_high], places[is_high], scores[is_high, None]
+        pairs, bands = np.nonzero((self._bars[anchors] <= scores) & (scores <= self._ceilings[anchors]))
+        slots = np.append(self.slots, anchors[pairs] * self._bars.shape[1] + bands)
+        places, scores = np.append(self.places, places[pairs]), np.append(self.scores, scores[pairs])
+        order = np.lexsort((places, -scores, slots))
+        ranks = 1 + np.arange(len(order)) - np.searchsorted(slots[order], slots[order])
+        kept, weakest = order[ranks <= self._count], order[ranks == self._count]
+        self.slots, self.places, self.scores = slots[kept], places[kept], scores[kept]
+        self._bars.flat[slots[weakest]] = scores[weakest] + 1
+
+
+def _tiles(rows: int) -> Iterator[np.ndarray]:
+    start, size = 0, FIRST_TILE
+    while start < rows:
+        yield np.arange(start, min(start + size, rows))
+        start, size = start + size, min(TILE_GROWTH * size, LARGEST_TILE)
 
 
 def _search_cell(rows: pa.Table, anchors: pa.Table, lengths: Sequence[int], same_label: bool, count: int) -> pa.Table:
@@ -118,18 +149,28 @@ def _search_cell(rows: pa.Table, anchors: pa.Table, lengths: Sequence[int], same
     found = [np.empty((len(FOUND_COLUMNS), 0), np.int64)]
     if len(rows) and len(anchors):
         rows = rows.sort_by("id")
-        width = min(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (rows, anchors))
+        width, bands = min(map(_longest, (rows["vector"], anchors["vector"]))), _longest(anchors["floors"])
         held, asking = Block.of(rows, lengths, width), Block.of(anchors, lengths, width)
-        ids, labels = rows["id"].to_numpy(), whole(rows["label"]).dictionary_encode()
-        codes, own_codes = labels.indices.to_numpy(), pc.index_in(anchors["label"], labels.dictionary).fill_null(-1)
-        wanted = anchors["id"].to_numpy(), own_codes.to_numpy(), *map(list_rows, anchors.select(["floors", "ceilings"]))
-        for place, (anchor_id, code, floors, ceilings) in enumerate(zip(*wanted)):
-            eligible = np.flatnonzero(((codes == code) == same_label) & (ids != anchor_id))
-            bands, places, scores = held.best_in_bands(eligible, asking, place, floors, ceilings, count)
-            found.append(np.stack([np.full(len(bands), anchor_id), bands, ids[places], scores]))
+        ids, own_ids, labels = rows["id"].to_numpy(), anchors["id"].to_numpy(), whole(rows["label"]).dictionary_encode()
+        codes = labels.indices.to_numpy()
+        own_codes = pc.index_in(anchors["label"], labels.dictionary).fill_null(-1).to_numpy()
+        # An anchor with fewer bands gets some that no score reaches.
+        floors, ceilings = _matrix(anchors["floors"], bands, SCORE_LIMIT), _matrix(anchors["ceilings"], bands)
+        for some in np.array_split(np.argsort(own_codes), math.ceil(len(anchors) / ANCHORS_AT_ONCE)):
+            leaders = Leaders(floors[some], ceilings[some], count)
+            for tile in _tiles(len(rows)):
+                eligible = ((own_codes[some, None] == codes[tile]) == same_label) & (own_ids[some, None] != ids[tile])
+                down, across = held.sift(tile, asking, some, eligible, leaders.wanted())
+                leaders.offer(down, tile[across], held.scores(tile[across], asking, some[down]))
+            owners, band = np.divmod(leaders.slots, bands)
+            found.append(np.stack([own_ids[some[owners]], band, ids[leaders.places], leaders.scores]))
     return pa.table(dict(zip(FOUND_COLUMNS, np.concatenate(found, axis=1))))
 
 
+def _longest(lists: pa.ChunkedArray) -> int:
+    return pc.max(pc.list_value_length(lists)).as_py()
+
+
 @dataclass(frozen=True)
 class SegmentIndex:
     """Stored ``rows`` with ``id``, ``label``, the quantized ``vector``, and a summary for each of the ``lengths``."""
