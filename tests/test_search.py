@@ -145,6 +145,23 @@ def test_boosting_rounds_read_from_the_executors_and_let_go_afterwards(spark, mo
     assert len(plans) == 3 and all("InMemoryTableScan" in plan for plan in plans) and held() <= before
 
 
+def test_sorting_in_more_tasks_boosts_the_same_trees(spark, monkeypatch):
+    values = np.random.default_rng(2).normal(size=(600, 3))
+    table = learning_table(spark, values, values @ [3, -2, 1]).coalesce(1)
+    tasks, fit = [], DecisionTreeRegressor.fit
+
+    def watched_fit(learner, rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return fit(learner, rows)
+
+    monkeypatch.setattr(DecisionTreeRegressor, "fit", watched_fit)
+    alone = adaboost.AdaBoostRegressor(rounds=3).fit(table)
+    monkeypatch.setattr(adaboost, "SORTED_VALUES_PER_TASK", 600)
+    shared = adaboost.AdaBoostRegressor(rounds=3).fit(table)
+    assert tasks == [1, 1, 1, 3, 3, 3]
+    assert predictions_of(shared, table) == pytest.approx(predictions_of(alone, table))
+
+
 def test_fixed_thresholds_give_trees_over_the_values_themselves(spark):
     rng = np.random.default_rng(1)
     values = np.column_stack([rng.normal(50, 9, 900), rng.integers(-3, 4, 900), np.arange(900) >= 15])

@@ -38,6 +38,8 @@ ROUNDS_PER_CHECKPOINT = 10
 NEGLIGIBLE = 1e-12
 # How many thresholds Spark ML tries on a feature.
 THRESHOLDS = 31
+# It finds them by sorting the values of about this many rows, in no more tasks than the table has partitions.
+SORTED_ROWS, SORTED_VALUES_PER_TASK = 10_000, 200_000
 
 # A leaf's value, or a feature, a threshold, the tree for values up to it and the tree for greater ones.
 type Tree = float | tuple[int, float, Tree, Tree]
@@ -67,6 +69,15 @@ def _quantile_thresholds(rows: DataFrame) -> list[list[float]]:
     return [sorted(set(values)) for _, values in sorted(per_feature.collect())]
 
 
+def _spread_for_sorting(rows: DataFrame) -> DataFrame:
+    """Deals a table of few partitions out further, since finding the thresholds is then most of a round's work."""
+    values = rows.selectExpr(f"least(count(*), {SORTED_ROWS}) * max(size({VALUES}))").first()[0]
+    tasks = math.ceil(values / SORTED_VALUES_PER_TASK)
+    if tasks <= rows.rdd.getNumPartitions():
+        return rows
+    return rows.repartition(tasks).sortWithinPartitions("label", VALUES)
+
+
 def _on_values(tree: Tree, thresholds: Sequence[Sequence[float]]) -> Tree:
     """Turns a tree over the number of thresholds below each value into the same tree over the values."""
     if isinstance(tree, float):
@@ -146,6 +157,8 @@ class AdaBoostRegressor(Stage, Estimator):
             thresholds = _quantile_thresholds(rows)
             passed = f"DOUBLE(size(filter({literal(thresholds)}[feature], threshold -> threshold < value)))"
             rows = rows.withColumns(assigned({VALUES: f"transform({VALUES}, (value, feature) -> {passed})"}))
+        else:
+            rows = _spread_for_sorting(rows)
 
         trees, gains, history = [], [], []
         with closing(self._boost(rows.withColumn(FEATURES, array_to_vector(F.col(VALUES))))) as rounds:
