@@ -3,6 +3,9 @@
 A small network sees the words on both sides of a position and predicts the hidden word there. A document's score is the
 sum of the log-probabilities of all its words. The network is trained on every position of the corpus itself, with
 gradients that Spark adds up; see ``descent``.
+
+The network predicts a common word directly, and of any other word its group. Which word of that group it is follows
+from the counts of the whole corpus. They grow with it, so they stay in a table that scoring joins; see ``lookups``.
 """
 
 from __future__ import annotations
@@ -23,12 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wearline.functions.sql import ident
+from wearline.functions.sql import ident, named
 from wearline.llm.batches import (
-    SLICE_SIZE, Words, annotate, in_small_batches, python_bytes, raw_bytes, run_starts, slices,
+    SLICE_SIZE, Words, annotate, cut_bytes, in_small_batches, python_bytes, raw_bytes, run_starts, slices, whole,
 )
 from wearline.llm.descent import Adam, stored_by_batch, summed
+from wearline.llm.lookups import counts_of
 from wearline.llm.tables import commonest, stored
+from wearline.plans.staging import materialize
 
 # Words outside the vocabulary are hashed into this many groups. Each group that the corpus has is a token.
 WORD_GROUPS = 2048
@@ -45,6 +50,9 @@ BLOCKS_PER_FILE = 80
 # A mean gradient below this is taken for noise.
 GRADIENT_FLOOR = 1e-6
 _BLOCK_SCHEMA = pa.schema({"batch": pa.int32(), "tokens": pa.binary()})
+# What is known of a text before its rare words are looked up. The first text of a block has the ``keys`` and the
+# ``novelty`` of the distinct rare words of all, and each text the ``places`` of its own among those.
+_PREDICTED = "row_id long, block long, n_tokens long, predicted double, places binary, keys binary, novelty binary"
 
 
 def _byte_pairs(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,8 +67,12 @@ def _spelled(words: pa.Array, spelling: np.ndarray) -> np.ndarray:
     return np.bincount(owners, spelling[pairs], len(words))
 
 
-def _groups(words: pa.Array) -> np.ndarray:
-    return (np.fromiter(map(xxhash.xxh3_64_intdigest, python_bytes(words)), np.uint64) % WORD_GROUPS).astype(np.int64)
+def _keys(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, python_bytes(words)), np.uint64, len(words))
+
+
+def _groups(keys: np.ndarray) -> np.ndarray:
+    return (keys % WORD_GROUPS).astype(np.int64)
 
 
 def _add_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
@@ -230,37 +242,46 @@ class _TreeSoftmax:
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """A network, and how words become its tokens.
+class Lexicon:
+    """How words become tokens. Its size is bounded, so it travels with the tasks.
 
     Attributes:
-        vocabulary: the words that are tokens of their own, from 1 on.
-        spelling: log-probabilities of byte pairs, which tell the words of a group apart.
-        group_tokens: the token of each group of other words.
+        vocabulary: the words that are tokens of their own, from 1 on. All others are rare.
+        spelling: log-probabilities of byte pairs, for the words that counts say nothing about.
+        group_tokens: the token of each group of rare words.
+        group_counts: how often the words of each group occur, and ``group_words`` how many there are; both at least 1.
         group_masses: for each group, the log-probability of spelling any of its words.
     """
 
-    network: WindowNetwork
     vocabulary: pa.Array
     spelling: np.ndarray
     group_tokens: np.ndarray
+    group_counts: np.ndarray
+    group_words: np.ndarray
     group_masses: np.ndarray
 
-    def tokenize(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-        """The words, their tokens as spaced texts, and the group of each distinct word; -1 in the vocabulary."""
+    def tokenize(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+        """The words and the token of each occurrence; then which of the distinct words are rare, and their keys."""
         words = Words.of(pc.utf8_lower(texts))
-        places = pc.index_in(words.distinct.cast(pa.string()), self.vocabulary).fill_null(-1).to_numpy()
-        groups = np.full(len(places), -1)
-        groups[places < 0] = _groups(words.distinct.filter(places < 0))
-        tokens = np.where(places < 0, self.group_tokens[groups], places + 1)[words.codes]
-        return words, self.network.spaced(tokens, words.owners, len(texts)), groups
+        tokens = 1 + pc.index_in(words.distinct.cast(pa.string()), self.vocabulary).fill_null(-1).to_numpy()
+        rare = np.flatnonzero(tokens == RARE)
+        keys = _keys(words.distinct.take(rare))
+        tokens[rare] = self.group_tokens[_groups(keys)]
+        return words, tokens[words.codes], rare, keys
+
+    def novelty(self, words: pa.Array, groups: np.ndarray) -> np.ndarray:
+        """Every rare word gives one occurrence up to its group. The logarithm of what spelling deals back to each."""
+        share = np.minimum(_spelled(words, self.spelling) - self.group_masses[groups], 0)
+        return np.log(self.group_words)[groups] + share
 
-    def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The number of words of each text, and the sum of their log-probabilities."""
-        words, spaced, groups = self.tokenize(texts)
-        in_group = np.minimum(_spelled(words.distinct, self.spelling) - self.group_masses[groups], 0) * (groups >= 0)
-        scores = self.network.hide_each(spaced) + in_group[words.codes]
-        return np.bincount(words.owners, minlength=len(texts)), np.bincount(words.owners, scores, len(texts))
+
+@dataclass(frozen=True)
+class MaskedModel:
+    """A network and its lexicon. ``repeats`` has the ``key`` of each recurring rare word, and its ``count`` less 1."""
+
+    network: WindowNetwork
+    lexicon: Lexicon
+    repeats: DataFrame
 
 
 def fit_masked_model(
@@ -282,12 +303,13 @@ def fit_masked_model(
     again, and an empty table gives a model for which all spellings are equally likely.
     """
     source = in_small_batches(docs.selectExpr(f"STRING({ident(text)}) AS text"))
-    counts, *lexicon = _corpus_statistics(source, vocabulary_size)
-    model = MaskedModel(WindowNetwork.initial(counts, reach, embedding, hidden, seed), *lexicon)
+    counts, lexicon, repeats = _corpus_statistics(source, vocabulary_size)
+    untrained = WindowNetwork.initial(counts, reach, embedding, hidden, seed)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", TEXT_AT_ONCE):
-            words, spaced, _ = model.tokenize(batch["text"])
+            words, tokens, *_ = lexicon.tokenize(batch["text"])
+            spaced = untrained.spaced(tokens, words.owners, len(batch))
             sizes = np.bincount(words.owners, minlength=len(batch))
             blocks = defaultdict(bytearray)
             for one, some in zip(python_bytes(batch["text"]), np.split(spaced, np.cumsum(sizes + reach))):
@@ -295,14 +317,14 @@ def fit_masked_model(
                     blocks[xxhash.xxh3_64_intdigest(one, seed) % steps] += some.data
             yield pa.record_batch([list(blocks), list(blocks.values())], _BLOCK_SCHEMA)
 
-    network, optimizer = model.network, Adam()
+    network, optimizer = untrained, Adam()
     batches = stored_by_batch(source.mapInArrow(encode, from_arrow_schema(_BLOCK_SCHEMA)), BLOCKS_PER_FILE)
     for done, blocks in enumerate(batches):
         sums = summed(blocks, len(network.values) + 1, partial(_add_gradient, network))
         rate = learning_rate * min(1, 2 * (1 - done / len(batches)))
         change = rate * optimizer.direction(sums[:-1] / sums[-1], GRADIENT_FLOOR)
         network = replace(network, values=network.values + change)
-    return replace(model, network=network)
+    return MaskedModel(network, lexicon, repeats)
 
 
 def _add_gradient(network: WindowNetwork, blocks: pa.RecordBatch, sums: np.ndarray) -> None:
@@ -310,7 +332,7 @@ def _add_gradient(network: WindowNetwork, blocks: pa.RecordBatch, sums: np.ndarr
     sums[-1] += len(network.hide_each(raw_bytes(blocks["tokens"])[0].view(network.token_type), sums[:-1]))
 
 
-def _corpus_statistics(source: DataFrame, vocabulary_size: int) -> tuple:
+def _corpus_statistics(source: DataFrame, vocabulary_size: int) -> tuple[np.ndarray, Lexicon, DataFrame]:
     """The count of each token, then the fields of a ``MaskedModel`` after its network, from one scan."""
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", TEXT_AT_ONCE):
@@ -333,30 +355,39 @@ def _corpus_statistics(source: DataFrame, vocabulary_size: int) -> tuple:
     following = pair_counts.reshape(256, 256)
     spelling = np.log((following + 0.1) / (following + 0.1).sum(axis=1, keepdims=True)).astype(np.float32).ravel()
     vocabulary = pa.array(list(word_counts), pa.string())
-    group_counts, masses = _group_statistics(totals.where("word IS NOT NULL").drop("pair"), vocabulary, spelling)
+    rare = stored(_rare_words(totals.where("word IS NOT NULL").drop("pair"), vocabulary, spelling), "rare-words")
+    group_counts, group_words, masses = _group_statistics(rare, np.exp(_spelled(vocabulary, spelling)).sum())
     seen = group_counts > 0
-    counts = np.array([0, *word_counts.values(), *group_counts[seen]])
     group_tokens = np.where(seen, len(vocabulary) + np.cumsum(seen), RARE).astype(np.int32)
-    return counts, vocabulary, spelling, group_tokens, np.log(np.where(seen, masses, 1))
+    group_counts, group_words, masses = (np.where(seen, column, 1) for column in (group_counts, group_words, masses))
+    return (
+        np.array([0, *word_counts.values(), *group_counts[seen]]),
+        Lexicon(vocabulary, spelling, group_tokens, group_counts, group_words, np.log(masses)),
+        rare.where("count > 1").selectExpr("key", "count - 1 AS count"),
+    )
 
 
-def _group_statistics(words: DataFrame, vocabulary: pa.Array, spelling: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each group of the counted words outside the vocabulary: its count, and the chance of spelling a word of it.
-
-    The spellings that the corpus lacks are taken to hash evenly over the groups.
-    """
+def _rare_words(words: DataFrame, vocabulary: pa.Array, spelling: np.ndarray) -> DataFrame:
+    """The ``key``, ``group`` and ``count`` of each word outside the vocabulary, and the ``mass`` of its spelling."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "word"):
-            groups, masses = _groups(batch["word"]), np.exp(_spelled(batch["word"], spelling))
-            described = pa.record_batch({"group": groups, "count": batch["count"], "mass": masses})
-            yield described.filter(pc.invert(pc.is_in(batch["word"], vocabulary)))
+            keys, masses = _keys(batch["word"]), np.exp(_spelled(batch["word"], spelling))
+            columns = {"key": keys.view(np.int64), "group": _groups(keys), "count": batch["count"], "mass": masses}
+            yield pa.record_batch(columns).filter(pc.invert(pc.is_in(batch["word"], vocabulary)))
+
+    return words.mapInArrow(describe, "key long, group long, count long, mass double")
+
 
-    counts, masses = np.zeros(WORD_GROUPS, np.int64), np.zeros(WORD_GROUPS)
-    totals = words.mapInArrow(describe, "group long, count long, mass double").groupBy("group").sum("count", "mass")
-    for group, count, mass in totals.collect():
-        counts[group], masses[group] = count, mass
-    unseen = max(1 - masses.sum() - np.exp(_spelled(vocabulary, spelling)).sum(), 1e-9)
-    return counts, masses + unseen / WORD_GROUPS
+def _group_statistics(rare: DataFrame, vocabulary_mass: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each group of rare words: their occurrences, their number, and the chance of spelling a word of the group.
+
+    The spellings that the corpus lacks are taken to hash evenly over the groups.
+    """
+    totals = np.zeros((WORD_GROUPS, 3))
+    for group, *sums in rare.groupBy("group").agg(F.sum("count"), F.count("*"), F.sum("mass")).collect():
+        totals[group] = sums
+    counts, words, masses = totals.T
+    return counts, words, masses + max(1 - masses.sum() - vocabulary_mass, 1e-9) / WORD_GROUPS
 
 
 def score_pseudo_likelihood(
@@ -364,14 +395,59 @@ def score_pseudo_likelihood(
 ) -> DataFrame:
     """Adds ``n_tokens``, their summed ``pseudo_log_likelihood`` in nats, and the ``mean_log_probability`` per token.
 
-    A word outside the vocabulary costs what the network gives to any such word there, plus its spelling. A null or
-    empty text has no tokens, a sum of 0 and a null mean. Every word of a text is scored, however long it is, and equal
-    texts score the same up to rounding. The columns in ``keep``, by default all, are carried along, except that one
-    named like a result is replaced.
-    """
-    def score(texts: pa.Array) -> tuple:
-        counts, sums = model.score(texts)
-        return counts, sums.astype(np.float64), pa.array(sums / np.maximum(counts, 1), mask=counts == 0)
+    A rare word costs what the network gives to its group there, plus its share of that group in the fitted corpus. One
+    occurrence of each word is left out of that share, so that a hidden word never vouches for itself; a word that was
+    seen once, or never, goes by its spelling.
 
-    added = "n_tokens long, pseudo_log_likelihood double, mean_log_probability double"
-    return annotate(docs, text, added, score, keep, slice_size=TEXT_AT_ONCE)
+    A null or empty text has no tokens, a sum of 0 and a null mean. Every word of a text is scored, however long it is,
+    and equal texts and repeated rows score the same up to rounding. An empty table gives an empty one. The columns in
+    ``keep``, by default all, are carried along through one shuffle, except that one named like a result is replaced.
+    """
+    results = {
+        "n_tokens": "n_tokens",
+        "pseudo_log_likelihood": "predicted + counted",
+        "mean_log_probability": "try_divide(predicted + counted, n_tokens)",
+    }
+    kept = [name for name in (docs.columns if keep is None else keep) if name.lower() not in results]
+    carried = {f"kept_{place}": ident(name) for place, name in enumerate(kept)}
+    rows = materialize(annotate(
+        docs.select(*named(carried, text=f"STRING({ident(text)})")), "text", _PREDICTED,
+        partial(_predict, model.network, model.lexicon), list(carried), [F.monotonically_increasing_id()], TEXT_AT_ONCE,
+    ))
+    blocks = rows.select("block", "row_id", "places", "novelty").groupBy("block")
+    answers = counts_of(rows, model.repeats).groupBy("block")
+    counted = blocks.cogroup(answers).applyInArrow(_add_up_counts, "row_id long, counted double")
+    return rows.join(counted, "row_id").select(*carried, *named(results)).toDF(*kept, *results)
+
+
+def _predict(network: WindowNetwork, lexicon: Lexicon, texts: pa.Array, row_ids: pa.Array) -> tuple:
+    """The columns of ``_PREDICTED`` for one block. The sum has the denominators of the rare words' shares already."""
+    words, tokens, rare, keys = lexicon.tokenize(texts)
+    order = np.argsort(keys)
+    rare, keys, groups = rare[order], keys[order], _groups(keys[order])
+    place_of_word = np.full(len(words.distinct), -1, np.int32)
+    place_of_word[rare] = np.arange(len(rare))
+    places = place_of_word[words.codes]
+    owners, places = words.owners[places >= 0], places[places >= 0]
+
+    chances = network.hide_each(network.spaced(tokens, words.owners, len(texts)))
+    denominators = np.bincount(owners, np.log(lexicon.group_counts)[groups][places], len(texts))
+    predicted = np.bincount(words.owners, chances, len(texts)) - denominators
+    novelty, ends = lexicon.novelty(words.distinct.take(rare), groups).astype(np.float32), np.arange(len(texts) + 1)
+    return (
+        row_ids, pa.repeat(row_ids[0], len(texts)), np.bincount(words.owners, minlength=len(texts)),
+        predicted.astype(np.float64), cut_bytes(places.view(np.uint8), places.itemsize * np.searchsorted(owners, ends)),
+        *(cut_bytes(shared.view(np.uint8), shared.nbytes * (ends > 0)) for shared in (keys, novelty)),
+    )
+
+
+def _add_up_counts(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    """For each text of one block, the summed logarithms of the numerators of its rare words' shares."""
+    counts = raw_bytes(whole(answers.sort_by("shard")["counts"]))[0].view(np.int64)
+    numerators = raw_bytes(whole(texts["novelty"]))[0].view(np.float32).astype(np.float64)
+    np.log(counts + np.exp(numerators), out=numerators, where=counts > 0)
+    data, bounds = raw_bytes(whole(texts["places"]))
+    places = data.view(np.int32)
+    owners = np.repeat(np.arange(len(texts)), np.diff(bounds) // places.itemsize)
+    sums = np.bincount(owners, numerators[places], len(texts))
+    return pa.table({"row_id": texts["row_id"], "counted": sums.astype(np.float64)})
