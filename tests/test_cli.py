@@ -27,8 +27,12 @@ def test_deliveries_that_reuse_unit_numbers_become_a_model_that_scores_files(spa
         fleets.write_delivery_folder(tmp_path / "deliveries" / str(number), fleets.delivery_lines(number, fleet))
     assert run("load", tmp_path / "deliveries", tmp_path / "store")["truth"] == 8
 
-    (tmp_path / "grid.json").write_text('{"random_forest": {"trees": [2], "depth": [2]}}')
-    trained = run("train", tmp_path / "store", tmp_path / "artifacts", "--grid", tmp_path / "grid.json")
+    # Spark refuses the second depth.
+    (grid := tmp_path / "grid.json").write_text('{"random_forest": {"trees": [2], "depth": [2, 31]}}')
+    trained = run("train", tmp_path / "store", tmp_path / "artifacts", "--grid", grid, "--tolerate", 5)
+    (forests,) = run("progress", tmp_path / "artifacts")
+    assert (forests["n_done"], forests["n_failed"], forests["n_pending"]) == (5, 5, 0)
+    assert forests["best_mean_cv_rmse"] == pytest.approx(trained["cv_rmse_mean"])
     final_labels = spark.read.parquet(f"{trained['folder']}/predictions").groupBy("delivery_id", "subset").min("rul")
     assert rows_of(final_labels) == [
         (number, row["subset"], row["rul"]) for number, fleet in delivered.items() for row in fleet["rul_truth"]

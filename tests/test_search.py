@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel
 
@@ -24,6 +25,7 @@ from wearline.ml import adaboost, families, search
 from wearline.ml.families import ADABOOST, LEAF_CAPPED_TREES, RANDOM_FOREST, Candidate, candidate, grid_candidates
 from wearline.ml.fitting import fit_model, prepare
 from wearline.ml.intervals import IntervalCalibrator
+from wearline.ml.trials import stored_progress
 from wearline.operators.readings import usable
 from wearline.plans.staging import small_table
 from wearline.queries import inputs
@@ -97,6 +99,40 @@ def test_a_half_written_trial_counts_as_not_done(vectors, tmp_path, fitted):
     assert len(fitted) == 3 and rows_of(again, "fold", "rmse") == rows_of(first, "fold", "rmse")
 
 
+def progress(spark, location):
+    return rows_of(stored_progress(spark, str(location)), "model", "n_complete", "n_done", "n_failed", "n_pending")
+
+
+def test_a_candidate_that_failed_on_one_fold_is_left_out_until_a_restart(spark, vectors, tmp_path, fitted, monkeypatch):
+    def fail_once(*arguments):
+        if next(calls) == 1:
+            raise IllegalArgumentException("A failure made up for the test.")
+        return errors_after(*arguments)
+
+    calls, errors_after = itertools.count(1), search._errors_after
+    monkeypatch.setattr(search, "_errors_after", fail_once)
+    (trials,) = search.search_families(vectors, FORESTS, str(tmp_path), 2, FEW_SENSORS, tolerated_failures=1)
+    assert [trial.fold for trial in trials] == [1, 2] and trials[0].candidate == trials[1].candidate
+    assert progress(spark, tmp_path) == [(RANDOM_FOREST, 1, 3, 1, 0)]
+    assert sum("made up" in file.read_text() for file in tmp_path.glob("*/*.json")) == 1
+    assert scores(vectors, FORESTS, tmp_path).count() == 4 and len(fitted) == 5
+    assert progress(spark, tmp_path) == [(RANDOM_FOREST, 2, 4, 0, 0)]
+
+
+def test_a_search_ends_after_too_many_failures_or_without_any_score(spark, vectors, tmp_path):
+    def run(candidates, tolerated):
+        list(search.search_families(vectors, candidates, str(tmp_path), 2, FEW_SENSORS, tolerated_failures=tolerated))
+
+    too_deep = candidate(RANDOM_FOREST, trees=1, depth=families.MAX_DEPTH + 1)
+    with pytest.raises(FileNotFoundError, match="No search"):
+        progress(spark, tmp_path)
+    with pytest.raises(IllegalArgumentException, match="maxDepth"):
+        run([too_deep, *BOOSTERS], 1)
+    assert progress(spark, tmp_path) == [(ADABOOST, 0, 0, 0, 4), (RANDOM_FOREST, 0, 0, 2, 0)]
+    with pytest.raises(ValueError, match="Every candidate failed"):
+        run([too_deep], 2)
+
+
 def test_deep_forests_cache_their_node_ids_and_fewer_run_at_once(spark, vectors):
     shallow, deep = (candidate(RANDOM_FOREST, depth=depth) for depth in (10, None))
     assert deep.learner("rul").getCacheNodeIds() and not shallow.learner("rul").getCacheNodeIds()

@@ -22,6 +22,7 @@ from wearline.jobs.runs import Run
 from wearline.layout import ENGINES, TRAIN
 from wearline.ml.conditions import ConditionFinder
 from wearline.ml.families import FULL_GRID, LIGHT_GRID, QUICK_GRID, RANDOM_FOREST, Candidate, candidate, grid_candidates
+from wearline.ml.trials import stored_progress
 from wearline.operators.columns import drop_null_columns, keep_first_of_equal_names
 from wearline.operators.drift import summarize
 from wearline.operators.readings import clean, in_splits
@@ -122,6 +123,12 @@ def resume(spark: SparkSession, args: argparse.Namespace) -> object:
     return {**trained.metrics, "folder": trained.folder}
 
 
+def progress(spark: SparkSession, args: argparse.Namespace) -> object:
+    """Show which fits of a run's search are done, failed or pending, also while it goes on."""
+    report = stored_progress(spark, args.trials or Run.find(spark, args.root, args.run).trials_folder)
+    return [row.asDict() for row in sorted(report.collect())]
+
+
 def calibrate(spark: SparkSession, args: argparse.Namespace) -> object:
     """Train a model whose predictions come with an interval."""
     readings, truth = _table(spark, args.readings), _table(spark, args.truth)
@@ -197,7 +204,7 @@ def _candidates(spark: SparkSession, args: argparse.Namespace) -> list[Candidate
 
 
 def _run_options(args: argparse.Namespace) -> dict[str, object]:
-    return {"tags": dict(args.tag), "trial_location": args.trials}
+    return {"tags": dict(args.tag), "trial_location": args.trials, "tolerated_failures": args.tolerate}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -222,8 +229,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(prepare, "readings", "truth", "root")
     whole_run = command(train, "documents", "root")
     whole_run.add_argument("--archive", help="where to copy the run and its model")
-    resuming = command(resume, "root")
-    for subparser in (resuming, command(explain, "root")):
+    resuming, watching = command(resume, "root"), command(progress, "root")
+    watching.add_argument("--trials", help="the shared store of trials, if the run was given one")
+    for subparser in (resuming, watching, command(explain, "root")):
         subparser.add_argument("--run", help="the run's folder; by default the newest")
     for subparser in (validating, whole_run):
         subparser.add_argument("--strict", action="store_true", help="stop unless the data passes every check")
@@ -232,6 +240,7 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.add_argument("--families", nargs="+", choices=FAMILIES, default=FAMILIES)
         subparser.add_argument("--log", help="where to log the run; by default below the root")
         subparser.add_argument("--trials", help="a store of trials that runs share; by default each has its own")
+        subparser.add_argument("--tolerate", type=int, default=0, metavar="N", help="go on after up to N failed fits")
         subparser.add_argument("--tag", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     calibrating, rescaling = (command(action, "readings", "truth", "output") for action in (calibrate, rescale))
     calibrating.add_argument("--level", type=float, default=0.9, help="the share of lives that intervals should hold")

@@ -16,6 +16,7 @@ from wearline.plans.staging import materialize
 
 # The model families, in the order that breaks a tie between them.
 FAMILIES = ("random_forest", "adaboost", "boosted_trees", "boosted_trees_leafcap")
+FIT_KEY = (RUN, "model", "candidate", "fold")
 
 # A flat JSON object has a regular grammar. Matching it keeps numbers as written, which a JSON parser would respell.
 _JSON_SPACE = r"[ \t\n\r]*+"
@@ -51,6 +52,36 @@ def leaderboards(trials: DataFrame, folds: int = DEFAULT_FOLDS, families: Sequen
     ), "n_candidates")
 
 
+def fits_of_begun_candidates(trials: DataFrame, folds: int = DEFAULT_FOLDS) -> DataFrame:
+    """Stands in for the plan of a search that has left none: every fold of each candidate that it began."""
+    return trials.select(*FIT_KEY[:-1]).distinct().withColumns(assigned(fold=f"explode(sequence(1, {folds}))"))
+
+
+def search_progress(trials: DataFrame, planned: DataFrame) -> DataFrame:
+    """Per run and family: how many ``planned`` fits are done, failed or pending, and the best score of a candidate.
+
+    A fit that was made more than once goes by its latest outcome. A restart has to make the failed and pending ones.
+    """
+    latest = trials.groupBy(*FIT_KEY).agg(*named(last=f"max(struct(finished_at, -{finite('rmse')} AS gain))"))
+    fits = planned.select(*FIT_KEY).distinct().join(latest, list(FIT_KEY), "left")
+    candidates = fits.groupBy(*FIT_KEY[:-1]).agg(*named(
+        n_planned="count(*)",
+        n_made="count(last)",
+        n_done="count(last.gain)",
+        score="IF(count(last.gain) = count(*), -avg(last.gain), NULL)",
+        finished_at="max(last.finished_at)",
+    ))
+    return candidates.groupBy(RUN, "model").agg(*named(
+        n_candidates="count(*)",
+        n_complete="count(score)",
+        n_done="sum(n_done)",
+        n_failed="sum(n_made - n_done)",
+        n_pending="sum(n_planned - n_made)",
+        best_mean_cv_rmse="min(score)",
+        last_finished_at="max(finished_at)",
+    ))
+
+
 def hyperparameter_effects(trials: DataFrame) -> DataFrame:
     """Per family, setting and value: how far its fits were from the best fit of the same run, family and fold."""
     contest = [RUN, "model", "fold"]

@@ -23,6 +23,12 @@ def run_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.leaderboards(read_table(spark, data_dir, "cv_trials"))
 
 
+def search_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shows per run and model family how far the search got, and how many fits a restart would have to make."""
+    trials = read_table(spark, data_dir, "cv_trials")
+    return runs.search_progress(trials, runs.fits_of_begun_candidates(trials))
+
+
 def hyperparameter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows across all searches which setting values come closest to the best fit of their family."""
     return runs.hyperparameter_effects(read_table(spark, data_dir, "cv_trials"))

@@ -31,6 +31,18 @@ SELECT run_id, model,
        candidate AS best_candidate, rounded AS best_mean_cv_rmse, min(params) AS best_params, n_candidates
 FROM best JOIN cv_trials USING (run_id, model, candidate) GROUP BY run_id, model, candidate, rounded, n_candidates"""
 
+FITS_DONE_AND_LEFT = f"""
+WITH {_CANDIDATES},
+begun AS (SELECT run_id, model, count(DISTINCT candidate) AS n_candidates FROM cv_trials GROUP BY ALL),
+made AS (
+    SELECT run_id, model, count(*) AS n_made, count(error) AS n_good, max(finished_at) AS last_finished_at
+    FROM counted GROUP BY ALL),
+scored AS (SELECT run_id, model, count(*) AS n_scored, min(score) AS best_mean_cv_rmse FROM candidates GROUP BY ALL)
+SELECT run_id, model, n_candidates, coalesce(n_scored, 0) AS n_complete, coalesce(n_good, 0) AS n_done,
+       coalesce(n_made - n_good, 0) AS n_failed, 5 * n_candidates - coalesce(n_made, 0) AS n_pending,
+       best_mean_cv_rmse, last_finished_at
+FROM begun LEFT JOIN made USING (run_id, model) LEFT JOIN scored USING (run_id, model)"""
+
 SETTING_EFFECTS = """
 WITH fits AS (
     SELECT *, rmse - min(rmse) OVER (PARTITION BY run_id, model, fold) AS excess
