@@ -5,7 +5,7 @@ sum of the log-probabilities of all its words. The network is trained on every p
 gradients that Spark adds up; see ``descent``.
 
 The network predicts a common word directly, and of any other word its group. Which word of that group it is follows
-from the counts of the whole corpus. They grow with it, so they stay in a table that scoring joins; see ``lookups``.
+from how many texts have each. Those counts grow with the corpus, so scoring joins a table of them; see ``lookups``.
 """
 
 from __future__ import annotations
@@ -249,7 +249,8 @@ class Lexicon:
         vocabulary: the words that are tokens of their own, from 1 on. All others are rare.
         spelling: log-probabilities of byte pairs, for the words that counts say nothing about.
         group_tokens: the token of each group of rare words.
-        group_counts: how often the words of each group occur, and ``group_words`` how many there are; both at least 1.
+        group_counts: the summed numbers of texts that have each word of a group; at least 1.
+        group_words: how many words each group has; at least 1.
         group_masses: for each group, the log-probability of spelling any of its words.
     """
 
@@ -270,14 +271,14 @@ class Lexicon:
         return words, tokens[words.codes], rare, keys
 
     def novelty(self, words: pa.Array, groups: np.ndarray) -> np.ndarray:
-        """Every rare word gives one occurrence up to its group. The logarithm of what spelling deals back to each."""
+        """Every rare word gives one of its texts up to its group. The logarithm of what spelling deals back."""
         share = np.minimum(_spelled(words, self.spelling) - self.group_masses[groups], 0)
         return np.log(self.group_words)[groups] + share
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A network and its lexicon. ``repeats`` has the ``key`` of each recurring rare word, and its ``count`` less 1."""
+    """A network and its lexicon. ``repeats`` has each rare word's ``key`` and ``count`` of texts after its first."""
 
     network: WindowNetwork
     lexicon: Lexicon
@@ -340,54 +341,58 @@ def _corpus_statistics(source: DataFrame, vocabulary_size: int) -> tuple[np.ndar
             counts = np.bincount(words.codes, minlength=len(words.distinct))
             pairs, spelled = _byte_pairs(words.distinct)
             pair_counts = np.bincount(pairs, counts[spelled], BYTE_PAIRS).astype(np.int64)
-            for word, pair, count in (
-                (words.distinct.cast(pa.string()), pa.nulls(len(counts), pa.int64()), counts),
-                (pa.nulls(BYTE_PAIRS, pa.string()), np.arange(BYTE_PAIRS), pair_counts),
+            uses = np.sort(words.owners.astype(np.int64) << 32 | words.codes)
+            texts = np.bincount(uses[run_starts(uses)] & 0xFFFFFFFF, minlength=len(counts))
+            for word, pair, count, having in (
+                (words.distinct.cast(pa.string()), pa.nulls(len(counts), pa.int64()), counts, texts),
+                (pa.nulls(BYTE_PAIRS, pa.string()), np.arange(BYTE_PAIRS), pair_counts, np.zeros_like(pair_counts)),
             ):
-                yield pa.record_batch({"word": word, "pair": pair, "count": count}).filter(count > 0)
+                yield pa.record_batch({"word": word, "pair": pair, "count": count, "texts": having}).filter(count > 0)
 
-    tallies = source.mapInArrow(tally, "word string, pair long, count long")
-    totals = stored(tallies.groupBy("word", "pair").agg(F.sum("count").alias("count")), "counts")
-    word_counts = commonest(totals.where("word IS NOT NULL").drop("pair"), vocabulary_size - 1)
+    tallies = source.mapInArrow(tally, "word string, pair long, count long, texts long")
+    totals = stored(tallies.groupBy("word", "pair").agg(*named(count="sum(count)", texts="sum(texts)")), "counts")
+    word_counts = commonest(totals.where("word IS NOT NULL").select("word", "count"), vocabulary_size - 1)
     pair_counts = np.zeros(BYTE_PAIRS)
-    for _, pair, count in totals.where("pair IS NOT NULL").collect():
+    for pair, count in totals.where("pair IS NOT NULL").select("pair", "count").collect():
         pair_counts[pair] = count
     following = pair_counts.reshape(256, 256)
     spelling = np.log((following + 0.1) / (following + 0.1).sum(axis=1, keepdims=True)).astype(np.float32).ravel()
     vocabulary = pa.array(list(word_counts), pa.string())
     rare = stored(_rare_words(totals.where("word IS NOT NULL").drop("pair"), vocabulary, spelling), "rare-words")
-    group_counts, group_words, masses = _group_statistics(rare, np.exp(_spelled(vocabulary, spelling)).sum())
-    seen = group_counts > 0
+    occurrences, *per_group = _group_statistics(rare, np.exp(_spelled(vocabulary, spelling)).sum())
+    seen = occurrences > 0
     group_tokens = np.where(seen, len(vocabulary) + np.cumsum(seen), RARE).astype(np.int32)
-    group_counts, group_words, masses = (np.where(seen, column, 1) for column in (group_counts, group_words, masses))
+    group_counts, group_words, masses = (np.where(seen, column, 1) for column in per_group)
     return (
-        np.array([0, *word_counts.values(), *group_counts[seen]]),
+        np.array([0, *word_counts.values(), *occurrences[seen]]),
         Lexicon(vocabulary, spelling, group_tokens, group_counts, group_words, np.log(masses)),
-        rare.where("count > 1").selectExpr("key", "count - 1 AS count"),
+        rare.where("texts > 1").selectExpr("key", "texts - 1 AS count"),
     )
 
 
 def _rare_words(words: DataFrame, vocabulary: pa.Array, spelling: np.ndarray) -> DataFrame:
-    """The ``key``, ``group`` and ``count`` of each word outside the vocabulary, and the ``mass`` of its spelling."""
+    """The ``key``, ``group`` and both counts of each word outside the vocabulary, and the ``mass`` of its spelling."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "word"):
             keys, masses = _keys(batch["word"]), np.exp(_spelled(batch["word"], spelling))
-            columns = {"key": keys.view(np.int64), "group": _groups(keys), "count": batch["count"], "mass": masses}
+            counts = {name: batch[name] for name in ("count", "texts")}
+            columns = {"key": keys.view(np.int64), "group": _groups(keys), **counts, "mass": masses}
             yield pa.record_batch(columns).filter(pc.invert(pc.is_in(batch["word"], vocabulary)))
 
-    return words.mapInArrow(describe, "key long, group long, count long, mass double")
+    return words.mapInArrow(describe, "key long, group long, count long, texts long, mass double")
 
 
-def _group_statistics(rare: DataFrame, vocabulary_mass: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each group of rare words: their occurrences, their number, and the chance of spelling a word of the group.
+def _group_statistics(rare: DataFrame, vocabulary_mass: float) -> tuple[np.ndarray, ...]:
+    """For each group of rare words: their occurrences, their texts, their number, and the chance of spelling one.
 
     The spellings that the corpus lacks are taken to hash evenly over the groups.
     """
-    totals = np.zeros((WORD_GROUPS, 3))
-    for group, *sums in rare.groupBy("group").agg(F.sum("count"), F.count("*"), F.sum("mass")).collect():
+    totals = np.zeros((WORD_GROUPS, 4))
+    per_group = rare.groupBy("group").agg(F.sum("count"), F.sum("texts"), F.count("*"), F.sum("mass"))
+    for group, *sums in per_group.collect():
         totals[group] = sums
-    counts, words, masses = totals.T
-    return counts, words, masses + max(1 - masses.sum() - vocabulary_mass, 1e-9) / WORD_GROUPS
+    *counts, masses = totals.T
+    return *counts, masses + max(1 - masses.sum() - vocabulary_mass, 1e-9) / WORD_GROUPS
 
 
 def score_pseudo_likelihood(
@@ -395,9 +400,9 @@ def score_pseudo_likelihood(
 ) -> DataFrame:
     """Adds ``n_tokens``, their summed ``pseudo_log_likelihood`` in nats, and the ``mean_log_probability`` per token.
 
-    A rare word costs what the network gives to its group there, plus its share of that group in the fitted corpus. One
-    occurrence of each word is left out of that share, so that a hidden word never vouches for itself; a word that was
-    seen once, or never, goes by its spelling.
+    A rare word costs what the network gives to its group there, plus its share of that group in the fitted corpus. That
+    share counts the texts that have a word, less one, so that a text never vouches for its own words by repeating them.
+    A word that one text has, or none, goes by its spelling.
 
     A null or empty text has no tokens, a sum of 0 and a null mean. Every word of a text is scored, however long it is,
     and equal texts and repeated rows score the same up to rounding. An empty table gives an empty one. The columns in
