@@ -7,6 +7,7 @@ from pyspark.ml.functions import vector_to_array
 
 from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.test_models import BASELINE_RMSE, FEW_SENSORS
+from wearline.jobs.features import build_features
 from wearline.ml.families import RANDOM_FOREST, candidate
 from wearline.ml.fitting import prepare
 from wearline.operators.metrics import regression_metrics
@@ -43,3 +44,13 @@ def test_a_large_fleet_is_learned_from_repeatably_without_storing_features(spark
     assert vectors.select("record_id").collect() == reordered.select("record_id").collect()
     assert_same_rows(values(vectors), values(prepare(inputs.series(spark, sound_data, "train"), FEW_SENSORS)[1]))
     assert regression_metrics(FOREST.learner("rul").fit(vectors).transform(vectors)).first().rmse < 0.6 * BASELINE_RMSE
+
+
+def test_large_feature_tables_are_written_without_a_working_copy(spark, frugal, sound_data, stored_columns, tmp_path):
+    def built(session, name):
+        tables = inputs.telemetry(session, sound_data), inputs.truth(session, sound_data)
+        return build_features(*tables, f"{tmp_path}/{name}", FEW_SENSORS)
+
+    large = built(frugal, "large")
+    assert "sensor_2_rmean5" not in stored_columns
+    assert_same_rows(rows_of(large.train), rows_of(built(spark, "small").train))
