@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 from pyspark.ml.functions import vector_to_array
 
 from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.test_models import BASELINE_RMSE, FEW_SENSORS
 from wearline.jobs.features import build_features
+from wearline.ml import scoring
 from wearline.ml.families import RANDOM_FOREST, candidate
-from wearline.ml.fitting import prepare
+from wearline.ml.fitting import fit_model, prepare
 from wearline.operators.metrics import regression_metrics
-from wearline.plans.sizing import STORED_VALUES_SETTING
+from wearline.plans.sizing import LEARNED_ROWS_SETTING, STORED_VALUES_SETTING
 from wearline.queries import inputs
 
 FOREST = candidate(RANDOM_FOREST, trees=3, depth=4)
@@ -54,3 +57,13 @@ def test_large_feature_tables_are_written_without_a_working_copy(spark, frugal,
     large = built(frugal, "large")
     assert "sensor_2_rmean5" not in stored_columns
     assert_same_rows(rows_of(large.train), rows_of(built(spark, "small").train))
+
+
+def test_the_regimes_of_a_large_fleet_are_held_out_one_after_another(spark, sound_data, monkeypatch):
+    session, threads = spark.newSession(), set()
+    session.conf.set(LEARNED_ROWS_SETTING, "1")
+    train = inputs.series(session, sound_data, "train")
+    model = fit_model(train, FOREST, FEW_SENSORS)
+    monkeypatch.setattr(scoring, "fit_model", lambda *arguments: threads.add(threading.get_ident()) or model)
+    assert scoring.regime_transfer(train.where("subset < 'FD003'"), FOREST, FEW_SENSORS).count() == 2
+    assert len(threads) == 1
