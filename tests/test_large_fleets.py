@@ -10,9 +10,10 @@ from pyspark.ml.functions import vector_to_array
 from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.test_models import BASELINE_RMSE, FEW_SENSORS
 from wearline.jobs.features import build_features
-from wearline.ml import scoring
+from wearline.ml import scoring, search
 from wearline.ml.families import RANDOM_FOREST, candidate
 from wearline.ml.fitting import fit_model, prepare
+from wearline.operators.folds import with_folds
 from wearline.operators.metrics import regression_metrics
 from wearline.plans.sizing import LEARNED_ROWS_SETTING, STORED_VALUES_SETTING
 from wearline.queries import inputs
@@ -67,3 +68,10 @@ def test_the_regimes_of_a_large_fleet_are_held_out_one_after_another(spark, soun
     monkeypatch.setattr(scoring, "fit_model", lambda *arguments: threads.add(threading.get_ident()) or model)
     assert scoring.regime_transfer(train.where("subset < 'FD003'"), FOREST, FEW_SENSORS).count() == 2
     assert len(threads) == 1
+
+
+def test_a_large_fleet_is_cross_validated_on_the_usual_folds_without_storing_vectors(frugal, sound_data, stored_columns):
+    train = inputs.series(frugal, sound_data, "train")
+    held_out = search.out_of_fold_predictions(prepare(train, FEW_SENSORS, 2)[1], FOREST, 2, FEW_SENSORS)
+    assert "features" not in stored_columns and held_out.first().mean_rmse < 0.6 * BASELINE_RMSE
+    assert rows_of(held_out, "record_id", "fold") == rows_of(with_folds(train, 2), "record_id", "fold")
