@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.test_models import BASELINE_RMSE, FEW_SENSORS
 from wearline.jobs.features import build_features
+from wearline.jobs.intervals import train_with_intervals
 from wearline.ml import scoring, search
 from wearline.ml.families import RANDOM_FOREST, candidate
 from wearline.ml.fitting import fit_model, prepare
@@ -75,3 +76,11 @@ def test_a_large_fleet_is_cross_validated_on_the_usual_folds_without_storing_vec
     held_out = search.out_of_fold_predictions(prepare(train, FEW_SENSORS, 2)[1], FOREST, 2, FEW_SENSORS)
     assert "features" not in stored_columns and held_out.first().mean_rmse < 0.6 * BASELINE_RMSE
     assert rows_of(held_out, "record_id", "fold") == rows_of(with_folds(train, 2), "record_id", "fold")
+
+
+def test_intervals_of_a_large_fleet_are_learned_without_storing_vectors(frugal, sound_data, stored_columns, tmp_path):
+    readings, truth = inputs.telemetry(frugal, sound_data), inputs.truth(frugal, sound_data)
+    trained = train_with_intervals(readings, truth, FOREST, str(tmp_path), folds=2, layout=FEW_SENSORS)
+    assert "features" not in stored_columns
+    in_order = trained.predictions.where("rul_low <= rul_high AND isnull(fold) = (split = 'test')")
+    assert in_order.count() == readings.count()
