@@ -11,13 +11,17 @@ from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.test_models import BASELINE_RMSE, FEW_SENSORS
 from wearline.jobs.features import build_features
 from wearline.jobs.intervals import train_with_intervals
+from wearline.jobs.refresh import RollingStore
 from wearline.ml import scoring, search
 from wearline.ml.families import RANDOM_FOREST, candidate
 from wearline.ml.fitting import fit_model, prepare
 from wearline.operators.folds import with_folds
 from wearline.operators.metrics import regression_metrics
+from wearline.operators.temporal import rolling_statistics
+from wearline.plans.joins import sift
 from wearline.plans.sizing import LEARNED_ROWS_SETTING, STORED_VALUES_SETTING
 from wearline.queries import inputs
+from wearline.sources import stores
 
 FOREST = candidate(RANDOM_FOREST, trees=3, depth=4)
 
@@ -84,3 +88,27 @@ def test_intervals_of_a_large_fleet_are_learned_without_storing_vectors(frugal,
     assert "features" not in stored_columns
     in_order = trained.predictions.where("rul_low <= rul_high AND isnull(fold) = (split = 'test')")
     assert in_order.count() == readings.count()
+
+
+def test_a_sieve_loses_no_wanted_row_and_spares_most_others(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id, 0) AS key", "id")
+    wanted = rows.where("id % 10 = 0").selectExpr("INT(key) AS key")
+    suspects, others = ({row.id for row in part.collect()} for part in sift(rows, wanted, ["key"]))
+    assert set(range(0, 20_000, 10)) <= suspects and len(suspects) < 3000 and others == set(range(20_000)) - suspects
+
+
+def test_a_merge_moves_only_the_features_that_it_may_replace(spark, sound_data, tmp_path, monkeypatch):
+    def watched(rows, part):
+        if "rmean5" in rows.columns:
+            moved.append(rows.count())
+        return in_parts(rows, part)
+
+    moved, in_parts, readings = [], stores.in_parts, inputs.series(spark, sound_data)
+    monkeypatch.setattr(stores, "in_parts", watched)
+    monkeypatch.setattr(stores, "MIN_ROWS_PER_FILE", 1)
+    store = RollingStore(spark, str(tmp_path), ["rmean5"], FEW_SENSORS)
+    for load in ("record_id % 50 > 0", "record_id % 50 = 0"):
+        store.merge(readings.where(load))
+    rebuilt = rolling_statistics(readings, FEW_SENSORS.sensors, ["rmean5"], FEW_SENSORS.ids, FEW_SENSORS)
+    assert_same_rows(rows_of(store.table.read().drop("outcome")), rows_of(rebuilt))
+    assert sum(moved) < readings.count() / 20
