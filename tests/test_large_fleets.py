@@ -11,6 +11,7 @@ from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.test_models import BASELINE_RMSE, FEW_SENSORS
 from wearline.jobs.features import build_features
 from wearline.jobs.intervals import train_with_intervals
+from wearline.jobs.loading import append_monthly_loads
 from wearline.jobs.refresh import RollingStore
 from wearline.ml import scoring, search
 from wearline.ml.families import RANDOM_FOREST, candidate
@@ -18,7 +19,7 @@ from wearline.ml.fitting import fit_model, prepare
 from wearline.operators.folds import with_folds
 from wearline.operators.metrics import regression_metrics
 from wearline.operators.temporal import rolling_statistics
-from wearline.plans.joins import sift
+from wearline.plans.joins import Lookup, sift
 from wearline.plans.sizing import LEARNED_ROWS_SETTING, STORED_VALUES_SETTING
 from wearline.queries import inputs
 from wearline.sources import stores
@@ -112,3 +113,16 @@ def test_a_merge_moves_only_the_features_that_it_may_replace(spark, sound_data,
     rebuilt = rolling_statistics(readings, FEW_SENSORS.sensors, ["rmean5"], FEW_SENSORS.ids, FEW_SENSORS)
     assert_same_rows(rows_of(store.table.read().drop("outcome")), rows_of(rebuilt))
     assert sum(moved) < readings.count() / 20
+
+
+def test_only_contested_readings_are_joined_to_find_conflicts(spark, tmp_path, monkeypatch):
+    joined, attach = [], Lookup.attach
+    monkeypatch.setattr(Lookup, "attach", lambda *arguments: joined.append(arguments[1].count()) or attach(*arguments))
+    readings = spark.range(1010).selectExpr(
+        "id AS record_id", "'train' AS split", "STRING(NULL) AS subset", "id % 10 AS unit_number",
+        "id % 1000 AS time_in_cycles", "make_timestamp_ntz(2025, 1 + INT(id DIV 600), 1, 0, 0, 0) AS loaded_at",
+        *(f"DOUBLE(id > 1005) AS {name}" for name in FEW_SENSORS.measures),
+    )
+    report = append_monthly_loads(readings, str(tmp_path), FEW_SENSORS)
+    assert [row[1:] for row in rows_of(report)] == [(600, 600, 0, 0, 600), (410, 400, 10, 4, 1000)]
+    assert max(joined) < 50

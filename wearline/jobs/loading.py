@@ -11,7 +11,7 @@ from wearline.functions.sql import assigned, ident, idents, named
 from wearline.layout import ENGINES, Layout
 from wearline.operators.columns import stack
 from wearline.operators.readings import nan_as_null
-from wearline.plans.joins import Lookup
+from wearline.plans.joins import Lookup, sift
 from wearline.plans.segments import first_rows
 from wearline.plans.staging import materialize, run_together, small_table, spread, work_folder
 from wearline.sources.deliveries import DELIVERY, FILE_PREFIXES, LINE_NO, dataset_lines, reading_lines, truth_lines
@@ -85,7 +85,9 @@ def append_monthly_loads(readings: DataFrame, location: str, layout: Layout = EN
     Within a load, the lowest row id of a key is offered. ``n_conflicting`` counts the skipped rows whose measures
     differ from the stored ones, which are corrections that the store did not take.
     """
-    spark, key, loaded_at = readings.sparkSession, layout.reading_key, ident(layout.loaded_at)
+    spark, loaded_at = readings.sparkSession, ident(layout.loaded_at)
+    # Spark sorts fastest when the first column tells most rows apart.
+    key = list(dict.fromkeys([layout.unit, *layout.reading_key]))
     store = AppendOnlyStore(spark, location, readings.schema, key, partition_by=series_ranges(spark, layout))
     # The input is read once and laid out by month, so that each load reads only its own rows.
     loads = readings.withColumns(assigned(load_month=f"trunc(DATE({loaded_at}), 'month')"))
@@ -116,5 +118,6 @@ def _conflicts(offered: DataFrame, stored: DataFrame, layout: Layout) -> DataFra
     key, values = layout.reading_key, f"struct({idents(layout.measures)})"
     skipped = offered.select(layout.record, *key).join(stored, layout.record, "left_anti")
     contested = Lookup(skipped.select(*key).distinct(), key)
+    stored, offered = (sift(rows, contested.table, key)[0] for rows in (stored, offered))
     kept = nan_as_null(contested.attach(stored, layout.record, "left_semi")).select(*key, *named(kept=values))
     return Lookup(kept, key).attach(nan_as_null(offered), layout.record, "inner").where(f"{values} != kept")

@@ -243,9 +243,17 @@ class AppendOnlyStore(PartitionedTable):
         If ``rows`` can hold a key twice, ``first_by`` is the SQL ordering that says which row is offered. Returns how
         many inserted rows meet each SQL condition in ``counts``; by default, their total under ``rows``.
         """
-        offered = first_rows(rows, self._key, first_by) if first_by else rows
-        if self.exists():
-            offered = join_on(offered, self.read(near=rows).select(*self._key), self._key, "left_anti")
+        key, offered = self._key, rows
+        known = self.read(near=rows).select(*key) if self.exists() else None
+        if first_by and known is not None:
+            # A stored key goes before all rows that offer it, so one shuffle settles both which and whether.
+            rivals = sift(known, rows, key)[0].withColumn("_is_stored", F.lit(True))
+            both = rows.unionByName(rivals, allowMissingColumns=True)
+            offered = first_rows(both, key, f"_is_stored NULLS LAST, {first_by}").where("_is_stored IS NULL")
+        elif first_by:
+            offered = first_rows(rows, key, first_by)
+        elif known is not None:
+            offered = join_on(rows, known, key, "left_anti")
         inserted = Observation()
         tallies = named({name: f"count_if({condition})" for name, condition in (counts or {"rows": "true"}).items()})
         self._write(offered.select(*self._columns), observe=(inserted, *tallies))
