@@ -104,3 +104,16 @@ def test_an_ended_run_is_one_partition_and_one_that_goes_on_can_be_read(spark, t
     assert len(ended.read_log(spark).inputFiles()) == 1
     one_run = read_run_log(spark, running.log_folder).where(f"run_id = {resumed.run_id}")
     assert "PartitionFilters: [isnotnull(run_id" in plan_of(one_run) and one_run.count() == 21
+
+
+def test_filed_runs_are_listed_and_read_by_tasks_and_a_failed_filing_adds_nothing(spark, tmp_path):
+    rows = spark.range(0, 60, 1, 2).selectExpr(
+        "nullif(id % 20, 0) AS run_id", "IF(id % 3 = 0, NULL, 'é' || id) AS text",
+        "IF(id % 4 = 0, DOUBLE('nan'), nullif(id, 1)) AS score", "TIMESTAMP_NTZ '1500-01-02 03:04:05.000006' AS at",
+    )
+    archive.file_by_run(rows, str(tmp_path), "log")
+    archive.file_by_run(rows.limit(3), str(tmp_path), "trials")
+    with pytest.raises(Exception, match="disk full"):
+        archive.file_by_run(rows.where("assert_true(text != 'é59', 'disk full') IS NULL"), str(tmp_path), "log")
+    filed = archive.read_filed(spark, str(tmp_path), "log", "run_id bigint, text string, score double, at timestamp_ntz")
+    assert sorted(map(repr, filed.collect())) == sorted(map(repr, rows.collect())) and not filed.inputFiles()

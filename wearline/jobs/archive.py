@@ -14,22 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from wearline.functions.sql import assigned, ident, literal, named
 from wearline.operators.metrics import RUN
 from wearline.plans.staging import materialize, run_together
-from wearline.sources.files import Files
-from wearline.sources.trees import copy_files, list_files, write_small_files
+from wearline.sources.files import SUCCESS, Files
+from wearline.sources.trees import add_to_tables, copy_files, list_files, read_tables, write_small_files
 
 log = logging.getLogger(__name__)
 
 SEAL = "_ARCHIVED"
 ADDED, UPDATED, UNCHANGED = "added", "updated", "unchanged"
 
+# How Spark spells null in the name of a folder.
+_NO_RUN = "__HIVE_DEFAULT_PARTITION__"
 _IS_SEAL = f"endswith(name, '/{SEAL}')"
 _ARTIFACT_FOLDER = "nullif(regexp_extract(name, '^([^/]+/[^/]+)/', 1), '')"
 
 
 def file_by_run(rows: DataFrame, root: str, artifact: str) -> None:
     """Adds the rows of any number of runs to a Parquet table in each one's folder. Existing files stay as they are."""
-    placed = rows.withColumns(assigned(run=RUN, artifact=literal(artifact))).hint("rebalance", "run")
-    placed.write.mode("append").partitionBy("run", "artifact").parquet(f"{root}/runs")
+    run = f"coalesce(STRING({RUN}), '{_NO_RUN}')"
+    add_to_tables(rows, f"{root}/runs", f"'run=' || {run} || {literal(f'/artifact={artifact}')}")
+    Files(rows.sparkSession).create_marker(f"{root}/runs/{SUCCESS}")
 
 
 def mirror_runs(spark: SparkSession, root: str, archive: str) -> DataFrame:
@@ -91,9 +94,8 @@ def restore_run(spark: SparkSession, archive: str, run_id: int, root: str) -> st
 
 def read_filed(spark: SparkSession, root: str, artifact: str, schema: str) -> DataFrame:
     """The rows that ``file_by_run`` has put under one artifact of all runs of a root or an archive."""
-    folders = list(filter(Files(spark).exists, [f"{root}/runs"]))
-    runs = spark.read.load(folders, "parquet", f"{schema}, run string, artifact string")
-    return runs.where(f"artifact = {literal(artifact)}").drop("run", "artifact")
+    is_wanted = f"split_part(name, '/', 2) = {literal(f'artifact={artifact}')} AND endswith(name, '.parquet')"
+    return read_tables(list_files(spark, f"{root}/runs").where(is_wanted), f"{root}/runs", schema)
 
 
 def inventory(rows: DataFrame, time: str) -> DataFrame:
