@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+from collections import Counter
 
 import pytest
 from pyspark.ml.functions import vector_to_array
@@ -23,6 +24,7 @@ from wearline.plans.joins import Lookup, sift
 from wearline.plans.sizing import LEARNED_ROWS_SETTING, STORED_VALUES_SETTING
 from wearline.queries import inputs
 from wearline.sources import stores
+from wearline.streaming import units
 
 FOREST = candidate(RANDOM_FOREST, trees=3, depth=4)
 
@@ -126,3 +128,8 @@ def test_only_contested_readings_are_joined_to_find_conflicts(spark, tmp_path, m
     report = append_monthly_loads(readings, str(tmp_path), FEW_SENSORS)
     assert [row[1:] for row in rows_of(report)] == [(600, 600, 0, 0, 600), (410, 400, 10, 4, 1000)]
     assert max(joined) < 50
+
+
+def test_every_batch_of_the_status_table_writes_one_file_per_partition(spark, sound_data, tmp_path):
+    units.unit_status(inputs.replayed(spark, sound_data, "telemetry")[0], str(tmp_path)).result()
+    assert set(Counter(file.parent for file in tmp_path.glob("table/rows/*/*/*.parquet")).values()) == {1}

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wearline.session import prefer
@@ -57,7 +58,14 @@ def upsert_changes(
 ) -> StreamJob:
     """Mirrors a streaming aggregation in a keyed table. A replayed batch just upserts the same rows again."""
     table = KeyedTable(stream.sparkSession, f"{folder}/table", key, partition_by)
-    return StreamJob(for_each_batch(stream, table.upsert, folder, every), table.read)
+
+    def upsert(batch: DataFrame) -> None:
+        # The first batch is written by the stream's own session, which has no adaptive execution and so does not
+        # rebalance. Every task would write a file into every partition.
+        is_first = bool(partition_by) and not table.exists()
+        table.upsert(batch.repartition(*map(F.expr, partition_by)) if is_first else batch, gathered=is_first)
+
+    return StreamJob(for_each_batch(stream, upsert, folder, every), table.read)
 
 
 def replay(spark: SparkSession, path: str, schema: str, folder: str, batches: int = 3) -> DataFrame:
