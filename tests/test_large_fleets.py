@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.functions import vector_to_array
 
@@ -133,3 +134,9 @@ def test_only_contested_readings_are_joined_to_find_conflicts(spark, tmp_path, m
 def test_every_batch_of_the_status_table_writes_one_file_per_partition(spark, sound_data, tmp_path):
     units.unit_status(inputs.replayed(spark, sound_data, "telemetry")[0], str(tmp_path)).result()
     assert set(Counter(file.parent for file in tmp_path.glob("table/rows/*/*/*.parquet")).values()) == {1}
+
+
+def test_stored_tables_are_tightly_compressed(spark, tmp_path):
+    stores.KeyedTable(spark, str(tmp_path), ["id"]).upsert(spark.range(10))
+    (file,) = tmp_path.glob("rows/*/*/*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
