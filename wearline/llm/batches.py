@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -29,6 +31,13 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def release_memory() -> None:
+    """Hands what Arrow and NumPy have freed back to the system. A worker outlives its task, and would keep it all."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: int | str, size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
     """Cuts batches so that each holds about ``size`` bytes, or list items, of a column. No slice is empty."""
     for batch in batches:
@@ -39,6 +48,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: int | str, size: int = SLI
             yield batch.slice(start, stop - start)
         # Arrow would otherwise keep its high-water mark for as long as the worker lives.
         pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def annotate(

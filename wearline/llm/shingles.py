@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from wearline.llm.batches import Words, list_column, python_bytes, run_starts, slices, whole
+from wearline.llm.batches import Words, list_column, python_bytes, release_memory, run_starts, slices, whole
 
 # The owner of a shingle that different sets have. Fingerprints are odd, so none is mistaken for it.
 SHARED = 0
@@ -73,7 +73,8 @@ def count_private_shingles(docs: DataFrame, width: int, share: float, total_shin
             yield _blocks(*_sole_owners(np.concatenate(shingles), np.concatenate(owners)), buckets)
 
     def credit_owners(blocks: pa.Table) -> pa.Table:
-        _, owners = _sole_owners(*_postings(blocks))
+        owners = _sole_owners(*_postings(blocks))[1]
+        release_memory()
         return pa.Table.from_batches([_blocks(*np.unique(owners[owners != SHARED], return_counts=True), buckets)])
 
     def add_up(blocks: pa.Table) -> pa.Table:

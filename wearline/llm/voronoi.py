@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.sql import named
-from wearline.llm.batches import list_column, list_rows, run_starts
+from wearline.llm.batches import list_column, list_rows, release_memory, run_starts
 from wearline.llm.components import spanning_stars
 from wearline.llm.tables import stored
 from wearline.plans.segments import first_rows
@@ -155,6 +155,7 @@ def join_regions(regions: DataFrame, join: MetricJoin, every_link: bool, circles
                 stars = spanning_stars(np.append(links[0][0], larger), np.append(links[0][1], smaller))
                 links[0] = (*stars, np.full(len(stars[0]), np.nan))
         larger, smaller, similarity = map(np.concatenate, zip(*links))
+        release_memory()
         return pa.table({"id": ids[larger], "other": ids[smaller], "similarity": pa.array(similarity, from_pandas=True)})
 
     ready, found, tangled = [], [], []
