@@ -115,5 +115,5 @@ def test_filed_runs_are_listed_and_read_by_tasks_and_a_failed_filing_adds_nothin
     archive.file_by_run(rows.limit(3), str(tmp_path), "trials")
     with pytest.raises(Exception, match="disk full"):
         archive.file_by_run(rows.where("assert_true(text != 'é59', 'disk full') IS NULL"), str(tmp_path), "log")
-    filed = archive.read_filed(spark, str(tmp_path), "log", "run_id bigint, text string, score double, at timestamp_ntz")
+    filed = archive.read_filed(spark, str(tmp_path), "log", rows.schema.toNullable().toDDL())
     assert sorted(map(repr, filed.collect())) == sorted(map(repr, rows.collect())) and not filed.inputFiles()

@@ -20,7 +20,7 @@ from wearline.ml.families import RANDOM_FOREST, candidate
 from wearline.ml.fitting import fit_model, prepare
 from wearline.operators.folds import with_folds
 from wearline.operators.metrics import regression_metrics
-from wearline.operators.temporal import rolling_statistics
+from wearline.operators.temporal import Placement, rolling_statistics
 from wearline.plans.joins import Lookup, sift
 from wearline.plans.sizing import LEARNED_ROWS_SETTING, STORED_VALUES_SETTING
 from wearline.queries import inputs
@@ -79,7 +79,9 @@ def test_the_regimes_of_a_large_fleet_are_held_out_one_after_another(spark, soun
     assert len(threads) == 1
 
 
-def test_a_large_fleet_is_cross_validated_on_the_usual_folds_without_storing_vectors(frugal, sound_data, stored_columns):
+def test_a_large_fleet_is_cross_validated_on_the_usual_folds_without_storing_vectors(
+    frugal, sound_data, stored_columns
+):
     train = inputs.series(frugal, sound_data, "train")
     held_out = search.out_of_fold_predictions(prepare(train, FEW_SENSORS, 2)[1], FOREST, 2, FEW_SENSORS)
     assert "features" not in stored_columns and held_out.first().mean_rmse < 0.6 * BASELINE_RMSE
@@ -140,3 +142,15 @@ def test_stored_tables_are_tightly_compressed(spark, tmp_path):
     stores.KeyedTable(spark, str(tmp_path), ["id"]).upsert(spark.range(10))
     (file,) = tmp_path.glob("rows/*/*/*.parquet")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+@pytest.mark.parametrize("by_number", [False, True])
+def test_placed_readings_are_shuffled_once_whether_or_not_series_are_cut(spark, strained, by_number):
+    for session in (spark, strained):
+        rows = session.range(300).selectExpr(
+            "id AS record_id", "STRING(id % 2) AS split", "STRING(id % 2) AS subset", "id % 2 AS unit_number",
+            "id DIV 2 AS time_in_cycles", "id * id AS sensor_2",
+        )
+        placement = Placement(3, by_number=by_number)
+        placed = rolling_statistics(rows, ["sensor_2"], ["diff"], ["record_id"], placement=placement)
+        assert plan_of(placed).count("Exchange") == 1

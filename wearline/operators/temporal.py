@@ -24,7 +24,7 @@ from wearline.functions.rolling import POSITION, VALUES, append_statistics
 from wearline.functions.sql import array, assigned, ident, idents, named
 from wearline.layout import ENGINES, Layout
 from wearline.operators.normalization import SUFFIX
-from wearline.plans.segments import LEAD_IN, SEGMENT, cut_into_segments
+from wearline.plans.segments import LEAD_IN, SEGMENT, Segments, cut_into_segments
 from wearline.plans.sizing import Extent
 from wearline.plans.staging import materialize
 
@@ -44,10 +44,12 @@ class Placement(NamedTuple):
     stored: bool = False
     by_number: bool = False
 
-    def deal(self, segmented: DataFrame, layout: Layout) -> DataFrame:
+    def deal(self, segments: Segments, layout: Layout) -> DataFrame:
+        # Spark drops a constant segment from the window's key, and would shuffle again if it were part of this one.
+        key = [*layout.unit_key, *([] if segments.cut_groups is None else [SEGMENT])]
         if self.by_number:
-            return segmented.repartitionByRange(self.tasks, *dict.fromkeys([layout.unit, *layout.unit_key]), SEGMENT)
-        return segmented.repartition(self.tasks, *layout.unit_key, SEGMENT)
+            return segments.rows.repartitionByRange(self.tasks, *dict.fromkeys([layout.unit, *key]))
+        return segments.rows.repartition(self.tasks, *key)
 
 
 def moving_moments(windows: Sequence[int] = DEFAULT_WINDOWS) -> list[str]:
@@ -110,7 +112,7 @@ def rolling_statistics(
         f"{_as_doubles(columns)} AS {VALUES}",
     )
     segments = cut_into_segments(packed, layout.unit_key, layout.series_order, lookback(statistics), extent)
-    placed = placement.deal(segments.rows, layout) if placement else segments.rows
+    placed = placement.deal(segments, layout) if placement else segments.rows
     numbered = (
         placed.withColumns(assigned({POSITION: f"row_number() OVER ({segments.window})"}))
         .sortWithinPartitions(*layout.unit_key, SEGMENT, *layout.series_order)

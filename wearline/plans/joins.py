@@ -32,7 +32,7 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows whose keys may be among those ``wanted``, and the rows whose keys certainly are not. Neither is shuffled.
+    """The rows whose keys may be among those ``wanted``, and the rows whose keys certainly are not. No shuffle.
 
     Each wanted key sets the bit of its hash. A join that matches few of many wide rows then needs only the first part.
     """
