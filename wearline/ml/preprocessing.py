@@ -215,8 +215,18 @@ class Preprocessor(Stage, Estimator):
         stages, unpruned = self._fit_unpruned(train, extent)
         return self._pruned(stages, materialize(unpruned) if self.can_store_features(train, extent) else unpruned)
 
-    def _fit_unpruned(self, train: DataFrame, extent: Extent | None) -> tuple[list[Transformer], DataFrame]:
-        layout, rows = self.layout, model_columns(train, self.layout)
+    def fit_placed(
+        self, train: DataFrame, extent: Extent, placement: Placement, carry: Sequence[str] = ()
+    ) -> tuple[PipelineModel, DataFrame]:
+        """``fit_transform`` with one placement of the readings for the pruner and the result, which keeps ``carry``."""
+        stages, unpruned = self._fit_unpruned(train, extent, placement, carry)
+        model = self._pruned(stages, unpruned.drop(*carry))[0]
+        return model, selector_of(model).transform(unpruned)
+
+    def _fit_unpruned(
+        self, train: DataFrame, extent: Extent | None, placement: Placement | None = None, carry: Sequence[str] = ()
+    ) -> tuple[list[Transformer], DataFrame]:
+        layout, rows = self.layout, model_columns(train, self.layout, carry)
         stages, scaling = [ReadingCleaner(layout)], layout
         if self.centres:
             stages.append(ConditionLabeller(layout, self.centres, self.scales))
@@ -225,7 +235,7 @@ class Preprocessor(Stage, Estimator):
         dropper = ConstantDropper(layout).from_moments(moments)
         normalizer = RegimeNormalizer(scaling.without(dropper.columns), not self.centres).from_moments(moments)
         stages += [dropper, normalizer, RawColumnDropper(), TrendFeatures(layout, self.windows)]
-        return stages, transform_series(PipelineModel(stages), rows, extent)
+        return stages, transform_series(PipelineModel(stages), rows, extent, placement)
 
     def _pruned(self, stages: list[Transformer], unpruned: DataFrame) -> tuple[PipelineModel, DataFrame]:
         selector = CorrelationPruner(self.layout, self.threshold).fit(unpruned)
@@ -248,10 +258,10 @@ def rows_needed(model: PipelineModel) -> int:
     return 1 + lookback(all_statistics(trends.windows))
 
 
-def model_columns(rows: DataFrame, layout: Layout = ENGINES) -> DataFrame:
-    """Narrows a table to those of the ids, the measures and the target that it has."""
-    present = set(rows.columns)
-    return rows.selectExpr(*(ident(name) for name in [*layout.ids, *layout.measures, layout.target] if name in present))
+def model_columns(rows: DataFrame, layout: Layout = ENGINES, carry: Sequence[str] = ()) -> DataFrame:
+    """Narrows a table to those of the ids, the measures, the target and the columns to ``carry`` that it has."""
+    present, wanted = set(rows.columns), [*layout.ids, *layout.measures, layout.target, *carry]
+    return rows.selectExpr(*(ident(name) for name in wanted if name in present))
 
 
 def selector_of(model: PipelineModel) -> FeatureSelector:

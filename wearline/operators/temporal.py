@@ -26,7 +26,7 @@ from wearline.layout import ENGINES, Layout
 from wearline.operators.normalization import SUFFIX
 from wearline.plans.segments import LEAD_IN, SEGMENT, Segments, cut_into_segments
 from wearline.plans.sizing import Extent
-from wearline.plans.staging import materialize
+from wearline.plans.staging import materialize_packed
 
 DEFAULT_WINDOWS = (5, 20)
 
@@ -118,15 +118,15 @@ def rolling_statistics(
         .sortWithinPartitions(*layout.unit_key, SEGMENT, *layout.series_order)
         .selectExpr(*map(ident, carried), LEAD_IN, VALUES, POSITION)
     )
-    if placement and placement.stored:
-        numbered = materialize(numbered)
 
     passed_on = [*carried, LEAD_IN, *([VALUES] if unpacked else [])]
     kernel = partial(append_statistics, keep=passed_on, statistics=list(statistics), windows=window_sizes(statistics))
     lists = [
         StructField(name, ArrayType(ByteType() if name.endswith("_valid") else DoubleType())) for name in statistics
     ]
-    computed = numbered.mapInArrow(kernel, StructType([*(numbered.schema[name] for name in passed_on), *lists]))
+    schema = StructType([*(numbered.schema[name] for name in passed_on), *lists])
+    is_stored = placement and placement.stored
+    computed = materialize_packed(numbered, kernel, schema) if is_stored else numbered.mapInArrow(kernel, schema)
     restored = {name: unpacked.get(name, ident(name)) for name in keep}
     return computed.where(f"NOT {LEAD_IN}").select(*named(restored), *statistics)
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from wearline.functions import packing
 from wearline.session import is_local
 
 log = logging.getLogger(__name__)
@@ -66,6 +67,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_packed(
+    rows: DataFrame, function: Callable[[Iterator], Iterator] = iter, schema: StructType | None = None
+) -> DataFrame:
+    """``materialize`` for rows as many as the readings: the copy is compressed, and the shuffles before it are let go.
+
+    Rows keep their partition and order. A ``function`` and its ``schema``, as for ``mapInArrow``, apply on every read.
+    """
+    packed = rows.mapInArrow(packing.pack, packing.SCHEMA)
+    stored, unpack = materialize(packed), packing.unpack
+    packed.rdd.cleanShuffleDependencies(blocking=True)
+    return stored.mapInArrow(lambda batches: function(unpack(batches)), schema or rows.schema)
+
+
 @contextmanager
 def held_on_executors(rows: DataFrame) -> Iterator[DataFrame]:
     """For a block that reads rows many times: executors keep them until it ends. A lost one rereads the checkpoint."""
