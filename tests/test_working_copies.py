@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import random
 from pathlib import Path
 
-from tests.compare import plan_of
+import pytest
+
+from tests import fleets
+from tests.compare import plan_of, rows_of
 from tests.test_binned_forest import as_large_fleet
+from tests.test_large_fleets import FOREST
 from tests.test_models import FEW_SENSORS
-from wearline.ml.fitting import prepare
+from wearline.jobs.scoring import score_uploads
+from wearline.ml.fitting import fit_model, prepare
 from wearline.ml.preprocessing import CorrelationPruner
 from wearline.operators.readings import usable
 from wearline.plans.staging import materialize, materialize_packed
@@ -35,3 +41,41 @@ def test_pruning_and_learning_share_one_shuffle_of_a_large_fleet(spark, sound_da
     monkeypatch.setattr(CorrelationPruner, "fit", lambda pruner, rows: plans.append(plan_of(rows)) or fit(pruner, rows))
     prepare(usable(as_large_fleet(spark, sound_data)[0], "train"), FEW_SENSORS)
     assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
+@pytest.fixture(scope="module")
+def saved_model(spark, sound_data, tmp_path_factory):
+    path = f"{tmp_path_factory.mktemp('saved')}/model"
+    fit_model(usable(as_large_fleet(spark, sound_data)[0], "train"), FOREST, FEW_SENSORS).save(path)
+    return path
+
+
+@pytest.fixture
+def unpacked_columns(spark, monkeypatch):
+    """The names of all columns that have been checkpointed as they are."""
+    kind, seen = type(spark.range(0)), set()
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda rows: seen.update(rows.columns) or checkpoint(rows))
+    return seen
+
+
+@pytest.fixture
+def content():
+    return fleets.upload_text(fleets.engine(random.Random(9), "test", "FD001", 1, 40))
+
+
+@pytest.fixture
+def uploads(spark, content, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    fleets.write_table(tmp_path / "inbox" / "1.parquet", "upload_files", fleets.uploads([content]))
+    return spark.read.parquet(f"{tmp_path}/inbox")
+
+
+def assert_life_runs_out(scores):
+    predictions = [row[1] for row in rows_of(scores, "row_no", "prediction")]
+    assert len(predictions) == 40 and predictions[0] > predictions[-1]
+
+
+def test_uploads_are_scored_from_a_packed_copy(saved_model, uploads, unpacked_columns, tmp_path):
+    assert_life_runs_out(score_uploads(uploads, saved_model, f"{tmp_path}/scores").predictions.read())
+    assert "sensor_2" not in unpacked_columns
