@@ -18,6 +18,7 @@ from wearline.ml.preprocessing import CorrelationPruner
 from wearline.operators.readings import usable
 from wearline.plans.staging import materialize, materialize_packed
 from wearline.queries import inputs
+from wearline.streaming import arrivals
 
 
 def test_a_packed_copy_has_the_same_rows_in_the_same_places_and_is_smaller(spark, rough_data):
@@ -79,3 +80,9 @@ def assert_life_runs_out(scores):
 def test_uploads_are_scored_from_a_packed_copy(saved_model, uploads, unpacked_columns, tmp_path):
     assert_life_runs_out(score_uploads(uploads, saved_model, f"{tmp_path}/scores").predictions.read())
     assert "sensor_2" not in unpacked_columns
+
+
+def test_a_stream_leaves_only_packed_copies_of_its_batches(spark, saved_model, uploads, unpacked_columns, tmp_path):
+    stream = spark.readStream.schema(uploads.schema).parquet(f"{tmp_path}/inbox")
+    assert_life_runs_out(arrivals.score_uploads(stream, saved_model, f"{tmp_path}/scores").result())
+    assert "sensor_2" not in unpacked_columns
