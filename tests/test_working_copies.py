@@ -12,6 +12,7 @@ from tests.compare import plan_of, rows_of
 from tests.test_binned_forest import as_large_fleet
 from tests.test_large_fleets import FOREST
 from tests.test_models import FEW_SENSORS
+from wearline.jobs.folder_scoring import score_folder
 from wearline.jobs.scoring import score_uploads
 from wearline.ml.fitting import fit_model, prepare
 from wearline.ml.preprocessing import CorrelationPruner
@@ -86,3 +87,10 @@ def test_a_stream_leaves_only_packed_copies_of_its_batches(spark, saved_model, u
     stream = spark.readStream.schema(uploads.schema).parquet(f"{tmp_path}/inbox")
     assert_life_runs_out(arrivals.score_uploads(stream, saved_model, f"{tmp_path}/scores").result())
     assert "sensor_2" not in unpacked_columns
+
+
+def test_a_folder_is_scored_from_packed_lines(spark, saved_model, content, unpacked_columns, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "engine.csv").write_text(content)
+    assert_life_runs_out(score_folder(spark, f"{tmp_path}/inbox", saved_model, f"{tmp_path}/scores").read())
+    assert not unpacked_columns & {"line", "sensor_2"}
