@@ -12,9 +12,10 @@ from tests.compare import plan_of, rows_of
 from tests.test_binned_forest import as_large_fleet
 from tests.test_large_fleets import FOREST
 from tests.test_models import FEW_SENSORS
+from wearline.jobs.features import build_features
 from wearline.jobs.folder_scoring import score_folder
 from wearline.jobs.scoring import score_uploads
-from wearline.ml.fitting import fit_model, prepare
+from wearline.ml.fitting import fit_model, prepare, training_vectors
 from wearline.ml.preprocessing import CorrelationPruner
 from wearline.operators.readings import usable
 from wearline.plans.staging import materialize, materialize_packed
@@ -94,3 +95,10 @@ def test_a_folder_is_scored_from_packed_lines(spark, saved_model, content, unpac
     (tmp_path / "inbox" / "engine.csv").write_text(content)
     assert_life_runs_out(score_folder(spark, f"{tmp_path}/inbox", saved_model, f"{tmp_path}/scores").read())
     assert not unpacked_columns & {"line", "sensor_2"}
+
+
+def test_a_large_saved_feature_table_is_learned_from_where_it_lies(spark, sound_data, unpacked_columns, tmp_path):
+    built = build_features(*as_large_fleet(spark, sound_data), str(tmp_path), FEW_SENSORS)
+    vectors = training_vectors(built.preprocessor, built.train)
+    assert "features" not in unpacked_columns and "Exchange" not in plan_of(vectors)
+    assert rows_of(vectors, "record_id", "rul") == rows_of(built.train, "record_id", "rul")
