@@ -6,18 +6,23 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 
 from tests import fleets
 from tests.compare import plan_of, rows_of
 from tests.test_binned_forest import as_large_fleet
 from tests.test_large_fleets import FOREST
-from tests.test_models import FEW_SENSORS
+from tests.test_models import BASELINE_RMSE, FEW_SENSORS, TINY_GRID
 from wearline.jobs.features import build_features
 from wearline.jobs.folder_scoring import score_folder
 from wearline.jobs.scoring import score_uploads
+from wearline.ml.families import grid_candidates
 from wearline.ml.fitting import fit_model, prepare, training_vectors
 from wearline.ml.preprocessing import CorrelationPruner
+from wearline.ml.search import score_candidates
+from wearline.ml.trials import search_digest
 from wearline.operators.readings import usable
+from wearline.plans.sizing import UNBINNED_VALUES_SETTING
 from wearline.plans.staging import materialize, materialize_packed
 from wearline.queries import inputs
 from wearline.streaming import arrivals
@@ -102,3 +107,22 @@ def test_a_large_saved_feature_table_is_learned_from_where_it_lies(spark, sound_
     vectors = training_vectors(built.preprocessor, built.train)
     assert "features" not in unpacked_columns and "Exchange" not in plan_of(vectors)
     assert rows_of(vectors, "record_id", "rul") == rows_of(built.train, "record_id", "rul")
+
+
+@pytest.fixture
+def middling(spark, sound_data, monkeypatch):
+    """A session in which the fleet is just small enough for one fit by Spark ML, whose learners are out of order."""
+    session, vectors = spark.newSession(), prepare(inputs.series(spark, sound_data, "train"), FEW_SENSORS)[1]
+    session.conf.set(UNBINNED_VALUES_SETTING, str(vectors.count() * len(vectors.first().features)))
+    for learner in (DecisionTreeRegressor, GBTRegressor, RandomForestRegressor):
+        monkeypatch.setattr(learner, "_fit", None)
+    return session
+
+
+def test_a_search_bins_a_fleet_that_a_single_fit_would_not(middling, sound_data, tmp_path):
+    vectors = prepare(inputs.series(middling, sound_data, "train"), FEW_SENSORS, fits=2)[1]
+    trials = score_candidates(vectors, grid_candidates(TINY_GRID), str(tmp_path), 2, FEW_SENSORS)
+    best = dict(rows_of(trials.groupBy("model").min("mean_rmse")))
+    assert best.keys() == TINY_GRID.keys() and max(best.values()) < 0.6 * BASELINE_RMSE
+    folded = vectors.selectExpr("*", "1 AS fold")
+    assert search_digest(folded, 12) != search_digest(folded.withMetadata("features", {}), 12)
