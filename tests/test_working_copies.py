@@ -15,8 +15,10 @@ from tests.test_large_fleets import FOREST
 from tests.test_models import BASELINE_RMSE, FEW_SENSORS, TINY_GRID
 from wearline.jobs.features import build_features
 from wearline.jobs.folder_scoring import score_folder
+from wearline.jobs.runs import Run
 from wearline.jobs.scoring import score_uploads
-from wearline.ml.families import grid_candidates
+from wearline.jobs.training import train_from_readings
+from wearline.ml.families import ADABOOST, grid_candidates
 from wearline.ml.fitting import fit_model, prepare, training_vectors
 from wearline.ml.preprocessing import CorrelationPruner
 from wearline.ml.search import score_candidates
@@ -126,3 +128,10 @@ def test_a_search_bins_a_fleet_that_a_single_fit_would_not(middling, sound_data,
     assert best.keys() == TINY_GRID.keys() and max(best.values()) < 0.6 * BASELINE_RMSE
     folded = vectors.selectExpr("*", "1 AS fold")
     assert search_digest(folded, 12) != search_digest(folded.withMetadata("features", {}), 12)
+
+
+def test_the_winner_is_refitted_by_the_learner_that_scored_it(middling, sound_data, tmp_path):
+    tables = inputs.telemetry(middling, sound_data), inputs.truth(middling, sound_data)
+    run, candidates = Run.start(middling, str(tmp_path)), grid_candidates(TINY_GRID, [ADABOOST])
+    trained = train_from_readings(*tables, run, candidates, FEW_SENSORS, folds=2)
+    assert trained.metrics["test_rmse"] < 0.6 * BASELINE_RMSE
