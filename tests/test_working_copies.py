@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 
 from tests import fleets
-from tests.compare import plan_of, rows_of
+from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.test_binned_forest import as_large_fleet
 from tests.test_large_fleets import FOREST
 from tests.test_models import BASELINE_RMSE, FEW_SENSORS, TINY_GRID
@@ -24,6 +24,7 @@ from wearline.ml.preprocessing import CorrelationPruner
 from wearline.ml.search import score_candidates
 from wearline.ml.trials import search_digest
 from wearline.operators.readings import usable
+from wearline.operators.temporal import Placement, rolling_statistics
 from wearline.plans.sizing import UNBINNED_VALUES_SETTING
 from wearline.plans.staging import materialize, materialize_packed
 from wearline.queries import inputs
@@ -97,6 +98,33 @@ def test_a_stream_leaves_only_packed_copies_of_its_batches(spark, saved_model, u
     assert "sensor_2" not in unpacked_columns
 
 
+def test_neither_a_fit_nor_a_batch_leaves_its_readings_on_disk(spark, sound_data, uploads, monkeypatch, tmp_path):
+    def watched(rows):
+        stored = checkpoint(rows)
+        if rows.columns == ["batch"]:
+            copies.append(Path(stored._jdf.logicalPlan().rdd().getCheckpointFile().get().removeprefix("file:")))
+        return stored
+
+    copies, checkpoint = [], type(uploads).checkpoint
+    monkeypatch.setattr(type(uploads), "checkpoint", watched)
+    fit_model(usable(as_large_fleet(spark, sound_data)[0], "train"), FOREST, FEW_SENSORS).save(f"{tmp_path}/model")
+    stream = spark.readStream.schema(uploads.schema).parquet(f"{tmp_path}/inbox")
+    assert_life_runs_out(arrivals.score_uploads(stream, f"{tmp_path}/model", f"{tmp_path}/scores").result())
+    assert len(copies) >= 2 and not any(copy.exists() for copy in copies)
+
+
+def test_readings_that_are_placed_in_waves_get_the_same_trends(spark, strained):
+    for session in (spark, strained):
+        rows = session.range(900).selectExpr(
+            "id AS record_id", "'train' AS split", "'FD001' AS subset", "id % 9 AS unit_number",
+            "id DIV 9 AS time_in_cycles", "id * id AS sensor_2",
+        )
+        wanted = rows, ["sensor_2"], ["diff", "rmean3"], ["record_id"]
+        placed = rolling_statistics(*wanted, placement=Placement(4, stored=True, waves=2))
+        assert_same_rows(rows_of(placed), rows_of(rolling_statistics(*wanted)))
+        assert placed.rdd.getNumPartitions() == 4
+
+
 def test_a_folder_is_scored_from_packed_lines(spark, saved_model, content, unpacked_columns, tmp_path):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "engine.csv").write_text(content)

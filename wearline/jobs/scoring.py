@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wearline.jobs.runs import load_model
 from wearline.ml.preprocessing import selector_of
 from wearline.ml.scoring import predict_uploads
-from wearline.plans.staging import run_together
+from wearline.plans.staging import run_together, temporary_copies
 from wearline.sources.stores import KeyedTable, key_range, write_once
 from wearline.sources.uploads import UPLOAD, open_uploads
 
@@ -44,9 +44,13 @@ def score_batch(model: PipelineModel, folder: str, uploads: DataFrame, batch: in
 
     A partition appears whole and only once, so a batch that is replayed adds just what it had not finished.
     """
+    def write_predictions() -> None:
+        with temporary_copies(uploads.sparkSession):
+            write_once(predict_uploads(model, files), f"{folder}/predictions/batch={batch}")
+
     files = open_uploads(uploads, selector_of(model).layout)
     run_together(uploads.sparkSession, [
-        lambda: write_once(predict_uploads(model, files), f"{folder}/predictions/batch={batch}"),
+        write_predictions,
         lambda: write_once(files.select(*_FILE_COLUMNS), f"{folder}/files/batch={batch}"),
     ])
 

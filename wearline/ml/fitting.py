@@ -16,8 +16,8 @@ from wearline.operators.folds import unit_folds
 from wearline.operators.labels import labelled_series
 from wearline.operators.temporal import Placement
 from wearline.plans.joins import Lookup
-from wearline.plans.sizing import is_cheap_to_store, is_worth_binning, tasks_for
-from wearline.plans.staging import materialize
+from wearline.plans.sizing import is_cheap_to_store, is_worth_binning, tasks_for, waves_for
+from wearline.plans.staging import materialize, temporary_copies
 
 # Every task of a tree learner returns statistics for all open nodes. For fewer values than this, that is most of its
 # work, and one task more makes a fit slower.
@@ -74,13 +74,14 @@ def prepare(
     if estimator.can_store_features(labelled, extent):
         preprocessor, features = estimator.fit_transform(labelled, extent)
         return preprocessor, training_vectors(preprocessor, features, fits)
-    placement = Placement(tasks_for(train.sparkSession, extent.total), stored=True)
+    spark = train.sparkSession
+    placement = Placement(tasks_for(spark, extent.total), stored=True, waves=waves_for(spark, extent.total))
     if folds:
         units = unit_folds(labelled.where(f"{ident(layout.target)} IS NOT NULL"), folds, layout).drop("n_rows")
         labelled = Lookup(units, layout.unit_key).attach(labelled, layout.record)
-    preprocessor, features = estimator.fit_placed(labelled, extent, placement, ["fold"] if folds else [])
+    preprocessor, features = estimator.fit_placed(labelled, extent, placement, ["fold"] if folds else [], train)
     vectors = feature_vectors(preprocessor, _labelled(preprocessor, features))
-    if is_worth_binning(train.sparkSession, fits * extent.total * len(selector_of(preprocessor).features)):
+    if is_worth_binning(spark, fits * extent.total * len(selector_of(preprocessor).features)):
         vectors = marked_for_binning(vectors, extent.total, layout.ids)
     return preprocessor, vectors
 
@@ -92,5 +93,6 @@ def combine(preprocessor: PipelineModel, regressor: Transformer) -> PipelineMode
 
 def fit_model(train: DataFrame, candidate: Candidate, layout: Layout = ENGINES, seed: int = SEED) -> PipelineModel:
     """Fits the preprocessor and the candidate on usable train readings."""
-    preprocessor, vectors = prepare(train, layout)
-    return combine(preprocessor, candidate.learner(layout.target, seed).fit(vectors))
+    with temporary_copies(train.sparkSession):
+        preprocessor, vectors = prepare(train, layout)
+        return combine(preprocessor, candidate.learner(layout.target, seed).fit(vectors))

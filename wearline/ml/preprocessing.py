@@ -216,22 +216,36 @@ class Preprocessor(Stage, Estimator):
         return self._pruned(stages, materialize(unpruned) if self.can_store_features(train, extent) else unpruned)
 
     def fit_placed(
-        self, train: DataFrame, extent: Extent, placement: Placement, carry: Sequence[str] = ()
+        self,
+        train: DataFrame,
+        extent: Extent,
+        placement: Placement,
+        carry: Sequence[str] = (),
+        unlabelled: DataFrame | None = None,
     ) -> tuple[PipelineModel, DataFrame]:
-        """``fit_transform`` with one placement of the readings for the pruner and the result, which keeps ``carry``."""
-        stages, unpruned = self._fit_unpruned(train, extent, placement, carry)
+        """``fit_transform`` with one placement of the readings for the pruner and the result, which keeps ``carry``.
+
+        Scales need no labels. Given the same readings ``unlabelled``, they are learned without a join.
+        """
+        stages, unpruned = self._fit_unpruned(train, extent, placement, carry, unlabelled)
         model = self._pruned(stages, unpruned.drop(*carry))[0]
         return model, selector_of(model).transform(unpruned)
 
     def _fit_unpruned(
-        self, train: DataFrame, extent: Extent | None, placement: Placement | None = None, carry: Sequence[str] = ()
+        self,
+        train: DataFrame,
+        extent: Extent | None,
+        placement: Placement | None = None,
+        carry: Sequence[str] = (),
+        unlabelled: DataFrame | None = None,
     ) -> tuple[list[Transformer], DataFrame]:
         layout, rows = self.layout, model_columns(train, self.layout, carry)
         stages, scaling = [ReadingCleaner(layout)], layout
         if self.centres:
             stages.append(ConditionLabeller(layout, self.centres, self.scales))
             scaling = replace(layout, regime=CONDITION_NAME)
-        moments = regime_moments(PipelineModel(stages).transform(rows), scaling)
+        measured = rows if unlabelled is None else model_columns(unlabelled, layout)
+        moments = regime_moments(PipelineModel(stages).transform(measured), scaling)
         dropper = ConstantDropper(layout).from_moments(moments)
         normalizer = RegimeNormalizer(scaling.without(dropper.columns), not self.centres).from_moments(moments)
         stages += [dropper, normalizer, RawColumnDropper(), TrendFeatures(layout, self.windows)]

@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -26,7 +26,7 @@ from wearline.layout import ENGINES, Layout
 from wearline.operators.normalization import SUFFIX
 from wearline.plans.segments import LEAD_IN, SEGMENT, Segments, cut_into_segments
 from wearline.plans.sizing import Extent
-from wearline.plans.staging import materialize_packed
+from wearline.plans.staging import in_waves, materialize_packed
 
 DEFAULT_WINDOWS = (5, 20)
 
@@ -38,18 +38,22 @@ class Placement(NamedTuple):
         tasks: the number of partitions.
         stored: keeps the sorted readings, so that every pass gets the same rows in the same order without a shuffle.
         by_number: gives a task units with neighbouring numbers, as the partitions of a stored table have them.
+        waves: in how many turns the units are moved. If they are stored, each turn's shuffle is let go before the next.
     """
 
     tasks: int
     stored: bool = False
     by_number: bool = False
+    waves: int = 1
 
-    def deal(self, segments: Segments, layout: Layout) -> DataFrame:
+    def deal(self, segments: Segments, layout: Layout) -> list[DataFrame]:
+        """The rows of each wave in their partitions."""
         # Spark drops a constant segment from the window's key, and would shuffle again if it were part of this one.
         key = [*layout.unit_key, *([] if segments.cut_groups is None else [SEGMENT])]
+        waves = in_waves(segments.rows, layout.unit_key, self.waves)
         if self.by_number:
-            return segments.rows.repartitionByRange(self.tasks, *dict.fromkeys([layout.unit, *key]))
-        return segments.rows.repartition(self.tasks, *key)
+            return [rows.repartitionByRange(self.tasks, *dict.fromkeys([layout.unit, *key])) for rows in waves]
+        return [rows.repartition(self.tasks, *key) for rows in waves]
 
 
 def moving_moments(windows: Sequence[int] = DEFAULT_WINDOWS) -> list[str]:
@@ -112,21 +116,25 @@ def rolling_statistics(
         f"{_as_doubles(columns)} AS {VALUES}",
     )
     segments = cut_into_segments(packed, layout.unit_key, layout.series_order, lookback(statistics), extent)
-    placed = placement.deal(segments, layout) if placement else segments.rows
-    numbered = (
+    waves = [
         placed.withColumns(assigned({POSITION: f"row_number() OVER ({segments.window})"}))
         .sortWithinPartitions(*layout.unit_key, SEGMENT, *layout.series_order)
         .selectExpr(*map(ident, carried), LEAD_IN, VALUES, POSITION)
-    )
+        for placed in (placement.deal(segments, layout) if placement else [segments.rows])
+    ]
 
     passed_on = [*carried, LEAD_IN, *([VALUES] if unpacked else [])]
     kernel = partial(append_statistics, keep=passed_on, statistics=list(statistics), windows=window_sizes(statistics))
     lists = [
         StructField(name, ArrayType(ByteType() if name.endswith("_valid") else DoubleType())) for name in statistics
     ]
-    schema = StructType([*(numbered.schema[name] for name in passed_on), *lists])
+    schema = StructType([*(waves[0].schema[name] for name in passed_on), *lists])
     is_stored = placement and placement.stored
-    computed = materialize_packed(numbered, kernel, schema) if is_stored else numbered.mapInArrow(kernel, schema)
+    computed = reduce(DataFrame.union, [
+        materialize_packed(wave, kernel, schema) if is_stored else wave.mapInArrow(kernel, schema) for wave in waves
+    ])
+    if len(waves) > 1:
+        computed = computed.coalesce(placement.tasks)
     restored = {name: unpacked.get(name, ident(name)) for name in keep}
     return computed.where(f"NOT {LEAD_IN}").select(*named(restored), *statistics)
 

@@ -23,6 +23,10 @@ LEARNED_ROWS_SETTING = "spark.wearline.maxRowsLearnedAtOnce"
 DEFAULT_LEARNED_ROWS = 5_000_000
 UNBINNED_VALUES_SETTING = "spark.wearline.maxUnbinnedValues"
 DEFAULT_UNBINNED_VALUES = 5_000_000
+WAVE_ROWS_SETTING = "spark.wearline.rowsPerWave"
+DEFAULT_WAVE_ROWS = 2_000_000
+# Each wave reads its source again, so their number must not grow with it.
+MAX_WAVES = 4
 
 
 class Extent(NamedTuple):
@@ -60,6 +64,11 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
     return min(cores * math.ceil(n_rows / (cores * ROWS_PER_TASK)), math.ceil(n_rows / DEFAULT_MIN_SHARE)) or 1
 
 
+def waves_for(spark: SparkSession, n_rows: int) -> int:
+    """In how many turns so many wide rows are shuffled, so that only one turn's shuffle files are on disk at a time."""
+    return min(math.ceil(n_rows / int(spark.conf.get(WAVE_ROWS_SETTING, str(DEFAULT_WAVE_ROWS)))), MAX_WAVES) or 1
+
+
 def learners_at_once(spark: SparkSession, n_rows: int) -> int:
     """Each learner keeps its own binned copy of the rows on the executors, so the more rows, the fewer side by side."""
     return max(1, int(spark.conf.get(LEARNED_ROWS_SETTING, str(DEFAULT_LEARNED_ROWS))) // max(n_rows, 1))

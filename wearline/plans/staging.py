@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from wearline.functions import packing
+from wearline.functions.sql import idents
 from wearline.session import is_local
 
 log = logging.getLogger(__name__)
@@ -27,6 +29,8 @@ ACTIONS_AT_ONCE = 8
 
 T = TypeVar("T")
 
+_temporary: ContextVar[list[DataFrame]] = ContextVar("temporary")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, which also becomes the session's checkpoint folder if it has none.
@@ -76,10 +80,33 @@ def materialize_packed(
     """
     packed = rows.mapInArrow(packing.pack, packing.SCHEMA)
     stored, unpack = materialize(packed), packing.unpack
+    _temporary.get([]).append(stored)
     packed.rdd.cleanShuffleDependencies(blocking=True)
     return stored.mapInArrow(lambda batches: function(unpack(batches)), schema or rows.schema)
 
 
+@contextmanager
+def temporary_copies(spark: SparkSession) -> Iterator[None]:
+    """Removes the copies that ``materialize_packed`` makes in this block and thread. Nothing may read them after it.
+
+    Spark itself removes a checkpoint only if told so at its start, and then not before a garbage collection.
+    """
+    token = _temporary.set(made := [])
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for copy in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(copy._jdf.logicalPlan().rdd().getCheckpointFile().get())
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def in_waves(rows: DataFrame, key: Sequence[str], waves: int) -> list[DataFrame]:
+    """Divides the rows into so many tables, with all rows of a key in one."""
+    wave_of_row = f"pmod(xxhash64({idents(key)}), {waves})"
+    return [rows.where(f"{wave_of_row} = {wave}") for wave in range(waves)] if waves > 1 else [rows]
+
+
 @contextmanager
 def held_on_executors(rows: DataFrame) -> Iterator[DataFrame]:
     """For a block that reads rows many times: executors keep them until it ends. A lost one rereads the checkpoint."""
