@@ -61,3 +61,17 @@ def test_the_forest_of_a_large_fleet_grows_from_blocks(spark, sound_data, monkey
     small = candidate(RANDOM_FOREST, trees=5, depth=4)
     trained = train_one(*as_large_fleet(spark, sound_data), small, str(tmp_path), FEW_SENSORS)
     assert trained.metrics["test_rmse"] < 0.6 * BASELINE_RMSE
+
+
+def test_a_deep_forest_sums_the_rows_of_each_node_from_blocks_that_lie_by_column(spark, monkeypatch):
+    def by_column(*arguments, **options):
+        rows = binned(*arguments, **options)
+        assert all(rows.blocks.map(lambda block: block["bins"].flags.f_contiguous).collect())
+        return rows
+
+    binned = forest.BinnedRows.of
+    monkeypatch.setattr(forest.BinnedRows, "of", by_column)
+    steps = np.tile(np.arange(12), 30)
+    table = marked(learning_table(spark, np.eye(12)[steps], 3.0**steps))
+    model = candidate(RANDOM_FOREST, trees=2, depth=11, features="all").learner("label").fit(table)
+    assert predictions_of(model, table) == pytest.approx(3.0**steps) and {tree.depth for tree in model.trees} == {11}
