@@ -116,7 +116,7 @@ def test_neither_a_fit_nor_a_batch_leaves_its_readings_on_disk(spark, sound_data
 def test_readings_that_are_placed_in_waves_get_the_same_trends(spark, strained):
     for session in (spark, strained):
         rows = session.range(900).selectExpr(
-            "id AS record_id", "'train' AS split", "'FD001' AS subset", "id % 9 AS unit_number",
+            "id AS record_id", "STRING(id % 3) AS split", "STRING(id % 3) AS subset", "id % 9 AS unit_number",
             "id DIV 9 AS time_in_cycles", "id * id AS sensor_2",
         )
         wanted = rows, ["sensor_2"], ["diff", "rmean3"], ["record_id"]
