@@ -75,3 +75,15 @@ def test_a_deep_forest_sums_the_rows_of_each_node_from_blocks_that_lie_by_column
     table = marked(learning_table(spark, np.eye(12)[steps], 3.0**steps))
     model = candidate(RANDOM_FOREST, trees=2, depth=11, features="all").learner("label").fit(table)
     assert predictions_of(model, table) == pytest.approx(3.0**steps) and {tree.depth for tree in model.trees} == {11}
+
+
+def test_a_held_stripe_finishes_its_trees_in_one_pass_and_as_level_by_level(spark, monkeypatch):
+    values = np.random.default_rng(3).random((2000, 9))
+    table = marked(learning_table(spark, values, np.round(100 * values.sum(axis=1))).coalesce(2))
+    learner, deepen = candidate(RANDOM_FOREST, trees=3, depth=9).learner("label"), forest.ForestRegressor._deepen
+    passes = []
+    monkeypatch.setattr(forest.ForestRegressor, "_deepen", lambda *arguments: passes.append(1) or deepen(*arguments))
+    at_once = [tree.tolist() for tree in learner.grow(table).trees]
+    assert len(passes) == 1
+    monkeypatch.setattr(forest, "MAX_HELD_BYTES", values.size - 1)
+    assert [tree.tolist() for tree in learner.grow(table).trees] == at_once and len(passes) == 1 + 9
