@@ -8,6 +8,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 
 from tests.test_models import BASELINE_RMSE, FEW_SENSORS, learning_table, predictions_of
 from tests.test_search import staircase
+from wearline.functions import histograms
 from wearline.jobs.training import train_one
 from wearline.ml import forest
 from wearline.ml.binned import marked_for_binning, thresholds_of
@@ -87,3 +88,15 @@ def test_a_held_stripe_finishes_its_trees_in_one_pass_and_as_level_by_level(spar
     assert len(passes) == 1
     monkeypatch.setattr(forest, "MAX_HELD_BYTES", values.size - 1)
     assert [tree.tolist() for tree in learner.grow(table).trees] == at_once and len(passes) == 1 + 9
+
+
+def test_nodes_too_light_for_two_leaves_are_not_searched_for_splits(monkeypatch):
+    rng = np.random.default_rng(5)
+    nodes, features = np.arange(40).repeat(np.arange(40)), np.tile([2, 5, 7], (40, 1))
+    sums, labels = np.zeros((40, 3, 8), complex), rng.normal(size=(len(nodes), 1))
+    np.add.at(sums, (nodes[:, None], np.arange(3), rng.integers(0, 8, (len(nodes), 3))), 1 + 1j * labels)
+    judge, judged = histograms._judged_splits, []
+    monkeypatch.setattr(histograms, "JUDGED_CELLS", 10 * 3 * 8)
+    monkeypatch.setattr(histograms, "_judged_splits", lambda *given: judged.append(len(given[0])) or judge(*given))
+    splits, fields = histograms.best_splits(sums, features, 4), ["feature", "bin", "gain", "total"]
+    assert splits[fields].tolist() == judge(sums, features, 4)[fields].tolist() and judged == [10, 10, 10, 2]
