@@ -17,6 +17,7 @@ from wearline.operators.normalization import SUFFIX, RegimeStatistics
 from wearline.operators.readings import clean
 from wearline.plans.staging import output_folder, small_table
 from wearline.queries import inputs
+from wearline.session import TREND_TABLE_SETTINGS, prefer
 from wearline.sources.uploads import ROW_NO, UPLOAD, complete_uploads, upload_readings
 
 _IDS_IN_SPLIT = [ENGINES.record, *ENGINES.truth_key, ENGINES.cycle]
@@ -101,7 +102,15 @@ def rolling_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All nine trend statistics of the 21 normalized sensors, before any pruning."""
+    """All nine trend statistics of the 21 normalized sensors, before any pruning.
+
+    The result is many times the size of the readings, so Parquet settings that the session has left open are filled in
+    to suit it. They also hold for what the session writes later.
+    """
+    # Dictionaries would overflow at once, after costing more time than the compression does.
+    doubles = (name for name in temporal.all_statistics() if not name.endswith("_valid"))
+    plain = {f"parquet.enable.dictionary#{name}.list.element": "false" for name in doubles}
+    prefer(spark, TREND_TABLE_SETTINGS | plain)
     statistics = RegimeStatistics.fit(inputs.series(spark, data_dir, TRAIN), replace(ENGINES, settings=()))
     scores = statistics.apply(inputs.series(spark, data_dir), ENGINES.record)
     return temporal.trend_arrays(scores, [sensor + SUFFIX for sensor in ENGINES.sensors], ENGINES.ids)

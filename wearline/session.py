@@ -18,6 +18,14 @@ STARTUP_SETTINGS = {
 # Above this limit Spark generates the stage as several methods instead, and it runs about twice as fast.
 WIDE_TABLE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
+# Sensors have a limited resolution, so their trend statistics recur, but too far apart for Snappy to notice.
+# Large zstd pages hold the same values in 30% less space, and take about as long to write.
+TREND_TABLE_SETTINGS = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "9",
+    "parquet.page.size": str(8 * 2**20),
+}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in one process on one machine."""
