@@ -19,7 +19,7 @@ from wearline.ml.boosting import run_rounds
 @pytest.mark.parametrize(("width", "n_bins", "n_slots"), [(1, 32, 1), (8, 5, 3), (13, 32, 16), (3, 128, 1)])
 def test_pairs_give_the_sums_of_each_feature(width, n_bins, n_slots, monkeypatch):
     rng = np.random.default_rng(width)
-    bins, rows = rng.integers(0, n_bins, (30_000, width), np.uint8), np.flatnonzero(rng.random(30_000) < 0.7)
+    bins, rows = rng.integers(0, n_bins, (50_000, width), np.uint8), np.flatnonzero(rng.random(50_000) < 0.7)
     slots, values = rng.integers(0, n_slots, len(rows)), 1 + 1j * rng.integers(-99, 99, len(rows))
     expected = np.zeros((n_slots, width, n_bins), complex)
     np.add.at(expected, (slots[:, None], np.arange(width), bins[rows]), values[:, None])
@@ -28,6 +28,15 @@ def test_pairs_give_the_sums_of_each_feature(width, n_bins, n_slots, monkeypatch
     assert np.array_equal(histograms.block_histograms(block, rows, slots, values, n_slots, n_bins), expected)
 
 
+@pytest.mark.parametrize("n_rows", [1500, 20_000])
+def test_pairs_change_no_rounding(n_rows):
+    rng = np.random.default_rng(0)
+    bins = rng.integers(0, 32, (n_rows, 11), np.uint8)
+    sample = np.arange(n_rows), rng.integers(0, 2, n_rows), 1 + 1j * rng.normal(size=n_rows), 2, 32
+    paired = histograms.block_histograms(histograms.with_pairs(32, {"bins": bins}), *sample)
+    assert np.array_equal(paired, histograms.full_histograms(bins, *sample))
+
+
 def test_pairs_take_only_the_disk_that_the_blocks_leave(spark, monkeypatch):
     values = np.random.default_rng(2).random((600, 4))
     table = marked(learning_table(spark, values, values.sum(axis=1)).repartition(2).localCheckpoint())
